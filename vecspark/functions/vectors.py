@@ -29,19 +29,18 @@ def literal_array(values: Sequence | np.ndarray, element_type: str = "double") -
 
 def is_finite(vector: Column) -> Column:
     """True if the vector is not null and has no null, NaN or infinite element; never null."""
-    # array_contains gives null when the array holds a null, which ends up as false.
-    has_nan = F.array_contains(vector, F.lit("NaN").cast("float"))
-    return F.coalesce(~has_nan & ((F.size(vector) == 0) | (largest_magnitude(vector) < INFINITY)), F.lit(False))
+    return _lacks(vector, "NaN", "Infinity", "-Infinity")
 
 
-def is_usable(vector: Column, dim: int, nonzero: bool = False) -> Column:
-    """True if the vector holds exactly ``dim`` finite numbers and, if asked, is not all zero; never null."""
-    usable = is_finite(vector) & (F.size(vector) == dim)
-    return usable & (largest_magnitude(vector) > 0) if nonzero else usable
+def has_only_numbers(vector: Column) -> Column:
+    """Like ``is_finite``, but infinite elements are allowed."""
+    return _lacks(vector, "NaN")
 
 
-def largest_magnitude(vector: Column) -> Column:
-    return F.greatest(F.array_max(vector), -F.array_min(vector))
+def is_usable(vector: Column, dim: int, nonzero: bool = False) -> Column:
+    """True if the vector holds exactly ``dim`` finite numbers and, if asked, is not all zero; never null."""
+    usable = (F.size(vector) == dim) & is_finite(vector)
+    return usable & (vector != _zeros(dim)) if nonzero else usable
 
 
 def dimension(vector: Column) -> Column:
@@ -60,13 +59,13 @@ def norm(vector: Column) -> Column:
 
 def direction(vector: Column) -> Column:
     """The vector divided by its largest magnitude: bit for bit the same for all its positive multiples."""
-    return _divide(_doubles(vector), largest_magnitude(vector))
+    return _divide(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
 
 
 def normalize(vector: Column) -> Column:
     """The vector at unit length, or null if it is all zero or not finite."""
     unit = _once(direction(vector), lambda scaled: _divide(scaled, F.sqrt(_sum_of_squares(scaled))))
-    return F.when(is_finite(vector) & (largest_magnitude(vector) > 0), unit)
+    return F.when(is_finite(vector) & (vector != _zeros(F.size(vector))), unit)
 
 
 def squared_euclidean(left: Column, right: Operand) -> Column:
@@ -113,6 +112,15 @@ def all_close(left: Column, right: Operand) -> Column:
     return F.coalesce(F.forall(F.zip_with(_doubles(left), _doubles(right), close), lambda ok: ok), F.lit(False))
 
 
+def _lacks(vector: Column, *values: str) -> Column:
+    # arrays_overlap gives null when it finds nothing but the vector holds a null, which ends up as false.
+    return F.coalesce(~F.arrays_overlap(vector, F.lit(list(values)).cast("array<float>")), F.lit(False))
+
+
+def _zeros(count: int | Column) -> Column:
+    return F.array_repeat(F.lit(0).cast("float"), count)
+
+
 def _doubles(vector: Operand) -> Column:
     return vector.cast("array<double>") if isinstance(vector, Column) else literal_array(vector)
 
@@ -126,7 +134,7 @@ def _sum_of_squares(values: Column) -> Column:
 
 
 def _divide(vector: Column, divisor: Column) -> Column:
-    return _once(F.nullif(divisor.cast("double"), F.lit(0.0)), lambda by: F.transform(vector, lambda x: x / by))
+    return _once(divisor.cast("double"), lambda by: F.when(by != 0, F.transform(vector, lambda x: x / by)))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -41,8 +41,7 @@ readable AS (
     FROM points WHERE {payload_fits(shared.PERSON_SCALARS)}),
 scaled AS (
     SELECT * REPLACE (coalesce({shared.unit("v")}, other_embedding) AS other_embedding)
-    FROM (SELECT *, CASE WHEN {shared.finite("other_embedding")} AND len(list_filter(other_embedding, lambda x: x <> 0)) > 0
-                    THEN other_embedding::DOUBLE[] END AS v FROM persons)),
+    FROM (SELECT *, {shared.point("other_embedding", "len(other_embedding)", cosine=True)} AS v FROM persons)),
 pairs AS (
     SELECT dump_no, person_id FROM readable n JOIN scaled p ON {_SAME_SCALARS}
     WHERE {_close("n.embedding", "p.embedding")} AND {_close("n.other_embedding", "p.other_embedding")})

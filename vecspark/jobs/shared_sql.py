@@ -7,12 +7,12 @@ def finite(vector: str) -> str:
     return f"len(list_filter({vector}, lambda x: isfinite(x))) = len({vector})"
 
 
-def point(vector: str, dim: int, cosine: bool = False) -> str:
+def point(vector: str, dim: int | str, cosine: bool = False) -> str:
     """The vector in double precision if it is usable, else null."""
     nonzero = f" AND len(list_filter({vector}, lambda x: x <> 0)) > 0" if cosine else ""
-    # DuckDB's distance functions refuse a column that holds a null element anywhere, even in a skipped row.
-    doubles = f"list_transform({vector}, lambda x: coalesce(x, 0)::DOUBLE)"
-    return f"CASE WHEN len({vector}) = {dim} AND {finite(vector)}{nonzero} THEN {doubles} END"
+    kept = f"CASE WHEN len({vector}) = {dim} AND {finite(vector)}{nonzero} THEN {vector} END"
+    # Copied, not cast: DuckDB's distances refuse a column with a null element even in a row that was dropped.
+    return f"list_transform({kept}, lambda x: x::DOUBLE)"
 
 
 def points(table: str, id_column: str, vector: str, dim: int, cosine: bool = False) -> str:

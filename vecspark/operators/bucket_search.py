@@ -157,7 +157,7 @@ class _BestHits:
                     estimates = np.where(passing(ranges, rows, record_rows), estimates, np.inf)
                 near = estimates <= with_margin(limits[rows], sources)[:, None]
                 if np.count_nonzero(near) > 2 * k.sum():
-                    kth = np.minimum(_kth_smallest(estimates, k), limits[rows])
+                    kth = np.minimum(_near_kth_smallest(estimates, k), limits[rows])
                     near = estimates <= with_margin(kth, sources)[:, None]
                 if np.count_nonzero(near) > 4 * k.sum():
                     if copies is None:
@@ -191,8 +191,15 @@ class _BestHits:
             yield from self.flush()
 
 
-def _kth_smallest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """For each row its own k-th smallest value."""
+def _near_kth_smallest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """For each row a value that at least its own k entries, and seldom many more, do not exceed.
+
+    Selecting among the minima of groups of columns is much cheaper than selecting among all entries.
+    """
+    groups = 16 * k.max()
+    if values.shape[1] >= 2 * groups:
+        folded = values.shape[1] // groups * groups
+        values = np.hstack([values[:, :folded].reshape(len(k), -1, groups).min(axis=1), values[:, folded:]])
     smallest = np.sort(np.partition(values, k.max() - 1)[:, : k.max()])
     return smallest[np.arange(len(k)), k - 1]
 

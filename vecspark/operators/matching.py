@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vecspark.functions.ids import fingerprint
 from vecspark.functions.matrices import equal_runs, ragged_lists, row_blocks, to_matrix, whole
 from vecspark.functions.predicates import all_of
-from vecspark.functions.vectors import ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE, dimension
+from vecspark.functions.vectors import ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE, dimension, has_only_numbers
 from vecspark.plans.buckets import Meetings, map_buckets
 from vecspark.plans.shared import pin
 from vecspark.schema import Field
@@ -82,8 +82,8 @@ def _comparable(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     for field in fields:
         column = F.col(field.name)
         if field.is_vector:
-            elements.append(F.coalesce(column.cast("array<double>"), F.array()))
-            can_match.append(column.isNull() | ~F.array_contains(column, F.lit("NaN").cast("float")))
+            elements.append(F.coalesce(column, F.array()))
+            can_match.append(column.isNull() | has_only_numbers(column))
             column = dimension(column)
         elif field.kind == "float":
             can_match.append(~F.isnan(column))
@@ -92,7 +92,7 @@ def _comparable(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return rows.where(all_of(can_match)).select(
         F.col("row_id").cast("long"),
         fingerprint(*exact).alias("exact_part"),
-        F.concat(F.array().cast("array<double>"), *elements).alias("elements"),
+        F.concat(F.array().cast("array<float>"), *elements).alias("elements"),
     )
 
 
@@ -133,7 +133,7 @@ class _Elements:
 
     def matrix(self, rows: np.ndarray) -> np.ndarray:
         length = self.offsets[rows[0] + 1] - self.offsets[rows[0]]
-        return self.values[self.offsets[rows, None] + np.arange(length)]
+        return self.values[self.offsets[rows, None] + np.arange(length)].astype(np.float64)
 
 
 def _close(ours: np.ndarray, theirs: np.ndarray, tolerance_of_ours: bool) -> np.ndarray:

@@ -25,16 +25,16 @@ from vecspark.operators.bucket_search import Search
 from vecspark.operators.kmeans import fit_sample
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import training_sample
+from vecspark.plans.buckets import is_among
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
-from vecspark.plans.shared import checkpoint, pin, union_all
+from vecspark.plans.shared import checkpoint, union_all
 
 # The most numbers in a set of centres, which every executor holds.
 MAX_CENTRE_NUMBERS = 1 << 21
 
 _SAMPLE_PER_CELL = 16
+_MAX_SAMPLED_COPIES = 4
 _ROWS_PER_JOIN_CELL = 1024
-# A cell is tested against its borders with this many of the centres nearest to the query.
-_BORDERS = 4
 # A query that still lacks hits looks at this many times more cells in the next pass.
 _WIDENING = 64
 
@@ -83,26 +83,20 @@ class Cells:
     def within_reach(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """A mask of the cells that may hold a record at most ``reach`` away from each point.
 
-        A cell lies wholly on its own side of the plane halfway to any other centre, and within its radius.
+        A cell lies within its radius, and wholly beyond the plane halfway to the point's nearest centre.
         """
         sources, targets = as_sources(points), as_targets(self.centres)
         squared = sources @ targets.T
-
-        def upper_root(values: np.ndarray, of: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(with_margin(values, of), 0))
-
-        widest = (upper_root(squared.min(axis=1), sources) + 2 * reach) ** 2
-        rows, cells = true_positions(squared <= with_margin(widest, sources)[:, None])
-        slack = (with_margin(widest, sources) - widest)[rows]
-        limit = np.full(len(rows), np.inf) if self.radii is None else (reach[rows] + self.radii[cells]) ** 2
-        borders = min(_BORDERS, len(self.centres))
-        for others in np.argpartition(squared, borders - 1)[:, :borders].T:
-            other_sources = as_sources(self.centres[others])
-            error = with_margin(4 * widest, other_sources) - 4 * widest
-            apart = np.sqrt(np.maximum((other_sources @ targets.T)[rows, cells] + error[rows], 0))
-            limit = np.minimum(limit, squared[rows, others[rows]] + 2 * reach[rows] * apart)
+        home_squared, home_sources = squared.min(axis=1), as_sources(self.centres[squared.argmin(axis=1)])
+        widest = (np.sqrt(with_margin(home_squared, sources)) + 2 * reach) ** 2
+        error = with_margin(4 * widest, sources) - 4 * widest
+        rows, cells = true_positions(squared <= (widest + error)[:, None])
+        apart = np.sqrt((home_sources @ targets.T)[rows, cells] + error[rows])
+        limit = home_squared[rows] + 2 * reach[rows] * apart
+        if self.radii is not None:
+            limit = np.minimum(limit, (reach[rows] + self.radii[cells]) ** 2)
         mask = np.zeros(squared.shape, bool)
-        mask[rows, cells] = squared[rows, cells] <= limit + 2 * slack
+        mask[rows, cells] = squared[rows, cells] <= limit + error[rows]
         return mask
 
     def next_visits(self, points: np.ndarray, reach: np.ndarray, seen: int, horizon: int) -> np.ndarray:
@@ -132,24 +126,29 @@ class Regions:
 
     @classmethod
     def divide(cls, search: Search, records: DataFrame, k: int, seed: int = 0) -> tuple[Regions, DataFrame]:
-        """Regions for one join, and the records checkpointed with their cells and without spare copies.
+        """Regions for one join, and the checkpointed records with their cells, thinned of spare copies.
 
-        The cells are fitted to a bounded sample, in which each group earns its share of them.
+        The cells are fitted to a bounded sample, in which each group earns its share of them. Any large set of
+        copies shows up in the sample too, so only the cells that hold one are shuffled to thin it out.
         """
         space, group = search.space, search.scope.same
-        thinned = pin(search.without_spare_copies(records, k))
-        usable = thinned.frame.where(space.usable("vector")).select("record_id", "vector", _group_key(group).alias("key"))
-        sample_size = _SAMPLE_PER_CELL * cell_count(thinned.rows, space.dim)
-        sample = training_sample(usable, ["record_id", "key"], thinned.rows, sample_size, seed)
-        points = space.points(sample["vector"])
-        cells = {
-            key: Cells.around(fit_sample(points[members], len(members) // _SAMPLE_PER_CELL))
-            for key, members in equal_runs(sample["key"].to_numpy())
-            if len(members) >= 2 * _SAMPLE_PER_CELL
-        }
+        usable = records.where(space.usable("vector")).select("record_id", "vector", _group_key(group).alias("key"))
+        rows = usable.count()
+        sample = training_sample(usable, ["record_id", "key"], rows, _SAMPLE_PER_CELL * cell_count(rows, space.dim), seed)
+        points, cells, crowded = space.points(sample["vector"]), {}, []
+        for key, members in equal_runs(sample["key"].to_numpy()):
+            if len(members) >= 2 * _SAMPLE_PER_CELL:
+                cells[key] = Cells.around(fit_sample(points[members], len(members) // _SAMPLE_PER_CELL))
+                distinct, copies = np.unique(points[members], axis=0, return_counts=True)
+                crowded += nearest_rows(distinct[copies > _MAX_SAMPLED_COPIES], cells[key].centres)[0].ravel().tolist()
+
         regions = cls(space, cells, group)
         # Records without a point can go anywhere: a query that needs them has no bound and visits every cell.
-        assigned = checkpoint(regions.assign(thinned.frame).fillna({"cell": 0, "distance": 0.0}))
+        assigned = checkpoint(regions.assign(records).fillna({"cell": 0, "distance": 0.0}))
+        if crowded:
+            has_copies = is_among("cell", pa.array(crowded))
+            thinned = checkpoint(search.without_spare_copies(assigned.where(has_copies), k))
+            assigned = assigned.where(~has_copies).unionByName(thinned)
         return (regions if group else cls.single(space, regions._of(0).measured(assigned))), assigned
 
     def assign(self, records: DataFrame) -> DataFrame:

@@ -85,7 +85,9 @@ def _byte_size(field: T.StructField) -> str:
 
 
 def _fixed_size(data_type: T.DataType) -> int:
-    return 8 * len(data_type) if isinstance(data_type, T.StructType) else 8
+    if isinstance(data_type, T.StructType):
+        return sum(_fixed_size(field.dataType) for field in data_type)
+    return 4 if isinstance(data_type, T.FloatType) else 8
 
 
 def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:

@@ -96,7 +96,10 @@ class Draft(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
         # Named like a partition, so that the parts of a partitioned table can be read as one.
         part = f"{name}/write=v{self.version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{part}", partitionBy=partition_by)
+        # Vector elements hardly ever repeat, so building dictionaries for them is wasted work.
+        vectors = [name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>")]
+        options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
+        rows.write.options(**options).parquet(f"{self.path}/{part}", partitionBy=partition_by)
         return {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "parts": [part]}
 
 
