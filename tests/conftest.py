@@ -3,7 +3,7 @@ import os
 import pytest
 
 from vecspark.indexes import forest
-from vecspark.operators import counting, nearest
+from vecspark.operators import counting, nearest, regions
 from vecspark.plans import buckets, shared, skew
 from vecspark.session import build_session
 
@@ -26,10 +26,14 @@ def as_if_large(spark, monkeypatch):
     """Lower every size limit, so that small inputs take the shuffled, salted and tiered routes of large ones."""
     monkeypatch.setattr(shared, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(nearest, "MAX_SCAN_QUERIES", 0)
+    monkeypatch.setattr(nearest, "MAX_NARROW_SLABS", 2)
+    monkeypatch.setattr(regions, "ROWS_PER_CELL", 12)
+    monkeypatch.setattr(regions, "WIDENING", 4)
     monkeypatch.setattr(counting, "MAX_DIRECT_QUERIES", 0)
     monkeypatch.setattr(buckets, "TILE_ROWS", 40)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(forest, "TASK_POINTS", 300)
+    monkeypatch.setattr(forest, "SHELF_POINTS", 30)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -82,6 +82,22 @@ def update_neighbour_graph(result, folder):
     return at_least(recall(tuples(result), survivors, survivors, 10, exclude_self=True), 0.9)
 
 
+def old_and_new_persons(folder):
+    both = " UNION ALL ".join(f"SELECT person_id, embedding FROM {t}" for t in ("persons", shared_sql.APPENDED_PERSONS))
+    return Points(tuples(run_sql(folder, both)), 16)
+
+
+@promise
+def extend_neighbour_graph(result, folder):
+    persons = old_and_new_persons(folder)
+    return at_least(recall(tuples(result), persons, persons, 10, exclude_self=True), 0.9)
+
+
+@promise
+def extend_tree_forest(result, folder):
+    return at_least(recall(tuples(result), Points.read(folder, *PROBES), old_and_new_persons(folder), 10), 0.9)
+
+
 @promise
 def approx_filtered_search(result, folder):
     queries, records = Points.read(folder, *OTHER_PROBES), Points.read(folder, *OTHER_PERSONS)

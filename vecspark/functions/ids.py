@@ -23,4 +23,6 @@ def fresh_uuid(key: Column) -> Column:
 
 def fingerprint(*values: Column) -> Column:
     """A 128-bit hash, as text, that stands in for wide values as a grouping or join key."""
-    return F.concat_ws("-", F.hex(F.xxhash64(*values)), F.hex(F.xxhash64(F.lit(1), *values)))
+    # Spark's hash skips nulls, so which values are null is hashed too.
+    parts = [part for value in values for part in (value.isNull(), value)] if len(values) > 1 else values
+    return F.concat_ws("-", F.hex(F.xxhash64(*parts)), F.hex(F.xxhash64(F.lit(1), *parts)))

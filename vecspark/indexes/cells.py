@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from vecspark.functions.matrices import to_lists, to_matrix
 from vecspark.indexes.stored import StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
+from vecspark.operators.cells import Cells, max_cells
 from vecspark.operators.kmeans import learn_centres
 from vecspark.operators.lookups import look_up
-from vecspark.operators.regions import MAX_CENTRE_NUMBERS, Cells, Regions
+from vecspark.operators.regions import Regions
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import collect_if_few
@@ -108,7 +109,7 @@ class CellIndex(StoredIndex):
         if deleted_ids is not None:
             stored_ids = self.records().select("record_id").union(self.unindexed().select("record_id"))
             draft.append("deleted", look_up(deleted_ids.toDF("record_id"), stored_ids, ["record_id"]))
-            cells = Cells(cells.centres, cells.labels).measured(_live(draft, "records"))
+            cells = cells.emptied().measured(_live(draft, "records"))
         if added is None:
             _write_cells(draft, cells)
         else:
@@ -120,7 +121,7 @@ class CellIndex(StoredIndex):
         draft = self.snapshot.draft()
         draft.tables = {}
         everything = self.records().unionByName(self.unindexed(), allowMissingColumns=True)
-        append_by_cell(draft, Cells(self.cells.centres, self.cells.labels), pin(everything))
+        append_by_cell(draft, self.cells.emptied(), pin(everything))
         return CellIndex(draft.publish())
 
 
@@ -129,7 +130,7 @@ def learn_cells(
 ) -> Cells:
     """K-means centres of the usable records; by default their number grows with the root of the records'."""
     usable = indexable(records, space)
-    rows, most = usable.count(), MAX_CENTRE_NUMBERS // space.dim
+    rows, most = usable.count(), max_cells(space.dim)
     if count is None:
         count = min(most, math.ceil(math.sqrt(rows + 1) / 4))
     elif count > most:
@@ -139,7 +140,7 @@ def learn_cells(
 
 def pivot_cells(pivots: DataFrame, space: Space) -> Cells:
     """Cells around the usable pivots, which are given like records; a cell is named by its pivot's id."""
-    most = MAX_CENTRE_NUMBERS // space.dim
+    most = max_cells(space.dim)
     table = collect_if_few(indexable(pivots, space), most)
     if table is None:
         raise ValueError(f"An index of {space.dim} dimensions takes at most {most} pivots")
@@ -174,7 +175,7 @@ def read_cells(snapshot: Snapshot, space: Space) -> Cells:
 def with_cell_sizes(index: CellIndex) -> DataFrame:
     """The indexed records with their cell's ``cell_size`` and ``cell_radius``."""
     cells = index.cell_table().selectExpr("cell", "size AS cell_size", "radius AS cell_radius")
-    # The cell table is bounded by MAX_CENTRE_NUMBERS.
+    # The cell table is bounded by max_cells.
     return index.records().join(F.broadcast(cells), "cell")
 
 

@@ -10,7 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecspark.functions.matrices import ArrowColumn, nearest_rows, to_binary, to_byte_matrix, to_lists, to_matrix
+from vecspark.functions.matrices import (
+    ArrowColumn,
+    nearest_rows,
+    row_dots,
+    to_binary,
+    to_byte_matrix,
+    to_lists,
+    to_matrix,
+)
 from vecspark.functions.vectors import normalize
 from vecspark.indexes.stored import indexable
 from vecspark.operators.kmeans import learn_centres
@@ -44,8 +52,20 @@ class Codec:
 
         return encode(vector)
 
+    def encoded_with_error(self, space: Space, vector: str) -> Column:
+        """A struct of the ``code`` and the ``squared_error`` between the point and what the code stands for."""
+
+        @F.arrow_udf(f"code {self.code_type}, squared_error double")
+        def encode(vectors: pa.Array) -> pa.Array:
+            points = space.points(vectors)
+            codes = self.encode(points)
+            lost = points - self.decode(codes)
+            return pa.StructArray.from_arrays([codes, pa.array(row_dots(lost, lost))], ["code", "squared_error"])
+
+        return encode(vector)
+
     def restored(self, code: str) -> Column:
-        """The vectors that a column of codes stands for."""
+        """The points that a column of codes stands for."""
 
         @F.arrow_udf("array<double>")
         def restore(codes: pa.Array) -> pa.Array:

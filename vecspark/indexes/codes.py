@@ -11,8 +11,9 @@ from vecspark.indexes.cells import append_by_cell, read_cells
 from vecspark.indexes.codecs import Codec
 from vecspark.indexes.stored import StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
+from vecspark.operators.cells import Cells
 from vecspark.operators.nearest import nearest, rescore
-from vecspark.operators.regions import Cells, Regions
+from vecspark.operators.regions import Regions
 from vecspark.operators.space import Space
 from vecspark.plans.shared import concurrently, pin
 
@@ -21,15 +22,31 @@ class CodeIndex(StoredIndex):
     """A codec's model and each record's code. The full vectors stay where they are."""
 
     @classmethod
-    def build(cls, records: DataFrame, space: Space, path: str, codec: Codec, cells: Cells | None = None) -> CodeIndex:
-        """Encode the usable records. With ``cells`` the codes are stored by cell, and searches probe cells."""
+    def build(
+        cls,
+        records: DataFrame,
+        space: Space,
+        path: str,
+        codec: Codec,
+        cells: Cells | None = None,
+        keep_errors: bool = False,
+    ) -> CodeIndex:
+        """Encode the usable records, and with ``keep_errors`` store each code's ``squared_error`` beside it.
+
+        With ``cells`` the codes are stored by cell, and searches read only the cells that they probe.
+        """
         draft = cls._start(records.sparkSession, path, space)
-        usable, code = indexable(records, space), codec.encoded(space, "vector")
+        codes = indexable(records, space)
+        if cells is not None:
+            codes = Regions.single(space, cells).assign(codes)
+        codes = codes.withColumn("vector", codec.encoded_with_error(space, "vector"))
+        if keep_errors:
+            codes = codes.withColumn("squared_error", F.col("vector.squared_error"))
+        codes = codes.withColumn("vector", F.col("vector.code"))
         if cells is None:
-            write_codes = partial(draft.replace, "records", usable.withColumn("vector", code))
+            write_codes = partial(draft.replace, "records", codes)
         else:
-            assigned = pin(Regions.single(space, cells).assign(usable).withColumn("vector", code))
-            write_codes = partial(append_by_cell, draft, cells, assigned)
+            write_codes = partial(append_by_cell, draft, cells, pin(codes))
         concurrently(draft.spark, [write_codes, partial(draft.replace, "model", codec.to_frame(draft.spark))])
         return cls(draft.publish())
 
@@ -38,18 +55,17 @@ class CodeIndex(StoredIndex):
         return Codec.from_frame(self.snapshot.read("model"))
 
     def codes(self) -> DataFrame:
-        return self.snapshot.read("records").select("record_id", F.col("vector").alias("code"))
+        """Each ``record_id`` with its ``code``."""
+        return self.snapshot.read("records").withColumnRenamed("vector", "code")
 
     def shortlist(self, queries: DataFrame, size: int, probe_cells: int = 8) -> DataFrame:
         """Each query's ``size`` best records as far as the codes can tell."""
-        queries = queries.where(self.space.usable("query_vector"))
         search, codes = Search(self.codec.search_space(self.space)), self.snapshot.read("records")
-        compared = self.codec.encoded(self.space, "query_vector") if self.codec.encodes_queries else F.col("query_vector")
-        if "cells" not in self.snapshot.tables:
-            return nearest(queries.withColumn("query_vector", compared), codes, search.space, size, keep_unusable=True)
         queries, _ = Search(self.space).prepare(queries, codes, size)
+        if "cells" not in self.snapshot.tables:
+            return nearest(self._comparable(queries), codes, search.space, size, keep_unusable=True)
         regions = Regions.single(self.space, read_cells(self.snapshot, self.space))
-        visits = regions.nearest_visits(queries, probe_cells, min_records=size).withColumn("query_vector", compared)
+        visits = self._comparable(regions.nearest_visits(queries, probe_cells, min_records=size))
         return search.ranked(search.in_buckets(visits, codes, "cell"), size)
 
     def search(
@@ -58,3 +74,8 @@ class CodeIndex(StoredIndex):
         """The ``k`` best of each shortlist by the full vectors in ``records``, with their ``code_score``."""
         candidates = self.shortlist(queries, max(k, shortlist), probe_cells).withColumnRenamed("score", "code_score")
         return rescore(candidates, queries, records.select("record_id", "vector"), self.space, k, ["code_score"])
+
+    def _comparable(self, queries: DataFrame) -> DataFrame:
+        if not self.codec.encodes_queries:
+            return queries
+        return queries.withColumn("query_vector", self.codec.encoded(self.space, "query_vector"))

@@ -1,23 +1,19 @@
-"""A graph that links every record to its nearest neighbours, and searches that walk along its edges.
-
-The first lists come from each record's few nearest cells. They are then improved by neighbour descent (Dong,
-Charikar and Li, 2011): a neighbour's neighbour is likely to be a neighbour too. Each pass is a self-join of
-ids; vectors are fetched only for pairs that have not been compared before.
-"""
+"""A graph that links every record to its nearest neighbours, and searches that walk along its edges."""
 
 from __future__ import annotations
 
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.functions.vectors import INFINITY
+from vecspark.indexes.descent import Descent, no_ids
 from vecspark.indexes.stored import StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.lookups import look_up
-from vecspark.operators.nearest import as_queries, exact_hits
+from vecspark.operators.nearest import as_queries, exact_hits, nearest
 from vecspark.operators.regions import Regions
 from vecspark.operators.results import fill_short_lists
 from vecspark.operators.space import Space
@@ -45,23 +41,28 @@ class NeighbourGraph(StoredIndex):
         max_passes: int = 10,
         seed: int = 0,
     ) -> NeighbourGraph:
-        """Link each usable record to ``degree`` others, improving until under ``tolerance`` of the edges change."""
+        """Link each usable record to ``degree`` others.
+
+        The first lists come from each record's ``start_cells`` nearest cells. Neighbour descent then improves
+        them until a pass changes at most ``tolerance`` of the edges.
+        """
         if degree < 1:
             raise ValueError(f"A graph needs a degree of at least 1, got {degree}")
         search, usable = Search(space, carry=("cell",)), indexable(records, space)
-        regions, targets = Regions.divide(search, usable, degree + 1, seed)
+        regions, targets = Regions.divide(search, usable, degree + 1, seed, prefix="")
         searched = regions.nearest_cells("vector", start_cells, min_records=degree + 1)
         nodes = checkpoint(regions.assign(usable).select("record_id", "vector", "cell", searched.alias("searched")))
-        visits = as_queries(nodes, "record_id", "vector", F.explode("searched").alias("cell")).withColumns(
-            {"k": F.lit(degree + 1).cast("long"), "bound": F.lit(INFINITY)}
-        )
-        descent = _Descent(space, degree, tolerance, max_passes)
-        nodes = descent.with_lists(nodes, search.in_buckets(visits, targets, "cell", thinned=True))
-        nodes = descent.settle(pin(nodes.withColumns({"open": ~descent.all_copies(), "changed": F.lit(True)})))
+        visits = as_queries(nodes, "record_id", "vector", F.explode("searched").alias("cell"))
+        visits = visits.withColumns({"k": F.lit(degree + 1).cast("long"), "bound": F.lit(INFINITY)})
 
+        settings = {"degree": degree, "tolerance": tolerance, "max_passes": max_passes}
+        descent = Descent(space, **settings)
+        nodes = descent.with_lists(nodes, search.in_buckets(visits, targets, "cell", thinned=True))
+        state = {"open": ~descent.all_copies(), "fresh": F.col("neighbours.record_id")}
+        settled = descent.settle(checkpoint(nodes.withColumns(state)))
         draft = cls._start(records.sparkSession, path, space)
-        draft.properties["descent"] = {"degree": degree, "tolerance": tolerance, "max_passes": max_passes}
-        return cls._publish(draft, space, nodes.frame, nodes.rows)
+        draft.properties["settings"] = settings
+        return cls._publish(draft, space, settled.frame, settled.rows)
 
     def edges(self) -> DataFrame:
         """One row (``record_id``, ``rank``, ``neighbour_id``, ``score``) for each edge."""
@@ -73,134 +74,90 @@ class NeighbourGraph(StoredIndex):
             self.space.score(F.col("edge.cost")).alias("score"),
         )
 
+    def add(self, records: DataFrame) -> NeighbourGraph:
+        """Publish a version with records of new ids. They get exact lists, and descent links the old nodes back."""
+        if not self.snapshot.properties["records"]:
+            return self.build(records, self.space, self.snapshot.path, **self.snapshot.properties["settings"])
+        stored, added = self.snapshot.read("nodes"), indexable(records, self.space)
+        entries = self.snapshot.read("entries")
+        homes = nearest(as_queries(added, "record_id", "vector"), entries, self.space, 1, carry=["cell"])
+        added = checkpoint(added.join(homes.selectExpr("query_id AS record_id", "cell"), "record_id"))
+        listed = self._with_exact_lists(added, stored.drop("neighbours").unionByName(added))
+        new = listed.withColumns({"open": F.lit(False), "fresh": F.col("neighbours.record_id")})
+        old = stored.withColumns({"open": ~self._descent.all_copies(), "fresh": no_ids()})
+        settled = self._descent.settle(checkpoint(old.unionByName(new).withColumn("searched", no_ids())))
+        return self._publish(self.snapshot.draft(), self.space, settled.frame, settled.rows)
+
     def remove(self, ids: DataFrame) -> NeighbourGraph:
         """Publish a version without these records, in which the lists that lost neighbours are full again.
 
         They are refilled from the stored lists of their old neighbours, deleted ones included. Those that
         remain short, such as the lists of many copies of one vector, are searched exactly.
         """
-        descent = _Descent(self.space, **self.snapshot.properties["descent"])
-        gone = pin(ids.toDF("record_id").distinct())
-        stored = self.snapshot.read("nodes")
-        links = stored.select(F.col("record_id").alias("source"), F.explode("neighbours.record_id").alias("record_id"))
-        cut = links.join(gone.for_join(), "record_id") if gone.is_small else join_many_to_one(links, gone.frame, ["record_id"])
-        lost = cut.groupBy(F.col("source").alias("record_id")).agg(F.collect_list("record_id").alias("lost"))
-        marked = stored.join(gone.for_join().withColumn("gone", F.lit(True)), "record_id", "left")
+        descent, stored = self._descent, self.snapshot.read("nodes")
+        gone = pin(ids.toDF("record_id").distinct().withColumn("gone", F.lit(True)))
+        marked = stored.join(gone.for_join(), "record_id", "left").join(_lost_ids(stored, gone), "record_id", "left")
         damaged = F.col("gone").isNull() & F.col("lost").isNotNull()
-        before = checkpoint(
-            marked.join(lost, "record_id", "left").withColumns(
-                {"open": damaged & ~descent.all_copies(), "changed": F.lit(True), "searched": F.array().cast("array<long>")}
-            )
-        )
-        kept = F.filter("neighbours", lambda edge: ~F.array_contains(F.coalesce("lost", F.array()), edge.record_id))
+        state = {"open": damaged & ~descent.all_copies(), "fresh": F.col("neighbours.record_id"), "searched": no_ids()}
+        before = checkpoint(marked.withColumns(state))
+        kept = F.filter("neighbours", lambda edge: ~F.array_contains(F.coalesce("lost", no_ids()), edge.record_id))
         survivors = before.where("gone IS NULL").withColumn("neighbours", kept).drop("gone", "lost")
-        nodes = descent.settle(descent.improve(survivors, descent.candidates(before)))
+        settled = descent.settle(survivors, descent.candidates(before))
 
-        is_short = F.size("neighbours") < min(descent.degree, nodes.rows - 1)
-        short = nodes.frame.where(is_short)
-        search = Search(self.space, carry=("own_cell",))
-        records = nodes.frame.select("record_id", "vector", F.col("cell").alias("own_cell"))
-        hits = exact_hits(search, as_queries(short, "record_id", "vector"), records, descent.degree + 1)
-        refilled = descent.with_lists(short.drop("neighbours"), hits.withColumnRenamed("own_cell", "cell"))
-        repaired = checkpoint(nodes.frame.where(~is_short).unionByName(refilled))
-        return self._publish(self.snapshot.draft(), self.space, repaired, nodes.rows)
+        nodes, is_short = settled.frame, F.size("neighbours") < min(descent.degree, settled.rows - 1)
+        if not nodes.where(is_short).isEmpty():
+            refilled = self._with_exact_lists(nodes.where(is_short).drop("neighbours"), nodes)
+            nodes = nodes.where(~is_short).unionByName(checkpoint(refilled))
+        return self._publish(self.snapshot.draft(), self.space, nodes, settled.rows)
 
     def search(self, queries: DataFrame, k: int, beam: int = 24, max_passes: int = 24) -> DataFrame:
-        """Start at the nearest entries and follow the edges of the ``beam`` best nodes while the lists improve."""
+        """Start at the nearest entries and follow the edges of the ``beam`` best nodes while some list improves."""
         width, nodes = max(k, beam), self.snapshot.read("nodes")
-        search = Search(self.space, carry=("neighbours",))
         vectors = pin(queries.where(self.space.usable("query_vector")).select("query_id", "query_vector"))
-        reached = exact_hits(search, vectors.frame, self.snapshot.read("entries"), width).drop("k")
-        pair, columns = ["query_id", "record_id"], reached.columns
-        best = reached.limit(0)
-        for passes in range(max_passes + 1):
-            merged = best.withColumn("new", F.lit(False)).unionByName(reached.withColumn("new", F.lit(True)))
-            ranked = first_per_group(merged, ["query_id"], ["cost", "record_id"], width)
-            ranked = pin(ranked, improved=F.count_if(F.col("new") & (F.col("rank") <= k)))
-            best = ranked.frame.select(*columns)
-            if not ranked.metrics["improved"] or passes == max_passes:
+        entered = exact_hits(Search(self.space, carry=("neighbours",)), vectors.frame, self.snapshot.read("entries"), width)
+
+        def best_of(reached: DataFrame) -> Pinned:
+            columns = reached.select("query_id", "record_id", "cost", "neighbours", "new")
+            ranked = first_per_group(columns, ["query_id"], ["cost", "record_id"], width)
+            return pin(ranked, improved=F.count_if(F.col("new") & (F.col("rank") <= k)))
+
+        best = best_of(entered.withColumn("new", F.lit(True)))
+        for _ in range(max_passes):
+            if not best.metrics["improved"]:
                 break
-            onward = ranked.frame.where("new").select("query_id", F.inline("neighbours")).drop("cost").distinct()
-            steps = pin(onward.join(best, pair, "left_anti"), cells=F.collect_set("cell"))
+            onward = best.frame.where("new").select("query_id", F.inline("neighbours")).drop("cost").distinct()
+            steps = pin(onward.join(best.frame, ["query_id", "record_id"], "left_anti"), cells=F.collect_set("cell"))
             nearby = nodes.where(is_among("cell", pa.array(steps.metrics["cells"], pa.int64()))).drop("cell")
             reached = look_up(steps, nearby, ["record_id"]).join(vectors.for_join(), "query_id")
-            reached = reached.withColumn("cost", self.space.cost("query_vector", "vector")).select(*columns)
-        length = min(k, self.snapshot.properties["records"])
-        records = nodes.select("record_id", "vector")
-        return fill_short_lists(Search(self.space).ranked(best, k), vectors.frame, records, self.space, length)
+            reached = reached.withColumns({"cost": self.space.cost("query_vector", "vector"), "new": F.lit(True)})
+            best = best_of(reached.unionByName(best.frame.withColumn("new", F.lit(False)), allowMissingColumns=True))
+        results, length = Search(self.space).ranked(best.frame, k), min(k, self.snapshot.properties["records"])
+        return fill_short_lists(results, vectors.frame, nodes, self.space, length)
+
+    @property
+    def _descent(self) -> Descent:
+        return Descent(self.space, **self.snapshot.properties["settings"])
+
+    def _with_exact_lists(self, nodes: DataFrame, among: DataFrame) -> DataFrame:
+        queries = as_queries(nodes, "record_id", "vector")
+        hits = exact_hits(Search(self.space, carry=("cell",)), queries, among, self._descent.degree + 1)
+        return self._descent.with_lists(nodes, hits)
 
     @classmethod
     def _publish(cls, draft: Draft, space: Space, nodes: DataFrame, count: int) -> NeighbourGraph:
         """Store the nodes sorted by cell, so that a search reads only the row groups of the cells it reaches."""
         nodes = nodes.select("record_id", "cell", "vector", "neighbours")
-        # Copies draw the same lot, so they yield at most one entry.
+        # Copies draw the same lot, so they yield at most one entry in a cell.
         drawn = nodes.withColumn("lot", F.pmod(F.xxhash64(space.identity("vector")), F.lit(_ENTRIES_PER_CELL)))
-        entries = first_per_group(drawn, ["cell", "lot"], ["record_id"], 1).select("record_id", "vector", "neighbours")
+        entries = first_per_group(drawn, ["cell", "lot"], ["record_id"], 1).select(*nodes.columns)
         tables = {"nodes": nodes.orderBy("cell", "record_id"), "entries": entries}
         concurrently(draft.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
         draft.properties["records"] = count
         return cls(draft.publish())
 
 
-class _Descent:
-    """Passes of neighbour descent over nodes with three further columns.
-
-    ``open``: the node's list may still improve. ``changed``: it improved in the last pass. ``searched``: the
-    cells with all of whose records the node has been compared.
-    """
-
-    def __init__(self, space: Space, degree: int, tolerance: float, max_passes: int) -> None:
-        self.space, self.degree, self.tolerance, self.max_passes = space, degree, tolerance, max_passes
-
-    def with_lists(self, nodes: DataFrame, hits: DataFrame, name: str = "neighbours") -> DataFrame:
-        """Nodes with the best of their hits, other than themselves, as a sorted list."""
-        others = hits.where("query_id != record_id").groupBy(F.col("query_id").alias("record_id"))
-        edges = F.slice(F.sort_array(F.collect_list(F.struct("cost", "record_id", "cell"))), 1, self.degree)
-        return nodes.join(others.agg(edges.alias(name)), "record_id", "left").withColumn(name, F.coalesce(name, F.array()))
-
-    def all_copies(self) -> Column:
-        """True for a node whose list is full of copies of its vector.
-
-        Such nodes cannot improve, and very many of them can point at the same few copies. Leaving them out
-        of the joins leaves no hot key.
-        """
-        return self._worst() <= self.space.least_cost
-
-    def settle(self, nodes: Pinned) -> Pinned:
-        for _ in range(self.max_passes):
-            if nodes.metrics.get("new_edges", INFINITY) <= self.tolerance * self.degree * nodes.rows:
-                break
-            nodes = self.improve(nodes.frame, self.candidates(nodes.frame))
-        return nodes
-
-    def candidates(self, nodes: DataFrame) -> DataFrame:
-        """Per node, the ``untried`` ids among its neighbours' neighbours and the nodes that list it."""
-        state = F.struct("record_id", "cell", "searched", "open", "changed")
-        links = nodes.where(~self.all_copies()).select(state.alias("start"), F.explode("neighbours.record_id").alias("via"))
-        onward = nodes.selectExpr("record_id AS via", "searched", "open", "changed", "neighbours.record_id AS ids", "neighbours.cell AS cells")
-        paths = links.join(onward, "via").where("(start.changed OR changed) AND (start.open OR open)")
-        # Step -1 offers the start to its neighbour; the other steps offer the neighbour's list to the start.
-        offers = paths.select("*", F.explode(F.expr("sequence(-1, size(ids) - 1)")).alias("step")).where(
-            """if(step < 0, open AND NOT array_contains(searched, start.cell),
-                  start.open AND NOT array_contains(start.searched, cells[step]))"""
-        )
-        node, offered = F.expr("if(step < 0, via, start.record_id)"), F.expr("if(step < 0, start.record_id, ids[step])")
-        return offers.groupBy(node.alias("record_id")).agg(F.collect_set(offered).alias("untried"))
-
-    def improve(self, nodes: DataFrame, candidates: DataFrame) -> Pinned:
-        """Compare each node with its candidates and keep the best; the metric ``new_edges`` counts the gain."""
-        unknown = F.array_except("untried", F.array_append(F.col("neighbours.record_id"), F.col("record_id")))
-        pairs = as_queries(
-            nodes.join(candidates, "record_id"), "record_id", "vector", self._worst().alias("worst"), F.explode(unknown).alias("candidate")
-        ).withColumnRenamed("candidate", "record_id")
-        compared = pairs.join(nodes.select("record_id", "vector", "cell"), "record_id")
-        better = compared.withColumn("cost", self.space.cost("query_vector", "vector")).where("cost < worst")
-        merged = self.with_lists(nodes, better, "found").withColumn(
-            "neighbours", F.slice(F.sort_array(F.concat("neighbours", "found")), 1, self.degree)
-        )
-        gained = F.size(F.array_intersect("neighbours.record_id", "found.record_id"))
-        result = merged.withColumn("gained", gained).withColumn("changed", F.col("gained") > 0).drop("found")
-        return pin(result, new_edges=F.coalesce(F.sum("gained"), F.lit(0)))
-
-    def _worst(self) -> Column:
-        return F.coalesce(F.get("neighbours", self.degree - 1)["cost"], F.lit(INFINITY))
+def _lost_ids(nodes: DataFrame, gone: Pinned) -> DataFrame:
+    """The nodes that list deleted records, with those ids as ``lost``."""
+    links = nodes.select(F.col("record_id").alias("source"), F.explode("neighbours.record_id").alias("record_id"))
+    cut = links.join(gone.for_join(), "record_id") if gone.is_small else join_many_to_one(links, gone.frame, ["record_id"])
+    return cut.groupBy("source").agg(F.collect_list("record_id")).toDF("record_id", "lost")

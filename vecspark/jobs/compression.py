@@ -12,7 +12,6 @@ from vecspark.indexes.cells import learn_cells
 from vecspark.indexes.codecs import ByteCodec, Codec, PrincipalAxes, ProductCodec, SignCodec, code_numbers
 from vecspark.indexes.codes import CodeIndex
 from vecspark.jobs.tables import PASSAGE_EMBEDDING, PERSON_EMBEDDING, PERSON_OTHER_EMBEDDING, SearchedField, Tables
-from vecspark.operators.regions import Cells
 from vecspark.plans.shared import concurrently, new_folder
 
 _CODE_BYTES = 16
@@ -22,41 +21,29 @@ _REDUCED_DIMENSIONS = 16
 def train_product_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compress each passage's unit vector to sixteen bytes and show what the codes restore, and with what error."""
     tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
-    records = tables.records(searched)
-    index = _stored_codes(tables, searched, ProductCodec.train(records, searched.space, _CODE_BYTES))
-    decoded = index.codes().join(records, "record_id").withColumn("restored", index.codec.restored("code"))
-    return decoded.select(
-        F.col("record_id").alias("passage_id"),
-        code_numbers("code", _CODE_BYTES).alias("codes"),
-        "restored",
-        vectors.squared_euclidean(F.col("restored"), vectors.normalize(F.col("vector"))).alias("squared_error"),
-    )
+    codec = ProductCodec.train(tables.records(searched), searched.space, _CODE_BYTES)
+    index = _stored_codes(tables, searched, codec, keep_errors=True)
+    columns = "record_id", code_numbers("code", _CODE_BYTES), index.codec.restored("code"), "squared_error"
+    return index.codes().select(*columns).toDF("passage_id", "codes", "restored", "squared_error")
 
 
 def quantize_to_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compress each person's embedding to one byte per element and show the codes and their error."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING
     records = tables.records(searched)
-    index = _stored_codes(tables, searched, ByteCodec.train(records, searched.space))
-    encoded = index.codes().join(records, "record_id").select(
-        "record_id",
-        code_numbers("code", searched.field.dim).alias("codes"),
-        vectors.euclidean(F.col("vector"), index.codec.restored("code")).alias("error"),
-    )
-    unusable = records.where(~searched.space.usable("vector")).select("record_id")
-    return encoded.unionByName(unusable, allowMissingColumns=True).toDF("person_id", "codes", "error")
+    index = _stored_codes(tables, searched, ByteCodec.train(records, searched.space), keep_errors=True)
+    encoded = index.codes().select("record_id", code_numbers("code", searched.field.dim), F.sqrt("squared_error"))
+    unusable = records.where(~searched.space.usable("vector")).selectExpr("record_id", "NULL", "NULL")
+    return encoded.union(unusable).toDF("person_id", "codes", "error")
 
 
 def reduce_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Project the passages' unit vectors onto sixteen principal axes and show how much of each one is kept."""
     tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
-    records = tables.records(searched)
-    index = _stored_codes(tables, searched, PrincipalAxes.train(records, searched.space, _REDUCED_DIMENSIONS))
-    return index.codes().join(records, "record_id").select(
-        F.col("record_id").alias("passage_id"),
-        F.col("code").alias("reduced"),
-        vectors.norm(F.col("code")).alias("kept_norm"),
-        vectors.euclidean(vectors.normalize(F.col("vector")), index.codec.mean).alias("centred_norm"),
+    axes = PrincipalAxes.train(tables.records(searched), searched.space, _REDUCED_DIMENSIONS)
+    reduced = _stored_codes(tables, searched, axes, keep_errors=True).codes()
+    return reduced.withColumn("kept_norm", vectors.norm(F.col("code"))).selectExpr(
+        "record_id AS passage_id", "code AS reduced", "kept_norm", "hypot(kept_norm, sqrt(squared_error)) AS centred_norm"
     )
 
 
@@ -65,7 +52,8 @@ def compressed_cell_search(spark: SparkSession, sf_dir: str, shortlist: int = 60
     tables, searched = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING
     records, space = tables.records(searched), searched.space
     train_codec = partial(ProductCodec.train, records, space, _CODE_BYTES, tolerance=0.1)
-    index = _stored_codes(tables, searched, *concurrently(spark, [train_codec, partial(learn_cells, records, space)]))
+    codec, cells = concurrently(spark, [train_codec, partial(learn_cells, records, space)])
+    index = _stored_codes(tables, searched, codec, cells=cells)
     hits = index.search(tables.probes(searched), 10, records, shortlist, probe_cells)
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "rank", "score AS similarity")
 
@@ -97,7 +85,7 @@ def byte_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 100) ->
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "rank", "score AS distance")
 
 
-def _stored_codes(tables: Tables, searched: SearchedField, codec: Codec, cells: Cells | None = None) -> CodeIndex:
+def _stored_codes(tables: Tables, searched: SearchedField, codec: Codec, **settings) -> CodeIndex:
     path = new_folder(tables.spark, "codes")
-    CodeIndex.build(tables.records(searched), searched.space, path, codec, cells)
+    CodeIndex.build(tables.records(searched), searched.space, path, codec, **settings)
     return CodeIndex.open(tables.spark, path)

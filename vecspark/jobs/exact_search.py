@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vecspark.functions.predicates import Filter
 from vecspark.indexes.flat import FlatIndex
 from vecspark.jobs.tables import (
+    LABELLED,
     PASSAGE,
     PASSAGE_EMBEDDING,
     PERSON,
@@ -20,16 +21,14 @@ from vecspark.jobs.tables import (
     Tables,
 )
 from vecspark.operators.lookups import fetch
-from vecspark.operators.nearest import as_queries, nearest, rescore, search_collection
+from vecspark.operators.nearest import as_queries, as_records, nearest, rescore, search_collection
 from vecspark.operators.results import SavedSearches
 from vecspark.operators.scans import filter_records, most_similar, with_distances
 from vecspark.operators.scope import Bound, Scope
 from vecspark.operators.space import Space
 from vecspark.operators.writes import deleted_ids
 from vecspark.plans.shared import new_folder, union_all
-from vecspark.schema import Declaration, Field, names, vector_field
-
-_LABELLED = Declaration("Labelled", (vector_field("embedding", 64, "euclidean"), Field("label", "int")), "vec_id")
+from vecspark.schema import names
 
 
 def distances_to_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,9 +55,9 @@ def nearest_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Among the embeddings with a label of at least 2, the five nearest to the first usable one."""
     embeddings = Tables(spark, sf_dir).read("embeddings")
-    candidates = filter_records(embeddings, _LABELLED, Filter(_LABELLED.name, "label", "gte", 2))
-    search = partial(most_similar, candidates, _LABELLED, "embedding", limit=5, columns=["label"])
-    hits = _for_first_query(as_queries(embeddings, "vec_id", "embedding"), Space.of(_LABELLED.only_vector()), search)
+    candidates = filter_records(embeddings, LABELLED, Filter(LABELLED.name, "label", "gte", 2))
+    search = partial(most_similar, candidates, LABELLED, "embedding", limit=5, columns=["label"])
+    hits = _for_first_query(as_queries(embeddings, "vec_id", "embedding"), Space.of(LABELLED.only_vector()), search)
     return hits.selectExpr("rank", "vec_id", "label", "score AS distance")
 
 
@@ -120,6 +119,13 @@ def self_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hits.toDF("passage_id", "rank", "neighbour_id", "similarity")
 
 
+def most_similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's five most similar, itself included. These vectors have no clusters for a search to use."""
+    records = as_records(Tables(spark, sf_dir).read("embeddings"), "vec_id", "embedding")
+    hits = nearest(as_queries(records, "record_id", "vector"), records, Space(LABELLED.only_vector().dim, "cosine"), 5)
+    return hits.toDF("vec_id", "rank", "neighbour_id", "similarity")
+
+
 def nearest_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new person's three nearest stored persons."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING

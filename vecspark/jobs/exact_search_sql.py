@@ -73,6 +73,12 @@ FROM {top("unit_probes", "unit_persons", 10)} JOIN unit_persons ON id = record_i
 
 SELF_SEARCH = named_hits(top(PASSAGES, usable(PASSAGES), 3, cosine=True), "passage_id", "neighbour_id", "similarity")
 
+_DIRECTIONS = usable(points("embeddings", "vec_id", "embedding", 64, cosine=True))
+
+MOST_SIMILAR_EMBEDDINGS = named_hits(
+    top(_DIRECTIONS, _DIRECTIONS, 5, cosine=True), "vec_id", "neighbour_id", "similarity"
+)
+
 NEAREST_JOIN = named_hits(top(NEW_PERSONS, usable(PERSONS), 3), "insert_no", "person_id", "distance")
 
 NEAREST_WITHIN_CITY = named_hits(

@@ -15,9 +15,22 @@ from vecspark.operators.nearest import nearest
 from vecspark.operators.scope import Bound, Scope
 from vecspark.operators.space import Space
 from vecspark.plans.shared import concurrently, new_folder, union_all
-from vecspark.schema import Field
-from vecspark.sources.exports import Export, export_named_vectors, export_objects, export_single_vectors
-from vecspark.sources.imports import POINT_IDS, ServiceCollection, import_points, migrate_points, named_vector
+from vecspark.schema import Declaration, Field
+from vecspark.sources.exports import (
+    Export,
+    compare_with_export,
+    export_named_vectors,
+    export_objects,
+    export_single_vectors,
+)
+from vecspark.sources.imports import (
+    POINT_IDS,
+    ServiceCollection,
+    decode_objects,
+    import_points,
+    migrate_points,
+    named_vector,
+)
 from vecspark.sources.points import PointMirror
 from vecspark.sources.snapshots import WriteId
 
@@ -42,6 +55,20 @@ def export_typed_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return objects.selectExpr("name AS collection", "record_id", "point_id AS object_id", "properties", "vectors")
 
 
+def verify_typed_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export all collections as typed objects, import them again, and tell which records came back intact."""
+    folder = new_folder(spark, "export")
+
+    def verify(declaration: Declaration, records: DataFrame) -> DataFrame:
+        export = export_objects(records, declaration, folder)
+        imported = decode_objects(export.rows, declaration)
+        report = compare_with_export(records, declaration, export, imported)
+        return report.select(F.lit(declaration.name).alias("collection"), "*")
+
+    collections = Tables(spark, sf_dir).collections()
+    return union_all(concurrently(spark, [partial(verify, *collection) for collection in collections.items()]))
+
+
 def export_single_vector_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the collections that have exactly one vector field as JSON lines; the others' refusals are logged."""
     folder, exports = new_folder(spark, "export"), []

@@ -55,3 +55,12 @@ WITH aged AS (
 SELECT query_id AS probe_id, rank::INT AS rank, id AS point_id, score * score AS squared_distance, payload
 FROM {shared.top(shared.PROBES, "aged", 10, on="r.age >= q.min_age")} JOIN aged ON id = record_id
 """
+
+VERIFY_TYPED_EXPORT = f"""
+SELECT collection, record_id, CASE
+    WHEN len(embedding) <> if(collection = 'Person', 16, 128) OR len(other_embedding) <> 48
+        OR NOT {shared.finite("embedding")} OR NOT {shared.finite("other_embedding")} THEN 'rejected'
+    WHEN age::DOUBLE::HUGEINT <> age OR edition::DOUBLE::HUGEINT <> edition THEN 'changed'
+    ELSE 'intact' END AS status
+FROM {shared.ALL_RECORDS}
+"""

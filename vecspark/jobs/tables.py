@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from vecspark.operators.nearest import as_queries, as_records
 from vecspark.operators.space import Space
+from vecspark.operators.writes import insert_records
 from vecspark.plans.shared import concurrently, new_folder
 from vecspark.schema import Declaration, Field, vector_field
 from vecspark.sources.exports import NAMED_VECTORS
@@ -33,6 +34,7 @@ PASSAGE = Declaration(
     (Field("topic", "str"), Field("edition", "int"), Field("body", "str"), vector_field("embedding", 128, "cosine")),
     id_column="passage_id",
 )
+LABELLED = Declaration("Labelled", (vector_field("embedding", 64, "euclidean"), Field("label", "int")), "vec_id")
 
 # The table that holds each collection's stored records.
 COLLECTION_TABLES = {PERSON: "persons", PRODUCT: "products", PASSAGE: "passages"}
@@ -55,7 +57,7 @@ SCHEMAS = {
     "probes": """probe_id long, city string, min_age long, embedding array<float>, other_embedding array<float>,
         passage_embedding array<float>""",
     "cell_pivots": "pivot_id long, embedding array<float>",
-    "embeddings": "vec_id long, embedding array<float>, label int",
+    "embeddings": LABELLED.schema,
 }
 
 
@@ -121,6 +123,13 @@ class Tables:
         """The distinct new persons as queries."""
         return as_queries(self.read("new_persons"), "insert_no", searched.name).dropDuplicates(["query_id"])
 
+    def inserted(self, searched: SearchedField) -> DataFrame:
+        """The new persons as searches take them, under the ids that inserting them into the stored ones gives."""
+        store = self.store(PERSON)
+        insert_records(store, PERSON, self.read("new_persons"))
+        new = store.records(PERSON.name, with_insert_no=True).where("insert_no IS NOT NULL")
+        return as_records(new, PERSON.id_column, searched.name)
+
     def pivots(self) -> DataFrame:
         return as_records(self.read("cell_pivots"), "pivot_id", "embedding")
 

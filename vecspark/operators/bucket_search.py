@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class Search:
     def scan(self, queries: pa.Table, query_schema: T.StructType, records: DataFrame) -> DataFrame:
         """Unranked hits of a few collected queries, from one pass over the records with no shuffle."""
         schema = self._hit_schema(query_schema, records.schema)
-        return scan_buckets(queries, self._needed(records), self.scope.same, self._best_hits, schema)
+        return scan_buckets(queries, self.needed(records), self.scope.same, self._best_hits, schema)
 
     def in_buckets(self, visits: DataFrame, records: DataFrame, key: str, thinned: bool = False) -> DataFrame:
         """Unranked hits of queries that have one row for each bucket, named by ``key``, that they visit.
@@ -75,7 +76,7 @@ class Search:
         ``thinned`` says that the records are checkpointed and hold no spare copies.
         """
         schema = self._hit_schema(visits.schema, records.schema)
-        measured, records = pin(visits, largest_k=F.max("k")), self._needed(records, key)
+        measured, records = pin(visits, largest_k=F.max("k")), self.needed(records, key)
         if not (measured.is_small or thinned):
             records = self.without_spare_copies(records, measured.metrics["largest_k"], key)
         return map_buckets(measured, records, [*self.scope.same, key], self._best_hits, schema, thinned)
@@ -95,7 +96,8 @@ class Search:
         alike = ["_point", *self.scope.record_columns, *keys]
         return first_per_group(keyed, alike, ["record_id"], k).drop("_point", "rank")
 
-    def _needed(self, records: DataFrame, *keys: str) -> DataFrame:
+    def needed(self, records: DataFrame, *keys: str) -> DataFrame:
+        """Only the columns of the records that this search reads."""
         return records.select(*dict.fromkeys(["record_id", "vector", *self.scope.record_columns, *self.carry, *keys]))
 
     def _hit_schema(self, queries: T.StructType, records: T.StructType) -> T.StructType:
@@ -148,21 +150,21 @@ class _BestHits:
         ranges = self.search.scope.ranges(self.queries, records)
         limits = np.minimum(self.search.space.reach(self.bound[self.owner]) ** 2, FAR)
         for query_rows, record_rows in buckets:
-            bucket_targets, copies = targets[record_rows].T, None
+            copies = cache(partial(_copy_groups, points, records["record_id"], record_rows))
+            if not ranges and len(query_rows) * len(record_rows) > 4 * BLOCK_ENTRIES:
+                spare = [members[self.k[query_rows].max() :] for members in copies()]
+                record_rows = np.delete(record_rows, np.concatenate([np.empty(0, np.int64), *spare]))
+                copies = list
+            bucket_targets = targets[record_rows].T
             for block in row_blocks(len(query_rows), len(record_rows)):
                 rows = query_rows[block]
                 sources, k = self.sources[rows], np.minimum(self.k[rows], len(record_rows))
                 estimates = sources @ bucket_targets
                 if ranges:
                     estimates = np.where(passing(ranges, rows, record_rows), estimates, np.inf)
-                near = estimates <= with_margin(limits[rows], sources)[:, None]
-                if np.count_nonzero(near) > 2 * k.sum():
-                    kth = np.minimum(_near_kth_smallest(estimates, k), limits[rows])
-                    near = estimates <= with_margin(kth, sources)[:, None]
+                near = _near_enough(estimates, sources, limits[rows], k)
                 if np.count_nonzero(near) > 4 * k.sum():
-                    if copies is None:
-                        copies = _copy_groups(points[record_rows], records["record_id"].take(record_rows))
-                    for members in copies:
+                    for members in copies():
                         near[:, members] &= np.cumsum(near[:, members], axis=1, dtype=np.int32) <= k[:, None]
                 near_queries, near_records = true_positions(near)
                 yield rows[near_queries], record_rows[near_records]
@@ -191,6 +193,14 @@ class _BestHits:
             yield from self.flush()
 
 
+def _near_enough(estimates: np.ndarray, sources: np.ndarray, limits: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """A mask that holds, for each row, every pair that can be within its limit and among its k nearest."""
+    near = estimates <= with_margin(limits, sources)[:, None]
+    if np.count_nonzero(near) <= 2 * k.sum():
+        return near
+    return estimates <= with_margin(np.minimum(_near_kth_smallest(estimates, k), limits), sources)[:, None]
+
+
 def _near_kth_smallest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
     """For each row a value that at least its own k entries, and seldom many more, do not exceed.
 
@@ -204,8 +214,8 @@ def _near_kth_smallest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
     return smallest[np.arange(len(k)), k - 1]
 
 
-def _copy_groups(points: np.ndarray, ids: pa.ChunkedArray, min_size: int = 16) -> list[np.ndarray]:
-    """The positions, by ascending id, of each large group of equal points."""
-    by_id = pc.sort_indices(ids).to_numpy().astype(np.int64)
-    codes = value_codes(to_binary(points[by_id]))
+def _copy_groups(points: np.ndarray, ids: pa.ChunkedArray, rows: np.ndarray, min_size: int = 16) -> list[np.ndarray]:
+    """For each large group of equal points among ``rows``, its members' places in ``rows`` by ascending id."""
+    by_id = pc.sort_indices(ids.take(rows)).to_numpy().astype(np.int64)
+    codes = value_codes(to_binary(points[rows[by_id]]))
     return [by_id[codes == code] for code in np.flatnonzero(np.bincount(codes) >= min_size)]

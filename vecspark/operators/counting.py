@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,16 +12,13 @@ from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import row_blocks, whole
 from vecspark.operators.scope import Bound, Scope, passing
-from vecspark.plans.bounded import training_sample
+from vecspark.operators.slabs import Slabs
 from vecspark.plans.buckets import Meetings, map_buckets
 from vecspark.plans.shared import pin
 
 # Up to this many queries, each is compared with all distinct values of its group.
 MAX_DIRECT_QUERIES = 16_384
 
-_MAX_SLABS = 4096
-_SAMPLE_PER_SLAB = 16
-
 
 def count_in_scope(queries: DataFrame, records: DataFrame, scope: Scope) -> DataFrame:
     """``query_id`` and ``matches`` for the queries whose scope holds at least one record.
@@ -29,7 +27,7 @@ def count_in_scope(queries: DataFrame, records: DataFrame, scope: Scope) -> Data
     """
     queries, records = scope.align(queries, records)
     measured = pin(queries.select("query_id", *scope.query_columns))
-    weighted = records.groupBy(*scope.record_columns).agg(F.count("*").alias("weight"))
+    weighted = records.groupBy(*scope.record_columns).agg(F.count("*").alias("_weight"))
     if measured.rows > MAX_DIRECT_QUERIES and scope.bounds:
         visits, weighted, scope = _by_slabs(measured.frame, weighted, scope)
         measured = pin(visits)
@@ -37,13 +35,13 @@ def count_in_scope(queries: DataFrame, records: DataFrame, scope: Scope) -> Data
     def count(asked: pa.Table, meetings: Meetings) -> Iterator[pa.RecordBatch]:
         matches = np.zeros(asked.num_rows, np.int64)
         for values, buckets in meetings:
-            ranges, weights = scope.ranges(asked, values), values["weight"].to_numpy()
+            ranges, weights = scope.ranges(asked, values), values["_weight"].to_numpy()
             for query_rows, value_rows in buckets:
                 for block in row_blocks(len(query_rows), len(value_rows)):
                     matches[query_rows[block]] += passing(ranges, query_rows[block], value_rows) @ weights[value_rows]
         yield pa.record_batch([whole(asked["query_id"]), matches], ["query_id", "matches"]).filter(matches > 0)
 
-    schema = measured.frame.select("query_id", F.lit(0).cast("long").alias("matches")).schema
+    schema = measured.frame.selectExpr("query_id", "0L AS matches").schema
     partial = map_buckets(measured, weighted, scope.same, count, schema)
     return partial.groupBy("query_id").agg(F.sum("matches").alias("matches"))
 
@@ -51,59 +49,42 @@ def count_in_scope(queries: DataFrame, records: DataFrame, scope: Scope) -> Data
 def _by_slabs(queries: DataFrame, weighted: DataFrame, scope: Scope) -> tuple[DataFrame, DataFrame, Scope]:
     """Restate the count so that a query meets single values only near the ends of its ranges.
 
-    Each bounded field is cut into slabs at its quantiles. A matching record either has a first field whose
-    slab holds an end of the query's range, and is counted by value in the bucket of that field and slab; or
-    all its slabs lie strictly inside the ranges, and it is counted from a small grid of slab totals.
+    Take the bounded fields in order. A matching record either has a first field whose slab holds an end of the
+    query's range, and is counted by value in the bucket (``_step`` = that field, ``_edge`` = that slab); or all
+    its slabs lie strictly inside the ranges, and it is counted in a last step from the grid of slab totals.
+    In each step the earlier fields are compared by slab only.
     """
-    values = pin(weighted)
-    slabs = min(_MAX_SLABS, 2 * int(np.cbrt(values.rows)) + 1)
-    sample = training_sample(values.frame, scope.record_columns, values.rows, _SAMPLE_PER_SLAB * slabs, seed=0)
-    fields = list(dict.fromkeys(bound.field for bound in scope.bounds))
-    weighted, step = values.frame, F.col("step")
-    record_places, query_places = [_place(len(fields), F.lit(0))], [_place(len(fields), F.lit(0))]
-    record_columns, query_columns, bounds = {}, {}, []
+    values, fields, step = pin(weighted), scope.bounded_fields, F.col("_step")
+    slabs = Slabs.sampled(values.frame, scope.record_columns, values.rows, scope, math.ceil(2 * math.cbrt(values.rows)))
+    weighted, last_step = values.frame, _bucket(len(fields), F.lit(0))
+    record_buckets, record_columns = [last_step], {}
+    query_buckets, query_columns = [last_step], {}
+    bounds = []
     for number, field in enumerate(fields):
-        slab, slab_of = f"{field}_slab", _slab_function(sample[field], slabs)
-        weighted = weighted.withColumn(slab, slab_of(field))
-        record_places.append(_place(number, F.col(slab)))
-        record_columns |= {field: F.when(step <= number, F.col(field)), slab: F.when(step > number, F.col(slab))}
-        for position, bound in enumerate(bound for bound in scope.bounds if bound.field == field):
-            end, end_slab = f"{field}_end_{position}", f"{slab}_end_{position}"
-            queries = queries.withColumn(end_slab, slab_of(bound.operand))
-            query_places.append(_place(number, F.col(end_slab)))
+        slab = f"_{field}_slab"
+        weighted = weighted.withColumn(slab, slabs.number(field, field))
+        record_buckets.append(_bucket(number, F.col(slab)))
+        record_columns[field] = F.when(step <= number, F.col(field))
+        record_columns[slab] = F.when(step > number, F.col(slab))
+        for place, bound in enumerate(scope.bounds_on(field)):
+            end, end_slab = f"_{field}_end_{place}", f"{slab}_end_{place}"
+            queries = queries.withColumn(end_slab, slabs.number(field, bound.operand))
+            query_buckets.append(_bucket(number, F.col(end_slab)))
             query_columns[end] = F.when(step <= number, F.col(bound.operand))
             query_columns[end_slab] = F.when(step > number, F.col(end_slab))
-            bounds += [Bound(field, bound.op, end, True), Bound(slab, bound.op.removesuffix("e"), end_slab, True)]
-
-    def placed(frame: DataFrame, places: list[Column], columns: dict[str, Column]) -> DataFrame:
-        spread = frame.select("*", F.inline(F.array_distinct(F.array(*places))))
-        return spread.where(F.col("edge").isNotNull()).withColumns(columns)
-
-    scope = Scope((*scope.same, "step", "edge"), tuple(bounds))
-    totals = placed(weighted, record_places, record_columns).groupBy(*scope.record_columns)
-    visits = placed(queries, query_places, query_columns).select("query_id", *scope.query_columns)
-    return visits, totals.agg(F.sum("weight").alias("weight")), scope
-
-
-def _place(step: int, slab: Column) -> Column:
-    return F.struct(F.lit(step).alias("step"), slab.cast("long").alias("edge"))
-
+            bounds.append(Bound(field, bound.op, end, optional=True))
+            bounds.append(Bound(slab, "gt" if bound.is_lower else "lt", end_slab, optional=True))
 
-def _slab_function(sample: pa.ChunkedArray, slabs: int):
-    """A column function from a value to the number of its slab; null for null and NaN."""
+    scope = Scope((*scope.same, "_step", "_edge"), tuple(bounds))
+    totals = _spread(weighted, record_buckets, record_columns).groupBy(*scope.record_columns)
+    visits = _spread(queries, query_buckets, query_columns).select("query_id", *scope.query_columns)
+    return visits, totals.agg(F.sum("_weight").alias("_weight")), scope
 
-    def comparable(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        present = ~values.is_null(nan_is_null=True).to_numpy(zero_copy_only=False)
-        return present, values.filter(present).to_numpy(zero_copy_only=False)
 
-    ordered = np.sort(comparable(whole(sample))[1])
-    cuts = np.unique(ordered[:: max(1, len(ordered) // slabs)])
+def _bucket(step: int, slab: Column) -> Column:
+    return F.struct(F.lit(step).alias("_step"), slab.cast("long").alias("_edge"))
 
-    @F.arrow_udf("long")
-    def slab_of(values: pa.Array) -> pa.Array:
-        present, known = comparable(values)
-        numbers = np.zeros(len(values), np.int64)
-        numbers[present] = np.searchsorted(cuts, known, "right")
-        return pa.array(numbers, mask=~present)
 
-    return slab_of
+def _spread(rows: DataFrame, buckets: list[Column], columns: dict[str, Column]) -> DataFrame:
+    copies = rows.select("*", F.inline(F.array_distinct(F.array(*buckets))))
+    return copies.where(F.col("_edge").isNotNull()).withColumns(columns)

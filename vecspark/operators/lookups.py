@@ -16,6 +16,8 @@ Collections = Mapping[Declaration, DataFrame]
 
 def all_records(collections: Collections) -> DataFrame:
     """Several collections as one table: ``collection``, ``record_id``, all scalar fields, all vector fields."""
+    if len({declaration.ids for declaration in collections}) != 1:
+        raise ValueError("One table of records needs at least one collection, and the same kind of ids in all")
     fields = sorted((field for declaration in collections for field in declaration.fields), key=lambda f: f.is_vector)
     stacked = union_all(
         records.select(

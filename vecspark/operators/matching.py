@@ -87,8 +87,7 @@ def _comparable(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
             column = dimension(column)
         elif field.kind == "float":
             can_match.append(~F.isnan(column))
-        # Spark's hash skips nulls, so which fields are null is hashed too.
-        exact += [column.isNull(), column]
+        exact.append(column)
     return rows.where(all_of(can_match)).select(
         F.col("row_id").cast("long"),
         fingerprint(*exact).alias("exact_part"),

@@ -11,15 +11,20 @@ from vecspark.operators.bucket_search import Search
 from vecspark.operators.lookups import look_up
 from vecspark.operators.regions import Regions
 from vecspark.operators.scope import Scope
+from vecspark.operators.slabs import Slabs
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import collect_if_few
-from vecspark.plans.shared import pin
+from vecspark.plans.ranking import MAX_WINDOW_LIMIT
+from vecspark.plans.shared import checkpoint, pin, union_all
 from vecspark.plans.skew import join_null_safe
 from vecspark.schema import Declaration
 
 # Up to this many queries, comparing each record with all of them is cheaper than shuffling the records.
 MAX_SCAN_QUERIES = 4096
 
+# A range that covers at most this many slabs, each about as large as a cell, is searched through its slabs.
+MAX_NARROW_SLABS = 8
+
 
 def as_queries(frame: DataFrame, id_column: str, vector_column: str, *others: str | Column) -> DataFrame:
     """Name a table's columns as searches expect of queries."""
@@ -74,7 +79,7 @@ def exact_hits(search: Search, queries: DataFrame, records: DataFrame, k: int |
     A few queries are broadcast and answered in one scan. Many are joined with the records by region of
     space, so that each is compared only with the cells that can hold one of its hits.
     """
-    queries, records = search.prepare(queries, records, k)
+    queries, records = search.prepare(queries, search.needed(records), k)
     few = collect_if_few(queries, MAX_SCAN_QUERIES)
     if few is not None:
         return search.scan(few, queries.schema, records)
@@ -84,7 +89,28 @@ def exact_hits(search: Search, queries: DataFrame, records: DataFrame, k: int |
     if group:
         records = join_null_safe(records, pin(many.frame.select(*group).distinct()).for_join(), group, "left_semi")
     regions, assigned = Regions.divide(search, records, many.metrics["largest_k"])
-    return regions.search_outwards(search, many.frame, assigned, thinned=True)
+    queries, found = many.frame, []
+    if search.scope.bounds and regions.most_cells > MAX_NARROW_SLABS:
+        queries, narrow_hits = _search_narrow_ranges(search, regions, queries, assigned)
+        found.append(narrow_hits)
+    return union_all([*found, regions.search_outwards(search, queries, assigned, thinned=True)])
+
+
+def _search_narrow_ranges(
+    search: Search, regions: Regions, queries: DataFrame, records: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Answer by slabs of a bounded field the queries for which that is cheaper; return the others, and the hits.
+
+    Under a narrow range, or when all matches are wanted, nearness rules out hardly any cell.
+    """
+    slabs = Slabs.sampled(records, ["record_id"], records.count(), search.scope, regions.most_cells)
+    affordable = F.least(regions.cells_in_group() - 1, F.when(F.col("k") <= MAX_WINDOW_LIMIT, MAX_NARROW_SLABS))
+    runs = queries.withColumn("_run", slabs.narrowest_run())
+    runs = checkpoint(runs.withColumn("_run", F.when(F.col("_run.length") <= affordable, F.col("_run"))))
+    slab = F.explode(F.expr("sequence(_run.first, _run.first + _run.length - 1)"))
+    visits = runs.where("_run.length > 0").withColumn("_slab", slab).drop("_run")
+    hits = search.in_buckets(visits, records.withColumn("_slab", F.explode(slabs.record_keys())), "_slab", thinned=True)
+    return runs.where("_run IS NULL").drop("_run"), hits
 
 
 def approximate_nearest(
@@ -96,9 +122,9 @@ def approximate_nearest(
     """
     search = Search(space)
     queries, records = search.prepare(queries, records.where(space.usable("vector")), k)
-    regions, assigned = Regions.divide(search, records.select("record_id", "vector"), k, seed)
+    regions, assigned = Regions.divide(search, search.needed(records), k, seed)
     visits = regions.nearest_visits(queries, probe_cells, min_records=k)
-    return search.ranked(search.in_buckets(visits, assigned, "cell", thinned=True), k)
+    return search.ranked(search.in_buckets(visits, assigned, regions.cell_column, thinned=True), k)
 
 
 def rescore(

@@ -1,8 +1,9 @@
-"""Space divided into cells around centres, and searches that move outwards from a query's own cell."""
+"""Tables partitioned by region of space, and searches that move outwards from a query's own cell."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,18 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.matrices import (
-    as_sources,
-    as_targets,
-    equal_runs,
-    nearest_rows,
-    ragged_lists,
-    row_blocks,
-    true_positions,
-    with_margin,
-)
+from vecspark.functions.matrices import equal_runs, nearest_rows, ragged_lists, row_blocks, true_positions
 from vecspark.functions.vectors import INFINITY
 from vecspark.operators.bucket_search import Search
+from vecspark.operators.cells import Cells, max_cells
 from vecspark.operators.kmeans import fit_sample
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import training_sample
@@ -29,84 +22,19 @@ from vecspark.plans.buckets import is_among
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
 from vecspark.plans.shared import checkpoint, union_all
 
-# The most numbers in a set of centres, which every executor holds.
-MAX_CENTRE_NUMBERS = 1 << 21
+ROWS_PER_CELL = 1024
+
+# A query that still lacks hits looks at this many times more cells in the next pass.
+WIDENING = 64
 
 _SAMPLE_PER_CELL = 16
 _MAX_SAMPLED_COPIES = 4
-_ROWS_PER_JOIN_CELL = 1024
-# A query that still lacks hits looks at this many times more cells in the next pass.
-_WIDENING = 64
 
 
 def cell_count(rows: int, dim: int) -> int:
-    """The number of cells at which finding a query's cells and searching them cost about the same."""
-    balanced = np.clip(rows / _ROWS_PER_JOIN_CELL, math.sqrt(rows) / 4, math.sqrt(rows) * 4)
-    return int(np.clip(balanced, 1, max(1, MAX_CENTRE_NUMBERS // dim)))
-
-
-@dataclass(frozen=True)
-class Cells:
-    """Centres with ascending labels; a point belongs to the nearest. Sizes and radii are known once measured."""
-
-    centres: np.ndarray
-    labels: np.ndarray
-    sizes: np.ndarray | None = None
-    radii: np.ndarray | None = None
-
-    @classmethod
-    def around(cls, centres: np.ndarray) -> Cells:
-        return cls(centres, np.arange(len(centres)))
-
-    def measured(self, records: DataFrame) -> Cells:
-        """These cells with the records (``cell``, ``distance``) added to their sizes and radii."""
-        found = records.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).toArrow()
-        found = found.drop_null()
-        places = np.searchsorted(self.labels, found["cell"].to_numpy())
-        sizes = np.zeros(len(self.labels), np.int64) if self.sizes is None else self.sizes.copy()
-        radii = np.zeros(len(self.labels)) if self.radii is None else self.radii.copy()
-        sizes[places] += found["size"].to_numpy()
-        radii[places] = np.maximum(radii[places], found["radius"].to_numpy())
-        return replace(self, sizes=sizes, radii=radii)
-
-    def nearest(self, points: np.ndarray, count: int, min_records: int = 0) -> np.ndarray:
-        """A mask of each point's ``count`` nearest cells, and of further ones until they hold ``min_records``."""
-        enough = np.searchsorted(np.cumsum(np.sort(self.sizes)), min_records) + 1 if min_records else 0
-        order, _ = nearest_rows(points, self.centres, max(count, enough))
-        wanted = np.arange(order.shape[1]) < count
-        if min_records:
-            wanted = wanted | (np.cumsum(self.sizes[order], axis=1) - self.sizes[order] < min_records)
-        mask = np.zeros((len(points), len(self.centres)), bool)
-        np.put_along_axis(mask, order, wanted, axis=1)
-        return mask
-
-    def within_reach(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """A mask of the cells that may hold a record at most ``reach`` away from each point.
-
-        A cell lies within its radius, and wholly beyond the plane halfway to the point's nearest centre.
-        """
-        sources, targets = as_sources(points), as_targets(self.centres)
-        squared = sources @ targets.T
-        home_squared, home_sources = squared.min(axis=1), as_sources(self.centres[squared.argmin(axis=1)])
-        widest = (np.sqrt(with_margin(home_squared, sources)) + 2 * reach) ** 2
-        error = with_margin(4 * widest, sources) - 4 * widest
-        rows, cells = true_positions(squared <= (widest + error)[:, None])
-        apart = np.sqrt((home_sources @ targets.T)[rows, cells] + error[rows])
-        limit = home_squared[rows] + 2 * reach[rows] * apart
-        if self.radii is not None:
-            limit = np.minimum(limit, (reach[rows] + self.radii[cells]) ** 2)
-        mask = np.zeros(squared.shape, bool)
-        mask[rows, cells] = squared[rows, cells] <= limit + error[rows]
-        return mask
-
-    def next_visits(self, points: np.ndarray, reach: np.ndarray, seen: int, horizon: int) -> np.ndarray:
-        """A mask of the cells within reach or, without a reach, the ``horizon`` nearest; never the ``seen`` nearest."""
-        bounded = np.isfinite(reach)
-        mask = np.ones((len(points), len(self.centres)), bool)
-        mask[bounded] = self.within_reach(points[bounded], reach[bounded])
-        if horizon < len(self.centres):
-            mask[~bounded] = self.nearest(points[~bounded], horizon)
-        return mask & ~self.nearest(points, seen)
+    """The number of cells for a join: ``ROWS_PER_CELL`` each, until finding a cell costs more than searching it."""
+    balanced = np.clip(rows / ROWS_PER_CELL, math.sqrt(rows) / 4, math.sqrt(rows) * 4)
+    return int(np.clip(balanced, 1, max_cells(dim)))
 
 
 @dataclass(frozen=True)
@@ -114,18 +42,22 @@ class Regions:
     """Cells for each large group of records, keyed by the hash of the ``group`` columns.
 
     A group without an entry is small and forms the single cell 0. Without group columns there is one entry.
+    ``prefix`` goes before the names of the columns that are added to tables.
     """
 
     space: Space
     cells: dict[int, Cells]
     group: tuple[str, ...] = ()
+    prefix: str = ""
 
     @classmethod
     def single(cls, space: Space, cells: Cells) -> Regions:
         return cls(space, {0: cells})
 
     @classmethod
-    def divide(cls, search: Search, records: DataFrame, k: int, seed: int = 0) -> tuple[Regions, DataFrame]:
+    def divide(
+        cls, search: Search, records: DataFrame, k: int, seed: int = 0, prefix: str = "_"
+    ) -> tuple[Regions, DataFrame]:
         """Regions for one join, and the checkpointed records with their cells, thinned of spare copies.
 
         The cells are fitted to a bounded sample, in which each group earns its share of them. Any large set of
@@ -134,7 +66,8 @@ class Regions:
         space, group = search.space, search.scope.same
         usable = records.where(space.usable("vector")).select("record_id", "vector", _group_key(group).alias("key"))
         rows = usable.count()
-        sample = training_sample(usable, ["record_id", "key"], rows, _SAMPLE_PER_CELL * cell_count(rows, space.dim), seed)
+        sample_size = _SAMPLE_PER_CELL * cell_count(rows, space.dim)
+        sample = training_sample(usable, ["record_id", "key"], rows, sample_size, seed)
         points, cells, crowded = space.points(sample["vector"]), {}, []
         for key, members in equal_runs(sample["key"].to_numpy()):
             if len(members) >= 2 * _SAMPLE_PER_CELL:
@@ -142,17 +75,32 @@ class Regions:
                 distinct, copies = np.unique(points[members], axis=0, return_counts=True)
                 crowded += nearest_rows(distinct[copies > _MAX_SAMPLED_COPIES], cells[key].centres)[0].ravel().tolist()
 
-        regions = cls(space, cells, group)
+        regions = cls(space, cells, group, prefix)
+        added = [regions.cell_column, regions.distance_column]
         # Records without a point can go anywhere: a query that needs them has no bound and visits every cell.
-        assigned = checkpoint(regions.assign(records).fillna({"cell": 0, "distance": 0.0}))
+        assigned = checkpoint(regions.assign(records).fillna(0, added))
         if crowded:
-            has_copies = is_among("cell", pa.array(crowded))
+            has_copies = is_among(regions.cell_column, pa.array(crowded))
             thinned = checkpoint(search.without_spare_copies(assigned.where(has_copies), k))
             assigned = assigned.where(~has_copies).unionByName(thinned)
-        return (regions if group else cls.single(space, regions._of(0).measured(assigned))), assigned
+        if not group:
+            regions = replace(regions, cells={0: cells.get(0, _one_cell(space)).measured(assigned, *added)})
+        return regions, assigned
+
+    @property
+    def cell_column(self) -> str:
+        return f"{self.prefix}cell"
+
+    @property
+    def distance_column(self) -> str:
+        return f"{self.prefix}distance"
+
+    @property
+    def most_cells(self) -> int:
+        return max([len(cells.labels) for cells in self.cells.values()], default=1)
 
     def assign(self, records: DataFrame) -> DataFrame:
-        """Add each record's ``cell`` and its ``distance`` to the centre; both null if it has no point or cell."""
+        """Add each record's cell and its distance to the centre; both null if it has no point or no cell."""
 
         @F.arrow_udf("cell long, distance double")
         def place(keys: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -165,14 +113,31 @@ class Regions:
             fields = [pa.array(values, mask=np.isnan(distances)) for values in (labels, distances)]
             return pa.StructArray.from_arrays(fields, ["cell", "distance"])
 
-        return records.withColumn("_place", place(_group_key(self.group), "vector")).select(*records.columns, "_place.*")
+        placed = records.withColumn("_place", place(_group_key(self.group), "vector"))
+        columns = {self.cell_column: F.col("_place.cell"), self.distance_column: F.col("_place.distance")}
+        return placed.withColumns(columns).drop("_place")
 
-    def nearest_visits(self, queries: DataFrame, count: int, min_records: int = 0) -> DataFrame:
-        """One row for each query and each of its nearest cells; see ``Cells.nearest``."""
-        return queries.withColumn("cell", F.explode(self.nearest_cells("query_vector", count, min_records)))
+    def cells_in_group(self) -> Column:
+        """The number of cells that a row's group is divided into."""
+
+        @F.arrow_udf("long")
+        def count_cells(keys: pa.Array) -> pa.Array:
+            counts = np.zeros(len(keys), np.int64)
+            for cells, rows in self._split(keys):
+                counts[rows] = len(cells.labels)
+            return pa.array(counts)
+
+        return count_cells(_group_key(self.group))
 
     def nearest_cells(self, vector: str, count: int, min_records: int = 0) -> Column:
-        return self._chosen_cells(lambda cells, points, _: cells.nearest(points, count, min_records), vector, F.lit(0.0))
+        """The non-empty ones among a vector's nearest cells; see ``Cells.nearest``."""
+        if count < 1:
+            raise ValueError(f"At least one cell must be probed, got {count}")
+        return self._chosen_cells(lambda cells, points, _: cells.nearest(points, count, min_records), vector, F.lit(0))
+
+    def nearest_visits(self, queries: DataFrame, count: int, min_records: int = 0) -> DataFrame:
+        """One row for each query and each of its ``nearest_cells``."""
+        return queries.withColumn(self.cell_column, F.explode(self.nearest_cells("query_vector", count, min_records)))
 
     def search_outwards(
         self,
@@ -189,18 +154,17 @@ class Regions:
         more pass visits the other cells that lie within ``effort`` times that distance. A query with fewer
         hits, as under a narrow filter, widens its search until it has them or has seen every cell.
         """
-        most_cells = max([len(cells.labels) for cells in self.cells.values()], default=1)
         found: list[DataFrame] = []
         seen, horizon = 0, first_cells
         while True:
-            visits = queries.withColumn("cell", F.explode(self._next_cells(seen, horizon, effort)))
-            hits = search.in_buckets(visits, records, "cell", thinned)
+            visits = queries.withColumn(self.cell_column, F.explode(self._next_cells(seen, horizon, effort)))
+            hits = search.in_buckets(visits, records, self.cell_column, thinned)
             queries = queries.where(F.col("bound") == INFINITY)
-            if horizon >= most_cells or (seen and queries.isEmpty()):
+            if horizon >= self.most_cells or (seen and queries.isEmpty()):
                 return union_all([*found, hits])
             found.append(checkpoint(hits))
             queries = checkpoint(_with_bounds(queries, union_all(found)))
-            seen, horizon = horizon, horizon * _WIDENING
+            seen, horizon = horizon, horizon * WIDENING
 
     def _next_cells(self, seen: int, horizon: int, effort: float) -> Column:
         def choose(cells: Cells, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -209,7 +173,7 @@ class Regions:
 
         return self._chosen_cells(choose, "query_vector", F.col("bound"))
 
-    def _chosen_cells(self, choose, vector: str, bound: Column) -> Column:
+    def _chosen_cells(self, choose: Callable[..., np.ndarray], vector: str, bound: Column) -> Column:
         """The labels of the non-empty cells that ``choose(cells, points, bounds)`` marks for each row."""
 
         @F.arrow_udf("array<long>")
@@ -226,18 +190,20 @@ class Regions:
 
         return cells_to_visit(_group_key(self.group), vector, bound)
 
-    def _of(self, key: int | None) -> Cells:
-        return self.cells.get(key) or Cells.around(np.zeros((1, self.space.dim)))
-
     def _split(self, keys: pa.Array) -> list[tuple[Cells, np.ndarray]]:
         """The rows of a batch by the cells that apply to them, with all small groups taken together."""
         keys = keys.to_numpy()
-        known = np.flatnonzero(np.isin(keys, list(self.cells)))
-        parts = [(self.cells[key], known[rows]) for key, rows in equal_runs(keys[known])]
-        parts.append((self._of(None), np.setdiff1d(np.arange(len(keys)), known, assume_unique=True)))
+        is_large = np.isin(keys, list(self.cells))
+        large = np.flatnonzero(is_large)
+        parts = [(self.cells[key], large[rows]) for key, rows in equal_runs(keys[large])]
+        parts.append((_one_cell(self.space), np.flatnonzero(~is_large)))
         return [(cells, rows) for cells, rows in parts if len(rows) and len(cells.labels)]
 
 
+def _one_cell(space: Space) -> Cells:
+    return Cells.around(np.zeros((1, space.dim)))
+
+
 def _group_key(group: tuple[str, ...]) -> Column:
     return F.xxhash64(*group) if group else F.lit(0).cast("long")
 
@@ -245,5 +211,6 @@ def _group_key(group: tuple[str, ...]) -> Column:
 def _with_bounds(queries: DataFrame, hits: DataFrame) -> DataFrame:
     """Set each query's bound to the cost of its k-th hit so far, if it has one."""
     best = first_per_group(hits.where(F.col("k") <= MAX_WINDOW_LIMIT), ["query_id"], ["cost"], MAX_WINDOW_LIMIT)
-    bounds = best.where(F.col("rank") == F.col("k")).select("query_id", "cost")
-    return queries.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("cost", "bound")).drop("cost")
+    bounds = best.where(F.col("rank") == F.col("k")).select("query_id", F.col("cost").alias("_kth_cost"))
+    bounded = queries.join(bounds, "query_id", "left")
+    return bounded.withColumn("bound", F.coalesce("_kth_cost", "bound")).drop("_kth_cost")

@@ -1,32 +1,29 @@
 """Queries as data: checking, counting and answering a table of search requests.
 
-A request has a ``search_no``, a ``collection``, a list of ``filters`` (collection, field, op, text_value,
-number_value), optionally a ``vector_field`` with a ``query_vector``, ``max_rows`` and ``with_vectors``.
-Its equalities become a join key and its other comparisons become bounds, so requests are answered together
-and each meets only the records that share its key.
+A request has a ``search_no``, a ``collection``, a list of ``filters``, optionally a ``vector_field`` with a
+``query_vector``, ``max_rows`` and ``with_vectors``. All requests to one field of a collection are answered by
+one search, in which each meets only the records that pass its equalities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vecspark.functions.ids import fingerprint
-from vecspark.functions.predicates import COMPARISONS, all_of, first_reason
+from vecspark.functions.predicates import COMPARISONS, first_reason
 from vecspark.functions.vectors import dimension
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.counting import count_in_scope
 from vecspark.operators.lookups import Collections, all_records, look_up
 from vecspark.operators.nearest import exact_hits
-from vecspark.operators.scope import Bound, Scope
+from vecspark.operators.request_filters import RequestFilters, filter_shape
 from vecspark.operators.space import Space
 from vecspark.plans.ranking import first_per_group
 from vecspark.plans.shared import checkpoint, concurrently, union_all
-from vecspark.schema import Declaration, Field, names
+from vecspark.schema import Declaration, names
 
 _NO_LIMIT = 1 << 62
 
@@ -42,17 +39,19 @@ def request_fault(declarations: Iterable[Declaration], filters_only: bool = Fals
 
 def count_matches(requests: DataFrame, collections: Collections) -> DataFrame:
     """Per ``search_no`` the number of records that pass its filters; null if these cannot be applied."""
-    distinct = requests.select("search_no", "collection", "filters").dropDuplicates(["search_no"])
+    distinct = requests.select("search_no", "collection", _filter_list()).dropDuplicates(["search_no"])
     checked = checkpoint(distinct.withColumn("reason", request_fault(collections, filters_only=True)))
-    valid = checked.where("reason IS NULL").withColumns({"ranked_by": F.lit(""), "k": F.lit(_NO_LIMIT)})
+    valid = checked.where("reason IS NULL")
 
-    def count(batch: _Batch) -> DataFrame:
-        queries = batch.queries(by_shape=True)
-        return count_in_scope(queries, batch.keyed(collections[batch.declaration], by_shape=True), batch.scope)
+    def count(kind: Row) -> DataFrame:
+        filters = RequestFilters(_declared(collections, kind.collection), kind.shapes, split_by_bounds=True)
+        queries = filters.queries(valid.where(F.col("collection") == kind.collection))
+        return count_in_scope(queries, filters.records(collections[filters.declaration]), filters.scope)
 
-    counts = concurrently(requests.sparkSession, [partial(count, batch) for batch in _batches(valid, collections)])
-    start = checked.select(F.col("search_no").alias("query_id"), F.expr("if(reason IS NULL, 0L, NULL) AS matches"))
-    return union_all([start, *counts]).groupBy(F.col("query_id").alias("search_no")).agg(F.sum("matches").alias("matches"))
+    kinds = valid.groupBy("collection").agg(F.collect_set(filter_shape()).alias("shapes")).collect()
+    counts = concurrently(requests.sparkSession, [partial(count, kind) for kind in kinds])
+    zeros = checked.selectExpr("search_no AS query_id", "if(reason IS NULL, 0L, NULL) AS matches")
+    return union_all([zeros, *counts]).groupBy("query_id").agg(F.sum("matches")).toDF("search_no", "matches")
 
 
 def answer(requests: DataFrame, collections: Collections) -> DataFrame:
@@ -61,17 +60,27 @@ def answer(requests: DataFrame, collections: Collections) -> DataFrame:
     A request with a similarity and a limit is ranked under its field's metric. Any other gets its matches in
     id order, with a null score.
     """
-    requests = requests.withColumns(
-        {
-            "ranked_by": F.expr("coalesce(if(max_rows IS NULL, NULL, vector_field), '')"),
-            "k": F.coalesce(F.col("max_rows").cast("long"), F.lit(_NO_LIMIT)),
-        }
+    requests = requests.select(
+        "search_no",
+        "collection",
+        _filter_list(),
+        "query_vector",
+        F.when(F.col("max_rows").isNotNull(), F.col("vector_field")).alias("ranked_by"),
+        F.coalesce(F.col("max_rows").cast("long"), F.lit(_NO_LIMIT)).alias("k"),
     )
-    batches = _batches(requests, collections)
-    hits = concurrently(requests.sparkSession, [partial(_hits, b, collections[b.declaration]) for b in batches])
-    nothing = all_records(collections).selectExpr("0L AS query_id", "0L AS k", "0D AS cost", "record_id", "0D AS score")
-    largest_k = max([batch.largest_k for batch in batches], default=1)
-    ranked = first_per_group(union_all([nothing.limit(0), *hits]), ["query_id"], ["cost", "record_id"], largest_k)
+
+    def search(kind: Row) -> DataFrame:
+        filters = RequestFilters(_declared(collections, kind.collection), kind.shapes)
+        own = requests.where((F.col("collection") == kind.collection) & F.col("ranked_by").eqNullSafe(kind.ranked_by))
+        hits = _hits_by_id if kind.ranked_by is None else partial(_hits_by_similarity, kind.ranked_by)
+        return hits(own, filters, collections[filters.declaration])
+
+    summary = F.collect_set(filter_shape()).alias("shapes"), F.max("k").alias("k")
+    kinds = requests.groupBy("collection", "ranked_by").agg(*summary).collect()
+    found = concurrently(requests.sparkSession, [partial(search, kind) for kind in kinds])
+    nothing = all_records(collections).selectExpr("0L query_id", "0L k", "0D cost", "record_id", "0D score").limit(0)
+    largest_k = max([kind.k for kind in kinds], default=1)
+    ranked = first_per_group(union_all([nothing, *found]), ["query_id"], ["cost", "record_id"], largest_k)
     return ranked.where("rank <= k").selectExpr("query_id AS search_no", "bigint(rank) AS rank", "record_id", "score")
 
 
@@ -107,123 +116,33 @@ def _search_checks(declaration: Declaration) -> list[tuple[Column, str]]:
     return [*checks, (F.col("max_rows") < 1, "bad_limit")]
 
 
-@dataclass(frozen=True)
-class _Batch:
-    """The requests to one collection that are ranked by the same vector field, or by id if that is empty.
-
-    ``shapes`` lists the sets of (field, op) that occur among them, which the declaration bounds.
-    """
-
-    declaration: Declaration
-    ranked_by: str
-    requests: DataFrame
-    shapes: list[list[tuple[str, str]]]
-    largest_k: int
-
-    @property
-    def scope(self) -> Scope:
-        compared = sorted({(field, op) for shape in self.shapes for field, op in shape if op != "eq"})
-        return Scope(("_key",), tuple(Bound(f"_{field}", op, f"_{field}_{op}", optional=True) for field, op in compared))
-
-    def queries(self, *columns: str | Column, by_shape: bool = False) -> DataFrame:
-        """The requests that can match anything, with their key and the tightest operand of each bound."""
-        scalars = {field.name: field for field in self.declaration.scalars}
-        equal = {name: F.expr(_operands(field, "eq")) for name, field in scalars.items()}
-        key = _key([(F.size(values) > 0, F.get(values, 0)) for values in equal.values()], self._bounded(by_shape))
-        operands = [
-            F.expr(f"array_{'max' if bound.op in ('gt', 'gte') else 'min'}({_operands(scalars[bound.field[1:]], bound.op)})")
-            .alias(bound.operand)
-            for bound in self.scope.bounds
-        ]
-        satisfiable = self.requests.where(all_of(_satisfiable(field) for field in scalars.values()))
-        return satisfiable.select(F.col("search_no").alias("query_id"), key.alias("_key"), *operands, *columns)
-
-    def keyed(self, records: DataFrame, *columns: str | Column, by_shape: bool = False) -> DataFrame:
-        """The records once for each kind of key in use, with the bounded fields.
-
-        ``by_shape`` also keys by the bounded fields and blanks the others, so that counts collapse further.
-        """
-        scalars = self.declaration.scalars
-        in_scope = [field for field in scalars if f"_{field.name}" in self.scope.record_columns]
-        kinds = {
-            (_fields(shape, equal=True), _fields(shape, equal=False) if by_shape else ()) for shape in self.shapes
-        }
-        copies = []
-        for equal, bounded in sorted(kinds):
-            terms = [(F.lit(f.name in equal), _value(f) if f.name in equal else F.lit(None)) for f in scalars]
-            values = [F.when(F.lit(f.name in bounded or not by_shape), _value(f)).alias(f"_{f.name}") for f in in_scope]
-            copies.append(F.struct(_key(terms, F.lit(",".join(bounded))).alias("_key"), *values))
-        return records.select(*columns, F.inline(F.array(*copies)))
-
-    @staticmethod
-    def _bounded(by_shape: bool) -> Column:
-        bounded = "concat_ws(',', sort_array(array_distinct(filter(filters, f -> f.op != 'eq').field)))"
-        return F.expr(bounded) if by_shape else F.lit("")
-
-
-def _batches(requests: DataFrame, collections: Collections) -> list[_Batch]:
-    declarations = {declaration.name: declaration for declaration in collections}
-    requests = requests.withColumn("filters", F.coalesce("filters", F.array()))
-    shape = F.expr("sort_array(array_distinct(transform(filters, f -> struct(f.field, f.op))))")
-    kinds = requests.groupBy("collection", "ranked_by").agg(F.collect_set(shape), F.max("k")).collect()
-    return [
-        _Batch(
-            declarations[name],
-            ranked_by,
-            requests.where((F.col("collection") == name) & (F.col("ranked_by") == ranked_by)),
-            shapes,
-            largest_k,
-        )
-        for name, ranked_by, shapes, largest_k in kinds
-    ]
-
-
-def _hits(batch: _Batch, records: DataFrame) -> DataFrame:
-    record_id = F.col(batch.declaration.id_column)
-    if batch.ranked_by:
-        space = Space.of(batch.declaration.vector(batch.ranked_by))
-        query_vector, vector = F.col("query_vector"), F.col(batch.ranked_by)
-    else:
-        # The lowest ids are the nearest to zero on the id axis, so the same search skips the higher id ranges.
-        space = Space(1)
-        query_vector, vector = F.array(F.lit(0.0)), F.array(F.greatest(record_id.try_cast("double"), F.lit(0.0)))
-    queries = batch.queries(query_vector.alias("query_vector"), "k")
-    keyed = batch.keyed(records, record_id.alias("record_id"), vector.alias("vector"))
-    hits = exact_hits(Search(space, batch.scope), queries, keyed, F.col("k"))
-    return hits.withColumn("score", space.score(F.col("cost"))) if batch.ranked_by else hits
-
-
-def _fields(shape: Sequence[tuple[str, str]], equal: bool) -> tuple[str, ...]:
-    return tuple(sorted({field for field, op in shape if (op == "eq") == equal}))
+def _filter_list() -> Column:
+    return F.coalesce("filters", F.array()).alias("filters")
 
 
-def _value(field: Field) -> Column:
-    """A record's field in the type of the request values that it is compared with."""
-    return F.col(field.name) if field.kind == "str" else F.col(field.name).cast("double")
+def _declared(collections: Collections, name: str) -> Declaration:
+    return next(declaration for declaration in collections if declaration.name == name)
 
 
-def _operands(field: Field, op: str) -> str:
-    """SQL for the values that a request compares the field with under one op."""
-    return f"filter(filters, f -> f.field = '{field.name}' AND f.op = '{op}').{_operand_name(field)}"
+def _hits_by_similarity(field_name: str, requests: DataFrame, filters: RequestFilters, records: DataFrame) -> DataFrame:
+    space = Space.of(filters.declaration.vector(field_name))
+    hits = _hits(requests, filters, records, space, F.col(field_name))
+    return hits.withColumn("score", space.score(F.col("cost")))
 
 
-def _operand_name(field: Field) -> str:
-    return "text_value" if field.kind == "str" else "number_value"
+def _hits_by_id(requests: DataFrame, filters: RequestFilters, records: DataFrame) -> DataFrame:
+    """The lowest ids are the nearest to zero on the id axis, so the same search skips the higher id ranges.
 
-
-def _satisfiable(field: Field) -> Column:
-    """False if a filter on the field lacks a usable value, or if two equalities on it disagree."""
-    operand = f"f.{_operand_name(field)}"
-    has_value = f"{operand} IS NOT NULL" + ("" if field.kind == "str" else f" AND NOT isnan({operand})")
-    asks_for_null = "f.op = 'eq' AND f.text_value IS NULL AND f.number_value IS NULL"
-    equal = _operands(field, "eq")
-    return F.expr(
-        f"forall(filters, f -> f.field != '{field.name}' OR ({has_value}) OR ({asks_for_null}))"
-        f" AND forall({equal}, value -> value <=> get({equal}, 0))"
-    )
+    Ids that share a place on the axis, such as those too large for a double, tie and are then ordered by id.
+    """
+    record_id = F.col(filters.declaration.id_column)
+    if filters.declaration.ids == "uuid":
+        record_id = F.conv(F.rpad(F.hex(record_id), 14, "0"), 16, 10)
+    place = F.greatest(record_id.cast("double"), F.lit(0.0))
+    return _hits(requests.withColumn("query_vector", F.array(F.lit(0.0))), filters, records, Space(1), F.array(place))
 
 
-def _key(terms: Sequence[tuple[Column, Column]], bounded: Column) -> Column:
-    """A short join key from each scalar field's (is compared for equality, value) and the bounded fields."""
-    parts = [part for compared, value in terms for part in (compared, value.isNull(), value)]
-    return fingerprint(bounded, *parts)
+def _hits(requests: DataFrame, filters: RequestFilters, records: DataFrame, space: Space, vector: Column) -> DataFrame:
+    queries = filters.queries(requests, "query_vector", "k")
+    keyed = filters.records(records, F.col(filters.declaration.id_column).alias("record_id"), vector.alias("vector"))
+    return exact_hits(Search(space, filters.scope), queries, keyed, F.col("k"))

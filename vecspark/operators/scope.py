@@ -35,6 +35,10 @@ class Bound:
         if self.op not in RANGE_OPS:
             raise ValueError(f"Unknown bound {self.op!r}; expected one of {RANGE_OPS}")
 
+    @property
+    def is_lower(self) -> bool:
+        return self.op in ("gt", "gte")
+
 
 class Range(NamedTuple):
     """One field in order-preserving integers: a record passes a query if ``low <= value <= high``."""
@@ -54,18 +58,25 @@ class Scope:
     same: tuple[str, ...] = ()
     bounds: tuple[Bound, ...] = ()
 
+    @property
+    def bounded_fields(self) -> list[str]:
+        return list(dict.fromkeys(bound.field for bound in self.bounds))
+
     @property
     def record_columns(self) -> list[str]:
-        return list(dict.fromkeys([*self.same, *(bound.field for bound in self.bounds)]))
+        return list(dict.fromkeys([*self.same, *self.bounded_fields]))
 
     @property
     def query_columns(self) -> list[str]:
         return list(dict.fromkeys([*self.same, *(bound.operand for bound in self.bounds)]))
 
+    def bounds_on(self, field: str) -> list[Bound]:
+        return [bound for bound in self.bounds if bound.field == field]
+
     def align(self, queries: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give compared columns one type, and drop the queries that nothing can match."""
         for field in self.record_columns:
-            operands = [bound.operand for bound in self.bounds if bound.field == field]
+            operands = [bound.operand for bound in self.bounds_on(field)]
             operands += [field] if field in self.same else []
             common = records.schema[field].dataType
             if any(queries.schema[operand].dataType != common for operand in operands):
@@ -85,17 +96,17 @@ class Scope:
 
     def ranges(self, queries: pa.Table, records: pa.Table) -> list[Range]:
         """The bounds on each field. A missing value becomes 0, which only a query without bounds accepts."""
-        return [self._range(field, queries, records) for field in dict.fromkeys(b.field for b in self.bounds)]
+        return [self._range(field, queries, records) for field in self.bounded_fields]
 
     def _range(self, field: str, queries: pa.Table, records: pa.Table) -> Range:
-        bounds = [bound for bound in self.bounds if bound.field == field]
+        bounds = self.bounds_on(field)
         values = pa.concat_arrays([whole(records[field]), *(whole(queries[bound.operand]) for bound in bounds)])
         ranks = pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int32)
         ranks[values.is_null(nan_is_null=True).to_numpy(zero_copy_only=False)] = 0
         low, high = np.zeros(queries.num_rows, np.int32), np.full(queries.num_rows, len(values), np.int32)
         for bound, operands in zip(bounds, ranks[records.num_rows :].reshape(len(bounds), -1)):
             given, strict = operands > 0, int(bound.op in ("lt", "gt"))
-            if bound.op in ("gt", "gte"):
+            if bound.is_lower:
                 low[given] = np.maximum(low[given], operands[given] + strict)
             else:
                 low[given] = np.maximum(low[given], 1)

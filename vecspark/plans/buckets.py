@@ -24,7 +24,7 @@ from vecspark.plans.skew import join_null_safe
 # About the most rows of one side of a bucket that meet in one task.
 TILE_ROWS = 16_384
 
-_MAX_PUSHED_VALUES = 10_000
+MAX_PUSHED_VALUES = 10_000
 
 # The positions of a bucket's rows in the left and in the right table.
 Bucket = tuple[np.ndarray, np.ndarray]
@@ -73,7 +73,7 @@ def is_among(column: str, values: pa.Array | pa.ChunkedArray) -> Column:
     It is written as SQL text because ``Column.isin`` makes one call into the JVM per value.
     """
     distinct = pc.unique(values).drop_null()
-    if len(distinct) > _MAX_PUSHED_VALUES:
+    if len(distinct) > MAX_PUSHED_VALUES:
         return F.lit(True)
     if pa.types.is_integer(distinct.type):
         literals = [f"{value}L" for value in distinct.to_pylist()]

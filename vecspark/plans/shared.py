@@ -61,8 +61,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def pin(frame: DataFrame, **metrics: Column) -> Pinned:
-    """Checkpoint ``frame``, and in the same pass measure its size and any further aggregates."""
+def shared_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through Parquet. For tables that are joined with themselves pass after pass.
+
+    A checkpoint keeps the optimizer's size estimate, which each self-join raises to a higher power until
+    computing with it takes longer than the join. A written table starts again from its real size.
+    """
+    path = new_folder(frame.sparkSession, "table")
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def pin(frame: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column) -> Pinned:
+    """Write ``frame`` to the shared folder, and in the same pass measure its size and any further aggregates."""
     observation = Observation()
     row_bytes = " + ".join(_byte_size(field) for field in frame.schema)
     observed = frame.observe(
@@ -71,7 +82,7 @@ def pin(frame: DataFrame, **metrics: Column) -> Pinned:
         F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"),
         *[metric.alias(name) for name, metric in metrics.items()],
     )
-    written = checkpoint(observed)
+    written = write(observed)
     measured = observation.get
     return Pinned(written, measured["rows"], measured["bytes"], {name: measured[name] for name in metrics})
 

@@ -17,11 +17,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.ids import fresh_uuid
+from vecspark.functions.ids import fingerprint, fresh_uuid
 from vecspark.functions.json_objects import to_object
 from vecspark.operators.validation import export_fault
 from vecspark.plans.shared import concurrently
-from vecspark.schema import Declaration, Field
+from vecspark.schema import Declaration, Field, names
 from vecspark.sources import files
 
 NAMED_VECTORS = "array<struct<name:string,elements:array<float>>>"
@@ -69,6 +69,24 @@ def export_objects(records: DataFrame, declaration: Declaration, folder: str) ->
     return _export(records, declaration, folder, definition, columns, export_fault(declaration), "parquet")
 
 
+def compare_with_export(records: DataFrame, declaration: Declaration, export: Export, imported: DataFrame) -> DataFrame:
+    """Each ``record_id`` with its ``status`` after an export and import: intact, changed, rejected or missing.
+
+    ``imported`` has the ``point_id`` and the fields. Only hashes of the content are shuffled.
+    """
+    content = fingerprint(*map(F.col, names(declaration.fields)))
+    record_id = F.col(declaration.id_column).alias("record_id")
+    returned = imported.select("point_id", content.alias("returned")).join(export.ids, "point_id")
+    refused = export.rejected.select(record_id, F.lit("rejected").alias("refused"))
+    status = F.expr("CASE WHEN returned = sent THEN 'intact' WHEN returned != sent THEN 'changed' END")
+    return (
+        records.select(record_id, content.alias("sent"))
+        .join(returned, "record_id", "left")
+        .join(refused, "record_id", "left")
+        .select("record_id", F.coalesce(status, "refused", F.lit("missing")).alias("status"))
+    )
+
+
 def _export(
     records: DataFrame,
     declaration: Declaration,
