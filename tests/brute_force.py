@@ -40,7 +40,7 @@ class Points:
 
 
 def recall(hits, queries, records, k, similarity=False, allowed=None, exclude_self=False):
-    """Check that (query, record, rank, score) rows form full, well-ordered lists with true scores; return their recall."""
+    """The recall of (query, record, rank, score) rows, which must form full, ordered lists with true scores."""
     lists = {}
     for query, record, rank, score in hits:
         lists.setdefault(query, []).append((rank, record, score))
@@ -60,6 +60,7 @@ def recall(hits, queries, records, k, similarity=False, allowed=None, exclude_se
         order = [(-score if similarity else score, record) for _, record, score in found]
         assert order == sorted(order)
         if places:
-            good += np.count_nonzero(distances[places] <= np.partition(distances[mask], len(places) - 1)[len(places) - 1] + 1e-12)
+            kth_distance = np.partition(distances[mask], len(places) - 1)[len(places) - 1]
+            good += np.count_nonzero(distances[places] <= kth_distance + 1e-12)
             total += len(places)
     return good / total if total else 1.0

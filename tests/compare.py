@@ -43,7 +43,8 @@ def same_value(left, right, tolerance=1e-9) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, _plain(f.type)) for f in actual.schema] == [(f.name, _plain(f.type)) for f in expected.schema]
-    order = [(f.name, "ascending") for f in actual.schema if not pa.types.is_nested(f.type) and not pa.types.is_floating(f.type)]
+    exact = [f.name for f in actual.schema if not pa.types.is_nested(f.type) and not pa.types.is_floating(f.type)]
+    order = [(name, "ascending") for name in exact]
     for ours, theirs in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         assert same_value(ours, theirs), f"{ours} != {theirs}"
     assert actual.num_rows == expected.num_rows

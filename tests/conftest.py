@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
@@ -7,11 +8,30 @@ from vecspark.operators import counting, nearest, regions
 from vecspark.plans import buckets, shared, skew
 from vecspark.session import build_session
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+_LOWERED_LIMITS = [
+    (shared, "BROADCAST_BYTES", 0),
+    (buckets, "TILE_ROWS", 40),
+    (skew, "TASK_ROWS", 5),
+    (nearest, "MAX_SCAN_QUERIES", 0),
+    (nearest, "MAX_NARROW_SLABS", 2),
+    (regions, "ROWS_PER_CELL", 12),
+    (regions, "WIDENING", 6),
+    (counting, "MAX_DIRECT_QUERIES", 0),
+    (forest, "TASK_POINTS", 40),
+    (forest, "SHELF_POINTS", 30),
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "4g"}
-    session = build_session(local_cores=4, settings=settings)
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    session = build_session(local_cores=min(8, os.cpu_count()), settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -21,25 +41,26 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
+@contextmanager
+def as_if_large(spark):
     """Lower every size limit, so that small inputs take the shuffled, salted and tiered routes of large ones."""
-    monkeypatch.setattr(shared, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(nearest, "MAX_SCAN_QUERIES", 0)
-    monkeypatch.setattr(nearest, "MAX_NARROW_SLABS", 2)
-    monkeypatch.setattr(regions, "ROWS_PER_CELL", 12)
-    monkeypatch.setattr(regions, "WIDENING", 4)
-    monkeypatch.setattr(counting, "MAX_DIRECT_QUERIES", 0)
-    monkeypatch.setattr(buckets, "TILE_ROWS", 40)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(forest, "TASK_POINTS", 300)
-    monkeypatch.setattr(forest, "SHELF_POINTS", 30)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with pytest.MonkeyPatch.context() as patch:
+        for module, name, value in _LOWERED_LIMITS:
+            patch.setattr(module, name, value)
+        spark.conf.set(_BATCH_ROWS, 97)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_BATCH_ROWS)
+
+
+@pytest.fixture
+def large(spark):
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
+def either_size(spark, request):
+    with as_if_large(spark) if request.param == "large" else nullcontext():
+        yield

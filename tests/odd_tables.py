@@ -15,16 +15,18 @@ from vecspark.schema import names
 
 NAN, INF = math.nan, math.inf
 
+HARD_TEXTS = ['Q"u\\o\nte', "Zo\u00eb", "Zoe\u0308", "\U0001f331", "\uffee"]
 VALUES = {
-    "name": [None, "", "Kelvuth", "Kelvuth ", "Tarnuvo", "Tarnuvo ", "tarnuvo", 'Q"u\\o\nte', "Zoë", "Zoë", "\U0001f331", "￮"],
+    "name": [None, "", "Kelvuth", "Kelvuth ", "Tarnuvo", "Tarnuvo ", "tarnuvo", *HARD_TEXTS],
     "age": [None, -1, 0, 25, 30, 40, 41, 999],
-    "city": ["Orvendale"] * 4 + [None, None, "", "orvendale", "Orvendale ", "It's", "Örvendale"],
+    "city": ["Orvendale"] * 4 + [None, None, "", "orvendale", "Orvendale ", "It's", "\u00d6rvendale"],
     "rating": [None, NAN, 0.0, -0.0, 3.5, 3.6, 5.0],
     "price": [None, NAN, INF, -INF, -1.0, 0.0, 10.0, 49.99, 50.0, 100.0, 100.5],
     "topic": ["maps"] * 3 + [None, "", "null", "MAPS"],
     "edition": [None, 0, 2014, 2015, 2024],
-    "body": [None, "", "line\r\nbreak ", "long " * 4000],
+    "body": [None, "", "line\r\nbreak\u2028", "long " * 4000],
 }
+OPS = ["upsert", "upsert", "delete", "DELETE", None]
 COLLECTIONS = [PERSON, PRODUCT, PASSAGE]
 
 
@@ -57,7 +59,8 @@ class OddTables:
             return [scale * x for x in self.placeholders[dim]]
         if draw < 0.5:
             spoiled = [plain[:-1] + [bad] for bad in (NAN, INF, -INF, None)]
-            return self.pick([None, None, [], plain[:-1], plain + [1.0], [0.0] * dim, [64 * x for x in plain], *spoiled])
+            outlier = [64 * x for x in plain]
+            return self.pick([None, None, [], plain[:-1], plain + [1.0], [0.0] * dim, outlier, *spoiled])
         return plain
 
     def record(self, declaration):
@@ -117,10 +120,12 @@ class OddTables:
 
     def filter(self, declaration):
         field = self.pick(declaration.scalars)
-        right, wrong = ("text_value", {"number_value": 1.0}) if field.kind == "str" else ("number_value", {"text_value": "1"})
+        right = "text_value" if field.kind == "str" else "number_value"
+        wrong = {"number_value": 1.0} if field.kind == "str" else {"text_value": "1"}
         op = self.pick(["eq", "eq", "lt", "lte", "gt", "gte"])
         good = {"collection": declaration.name, "field": field.name, "op": op, right: self.pick(VALUES[field.name])}
-        faults = [{"op": "ne"}, {"op": None}, {"field": "embedding"}, {"field": None}, {"collection": None}, wrong, wrong | {right: None}]
+        faults = [{"op": "ne"}, {"op": None}, {"field": "embedding"}, {"field": None}, {"collection": None}]
+        faults += [wrong, wrong | {right: None}]
         return self.pick([good] * 60 + [None, *(good | fault for fault in faults)])
 
     def request(self):
@@ -142,17 +147,19 @@ class OddTables:
         lines = [self.pick(COLLECTIONS) for _ in many]
         return {
             **dict(zip(("persons", "products", "passages"), stored)),
-            "new_persons": self.log("insert_no", [self.pick([self.record(PERSON), self.drifted(self.pick(persons))]) for _ in many]),
+            "new_persons": self.log(
+                "insert_no", [self.pick([self.record(PERSON), self.drifted(self.pick(persons))]) for _ in many]
+            ),
             "record_lines": [
                 {"line_no": -place, "collection": self.collection_name(d), "json_text": self.json_text(self.record(d))}
                 for place, d in enumerate(lines)
             ],
             "service_points": [{"dump_no": -place, **self.point(persons)} for place in many],
-            "point_writes": self.log(
-                "write_no", [{"op": self.pick(["upsert", "upsert", "delete", "DELETE", None]), **self.point(persons)} for _ in many]
-            ),
+            "point_writes": self.log("write_no", [{"op": self.pick(OPS), **self.point(persons)} for _ in many]),
             "delete_requests": self.log("delete_no", [self.delete() for _ in many]),
-            "id_lookups": [{"lookup_no": n // 3, "collection": self.collection_name(), "record_id": self.record_id()} for n in many],
+            "id_lookups": [
+                {"lookup_no": n // 3, "collection": self.collection_name(), "record_id": self.record_id()} for n in many
+            ],
             "search_requests": self.log("search_no", [self.request() for _ in many]),
             "probes": [
                 {
@@ -164,5 +171,7 @@ class OddTables:
                 for place in some
             ],
             "cell_pivots": [{"pivot_id": key, "embedding": self.vector(16)} for key in self.ids[:20] + self.ids[-2:]],
-            "embeddings": [{"vec_id": key, "embedding": self.vector(64), "label": self.pick([None, 1, 2, 3])} for key in self.ids],
+            "embeddings": [
+                {"vec_id": key, "embedding": self.vector(64), "label": self.pick([None, 1, 2, 3])} for key in self.ids
+            ],
         }

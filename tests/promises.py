@@ -159,7 +159,8 @@ def train_product_codes(result, folder):
         return None
     codes, restored = np.array(result["codes"].to_pylist()), np.array(result["restored"].to_pylist())
     errors = np.sum((restored - points.matrix) ** 2, axis=1)
-    assert np.allclose(result["squared_error"], errors) and codes.shape[1] == 16 and 0 <= codes.min() <= codes.max() < 256
+    assert np.allclose(result["squared_error"], errors)
+    assert codes.shape[1] == 16 and 0 <= codes.min() <= codes.max() < 256
     gain = 0
     for chosen, slices, words in zip(codes.T, np.hsplit(points.matrix, 16), np.hsplit(restored, 16)):
         used, first, numbers = np.unique(chosen, return_index=True, return_inverse=True)
@@ -240,7 +241,8 @@ def stream_insert_records(result, folder):
 
 def exportable(folder, declaration):
     rows = rows_of(folder, COLLECTION_TABLES[declaration])
-    return [row for row in rows if all(row[f.name] is None or is_usable(row[f.name], f.dim) for f in declaration.vectors)]
+    vectors = declaration.vectors
+    return [row for row in rows if all(row[f.name] is None or is_usable(row[f.name], f.dim) for f in vectors)]
 
 
 def named_vectors(row, declaration):
@@ -249,7 +251,7 @@ def named_vectors(row, declaration):
 
 def payload(row, declaration):
     values = {name: row[name] for name in names(declaration.scalars)}
-    return {name: None if isinstance(value, float) and not math.isfinite(value) else value for name, value in values.items()}
+    return {name: None if isinstance(v, float) and not math.isfinite(v) else v for name, v in values.items()}
 
 
 def with_parsed_payload(result):

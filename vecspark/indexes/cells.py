@@ -154,7 +154,8 @@ def append_by_cell(draft: Draft, cells: Cells, assigned: Pinned) -> None:
     Partitioning by ranges of (cell, id) gives each cell few files while a hot cell is written by many tasks.
     """
     spark = draft.spark
-    tasks = max(1, min(len(cells.labels), spark.sparkContext.defaultParallelism), assigned.bytes // _BYTES_PER_WRITE_TASK)
+    parallel_writes = min(len(cells.labels), spark.sparkContext.defaultParallelism)
+    tasks = max(1, parallel_writes, assigned.bytes // _BYTES_PER_WRITE_TASK)
     indexed = assigned.frame.where("cell IS NOT NULL")
     unindexed = assigned.frame.where("cell IS NULL").drop("cell", "distance")
     concurrently(
@@ -169,7 +170,8 @@ def append_by_cell(draft: Draft, cells: Cells, assigned: Pinned) -> None:
 
 def read_cells(snapshot: Snapshot, space: Space) -> Cells:
     table = snapshot.read("cells").toArrow().sort_by("cell")
-    return Cells(to_matrix(table["centre"], space.dim), *(table[name].to_numpy() for name in ("cell", "size", "radius")))
+    labels, sizes, radii = (table[name].to_numpy() for name in ("cell", "size", "radius"))
+    return Cells(to_matrix(table["centre"], space.dim), labels, sizes, radii)
 
 
 def with_cell_sizes(index: CellIndex) -> DataFrame:
@@ -180,8 +182,8 @@ def with_cell_sizes(index: CellIndex) -> DataFrame:
 
 
 def _write_cells(draft: Draft, cells: Cells) -> None:
-    table = pa.table({"cell": cells.labels, "centre": to_lists(cells.centres), "size": cells.sizes, "radius": cells.radii})
-    draft.replace("cells", draft.spark.createDataFrame(table).coalesce(1))
+    columns = {"cell": cells.labels, "centre": to_lists(cells.centres), "size": cells.sizes, "radius": cells.radii}
+    draft.replace("cells", draft.spark.createDataFrame(pa.table(columns)).coalesce(1))
 
 
 def _live(snapshot: Snapshot, table: str) -> DataFrame:

@@ -183,7 +183,7 @@ class PrincipalAxes(Codec):
         variances, axes = np.linalg.eigh(averages[:-1, :-1] - np.outer(mean, mean))
         axes = axes.T[::-1][:dimensions]
         signs = np.sign(axes[np.arange(dimensions), np.abs(axes).argmax(axis=1)])
-        return cls(mean, axes * signs[:, None], variances[::-1][:dimensions].clip(0))
+        return cls(mean, np.ascontiguousarray(axes * signs[:, None]), variances[::-1][:dimensions].clip(0))
 
     def encode(self, points: np.ndarray) -> pa.Array:
         return to_lists(np.einsum("ij,kj->ik", points - self.mean, self.axes))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vecspark.functions.matrices import ArrowColumn, nearest_rows, to_lists
 from vecspark.indexes.cells import append_by_cell, read_cells
 from vecspark.indexes.codecs import Codec
 from vecspark.indexes.stored import StoredIndex, indexable
@@ -18,6 +22,31 @@ from vecspark.operators.space import Space
 from vecspark.plans.shared import concurrently, pin
 
 
+@dataclass(frozen=True, kw_only=True)
+class Residuals(Space):
+    """Usable vectors as their offsets from their cell's centre. These are small, so codes keep more of them."""
+
+    cells: Cells
+
+    @classmethod
+    def within(cls, cells: Cells, space: Space) -> Residuals:
+        return cls(space.dim, space.measure, cells=cells)
+
+    def points(self, column: ArrowColumn) -> np.ndarray:
+        points = Space.points(self, column)
+        return points - self.cells.centres[nearest_rows(points, self.cells.centres)[0].ravel()]
+
+    def from_centre(self, vector: str, cell: str) -> Column:
+        """A vector's offset from the centre of a given cell."""
+
+        @F.arrow_udf("array<double>")
+        def offset(vectors: pa.Array, labels: pa.Array) -> pa.Array:
+            centres = self.cells.centres[np.searchsorted(self.cells.labels, labels.to_numpy())]
+            return to_lists(Space.points(self, vectors) - centres)
+
+        return offset(vector, cell)
+
+
 class CodeIndex(StoredIndex):
     """A codec's model and each record's code. The full vectors stay where they are."""
 
@@ -33,12 +62,13 @@ class CodeIndex(StoredIndex):
     ) -> CodeIndex:
         """Encode the usable records, and with ``keep_errors`` store each code's ``squared_error`` beside it.
 
-        With ``cells`` the codes are stored by cell, and searches read only the cells that they probe.
+        With ``cells`` the codes are stored by cell, so that searches read only the cells that they probe, and
+        the codec must have been trained in the space ``Residuals.within(cells, space)``.
         """
         draft = cls._start(records.sparkSession, path, space)
         codes = indexable(records, space)
         if cells is not None:
-            codes = Regions.single(space, cells).assign(codes)
+            codes, space = Regions.single(space, cells).assign(codes), Residuals.within(cells, space)
         codes = codes.withColumn("vector", codec.encoded_with_error(space, "vector"))
         if keep_errors:
             codes = codes.withColumn("squared_error", F.col("vector.squared_error"))
@@ -60,12 +90,15 @@ class CodeIndex(StoredIndex):
 
     def shortlist(self, queries: DataFrame, size: int, probe_cells: int = 8) -> DataFrame:
         """Each query's ``size`` best records as far as the codes can tell."""
-        search, codes = Search(self.codec.search_space(self.space)), self.snapshot.read("records")
-        queries, _ = Search(self.space).prepare(queries, codes, size)
+        queries, codes = Search(self.space).prepare(queries, self.snapshot.read("records"), size)
         if "cells" not in self.snapshot.tables:
-            return nearest(self._comparable(queries), codes, search.space, size, keep_unusable=True)
-        regions = Regions.single(self.space, read_cells(self.snapshot, self.space))
-        visits = self._comparable(regions.nearest_visits(queries, probe_cells, min_records=size))
+            code_space = self.codec.search_space(self.space)
+            return nearest(self._comparable(queries, self.space), codes, code_space, size, keep_unusable=True)
+        cells, offsets = read_cells(self.snapshot, self.space), Space(self.space.dim)
+        visits = Regions.single(self.space, cells).nearest_visits(queries, probe_cells, min_records=size)
+        offset = Residuals.within(cells, self.space).from_centre("query_vector", "cell")
+        visits = self._comparable(visits.withColumn("query_vector", offset), offsets)
+        search = Search(self.codec.search_space(offsets))
         return search.ranked(search.in_buckets(visits, codes, "cell"), size)
 
     def search(
@@ -75,7 +108,7 @@ class CodeIndex(StoredIndex):
         candidates = self.shortlist(queries, max(k, shortlist), probe_cells).withColumnRenamed("score", "code_score")
         return rescore(candidates, queries, records.select("record_id", "vector"), self.space, k, ["code_score"])
 
-    def _comparable(self, queries: DataFrame) -> DataFrame:
+    def _comparable(self, queries: DataFrame, space: Space) -> DataFrame:
         if not self.codec.encodes_queries:
             return queries
-        return queries.withColumn("query_vector", self.codec.encoded(self.space, "query_vector"))
+        return queries.withColumn("query_vector", self.codec.encoded(space, "query_vector"))

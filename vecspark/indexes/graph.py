@@ -48,6 +48,8 @@ class NeighbourGraph(StoredIndex):
         """
         if degree < 1:
             raise ValueError(f"A graph needs a degree of at least 1, got {degree}")
+        if start_cells < 2:
+            raise ValueError("Descent needs at least two start cells, or no edge would lead from a cell to another")
         search, usable = Search(space, carry=("cell",)), indexable(records, space)
         regions, targets = Regions.divide(search, usable, degree + 1, seed, prefix="")
         searched = regions.nearest_cells("vector", start_cells, min_records=degree + 1)
@@ -110,11 +112,12 @@ class NeighbourGraph(StoredIndex):
             nodes = nodes.where(~is_short).unionByName(checkpoint(refilled))
         return self._publish(self.snapshot.draft(), self.space, nodes, settled.rows)
 
-    def search(self, queries: DataFrame, k: int, beam: int = 24, max_passes: int = 24) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = 32, max_passes: int = 24) -> DataFrame:
         """Start at the nearest entries and follow the edges of the ``beam`` best nodes while some list improves."""
         width, nodes = max(k, beam), self.snapshot.read("nodes")
         vectors = pin(queries.where(self.space.usable("query_vector")).select("query_id", "query_vector"))
-        entered = exact_hits(Search(self.space, carry=("neighbours",)), vectors.frame, self.snapshot.read("entries"), width)
+        entries = self.snapshot.read("entries")
+        entered = exact_hits(Search(self.space, carry=("neighbours",)), vectors.frame, entries, width)
 
         def best_of(reached: DataFrame) -> Pinned:
             columns = reached.select("query_id", "record_id", "cost", "neighbours", "new")
@@ -159,5 +162,8 @@ class NeighbourGraph(StoredIndex):
 def _lost_ids(nodes: DataFrame, gone: Pinned) -> DataFrame:
     """The nodes that list deleted records, with those ids as ``lost``."""
     links = nodes.select(F.col("record_id").alias("source"), F.explode("neighbours.record_id").alias("record_id"))
-    cut = links.join(gone.for_join(), "record_id") if gone.is_small else join_many_to_one(links, gone.frame, ["record_id"])
+    if gone.is_small:
+        cut = links.join(gone.for_join(), "record_id")
+    else:
+        cut = join_many_to_one(links, gone.frame, ["record_id"])
     return cut.groupBy("source").agg(F.collect_list("record_id")).toDF("record_id", "lost")

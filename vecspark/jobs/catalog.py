@@ -22,7 +22,20 @@ from vecspark.jobs import (
     streams,
 )
 
-_MODULES = storage, scans, exact_search, requests, matching, services, cells, forests, graphs, compression, evaluation, streams
+_MODULES = (
+    storage,
+    scans,
+    exact_search,
+    requests,
+    matching,
+    services,
+    cells,
+    forests,
+    graphs,
+    compression,
+    evaluation,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from vecspark.indexes.cells import CellIndex, pivot_cells, with_cell_sizes
 from vecspark.indexes.tuning import recall_by_effort
-from vecspark.jobs.tables import PASSAGE_EMBEDDING, PERSON, PERSON_EMBEDDING, PERSON_OTHER_EMBEDDING, SearchedField, Tables
+from vecspark.jobs.tables import (
+    PASSAGE_EMBEDDING,
+    PERSON,
+    PERSON_EMBEDDING,
+    PERSON_OTHER_EMBEDDING,
+    SearchedField,
+    Tables,
+)
 from vecspark.operators.nearest import approximate_nearest, as_records
 from vecspark.operators.scope import Bound, Scope
 from vecspark.operators.writes import deleted_ids, insert_records
@@ -46,11 +53,12 @@ def recall_by_probed_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How recall and the share of persons read grow as 1 to 32 pivot cells are probed."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING
     cells = pivot_cells(tables.pivots(), searched.space)
-    return recall_by_effort(tables.probes(searched), tables.records(searched), searched.space, cells, 10, (1, 2, 4, 8, 16, 32))
+    efforts = 1, 2, 4, 8, 16, 32
+    return recall_by_effort(tables.probes(searched), tables.records(searched), searched.space, cells, 10, efforts)
 
 
 def train_cells(spark: SparkSession, sf_dir: str, cells: int = 64, seed: int = 0) -> DataFrame:
-    """Learn settled k-means centres of the persons' embeddings, store them with each person's cell, and describe them."""
+    """Learn k-means centres of the persons' embeddings, store them with each person's cell, and describe them."""
     records, path = Tables(spark, sf_dir).records(PERSON_EMBEDDING), new_folder(spark, "cells")
     index = CellIndex.build(records, PERSON_EMBEDDING.space, path, cells, tolerance=0.008, seed=seed)
     errors = index.records().groupBy("cell").agg(F.sum(F.col("distance") ** 2).alias("squared_error"))
@@ -77,7 +85,7 @@ def approx_filtered_search(spark: SparkSession, sf_dir: str, effort: float = 0.5
     tables, searched = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING
     index, probes = _learned_index(tables, searched, "age", "city"), tables.probes(searched, "min_age", "city")
     scopes = {"age": Scope(bounds=(Bound("age", "gte", "min_age"),)), "city": Scope(same=("city",))}
-    results = concurrently(spark, [partial(index.search_pruned, probes, 10, scope, effort) for scope in scopes.values()])
+    results = concurrently(spark, [partial(index.search_pruned, probes, 10, s, effort) for s in scopes.values()])
     hits = union_all(result.withColumn("filter_on", F.lit(name)) for name, result in zip(scopes, results))
     return hits.selectExpr("query_id AS probe_id", "filter_on", "record_id AS person_id", "rank", "score AS similarity")
 

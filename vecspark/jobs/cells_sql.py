@@ -7,27 +7,34 @@ def assigned(records: str) -> str:
     """The usable records with their nearest pivot, and that cell's size and radius."""
     return f"""(
         SELECT query_id AS id, record_id AS cell, score AS distance,
-               count(*) OVER (PARTITION BY record_id) AS cell_size, max(score) OVER (PARTITION BY record_id) AS cell_radius
+               count(*) OVER (PARTITION BY record_id) AS cell_size,
+               max(score) OVER (PARTITION BY record_id) AS cell_radius
         FROM {top(records, PIVOTS, 1)})"""
 
 
-ASSIGN_TO_PIVOT_CELLS = f"SELECT person_id, a.* EXCLUDE (id) FROM persons LEFT JOIN {assigned(PERSONS)} a ON id = person_id"
+ASSIGN_TO_PIVOT_CELLS = f"""
+SELECT person_id, a.* EXCLUDE (id) FROM persons LEFT JOIN {assigned(PERSONS)} a ON id = person_id
+"""
 
 PIVOT_CELL_SEARCH = f"""
 WITH scored AS (
     SELECT probe_id, person_id, cell, list_distance(q.v, r.v) AS distance
     FROM {top(PROBES, PIVOTS, 4)} probed JOIN {assigned(PERSONS)} a ON a.cell = probed.record_id
     JOIN {PROBES} q ON q.id = probed.query_id JOIN {PERSONS} r ON r.id = a.id)
-SELECT probe_id, (row_number() OVER (PARTITION BY probe_id ORDER BY distance, person_id))::INT AS rank, * EXCLUDE (probe_id)
+SELECT probe_id, (row_number() OVER (PARTITION BY probe_id ORDER BY distance, person_id))::INT AS rank,
+       * EXCLUDE (probe_id)
 FROM scored QUALIFY rank <= 10
 """
 
-UPDATE_CELL_INDEX = f"SELECT id AS person_id, cell, distance, id > {LAST_PERSON_ID} AS inserted FROM {assigned(UPDATED_PERSONS)}"
+UPDATE_CELL_INDEX = f"""
+SELECT id AS person_id, cell, distance, id > {LAST_PERSON_ID} AS inserted FROM {assigned(UPDATED_PERSONS)}
+"""
 
 RECALL_BY_PROBED_CELLS = f"""
 WITH placed AS {assigned(PERSONS)},
 true_hits AS (
-    SELECT query_id, cell, count(*) AS hits FROM {top(PROBES, usable(PERSONS), 10)} JOIN placed ON id = record_id GROUP BY ALL),
+    SELECT query_id, cell, count(*) AS hits
+    FROM {top(PROBES, usable(PERSONS), 10)} JOIN placed ON id = record_id GROUP BY ALL),
 cells AS (
     SELECT query_id, rank, coalesce(hits, 0) AS hits, coalesce(cell_size, 0) AS size
     FROM (SELECT query_id, rank, record_id AS cell FROM {top(PROBES, PIVOTS, None)})

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.functions import vectors
 from vecspark.indexes.cells import learn_cells
 from vecspark.indexes.codecs import ByteCodec, Codec, PrincipalAxes, ProductCodec, SignCodec, code_numbers
-from vecspark.indexes.codes import CodeIndex
+from vecspark.indexes.codes import CodeIndex, Residuals
 from vecspark.jobs.tables import PASSAGE_EMBEDDING, PERSON_EMBEDDING, PERSON_OTHER_EMBEDDING, SearchedField, Tables
-from vecspark.plans.shared import concurrently, new_folder
+from vecspark.plans.shared import new_folder
 
 _CODE_BYTES = 16
 _REDUCED_DIMENSIONS = 16
@@ -42,17 +40,17 @@ def reduce_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
     axes = PrincipalAxes.train(tables.records(searched), searched.space, _REDUCED_DIMENSIONS)
     reduced = _stored_codes(tables, searched, axes, keep_errors=True).codes()
-    return reduced.withColumn("kept_norm", vectors.norm(F.col("code"))).selectExpr(
-        "record_id AS passage_id", "code AS reduced", "kept_norm", "hypot(kept_norm, sqrt(squared_error)) AS centred_norm"
-    )
+    measured = reduced.withColumn("kept_norm", vectors.norm(F.col("code")))
+    columns = "record_id", "code", "kept_norm", F.hypot("kept_norm", F.sqrt("squared_error"))
+    return measured.select(*columns).toDF("passage_id", "reduced", "kept_norm", "centred_norm")
 
 
-def compressed_cell_search(spark: SparkSession, sf_dir: str, shortlist: int = 60, probe_cells: int = 6) -> DataFrame:
+def compressed_cell_search(spark: SparkSession, sf_dir: str, shortlist: int = 100, probe_cells: int = 6) -> DataFrame:
     """Each probe's ten most similar persons, shortlisted by learned cells and sixteen-byte codes."""
     tables, searched = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING
     records, space = tables.records(searched), searched.space
-    train_codec = partial(ProductCodec.train, records, space, _CODE_BYTES, tolerance=0.1)
-    codec, cells = concurrently(spark, [train_codec, partial(learn_cells, records, space)])
+    cells = learn_cells(records, space)
+    codec = ProductCodec.train(records, Residuals.within(cells, space), _CODE_BYTES, tolerance=0.1)
     index = _stored_codes(tables, searched, codec, cells=cells)
     hits = index.search(tables.probes(searched), 10, records, shortlist, probe_cells)
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "rank", "score AS similarity")
@@ -71,9 +69,9 @@ def sign_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 200) ->
     """Each probe's ten most similar passages among those whose signs differ from its own in the fewest places."""
     tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
     index = _stored_codes(tables, searched, SignCodec(searched.field.dim))
-    return index.search(tables.probes(searched), 10, tables.records(searched), shortlist).selectExpr(
-        "query_id AS probe_id", "rank", "record_id AS passage_id", "int(code_score) AS differing_bits", "score AS similarity"
-    )
+    hits = index.search(tables.probes(searched), 10, tables.records(searched), shortlist)
+    columns = "query_id", "rank", "record_id", F.col("code_score").cast("int"), "score"
+    return hits.select(*columns).toDF("probe_id", "rank", "passage_id", "differing_bits", "similarity")
 
 
 def byte_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 100) -> DataFrame:

@@ -9,7 +9,8 @@ coded AS (
            CASE WHEN span = 0 THEN 0 ELSE floor(255 * ((x - low) / span)) END AS code
     FROM elements),
 encoded AS (
-    SELECT person_id, list(code::INT ORDER BY place) AS codes, sqrt(sum(pow(low + (code + 0.5) / 255 * span - x, 2))) AS error
+    SELECT person_id, list(code::INT ORDER BY place) AS codes,
+           sqrt(sum(pow(low + (code + 0.5) / 255 * span - x, 2))) AS error
     FROM coded GROUP BY person_id)
 SELECT person_id, codes, error FROM persons LEFT JOIN encoded USING (person_id)
 """

@@ -42,14 +42,16 @@ def nearest_euclidean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten persons nearest to the first usable probe."""
     tables, scalars = Tables(spark, sf_dir), names(PERSON.scalars)
     search = partial(most_similar, tables.read("persons"), PERSON, "embedding", limit=10, columns=scalars)
-    return _for_first_probe(tables, PERSON_EMBEDDING, search).selectExpr("rank", "person_id", *scalars, "score AS distance")
+    hits = _for_first_probe(tables, PERSON_EMBEDDING, search)
+    return hits.selectExpr("rank", "person_id", *scalars, "score AS distance")
 
 
 def nearest_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten passages most similar to the first usable probe, with their vectors."""
     tables = Tables(spark, sf_dir)
     search = partial(most_similar, tables.read("passages"), PASSAGE, "embedding", limit=10)
-    return _for_first_probe(tables, PASSAGE_EMBEDDING, search).selectExpr("rank", *PASSAGE.columns, "score AS similarity")
+    hits = _for_first_probe(tables, PASSAGE_EMBEDDING, search)
+    return hits.selectExpr("rank", *PASSAGE.columns, "score AS similarity")
 
 
 def nearest_filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,7 +67,8 @@ def rank_all_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All persons ranked by cosine similarity to the first usable probe."""
     tables = Tables(spark, sf_dir)
     search = partial(most_similar, tables.read("persons"), PERSON, "other_embedding", limit=None, columns=[])
-    return _for_first_probe(tables, PERSON_OTHER_EMBEDDING, search).selectExpr("person_id", "rank", "score AS similarity")
+    ranked = _for_first_probe(tables, PERSON_OTHER_EMBEDDING, search)
+    return ranked.selectExpr("person_id", "rank", "score AS similarity")
 
 
 def batch_nearest_euclidean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,7 +110,8 @@ def nearest_by_declared_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_on_unit_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the persons' cosine field at unit length, and find each probe's ten nearest unit vectors."""
     tables, searched = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING
-    index = FlatIndex.build(tables.records(searched), Space(searched.field.dim, "angular"), new_folder(spark, "unit-vectors"))
+    directions = Space(searched.field.dim, "angular")
+    index = FlatIndex.build(tables.records(searched), directions, new_folder(spark, "unit-vectors"))
     hits = index.search(tables.probes(searched), 10, carry=["vector"])
     return hits.toDF("probe_id", "rank", "person_id", "distance", "unit_vector")
 
@@ -148,7 +152,8 @@ def similar_to_fetched(spark: SparkSession, sf_dir: str) -> DataFrame:
     asked = tables.read("id_lookups").where(F.col("collection") == PASSAGE.name).select("record_id")
     queries = as_queries(fetch(passages, "record_id", asked), "record_id", "vector")
     hits = nearest(queries, passages, PASSAGE_EMBEDDING.space, 10, carry=["topic"], exclude_self=True)
-    return hits.selectExpr("query_id AS passage_id", "rank", "record_id AS neighbour_id", "topic", "score AS similarity")
+    columns = "query_id", "rank", "record_id", "topic", "score"
+    return hits.select(*columns).toDF("passage_id", "rank", "neighbour_id", "topic", "similarity")
 
 
 def rerank_by_second_vector(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -156,8 +161,9 @@ def rerank_by_second_vector(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, first, second = Tables(spark, sf_dir), PERSON_EMBEDDING, PERSON_OTHER_EMBEDDING
     probes = tables.probes(first, second.probe_column).where(second.space.usable(second.probe_column))
     shortlist = nearest(probes, tables.records(first), first.space, 100)
-    shortlist = shortlist.withColumnsRenamed({"rank": "shortlist_rank", "score": "distance"})
-    hits = rescore(shortlist, tables.probes(second), tables.records(second), second.space, 10, ["shortlist_rank", "distance"])
+    kept = {"rank": "shortlist_rank", "score": "distance"}
+    second_vectors = tables.probes(second), tables.records(second)
+    hits = rescore(shortlist.withColumnsRenamed(kept), *second_vectors, second.space, 10, carry=list(kept.values()))
     return hits.selectExpr(
         "query_id AS probe_id", "rank", "record_id AS person_id", "shortlist_rank", "distance", "score AS similarity"
     )

@@ -49,7 +49,9 @@ FROM {top(first_usable(OTHER_PROBES), OTHER_PERSONS, None, cosine=True)}
 
 BATCH_NEAREST_EUCLIDEAN = named_hits(top(PROBES, PERSONS, 10), "probe_id", "person_id", "distance")
 
-BATCH_NEAREST_COSINE = named_hits(top(PASSAGE_PROBES, PASSAGES, 100, cosine=True), "probe_id", "passage_id", "similarity")
+BATCH_NEAREST_COSINE = named_hits(
+    top(PASSAGE_PROBES, PASSAGES, 100, cosine=True), "probe_id", "passage_id", "similarity"
+)
 
 BATCH_NEAREST_FILTERED = named_hits(
     top(OTHER_PROBES, OTHER_PERSONS, 10, cosine=True, on="q.city IS NOT DISTINCT FROM r.city AND r.age >= q.min_age"),
@@ -100,7 +102,8 @@ WITH scored AS (
            list_cosine_similarity(q.v, r.v) AS similarity
     FROM {top(PROBES, usable(PERSONS), 100)} s
     JOIN {usable(OTHER_PROBES)} q ON q.id = s.query_id JOIN {OTHER_PERSONS} r ON r.id = s.record_id)
-SELECT probe_id, (row_number() OVER (PARTITION BY probe_id ORDER BY similarity DESC NULLS LAST, person_id))::INT AS rank,
+SELECT probe_id,
+       (row_number() OVER (PARTITION BY probe_id ORDER BY similarity DESC NULLS LAST, person_id))::INT AS rank,
        * EXCLUDE (probe_id)
 FROM scored QUALIFY rank <= 10
 """
@@ -109,5 +112,6 @@ REFRESH_SAVED_RESULTS = f"""
 WITH survivors AS {usable(points(SURVIVING_PERSONS, "person_id", "embedding", 16))}
 SELECT query_id AS probe_id, record_id AS person_id, earlier.rank::INT AS old_rank, later.rank::INT AS new_rank,
        coalesce(earlier.score, later.score) AS distance
-FROM {top(PROBES, usable(PERSONS), 10)} earlier FULL JOIN {top(PROBES, "survivors", 10)} later USING (query_id, record_id)
+FROM {top(PROBES, usable(PERSONS), 10)} earlier
+FULL JOIN {top(PROBES, "survivors", 10)} later USING (query_id, record_id)
 """

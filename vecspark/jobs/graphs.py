@@ -27,7 +27,7 @@ def extend_neighbour_graph(spark: SparkSession, sf_dir: str, seed: int = 0) -> D
     return _person_edges(_person_graph(tables, seed).add(tables.inserted(PERSON_EMBEDDING)))
 
 
-def graph_search(spark: SparkSession, sf_dir: str, degree: int = 16, beam: int = 24) -> DataFrame:
+def graph_search(spark: SparkSession, sf_dir: str, degree: int = 16, beam: int = 32) -> DataFrame:
     """Each probe's ten most similar passages, found by walking a stored graph of the passages."""
     tables, searched, path = Tables(spark, sf_dir), PASSAGE_EMBEDDING, new_folder(spark, "graph")
     NeighbourGraph.build(tables.records(searched), searched.space, path, degree)

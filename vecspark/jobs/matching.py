@@ -2,54 +2,31 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vecspark.functions.predicates import all_of
-from vecspark.functions.vectors import is_finite, normalize
 from vecspark.jobs.tables import PERSON, PERSON_EMBEDDING, Tables
 from vecspark.operators.matching import count_equal
-from vecspark.plans.shared import checkpoint, concurrently
-from vecspark.schema import names
 from vecspark.sources.imports import ServiceCollection
+from vecspark.sources.point_queries import reconcile
 
 
 def find_already_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each new person, how many stored persons equal it in all fields, and the first of them."""
-    return count_equal(*_new_and_stored(Tables(spark, sf_dir)), PERSON.fields).toDF("insert_no", "equal_records", "first_person_id")
+    new, stored = _new_and_stored(Tables(spark, sf_dir))
+    return count_equal(new, stored, PERSON.fields).toDF("insert_no", "equal_records", "first_person_id")
 
 
 def match_close_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each new person, how many stored persons have the same usable embedding, and the first of them."""
-    searched = PERSON_EMBEDDING
-    counts = count_equal(*_new_and_stored(Tables(spark, sf_dir)), [searched.field], searched.space.usable(searched.name))
+    new, stored = _new_and_stored(Tables(spark, sf_dir))
+    counts = count_equal(new, stored, [PERSON_EMBEDDING.field], eligible=PERSON_EMBEDDING.space.usable("embedding"))
     return counts.toDF("insert_no", "close_vectors", "first_person_id")
 
 
 def reconcile_store_with_service(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each stored person and each Person point of the service, the number of equal rows on the other side.
-
-    The service holds only finite vectors, and those of cosine fields at unit length.
-    """
+    """For each stored person and each Person point of the service, the number of equal rows on the other side."""
     tables = Tables(spark, sf_dir)
-    as_served = {f.name: F.coalesce(normalize(F.col(f.name)), f.name) for f in PERSON.vectors if f.metric == "cosine"}
-    stored = tables.read("persons").withColumns(as_served).withColumnRenamed("person_id", "row_id")
-    points = ServiceCollection(PERSON).decode(tables.read("service_points"))
-    points = points.selectExpr("_source.dump_no AS row_id", "_fault IS NULL AS readable", *names(PERSON.fields))
-    stored, points = concurrently(spark, [partial(checkpoint, stored.withColumn("readable", F.lit(True))), partial(checkpoint, points)])
-
-    sound = F.col("readable") & all_of(F.col(name).isNull() | is_finite(F.col(name)) for name in names(PERSON.vectors))
-    in_service, in_store = concurrently(
-        spark,
-        [
-            partial(count_equal, stored, points, PERSON.fields, sound, tolerance_of_rows=True),
-            partial(count_equal, points, stored, PERSON.fields, sound),
-        ],
-    )
-    columns = "row_id", "matches AS equal_rows"
-    return in_service.selectExpr("'store' AS side", *columns).union(in_store.selectExpr("'service'", *columns))
+    return reconcile(tables.read("persons"), tables.read("service_points"), ServiceCollection(PERSON))
 
 
 def _new_and_stored(tables: Tables) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,8 @@ from vecspark.jobs.shared_sql import ALL_RECORDS, finite, point
 
 _CHECKED = f"""
 declared AS (SELECT * FROM (VALUES
-    ('Person', ['name', 'age', 'city', 'rating']), ('Product', ['name', 'price']), ('Passage', ['topic', 'edition', 'body'])
+    ('Person', ['name', 'age', 'city', 'rating']), ('Product', ['name', 'price']),
+    ('Passage', ['topic', 'edition', 'body'])
 ) d(collection, scalars)),
 searchable AS (SELECT * FROM (VALUES
     ('Person', 'embedding', 16, false), ('Person', 'other_embedding', 48, true), ('Passage', 'embedding', 128, true)
@@ -14,7 +15,8 @@ checked AS (
         WHEN scalars IS NULL THEN 'unknown_collection'
         WHEN len(list_filter(filters, lambda f: f.collection IS DISTINCT FROM collection)) > 0 THEN 'foreign_filter'
         WHEN len(list_filter(filters, lambda f: list_contains(scalars, f.field))) < len(filters) THEN 'unknown_field'
-        WHEN len(list_filter(filters, lambda f: f.op IN ('eq', 'lt', 'lte', 'gt', 'gte'))) < len(filters) THEN 'unknown_op'
+        WHEN len(list_filter(filters, lambda f: f.op IN ('eq', 'lt', 'lte', 'gt', 'gte'))) < len(filters)
+            THEN 'unknown_op'
         END AS filter_fault, coalesce(filter_fault, CASE
         WHEN vector_field IS NOT NULL AND dim IS NULL THEN 'unknown_vector_field'
         WHEN coalesce(len(query_vector), -1) <> dim THEN 'wrong_length'
@@ -32,10 +34,12 @@ def _compare(value: str, operand: str) -> str:
 
 _MATCHED = f"""{_CHECKED},
 records AS {ALL_RECORDS},
-terms AS (SELECT search_no, collection, len(filters) AS needed, unnest(filters) AS f FROM checked WHERE filter_fault IS NULL),
+terms AS (SELECT search_no, collection, len(filters) AS needed, unnest(filters) AS f
+          FROM checked WHERE filter_fault IS NULL),
 compared AS (
     SELECT search_no, record_id, needed, f,
-        CASE f.field WHEN 'name' THEN name WHEN 'city' THEN city WHEN 'topic' THEN topic WHEN 'body' THEN body END AS text,
+        CASE f.field WHEN 'name' THEN name WHEN 'city' THEN city WHEN 'topic' THEN topic
+            WHEN 'body' THEN body END AS text,
         CASE f.field WHEN 'age' THEN age WHEN 'rating' THEN rating WHEN 'price' THEN price
             WHEN 'edition' THEN edition END AS number
     FROM terms JOIN records USING (collection)),
@@ -64,7 +68,8 @@ searched AS (
     UNION ALL SELECT 128, passage_id, {point("embedding", 128, cosine=True)} FROM passages),
 ranked AS (
     SELECT search_no, collection, record_id, with_vectors,
-        CASE WHEN max_rows IS NULL OR v IS NULL THEN NULL WHEN cosine THEN list_cosine_similarity(v, query_vector::DOUBLE[])
+        CASE WHEN max_rows IS NULL OR v IS NULL THEN NULL
+            WHEN cosine THEN list_cosine_similarity(v, query_vector::DOUBLE[])
             ELSE list_distance(v, query_vector::DOUBLE[]) END AS score,
         row_number() OVER (PARTITION BY search_no ORDER BY if(cosine, -score, score) NULLS LAST, record_id) AS rank
     FROM checked JOIN matched USING (search_no) LEFT JOIN searched USING (dim, record_id)

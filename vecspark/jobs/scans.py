@@ -9,7 +9,7 @@ from vecspark.functions import vectors
 from vecspark.functions.predicates import Filter
 from vecspark.jobs.tables import PASSAGE, PASSAGE_EMBEDDING, PERSON, PRODUCT, Tables
 from vecspark.operators.lookups import fetch_checked, fetch_for_calls
-from vecspark.operators.scans import filter_records, first_inserted, without_vectors
+from vecspark.operators.scans import filter_records, first_inserted, scalar_fields, without_vectors
 from vecspark.operators.validation import wrong_lengths
 from vecspark.plans.shared import union_all
 from vecspark.schema import names
@@ -28,7 +28,7 @@ def filter_text_equals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_equals_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The passages that have no topic."""
     passages = Tables(spark, sf_dir).read("passages")
-    return filter_records(passages, PASSAGE, Filter("Passage", "topic", "eq", None)).drop(*names(PASSAGE.vectors))
+    return scalar_fields(filter_records(passages, PASSAGE, Filter("Passage", "topic", "eq", None)), PASSAGE)
 
 
 def filter_number_range(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,8 +45,9 @@ def filter_text_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filter_conjunction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The persons in Orvendale, narrowed to those aged 25 to 40 with a rating above 3.5."""
-    narrower = Filter("Person", "age", "gte", 25), Filter("Person", "age", "lte", 40), Filter("Person", "rating", "gt", 3.5)
-    return filter_records(filter_text_equals(spark, sf_dir), PERSON, *narrower).drop(*names(PERSON.vectors))
+    ages = Filter("Person", "age", "gte", 25), Filter("Person", "age", "lte", 40)
+    narrowed = filter_records(filter_text_equals(spark, sf_dir), PERSON, *ages, Filter("Person", "rating", "gt", 3.5))
+    return scalar_fields(narrowed, PERSON)
 
 
 def first_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,13 +70,18 @@ def fetch_by_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fetch_one_checked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every point in the write log, whether the dump holds it not at all, once or several times."""
     tables = Tables(spark, sf_dir)
-    return fetch_checked(tables.read("point_writes"), tables.read("service_points"), ["collection", "point_id"], ["payload"])
+    keys = ["collection", "point_id"]
+    return fetch_checked(tables.read("point_writes"), tables.read("service_points"), keys, ["payload"])
 
 
 def validate_vector_lengths(spark: SparkSession, sf_dir: str, fail: bool = False) -> DataFrame:
     """Every stored or incoming vector of another length than declared; with ``fail``, an error instead."""
     tables = Tables(spark, sf_dir)
-    checked = [("persons", PERSON, "person_id"), ("passages", PASSAGE, "passage_id"), ("new_persons", PERSON, "insert_no")]
+    checked = [
+        ("persons", PERSON, "person_id"),
+        ("passages", PASSAGE, "passage_id"),
+        ("new_persons", PERSON, "insert_no"),
+    ]
     reports = (
         wrong_lengths(tables.read(table), declaration, key, fail)
         .withColumnRenamed(key, "row_id")
@@ -87,11 +93,9 @@ def validate_vector_lengths(spark: SparkSession, sf_dir: str, fail: bool = False
 
 def vector_lengths_and_norms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of elements and the Euclidean norm of each of a person's vectors."""
-    measures = [
-        F.struct(F.lit(name).alias("field"), vectors.dimension(F.col(name)).alias("dim"), vectors.norm(F.col(name)).alias("norm"))
-        for name in names(PERSON.vectors)
-    ]
-    return Tables(spark, sf_dir).read("persons").select("person_id", F.inline(F.array(*measures)))
+    by_field = Tables(spark, sf_dir).read("persons").unpivot("person_id", names(PERSON.vectors), "field", "vector")
+    measures = {"dim": vectors.dimension(F.col("vector")), "norm": vectors.norm(F.col("vector"))}
+    return by_field.withColumns(measures).drop("vector")
 
 
 def normalize_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

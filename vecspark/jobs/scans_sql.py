@@ -24,7 +24,9 @@ SELECT (row_number() OVER (ORDER BY product_id))::INT AS rank, * FROM products
 WHERE price > 100 AND NOT isnan(price) QUALIFY rank <= 100
 """
 
-FETCH_BY_IDS = f"SELECT * FROM (SELECT DISTINCT * FROM id_lookups) JOIN {shared.ALL_RECORDS} USING (collection, record_id)"
+FETCH_BY_IDS = f"""
+SELECT * FROM (SELECT DISTINCT * FROM id_lookups) JOIN {shared.ALL_RECORDS} USING (collection, record_id)
+"""
 
 FETCH_ONE_CHECKED = """
 SELECT collection, point_id, count(dump_no) AS records,
@@ -47,7 +49,8 @@ WHERE actual <> expected
 
 VECTOR_LENGTHS_AND_NORMS = f"""
 SELECT person_id, field, len(v)::INT AS dim,
-       CASE WHEN {shared.finite("v")} THEN sqrt(coalesce(list_sum(list_transform(v, lambda x: x::DOUBLE * x)), 0)) END AS norm
+       CASE WHEN {shared.finite("v")}
+            THEN sqrt(coalesce(list_sum(list_transform(v, lambda x: x::DOUBLE * x)), 0)) END AS norm
 FROM (SELECT person_id, 'embedding' AS field, embedding AS v FROM persons
       UNION ALL SELECT person_id, 'other_embedding', other_embedding FROM persons)
 """

@@ -8,14 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecspark.functions.json_objects import has_type, object_keys, object_values, typed
 from vecspark.jobs.tables import PASSAGE, PERSON, PERSON_EMBEDDING, PRODUCT, Tables, empty_store
 from vecspark.operators.lookups import all_records
-from vecspark.operators.nearest import nearest
 from vecspark.operators.scope import Bound, Scope
-from vecspark.operators.space import Space
 from vecspark.plans.shared import concurrently, new_folder, union_all
-from vecspark.schema import Declaration, Field
+from vecspark.schema import Declaration
 from vecspark.sources.exports import (
     Export,
     compare_with_export,
@@ -23,14 +20,8 @@ from vecspark.sources.exports import (
     export_objects,
     export_single_vectors,
 )
-from vecspark.sources.imports import (
-    POINT_IDS,
-    ServiceCollection,
-    decode_objects,
-    import_points,
-    migrate_points,
-    named_vector,
-)
+from vecspark.sources.imports import POINT_IDS, ServiceCollection, decode_objects, import_points, migrate_points
+from vecspark.sources.point_queries import search_points
 from vecspark.sources.points import PointMirror
 from vecspark.sources.snapshots import WriteId
 
@@ -50,7 +41,7 @@ def export_named_vector_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_typed_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export all collections as objects with text and number properties, and read them back."""
     folder, collections = new_folder(spark, "export"), Tables(spark, sf_dir).collections()
-    exports = concurrently(spark, [partial(export_objects, rows, declared, folder) for declared, rows in collections.items()])
+    exports = concurrently(spark, [partial(export_objects, rows, d, folder) for d, rows in collections.items()])
     objects = union_all(map(_read_back, exports))
     return objects.selectExpr("name AS collection", "record_id", "point_id AS object_id", "properties", "vectors")
 
@@ -112,17 +103,9 @@ def merge_point_writes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def search_service_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each probe's ten nearest Person points, by squared distance, whose payload has at least its minimum age."""
-    tables, searched, age = Tables(spark, sf_dir), PERSON_EMBEDDING, Field("age", "float")
-    payload, value = F.col("payload"), F.col("values.age")
-    points = _PERSON_POINTS.latest_points(tables.read("service_points")).withColumn("values", object_values(payload, [age]))
-    records = points.select(
-        F.col("point_id").alias("record_id"),
-        named_vector(F.col("vectors"), searched.name).alias("vector"),
-        F.when(object_keys(payload).isNotNull() & has_type(value, age), typed(value, age)).alias("age"),
-        "payload",
-    )
-    space, scope = Space(searched.field.dim, "squared_euclidean"), Scope(bounds=(Bound("age", "gte", "min_age"),))
-    hits = nearest(tables.probes(searched, "min_age"), records, space, 10, scope, carry=["payload"])
+    tables, scope = Tables(spark, sf_dir), Scope(bounds=(Bound("age", "gte", "min_age"),))
+    probes = tables.probes(PERSON_EMBEDDING, "min_age")
+    hits = search_points(probes, tables.read("service_points"), _PERSON_POINTS, "embedding", 10, scope)
     return hits.toDF("probe_id", "rank", "point_id", "squared_distance", "payload")
 
 

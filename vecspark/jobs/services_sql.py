@@ -18,7 +18,8 @@ _ACCEPTED = f"""(
         WHEN 'Person' THEN {payload_fits(shared.PERSON_SCALARS)}
             AND coalesce(len(embedding), 16) = 16 AND coalesce(len(other_embedding), 48) = 48
         WHEN 'Product' THEN {payload_fits(shared.PRODUCT_SCALARS)}
-        WHEN 'passage' THEN {payload_fits(shared.PASSAGE_SCALARS)} AND coalesce(len(vector_values), 0) IN (0, 128) END)"""
+        WHEN 'passage' THEN {payload_fits(shared.PASSAGE_SCALARS)}
+            AND coalesce(len(vector_values), 0) IN (0, 128) END)"""
 
 IMPORT_NAMED_VECTOR_POINTS = f"""
 SELECT point_id, doc ->> 'name' AS name, (doc ->> 'age')::BIGINT AS age, doc ->> 'city' AS city,

@@ -91,7 +91,8 @@ NEW_PERSONS = points(INSERTS, "insert_no", "embedding", 16)
 ACCEPTED_INSERTS = f"""(SELECT * FROM {INSERTS}
     WHERE coalesce(len(embedding), 16) = 16 AND coalesce(len(other_embedding), 48) = 48)"""
 LAST_PERSON_ID = "(SELECT coalesce(max(person_id), 0) FROM persons)"
-APPENDED_PERSONS = f"""(SELECT {LAST_PERSON_ID} + row_number() OVER (ORDER BY insert_no) AS person_id, * EXCLUDE (sent_at)
+APPENDED_PERSONS = f"""(
+    SELECT {LAST_PERSON_ID} + row_number() OVER (ORDER BY insert_no) AS person_id, * EXCLUDE (sent_at)
     FROM {ACCEPTED_INSERTS})"""
 
 DELETED = """(
@@ -99,9 +100,8 @@ DELETED = """(
     UNION SELECT held_collection, held_id FROM delete_requests WHERE collection IS NULL AND record_id IS NULL)"""
 SURVIVING_PERSONS = f"""(SELECT * FROM persons
     ANTI JOIN {DELETED} d ON d.collection = 'Person' AND d.record_id = person_id)"""
-UPDATED_PERSONS = points(
-    f"(SELECT * FROM {SURVIVING_PERSONS} UNION ALL BY NAME SELECT * FROM {APPENDED_PERSONS})", "person_id", "embedding", 16
-)
+_AFTER_WRITES = f"(SELECT * FROM {SURVIVING_PERSONS} UNION ALL BY NAME SELECT * FROM {APPENDED_PERSONS})"
+UPDATED_PERSONS = points(_AFTER_WRITES, "person_id", "embedding", 16)
 
 ALL_RECORDS = """(
     SELECT collection, record_id, name, age, city, rating, price, topic, edition, body, embedding, other_embedding

@@ -94,11 +94,11 @@ def resume_inserts_after_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.where("insert_no IS NOT NULL").select("insert_no", session_no, "person_id", "name")
 
 
-def delete_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def delete_records(spark: SparkSession, sf_dir: str, fail_if_absent: bool = False) -> DataFrame:
     """Apply the delete calls to all collections and list the surviving records."""
     tables = Tables(spark, sf_dir)
     store = tables.store(PERSON, PRODUCT, PASSAGE)
-    apply_deletes(store, tables.read("delete_requests"))
+    apply_deletes(store, tables.read("delete_requests"), fail_if_absent)
     return all_records(store.collections()).selectExpr("collection", "record_id", "coalesce(name, topic) AS label")
 
 
@@ -132,9 +132,8 @@ def collection_lifecycle(spark: SparkSession, sf_dir: str, folder: str | None =
     records = _saved_and_loaded(store, f"{folder}/save").records("Person", with_insert_no=True)
     probes = tables.probes(PERSON_EMBEDDING)
     hits = search_collection(probes, records, PERSON, "embedding", 10, carry=["insert_no"], keep_unusable=False)
-    return hits.selectExpr(
-        "query_id AS probe_id", "rank", "record_id AS person_id", "score AS distance", "insert_no IS NOT NULL AS inserted"
-    )
+    hits = hits.withColumn("insert_no", F.col("insert_no").isNotNull())
+    return hits.toDF("probe_id", "rank", "person_id", "distance", "inserted")
 
 
 def _saved_and_loaded(store: Store, path: str) -> Store:

@@ -24,7 +24,7 @@ FROM {shared.top(shared.PROBES, "candidates", 1)} JOIN stored ON person_id = rec
 
 def _line_status(scalars: dict[str, str], dims: dict[str, int]) -> str:
     kinds = scalars | dict.fromkeys(dims, "vector")
-    wrong = [f"json_type(doc, '$.{key}') = 'ARRAY' AND json_array_length(doc, '$.{key}') <> {dim}" for key, dim in dims.items()]
+    wrong = [f"json_type(doc, '$.{k}') = 'ARRAY' AND json_array_length(doc, '$.{k}') <> {n}" for k, n in dims.items()]
     return f"""CASE WHEN doc IS NULL THEN 'malformed'
         WHEN NOT {shared.has_keys("doc", kinds)} THEN 'wrong_fields'
         WHEN NOT {shared.has_types("doc", kinds)} THEN 'wrong_type'
@@ -47,7 +47,9 @@ FROM checked LEFT JOIN counters USING (collection)
 
 APPEND_WITH_SEQUENTIAL_IDS = f"SELECT * FROM {shared.APPENDED_PERSONS} UNION ALL BY NAME SELECT * FROM persons"
 
-SAVE_AND_LOAD_DATABASE = f"SELECT *, max(record_id) OVER (PARTITION BY collection) + 1 AS next_id FROM {shared.ALL_RECORDS}"
+SAVE_AND_LOAD_DATABASE = f"""
+SELECT *, max(record_id) OVER (PARTITION BY collection) + 1 AS next_id FROM {shared.ALL_RECORDS}
+"""
 
 RESUME_INSERTS_AFTER_RELOAD = f"""
 SELECT insert_no, CASE WHEN sent_at < TIMESTAMPTZ '2024-03-16 00:00:00+00' THEN 1 ELSE 2 END AS session_no,

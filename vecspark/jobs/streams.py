@@ -40,8 +40,8 @@ def stream_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_point_writes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the point writes into an empty mirror and return the points that exist at the end."""
-    mirror = PointMirror(spark, new_folder(spark, "points"))
-    consumers.consume_point_writes(Tables(spark, sf_dir).stream("point_writes"), mirror, _progress(spark)).awaitTermination()
+    writes, mirror = Tables(spark, sf_dir).stream("point_writes"), PointMirror(spark, new_folder(spark, "points"))
+    consumers.consume_point_writes(writes, mirror, _progress(spark)).awaitTermination()
     return mirror.points().select("collection", "point_id", "write_no", "vectors", "vector_values", "payload")
 
 
@@ -57,8 +57,8 @@ def stream_search_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_standing_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each probe's ten nearest new persons of at least its minimum age, and return the final lists."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING
-    scope = Scope(bounds=(Bound("age", "gte", "min_age"),))
-    searches = SavedSearches(new_folder(spark, "results"), tables.probes(searched, "min_age"), searched.space, 10, scope)
+    probes, scope = tables.probes(searched, "min_age"), Scope(bounds=(Bound("age", "gte", "min_age"),))
+    searches = SavedSearches(new_folder(spark, "results"), probes, searched.space, 10, scope)
     arrivals = as_records(tables.stream("new_persons"), "insert_no", searched.name, "age")
     consumers.consume_into_searches(arrivals, searches, _progress(spark)).awaitTermination()
     return searches.lists().toDF("probe_id", "rank", "insert_no", "distance")

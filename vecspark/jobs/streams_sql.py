@@ -7,7 +7,8 @@ from vecspark.jobs.shared_sql import NEW_PERSONS, PROBES, SURVIVING_PERSONS, nam
 STREAM_DELETES = f"SELECT * FROM {SURVIVING_PERSONS}"
 
 STREAM_POINT_WRITES = """
-SELECT collection, point_id, write_no, vectors, vector_values, payload FROM point_writes WHERE op IN ('upsert', 'delete')
+SELECT collection, point_id, write_no, vectors, vector_values, payload
+FROM point_writes WHERE op IN ('upsert', 'delete')
 QUALIFY op = 'upsert' AND row_number() OVER (PARTITION BY collection, point_id ORDER BY write_no DESC) = 1
 """
 

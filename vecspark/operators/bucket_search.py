@@ -14,31 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecspark.functions.matrices import (
-    BLOCK_ENTRIES,
-    FAR,
-    as_sources,
-    as_targets,
-    places_in_runs,
-    row_blocks,
-    to_binary,
-    true_positions,
-    value_codes,
-    with_margin,
-)
 from vecspark.functions.vectors import INFINITY
-from vecspark.operators.scope import Scope, passing
+from vecspark.operators.best_hits import BestHits
+from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.plans.buckets import Bucket, Meetings, map_buckets, scan_buckets
+from vecspark.plans.buckets import Meetings, map_buckets, scan_buckets
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
 from vecspark.plans.shared import pin
 
@@ -81,7 +67,7 @@ class Search:
             records = self.without_spare_copies(records, measured.metrics["largest_k"], key)
         return map_buckets(measured, records, [*self.scope.same, key], self._best_hits, schema, thinned)
 
-    def ranked(self, hits: DataFrame, k: int | Column, exclude_self: bool = False) -> DataFrame:
+    def ranked(self, hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
         """Merge unranked hits into each query's result."""
         if exclude_self:
             hits = hits.where(F.col("query_id") != F.col("record_id"))
@@ -106,116 +92,7 @@ class Search:
         return T.StructType([T.StructField(field.name, field.dataType) for field in fields])
 
     def _best_hits(self, queries: pa.Table, meetings: Meetings) -> Iterator[pa.RecordBatch]:
-        best = _BestHits(self, queries)
+        best = BestHits(queries, self.space, self.scope, self.carry)
         for records, buckets in meetings:
             yield from best.update(records, buckets)
         yield from best.flush()
-
-
-class _BestHits:
-    """A task's running top-k. A matrix product shortlists pairs; only those get their exact cost."""
-
-    def __init__(self, search: Search, queries: pa.Table) -> None:
-        self.search, self.queries = search, queries
-        self.points = search.space.points(queries["query_vector"])
-        self.sources = as_sources(self.points)
-        self.k = queries["k"].to_numpy()
-        self.bound = queries["bound"].to_numpy().copy()
-        # The visits of one query share the hit list and the bound of its first row.
-        _, first_rows, query_numbers = np.unique(value_codes(queries["query_id"]), True, True)
-        self.owner = first_rows[query_numbers]
-        self.hits: list[pa.Table] = []
-
-    def update(self, records: pa.Table, buckets: list[Bucket]) -> Iterator[pa.RecordBatch]:
-        """Take in a batch of records. Hits are emitted early only when there are too many to hold."""
-        points = self.search.space.points(records["vector"])
-        pairs, count = [], 0
-        for pair in self._shortlists(records, points, buckets):
-            pairs.append(pair)
-            count += len(pair[0])
-            if count > BLOCK_ENTRIES:
-                yield from self._merge(records, points, *np.hstack(pairs))
-                pairs, count = [], 0
-        if count:
-            yield from self._merge(records, points, *np.hstack(pairs))
-
-    def flush(self) -> Iterator[pa.RecordBatch]:
-        while self.hits:
-            hits = self.hits.pop()
-            asked = self.queries.select(["query_id", "k"]).take(hits["owner"])
-            yield from pa.table([*asked.columns, *hits.columns[1:]], ["query_id", "k", *hits.column_names[1:]]).to_batches()
-
-    def _shortlists(self, records: pa.Table, points: np.ndarray, buckets: list[Bucket]) -> Iterator[Bucket]:
-        targets = as_targets(points)
-        ranges = self.search.scope.ranges(self.queries, records)
-        limits = np.minimum(self.search.space.reach(self.bound[self.owner]) ** 2, FAR)
-        for query_rows, record_rows in buckets:
-            copies = cache(partial(_copy_groups, points, records["record_id"], record_rows))
-            if not ranges and len(query_rows) * len(record_rows) > 4 * BLOCK_ENTRIES:
-                spare = [members[self.k[query_rows].max() :] for members in copies()]
-                record_rows = np.delete(record_rows, np.concatenate([np.empty(0, np.int64), *spare]))
-                copies = list
-            bucket_targets = targets[record_rows].T
-            for block in row_blocks(len(query_rows), len(record_rows)):
-                rows = query_rows[block]
-                sources, k = self.sources[rows], np.minimum(self.k[rows], len(record_rows))
-                estimates = sources @ bucket_targets
-                if ranges:
-                    estimates = np.where(passing(ranges, rows, record_rows), estimates, np.inf)
-                near = _near_enough(estimates, sources, limits[rows], k)
-                if np.count_nonzero(near) > 4 * k.sum():
-                    for members in copies():
-                        near[:, members] &= np.cumsum(near[:, members], axis=1, dtype=np.int32) <= k[:, None]
-                near_queries, near_records = true_positions(near)
-                yield rows[near_queries], record_rows[near_records]
-
-    def _merge(
-        self, records: pa.Table, points: np.ndarray, query_rows: np.ndarray, record_rows: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        costs = np.empty(len(query_rows))
-        for block in row_blocks(len(costs), 8 * points.shape[1]):
-            costs[block] = self.search.space.costs(self.points[query_rows[block]], points[record_rows[block]])
-        owners = self.owner[query_rows]
-        within = costs <= self.bound[owners]
-        found = records.select(["record_id", *self.search.carry]).take(record_rows[within])
-        found = found.add_column(0, "owner", pa.array(owners[within])).add_column(1, "cost", pa.array(costs[within]))
-
-        hits = pa.concat_tables([*self.hits, found]).combine_chunks()
-        order = pc.sort_indices(hits, [(name, "ascending") for name in ("owner", "cost", "record_id")]).to_numpy()
-        owners, ids = hits["owner"].to_numpy()[order], hits["record_id"].to_numpy()[order]
-        # A record can reach a query through several buckets, as in a forest.
-        distinct = (places_in_runs(owners) == 0) | (places_in_runs(ids) == 0)
-        order, owners = order[distinct], owners[distinct]
-        free_places = self.k[owners] - places_in_runs(owners) - 1
-        self.bound[owners[free_places == 0]] = hits["cost"].to_numpy()[order[free_places == 0]]
-        self.hits = [hits.take(order[free_places >= 0])]
-        if self.hits[0].num_rows > BLOCK_ENTRIES:
-            yield from self.flush()
-
-
-def _near_enough(estimates: np.ndarray, sources: np.ndarray, limits: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """A mask that holds, for each row, every pair that can be within its limit and among its k nearest."""
-    near = estimates <= with_margin(limits, sources)[:, None]
-    if np.count_nonzero(near) <= 2 * k.sum():
-        return near
-    return estimates <= with_margin(np.minimum(_near_kth_smallest(estimates, k), limits), sources)[:, None]
-
-
-def _near_kth_smallest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """For each row a value that at least its own k entries, and seldom many more, do not exceed.
-
-    Selecting among the minima of groups of columns is much cheaper than selecting among all entries.
-    """
-    groups = 16 * k.max()
-    if values.shape[1] >= 2 * groups:
-        folded = values.shape[1] // groups * groups
-        values = np.hstack([values[:, :folded].reshape(len(k), -1, groups).min(axis=1), values[:, folded:]])
-    smallest = np.sort(np.partition(values, k.max() - 1)[:, : k.max()])
-    return smallest[np.arange(len(k)), k - 1]
-
-
-def _copy_groups(points: np.ndarray, ids: pa.ChunkedArray, rows: np.ndarray, min_size: int = 16) -> list[np.ndarray]:
-    """For each large group of equal points among ``rows``, its members' places in ``rows`` by ascending id."""
-    by_id = pc.sort_indices(ids.take(rows)).to_numpy().astype(np.int64)
-    codes = value_codes(to_binary(points[rows[by_id]]))
-    return [by_id[codes == code] for code in np.flatnonzero(np.bincount(codes) >= min_size)]

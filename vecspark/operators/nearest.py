@@ -15,12 +15,12 @@ from vecspark.operators.slabs import Slabs
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import collect_if_few
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT
-from vecspark.plans.shared import checkpoint, pin, union_all
+from vecspark.plans.shared import BROADCAST_BYTES, checkpoint, pin, union_all
 from vecspark.plans.skew import join_null_safe
 from vecspark.schema import Declaration
 
 # Up to this many queries, comparing each record with all of them is cheaper than shuffling the records.
-MAX_SCAN_QUERIES = 4096
+MAX_SCAN_QUERIES = 20_000
 
 # A range that covers at most this many slabs, each about as large as a cell, is searched through its slabs.
 MAX_NARROW_SLABS = 8
@@ -80,7 +80,7 @@ def exact_hits(search: Search, queries: DataFrame, records: DataFrame, k: int |
     space, so that each is compared only with the cells that can hold one of its hits.
     """
     queries, records = search.prepare(queries, search.needed(records), k)
-    few = collect_if_few(queries, MAX_SCAN_QUERIES)
+    few = collect_if_few(queries, min(MAX_SCAN_QUERIES, BROADCAST_BYTES // (8 * search.space.dim)))
     if few is not None:
         return search.scan(few, queries.schema, records)
 

@@ -35,7 +35,9 @@ def agreement(found: DataFrame, exact: DataFrame, space: Space) -> DataFrame:
     )
 
 
-def fill_short_lists(results: DataFrame, queries: DataFrame, records: DataFrame, space: Space, length: int) -> DataFrame:
+def fill_short_lists(
+    results: DataFrame, queries: DataFrame, records: DataFrame, space: Space, length: int
+) -> DataFrame:
     """Answer exactly the usable queries for which an approximate search found fewer than ``length`` hits."""
     found = checkpoint(results)
     full = found.where(F.col("rank") == length).select("query_id")

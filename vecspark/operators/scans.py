@@ -13,7 +13,7 @@ from vecspark.functions.predicates import Filter, all_of
 from vecspark.operators.space import Space
 from vecspark.operators.validation import check_query_vector
 from vecspark.plans.ranking import first_rows
-from vecspark.schema import Declaration, Field
+from vecspark.schema import Declaration, Field, names
 
 QueryVector = Sequence[float] | np.ndarray
 
@@ -28,6 +28,11 @@ def without_vectors(records: DataFrame, declaration: Declaration) -> DataFrame:
     return records.withColumns({field.name: F.lit(None).cast(field.data_type) for field in declaration.vectors})
 
 
+def scalar_fields(records: DataFrame, declaration: Declaration) -> DataFrame:
+    """The records without their vector columns."""
+    return records.drop(*names(declaration.vectors))
+
+
 def first_inserted(records: DataFrame, declaration: Declaration, limit: int) -> DataFrame:
     """The ``limit`` records with the lowest ids, with their ``rank``."""
     return first_rows(records, [declaration.id_column], limit)

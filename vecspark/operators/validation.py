@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vecspark.functions.predicates import first_reason
 from vecspark.functions.vectors import dimension, is_finite
-from vecspark.schema import Declaration, Field
+from vecspark.schema import Declaration, Field, names
 
 _LENGTH_MESSAGE = "Expected vector of length %d, got %d"
 
@@ -27,11 +27,12 @@ def length_fault(declaration: Declaration) -> Column:
 
 def export_fault(declaration: Declaration, allow_null: bool = True) -> Column:
     """Why a service would refuse a record, or null. Services take only finite numbers."""
-    checks = [(F.col(f.name).isNull() & F.lit(not allow_null), f"{f.name}: Vector is missing") for f in declaration.vectors]
-    checks += [
-        (F.col(f.name).isNotNull() & ~is_finite(F.col(f.name)), f"{f.name}: Vector has null or non-finite elements")
-        for f in declaration.vectors
-    ]
+    checks = []
+    for name in names(declaration.vectors):
+        missing = F.col(name).isNull()
+        checks.append((~missing & ~is_finite(F.col(name)), f"{name}: Vector has null or non-finite elements"))
+        if not allow_null:
+            checks.append((missing, f"{name}: Vector is missing"))
     return F.coalesce(length_fault(declaration), first_reason(*checks))
 
 

@@ -44,7 +44,8 @@ def insert_records(store: Store, declaration: Declaration, calls: DataFrame, wri
     change.register(declaration)
     accepted, rejected = check_inserts(calls, declaration)
     insert = partial(change.insert, declaration.name, accepted, INSERT_NO)
-    concurrently(store.spark, [insert, partial(change.append_side_table, rejected_inserts_table(declaration), rejected)])
+    quarantine = partial(change.append_side_table, rejected_inserts_table(declaration), rejected)
+    concurrently(store.spark, [insert, quarantine])
     change.commit(write_id)
 
 
@@ -86,7 +87,9 @@ def delete_outcomes(calls: DataFrame, collections: Collections) -> DataFrame:
     )
 
 
-def apply_deletes(store: Store, calls: DataFrame, fail_if_absent: bool = False, write_id: WriteId | None = None) -> None:
+def apply_deletes(
+    store: Store, calls: DataFrame, fail_if_absent: bool = False, write_id: WriteId | None = None
+) -> None:
     """Rewrite the collections that lose records and quarantine refused calls, as one new version.
 
     With ``fail_if_absent``, an id that is not stored raises a LookupError before anything is written.

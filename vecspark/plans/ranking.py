@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecspark.functions.vectors import literal_array
-from vecspark.plans.shared import checkpoint
-from vecspark.plans.skew import join_many_to_one
+from vecspark.plans.shared import pin
+from vecspark.plans.skew import fits_one_task, join_many_to_one
 
 # Up to this limit Spark cuts every group before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 MAX_WINDOW_LIMIT = 1000
@@ -23,19 +23,18 @@ def number_rows(frame: DataFrame, order: Order, name: str, after: int = 0) -> tu
     The rows are range-partitioned, numbered within each partition and checkpointed, so a lost executor
     cannot change a number. Only one count per partition is collected.
     """
-    ordered = checkpoint(
-        frame.orderBy(*order).withColumns(
-            {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
-    partitions = sorted(ordered.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect())
-    shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)
+    places = {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ordered = pin(frame.orderBy(*order).withColumns(places), last_partition=F.max("_partition"))
+    partitions = [(0, 0, ordered.rows)]
+    if ordered.metrics["last_partition"]:
+        partitions = sorted(ordered.frame.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect())
+    shifts = [0] * (partitions[-1][0] + 1)
     total = 0
     for partition, first_position, rows in partitions:
         shifts[partition] = after + total + 1 - first_position
         total += rows
     number = F.col("_position") + literal_array(shifts, "long")[F.col("_partition")]
-    return ordered.withColumn(name, number).drop("_partition", "_position"), total
+    return ordered.frame.withColumn(name, number).drop("_partition", "_position"), total
 
 
 def first_rows(frame: DataFrame, order: Order, limit: int | None) -> DataFrame:
@@ -48,20 +47,21 @@ def first_rows(frame: DataFrame, order: Order, limit: int | None) -> DataFrame:
     return ranked if limit is None else ranked.where(F.col("rank") <= limit)
 
 
-def first_per_group(frame: DataFrame, group: Sequence[str], order: Order, limit: int | Column) -> DataFrame:
+def first_per_group(frame: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Each group's first ``limit`` rows in ``order``, with their ``rank`` from 1.
 
-    With a small fixed limit, a hot group is cut on the map side. Otherwise a group may be as large as the
-    table, so its ranks come from one numbering of all rows.
+    Under a small limit a hot group is cut on the map side. Under a large one it may be as large as the table,
+    so unless that measures small, the ranks come from one numbering of all rows.
     """
-    if isinstance(limit, int) and limit <= MAX_WINDOW_LIMIT:
-        ranked = frame.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    else:
-        numbered, _ = number_rows(checkpoint(frame), [*group, *order], "_number")
-        starts = numbered.groupBy(*group).agg(F.min("_number").alias("_start"))
-        ranked = join_many_to_one(numbered, starts, group)
-        ranked = ranked.withColumn("rank", F.col("_number") - F.col("_start") + 1).drop("_number", "_start")
-    return ranked.where(F.col("rank") <= limit)
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    if limit > MAX_WINDOW_LIMIT:
+        measured = pin(frame)
+        frame = measured.frame
+        if not fits_one_task(measured.rows):
+            numbered, _ = number_rows(frame, [*group, *order], "_number")
+            frame = join_many_to_one(numbered, numbered.groupBy(*group).agg(F.min("_number").alias("_start")), group)
+            rank = F.col("_number") - F.col("_start") + 1
+    return frame.withColumn("rank", rank).drop("_number", "_start").where(F.col("rank") <= limit)
 
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], *sequence: str) -> DataFrame:

@@ -75,7 +75,7 @@ def shared_table(frame: DataFrame) -> DataFrame:
 def pin(frame: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column) -> Pinned:
     """Write ``frame`` to the shared folder, and in the same pass measure its size and any further aggregates."""
     observation = Observation()
-    row_bytes = " + ".join(_byte_size(field) for field in frame.schema)
+    row_bytes = " + ".join(_byte_size(f"`{field.name}`", field.dataType) for field in frame.schema)
     observed = frame.observe(
         observation,
         F.expr("count(1) AS rows"),
@@ -87,18 +87,18 @@ def pin(frame: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint,
     return Pinned(written, measured["rows"], measured["bytes"], {name: measured[name] for name in metrics})
 
 
-def _byte_size(field: T.StructField) -> str:
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return f"8L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, T.ArrayType):
-        return f"8L + {_fixed_size(field.dataType.elementType)}L * coalesce(array_size(`{field.name}`), 0)"
-    return f"{_fixed_size(field.dataType)}L"
-
-
-def _fixed_size(data_type: T.DataType) -> int:
+def _byte_size(value: str, data_type: T.DataType) -> str:
+    """SQL for about the number of bytes that a value takes in memory."""
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return f"(8L + coalesce(octet_length({value}), 0))"
     if isinstance(data_type, T.StructType):
-        return sum(_fixed_size(field.dataType) for field in data_type)
-    return 4 if isinstance(data_type, T.FloatType) else 8
+        return "(" + " + ".join(_byte_size(f"{value}.`{part.name}`", part.dataType) for part in data_type) + ")"
+    if not isinstance(data_type, T.ArrayType):
+        return "4L" if isinstance(data_type, T.FloatType) else "8L"
+    element = _byte_size("_element", data_type.elementType)
+    if "_element" in element:
+        return f"(8L + coalesce(aggregate({value}, 0L, (_total, _element) -> _total + {element}), 0))"
+    return f"(8L + coalesce(array_size({value}) * {element}, 0))"
 
 
 def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:

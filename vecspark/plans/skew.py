@@ -7,28 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = 500_000
+# The most rows of one key or group that are left to a single task.
+TASK_ROWS = 200_000
 
 # Only the largest keys are salted; each other key then holds less than one part in this many.
 _MAX_HOT_KEYS = 50_000
 
 
-def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with unique keys, salting the keys that are hot in ``many``.
+def fits_one_task(rows: int) -> bool:
+    return rows <= TASK_ROWS
+
+
+def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join rows to a table with unique keys, salting the keys that are hot in ``many``.
 
     ``many`` is read twice, first for its keys alone, and the rows of a hot key should differ from each other.
     """
     keys = list(keys)
-    sizes = many.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    sizes = many.groupBy(*keys).agg(F.ceil(F.count("*") / TASK_ROWS).alias("_salts"))
     hot = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).collect()
     if not hot:
-        return many.join(one, keys, how)
+        return many.join(one, keys)
     hot_keys = F.broadcast(many.sparkSession.createDataFrame(hot, sizes.schema))
     salts = F.coalesce("_salts", F.lit(1))
     spread = many.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*many.columns), salts))
     repeated = one.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -82,6 +82,17 @@ class Declaration:
         """The inverse of ``dataclasses.asdict``."""
         return cls(**{**stored, "fields": [Field(**field) for field in stored["fields"]]})
 
+    @classmethod
+    def from_schema(cls, name: str, schema: T.StructType) -> Declaration:
+        """The declaration of records whose first column is the id and whose vector columns carry their metadata."""
+        kinds = {data_type: kind for kind, data_type in _DATA_TYPES.items()}
+        id_column, *columns = schema
+        fields = [
+            Field(c.name, kinds.get(c.dataType, c.dataType.simpleString()), *map(c.metadata.get, ("dim", "metric")))
+            for c in columns
+        ]
+        return cls(name, fields, id_column.name, "uuid" if id_column.dataType == _ID_TYPES["uuid"] else "sequential")
+
     @property
     def scalars(self) -> list[Field]:
         return [field for field in self.fields if not field.is_vector]

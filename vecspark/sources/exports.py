@@ -54,7 +54,8 @@ def export_single_vectors(records: DataFrame, declaration: Declaration, folder:
     field = declaration.only_vector()
     definition = {"name": declaration.name.lower(), "dimension": field.dim, "metric": field.metric}
     columns = {"vector_values": F.col(field.name), "payload": to_object(declaration.scalars)}
-    return _export(records, declaration, folder, definition, columns, export_fault(declaration, allow_null=False), "json")
+    fault = export_fault(declaration, allow_null=False)
+    return _export(records, declaration, folder, definition, columns, fault, "json")
 
 
 def export_objects(records: DataFrame, declaration: Declaration, folder: str) -> Export:
@@ -120,7 +121,10 @@ def _vector_definition(field: Field, metric: str) -> dict:
 
 
 def _named_vectors(declaration: Declaration) -> Column:
-    entries = [F.when(F.col(f.name).isNotNull(), F.struct(F.lit(f.name), F.col(f.name).alias("elements"))) for f in declaration.vectors]
+    entries = [
+        F.when(F.col(name).isNotNull(), F.struct(F.lit(name), F.col(name).alias("elements")))
+        for name in names(declaration.vectors)
+    ]
     return F.array_compact(F.array(*entries).cast(NAMED_VECTORS))
 
 

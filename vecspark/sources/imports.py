@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vecspark.operators.validation import length_fault
 from vecspark.plans.ranking import latest_per_key
 from vecspark.plans.shared import checkpoint, concurrently, union_all
-from vecspark.schema import Declaration
+from vecspark.schema import Declaration, names
 from vecspark.sources.json_records import parse_objects
 from vecspark.sources.snapshots import WriteId
 from vecspark.sources.store import Change, Store
@@ -44,27 +44,27 @@ class ServiceCollection:
         """This collection's points, each as it was read last."""
         return latest_per_key(dump.where(F.col("collection") == self.name), ["point_id"], "dump_no")
 
+    def vector(self, field_name: str, prefix: str = "") -> Column:
+        """A point's vector for a field, or null if it is absent; ``prefix`` leads to the point's columns."""
+        if self.single_vector:
+            values = F.col(f"{prefix}vector_values")
+            return F.when(F.size(values) > 0, values)
+        return _named_vector(F.col(f"{prefix}vectors"), field_name)
+
     def decode(self, dump: DataFrame) -> DataFrame:
         """The latest points as typed fields, with the dump row as ``_source`` and the payload's ``_fault``."""
         points = parse_objects(self.latest_points(dump), "payload", self.declaration.scalars)
-        if self.single_vector:
-            values = F.col("_source.vector_values")
-            return points.withColumn(self.declaration.only_vector().name, F.when(F.size(values) > 0, values))
-        return points.withColumns({f.name: named_vector(F.col("_source.vectors"), f.name) for f in self.declaration.vectors})
+        return points.withColumns({name: self.vector(name, "_source.") for name in names(self.declaration.vectors)})
 
     def check(self, dump: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The accepted points (``_point_id``, ``_dump_no``, fields) and the rejected dump rows with a ``reason``."""
-        checked = checkpoint(self.decode(dump).withColumn("_fault", F.coalesce("_fault", length_fault(self.declaration))))
+        fault = F.coalesce("_fault", length_fault(self.declaration))
+        checked = checkpoint(self.decode(dump).withColumn("_fault", fault))
         origin = {"_point_id": F.col("_source.point_id"), "_dump_no": F.col("_source.dump_no")}
         accepted = checked.where("_fault IS NULL").withColumns(origin).drop("_source", "_fault")
         return accepted, checked.where("_fault IS NOT NULL").select("_source.*", F.col("_fault").alias("reason"))
 
 
-def named_vector(vectors: Column, name: str) -> Column:
-    """The elements of the first entry with this name, or null."""
-    return F.get(F.filter(vectors, lambda entry: entry["name"] == name), 0)["elements"]
-
-
 def import_points(store: Store, source: ServiceCollection, dump: DataFrame) -> None:
     """Store a service collection's points under their UUIDs (``point_id``) and quarantine the faulty ones."""
     declaration = replace(source.declaration, id_column="point_id", ids="uuid")
@@ -97,7 +97,7 @@ def decode_objects(objects: DataFrame, declaration: Declaration) -> DataFrame:
     columns = []
     for field in declaration.fields:
         if field.is_vector:
-            value = named_vector(F.col("vectors"), field.name)
+            value = _named_vector(F.col("vectors"), field.name)
         else:
             part = "text_value" if field.kind == "str" else "number_value"
             value = F.expr(f"get(filter(properties, p -> p.name = '{field.name}'), 0).{part}").try_cast(field.data_type)
@@ -105,6 +105,11 @@ def decode_objects(objects: DataFrame, declaration: Declaration) -> DataFrame:
     return objects.select("point_id", *columns)
 
 
+def _named_vector(vectors: Column, name: str) -> Column:
+    """The elements of the first entry with this name, or null."""
+    return F.get(F.filter(vectors, lambda entry: entry["name"] == name), 0)["elements"]
+
+
 def _migrate(change: Change, source: ServiceCollection, dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     declaration = source.declaration
     accepted, rejected = source.check(dump)

@@ -26,7 +26,8 @@ def read_lines(spark: SparkSession, path: str, collection: str) -> DataFrame:
         F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("json_text"),
     )
-    return number_rows(lines, ["place"], "line_no")[0].select("line_no", F.lit(collection).alias("collection"), "json_text")
+    numbered, _ = number_rows(lines, ["place"], "line_no")
+    return numbered.select("line_no", F.lit(collection).alias("collection"), "json_text")
 
 
 def parse_objects(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:

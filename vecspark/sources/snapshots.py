@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vecspark.plans.shared import no_rows
 from vecspark.sources import files
 
 
@@ -61,13 +62,16 @@ class Snapshot:
         if name not in self.tables:
             raise LookupError(f"There is no table {name} in {self.path}")
         schema = T.StructType.fromJson(self.tables[name]["schema"])
+        if not self.parts(name):
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
         if self.tables[name].get("partition_by"):
             reader = reader.option("basePath", f"{self.path}/{name}")
         return reader.parquet(*self.parts(name)).select(*schema.names)
 
     def draft(self) -> Draft:
-        return Draft(self.spark, self.path, self.version + 1, *copy.deepcopy([self.tables, self.properties, self.applied]))
+        contents = copy.deepcopy([self.tables, self.properties, self.applied])
+        return Draft(self.spark, self.path, self.version + 1, *contents)
 
 
 class Draft(Snapshot):

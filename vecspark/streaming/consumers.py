@@ -44,7 +44,7 @@ def consume_search_requests(
     The collection's other requests go to the quarantine, as a stream serves only searches with a limit.
     """
     declaration = store.declaration(collection)
-    unbounded = first_reason((F.col("vector_field").isNull(), "no_similarity"), (F.col("max_rows").isNull(), "no_limit"))
+    unbounded = first_reason((F.isnull("vector_field"), "no_similarity"), (F.isnull("max_rows"), "no_limit"))
     fault = F.coalesce(request_fault([declaration]), unbounded)
 
     def serve(batch: DataFrame, write_id: WriteId) -> None:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vecspark.plans.shared import checkpoint, no_rows
@@ -13,6 +15,7 @@ from vecspark.sources.snapshots import WriteId
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,10 +48,19 @@ def for_each_batch(
     writer = (stream.dropDuplicates([once_per]) if once_per else stream).writeStream.foreachBatch(process)
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None) is not None:
+    with _default_setting(spark, _STATE_STORE, _ROCKS_DB):
         return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an unset setting just long enough for a starting stream to copy it."""
+    with _STARTING:
+        is_ours = spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if is_ours:
+                spark.conf.unset(name)
