@@ -10,6 +10,7 @@ from vecspark.indexes.codes import CodeIndex
 from vecspark.indexes.descent import Descent
 from vecspark.indexes.forest import Forest
 from vecspark.indexes.graph import NeighbourGraph
+from vecspark.indexes.graph_index import GraphIndex
 from vecspark.indexes.strategies import STRATEGIES, build_index, search_index
 from vecspark.operators.nearest import nearest
 from vecspark.operators.results import agreement
@@ -139,10 +140,20 @@ class TestGraph:
         assert edge_recall(graph, {key: vectors[key] for key in range(20, 240)}, 5) > 0.95
         assert edge_recall(graph.remove(spark.range(237)), {key: vectors[key] for key in range(237, 240)}, 5) == 1
 
-    def test_lists_are_full_even_if_the_graph_falls_apart(self, spark, queries, tmp_path):
-        records = records_of(spark, np.repeat(VECTORS[:3], 30, axis=0))
-        graph = NeighbourGraph.build(records, SPACE, str(tmp_path), degree=2)
-        assert hit_lists(graph.search(queries, 40)) == hit_lists(nearest(queries, records, SPACE, 40))
+    def test_a_graph_can_grow_from_nothing(self, spark, records, tmp_path):
+        graph = NeighbourGraph.build(records.limit(0), SPACE, str(tmp_path), degree=5)
+        graph = graph.add(records.where("record_id < 2")).add(records.where("record_id BETWEEN 2 AND 99"))
+        assert edge_recall(graph, dict(enumerate(VECTORS[:100].tolist())), 5) > 0.95
+
+    def test_lists_are_full_even_if_the_graph_falls_apart(self, spark, records, queries, tmp_path):
+        index = GraphIndex.build(records, SPACE, str(tmp_path), degree=1)
+        assert hit_lists(index.search(queries, 900)) == hit_lists(nearest(queries, records, SPACE, 900))
+
+    def test_a_walk_is_not_trapped_when_every_vector_has_many_copies(self, spark, queries, tmp_path):
+        vectors = np.tile(VECTORS[:600], (20, 1))
+        found = GraphIndex.build(records_of(spark, vectors), SPACE, str(tmp_path)).search(queries, 25)
+        points = (Points(enumerate(side.tolist()), 8) for side in (QUERY_VECTORS, vectors))
+        assert recall(hit_tuples(found), *points, 25) > 0.95
 
 
 @pytest.mark.parametrize(

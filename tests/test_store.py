@@ -59,6 +59,14 @@ def test_rejected_and_repeated_inserts_use_no_id(spark, store):
     assert rows(quarantine, "label", "reason") == [("short", "place: Expected vector of length 2, got 1")]
 
 
+@pytest.mark.parametrize("ids", ["sequential", "uuid"])
+def test_the_ids_returned_are_the_ids_stored(spark, tmp_path, ids):
+    store, calls = Store(spark, str(tmp_path)), item_calls(spark, *[(number, "same", 1, PLACE) for number in range(9)])
+    returned = rows(writes.insert_records(store, replace(ITEM, ids=ids), calls))
+    assert returned == rows(store.records("Item", with_insert_no=True), "insert_no", "item_id")
+    assert len(set(item_ids(store))) == 9
+
+
 def test_a_write_is_seen_whole_or_not_at_all(spark, store):
     earlier_read, change = store.records("Item"), store.change()
     change.insert("Item", item_calls(spark, (1, "c", 1, PLACE)), "insert_no")

@@ -111,7 +111,7 @@ def as_targets(points: np.ndarray) -> np.ndarray:
 
 def with_margin(squared: np.ndarray, sources: np.ndarray) -> np.ndarray:
     """A squared distance per source, widened by more than the error of the matrix product's estimate."""
-    error = 64 * sources.shape[1] * np.finfo(np.float64).eps
+    error = 16 * sources.shape[1] * np.finfo(np.float64).eps
     return squared + error * (np.abs(squared) + sources[:, -1])
 
 

@@ -130,7 +130,7 @@ def learn_cells(
 ) -> Cells:
     """K-means centres of the usable records; by default their number grows with the root of the records'."""
     usable = indexable(records, space)
-    rows, most = usable.count(), max_cells(space.dim)
+    rows, most = records.count(), max_cells(space.dim)
     if count is None:
         count = min(most, math.ceil(math.sqrt(rows + 1) / 4))
     elif count > most:

@@ -102,8 +102,7 @@ class ProductCodec(Codec):
     def train(
         cls, records: DataFrame, space: Space, slices: int = 16, tolerance: float = 0.015, seed: int = 0
     ) -> ProductCodec:
-        usable = indexable(records, space)
-        books = learn_centres(usable, usable.count(), space, 256, slices, tolerance, seed=seed)
+        books = learn_centres(indexable(records, space), records.count(), space, 256, slices, tolerance, seed=seed)
         codewords = np.stack([np.pad(book, [(0, 256 - len(book)), (0, 0)]) for book in books])
         return cls(codewords, np.array([len(book) for book in books]))
 

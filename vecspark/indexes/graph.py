@@ -1,74 +1,34 @@
-"""A graph that links every record to its nearest neighbours, and searches that walk along its edges."""
+"""A stored graph that links every record to its nearest neighbours, kept up to date as records come and go."""
 
 from __future__ import annotations
 
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.vectors import INFINITY
 from vecspark.indexes.descent import Descent, no_ids
 from vecspark.indexes.stored import StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
-from vecspark.operators.lookups import look_up
-from vecspark.operators.nearest import as_queries, exact_hits, nearest
-from vecspark.operators.regions import Regions
-from vecspark.operators.results import fill_short_lists
+from vecspark.operators.nearest import as_queries, exact_hits
 from vecspark.operators.space import Space
-from vecspark.plans.buckets import is_among
-from vecspark.plans.ranking import first_per_group
-from vecspark.plans.shared import Pinned, checkpoint, concurrently, pin
-from vecspark.plans.skew import join_many_to_one
+from vecspark.plans.shared import Pinned, checkpoint, pin
+from vecspark.plans.skew import join_to_measured
 from vecspark.sources.snapshots import Draft
 
-_ENTRIES_PER_CELL = 16
-
 
 class NeighbourGraph(StoredIndex):
-    """``nodes`` with their vector, cell and sorted ``neighbours``, and a few ``entries`` from every cell."""
+    """Every usable record with its sorted list of edges. Copies of a vector are neighbours like any others."""
 
     @classmethod
-    def build(
-        cls,
-        records: DataFrame,
-        space: Space,
-        path: str,
-        degree: int = 10,
-        start_cells: int = 3,
-        tolerance: float = 0.02,
-        max_passes: int = 10,
-        seed: int = 0,
-    ) -> NeighbourGraph:
-        """Link each usable record to ``degree`` others.
-
-        The first lists come from each record's ``start_cells`` nearest cells. Neighbour descent then improves
-        them until a pass changes at most ``tolerance`` of the edges.
-        """
-        if degree < 1:
-            raise ValueError(f"A graph needs a degree of at least 1, got {degree}")
-        if start_cells < 2:
-            raise ValueError("Descent needs at least two start cells, or no edge would lead from a cell to another")
-        search, usable = Search(space, carry=("cell",)), indexable(records, space)
-        regions, targets = Regions.divide(search, usable, degree + 1, seed, prefix="")
-        searched = regions.nearest_cells("vector", start_cells, min_records=degree + 1)
-        nodes = checkpoint(regions.assign(usable).select("record_id", "vector", "cell", searched.alias("searched")))
-        visits = as_queries(nodes, "record_id", "vector", F.explode("searched").alias("cell"))
-        visits = visits.withColumns({"k": F.lit(degree + 1).cast("long"), "bound": F.lit(INFINITY)})
-
-        settings = {"degree": degree, "tolerance": tolerance, "max_passes": max_passes}
-        descent = Descent(space, **settings)
-        nodes = descent.with_lists(nodes, search.in_buckets(visits, targets, "cell", thinned=True))
-        state = {"open": ~descent.all_copies(), "fresh": F.col("neighbours.record_id")}
-        settled = descent.settle(checkpoint(nodes.withColumns(state)))
+    def build(cls, records: DataFrame, space: Space, path: str, **settings) -> NeighbourGraph:
+        """Link the records by neighbour descent; ``settings`` are those of ``Descent``."""
+        nodes = Descent(space, **settings).link(indexable(records, space))
         draft = cls._start(records.sparkSession, path, space)
         draft.properties["settings"] = settings
-        return cls._publish(draft, space, settled.frame, settled.rows)
+        return cls._publish(draft, nodes.frame)
 
     def edges(self) -> DataFrame:
         """One row (``record_id``, ``rank``, ``neighbour_id``, ``score``) for each edge."""
-        listed = self.snapshot.read("nodes").select("record_id", F.posexplode("neighbours").alias("place", "edge"))
+        listed = self.snapshot.read("edges").select("record_id", F.posexplode("neighbours").alias("place", "edge"))
         return listed.select(
             "record_id",
             (F.col("place") + 1).alias("rank"),
@@ -78,64 +38,27 @@ class NeighbourGraph(StoredIndex):
 
     def add(self, records: DataFrame) -> NeighbourGraph:
         """Publish a version with records of new ids. They get exact lists, and descent links the old nodes back."""
-        if not self.snapshot.properties["records"]:
-            return self.build(records, self.space, self.snapshot.path, **self.snapshot.properties["settings"])
-        stored, added = self.snapshot.read("nodes"), indexable(records, self.space)
-        entries = self.snapshot.read("entries")
-        homes = nearest(as_queries(added, "record_id", "vector"), entries, self.space, 1, carry=["cell"])
-        added = checkpoint(added.join(homes.selectExpr("query_id AS record_id", "cell"), "record_id"))
+        stored = self.snapshot.read("edges")
+        added = checkpoint(indexable(records, self.space).withColumn("cell", F.lit(0).cast("long")))
         listed = self._with_exact_lists(added, stored.drop("neighbours").unionByName(added))
         new = listed.withColumns({"open": F.lit(False), "fresh": F.col("neighbours.record_id")})
         old = stored.withColumns({"open": ~self._descent.all_copies(), "fresh": no_ids()})
-        settled = self._descent.settle(checkpoint(old.unionByName(new).withColumn("searched", no_ids())))
-        return self._publish(self.snapshot.draft(), self.space, settled.frame, settled.rows)
+        return self._publish_full(self._descent.settle(pin(old.unionByName(new).withColumn("searched", no_ids()))))
 
     def remove(self, ids: DataFrame) -> NeighbourGraph:
-        """Publish a version without these records, in which the lists that lost neighbours are full again.
+        """Publish a version without these records.
 
-        They are refilled from the stored lists of their old neighbours, deleted ones included. Those that
-        remain short, such as the lists of many copies of one vector, are searched exactly.
+        Lists that lose neighbours are refilled from the stored lists of their old neighbours, deleted ones included.
         """
-        descent, stored = self._descent, self.snapshot.read("nodes")
+        descent, stored = self._descent, self.snapshot.read("edges")
         gone = pin(ids.toDF("record_id").distinct().withColumn("gone", F.lit(True)))
         marked = stored.join(gone.for_join(), "record_id", "left").join(_lost_ids(stored, gone), "record_id", "left")
         damaged = F.col("gone").isNull() & F.col("lost").isNotNull()
         state = {"open": damaged & ~descent.all_copies(), "fresh": F.col("neighbours.record_id"), "searched": no_ids()}
-        before = checkpoint(marked.withColumns(state))
+        before = pin(marked.withColumns(state))
         kept = F.filter("neighbours", lambda edge: ~F.array_contains(F.coalesce("lost", no_ids()), edge.record_id))
-        survivors = before.where("gone IS NULL").withColumn("neighbours", kept).drop("gone", "lost")
-        settled = descent.settle(survivors, descent.candidates(before))
-
-        nodes, is_short = settled.frame, F.size("neighbours") < min(descent.degree, settled.rows - 1)
-        if not nodes.where(is_short).isEmpty():
-            refilled = self._with_exact_lists(nodes.where(is_short).drop("neighbours"), nodes)
-            nodes = nodes.where(~is_short).unionByName(checkpoint(refilled))
-        return self._publish(self.snapshot.draft(), self.space, nodes, settled.rows)
-
-    def search(self, queries: DataFrame, k: int, beam: int = 32, max_passes: int = 24) -> DataFrame:
-        """Start at the nearest entries and follow the edges of the ``beam`` best nodes while some list improves."""
-        width, nodes = max(k, beam), self.snapshot.read("nodes")
-        vectors = pin(queries.where(self.space.usable("query_vector")).select("query_id", "query_vector"))
-        entries = self.snapshot.read("entries")
-        entered = exact_hits(Search(self.space, carry=("neighbours",)), vectors.frame, entries, width)
-
-        def best_of(reached: DataFrame) -> Pinned:
-            columns = reached.select("query_id", "record_id", "cost", "neighbours", "new")
-            ranked = first_per_group(columns, ["query_id"], ["cost", "record_id"], width)
-            return pin(ranked, improved=F.count_if(F.col("new") & (F.col("rank") <= k)))
-
-        best = best_of(entered.withColumn("new", F.lit(True)))
-        for _ in range(max_passes):
-            if not best.metrics["improved"]:
-                break
-            onward = best.frame.where("new").select("query_id", F.inline("neighbours")).drop("cost").distinct()
-            steps = pin(onward.join(best.frame, ["query_id", "record_id"], "left_anti"), cells=F.collect_set("cell"))
-            nearby = nodes.where(is_among("cell", pa.array(steps.metrics["cells"], pa.int64()))).drop("cell")
-            reached = look_up(steps, nearby, ["record_id"]).join(vectors.for_join(), "query_id")
-            reached = reached.withColumns({"cost": self.space.cost("query_vector", "vector"), "new": F.lit(True)})
-            best = best_of(reached.unionByName(best.frame.withColumn("new", F.lit(False)), allowMissingColumns=True))
-        results, length = Search(self.space).ranked(best.frame, k), min(k, self.snapshot.properties["records"])
-        return fill_short_lists(results, vectors.frame, nodes, self.space, length)
+        survivors = before.frame.where("gone IS NULL").withColumn("neighbours", kept).drop("gone", "lost")
+        return self._publish_full(descent.settle(before, start_from=survivors))
 
     @property
     def _descent(self) -> Descent:
@@ -146,24 +69,22 @@ class NeighbourGraph(StoredIndex):
         hits = exact_hits(Search(self.space, carry=("cell",)), queries, among, self._descent.degree + 1)
         return self._descent.with_lists(nodes, hits)
 
+    def _publish_full(self, settled: Pinned) -> NeighbourGraph:
+        """Publish after searching exactly for the lists that are still short, such as those of many copies."""
+        nodes, is_short = settled.frame, F.size("neighbours") < min(self._descent.degree, settled.rows - 1)
+        if not nodes.where(is_short).isEmpty():
+            refilled = self._with_exact_lists(nodes.where(is_short).drop("neighbours"), nodes)
+            nodes = nodes.where(~is_short).unionByName(refilled)
+        return self._publish(self.snapshot.draft(), nodes)
+
     @classmethod
-    def _publish(cls, draft: Draft, space: Space, nodes: DataFrame, count: int) -> NeighbourGraph:
-        """Store the nodes sorted by cell, so that a search reads only the row groups of the cells it reaches."""
-        nodes = nodes.select("record_id", "cell", "vector", "neighbours")
-        # Copies draw the same lot, so they yield at most one entry in a cell.
-        drawn = nodes.withColumn("lot", F.pmod(F.xxhash64(space.identity("vector")), F.lit(_ENTRIES_PER_CELL)))
-        entries = first_per_group(drawn, ["cell", "lot"], ["record_id"], 1).select(*nodes.columns)
-        tables = {"nodes": nodes.orderBy("cell", "record_id"), "entries": entries}
-        concurrently(draft.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
-        draft.properties["records"] = count
+    def _publish(cls, draft: Draft, nodes: DataFrame) -> NeighbourGraph:
+        draft.replace("edges", nodes.select("record_id", "cell", "vector", "neighbours"))
         return cls(draft.publish())
 
 
 def _lost_ids(nodes: DataFrame, gone: Pinned) -> DataFrame:
     """The nodes that list deleted records, with those ids as ``lost``."""
     links = nodes.select(F.col("record_id").alias("source"), F.explode("neighbours.record_id").alias("record_id"))
-    if gone.is_small:
-        cut = links.join(gone.for_join(), "record_id")
-    else:
-        cut = join_many_to_one(links, gone.frame, ["record_id"])
+    cut = join_to_measured(links, gone, ["record_id"])
     return cut.groupBy("source").agg(F.collect_list("record_id")).toDF("record_id", "lost")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vecspark.indexes.graph import NeighbourGraph
+from vecspark.indexes.graph_index import GraphIndex
 from vecspark.jobs.tables import PASSAGE_EMBEDDING, PERSON, PERSON_EMBEDDING, Tables
 from vecspark.operators.writes import deleted_ids
 from vecspark.plans.shared import new_folder
@@ -30,8 +31,8 @@ def extend_neighbour_graph(spark: SparkSession, sf_dir: str, seed: int = 0) -> D
 def graph_search(spark: SparkSession, sf_dir: str, degree: int = 16, beam: int = 32) -> DataFrame:
     """Each probe's ten most similar passages, found by walking a stored graph of the passages."""
     tables, searched, path = Tables(spark, sf_dir), PASSAGE_EMBEDDING, new_folder(spark, "graph")
-    NeighbourGraph.build(tables.records(searched), searched.space, path, degree)
-    hits = NeighbourGraph.open(spark, path).search(tables.probes(searched), 10, beam)
+    GraphIndex.build(tables.records(searched), searched.space, path, degree)
+    hits = GraphIndex.open(spark, path).search(tables.probes(searched), 10, beam)
     return hits.selectExpr("query_id AS probe_id", "record_id AS passage_id", "rank", "score AS similarity")
 
 

@@ -23,7 +23,6 @@ _MIN_SAMPLE = 8192
 # The fit to the sample makes at most this many passes, and this many point-centre comparisons in all.
 _SAMPLE_PASSES = 12
 _SAMPLE_COMPARISONS = 200_000_000
-_SAMPLE_TOLERANCE = 0.004
 
 
 def learn_centres(
@@ -36,7 +35,7 @@ def learn_centres(
     max_passes: int = 50,
     seed: int = 0,
 ) -> list[np.ndarray]:
-    """Centres for each of ``slices`` equal parts of the points of ``rows`` usable records.
+    """Centres for each of ``slices`` equal parts of the points of at most ``rows`` usable records.
 
     Each part gets ``clusters`` centres that all have members, or one per distinct value if there are fewer.
     Training stops when moving the centres to their members' means would lower the squared error by no more
@@ -46,8 +45,8 @@ def learn_centres(
         raise ValueError(f"Cannot learn {clusters} centres for {slices} equal slices of {space.dim} numbers")
     records = records.select("record_id", "vector")
     sample = training_sample(records, ["record_id"], rows, max(_MIN_SAMPLE, _SAMPLE_PER_CLUSTER * clusters), seed)
-    books = [fit_sample(part, clusters) for part in np.hsplit(space.points(sample["vector"]), slices)]
-    for _ in range(max_passes if rows else 0):
+    books = [fit_sample(part, clusters, tolerance / 2) for part in np.hsplit(space.points(sample["vector"]), slices)]
+    for _ in range(max_passes if sample.num_rows else 0):
         sums = _cluster_sums(records, space, books, clusters)
         sums = [book_sums[: len(book)] for book, book_sums in zip(books, sums)]
         books = [book[book_sums[:, 0] > 0] for book, book_sums in zip(books, sums)]
@@ -63,7 +62,7 @@ def learn_centres(
     return books
 
 
-def fit_sample(points: np.ndarray, clusters: int) -> np.ndarray:
+def fit_sample(points: np.ndarray, clusters: int, tolerance: float = 0.005) -> np.ndarray:
     """Centres for a small sample that is in random order, starting from its first distinct points."""
     points = points + 0.0
     _, first_rows = np.unique(value_codes(to_binary(points)), return_index=True)
@@ -72,7 +71,7 @@ def fit_sample(points: np.ndarray, clusters: int) -> np.ndarray:
         sums = _residual_sums(points, centres)
         shift, gain, error = _lloyd_step(sums)
         centres = centres + shift
-        if gain <= _SAMPLE_TOLERANCE * error:
+        if gain <= tolerance * error:
             break
     return centres
 

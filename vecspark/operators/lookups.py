@@ -38,7 +38,7 @@ def look_up(wanted: DataFrame | Pinned, records: DataFrame, keys: Sequence[str])
     wanted = wanted if isinstance(wanted, Pinned) else pin(wanted)
     if wanted.is_small:
         return wanted.for_join().join(records, list(keys))
-    return join_many_to_one(wanted.frame, records, keys)
+    return join_many_to_one(wanted.frame, records, keys, wanted.rows)
 
 
 def fetch(records: DataFrame, id_column: str, ids: DataFrame | Sequence) -> DataFrame:

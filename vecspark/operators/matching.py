@@ -60,7 +60,7 @@ def count_equal(
             for left_rows, right_rows in buckets:
                 right_rows = right_rows[np.argsort(ids[right_rows])]
                 theirs = right_elements.matrix(right_rows)
-                for block in row_blocks(len(left_rows), len(right_rows)):
+                for block in row_blocks(len(left_rows), len(right_rows) // 8):
                     part = left_rows[block]
                     close = _close(left_elements.matrix(part), theirs, tolerance_of_rows)
                     matches[part] += close @ copies[right_rows]
@@ -145,10 +145,10 @@ def _close(ours: np.ndarray, theirs: np.ndarray, tolerance_of_ours: bool) -> np.
 
     if len(ours) * len(theirs) <= 1024:
         return elements_close(ours[:, None], theirs[None]).all(axis=2)
-    # A vector that is close to both extremes of an element is close to everything between them.
-    settled = elements_close(ours, theirs.min(axis=0)) & elements_close(ours, theirs.max(axis=0))
-    close = np.ones((len(ours), len(theirs)), bool)
-    for element in np.flatnonzero(~settled.all(axis=0)):
-        rows = np.flatnonzero(~settled[:, element])
-        close[rows] &= elements_close(ours[rows, element, None], theirs[None, :, element])
-    return close
+    # In a crowded cell each element takes few distinct values. Compare those, and combine the elements as bits.
+    close = np.packbits(np.ones((len(ours), len(theirs)), bool), axis=1)
+    for our_values, their_values in zip(ours.T, theirs.T):
+        a, our_places = np.unique(our_values, return_inverse=True)
+        b, their_places = np.unique(their_values, return_inverse=True)
+        close &= np.packbits(elements_close(a[:, None], b).take(their_places, axis=1), axis=1)[our_places]
+    return np.unpackbits(close, axis=1, count=len(theirs)).view(bool)

@@ -22,7 +22,8 @@ from vecspark.operators.nearest import exact_hits
 from vecspark.operators.request_filters import RequestFilters, filter_shape
 from vecspark.operators.space import Space
 from vecspark.plans.ranking import first_per_group
-from vecspark.plans.shared import checkpoint, concurrently, union_all
+from vecspark.plans.shared import checkpoint, concurrently, pin, union_all
+from vecspark.plans.skew import join_to_measured
 from vecspark.schema import Declaration, names
 
 _NO_LIMIT = 1 << 62
@@ -86,8 +87,8 @@ def answer(requests: DataFrame, collections: Collections) -> DataFrame:
 
 def with_requested_vectors(hits: DataFrame, requests: DataFrame, collections: Collections) -> DataFrame:
     """Hits with a column for every vector field, filled only where the request asks for vectors."""
-    asking = requests.where("with_vectors").select("search_no", "collection")
-    hits = checkpoint(hits.join(asking, "search_no", "left"))
+    asking = pin(requests.selectExpr("search_no", "if(with_vectors, collection, NULL) AS collection"))
+    hits = checkpoint(join_to_measured(hits, asking, ["search_no"]))
     vector_names = dict.fromkeys(name for declaration in collections for name in names(declaration.vectors))
     vectors = all_records(collections).select("collection", "record_id", *vector_names)
     filled = look_up(hits.where("collection IS NOT NULL"), vectors, ["collection", "record_id"])

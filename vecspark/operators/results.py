@@ -12,6 +12,7 @@ from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.plans.ranking import first_per_group
 from vecspark.plans.shared import checkpoint, pin
+from vecspark.plans.skew import join_to_measured
 from vecspark.sources.snapshots import Snapshot, WriteId
 
 # Scores this near to the true k-th count as equal to it; stored unit vectors change a score's last bits.
@@ -35,6 +36,13 @@ def agreement(found: DataFrame, exact: DataFrame, space: Space) -> DataFrame:
     )
 
 
+def best_by_score(hits: DataFrame, space: Space, k: int) -> DataFrame:
+    """Results from distinct (``query_id``, ``record_id``, ``score``) rows."""
+    best_first = F.desc("score") if space.measure == "cosine" else F.asc("score")
+    best = first_per_group(hits, ["query_id"], [best_first, "record_id"], k)
+    return best.select("query_id", "rank", "record_id", "score")
+
+
 def fill_short_lists(
     results: DataFrame, queries: DataFrame, records: DataFrame, space: Space, length: int
 ) -> DataFrame:
@@ -68,18 +76,18 @@ class SavedSearches:
         lists = nearest(self.queries, records, self.space, self.k, self.scope)
         if snapshot.version:
             merged = snapshot.read("lists").unionByName(lists).drop("rank").dropDuplicates(["query_id", "record_id"])
-            best_first = F.desc("score") if self.space.measure == "cosine" else F.asc("score")
-            lists = first_per_group(merged, ["query_id"], [best_first, "record_id"], self.k)
+            lists = best_by_score(merged, self.space, self.k)
         self._publish(snapshot, lists, write_id)
 
     def remove(self, ids: DataFrame, records: DataFrame) -> None:
         """Take deleted ids out of the lists. Only the lists that lose a hit are searched again in ``records``."""
         snapshot = self._snapshot()
-        lists, gone = snapshot.read("lists"), pin(ids.toDF("record_id")).for_join()
-        changed = pin(lists.join(gone, "record_id", "left_semi").select("query_id").distinct())
+        lists, gone = snapshot.read("lists"), pin(ids.toDF("record_id").distinct())
+        changed = pin(join_to_measured(lists, gone, ["record_id"]).select("query_id").distinct())
         if changed.rows:
             queries = self.queries.join(changed.for_join(), "query_id", "left_semi")
-            refilled = nearest(queries, records.join(gone, "record_id", "left_anti"), self.space, self.k, self.scope)
+            survivors = records.join(gone.for_join(), "record_id", "left_anti")
+            refilled = nearest(queries, survivors, self.space, self.k, self.scope)
             self._publish(snapshot, lists.join(changed.for_join(), "query_id", "left_anti").unionByName(refilled))
 
     def _snapshot(self) -> Snapshot:

@@ -34,8 +34,13 @@ def scalar_fields(records: DataFrame, declaration: Declaration) -> DataFrame:
 
 
 def first_inserted(records: DataFrame, declaration: Declaration, limit: int) -> DataFrame:
-    """The ``limit`` records with the lowest ids, with their ``rank``."""
-    return first_rows(records, [declaration.id_column], limit)
+    """The ``limit`` records with the lowest ids, with their ``rank``.
+
+    The id column alone gives the last id wanted, with which the scan of the other columns skips later files.
+    """
+    ids = [declaration.id_column]
+    (last_id,) = first_rows(records.select(ids), ids, limit).agg(F.max(*ids)).first()
+    return first_rows(records.where(F.col(*ids) <= F.lit(last_id)), ids, limit)
 
 
 def most_similar(

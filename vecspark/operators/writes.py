@@ -33,20 +33,24 @@ def check_inserts(calls: DataFrame, declaration: Declaration) -> tuple[DataFrame
     return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
 
 
-def insert_records(store: Store, declaration: Declaration, calls: DataFrame, write_id: WriteId | None = None) -> None:
+def insert_records(
+    store: Store, declaration: Declaration, calls: DataFrame, write_id: WriteId | None = None
+) -> DataFrame:
     """Insert the accepted calls in ``insert_no`` order and quarantine the rest, as one new version.
 
-    The collection is created on first use. A ``write_id`` that the store has seen makes this do nothing.
+    Returns each inserted ``insert_no`` with its id. The collection is created on first use. A ``write_id`` that
+    the store has seen inserts nothing.
     """
-    change = store.change()
-    if change.snapshot.has_applied(write_id):
-        return
+    change, returned = store.change(), [INSERT_NO, declaration.id_column]
     change.register(declaration)
+    if change.snapshot.has_applied(write_id):
+        return change.records(declaration.name, with_insert_no=True).select(returned).limit(0)
     accepted, rejected = check_inserts(calls, declaration)
     insert = partial(change.insert, declaration.name, accepted, INSERT_NO)
     quarantine = partial(change.append_side_table, rejected_inserts_table(declaration), rejected)
-    concurrently(store.spark, [insert, quarantine])
+    inserted, _ = concurrently(store.spark, [insert, quarantine])
     change.commit(write_id)
+    return inserted.select(returned)
 
 
 def check_deletes(calls: DataFrame, collection_names: Iterable[str]) -> DataFrame:

@@ -27,9 +27,17 @@ def hash_fraction(seed: int, *keys: str | Column) -> Column:
 
 
 def training_sample(frame: DataFrame, keys: Sequence[str], rows: int, size: int, seed: int) -> pa.Table:
-    """A repeatable uniform sample of at most ``size`` of the frame's ``rows`` rows, in random order."""
-    draw = hash_fraction(seed, *keys)
-    return frame.where(draw < 1.25 * size / max(rows, 1)).orderBy(draw, *keys).limit(size).toArrow()
+    """A repeatable uniform sample of at most ``size`` rows, in random order.
+
+    ``rows`` is at least the frame's number of rows; the frame is counted only if it turns out far smaller.
+    """
+
+    def sample_of(total: int) -> pa.Table:
+        draw = hash_fraction(seed, *keys)
+        return frame.where(draw < 1.25 * size / max(total, 1)).orderBy(draw, *keys).limit(size).toArrow()
+
+    sample = sample_of(rows)
+    return sample_of(frame.count()) if 2 * sample.num_rows < size < rows else sample
 
 
 def sum_over_batches(

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecspark.functions.predicates import all_of
+from vecspark.plans.shared import Pinned
+
 # The most rows of one key or group that are left to a single task.
 TASK_ROWS = 200_000
 
@@ -18,12 +21,15 @@ def fits_one_task(rows: int) -> bool:
     return rows <= TASK_ROWS
 
 
-def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join rows to a table with unique keys, salting the keys that are hot in ``many``.
+def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> DataFrame:
+    """Inner-join rows to a table with one row, or a few, per key, salting the keys that are hot in ``many``.
 
-    ``many`` is read twice, first for its keys alone, and the rows of a hot key should differ from each other.
+    Unless a key is known to have at most ``most_rows`` rows, few enough for a task, the keys of ``many`` are
+    counted first. The rows of a hot key should differ from each other.
     """
     keys = list(keys)
+    if most_rows is not None and fits_one_task(most_rows):
+        return many.join(one, keys)
     sizes = many.groupBy(*keys).agg(F.ceil(F.count("*") / TASK_ROWS).alias("_salts"))
     hot = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).collect()
     if not hot:
@@ -35,8 +41,13 @@ def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str]) -> Da
     return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
 
 
+def join_to_measured(many: DataFrame, one: Pinned, keys: Sequence[str]) -> DataFrame:
+    """``join_many_to_one``, or a broadcast join if ``one`` measures small."""
+    return many.join(one.for_join(), list(keys)) if one.is_small else join_many_to_one(many, one.frame, keys)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on ``keys`` in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vecspark.plans.shared import checkpoint, no_rows
+from vecspark.plans.shared import checkpoint, is_local, no_rows
 from vecspark.sources.snapshots import WriteId
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
@@ -48,19 +47,23 @@ def for_each_batch(
     writer = (stream.dropDuplicates([once_per]) if once_per else stream).writeStream.foreachBatch(process)
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
-    with _default_setting(spark, _STATE_STORE, _ROCKS_DB):
+    with _state_settings(spark):
         return writer.start()
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Set an unset setting just long enough for a starting stream to copy it."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just long enough for a stream to copy them."""
+    wanted = {"spark.sql.streaming.stateStore.providerClass": _ROCKS_DB}
+    if is_local(spark):
+        # Every shuffle partition gets a state store of its own, and the default 200 are too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     with _STARTING:
-        is_ours = spark.conf.get(name, None) is None
-        if is_ours:
-            spark.conf.set(name, value)
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, wanted[name])
         try:
             yield
         finally:
-            if is_ours:
+            for name in unset:
                 spark.conf.unset(name)
