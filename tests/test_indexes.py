@@ -140,6 +140,10 @@ class TestGraph:
         assert edge_recall(graph, {key: vectors[key] for key in range(20, 240)}, 5) > 0.95
         assert edge_recall(graph.remove(spark.range(237)), {key: vectors[key] for key in range(237, 240)}, 5) == 1
 
+    def test_the_layout_does_not_change_the_graph(self, records, tmp_path):
+        graphs = [NeighbourGraph.build(frame, SPACE, str(tmp_path)) for frame in (records, records.repartition(3))]
+        assert rows(graphs[0].edges()) == rows(graphs[1].edges())
+
     def test_a_graph_can_grow_from_nothing(self, spark, records, tmp_path):
         graph = NeighbourGraph.build(records.limit(0), SPACE, str(tmp_path), degree=5)
         graph = graph.add(records.where("record_id < 2")).add(records.where("record_id BETWEEN 2 AND 99"))

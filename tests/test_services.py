@@ -95,6 +95,14 @@ def test_late_writes_neither_overwrite_nor_revive(spark, tmp_path, rewrite):
     assert column(mirror.rejected(), "write_no") == [7]
 
 
+def test_a_first_upsert_creates_its_collection(spark, tmp_path):
+    mirror = PointMirror(spark, str(tmp_path))
+    mirror.merge(writes_of(spark, (1, "delete", "unknown", None)))
+    assert rows(mirror.collections()) == []
+    mirror.merge(writes_of(spark, (2, "upsert", "first", "")))
+    assert rows(mirror.collections()) == [("item", 1)]
+
+
 def test_a_merge_that_fails_leaves_the_previous_version(spark, tmp_path):
     mirror = PointMirror(spark, str(tmp_path))
     mirror.start_from(dump_of(spark, (1, "kept", "dumped")))

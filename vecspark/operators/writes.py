@@ -82,7 +82,7 @@ def delete_outcomes(calls: DataFrame, collections: Collections) -> DataFrame:
     """Each ``delete_no`` with the ``status`` that it would get if the calls ran one by one in that order."""
     checked = check_deletes(calls, [declaration.name for declaration in collections])
     first_calls = checked.where("reason IS NULL").select("target.*", "delete_no").groupBy(*_TARGET)
-    effective = look_up(first_calls.agg(F.min("delete_no").alias("delete_no")), all_records(collections), _TARGET)
+    effective = first_calls.agg(F.min("delete_no").alias("delete_no")).join(all_records(collections), _TARGET)
     return (
         checked.select("delete_no", "reason")
         .distinct()

@@ -19,10 +19,7 @@ _CONTENT = ["vectors", "vector_values", "payload"]
 
 
 class PointMirror:
-    """Per point the highest ``write_no`` decides. Deletes are remembered, so a late older upsert revives nothing.
-
-    A collection exists as soon as one of its points is upserted.
-    """
+    """Per point the highest ``write_no`` decides. Deletes are remembered, so a late older upsert revives nothing."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
@@ -39,6 +36,10 @@ class PointMirror:
             states = latest_per_key(states, _KEY, "write_no")
         return states.where("op = 'upsert'").drop("op")
 
+    def collections(self) -> DataFrame:
+        """Each ``collection`` with its number of ``points``. A collection's first upsert creates it."""
+        return self.points().groupBy("collection").agg(F.count("*").alias("points"))
+
     def rejected(self) -> DataFrame:
         """The writes whose ``op`` is neither upsert nor delete."""
         return self.snapshot.read("rejected").dropDuplicates(["write_no"])
