@@ -51,10 +51,10 @@ class Search:
         )
         return queries.where(self.space.usable("query_vector") & (F.col("k") > 0)), records
 
-    def scan(self, queries: pa.Table, query_schema: T.StructType, records: DataFrame) -> DataFrame:
-        """Unranked hits of a few collected queries, from one pass over the records with no shuffle."""
-        schema = self._hit_schema(query_schema, records.schema)
-        return scan_buckets(queries, self.needed(records), self.scope.same, self._best_hits, schema)
+    def scan(self, queries: DataFrame, records: DataFrame) -> DataFrame:
+        """Unranked hits of queries that are known to be few, from one pass over the records with no shuffle."""
+        schema = self._hit_schema(queries.schema, records.schema)
+        return scan_buckets(queries.toArrow(), self.needed(records), self.scope.same, self._best_hits, schema)
 
     def in_buckets(self, visits: DataFrame, records: DataFrame, key: str, thinned: bool = False) -> DataFrame:
         """Unranked hits of queries that have one row for each bucket, named by ``key``, that they visit.

@@ -13,6 +13,9 @@ from vecspark.functions.matrices import as_sources, as_targets, nearest_rows, tr
 # The most numbers in a set of centres. Every executor holds the centres, and every table by cell is this small.
 MAX_CENTRE_NUMBERS = 1 << 21
 
+# Pairs of a point's row and the label of a cell.
+Visits = tuple[np.ndarray, np.ndarray]
+
 
 def max_cells(dim: int) -> int:
     return max(1, MAX_CENTRE_NUMBERS // dim)
@@ -75,11 +78,28 @@ class Cells:
         mask[rows, cells] = squared[rows, cells] <= limit + error[rows]
         return mask
 
-    def next_visits(self, points: np.ndarray, reach: np.ndarray, seen: int, horizon: int) -> np.ndarray:
-        """A mask of the cells within reach, or without one of the ``horizon`` nearest, less the ``seen`` nearest."""
-        bounded = np.isfinite(reach)
-        mask = np.ones((len(points), len(self.centres)), bool)
-        mask[bounded] = self.within_reach(points[bounded], reach[bounded])
+    def next_visits(self, points: np.ndarray, reach: np.ndarray, seen: int, horizon: int, block_cells: int) -> Visits:
+        """The cells within reach, or for a point without one the ``horizon`` nearest, less the ``seen`` nearest.
+
+        Where little can be ruled out, one visit to a whole block of ``block_cells`` cells is cheaper than visits
+        to a third of them. Block b has the label -1 - b. No cell is ever covered twice.
+        """
+        bounded, done = np.isfinite(reach), self.nearest(points, seen)
+        wanted = np.ones(done.shape, bool)
+        wanted[bounded] = self.within_reach(points[bounded], reach[bounded])
         if horizon < len(self.centres):
-            mask[~bounded] = self.nearest(points[~bounded], horizon)
-        return mask & ~self.nearest(points, seen)
+            wanted[~bounded] = self.nearest(points[~bounded], horizon)
+        wanted &= ~done
+        if block_cells == 1:
+            return self.visits(wanted)
+        starts = np.arange(0, len(self.centres), block_cells)
+        blocks = np.add.reduceat(wanted, starts, axis=1, dtype=np.int32) > max(1, block_cells // 3)
+        blocks &= ~np.logical_or.reduceat(done, starts, axis=1) & (bounded | (horizon >= len(self.centres)))[:, None]
+        rows, labels = self.visits(wanted & ~np.repeat(blocks, block_cells, axis=1)[:, : len(self.centres)])
+        block_rows, block_numbers = true_positions(blocks)
+        return np.append(rows, block_rows), np.append(labels, -1 - block_numbers)
+
+    def visits(self, mask: np.ndarray) -> Visits:
+        """The marked cells that are not known to be empty."""
+        rows, places = true_positions(mask if self.sizes is None else mask & (self.sizes > 0))
+        return rows, self.labels[places]

@@ -13,9 +13,8 @@ from vecspark.operators.regions import Regions
 from vecspark.operators.scope import Scope
 from vecspark.operators.slabs import Slabs
 from vecspark.operators.space import Space
-from vecspark.plans.bounded import collect_if_few
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT
-from vecspark.plans.shared import BROADCAST_BYTES, checkpoint, pin, union_all
+from vecspark.plans.shared import checkpoint, pin, union_all
 from vecspark.plans.skew import join_null_safe
 from vecspark.schema import Declaration
 
@@ -80,16 +79,17 @@ def exact_hits(search: Search, queries: DataFrame, records: DataFrame, k: int |
     space, so that each is compared only with the cells that can hold one of its hits.
     """
     queries, records = search.prepare(queries, search.needed(records), k)
-    few = collect_if_few(queries, min(MAX_SCAN_QUERIES, BROADCAST_BYTES // (8 * search.space.dim)))
-    if few is not None:
-        return search.scan(few, queries.schema, records)
+    measured = pin(queries, largest_k=F.max("k"))
+    if measured.is_small and measured.rows <= MAX_SCAN_QUERIES:
+        return search.scan(measured.frame, records)
 
-    many = pin(queries, largest_k=F.max("k"))
     group = search.scope.same
     if group:
-        records = join_null_safe(records, pin(many.frame.select(*group).distinct()).for_join(), group, "left_semi")
-    regions, assigned = Regions.divide(search, records, many.metrics["largest_k"])
-    queries, found = many.frame, []
+        asked_for = pin(measured.frame.select(*group).distinct())
+        if asked_for.is_small:
+            records = join_null_safe(records, asked_for.for_join(), group, "left_semi")
+    regions, assigned = Regions.divide(search, records, measured.metrics["largest_k"])
+    queries, found = measured.frame, []
     if search.scope.bounds and regions.most_cells > MAX_NARROW_SLABS:
         queries, narrow_hits = _search_narrow_ranges(search, regions, queries, assigned)
         found.append(narrow_hits)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from vecspark.functions.matrices import equal_runs, nearest_rows, ragged_lists, row_blocks, true_positions
 from vecspark.functions.vectors import INFINITY
 from vecspark.operators.bucket_search import Search
-from vecspark.operators.cells import Cells, max_cells
+from vecspark.operators.cells import Cells, Visits, max_cells
 from vecspark.operators.kmeans import fit_sample
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import training_sample
-from vecspark.plans.buckets import is_among
+from vecspark.plans.buckets import buckets_per_tile, is_among
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
 from vecspark.plans.shared import checkpoint, union_all
 
@@ -42,13 +42,15 @@ class Regions:
     """Cells for each large group of records, keyed by the hash of the ``group`` columns.
 
     A group without an entry is small and forms the single cell 0. Without group columns there is one entry.
-    ``prefix`` goes before the names of the columns that are added to tables.
+    ``prefix`` goes before the names of the columns that are added to tables. ``block_cells`` consecutive cells
+    together fill about one tile.
     """
 
     space: Space
     cells: dict[int, Cells]
     group: tuple[str, ...] = ()
     prefix: str = ""
+    block_cells: int = 1
 
     @classmethod
     def single(cls, space: Space, cells: Cells) -> Regions:
@@ -66,8 +68,8 @@ class Regions:
         space, group = search.space, search.scope.same
         usable = records.where(space.usable("vector")).select("record_id", "vector", _group_key(group).alias("key"))
         rows = usable.count()
-        sample_size = _SAMPLE_PER_CELL * cell_count(rows, space.dim)
-        sample = training_sample(usable, ["record_id", "key"], rows, sample_size, seed)
+        count = cell_count(rows, space.dim)
+        sample = training_sample(usable, ["record_id", "key"], rows, _SAMPLE_PER_CELL * count, seed)
         points, cells, crowded = space.points(sample["vector"]), {}, []
         for key, members in equal_runs(sample["key"].to_numpy()):
             if len(members) >= 2 * _SAMPLE_PER_CELL:
@@ -75,7 +77,7 @@ class Regions:
                 distinct, copies = np.unique(points[members], axis=0, return_counts=True)
                 crowded += nearest_rows(distinct[copies > _MAX_SAMPLED_COPIES], cells[key].centres)[0].ravel().tolist()
 
-        regions = cls(space, cells, group, prefix)
+        regions = cls(space, cells, group, prefix, buckets_per_tile(rows // count))
         added = [regions.cell_column, regions.distance_column]
         # Records without a point can go anywhere: a query that needs them has no bound and visits every cell.
         assigned = checkpoint(regions.assign(records).fillna(0, added))
@@ -133,7 +135,11 @@ class Regions:
         """The non-empty ones among a vector's nearest cells; see ``Cells.nearest``."""
         if count < 1:
             raise ValueError(f"At least one cell must be probed, got {count}")
-        return self._chosen_cells(lambda cells, points, _: cells.nearest(points, count, min_records), vector, F.lit(0))
+
+        def choose(cells: Cells, points: np.ndarray, _: np.ndarray) -> Visits:
+            return cells.visits(cells.nearest(points, count, min_records))
+
+        return self._chosen_cells(choose, vector, F.lit(INFINITY))
 
     def nearest_visits(self, queries: DataFrame, count: int, min_records: int = 0) -> DataFrame:
         """One row for each query and each of its ``nearest_cells``."""
@@ -157,8 +163,8 @@ class Regions:
         found: list[DataFrame] = []
         seen, horizon = 0, first_cells
         while True:
-            visits = queries.withColumn(self.cell_column, F.explode(self._next_cells(seen, horizon, effort)))
-            hits = search.in_buckets(visits, records, self.cell_column, thinned)
+            visits, visited = self._next_visits(queries, records, seen, horizon, effort)
+            hits = search.in_buckets(visits, visited, self.cell_column, thinned)
             queries = queries.where(F.col("bound") == INFINITY)
             if horizon >= self.most_cells or (seen and queries.isEmpty()):
                 return union_all([*found, hits])
@@ -166,15 +172,22 @@ class Regions:
             queries = checkpoint(_with_bounds(queries, union_all(found)))
             seen, horizon = horizon, horizon * WIDENING
 
-    def _next_cells(self, seen: int, horizon: int, effort: float) -> Column:
-        def choose(cells: Cells, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _next_visits(
+        self, queries: DataFrame, records: DataFrame, seen: int, horizon: int, effort: float
+    ) -> tuple[DataFrame, DataFrame]:
+        """The queries once per cell or block that they visit next, and the records under the same labels."""
+        block_cells, label = self.block_cells if seen else 1, self.cell_column
+
+        def choose(cells: Cells, points: np.ndarray, bounds: np.ndarray) -> Visits:
             reach = self.space.reach(bounds) * np.where(np.isfinite(bounds), effort, 1)
-            return cells.next_visits(points, reach, seen, horizon)
+            return cells.next_visits(points, reach, seen, horizon, block_cells)
 
-        return self._chosen_cells(choose, "query_vector", F.col("bound"))
+        if block_cells > 1:
+            records = records.withColumn(label, F.expr(f"explode(array({label}, -1 - {label} div {block_cells}))"))
+        return queries.withColumn(label, F.explode(self._chosen_cells(choose, "query_vector", F.col("bound")))), records
 
-    def _chosen_cells(self, choose: Callable[..., np.ndarray], vector: str, bound: Column) -> Column:
-        """The labels of the non-empty cells that ``choose(cells, points, bounds)`` marks for each row."""
+    def _chosen_cells(self, choose: Callable[..., Visits], vector: str, bound: Column) -> Column:
+        """The labels that ``choose(cells, points, bounds)`` gives for each row."""
 
         @F.arrow_udf("array<long>")
         def cells_to_visit(keys: pa.Array, vectors: pa.Array, bounds: pa.Array) -> pa.Array:
@@ -182,9 +195,8 @@ class Regions:
             visits = [np.empty((2, 0), np.int64)]
             for cells, members in self._split(keys):
                 for block in row_blocks(len(members), len(cells.labels)):
-                    mask = choose(cells, points[members[block]], bounds[members[block]])
-                    rows, chosen = true_positions(mask if cells.sizes is None else mask & (cells.sizes > 0))
-                    visits.append((members[block][rows], cells.labels[chosen]))
+                    rows, labels = choose(cells, points[members[block]], bounds[members[block]])
+                    visits.append((members[block][rows], labels))
             rows, labels = np.hstack(visits)
             return ragged_lists(np.bincount(rows, minlength=len(points)), labels[np.argsort(rows, kind="stable")])
 

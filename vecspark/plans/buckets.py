@@ -67,6 +67,10 @@ def scan_buckets(
     return right.coalesce(MAX_PARTIAL_RESULTS).mapInArrow(scan, schema)
 
 
+def buckets_per_tile(rows_per_bucket: int) -> int:
+    return max(1, TILE_ROWS // max(1, rows_per_bucket))
+
+
 def is_among(column: str, values: pa.Array | pa.ChunkedArray) -> Column:
     """A filter that scans can push down and that keeps at least the rows with one of these values.
 
