@@ -113,6 +113,14 @@ def test_an_absent_id_can_fail_the_whole_delete(spark, store):
     assert store.snapshot.version == version and item_ids(store) == [1, 2, 3]
 
 
+def test_deleting_by_ids_and_by_records(store):
+    with pytest.raises(LookupError, match="id 9 in collection Item"):
+        writes.delete_by_ids(store, "Item", [2, 9], fail_if_absent=True)
+    assert writes.delete_by_ids(store, "Item", [2, 2, 9]) == 1
+    assert writes.delete_by_ids(store, "Item", store.records("Item").where("label = 'a'"), fail_if_absent=True) == 1
+    assert item_ids(store) == [3]
+
+
 def test_deleting_by_filter_twice_deletes_nothing_more(store):
     large = Filter("Item", "size", "gt", 1)
     assert [writes.delete_matching(store, "Item", large) for _ in range(2)] == [2, 0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 
 from vecspark.jobs.catalog import JOBS
 from vecspark.session import build_session
@@ -25,6 +26,8 @@ def main(arguments: list[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name}: {job.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("vecspark").setLevel(logging.INFO)
     result = JOBS[options.job](build_session(options.local_cores), options.tables, **options.options)
     if options.output:
         result.write.parquet(options.output)

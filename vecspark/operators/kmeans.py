@@ -6,7 +6,9 @@ each pass is one scan that returns only per-cluster sums.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from vecspark.operators.space import Space
 from vecspark.plans.bounded import sum_over_batches, training_sample
 from vecspark.plans.ranking import first_per_group
 
+_log = logging.getLogger(__name__)
+
 _SAMPLE_PER_CLUSTER = 32
 _MIN_SAMPLE = 8192
 # The fit to the sample makes at most this many passes, and this many point-centre comparisons in all.
@@ -51,12 +55,13 @@ def learn_centres(
         sums = [book_sums[: len(book)] for book, book_sums in zip(books, sums)]
         books = [book[book_sums[:, 0] > 0] for book, book_sums in zip(books, sums)]
         steps = [_lloyd_step(book_sums[book_sums[:, 0] > 0]) for book_sums in sums]
-        lacking = [clusters - len(book) if error > 0 else 0 for book, (_, _, error) in zip(books, steps)]
+        gain, error = sum(step.gain for step in steps), sum(step.error for step in steps)
+        _log.info("K-means pass: squared error %g, of which moving the centres saves %g", error, gain)
+        lacking = [clusters - len(book) if step.error > 0 else 0 for book, step in zip(books, steps)]
         if any(lacking):
-            additions = _worst_served(records, space, books, lacking)
-            books = [np.vstack(pair) for pair in zip(books, additions)]
-        elif sum(gain for _, gain, _ in steps) > tolerance * sum(error for _, _, error in steps):
-            books = [book + shift for book, (shift, _, _) in zip(books, steps)]
+            books = [np.vstack(pair) for pair in zip(books, _worst_served(records, space, books, lacking))]
+        elif gain > tolerance * error:
+            books = [book + step.shift for book, step in zip(books, steps)]
         else:
             break
     return books
@@ -68,10 +73,9 @@ def fit_sample(points: np.ndarray, clusters: int, tolerance: float = 0.005) -> n
     _, first_rows = np.unique(value_codes(to_binary(points)), return_index=True)
     centres = points[first_rows[:clusters]]
     for _ in range(min(_SAMPLE_PASSES, _SAMPLE_COMPARISONS // max(1, len(points) * len(centres)))):
-        sums = _residual_sums(points, centres)
-        shift, gain, error = _lloyd_step(sums)
-        centres = centres + shift
-        if gain <= tolerance * error:
+        step = _lloyd_step(_residual_sums(points, centres))
+        centres = centres + step.shift
+        if step.gain <= tolerance * step.error:
             break
     return centres
 
@@ -83,10 +87,18 @@ def _residual_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms.T])
 
 
-def _lloyd_step(sums: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """The shift of each centre to its members' mean, the squared error that this saves, and the error."""
-    shift = sums[:, 2:] / np.maximum(sums[:, :1], 1)
-    return shift, row_dots(shift, sums[:, 2:]).sum(), sums[:, 1].sum()
+class _Step(NamedTuple):
+    """The shift of each centre to its members' mean, the squared error that this saves, and the error before."""
+
+    shift: np.ndarray
+    gain: float
+    error: float
+
+
+def _lloyd_step(sums: np.ndarray) -> _Step:
+    members, errors, offsets = sums[:, :1], sums[:, 1], sums[:, 2:]
+    shift = offsets / np.maximum(members, 1)
+    return _Step(shift, row_dots(shift, offsets).sum(), errors.sum())
 
 
 def _cluster_sums(records: DataFrame, space: Space, books: list[np.ndarray], clusters: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.matrices import equal_runs, nearest_rows, ragged_lists, row_blocks, true_positions
+from vecspark.functions.matrices import equal_runs, nearest_rows, ragged_lists, row_blocks
 from vecspark.functions.vectors import INFINITY
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import Cells, Visits, max_cells

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.functions.predicates import Filter, first_reason
-from vecspark.operators.lookups import Collections, all_records, look_up
+from vecspark.operators.lookups import Collections, all_records, fetch, look_up
 from vecspark.operators.scans import filter_records
 from vecspark.operators.validation import length_fault
-from vecspark.plans.shared import checkpoint, concurrently, pin
+from vecspark.plans.shared import Pinned, checkpoint, concurrently, pin
 from vecspark.schema import Declaration, names
 from vecspark.sources.snapshots import WriteId
-from vecspark.sources.store import INSERT_NO, Store
+from vecspark.sources.store import INSERT_NO, Change, Store
 
 REJECTED_DELETES = "rejected_deletes"
 
@@ -129,11 +129,33 @@ def mark_deletes(store: Store, calls: DataFrame, write_id: WriteId | None = None
     change.commit(write_id)
 
 
+def delete_by_ids(store: Store, name: str, ids: DataFrame | Sequence, fail_if_absent: bool = False) -> int:
+    """Delete from one collection by a list of ids, or by a table with its id column such as fetched records.
+
+    Returns the number of records deleted; if it is 0, nothing is written. With ``fail_if_absent``, an id that is
+    not stored raises a LookupError instead.
+    """
+    change = store.change()
+    declaration = change.declaration(name)
+    if not isinstance(ids, DataFrame):
+        ids = store.spark.createDataFrame([(record_id,) for record_id in ids], declaration.schema[:1])
+    wanted, stored = ids.select(declaration.id_column), change.records(name).select(declaration.id_column)
+    present = pin(fetch(stored, declaration.id_column, wanted))
+    if fail_if_absent:
+        for (absent,) in wanted.join(present.frame, declaration.id_column, "left_anti").take(1):
+            raise LookupError(f"No record with id {absent} in collection {name}")
+    return _delete_present(change, name, present)
+
+
 def delete_matching(store: Store, name: str, *filters: Filter) -> int:
     """Delete the records that pass all filters and return their number. If none do, nothing is written."""
     change = store.change()
     declaration = change.declaration(name)
-    ids = pin(filter_records(change.records(name), declaration, *filters).select(declaration.id_column))
+    matching = filter_records(change.records(name), declaration, *filters)
+    return _delete_present(change, name, pin(matching.select(declaration.id_column)))
+
+
+def _delete_present(change: Change, name: str, ids: Pinned) -> int:
     if ids.rows:
         change.delete(name, ids.for_join())
         change.commit()

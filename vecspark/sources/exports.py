@@ -10,6 +10,7 @@ An export of a collection writes under ``<folder>/<name>/``:
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,8 @@ from vecspark.plans.shared import concurrently
 from vecspark.schema import Declaration, Field, names
 from vecspark.sources import files
 
+_log = logging.getLogger(__name__)
+
 NAMED_VECTORS = "array<struct<name:string,elements:array<float>>>"
 TYPED_PROPERTIES = "array<struct<name:string,data_type:string,text_value:string,number_value:double>>"
 
@@ -99,6 +102,7 @@ def _export(
 ) -> Export:
     spark, name = records.sparkSession, definition["name"]
     definition_file, target = f"{folder}/{name}/definition.json", f"{folder}/{name}/export-{uuid.uuid4().hex}"
+    _log.info("Exporting %s to %s", declaration.name, target)
     if not files.exists(spark, definition_file):
         files.create_json(spark, definition_file, definition)
 

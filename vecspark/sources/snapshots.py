@@ -7,6 +7,7 @@ each table; until it exists, readers see the version before. Nothing is overwrit
 from __future__ import annotations
 
 import copy
+import logging
 import uuid
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from vecspark.plans.shared import no_rows
 from vecspark.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class WriteId(NamedTuple):
     """Names a write so that it is applied once. A writer's batch numbers must grow."""
@@ -87,7 +90,8 @@ class Draft(Snapshot):
 
     def adopt(self, name: str, schema: T.StructType, *paths: str) -> None:
         """Make existing Parquet files the table without copying them; with no paths the table is empty."""
-        self.tables[name] = {"schema": schema.jsonValue(), "adopted": list(paths)}
+        adopted = [files.absolute(self.spark, path) for path in paths]
+        self.tables[name] = {"schema": schema.jsonValue(), "adopted": adopted}
 
     def publish(self, write_id: WriteId | None = None) -> Snapshot:
         """Show all changes at once. Raises FileExistsError if another writer has published in the meantime."""
@@ -95,6 +99,7 @@ class Draft(Snapshot):
             self.applied[write_id.writer] = write_id.batch
         content = {"tables": self.tables, "properties": self.properties, "applied": self.applied}
         files.create_json(self.spark, _version_file(self.path, self.version), content)
+        _log.info("Published version %d of %s", self.version, self.path)
         return Snapshot.at(self.spark, self.path, self.version)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:

@@ -68,7 +68,8 @@ class Store(_Contents):
     def register(self, *declarations: Declaration, exists_ok: bool = True) -> None:
         """Create the collections that are absent; see ``Change.register``."""
         change = self.change()
-        if [declaration for declaration in declarations if change.register(declaration, exists_ok)]:
+        created = [change.register(declaration, exists_ok) for declaration in declarations]
+        if any(created):
             change.commit()
 
     def save(self, path: str) -> None:
