@@ -4,7 +4,7 @@ from contextlib import contextmanager, nullcontext
 import pytest
 
 from vecspark.indexes import forest
-from vecspark.operators import counting, nearest, regions
+from vecspark.operators import cells, counting, nearest, outwards, region_join
 from vecspark.plans import buckets, shared, skew
 from vecspark.session import build_session
 
@@ -16,8 +16,8 @@ _LOWERED_LIMITS = [
     (skew, "TASK_ROWS", 5),
     (nearest, "MAX_SCAN_QUERIES", 0),
     (nearest, "MAX_NARROW_SLABS", 2),
-    (regions, "ROWS_PER_CELL", 12),
-    (regions, "WIDENING", 6),
+    (region_join, "ROWS_PER_CELL", 12),
+    (outwards, "WIDENING", 6),
     (counting, "MAX_DIRECT_QUERIES", 0),
     (forest, "TASK_POINTS", 40),
     (forest, "SHELF_POINTS", 30),
@@ -64,3 +64,12 @@ def large(spark):
 def either_size(spark, request):
     with as_if_large(spark) if request.param == "large" else nullcontext():
         yield
+
+
+@pytest.fixture
+def huge(spark):
+    """Also allow so few centres that joins need a second level of cells."""
+    with as_if_large(spark), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cells, "MAX_CENTRE_NUMBERS", 60)
+        patch.setattr(region_join, "MAX_CELL_EXCESS", 2)
+        yield

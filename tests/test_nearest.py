@@ -15,7 +15,7 @@ from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import Cells
 from vecspark.operators.counting import count_in_scope
 from vecspark.operators.nearest import approximate_nearest, nearest
-from vecspark.operators.regions import Regions
+from vecspark.operators.region_join import RegionJoin
 from vecspark.operators.scope import Bound, Scope
 from vecspark.operators.space import MEASURES, Space
 
@@ -144,9 +144,9 @@ def test_counts_equal_brute_force(scoped, either_size):
 def test_a_join_thins_out_copies_and_visits_few_cells(spark):
     vectors = clustered(30_000, 8)
     vectors[::3] = vectors[1]
-    regions, assigned = Regions.divide(Search(Space(8)), records_of(spark, vectors), k=3)
-    assert assigned.count() == 20_000 + 2
-    cells, points = regions.cells[0], vectors[:300].astype(float)
+    join = RegionJoin.divide(Search(Space(8)), records_of(spark, vectors), k=3)
+    assert join.records.count() == 20_000 + 2
+    cells, points = join.regions.cells[0], vectors[:300].astype(float)
     reach = nearest_rows(points, np.unique(vectors, axis=0).astype(float), 3)[1][:, -1]
     assert (cells.within_reach(points, reach) @ cells.sizes).mean() < 0.15 * cells.sizes.sum()
 
@@ -156,3 +156,22 @@ def test_approximate_lists_are_full_at_any_effort_and_exact_at_the_highest(spark
     frames = queries_of(spark, queries), records_of(spark, records)
     assert {len(ids) for ids in hit_lists(approximate_nearest(*frames, Space(6), 300, probe_cells=1)).values()} == {300}
     assert hit_lists(approximate_nearest(*frames, Space(6), 5, probe_cells=600)) == true_lists(queries, records, 5)
+
+
+class TestSecondLevelOfCells:
+    def test_it_splits_large_cells(self, spark, huge):
+        join = RegionJoin.divide(Search(Space(6)), records_of(spark, clustered(1500, 6)), k=3)
+        assert join.records.select("_cell", "_subcell").distinct().count() > 5 * join.regions.most_cells
+
+    def test_results_equal_brute_force(self, spark, huge):
+        queries, records = clustered(150, 6, seed=1), clustered(1500, 6)
+        records[::3] = queries[::3] = records[1]
+        records[5::50] = np.nan
+        frames = queries_of(spark, queries), records_of(spark, records)
+        results = nearest(*frames, Space(6, "cosine"), 4, keep_unusable=True)
+        assert hit_lists(results) == true_lists(queries, records, 4, cosine=True)
+        assert hit_lists(approximate_nearest(*frames, Space(6), 4, probe_cells=10)) == true_lists(queries, records, 4)
+
+    def test_filtered_results_equal_brute_force(self, scoped, huge):
+        vectors, frames, scope, allowed = scoped
+        assert hit_lists(nearest(*frames, Space(6), 5, scope)) == true_lists(*vectors, 5, allowed=allowed)

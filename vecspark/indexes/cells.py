@@ -16,6 +16,7 @@ from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import Cells, max_cells
 from vecspark.operators.kmeans import learn_centres
 from vecspark.operators.lookups import look_up
+from vecspark.operators.region_join import RegionJoin
 from vecspark.operators.regions import Regions
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
@@ -93,8 +94,8 @@ class CellIndex(StoredIndex):
             raise ValueError(f"The effort must lie between 0 and 1, got {effort}")
         search = Search(self.space, scope)
         queries, records = search.prepare(queries, self.records(), k)
-        regions = Regions.single(self.space, self.cells)
-        return search.ranked(regions.search_outwards(search, queries, records, first_cells=2, effort=effort), k)
+        join = RegionJoin(search, Regions.single(self.space, self.cells), records)
+        return search.ranked(join.search_outwards(queries, first_cells=2, effort=effort), k)
 
     def update(
         self, added: DataFrame | None = None, deleted_ids: DataFrame | None = None, write_id: WriteId | None = None

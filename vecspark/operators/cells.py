@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.matrices import as_sources, as_targets, nearest_rows, true_positions, with_margin
+from vecspark.functions.matrices import as_sources, as_targets, nearest_rows, row_blocks, true_positions, with_margin
 
 # The most numbers in a set of centres. Every executor holds the centres, and every table by cell is this small.
 MAX_CENTRE_NUMBERS = 1 << 21
 
+# Cells that only spread work are fitted to this many sampled points each.
+SAMPLE_PER_CELL = 16
+
 # Pairs of a point's row and the label of a cell.
 Visits = tuple[np.ndarray, np.ndarray]
 
@@ -103,3 +107,21 @@ class Cells:
         """The marked cells that are not known to be empty."""
         rows, places = true_positions(mask if self.sizes is None else mask & (self.sizes > 0))
         return rows, self.labels[places]
+
+
+# Picks the visits of points that have these bounds on their cost.
+Chooser = Callable[[Cells, np.ndarray, np.ndarray], Visits]
+
+
+def all_visits(
+    parts: Iterable[tuple[Cells, np.ndarray]], points: np.ndarray, bounds: np.ndarray, choose: Chooser
+) -> Visits:
+    """The visits of a batch, in row order, where each part of its rows has cells of its own."""
+    visits = [np.empty((2, 0), np.int64)]
+    for cells, members in parts:
+        for block in row_blocks(len(members), len(cells.labels)):
+            rows, labels = choose(cells, points[members[block]], bounds[members[block]])
+            visits.append((members[block][rows], labels))
+    rows, labels = np.hstack(visits)
+    order = np.argsort(rows, kind="stable")
+    return rows[order], labels[order]

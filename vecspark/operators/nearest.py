@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.lookups import look_up
-from vecspark.operators.regions import Regions
+from vecspark.operators.region_join import RegionJoin
 from vecspark.operators.scope import Scope
 from vecspark.operators.slabs import Slabs
 from vecspark.operators.space import Space
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT
-from vecspark.plans.shared import checkpoint, pin, union_all
+from vecspark.plans.shared import checkpoint, pin
 from vecspark.plans.skew import join_null_safe
 from vecspark.schema import Declaration
 
@@ -88,21 +88,19 @@ def exact_hits(search: Search, queries: DataFrame, records: DataFrame, k: int |
         asked_for = pin(measured.frame.select(*group).distinct())
         if asked_for.is_small:
             records = join_null_safe(records, asked_for.for_join(), group, "left_semi")
-    regions, assigned = Regions.divide(search, records, measured.metrics["largest_k"])
-    queries, found = measured.frame, []
-    if search.scope.bounds and regions.most_cells > MAX_NARROW_SLABS:
-        queries, narrow_hits = _search_narrow_ranges(search, regions, queries, assigned)
-        found.append(narrow_hits)
-    return union_all([*found, regions.search_outwards(search, queries, assigned, thinned=True)])
+    join = RegionJoin.divide(search, records, measured.metrics["largest_k"])
+    if not search.scope.bounds or join.regions.most_cells <= MAX_NARROW_SLABS:
+        return join.search_outwards(measured.frame)
+    others, narrow_hits = _search_narrow_ranges(join, measured.frame)
+    return narrow_hits.unionByName(join.search_outwards(others))
 
 
-def _search_narrow_ranges(
-    search: Search, regions: Regions, queries: DataFrame, records: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _search_narrow_ranges(join: RegionJoin, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answer by slabs of a bounded field the queries for which that is cheaper; return the others, and the hits.
 
     Under a narrow range, or when all matches are wanted, nearness rules out hardly any cell.
     """
+    search, regions, records = join.search, join.regions, join.records
     slabs = Slabs.sampled(records, ["record_id"], records.count(), search.scope, regions.most_cells)
     affordable = F.least(regions.cells_in_group() - 1, F.when(F.col("k") <= MAX_WINDOW_LIMIT, MAX_NARROW_SLABS))
     runs = queries.withColumn("_run", slabs.narrowest_run())
@@ -122,9 +120,8 @@ def approximate_nearest(
     """
     search = Search(space)
     queries, records = search.prepare(queries, records.where(space.usable("vector")), k)
-    regions, assigned = Regions.divide(search, search.needed(records), k, seed)
-    visits = regions.nearest_visits(queries, probe_cells, min_records=k)
-    return search.ranked(search.in_buckets(visits, assigned, regions.cell_column, thinned=True), k)
+    join = RegionJoin.divide(search, search.needed(records), k, seed)
+    return search.ranked(join.search_cells(join.regions.nearest_visits(queries, probe_cells, min_records=k)), k)
 
 
 def rescore(

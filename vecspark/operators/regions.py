@@ -1,9 +1,7 @@
-"""Tables partitioned by region of space, and searches that move outwards from a query's own cell."""
+"""Cells as columns: the cell of each record, and the cells that each query visits."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,84 +9,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.matrices import equal_runs, nearest_rows, ragged_lists, row_blocks
+from vecspark.functions.matrices import equal_runs, nearest_rows, ragged_lists
 from vecspark.functions.vectors import INFINITY
-from vecspark.operators.bucket_search import Search
-from vecspark.operators.cells import Cells, Visits, max_cells
-from vecspark.operators.kmeans import fit_sample
+from vecspark.operators.cells import Cells, Chooser, Visits, all_visits
 from vecspark.operators.space import Space
-from vecspark.plans.bounded import training_sample
-from vecspark.plans.buckets import buckets_per_tile, is_among
-from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
-from vecspark.plans.shared import checkpoint, union_all
-
-ROWS_PER_CELL = 1024
-
-# A query that still lacks hits looks at this many times more cells in the next pass.
-WIDENING = 64
-
-_SAMPLE_PER_CELL = 16
-_MAX_SAMPLED_COPIES = 4
-
-
-def cell_count(rows: int, dim: int) -> int:
-    """The number of cells for a join: ``ROWS_PER_CELL`` each, until finding a cell costs more than searching it."""
-    balanced = np.clip(rows / ROWS_PER_CELL, math.sqrt(rows) / 4, math.sqrt(rows) * 4)
-    return int(np.clip(balanced, 1, max_cells(dim)))
 
 
 @dataclass(frozen=True)
 class Regions:
     """Cells for each large group of records, keyed by the hash of the ``group`` columns.
 
-    A group without an entry is small and forms the single cell 0. Without group columns there is one entry.
-    ``prefix`` goes before the names of the columns that are added to tables. ``block_cells`` consecutive cells
-    together fill about one tile.
+    A group without an entry is small and forms the single cell 0. Without group columns the key is 0.
+    ``prefix`` goes before the names of the columns that are added to tables.
     """
 
     space: Space
     cells: dict[int, Cells]
     group: tuple[str, ...] = ()
     prefix: str = ""
-    block_cells: int = 1
 
     @classmethod
     def single(cls, space: Space, cells: Cells) -> Regions:
         return cls(space, {0: cells})
 
-    @classmethod
-    def divide(
-        cls, search: Search, records: DataFrame, k: int, seed: int = 0, prefix: str = "_"
-    ) -> tuple[Regions, DataFrame]:
-        """Regions for one join, and the checkpointed records with their cells, thinned of spare copies.
-
-        The cells are fitted to a bounded sample, in which each group earns its share of them. Any large set of
-        copies shows up in the sample too, so only the cells that hold one are shuffled to thin it out.
-        """
-        space, group = search.space, search.scope.same
-        usable = records.where(space.usable("vector")).select("record_id", "vector", _group_key(group).alias("key"))
-        rows = usable.count()
-        count = cell_count(rows, space.dim)
-        sample = training_sample(usable, ["record_id", "key"], rows, _SAMPLE_PER_CELL * count, seed)
-        points, cells, crowded = space.points(sample["vector"]), {}, []
-        for key, members in equal_runs(sample["key"].to_numpy()):
-            if len(members) >= 2 * _SAMPLE_PER_CELL:
-                cells[key] = Cells.around(fit_sample(points[members], len(members) // _SAMPLE_PER_CELL))
-                distinct, copies = np.unique(points[members], axis=0, return_counts=True)
-                crowded += nearest_rows(distinct[copies > _MAX_SAMPLED_COPIES], cells[key].centres)[0].ravel().tolist()
-
-        regions = cls(space, cells, group, prefix, buckets_per_tile(rows // count))
-        added = [regions.cell_column, regions.distance_column]
-        # Records without a point can go anywhere: a query that needs them has no bound and visits every cell.
-        assigned = checkpoint(regions.assign(records).fillna(0, added))
-        if crowded:
-            has_copies = is_among(regions.cell_column, pa.array(crowded))
-            thinned = checkpoint(search.without_spare_copies(assigned.where(has_copies), k))
-            assigned = assigned.where(~has_copies).unionByName(thinned)
-        if not group:
-            regions = replace(regions, cells={0: cells.get(0, _one_cell(space)).measured(assigned, *added)})
-        return regions, assigned
-
     @property
     def cell_column(self) -> str:
         return f"{self.prefix}cell"
@@ -101,6 +44,9 @@ class Regions:
     def most_cells(self) -> int:
         return max([len(cells.labels) for cells in self.cells.values()], default=1)
 
+    def group_key(self) -> Column:
+        return (F.xxhash64(*self.group) if self.group else F.lit(0).cast("long")).alias("group_key")
+
     def assign(self, records: DataFrame) -> DataFrame:
         """Add each record's cell and its distance to the centre; both null if it has no point or no cell."""
 
@@ -115,10 +61,17 @@ class Regions:
             fields = [pa.array(values, mask=np.isnan(distances)) for values in (labels, distances)]
             return pa.StructArray.from_arrays(fields, ["cell", "distance"])
 
-        placed = records.withColumn("_place", place(_group_key(self.group), "vector"))
+        placed = records.withColumn("_place", place(self.group_key(), "vector"))
         columns = {self.cell_column: F.col("_place.cell"), self.distance_column: F.col("_place.distance")}
         return placed.withColumns(columns).drop("_place")
 
+    def measured(self, assigned: DataFrame) -> Regions:
+        """These regions with their cells' sizes and radii. Groups, which can be countless, are not measured."""
+        if self.group:
+            return self
+        cells = self.cells.get(0, self._one_cell())
+        return replace(self, cells={0: cells.measured(assigned, self.cell_column, self.distance_column)})
+
     def cells_in_group(self) -> Column:
         """The number of cells that a row's group is divided into."""
 
@@ -129,7 +82,7 @@ class Regions:
                 counts[rows] = len(cells.labels)
             return pa.array(counts)
 
-        return count_cells(_group_key(self.group))
+        return count_cells(self.group_key())
 
     def nearest_cells(self, vector: str, count: int, min_records: int = 0) -> Column:
         """The non-empty ones among a vector's nearest cells; see ``Cells.nearest``."""
@@ -145,62 +98,18 @@ class Regions:
         """One row for each query and each of its ``nearest_cells``."""
         return queries.withColumn(self.cell_column, F.explode(self.nearest_cells("query_vector", count, min_records)))
 
-    def search_outwards(
-        self,
-        search: Search,
-        queries: DataFrame,
-        records: DataFrame,
-        first_cells: int = 1,
-        effort: float = 1.0,
-        thinned: bool = False,
-    ) -> DataFrame:
-        """Unranked hits of prepared queries among assigned records; exact at an ``effort`` of 1.
-
-        A query first visits its nearest cells. Once it has k hits, their worst cost bounds the answer, and one
-        more pass visits the other cells that lie within ``effort`` times that distance. A query with fewer
-        hits, as under a narrow filter, widens its search until it has them or has seen every cell.
-        """
-        found: list[DataFrame] = []
-        seen, horizon = 0, first_cells
-        while True:
-            visits, visited = self._next_visits(queries, records, seen, horizon, effort)
-            hits = search.in_buckets(visits, visited, self.cell_column, thinned)
-            queries = queries.where(F.col("bound") == INFINITY)
-            if horizon >= self.most_cells or (seen and queries.isEmpty()):
-                return union_all([*found, hits])
-            found.append(checkpoint(hits))
-            queries = checkpoint(_with_bounds(queries, union_all(found)))
-            seen, horizon = horizon, horizon * WIDENING
-
-    def _next_visits(
-        self, queries: DataFrame, records: DataFrame, seen: int, horizon: int, effort: float
-    ) -> tuple[DataFrame, DataFrame]:
-        """The queries once per cell or block that they visit next, and the records under the same labels."""
-        block_cells, label = self.block_cells if seen else 1, self.cell_column
-
-        def choose(cells: Cells, points: np.ndarray, bounds: np.ndarray) -> Visits:
-            reach = self.space.reach(bounds) * np.where(np.isfinite(bounds), effort, 1)
-            return cells.next_visits(points, reach, seen, horizon, block_cells)
-
-        if block_cells > 1:
-            records = records.withColumn(label, F.expr(f"explode(array({label}, -1 - {label} div {block_cells}))"))
-        return queries.withColumn(label, F.explode(self._chosen_cells(choose, "query_vector", F.col("bound")))), records
-
-    def _chosen_cells(self, choose: Callable[..., Visits], vector: str, bound: Column) -> Column:
-        """The labels that ``choose(cells, points, bounds)`` gives for each row."""
+    def visits(self, queries: DataFrame, choose: Chooser) -> DataFrame:
+        """One row for each query and each label that ``choose`` gives it."""
+        labels = self._chosen_cells(choose, "query_vector", F.col("bound"))
+        return queries.withColumn(self.cell_column, F.explode(labels))
 
+    def _chosen_cells(self, choose: Chooser, vector: str, bound: Column) -> Column:
         @F.arrow_udf("array<long>")
         def cells_to_visit(keys: pa.Array, vectors: pa.Array, bounds: pa.Array) -> pa.Array:
-            points, bounds = self.space.points(vectors), bounds.to_numpy()
-            visits = [np.empty((2, 0), np.int64)]
-            for cells, members in self._split(keys):
-                for block in row_blocks(len(members), len(cells.labels)):
-                    rows, labels = choose(cells, points[members[block]], bounds[members[block]])
-                    visits.append((members[block][rows], labels))
-            rows, labels = np.hstack(visits)
-            return ragged_lists(np.bincount(rows, minlength=len(points)), labels[np.argsort(rows, kind="stable")])
+            rows, labels = all_visits(self._split(keys), self.space.points(vectors), bounds.to_numpy(), choose)
+            return ragged_lists(np.bincount(rows, minlength=len(keys)), labels)
 
-        return cells_to_visit(_group_key(self.group), vector, bound)
+        return cells_to_visit(self.group_key(), vector, bound)
 
     def _split(self, keys: pa.Array) -> list[tuple[Cells, np.ndarray]]:
         """The rows of a batch by the cells that apply to them, with all small groups taken together."""
@@ -208,21 +117,8 @@ class Regions:
         is_large = np.isin(keys, list(self.cells))
         large = np.flatnonzero(is_large)
         parts = [(self.cells[key], large[rows]) for key, rows in equal_runs(keys[large])]
-        parts.append((_one_cell(self.space), np.flatnonzero(~is_large)))
+        parts.append((self._one_cell(), np.flatnonzero(~is_large)))
         return [(cells, rows) for cells, rows in parts if len(rows) and len(cells.labels)]
 
-
-def _one_cell(space: Space) -> Cells:
-    return Cells.around(np.zeros((1, space.dim)))
-
-
-def _group_key(group: tuple[str, ...]) -> Column:
-    return F.xxhash64(*group) if group else F.lit(0).cast("long")
-
-
-def _with_bounds(queries: DataFrame, hits: DataFrame) -> DataFrame:
-    """Set each query's bound to the cost of its k-th hit so far, if it has one."""
-    best = first_per_group(hits.where(F.col("k") <= MAX_WINDOW_LIMIT), ["query_id"], ["cost"], MAX_WINDOW_LIMIT)
-    bounds = best.where(F.col("rank") == F.col("k")).select("query_id", F.col("cost").alias("_kth_cost"))
-    bounded = queries.join(bounds, "query_id", "left")
-    return bounded.withColumn("bound", F.coalesce("_kth_cost", "bound")).drop("_kth_cost")
+    def _one_cell(self) -> Cells:
+        return Cells.around(np.zeros((1, self.space.dim)))
