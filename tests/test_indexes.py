@@ -140,6 +140,11 @@ class TestGraph:
         assert edge_recall(graph, {key: vectors[key] for key in range(20, 240)}, 5) > 0.95
         assert edge_recall(graph.remove(spark.range(237)), {key: vectors[key] for key in range(237, 240)}, 5) == 1
 
+    @pytest.mark.parametrize("kept", [1100, 700, 120])
+    def test_a_repair_keeps_the_recall_however_much_is_deleted(self, spark, records, tmp_path, kept):
+        repaired = NeighbourGraph.build(records, SPACE, str(tmp_path)).remove(spark.range(kept, len(VECTORS)))
+        assert edge_recall(repaired, dict(enumerate(VECTORS[:kept].tolist())), 10) >= 0.9
+
     def test_the_layout_does_not_change_the_graph(self, records, tmp_path):
         graphs = [NeighbourGraph.build(frame, SPACE, str(tmp_path)) for frame in (records, records.repartition(3))]
         assert rows(graphs[0].edges()) == rows(graphs[1].edges())
@@ -177,3 +182,9 @@ def test_a_reopened_codec_encodes_alike_and_a_full_shortlist_is_exact(spark, rec
     assert column(index.codes(), "code", "record_id") == index.codec.encode(VECTORS.astype(float)).to_pylist()
     rescored = index.search(queries, 3, records, shortlist=1200)
     assert hit_lists(rescored) == hit_lists(nearest(queries, records, SPACE, 3))
+
+
+def test_clipped_byte_codes_are_not_spoiled_by_an_outlier(spark, queries, tmp_path):
+    records = records_of(spark, [*VECTORS, [1e20] * 8])
+    index = CodeIndex.build(records, SPACE, str(tmp_path), ByteCodec.train(records, SPACE, clip=0.002))
+    assert hit_lists(index.search(queries, 3, records, shortlist=20)) == hit_lists(nearest(queries, records, SPACE, 3))

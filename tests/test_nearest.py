@@ -83,6 +83,12 @@ def test_equals_brute_force_where_nothing_can_be_ruled_out(spark, large):
     assert hit_lists(results) == true_lists(queries, records, 4)
 
 
+def test_very_long_lists_equal_brute_force(spark, either_size):
+    queries, records = clustered(5, 6, seed=1), clustered(6000, 6)
+    results = nearest(queries_of(spark, queries), records_of(spark, records), Space(6), 1001)
+    assert hit_lists(results) == true_lists(queries, records, 1001)
+
+
 def test_neighbours_on_a_line_are_the_adjacent_points(spark, either_size):
     line = np.repeat(np.arange(1.0, 61)[:, None], 100, axis=1)
     lists = hit_lists(nearest(queries_of(spark, line), records_of(spark, line), Space(100), 2, exclude_self=True))

@@ -97,9 +97,9 @@ def test_wrong_lengths_are_reported_or_raised(items):
 def test_fetching(items):
     assert column(fetch(items, "item_id", [7, 2, 7, 100]), "item_id") == [2, 7]
     assert fetch_one(items, "item_id", 2).label == "a"
-    with pytest.raises(LookupError, match="No record found with id 100"):
+    with pytest.raises(LookupError, match="id 100, found none"):
         fetch_one(items, "item_id", 100)
-    with pytest.raises(LookupError, match="Multiple records found with id 2"):
+    with pytest.raises(LookupError, match="id 2, found several"):
         fetch_one(items.union(items), "item_id", 2)
 
 

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -147,6 +148,19 @@ def test_loading_replaces_everything_and_restores_the_counters(spark, store, tmp
         other.load(str(tmp_path / "nothing"))
 
 
+def test_saving_again_copies_only_new_records_and_the_folder_stands_alone(spark, store, tmp_path):
+    saved = Store(spark, str(tmp_path / "a save"))
+    store.save(saved.path)
+    first_files = set(saved.records("Item").inputFiles())
+    store.load(saved.path)
+    writes.insert_records(store, ITEM, item_calls(spark, (1, "c", 1, PLACE)))
+    store.save(saved.path)
+    assert first_files < set(saved.records("Item").inputFiles())
+    elsewhere = Store(spark, str(shutil.copytree(saved.path, tmp_path / "elsewhere")))
+    assert item_ids(elsewhere) == [1, 2, 3, 4]
+    assert all("/elsewhere/" in path for path in elsewhere.records("Item").inputFiles())
+
+
 def test_a_save_that_stops_leaves_the_previous_one_loadable(spark, store, tmp_path, monkeypatch):
     store.save(str(tmp_path / "save"))
     writes.delete_matching(store, "Item")

@@ -123,11 +123,13 @@ class ByteCodec(Codec):
     high: np.ndarray
 
     @classmethod
-    def train(cls, records: DataFrame, space: Space) -> ByteCodec:
+    def train(cls, records: DataFrame, space: Space, clip: float = 0.0) -> ByteCodec:
+        """Learn the ranges. Leaving out the share ``clip`` at either end keeps outliers from coarsening all codes."""
         point = normalize(F.col("vector")) if space.ignores_length else F.col("vector")
         elements = indexable(records, space).select(F.posexplode(point).alias("position", "element"))
+        ends = F.percentile_approx("element", [clip, 1 - clip]) if clip else F.array(F.min("element"), F.max("element"))
         low, high = np.zeros((2, space.dim))
-        for position, *extremes in elements.groupBy("position").agg(F.min("element"), F.max("element")).collect():
+        for position, extremes in elements.groupBy("position").agg(ends).collect():
             low[position], high[position] = extremes
         return cls(low, high)
 

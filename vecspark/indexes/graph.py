@@ -37,28 +37,33 @@ class NeighbourGraph(StoredIndex):
         )
 
     def add(self, records: DataFrame) -> NeighbourGraph:
-        """Publish a version with records of new ids. They get exact lists, and descent links the old nodes back."""
+        """Publish a version with records of new ids.
+
+        They get exact lists. One pass offers them to their neighbours, and a second to the nodes that list those.
+        """
         stored = self.snapshot.read("edges")
         added = checkpoint(indexable(records, self.space).withColumn("cell", F.lit(0).cast("long")))
         listed = self._with_exact_lists(added, stored.drop("neighbours").unionByName(added))
         new = listed.withColumns({"open": F.lit(False), "fresh": F.col("neighbours.record_id")})
         old = stored.withColumns({"open": ~self._descent.all_copies(), "fresh": no_ids()})
-        return self._publish_full(self._descent.settle(pin(old.unionByName(new).withColumn("searched", no_ids()))))
+        nodes = pin(old.unionByName(new).withColumn("searched", no_ids()))
+        return self._publish_full(self._descent.one_pass(self._descent.one_pass(nodes)))
 
     def remove(self, ids: DataFrame) -> NeighbourGraph:
         """Publish a version without these records.
 
         Lists that lose neighbours are refilled from the stored lists of their old neighbours, deleted ones included.
+        Those that lose more than half have too few leads for that, and are searched anew.
         """
         descent, stored = self._descent, self.snapshot.read("edges")
         gone = pin(ids.toDF("record_id").distinct().withColumn("gone", F.lit(True)))
         marked = stored.join(gone.for_join(), "record_id", "left").join(_lost_ids(stored, gone), "record_id", "left")
-        damaged = F.col("gone").isNull() & F.col("lost").isNotNull()
-        state = {"open": damaged & ~descent.all_copies(), "fresh": F.col("neighbours.record_id"), "searched": no_ids()}
+        mendable = F.col("gone").isNull() & F.coalesce(2 * F.array_size("lost") <= descent.degree, F.lit(False))
+        state = {"open": mendable & ~descent.all_copies(), "fresh": F.col("neighbours.record_id"), "searched": no_ids()}
         before = pin(marked.withColumns(state))
         kept = F.filter("neighbours", lambda edge: ~F.array_contains(F.coalesce("lost", no_ids()), edge.record_id))
         survivors = before.frame.where("gone IS NULL").withColumn("neighbours", kept).drop("gone", "lost")
-        return self._publish_full(descent.settle(before, start_from=survivors))
+        return self._publish_full(descent.one_pass(before, improving=survivors))
 
     @property
     def _descent(self) -> Descent:

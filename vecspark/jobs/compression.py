@@ -78,7 +78,7 @@ def byte_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 100) ->
     """Each probe's ten nearest persons, shortlisted by codes of one byte per element."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING
     records = tables.records(searched)
-    index = _stored_codes(tables, searched, ByteCodec.train(records, searched.space))
+    index = _stored_codes(tables, searched, ByteCodec.train(records, searched.space, clip=0.002))
     hits = index.search(tables.probes(searched), 10, records, shortlist)
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "rank", "score AS distance")
 

@@ -52,7 +52,7 @@ def fetch_one(records: DataFrame, id_column: str, record_id: int | str) -> Row:
     """The one record with this id; a LookupError names the id if there is none or there are several."""
     found = records.where(F.col(id_column) == record_id).take(2)
     if len(found) != 1:
-        raise LookupError(f"{'Multiple records' if found else 'No record'} found with id {record_id}")
+        raise LookupError(f"Expected one record with id {record_id}, found {'several' if found else 'none'}")
     return found[0]
 
 

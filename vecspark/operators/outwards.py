@@ -57,8 +57,10 @@ def also_by_block(records: DataFrame, cell: str, block_cells: int) -> DataFrame:
 
 
 def _with_bounds(queries: DataFrame, hits: DataFrame) -> DataFrame:
-    """Set each query's bound to the cost of its k-th hit so far, if it has one."""
-    best = first_per_group(hits.where(F.col("k") <= MAX_WINDOW_LIMIT), ["query_id"], ["cost"], MAX_WINDOW_LIMIT)
-    bounds = best.where(F.col("rank") == F.col("k")).select("query_id", F.col("cost").alias("_kth_cost"))
+    """Bound each query that has k hits so far by its k-th cost or, if k is too large to sort for, by its worst."""
+    is_small = F.col("k") <= MAX_WINDOW_LIMIT
+    kth = first_per_group(hits.where(is_small), ["query_id"], ["cost"], MAX_WINDOW_LIMIT).where("rank = k")
+    worst = hits.where(~is_small).groupBy("query_id", "k").agg(F.count("*").alias("found"), F.max("cost").alias("cost"))
+    bounds = union_all([kth, worst.where("found >= k")]).selectExpr("query_id", "cost AS _new_bound")
     bounded = queries.join(bounds, "query_id", "left")
-    return bounded.withColumn("bound", F.coalesce("_kth_cost", "bound")).drop("_kth_cost")
+    return bounded.withColumn("bound", F.coalesce("_new_bound", "bound")).drop("_new_bound")

@@ -38,9 +38,9 @@ def first_inserted(records: DataFrame, declaration: Declaration, limit: int) ->
 
     The id column alone gives the last id wanted, with which the scan of the other columns skips later files.
     """
-    ids = [declaration.id_column]
-    (last_id,) = first_rows(records.select(ids), ids, limit).agg(F.max(*ids)).first()
-    return first_rows(records.where(F.col(*ids) <= F.lit(last_id)), ids, limit)
+    record_id = F.col(declaration.id_column)
+    (last_id,) = first_rows(records.select(record_id), [record_id], limit).agg(F.max(record_id)).first()
+    return first_rows(records.where(record_id <= F.lit(last_id)), [record_id], limit)
 
 
 def most_similar(

@@ -12,6 +12,7 @@ from vecspark.functions.predicates import first_reason
 from vecspark.functions.vectors import dimension, is_finite
 from vecspark.schema import Declaration, Field, names
 
+# How a wrong length is reported: the declared length, then the actual one.
 _LENGTH_MESSAGE = "Expected vector of length %d, got %d"
 
 

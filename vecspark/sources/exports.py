@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,14 +109,21 @@ def _export(
         rows.write.save(f"{target}/{part}", file_format)
         return spark.read.load(f"{target}/{part}", file_format, rows.schema)
 
-    record_id, accepted = F.col(declaration.id_column), records.where(fault.isNull())
+    record_id = F.col(declaration.id_column)
     point_id = fresh_uuid(record_id).alias("point_id")
-    writes = [
-        partial(write, "rows", accepted.select(point_id, *[c.alias(n) for n, c in columns.items()]), row_format),
-        partial(write, "ids", accepted.select(record_id.alias("record_id"), point_id)),
-        partial(write, "rejected", records.withColumn("_reason", fault).where("_reason IS NOT NULL")),
-    ]
-    return Export(name, files.read_json(spark, definition_file), *concurrently(spark, writes))
+
+    def write_rows() -> DataFrame:
+        shaped = [column.alias(column_name) for column_name, column in columns.items()]
+        return write("rows", records.where(fault.isNull()).select(point_id, *shaped), row_format)
+
+    def write_ids_and_rejected() -> tuple[DataFrame, DataFrame]:
+        """The ids are those that were not rejected, which spares one more reading of the vectors."""
+        rejected = write("rejected", records.withColumn("_reason", fault).where("_reason IS NOT NULL"))
+        accepted = records.select(record_id).join(rejected, declaration.id_column, "left_anti")
+        return write("ids", accepted.select(record_id.alias("record_id"), point_id)), rejected
+
+    rows, (ids, rejected) = concurrently(spark, [write_rows, write_ids_and_rejected])
+    return Export(name, files.read_json(spark, definition_file), rows, ids, rejected)
 
 
 def _vector_definition(field: Field, metric: str) -> dict:

@@ -6,9 +6,9 @@ each table; until it exists, readers see the version before. Nothing is overwrit
 
 from __future__ import annotations
 
-import copy
 import logging
 import uuid
+from copy import deepcopy
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -61,10 +61,13 @@ class Snapshot:
         table = self.tables.get(name, {})
         return [*table.get("adopted", []), *(f"{self.path}/{part}" for part in table.get("parts", []))]
 
-    def read(self, name: str) -> DataFrame:
+    def schema(self, name: str) -> T.StructType:
         if name not in self.tables:
             raise LookupError(f"There is no table {name} in {self.path}")
-        schema = T.StructType.fromJson(self.tables[name]["schema"])
+        return T.StructType.fromJson(self.tables[name]["schema"])
+
+    def read(self, name: str) -> DataFrame:
+        schema = self.schema(name)
         if not self.parts(name):
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
@@ -73,7 +76,7 @@ class Snapshot:
         return reader.parquet(*self.parts(name)).select(*schema.names)
 
     def draft(self) -> Draft:
-        contents = copy.deepcopy([self.tables, self.properties, self.applied])
+        contents = deepcopy([self.tables, self.properties, self.applied])
         return Draft(self.spark, self.path, self.version + 1, *contents)
 
 
@@ -93,6 +96,15 @@ class Draft(Snapshot):
         adopted = [files.absolute(self.spark, path) for path in paths]
         self.tables[name] = {"schema": schema.jsonValue(), "adopted": adopted}
 
+    def copy(self, name: str, source: Snapshot) -> None:
+        """Make an unpartitioned table equal to another folder's. Parts that lie in this folder are not copied."""
+        root, schema = files.absolute(self.spark, self.path) + "/", source.schema(name)
+        parts = [files.absolute(self.spark, part) for part in source.parts(name)]
+        here = [part.removeprefix(root) for part in parts if part.startswith(root)]
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": here}
+        if elsewhere := [part for part in parts if not part.startswith(root)]:
+            self.append(name, self.spark.read.schema(schema).parquet(*elsewhere))
+
     def publish(self, write_id: WriteId | None = None) -> Snapshot:
         """Show all changes at once. Raises FileExistsError if another writer has published in the meantime."""
         if write_id is not None:

@@ -73,12 +73,13 @@ class Store(_Contents):
             change.commit()
 
     def save(self, path: str) -> None:
-        """Copy the database into another folder. An earlier save there stays loadable until this one is whole."""
+        """Copy the database into another folder. An earlier save there stays loadable until this one is whole.
+
+        Of a database that was loaded from that folder, only what has been written since is copied.
+        """
         source, target = self.snapshot, Snapshot.latest(self.spark, path).draft()
         target.tables, target.properties, target.applied = {}, source.properties, source.applied
-        tables = {_records_table(name): _live_records(source, name) for name in source.properties}
-        tables |= {name: source.read(name) for name in source.tables if name.startswith("side/")}
-        concurrently(self.spark, [partial(target.replace, name, rows) for name, rows in tables.items()])
+        concurrently(self.spark, [partial(target.copy, name, source) for name in source.tables])
         target.publish()
 
     def load(self, path: str) -> None:
@@ -87,8 +88,8 @@ class Store(_Contents):
         if saved.version == 0:
             raise FileNotFoundError(f"No database was saved in {path}")
         target.tables, target.properties, target.applied = {}, saved.properties, saved.applied
-        for name, table in saved.tables.items():
-            target.adopt(name, T.StructType.fromJson(table["schema"]), *saved.parts(name))
+        for name in saved.tables:
+            target.adopt(name, saved.schema(name), *saved.parts(name))
         target.publish()
 
 
