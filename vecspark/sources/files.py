@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,15 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(pending, location):
         raise FileExistsError(f"{path} was written by someone else in the meantime")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name under ``parent``, and remove that folder afterwards."""
+    path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
