@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,14 +57,18 @@ class ToxicityModel:
             _describe_sample, "ticket long, labels array<double>, dense array<double>, words array<long>"
         )
 
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fit(batches: Iterable[pa.RecordBatch]) -> Chain:
             tickets, sample_labels, examples = _read_sample(batches, len(categories), max_sample_words)
-            chain = Chain.fit(examples, sample_labels, tickets % folds, max_model_words)
-            yield pa.record_batch({"chain": [cloudpickle.dumps(chain)]})
+            return Chain.fit(examples, sample_labels, tickets % folds, max_model_words)
 
+        def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"chain": [cloudpickle.dumps(fit(batches))]})
+
+        sample = described.repartition(1).sortWithinPartitions("ticket")
         with scratch(docs.sparkSession):
-            (fitted,) = described.repartition(1).sortWithinPartitions("ticket").mapInArrow(fit, "chain binary").collect()
-        return cls(list(categories), cloudpickle.loads(fitted["chain"]))
+            fitted = sample.mapInArrow(fit_in_task, "chain binary").collect()
+        # Spark starts no task for an empty sample.
+        return cls(list(categories), cloudpickle.loads(fitted[0]["chain"]) if fitted else fit([]))
 
     def flag(self, docs: DataFrame, rejected_for: Sequence[str] | None = None) -> DataFrame:
         """Add ``probabilities`` by category, the highest of those in ``rejected_for`` as ``toxicity``, and ``toxic``.
@@ -109,10 +113,10 @@ def _describe_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         described = describe(chunk["text"])
         borders = offsets_of(np.bincount(described.rows, minlength=chunk.num_rows)).astype(np.int32)
         words = pa.ListArray.from_arrays(borders, described.words)
-        yield chunk.drop_columns("text").append_column("dense", _rows_as_lists(described.dense)).append_column("words", words)
+        yield chunk.set_column(2, "dense", _rows_as_lists(described.dense)).append_column("words", words)
 
 
-def _read_sample(batches: Iterator[pa.RecordBatch], width: int, max_words: int) -> tuple:
+def _read_sample(batches: Iterable[pa.RecordBatch], width: int, max_words: int) -> tuple:
     """The tickets, labels and examples of the first rows that together have at most ``max_words`` words."""
     whole, real = np.zeros(0, np.int64), np.zeros(0)
     parts, room = [(whole, whole, real, real, whole)], max_words
