@@ -9,10 +9,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # A task works on about this many bytes of text at a time, or on one longer text. Its memory is a multiple of that.
 CHUNK_BYTES = 2 << 20
 
+BATCH_BYTES = 8 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, keep Spark from sending ten thousand long texts in one batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries, end to end and without a copy, and the offsets that divide them."""

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecspark.llm.batches import limit_batch_bytes
 from vecspark.llm.documents import whole_text
 from vecspark.llm.hash_arrays import Lookup, Work, with_lookups
 from vecspark.llm.ngram_counts import Layout, count_ngrams, count_words
@@ -121,4 +122,5 @@ class LanguageModel:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

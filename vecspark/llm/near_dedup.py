@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.llm.batches import offsets_of, text_chunks
+from vecspark.llm.batches import limit_batch_bytes, offsets_of, text_chunks
 from vecspark.llm.components import connected_components
 from vecspark.llm.documents import ROW_FIELD, keep_one_per_group, keyed_texts
 from vecspark.llm.minhash import TensoredBanding, shingle_sets
@@ -50,6 +50,7 @@ def mark_near_copies(
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1 or shingle_words < 1:
         raise ValueError("Expected a threshold in (0, 1], a miss rate in (0, 1) and shingles of at least one word")
+    limit_batch_bytes(docs.sparkSession)
     texts = keyed_texts(docs)
     with scratch(docs.sparkSession) as space:
         signed = space.write(_signatures(texts, TensoredBanding.tuned(threshold, miss_rate), shingle_words))

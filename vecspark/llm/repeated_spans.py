@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecspark.llm.anchors import Anchoring, Segments
-from vecspark.llm.batches import byte_view, offsets_of, ranges, run_offsets, slices_within, text_chunks
+from vecspark.llm.batches import byte_view, limit_batch_bytes, offsets_of, ranges, run_offsets, slices_within, text_chunks
 from vecspark.llm.documents import ROW_FIELD, annotate, keyed_texts, let, whole_text
 from vecspark.llm.suffix_sort import suffix_ranks
 from vecspark.plans.groups import Groups
@@ -50,6 +50,7 @@ def mark_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError(f"A repeat needs at least one byte, got {min_bytes}")
+    limit_batch_bytes(docs.sparkSession)
     with scratch(docs.sparkSession) as space:
         spans = pin(_maximal_runs(_covered_stretches(space, docs, min_bytes)))
     gaps = let(whole_text().cast("binary"), _between_spans)

@@ -20,10 +20,10 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from vecspark.llm.batches import byte_view, from_bytes, offsets_of, text_slices
+from vecspark.llm.batches import BATCH_BYTES, byte_view, from_bytes, limit_batch_bytes, offsets_of, text_slices
 
 # A worker encodes this many bytes of text at a time, and remembers the ids of this many bytes of pre-tokens.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = BATCH_BYTES * 5 // 4
 CACHE_BYTES = 64 << 20
 
 _LIBRARY_CALL_BYTES = 64 << 10
@@ -148,7 +148,8 @@ class Encoder:
         new = distinct.filter(entry < 0)
         entry[entry < 0] = len(self._known) + np.arange(len(new))
         merged = [self._encoded(new[part]) for part in text_slices(new, _LIBRARY_CALL_BYTES)]
-        self._known, self._known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, *merged])
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *merged])
         return self._known_ids.take(entry)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,6 +170,7 @@ def load_encoder(path: str) -> Encoder:
 
 def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Broadcast a tokenizer file. The returned function gives a task its worker's encoder, cache included."""
+    limit_batch_bytes(spark)
     shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
 
     def encoder() -> Encoder:

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.llm.batches import offsets_of, text_chunks, text_slices
+from vecspark.llm.batches import limit_batch_bytes, offsets_of, text_chunks, text_slices
 from vecspark.llm.chain import DENSE_FEATURES, Chain, describe
 from vecspark.llm.documents import whole_text
 from vecspark.llm.linear import Examples
@@ -46,6 +46,7 @@ class ToxicityModel:
         """
         if not categories or folds < 2:
             raise ValueError("A chain needs at least one category and two folds")
+        limit_batch_bytes(docs.sparkSession)
         names = [f"label_{place}" for place in range(len(categories))]
         worst = [F.max(F.col(name).cast("boolean")).alias(name) for name in names]
         known = labels.select(F.col("doc_id").cast("long"), *categories).toDF("doc_id", *names)
@@ -80,6 +81,7 @@ class ToxicityModel:
         are scored like any other. An empty table gives an empty result. Input columns with the added names are
         replaced.
         """
+        limit_batch_bytes(docs.sparkSession)
         chain, width = self.chain, len(self.categories)
 
         @F.arrow_udf("array<double>")
