@@ -117,7 +117,8 @@ def test_license_labels(natively, data_dir):
         found = [match for phrase in BASE_PHRASES for match in re.finditer(f" ({phrase})(?= )", line)]
         starts = [line.count(" ", 0, match.start()) for match in found]
         labels = ",".join(sorted({BASE_PHRASES[match[1]] for match in found}))
-        expected.append((key, len(line.split()), len(found), min(starts, default=None), max(starts, default=None), labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        expected.append((key, len(line.split()), len(found), first, last, labels))
     assert in_order(result, "n_words", "n_base", "first_word", "last_word", "base_labels") == expected
     for row in result.where("n_base > 0").collect():
         assert set(row.base_labels.split(",")) <= set(row.labels.split(",")) and 0 < row.score <= 1

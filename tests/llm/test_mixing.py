@@ -75,7 +75,7 @@ def test_the_layout_does_not_change_the_mix(spark, mixed, large):
 
 
 def test_given_weights_and_the_steepest_tilt(spark):
-    weights = spark.createDataFrame([("a", 1.0), ("c", 1.0), ("b", None), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("a", 1.0), ("c", 1.0), ("b", None), ("absent", 9.0)], ["source", "weight"])
     groups = by_source(mix_sources(documents(spark, ROWS), weights, budget=0.1, length_tilt=1.0))
     total = sum(row.size for rows in groups.values() for row in rows)
     expected = {source: sum(row.rate * row.size for row in rows) for source, rows in groups.items()}

@@ -20,7 +20,8 @@ def write_tables(spark, folder, rows):
     labels = [(row[0], 1, int(row in TOXIC)) for row in rows[::2] if row in TOXIC or row in CLEAN]
     documents(spark, rows, ["toxic", "kept", "size", "copies"]).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)][: len(rows)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame([(1, ITEM)] if rows else [], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

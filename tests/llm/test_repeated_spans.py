@@ -15,7 +15,8 @@ from vecspark.llm.batches import byte_view
 from vecspark.llm.repeated_spans import mark_repeated_spans
 from vecspark.llm.suffix_sort import suffix_ranks
 
-REPETITIVE = st.lists(st.sampled_from([b"a" * 9, b"ab" * 7, b"a", b"\x00", b"\xff", b"\x80c"]), max_size=40).map(b"".join)
+FRAGMENTS = [b"a" * 9, b"ab" * 7, b"a", b"\x00", b"\xff", b"\x80c"]
+REPETITIVE = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map(b"".join)
 
 
 def brute_force(texts, width):
@@ -66,7 +67,7 @@ def test_equals_brute_force(spark, either_corpus_size):
     texts += ["".join(draw.choices(["mn" * 6, "m" * 11], k=25)) for _ in range(6)]
     rows = [*enumerate(texts), *ODD_ROWS]
     marked = mark_repeated_spans(documents(spark, rows, ["spans", "start"]), min_bytes=40).checkpoint()
-    found = [(row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept_bytes), row.kept_text) for row in marked.collect()]
+    found = [(row.doc_id, tuple(row.spans), bytes(row.kept_bytes), row.kept_text) for row in marked.collect()]
     expected = [
         (key, spans, b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces))
         for (key, _), (spans, pieces) in zip(rows, brute_force([text for _, text in rows], 40))

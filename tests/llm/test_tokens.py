@@ -107,7 +107,7 @@ class TestShards:
         stored = sorted(shards.read(spark).collect(), key=lambda row: row.start)
         expected = Counter((key, *library(WORDS)(text or ""), 1) for key, text in self.ROWS)
         assert Counter((row.doc_id, *row.ids) for row in stored) == expected
-        assert [row.doc_id for row in stored] == sorted((key for key, _ in self.ROWS), key=lambda k: (k is None, k or 0))
+        assert [row.doc_id for row in stored] == sorted((key for key, _ in self.ROWS), key=lambda k: (k is None, k))
         assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
         payloads = sorted(Path(shards.folder.removeprefix("file:"), "payload").iterdir())
         raw = np.concatenate([np.fromfile(path, "<u2") for path in payloads])

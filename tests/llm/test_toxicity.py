@@ -31,7 +31,8 @@ def labels_of(spark, rows):
 @pytest.fixture(scope="module")
 def training(spark):
     labels = [(key, *example(key)[1:]) for key in range(800)]
-    labels += [(None, 1, 1, 1), (5000, 1, 1, 1), (-7, 0, 0, 0), (908, None, 0, None), (909, None, None, None), labels[0]]
+    labels += [(None, 1, 1, 1), (5000, 1, 1, 1), (-7, 0, 0, 0), labels[0]]
+    labels += [(908, None, 0, None), (909, None, None, None)]
     rows = [*[(key, example(key)[0]) for key in range(800)], *ODD_ROWS]
     return documents(spark, rows, ["insult", "labels"]), labels_of(spark, labels)
 

@@ -85,7 +85,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         model = LanguageModel.train(docs.where(~held_out), space.new_path())
         scores = checkpoint(model.score(docs))
     scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.layout.tokens).cast("long")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    columns = "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scores.select(*columns)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

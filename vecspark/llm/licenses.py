@@ -61,7 +61,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def _rule_table(rules: Sequence[Rule]) -> Column:
     """The rules as one constant array. A match takes in the space before each of its words."""
     rows = [rule._asdict() | {"rule": n, "pattern": f" (?:{rule.pattern})(?= )"} for n, rule in enumerate(rules)]
-    fields = "rule: int, label: string, keyword: string, pattern: string, priority: int, confidence: double, base: boolean"
+    fields = "rule int, label string, keyword string, pattern string, priority int, confidence double, base boolean"
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
 
 

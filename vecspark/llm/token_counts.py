@@ -31,7 +31,7 @@ def count_with_shortcut(encoder: Encoder, whole_tokens: pa.Array, texts: pa.Arra
     pretokens, borders = encoder.pretokens(texts)
     needs_merges = pc.invert(pc.is_in(pretokens.dictionary, whole_tokens))
     counts = np.ones(len(needs_merges), np.int32)
-    counts[needs_merges.to_numpy(False)] = pc.list_value_length(encoder.merge(pretokens.dictionary.filter(needs_merges)))
+    counts[needs_merges.to_numpy(False)] = encoder.merge(pretokens.dictionary.filter(needs_merges)).value_lengths()
     return np.diff(offsets_of(counts[pretokens.indices.to_numpy()])[borders])
 
 
