@@ -20,7 +20,7 @@ def test_fields_are_told_apart_by_the_declaration():
     [
         (lambda: vector_field("v", 3, "manhattan"), "metric 'manhattan'"),
         (lambda: vector_field("v", 0, "cosine"), "dimension of at least 1"),
-        (lambda: Field("when", "date"), "kind 'date'"),
+        (lambda: Field("when", "interval"), "kind 'interval'"),
         (lambda: Field("age", "int", dim=3), "not a vector"),
         (lambda: Declaration("../up", ()), "not a valid name"),
         (lambda: Declaration("Twice", (Field("a", "int"), Field("A", "str"))), "column twice"),

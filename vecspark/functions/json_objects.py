@@ -14,16 +14,16 @@ from vecspark.schema import Field
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# How Spark names the type of a JSON value that fits each kind of field. VOID is the JSON null.
+# How Spark names the type of a JSON number, and of the values that fit other kinds of field. VOID is the JSON null.
 _NUMBER = r"VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
 _JSON_TYPES = {
-    "str": "VOID|STRING",
-    "int": _NUMBER,
-    "float": _NUMBER,
     "bool": "VOID|BOOLEAN",
-    "vector": f"VOID|ARRAY<({_NUMBER})>",
+    **dict.fromkeys(["str", "date", "timestamp"], "VOID|STRING"),
+    **dict.fromkeys(["vector", "double_vector"], f"VOID|ARRAY<({_NUMBER})>"),
 }
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+
 
 def object_keys(text: Column) -> Column:
     """The keys of a text that is exactly one strict JSON object; null for any other text.
@@ -51,9 +51,11 @@ def object_values(text: Column, fields: Sequence[Field]) -> Column:
 
 def has_type(value: Column, field: Field) -> Column:
     """True if an untyped value is null or fits the field. 41.0 is a whole number; "41" and true are not."""
-    fits = F.schema_of_variant(value).rlike(f"^({_JSON_TYPES[field.kind]})$")
-    if field.kind == "int":
-        fits &= value.try_cast("bigint") == value.try_cast("double")
+    fits = F.schema_of_variant(value).rlike(f"^({_JSON_TYPES.get(field.kind, _NUMBER)})$")
+    if field.is_exact_number:
+        fits &= typed(value, field) == value.try_cast("double")
+    if field.is_time:
+        fits &= typed(value, field).isNotNull()
     return F.coalesce(F.is_variant_null(value) | fits, F.lit(False))
 
 
@@ -79,4 +81,4 @@ def to_object(fields: Sequence[Field]) -> Column:
         column = F.col(field.name)
         return F.when(F.abs(column) < INFINITY, column).alias(field.name) if field.kind == "float" else column
 
-    return F.to_json(F.struct(*map(value, fields)), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*map(value, fields)), {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT})

@@ -6,6 +6,8 @@ import math
 import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date, datetime
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,13 +23,13 @@ class Filter:
     """One comparison, such as ``Filter("Person", "age", "gte", 25)``.
 
     ``eq`` with ``None`` matches missing values. Otherwise null and NaN, on either side, match nothing.
-    Texts compare by code point.
+    Texts compare by code point. A timestamp is compared with a ``datetime`` that has a time zone.
     """
 
     collection: str
     field: str
     op: str
-    value: str | int | float | bool | None
+    value: str | int | float | bool | Decimal | date | datetime | None
 
     def predicate(self, declaration: Declaration) -> Column:
         """The comparison as a column; refused if it does not fit the declared collection."""
@@ -39,15 +41,23 @@ class Filter:
         column = F.col(field.name)
         if self.value is None:
             return column.isNull() if self.op == "eq" else F.lit(False)
-        if isinstance(self.value, str) != (field.kind == "str"):
+        if _comparable_kind(self.value) != (field.kind if field.travels_as_text else "number"):
             raise ValueError(f"Field {field.name} of kind {field.kind} cannot be compared with {self.value!r}")
-        if field.kind != "str" and math.isnan(self.value):
+        if not field.travels_as_text and math.isnan(self.value):
             return F.lit(False)
         holds = COMPARISONS[self.op](column, F.lit(self.value))
         # Spark orders NaN above every number.
         return holds & ~F.isnan(column) if field.kind == "float" else holds
 
 
+def _comparable_kind(value: object) -> str | None:
+    if isinstance(value, datetime):
+        return "timestamp" if value.tzinfo else None
+    if isinstance(value, date):
+        return "date"
+    return "str" if isinstance(value, str) else "number"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -14,8 +14,13 @@ _DATA_TYPES = {
     "int": T.LongType(),
     "float": T.DoubleType(),
     "bool": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
     "vector": T.ArrayType(T.FloatType()),
+    "double_vector": T.ArrayType(T.DoubleType()),
+    **{f"decimal({n},{scale})": T.DecimalType(n, scale) for n in range(1, 39) for scale in range(n + 1)},
 }
+_KINDS = [*(kind for kind in _DATA_TYPES if not kind.startswith("decimal")), "decimal(precision,scale)"]
 _ID_TYPES = {"sequential": T.LongType(), "uuid": T.StringType()}
 
 
@@ -26,7 +31,10 @@ def _check_name(name: str) -> None:
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a collection. Vector fields, and only they, have a dimension and a metric."""
+    """One field of a collection. Vector fields, and only they, have a dimension and a metric.
+
+    Scalar kinds are ``str``, ``int``, ``float``, ``bool``, ``date``, ``timestamp`` and, for example, ``decimal(9,2)``.
+    """
 
     name: str
     kind: str
@@ -36,7 +44,7 @@ class Field:
     def __post_init__(self) -> None:
         _check_name(self.name)
         if self.kind not in _DATA_TYPES:
-            raise ValueError(f"Field {self.name} has kind {self.kind!r}; expected one of {list(_DATA_TYPES)}")
+            raise ValueError(f"Field {self.name} has kind {self.kind!r}; expected one of {_KINDS}")
         if not self.is_vector:
             if self.dim is not None or self.metric is not None:
                 raise ValueError(f"Field {self.name} is not a vector, so it takes no dimension or metric")
@@ -47,16 +55,29 @@ class Field:
 
     @property
     def is_vector(self) -> bool:
-        return self.kind == "vector"
+        return isinstance(self.data_type, T.ArrayType)
+
+    @property
+    def is_time(self) -> bool:
+        return self.kind in ("date", "timestamp")
+
+    @property
+    def travels_as_text(self) -> bool:
+        """Whether formats that know only texts and numbers carry the field as a text."""
+        return self.kind == "str" or self.is_time
+
+    @property
+    def is_exact_number(self) -> bool:
+        return isinstance(self.data_type, (T.LongType, T.DecimalType))
 
     @property
     def data_type(self) -> T.DataType:
         return _DATA_TYPES[self.kind]
 
 
-def vector_field(name: str, dim: int, metric: str) -> Field:
-    """Declare a vector of ``dim`` numbers that is searched under ``metric``."""
-    return Field(name, "vector", dim, metric)
+def vector_field(name: str, dim: int, metric: str, double: bool = False) -> Field:
+    """Declare a vector of ``dim`` numbers, in single or ``double`` precision, that is searched under ``metric``."""
+    return Field(name, "double_vector" if double else "vector", dim, metric)
 
 
 @dataclass(frozen=True)

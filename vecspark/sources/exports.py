@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.functions.ids import fingerprint, fresh_uuid
-from vecspark.functions.json_objects import to_object
+from vecspark.functions.json_objects import TIMESTAMP_FORMAT, to_object
 from vecspark.operators.validation import export_fault
 from vecspark.plans.shared import concurrently
 from vecspark.schema import Declaration, Field, names
@@ -27,6 +27,7 @@ from vecspark.sources import files
 _log = logging.getLogger(__name__)
 
 NAMED_VECTORS = "array<struct<name:string,elements:array<float>>>"
+_NAMED_DOUBLE_VECTORS = "array<struct<name:string,elements:array<double>>>"
 TYPED_PROPERTIES = "array<struct<name:string,data_type:string,text_value:string,number_value:double>>"
 
 # Services with typed properties rank Euclidean fields by the squared distance.
@@ -135,14 +136,16 @@ def _named_vectors(declaration: Declaration) -> Column:
         F.when(F.col(name).isNotNull(), F.struct(F.lit(name), F.col(name).alias("elements")))
         for name in names(declaration.vectors)
     ]
-    return F.array_compact(F.array(*entries).cast(NAMED_VECTORS))
+    has_doubles = any(field.kind == "double_vector" for field in declaration.vectors)
+    return F.array_compact(F.array(*entries).cast(_NAMED_DOUBLE_VECTORS if has_doubles else NAMED_VECTORS))
 
 
 def _property_type(field: Field) -> str:
-    return "text" if field.kind == "str" else "number"
+    return "text" if field.travels_as_text else "number"
 
 
 def _property(field: Field) -> Column:
-    text, number = (F.col(field.name), F.lit(None)) if field.kind == "str" else (F.lit(None), F.col(field.name))
+    value = F.date_format(field.name, TIMESTAMP_FORMAT) if field.kind == "timestamp" else F.col(field.name)
+    text, number = (value, F.lit(None)) if field.travels_as_text else (F.lit(None), value)
     values = text.cast("string").alias("text_value"), number.cast("double").alias("number_value")
     return F.struct(F.lit(field.name), F.lit(_property_type(field)), *values)
