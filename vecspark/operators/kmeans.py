@@ -7,26 +7,29 @@ each pass is one scan that returns only per-cluster sums.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import nearest_rows, row_dots, to_binary, to_lists, to_matrix, value_codes
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import sum_over_batches, training_sample
 from vecspark.plans.ranking import first_per_group
+from vecspark.plans.shared import checkpoint
 
 _log = logging.getLogger(__name__)
 
 _SAMPLE_PER_CLUSTER = 32
 _MIN_SAMPLE = 8192
-# The fit to the sample makes at most this many passes, and this many point-centre comparisons in all.
 _SAMPLE_PASSES = 12
-_SAMPLE_COMPARISONS = 200_000_000
+
+# A pass over a sample that compares more pairs of a point and a centre than this is spread over the cluster.
+MAX_LOCAL_COMPARISONS = 20_000_000
 
 
 def learn_centres(
@@ -36,21 +39,24 @@ def learn_centres(
     clusters: int,
     slices: int = 1,
     tolerance: float = 0.005,
-    max_passes: int = 50,
+    max_passes: int = 1000,
     seed: int = 0,
 ) -> list[np.ndarray]:
     """Centres for each of ``slices`` equal parts of the points of at most ``rows`` usable records.
 
     Each part gets ``clusters`` centres that all have members, or one per distinct value if there are fewer.
     Training stops when moving the centres to their members' means would lower the squared error by no more
-    than ``tolerance`` of it.
+    than ``tolerance`` of it. If that takes more than ``max_passes``, a RuntimeError is raised.
     """
     if clusters < 1 or space.dim % slices:
         raise ValueError(f"Cannot learn {clusters} centres for {slices} equal slices of {space.dim} numbers")
     records = records.select("record_id", "vector")
     sample = training_sample(records, ["record_id"], rows, max(_MIN_SAMPLE, _SAMPLE_PER_CLUSTER * clusters), seed)
-    books = [fit_sample(part, clusters, tolerance / 2) for part in np.hsplit(space.points(sample["vector"]), slices)]
-    for _ in range(max_passes if sample.num_rows else 0):
+    parts = np.hsplit(space.points(sample["vector"]), slices)
+    books = [fit_sample(part, clusters, tolerance / 2, records.sparkSession) for part in parts]
+    if not sample.num_rows:
+        return books
+    for _ in range(max_passes):
         sums = _cluster_sums(records, space, books, clusters)
         sums = [book_sums[: len(book)] for book, book_sums in zip(books, sums)]
         books = [book[book_sums[:, 0] > 0] for book, book_sums in zip(books, sums)]
@@ -63,23 +69,36 @@ def learn_centres(
         elif gain > tolerance * error:
             books = [book + step.shift for book, step in zip(books, steps)]
         else:
-            break
-    return books
+            return books
+    raise RuntimeError(f"The centres did not settle within {max_passes} passes; allow more, or a higher tolerance")
+
 
+def fit_sample(
+    points: np.ndarray, clusters: int, tolerance: float = 0.005, spark: SparkSession | None = None
+) -> np.ndarray:
+    """Centres for a bounded sample that is in random order, starting from its first distinct points.
 
-def fit_sample(points: np.ndarray, clusters: int, tolerance: float = 0.005) -> np.ndarray:
-    """Centres for a small sample that is in random order, starting from its first distinct points."""
+    The rule is the same at every size. Given a session, expensive passes run as Spark jobs.
+    """
     points = points + 0.0
     _, first_rows = np.unique(value_codes(to_binary(points)), return_index=True)
     centres = points[first_rows[:clusters]]
-    for _ in range(min(_SAMPLE_PASSES, _SAMPLE_COMPARISONS // max(1, len(points) * len(centres)))):
-        step = _lloyd_step(_residual_sums(points, centres))
+    is_expensive = spark is not None and len(points) * len(centres) > MAX_LOCAL_COMPARISONS
+    sums_around = _sums_on_cluster(spark, points) if is_expensive else partial(_residual_sums, points)
+    for _ in range(_SAMPLE_PASSES):
+        step = _lloyd_step(sums_around(centres))
         centres = centres + step.shift
         if step.gain <= tolerance * step.error:
             break
     return centres
 
 
+def _sums_on_cluster(spark: SparkSession, points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    table = spark.createDataFrame(pa.table({"vector": to_lists(points)}))
+    spread = checkpoint(table.repartition(spark.sparkContext.defaultParallelism, "vector"))
+    return lambda centres: _cluster_sums(spread, Space(points.shape[1]), [centres], len(centres))[0]
+
+
 def _residual_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre: its number of members, their squared error, and the sum of their offsets from it."""
     nearest, distances = (values.ravel() for values in nearest_rows(points, centres))

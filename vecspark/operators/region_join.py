@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vecspark.functions.matrices import equal_runs, nearest_rows
 from vecspark.operators.bucket_search import Search
@@ -34,6 +34,10 @@ def cell_count(rows: int, dim: int) -> int:
     return int(np.clip(balanced, 1, max_cells(dim)))
 
 
+def needs_subcells(rows: int, cells: int) -> bool:
+    return rows > cells * ROWS_PER_CELL * MAX_CELL_EXCESS
+
+
 @dataclass(frozen=True)
 class RegionJoin:
     """A search among ``records`` that are assigned to ``regions``.
@@ -57,11 +61,11 @@ class RegionJoin:
         rows = usable.count()
         count = cell_count(rows, search.space.dim)
         sample = training_sample(usable, ["record_id", "group_key"], rows, SAMPLE_PER_CELL * count, seed)
-        regions, cells_with_copies = _fitted(regions, sample)
+        regions, cells_with_copies = _fitted(regions, sample, records.sparkSession)
 
         # Records without a point can go anywhere: a query that needs them has no bound and visits every cell.
         records = checkpoint(regions.assign(records).fillna(0, [regions.cell_column, regions.distance_column]))
-        if rows > count * ROWS_PER_CELL * MAX_CELL_EXCESS:
+        if needs_subcells(rows, count):
             records = checkpoint(search.without_spare_copies(records, k))
             subcells = Subcells.fit(records, search.space, [*regions.group, regions.cell_column], ROWS_PER_CELL, seed)
             return cls(search, regions.measured(records), subcells.assign(records), thinned=True, subcells=subcells)
@@ -89,7 +93,7 @@ class RegionJoin:
         return widen_until_bounded(queries, visit, self.regions.most_cells, first_cells)
 
 
-def _fitted(regions: Regions, sample: pa.Table) -> tuple[Regions, list[int]]:
+def _fitted(regions: Regions, sample: pa.Table, spark: SparkSession) -> tuple[Regions, list[int]]:
     """Regions in which each group has its share of cells, and the labels of the cells that hold many copies.
 
     Any set of copies as large as a cell shows up in the sample, so other cells need no shuffle to thin them.
@@ -97,7 +101,7 @@ def _fitted(regions: Regions, sample: pa.Table) -> tuple[Regions, list[int]]:
     points, cells, with_copies = regions.space.points(sample["vector"]), {}, []
     for key, members in equal_runs(sample["group_key"].to_numpy()):
         if len(members) >= 2 * SAMPLE_PER_CELL:
-            cells[key] = Cells.around(fit_sample(points[members], len(members) // SAMPLE_PER_CELL))
+            cells[key] = Cells.around(fit_sample(points[members], len(members) // SAMPLE_PER_CELL, spark=spark))
             distinct, copies = np.unique(points[members], axis=0, return_counts=True)
             with_copies += nearest_rows(distinct[copies > _MAX_SAMPLED_COPIES], cells[key].centres)[0].ravel().tolist()
     return replace(regions, cells=cells), with_copies
