@@ -24,7 +24,7 @@ from vecspark.functions.vectors import INFINITY
 from vecspark.operators.best_hits import BestHits
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.plans.buckets import Meetings, map_buckets, scan_buckets
+from vecspark.plans.buckets import Meetings, map_buckets, only_visited, scan_buckets
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
 from vecspark.plans.shared import pin
 
@@ -63,9 +63,11 @@ class Search:
         """
         schema = self._hit_schema(visits.schema, records.schema)
         measured, records = pin(visits, largest_k=F.max("k")), self.needed(records, key)
+        keys = [*self.scope.same, key]
         if not (measured.is_small or thinned):
-            records = self.without_spare_copies(records, measured.metrics["largest_k"], key)
-        return map_buckets(measured, records, [*self.scope.same, key], self._best_hits, schema, thinned)
+            visited = only_visited(records, measured.frame, keys)
+            records = self.without_spare_copies(visited, measured.metrics["largest_k"], key)
+        return map_buckets(measured, records, keys, self._best_hits, schema, thinned)
 
     def ranked(self, hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
         """Merge unranked hits into each query's result."""

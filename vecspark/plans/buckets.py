@@ -24,7 +24,9 @@ from vecspark.plans.skew import join_null_safe
 # About the most rows of one side of a bucket that meet in one task.
 TILE_ROWS = 16_384
 
-MAX_PUSHED_VALUES = 10_000
+# Up to this many visited keys are listed in a filter; more are joined.
+MAX_PUSHED_VALUES = 1 << 18
+_MAX_PUSHED_BYTES = 4 << 20
 
 # The positions of a bucket's rows in the left and in the right table.
 Bucket = tuple[np.ndarray, np.ndarray]
@@ -67,6 +69,17 @@ def scan_buckets(
     return right.coalesce(MAX_PARTIAL_RESULTS).mapInArrow(scan, schema)
 
 
+def only_visited(rows: DataFrame, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose value in each of ``keys`` occurs in the stored ``visits``, however many those are."""
+    for key in keys:
+        values = pin(visits.select(key).distinct())
+        if values.rows <= MAX_PUSHED_VALUES and values.bytes <= _MAX_PUSHED_BYTES:
+            rows = rows.where(is_among(key, values.frame.toArrow()[key]))
+        else:
+            rows = join_null_safe(rows, values.for_join(), [key], "left_semi")
+    return rows
+
+
 def buckets_per_tile(rows_per_bucket: int) -> int:
     return max(1, TILE_ROWS // max(1, rows_per_bucket))
 
@@ -77,8 +90,6 @@ def is_among(column: str, values: pa.Array | pa.ChunkedArray) -> Column:
     It is written as SQL text because ``Column.isin`` makes one call into the JVM per value.
     """
     distinct = pc.unique(values).drop_null()
-    if len(distinct) > MAX_PUSHED_VALUES:
-        return F.lit(True)
     if pa.types.is_integer(distinct.type):
         literals = [f"{value}L" for value in distinct.to_pylist()]
     elif pa.types.is_string(distinct.type):
