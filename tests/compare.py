@@ -51,7 +51,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _plain(data_type: pa.DataType):
-    """A type without its nullability and the names of list items."""
+    """A type without its nullability, the names of list items and the spelling of its time zone."""
+    if pa.types.is_timestamp(data_type):
+        return "timestamp", data_type.unit, bool(data_type.tz)
     if pa.types.is_list(data_type):
         return [_plain(data_type.value_type)]
     if pa.types.is_struct(data_type):

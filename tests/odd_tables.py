@@ -118,6 +118,34 @@ class OddTables:
         held = {"held_collection": self.collection_name(), "held_id": self.record_id()}
         return self.pick([by_id, held] * 4 + [{}, by_id | held, by_id | {"held_id": 1}])
 
+    def person_write(self):
+        by_id = {"record_id": self.record_id()}
+        held = {"held_call_no": self.pick([3, 4, *[3 * self.random.randrange(self.size)] * 6])}
+        insert = {"op": "insert", **self.record(PERSON)}
+        delete = self.pick([by_id, held, held] * 3 + [{}, by_id | held])
+        others = [insert | {"op": "INSERT"}, insert | by_id, delete | {"op": None}]
+        return self.pick([insert, delete | {"op": "delete"}] * 6 + others)
+
+    def typed_object(self):
+        declaration = self.pick(COLLECTIONS)
+        record, properties = self.record(declaration), []
+        for field in declaration.scalars:
+            kind = "text" if field.kind == "str" else "number"
+            properties.append({"name": field.name, "data_type": kind, f"{kind}_value": record[field.name]})
+        changes = [{"name": None}, {"name": "embedding"}, {"data_type": None}, {"data_type": "TEXT"}]
+        changes += [{"text_value": "1"}]
+        changes += [{"number_value": number} for number in (41.5, NAN, INF, 2.0**63, -(2.0**63), 1e300, -0.0)]
+        changed = self.pick([*properties, *[properties[1]] * 3]) | self.pick(changes)
+        faulty = [None, [], properties[1:], [None, *properties], [changed, *properties], *[[*properties, changed]] * 8]
+        vectors = [{"name": name, "elements": record[name]} for name in names(declaration.vectors)]
+        spare = [{"name": name, "elements": [1.0]} for name in ("embedding", "undeclared")]
+        return {
+            "collection": self.pick([declaration.name] * 15 + ["person"]),
+            "object_id": self.pick(["hot", *[f"o{self.random.randrange(self.size)}"] * 4]),
+            "properties": self.pick([properties[::-1]] * 10 + faulty),
+            "vectors": self.pick([vectors] * 3 + [None, [None, *vectors, *spare]]),
+        }
+
     def filter(self, declaration):
         field = self.pick(declaration.scalars)
         right = "text_value" if field.kind == "str" else "number_value"
@@ -174,4 +202,6 @@ class OddTables:
             "embeddings": [
                 {"vec_id": key, "embedding": self.vector(64), "label": self.pick([None, 1, 2, 3])} for key in self.ids
             ],
+            "person_writes": self.log("call_no", [self.person_write() for _ in many]),
+            "typed_objects": [{"dump_no": -place, **self.typed_object()} for place in range(3 * self.size)],
         }

@@ -3,14 +3,15 @@
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tests.brute_force import Points, is_usable, recall
-from tests.compare import run_sql, same_value
-from vecspark.jobs import shared_sql
+from tests.compare import assert_same_rows, run_sql, same_value
+from vecspark.jobs import requests_sql, shared_sql, streams_sql
 from vecspark.jobs.tables import COLLECTION_TABLES, PASSAGE, PERSON
 from vecspark.schema import names
 
@@ -23,6 +24,8 @@ PROBES = ("probes", "embedding", 16)
 OTHER_PROBES = ("probes", "other_embedding", 48, True)
 PASSAGE_PROBES = ("probes", "passage_embedding", 128, True)
 
+STRATEGIES = ("exact", "pruned", "cells", "codes", "forest", "graph")
+
 PROMISES = {}
 
 
@@ -99,7 +102,7 @@ def extend_tree_forest(result, folder):
 
 
 @promise
-def approx_filtered_search(result, folder):
+def approx_filtered_search(result, folder, minimum=0.9):
     queries, records = Points.read(folder, *OTHER_PROBES), Points.read(folder, *OTHER_PERSONS)
     probes = {row["probe_id"]: row for row in rows_of(folder, "probes")}
     persons = {row["person_id"]: row for row in rows_of(folder, "persons")}
@@ -110,7 +113,81 @@ def approx_filtered_search(result, folder):
         "city": lambda probe: cities == probes[probe]["city"],
     }
     hits = {name: [(row[0], *row[2:]) for row in tuples(result) if row[1] == name] for name in filters}
-    return [at_least(recall(hits[name], queries, records, 10, True, filters[name]), 0.9) for name in filters]
+    return [at_least(recall(hits[name], queries, records, 10, True, filters[name]), minimum) for name in filters]
+
+
+def of_strategy(result, strategy):
+    return result.filter(pc.field("strategy") == strategy).drop_columns("strategy")
+
+
+def least_recall(strategy):
+    return 1 if strategy in ("exact", "pruned") else 0.9
+
+
+@promise
+def filtered_search_all_strategies(result, folder):
+    return {name: approx_filtered_search(of_strategy(result, name), folder, least_recall(name)) for name in STRATEGIES}
+
+
+@promise
+def sync_indexes_with_collection(result, folder):
+    rows = tuples(run_sql(folder, f"SELECT person_id, embedding, call_no FROM {shared_sql.PERSONS_AFTER_MIXED_WRITES}"))
+    probes, persons = Points.read(folder, *PROBES), Points([row[:2] for row in rows], 16)
+    inserted = {person for person, _, call_no in rows if call_no is not None}
+    truths = {probe: persons.nearest(point, 10) for probe, point in zip(probes.ids, probes.matrix)}
+    nearer = {(probe, key) for probe, hits in truths.items() for key, distance in hits if distance < hits[-1][1]}
+    new_hits = {(probe, key) for probe, key in nearer if key in inserted}
+    recalls = {}
+    for strategy in STRATEGIES:
+        hits = tuples(of_strategy(result, strategy))
+        assert all(is_new == (person in inserted) for _, person, _, _, is_new in hits)
+        assert len(new_hits & {hit[:2] for hit in hits}) >= 0.8 * len(new_hits)
+        recalls[strategy] = at_least(recall([hit[:4] for hit in hits], probes, persons, 10), least_recall(strategy))
+    return recalls
+
+
+@promise
+def serve_requests_from_indexes(result, folder):
+    exact = f"""SELECT search_no, dim, list(score ORDER BY rank) FROM ({requests_sql.ANSWER_SEARCH_REQUESTS})
+        JOIN (SELECT DISTINCT search_no, len(query_vector) AS dim FROM search_requests) USING (search_no)
+        WHERE score IS NOT NULL GROUP BY ALL"""
+    requests = {row["search_no"]: row for row in rows_of(folder, "search_requests")}
+    points = {field[2]: Points.read(folder, *field) for field in (PERSONS, OTHER_PERSONS, PASSAGES)}
+    matches = dict(tuples(run_sql(folder, requests_sql.MATCHING_IDS)))
+    lists, verdicts = defaultdict(list), defaultdict(list)
+    for search_no, record_id, rank, score in tuples(result.sort_by("rank")):
+        lists[search_no].append((rank, record_id, score))
+    for search_no, dim, true_scores in tuples(run_sql(folder, exact)):
+        ranks, ids, scores = zip(*lists.pop(search_no))
+        records, sign = points[dim], -1 if points[dim].cosine else 1
+        (query,) = Points([(0, requests[search_no]["query_vector"])], dim, records.cosine).matrix
+        distances = records.distances(query)[[records.place[key] for key in ids]]
+        assert list(ranks) == list(range(1, len(true_scores) + 1))
+        assert len(set(ids) & set(matches[search_no])) == len(ids)
+        assert np.allclose(scores, 1 - distances**2 / 2 if records.cosine else distances, rtol=1e-9, atol=1e-9)
+        assert (order := [(sign * score, key) for score, key in zip(scores, ids)]) == sorted(order)
+        verdicts[dim] += [sign * (score - true_scores[-1]) <= 1e-9 for score in scores]
+    assert not lists
+    return {dim: at_least(np.mean(good), 0.9) for dim, good in verdicts.items()}
+
+
+@promise
+def compact_collection(result, folder):
+    next_id = f"(SELECT max(person_id) + 1 FROM {shared_sql.PERSON_LIFETIMES}) AS next_id"
+    expected = f"SELECT {', '.join(PERSON.columns)}, {next_id} FROM {shared_sql.PERSONS_AFTER_MIXED_WRITES}"
+    assert_same_rows(result.drop_columns("data_file"), run_sql(folder, expected))
+    sizes = Counter(result["data_file"].to_pylist())
+    assert all(label and 0.5 <= size * len(sizes) / result.num_rows <= 2 for label, size in sizes.items())
+
+
+@promise
+def stream_mixed_writes(result, folder):
+    expected = run_sql(folder, streams_sql.CELLS_AFTER_MIXED_WRITES)
+    assert_same_rows(result.drop_columns("person_id"), expected.drop_columns("person_id"))
+    ((last_id,),) = tuples(run_sql(folder, f"SELECT {shared_sql.LAST_PERSON_ID}"))
+    ids = tuples(result.select(["inserted", "source_no", "person_id"]))
+    assert all(person > last_id if inserted else person == source_no for inserted, source_no, person in ids)
+    assert len({person for *_, person in ids}) == len(ids)
 
 
 @promise

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.samples import ITEM, NOTE, column, rows
 from vecspark.functions.json_objects import object_keys, to_object
 from vecspark.sources.json_records import LINE_OUTCOMES, REJECTED_LINES, ingest_lines, parse_objects, read_lines
-from vecspark.sources.snapshots import WriteId
 from vecspark.sources.store import Store
 
 
@@ -86,7 +85,7 @@ def test_lines_of_files_are_inserted_in_order_and_only_once(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     store.register(NOTE)
     for _ in range(2):
-        ingest_lines(store, read_lines(spark, str(tmp_path / "in"), "Note"), WriteId("first load"))
+        ingest_lines(store, read_lines(spark, str(tmp_path / "in"), "Note"))
     assert rows(store.records("Note"), "record_id", "text") == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
     assert rows(store.side_table(REJECTED_LINES)) == [(2, "Note", "{cut", "malformed")]
     assert column(store.side_table(LINE_OUTCOMES), "record_id", "line_no") == [1, None, 2, 3, 4]

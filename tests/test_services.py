@@ -11,7 +11,6 @@ from vecspark.schema import names
 from vecspark.sources import exports
 from vecspark.sources.imports import POINT_IDS, REJECTED_POINTS, ServiceCollection, import_points, migrate_points
 from vecspark.sources.points import PointMirror
-from vecspark.sources.snapshots import WriteId
 from vecspark.sources.store import Store
 
 
@@ -78,7 +77,7 @@ def test_a_migration_is_applied_once_and_rejects_by_the_latest_row(spark, tmp_pa
     store, sources = Store(spark, str(tmp_path)), [ServiceCollection(ITEM, single_vector=True)]
     dump = dump_of(spark, (1, "x", payload("old")), (2, "z", payload("z")), (3, "y", payload("y")), (4, "x", "[]"))
     for _ in range(2):
-        migrate_points(store, sources, dump, WriteId("migration"))
+        migrate_points(store, sources, dump)
     assert rows(store.side_table(POINT_IDS)) == [("Item", "y", 2), ("Item", "z", 1)]
     assert rows(store.records("Item")) == [(1, "z", 1, [1.0, 2.0]), (2, "y", 1, [1.0, 2.0])]
     assert rows(store.side_table(REJECTED_POINTS), "dump_no", "reason") == [(4, "malformed")]

@@ -1,14 +1,30 @@
+import re
 import shutil
 from dataclasses import replace
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.samples import ITEM, NOTE, column, delete_calls, item_calls, rows
+from tests.promises import PROMISES
+from tests.samples import ITEM, NOTE, column, delete_calls, item_calls, plan_of, rows
 from vecspark.functions.predicates import Filter
-from vecspark.jobs import storage
+from vecspark.indexes.cells import CellIndex
+from vecspark.indexes.following import CollectionIndex, StaleIndexError
+from vecspark.jobs import storage, streams
 from vecspark.jobs.tables import SCHEMAS
 from vecspark.operators import writes
+from vecspark.operators.requests import answer
+from vecspark.operators.scans import filter_records
+from vecspark.schema import Declaration, Field, vector_field
+from vecspark.sources import snapshots
 from vecspark.sources.answers import answer_from_store
+from vecspark.sources.exports import export_named_vectors, export_objects
+from vecspark.sources.json_records import parse_objects
+from vecspark.sources.objects import decode_objects, object_fault
 from vecspark.sources.snapshots import Draft, Snapshot, WriteId
 from vecspark.sources.store import Store
 
@@ -193,3 +209,135 @@ def test_requests_to_a_uuid_collection_and_their_quarantine(spark, tmp_path):
     assert column(results.where("search_no = 1"), "record_id", "rank") == item_ids(store)[:5]
     assert rows(results.where("search_no > 1"), "score", "place") == [(7.0, [7.0, 0.0])]
     assert rows(Snapshot.latest(spark, str(tmp_path)).read("rejected"), "search_no", "reason") == [(3, "wrong_length")]
+
+
+def test_a_rerun_adds_only_the_calls_that_are_new(spark, data_dir, tmp_path):
+    calls, store = pq.read_table(f"{data_dir}/new_persons.parquet").sort_by("insert_no"), str(tmp_path / "store")
+    pq.write_table(calls.slice(0, 100), tmp_path / "new_persons.parquet")
+    shutil.copy(f"{data_dir}/probes.parquet", tmp_path)
+    for spelling in (str(tmp_path), f"{tmp_path}/"):
+        storage.insert_then_search(spark, spelling, store)
+    assert Store(spark, store).snapshot.version == 2
+    for path in (store, str(tmp_path / "at once")):
+        storage.insert_then_search(spark, data_dir, path)
+    grown, at_once = (Store(spark, str(tmp_path / name)).records("Person", True) for name in ("store", "at once"))
+    assert rows(grown, "insert_no", "person_id") == rows(at_once, "insert_no", "person_id")
+
+
+def test_calls_that_come_again_do_not_undo_later_ones(spark, store):
+    deletes = delete_calls(spark, (1, "Item", 1, None, None), (2, "Item", 4, None, None))
+    writes.apply_deletes(store, deletes)
+    writes.insert_records(store, ITEM, item_calls(spark, (10, "a", 1, None), (40, "d", 1, None)))
+    writes.apply_deletes(store, deletes)
+    assert item_ids(store) == [2, 3, 4]
+    writes.insert_records(store, ITEM, item_calls(spark, (10, "a", 1, None)), log="another source")
+    assert item_ids(store) == [2, 3, 4, 5]
+
+
+def test_deletes_and_upserts_rewrite_nothing_until_most_records_are_marked(spark, store):
+    writes.insert_records(store, ITEM, item_calls(spark, *[(100 + number, "x", 1, PLACE) for number in range(7)]))
+    stored = set(store.records("Item").inputFiles())
+    writes.delete_by_ids(store, "Item", [1])
+    change = store.change()
+    change.upsert("Item", spark.createDataFrame([(1, "back", 0, None), (2, "new", 0, None)], ITEM.schema))
+    change.commit()
+    assert stored < set(store.records("Item").inputFiles())
+    assert rows(store.records("Item").where("item_id < 4"), "item_id", "label") == [(1, "back"), (2, "new"), (3, "b")]
+    writes.delete_matching(store, "Item", Filter("Item", "label", "eq", "x"))
+    assert item_ids(store) == [1, 2, 3] and len(store.records("Item").inputFiles()) == 1
+
+
+def test_compaction_makes_even_files_and_keeps_records_and_counter(spark, store):
+    many = spark.range(100, 3100).selectExpr("id insert_no", "sha(string(id)) label", "id size", "array(1F, 2F) place")
+    writes.insert_records(store, ITEM, many)
+    writes.delete_by_ids(store, "Item", spark.range(2000, 3004).toDF("item_id"))
+    before = rows(store.records("Item"))
+    store.change().compact("Item")
+    assert rows(store.records("Item")) == before
+    change = store.change()
+    change.compact("Item", target_file_bytes=20_000)
+    change.commit()
+    assert rows(store.records("Item")) == before and store.next_id("Item") == 3004 and store.declaration("Item") == ITEM
+    sizes = column(store.records("Item").groupBy(F.input_file_name()).count(), "count")
+    assert len(sizes) == len(store.records("Item").inputFiles()) > 3 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGED_AT_ONCE", 3)
+    draft = Snapshot.latest(spark, str(tmp_path)).draft()
+    for number in range(11):
+        draft.append("numbers", spark.range(number, number + 1, 1, 1).withColumn("odd", F.col("id") % 2), "odd")
+    assert len(draft.parts("numbers")) == 3 and rows(draft.read("numbers")) == [(n, n % 2) for n in range(11)]
+
+
+def test_dates_decimals_and_double_vectors_survive_saves_and_exports(spark, tmp_path):
+    kinds = Field("day", "date"), Field("at", "timestamp"), Field("cost", "decimal(9,2)")
+    event = Declaration("Event", (*kinds, vector_field("place", 2, "euclidean", double=True)))
+    moment = datetime(2024, 3, 1, 23, 59, 59, 999_999, tzinfo=UTC)
+    events = [(1, date(2024, 3, 1), moment, Decimal("0.30"), [10.7, 16777217.0]), (2, None, None, None, None)]
+    given, store = spark.createDataFrame(events, event.schema), Store(spark, str(tmp_path / "store"))
+    change = store.change()
+    change.register(event)
+    change.upsert("Event", given)
+    change.commit()
+    store.save(str(tmp_path / "save"))
+    saved = Store(spark, str(tmp_path / "save"))
+    assert saved.declarations() == [event] and rows(saved.records("Event")) == rows(given)
+
+    filters = [Filter("Event", field.name, "gte", value) for field, value in zip(kinds, events[0][1:])]
+    assert column(filter_records(saved.records("Event"), event, *filters), "record_id") == [1]
+    with pytest.raises(ValueError, match="cannot be compared"):
+        filter_records(given, event, Filter("Event", "at", "lt", moment.replace(tzinfo=None)))
+    that_day = "Event", "day", "eq", "2024-03-01", None
+    asked = [[that_day, ("Event", "at", op, moment.isoformat(), None)] for op in ("gte", "gt")]
+    requests = [(number, None, "Event", own, None, None, 5, False) for number, own in enumerate(asked)]
+    answers = answer_from_store(saved.path, spark.createDataFrame(requests, SCHEMAS["search_requests"]), str(tmp_path))
+    assert rows(answers, "search_no", "record_id") == [(0, 1)]
+
+    objects = export_objects(given, event, str(tmp_path / "objects")).rows.where(object_fault(event).isNull())
+    assert rows(decode_objects(objects, event).drop("point_id")) == rows(given.drop("record_id"))
+    points = parse_objects(export_named_vectors(given, event, str(tmp_path / "points")).rows, "payload", kinds)
+    assert rows(points.where("_fault IS NULL"), "day", "at", "cost") == rows(given, "day", "at", "cost")
+
+
+def test_double_vectors_are_not_narrowed_silently(spark, store):
+    with pytest.raises(ValueError, match="single precision"):
+        writes.insert_records(store, ITEM, item_calls(spark, (1, "a", 1, None)).withColumn("place", F.lit([0.1, 0.2])))
+
+
+def test_json_files_are_ingested_once_each(spark, data_dir, tmp_path):
+    def ingest():
+        outcomes = storage.ingest_json_records(spark, data_dir, str(tmp_path / "lines"), str(tmp_path / "store"))
+        return rows(outcomes, "line_no", "collection", "status")
+
+    products = '{"name": "a", "price": 1}\n{"name": 1, "price": 1}'
+    for name, text in [("Product/m.jsonl", products), ("Toy/a.jsonl", "{}")]:
+        (tmp_path / "lines" / name).parent.mkdir(parents=True)
+        (tmp_path / "lines" / name).write_text(text)
+    first = [(1, "Product", "inserted"), (2, "Product", "wrong_type"), (3, "Toy", "unknown_collection")]
+    assert ingest() == ingest() == first
+    (tmp_path / "lines/Product/a.jsonl").write_text('{"price": null, "name": "b"}')
+    assert ingest() == [*first, (4, "Product", "inserted")]
+    stored = Store(spark, str(tmp_path / "store")).records("Product", with_insert_no=True)
+    assert rows(stored.where("insert_no IS NOT NULL"), "name", "price") == [("a", 1.0), ("b", None)]
+
+
+def test_a_mixed_stream_that_stops_before_updating_its_index_resumes(spark, data_dir, tmp_path, monkeypatch):
+    update = CellIndex.update
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(CellIndex, "update", lambda index, *rows, **shown: stop() if rows else update(index, **shown))
+        streams.stream_mixed_writes(spark, data_dir, str(tmp_path))
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(StaleIndexError):
+        CollectionIndex(store, "Person", "embedding", "cells", str(tmp_path / "cells")).open()
+    PROMISES["stream_mixed_writes"](streams.stream_mixed_writes(spark, data_dir, str(tmp_path)).toArrow(), data_dir)
+    assert store.snapshot.version == 4
+
+
+def test_limited_requests_are_cut_before_the_shuffle_and_their_texts_reach_the_scan(spark, store):
+    label = [("Item", "label", "eq", "b", None)]
+    requests = [(1, None, "Item", None, None, None, None, False), (2, None, "Item", label, "place", PLACE, 1, False)]
+    hits = answer(spark.createDataFrame(requests, SCHEMAS["search_requests"]), {ITEM: store.records("Item")})
+    assert re.search(r"Arguments: \[query_id\].*row_number\(\), 1, Partial", plan_of(hits))
+    assert re.search(r"PushedFilters: .*EqualTo\(label,b\)", plan_of(hits))
+    assert rows(hits, "search_no", "record_id") == [(1, 1), (1, 2), (1, 3), (2, 2)]

@@ -1,4 +1,8 @@
-"""An inverted-file index: every record is stored in the folder of its nearest centre."""
+"""An inverted-file index: every record is stored in the folder of its nearest centre.
+
+Where that leaves very large cells, each has a second level of centres. These stay in a table, so their number grows
+with the records', and a cell's files are ordered by subcell so that a search skips those out of reach.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +11,31 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import to_lists, to_matrix
-from vecspark.indexes.stored import StoredIndex, indexable
+from vecspark.indexes.stored import SearchIndex, indexable
+from vecspark.operators import region_join
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import Cells, max_cells
 from vecspark.operators.kmeans import learn_centres
-from vecspark.operators.lookups import look_up
-from vecspark.operators.region_join import RegionJoin
+from vecspark.operators.region_join import RegionJoin, needs_subcells
 from vecspark.operators.regions import Regions
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
+from vecspark.operators.subcells import SUBCELL, Subcells
 from vecspark.plans.bounded import collect_if_few
 from vecspark.plans.shared import Pinned, concurrently, pin
-from vecspark.sources.snapshots import Draft, Snapshot, WriteId
+from vecspark.sources.snapshots import STAMP, Draft, Snapshot, stamped
 
 _BYTES_PER_WRITE_TASK = 256 << 20
 
+# Under a filter, probing goes on to the cells within this share of the distance to a query's last hit.
+_FILTERED_EFFORT = 0.5
+
 
-class CellIndex(StoredIndex):
+class CellIndex(SearchIndex):
     """Records with their ``cell`` and ``distance`` to its centre, and a table of cell sizes and radii.
 
     Further columns of the records are stored too and can be filtered on. Records without a usable vector
@@ -43,8 +51,11 @@ class CellIndex(StoredIndex):
         cells: int | None = None,
         tolerance: float = 0.05,
         seed: int = 0,
+        pivots: DataFrame | None = None,
     ) -> CellIndex:
-        """Index the records under centres learned from them; see ``learn_cells``."""
+        """Index the records under centres learned from them (see ``learn_cells``), unless ``pivots`` are given."""
+        if pivots is not None:
+            return cls.over_pivots(records, space, path, pivots)
         return cls._create(records, space, path, learn_cells(records, space, cells, tolerance, seed))
 
     @classmethod
@@ -55,7 +66,7 @@ class CellIndex(StoredIndex):
     @classmethod
     def _create(cls, records: DataFrame, space: Space, path: str, cells: Cells) -> CellIndex:
         draft = cls._start(records.sparkSession, path, space)
-        append_by_cell(draft, cells, pin(Regions.single(space, cells).assign(records)))
+        append_by_cell(draft, cells, pin(Regions.single(space, cells).assign(records)), space)
         return cls(draft.publish())
 
     @cached_property
@@ -66,23 +77,32 @@ class CellIndex(StoredIndex):
         """Each ``cell`` with its ``centre``, ``size`` and ``radius``."""
         return self.snapshot.read("cells")
 
-    def records(self) -> DataFrame:
-        return _live(self.snapshot, "records")
-
     def unindexed(self) -> DataFrame:
-        return _live(self.snapshot, "unindexed")
+        return self.snapshot.unmarked("unindexed").drop(STAMP)
+
+    def ids(self) -> DataFrame:
+        return super().ids().union(self.unindexed().select("record_id"))
 
     def search(
-        self, queries: DataFrame, k: int, probe_cells: int = 8, fill: bool = True, carry: Sequence[str] = ()
+        self,
+        queries: DataFrame,
+        k: int,
+        probe_cells: int = 8,
+        fill: bool = True,
+        carry: Sequence[str] = (),
+        scope: Scope = Scope(),
     ) -> DataFrame:
         """The ``k`` best records in each query's ``probe_cells`` nearest cells; only those cells are read.
 
-        With ``fill``, further cells are probed where these hold fewer than ``k`` records.
+        With ``fill``, further cells are probed where these hold fewer than ``k`` records. Under a ``scope`` they are
+        probed as far as a query's matches lie.
         """
-        search = Search(self.space, carry=tuple(carry))
+        search = Search(self.space, scope, tuple(carry))
         queries, records = search.prepare(queries, self.records(), k)
-        visits = Regions.single(self.space, self.cells).nearest_visits(queries, probe_cells, k if fill else 0)
-        return search.ranked(search.in_buckets(visits, records, "cell"), k)
+        join = stored_join(self.snapshot, search, self.cells, records)
+        if scope != Scope():
+            return search.ranked(join.search_outwards(queries, probe_cells, _FILTERED_EFFORT), k)
+        return search.ranked(join.search_cells(join.regions.nearest_visits(queries, probe_cells, k if fill else 0)), k)
 
     def search_pruned(self, queries: DataFrame, k: int, scope: Scope = Scope(), effort: float = 1.0) -> DataFrame:
         """Search in each query's ``scope``, skipping the cells that their bounds rule out.
@@ -90,50 +110,59 @@ class CellIndex(StoredIndex):
         An ``effort`` of 1 gives the exact answer. A lower one also skips cells that could only just hold a
         better hit. Lists are full at any effort, however narrow the scope.
         """
-        if not 0 <= effort <= 1:
-            raise ValueError(f"The effort must lie between 0 and 1, got {effort}")
         search = Search(self.space, scope)
-        queries, records = search.prepare(queries, self.records(), k)
-        join = RegionJoin(search, Regions.single(self.space, self.cells), records)
-        return search.ranked(join.search_outwards(queries, first_cells=2, effort=effort), k)
+        return search.ranked(self.pruned_hits(search, queries, self.records(), k, effort), k)
 
-    def update(
-        self, added: DataFrame | None = None, deleted_ids: DataFrame | None = None, write_id: WriteId | None = None
-    ) -> CellIndex:
-        """Publish a version without the deleted records and with the added ones, whose ids must be new.
-
-        Surviving records are neither assigned nor written again.
-        """
-        if self.snapshot.has_applied(write_id):
-            return self
-        draft, cells = self.snapshot.draft(), self.cells
-        if deleted_ids is not None:
-            stored_ids = self.records().select("record_id").union(self.unindexed().select("record_id"))
-            draft.append("deleted", look_up(deleted_ids.toDF("record_id"), stored_ids, ["record_id"]))
-            cells = cells.emptied().measured(_live(draft, "records"))
-        if added is None:
-            _write_cells(draft, cells)
-        else:
-            append_by_cell(draft, cells, pin(Regions.single(self.space, cells).assign(added)))
-        return CellIndex(draft.publish(write_id))
+    def pruned_hits(
+        self, search: Search, queries: DataFrame, records: DataFrame, k: int | Column, effort: float
+    ) -> DataFrame:
+        """The unranked hits of ``search_pruned`` among rows that are derived from this index's ``records``."""
+        if not 0 <= effort <= 1:
+            raise ValueError(f"The effort must lie between 0 and 1, got {effort}")
+        queries, records = search.prepare(queries, records, k)
+        return stored_join(self.snapshot, search, self.cells, records).search_outwards(queries, 2, effort)
 
     def compact(self) -> CellIndex:
         """Publish a version in which the files of many updates are merged and deleted records are gone."""
-        draft = self.snapshot.draft()
-        draft.tables = {}
-        everything = self.records().unionByName(self.unindexed(), allowMissingColumns=True)
-        append_by_cell(draft, self.cells.emptied(), pin(everything))
-        return CellIndex(draft.publish())
+        changing = CellIndex(self.snapshot.draft())
+        changing._rewrite()
+        return CellIndex(changing.snapshot.publish())
+
+    def _add(self, records: DataFrame) -> None:
+        cells = read_cells(self.snapshot, self.space)
+        append_by_cell(self.snapshot, cells, pin(Regions.single(self.space, cells).assign(records)), self.space)
+
+    def _delete(self, ids: DataFrame) -> None:
+        """Mark the records and measure the cells again; rewrite the index once most of what it stores is marked."""
+        draft = self.snapshot
+        concurrently(draft.spark, [partial(draft.mark, name, ids, draft.version) for name in ("records", "unindexed")])
+        left = self.cells.emptied().measured(self.records())
+        draft.properties["marked"] = draft.properties.get("marked", 0) + int(self.cells.sizes.sum() - left.sizes.sum())
+        if draft.properties["marked"] > left.sizes.sum():
+            self._rewrite()
+        else:
+            _write_cells(draft, left)
+
+    def _rewrite(self) -> None:
+        cells = self.cells.emptied()
+        everything = pin(self.records().drop(SUBCELL).unionByName(self.unindexed(), allowMissingColumns=True))
+        self.snapshot.tables, self.snapshot.properties["marked"] = {}, 0
+        append_by_cell(self.snapshot, cells, everything, self.space)
+
+
+def usual_cells(rows: int, space: Space) -> int:
+    """The number of first-level cells grows with the root of the records' as far as executors can hold them."""
+    return min(max_cells(space.dim), math.ceil(math.sqrt(rows + 1) / 4))
 
 
 def learn_cells(
     records: DataFrame, space: Space, count: int | None = None, tolerance: float = 0.05, seed: int = 0
 ) -> Cells:
-    """K-means centres of the usable records; by default their number grows with the root of the records'."""
+    """K-means centres of the usable records; by default ``usual_cells`` many."""
     usable = indexable(records, space)
     rows, most = records.count(), max_cells(space.dim)
     if count is None:
-        count = min(most, math.ceil(math.sqrt(rows + 1) / 4))
+        count = usual_cells(rows, space)
     elif count > most:
         raise ValueError(f"An index of {space.dim} dimensions takes at most {most} cells")
     return Cells.around(learn_centres(usable, rows, space, count, tolerance=tolerance, seed=seed)[0])
@@ -149,8 +178,8 @@ def pivot_cells(pivots: DataFrame, space: Space) -> Cells:
     return Cells(space.points(table["vector"]), table["record_id"].cast(pa.int64()).to_numpy())
 
 
-def append_by_cell(draft: Draft, cells: Cells, assigned: Pinned) -> None:
-    """Add assigned records to their cells' folders and to the cell table.
+def append_by_cell(draft: Draft, cells: Cells, assigned: Pinned, space: Space) -> None:
+    """Add assigned records, whose ``vector`` lies in ``space``, to their cells' folders and to the cell table.
 
     Partitioning by ranges of (cell, id) gives each cell few files while a hot cell is written by many tasks.
     """
@@ -159,16 +188,43 @@ def append_by_cell(draft: Draft, cells: Cells, assigned: Pinned) -> None:
     tasks = max(1, parallel_writes, assigned.bytes // _BYTES_PER_WRITE_TASK)
     indexed = assigned.frame.where("cell IS NOT NULL")
     unindexed = assigned.frame.where("cell IS NULL").drop("cell", "distance")
+    is_first = "records" not in draft.tables
+    if is_first and len(cells.labels) and needs_subcells(assigned.rows, len(cells.labels)):
+        _write_subcells(draft, cells, indexed, space)
+    if subcells := _read_subcells(draft, space):
+        order = "cell", SUBCELL, "record_id"
+        placed = subcells.assign(indexed).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        placed = indexed.repartitionByRange(tasks, "cell", "record_id")
     concurrently(
         spark,
         [
-            partial(draft.append, "records", indexed.repartitionByRange(tasks, "cell", "record_id"), "cell"),
-            partial(draft.append, "unindexed", unindexed.hint("rebalance")),
+            partial(draft.append, "records", stamped(placed, draft.version), "cell"),
+            partial(draft.append, "unindexed", stamped(unindexed, draft.version).hint("rebalance")),
             lambda: _write_cells(draft, cells.measured(indexed)),
         ],
     )
 
 
+def stored_join(snapshot: Snapshot, search: Search, cells: Cells, records: DataFrame) -> RegionJoin:
+    """A search among records that ``append_by_cell`` stored, through their subcells if they have any."""
+    subcells = _read_subcells(snapshot, search.space)
+    return RegionJoin(search, Regions.single(search.space, cells), records, subcells=subcells)
+
+
+def _write_subcells(draft: Draft, cells: Cells, indexed: DataFrame, space: Space) -> None:
+    """Cells that are still empty get a centre too, for the records that they may be given later."""
+    every_cell = draft.spark.createDataFrame(pa.table({"cell": cells.labels}))
+    fitted_to = indexed.select("record_id", "vector", "cell").unionByName(every_cell, allowMissingColumns=True)
+    draft.replace("subcells", Subcells.fit(fitted_to, space, ["cell"], region_join.ROWS_PER_CELL, 0).centres.frame)
+
+
+def _read_subcells(snapshot: Snapshot, space: Space) -> Subcells | None:
+    if "subcells" not in snapshot.tables:
+        return None
+    return Subcells(space, ("cell",), pin(snapshot.read("subcells"), numbers=F.max(F.size("_centres"))), stored=True)
+
+
 def read_cells(snapshot: Snapshot, space: Space) -> Cells:
     table = snapshot.read("cells").toArrow().sort_by("cell")
     labels, sizes, radii = (table[name].to_numpy() for name in ("cell", "size", "radius"))
@@ -185,8 +241,3 @@ def with_cell_sizes(index: CellIndex) -> DataFrame:
 def _write_cells(draft: Draft, cells: Cells) -> None:
     columns = {"cell": cells.labels, "centre": to_lists(cells.centres), "size": cells.sizes, "radius": cells.radii}
     draft.replace("cells", draft.spark.createDataFrame(pa.table(columns)).coalesce(1))
-
-
-def _live(snapshot: Snapshot, table: str) -> DataFrame:
-    rows = snapshot.read(table)
-    return rows.join(snapshot.read("deleted"), "record_id", "left_anti") if "deleted" in snapshot.tables else rows

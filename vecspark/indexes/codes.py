@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -11,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import ArrowColumn, nearest_rows, to_lists
-from vecspark.indexes.cells import append_by_cell, read_cells
-from vecspark.indexes.codecs import Codec
-from vecspark.indexes.stored import StoredIndex, indexable
+from vecspark.indexes.cells import append_by_cell, learn_cells, read_cells, stored_join
+from vecspark.indexes.codecs import Codec, ProductCodec
+from vecspark.indexes.stored import SearchIndex, StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import Cells
 from vecspark.operators.nearest import nearest, rescore
 from vecspark.operators.regions import Regions
+from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.plans.shared import concurrently, pin
+from vecspark.sources.snapshots import STAMP, Draft, stamped
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,8 +50,38 @@ class Residuals(Space):
         return offset(vector, cell)
 
 
-class CodeIndex(StoredIndex):
-    """A codec's model and each record's code. The full vectors stay where they are."""
+class _Codes(StoredIndex):
+    """A codec's model and each record's code."""
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec.from_frame(self.snapshot.read("model"))
+
+    def codes(self) -> DataFrame:
+        """Each ``record_id`` with its ``code``."""
+        return self.snapshot.unmarked("records").drop(STAMP).withColumnRenamed("vector", "code")
+
+    def shortlist(self, queries: DataFrame, size: int, probe_cells: int = 8) -> DataFrame:
+        """Each query's ``size`` best records as far as the codes can tell."""
+        queries, codes = Search(self.space).prepare(queries, self.snapshot.unmarked("records"), size)
+        if "cells" not in self.snapshot.tables:
+            code_space = self.codec.search_space(self.space)
+            return nearest(self._comparable(queries, self.space), codes, code_space, size, keep_unusable=True)
+        cells, offsets = read_cells(self.snapshot, self.space), Space(self.space.dim)
+        visits = Regions.single(self.space, cells).nearest_visits(queries, probe_cells, min_records=size)
+        offset = Residuals.within(cells, self.space).from_centre("query_vector", "cell")
+        visits = self._comparable(visits.withColumn("query_vector", offset), offsets)
+        search = Search(self.codec.search_space(offsets))
+        return search.ranked(stored_join(self.snapshot, search, cells, codes).search_cells(visits), size)
+
+    def _comparable(self, queries: DataFrame, space: Space) -> DataFrame:
+        if not self.codec.encodes_queries:
+            return queries
+        return queries.withColumn("query_vector", self.codec.encoded(space, "query_vector"))
+
+
+class CodeIndex(_Codes):
+    """The codes of any codec. The full vectors stay where they are."""
 
     @classmethod
     def build(
@@ -66,41 +99,10 @@ class CodeIndex(StoredIndex):
         the codec must have been trained in the space ``Residuals.within(cells, space)``.
         """
         draft = cls._start(records.sparkSession, path, space)
-        codes = indexable(records, space)
-        if cells is not None:
-            codes, space = Regions.single(space, cells).assign(codes), Residuals.within(cells, space)
-        codes = codes.withColumn("vector", codec.encoded_with_error(space, "vector"))
-        if keep_errors:
-            codes = codes.withColumn("squared_error", F.col("vector.squared_error"))
-        codes = codes.withColumn("vector", F.col("vector.code"))
-        if cells is None:
-            write_codes = partial(draft.replace, "records", codes)
-        else:
-            write_codes = partial(append_by_cell, draft, cells, pin(codes))
+        write_codes = partial(_append_codes, draft, records, space, codec, cells, keep_errors)
         concurrently(draft.spark, [write_codes, partial(draft.replace, "model", codec.to_frame(draft.spark))])
         return cls(draft.publish())
 
-    @cached_property
-    def codec(self) -> Codec:
-        return Codec.from_frame(self.snapshot.read("model"))
-
-    def codes(self) -> DataFrame:
-        """Each ``record_id`` with its ``code``."""
-        return self.snapshot.read("records").withColumnRenamed("vector", "code")
-
-    def shortlist(self, queries: DataFrame, size: int, probe_cells: int = 8) -> DataFrame:
-        """Each query's ``size`` best records as far as the codes can tell."""
-        queries, codes = Search(self.space).prepare(queries, self.snapshot.read("records"), size)
-        if "cells" not in self.snapshot.tables:
-            code_space = self.codec.search_space(self.space)
-            return nearest(self._comparable(queries, self.space), codes, code_space, size, keep_unusable=True)
-        cells, offsets = read_cells(self.snapshot, self.space), Space(self.space.dim)
-        visits = Regions.single(self.space, cells).nearest_visits(queries, probe_cells, min_records=size)
-        offset = Residuals.within(cells, self.space).from_centre("query_vector", "cell")
-        visits = self._comparable(visits.withColumn("query_vector", offset), offsets)
-        search = Search(self.codec.search_space(offsets))
-        return search.ranked(search.in_buckets(visits, codes, "cell"), size)
-
     def search(
         self, queries: DataFrame, k: int, records: DataFrame, shortlist: int = 100, probe_cells: int = 8
     ) -> DataFrame:
@@ -108,7 +110,62 @@ class CodeIndex(StoredIndex):
         candidates = self.shortlist(queries, max(k, shortlist), probe_cells).withColumnRenamed("score", "code_score")
         return rescore(candidates, queries, records.select("record_id", "vector"), self.space, k, ["code_score"])
 
-    def _comparable(self, queries: DataFrame, space: Space) -> DataFrame:
-        if not self.codec.encodes_queries:
-            return queries
-        return queries.withColumn("query_vector", self.codec.encoded(space, "query_vector"))
+
+class CompressedIndex(_Codes, SearchIndex):
+    """Product codes by learned cell, together with the ``full`` records that shortlists are rescored by."""
+
+    @classmethod
+    def build(
+        cls, records: DataFrame, space: Space, path: str, code_bytes: int = 16, cells: int | None = None
+    ) -> CompressedIndex:
+        """A code takes the greatest common divisor of the dimension and ``code_bytes``."""
+        learned, draft = learn_cells(records, space, cells), cls._start(records.sparkSession, path, space)
+        slices = math.gcd(space.dim, code_bytes)
+        codec = ProductCodec.train(records, Residuals.within(learned, space), slices, tolerance=0.1)
+        draft.replace("model", codec.to_frame(draft.spark))
+        cls(draft)._store(records, codec, learned)
+        return cls(draft.publish())
+
+    def records(self) -> DataFrame:
+        return self.snapshot.unmarked("full").drop(STAMP)
+
+    def search(
+        self, queries: DataFrame, k: int, scope: Scope = Scope(), shortlist_per_hit: int = 5, probe_cells: int = 8
+    ) -> DataFrame:
+        """Each query's ``k`` best records in its ``scope``, by the full vectors of those that the codes shortlist."""
+
+        def unfiltered(asking: DataFrame, count: int) -> DataFrame:
+            candidates = self.shortlist(asking, shortlist_per_hit * count, probe_cells)
+            return rescore(candidates, asking, self.records().select("record_id", "vector"), self.space, count)
+
+        return self._in_scope(queries, k, scope, unfiltered)
+
+    def _add(self, records: DataFrame) -> None:
+        self._store(records, self.codec, read_cells(self.snapshot, self.space))
+
+    def _delete(self, ids: DataFrame) -> None:
+        super()._delete(ids)
+        self.snapshot.mark("full", ids, self.snapshot.version)
+
+    def _store(self, records: DataFrame, codec: Codec, cells: Cells) -> None:
+        """Records of an index that had none to learn from get no codes; every search of it is exact."""
+        draft, usable = self.snapshot, records.where(self.space.usable("vector"))
+        encodable = usable if len(cells.labels) else usable.limit(0)
+        write_codes = partial(_append_codes, draft, encodable, self.space, codec, cells)
+        concurrently(draft.spark, [write_codes, partial(draft.append, "full", stamped(usable, draft.version))])
+
+
+def _append_codes(
+    draft: Draft, records: DataFrame, space: Space, codec: Codec, cells: Cells | None, keep_errors: bool = False
+) -> None:
+    codes = indexable(records, space)
+    if cells is not None:
+        codes, space = Regions.single(space, cells).assign(codes), Residuals.within(cells, space)
+    codes = codes.withColumn("vector", codec.encoded_with_error(space, "vector"))
+    if keep_errors:
+        codes = codes.withColumn("squared_error", F.col("vector.squared_error"))
+    codes = codes.withColumn("vector", F.col("vector.code"))
+    if cells is None:
+        draft.append("records", codes)
+    else:
+        append_by_cell(draft, cells, pin(codes), codec.search_space(Space(space.dim)))

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vecspark.operators.lookups import look_up
+from vecspark.operators.results import best_by_score, fill_short_lists
+from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.sources.snapshots import Draft, Snapshot
+from vecspark.sources.snapshots import STAMP, Draft, Snapshot, WriteId
+
+# Under a filter, an approximate index is asked for this many times the hits that are wanted.
+OVERFETCH = 4
 
 
 class StoredIndex:
@@ -32,6 +41,65 @@ class StoredIndex:
         return draft
 
 
+class SearchIndex(StoredIndex, ABC):
+    """An index that takes filters, inserts and deletes. Further columns of the records are stored to filter on."""
+
+    def records(self) -> DataFrame:
+        """The records that searches can find."""
+        return self.snapshot.unmarked("records").drop(STAMP)
+
+    def ids(self) -> DataFrame:
+        """The ids of all records that the index holds."""
+        return self.records().select("record_id")
+
+    def update(
+        self,
+        added: DataFrame | None = None,
+        deleted_ids: DataFrame | None = None,
+        write_id: WriteId | None = None,
+        **properties,
+    ) -> Self:
+        """Publish a version without the deleted records and with the added ones, whose ids must be new or deleted.
+
+        The other records are not indexed again. ``properties`` are stored with the version.
+        """
+        if self.snapshot.has_applied(write_id):
+            return self
+        changing = type(self)(self.snapshot.draft())
+        if deleted_ids is not None:
+            changing._delete(deleted_ids.toDF("record_id"))
+        if added is not None:
+            changing._add(added)
+        changing.snapshot.properties |= properties
+        return type(self)(changing.snapshot.publish(write_id))
+
+    def _delete(self, ids: DataFrame) -> None:
+        """Hide records in the draft that this index was opened on."""
+        self.snapshot.mark("records", ids, self.snapshot.version)
+
+    @abstractmethod
+    def _add(self, records: DataFrame) -> None:
+        """Index records in the draft that this index was opened on."""
+
+    def _in_scope(
+        self, queries: DataFrame, k: int, scope: Scope, unfiltered: Callable[[DataFrame, int], DataFrame]
+    ) -> DataFrame:
+        """Full lists within ``scope`` from ``unfiltered(queries, k)``, which knows no filters and may fall short.
+
+        If ``k`` of a query's nearest records pass its filter, they are its nearest matches. Otherwise the filter is
+        narrow around the query, and its matches are searched exactly.
+        """
+        queries, records = scope.align(queries, self.records())
+        if scope == Scope():
+            results = unfiltered(queries, k)
+        else:
+            values = records.select("record_id", F.struct(*scope.record_columns).alias("_record"))
+            near = look_up(unfiltered(queries, OVERFETCH * k).drop("rank"), values, ["record_id"])
+            pairs = near.join(queries.select("query_id", *scope.query_columns), "query_id")
+            results = best_by_score(scope.admitted(pairs, "_record"), self.space, k)
+        return fill_short_lists(results, queries, records, self.space, k, scope)
+
+
 def indexable(records: DataFrame, space: Space) -> DataFrame:
     """The ids and vectors of the records that have a point in the space."""
     return records.where(space.usable("vector")).select("record_id", "vector")

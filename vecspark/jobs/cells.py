@@ -14,11 +14,11 @@ from vecspark.jobs.tables import (
     PERSON,
     PERSON_EMBEDDING,
     PERSON_OTHER_EMBEDDING,
+    PROBE_FILTERS,
     SearchedField,
     Tables,
 )
 from vecspark.operators.nearest import approximate_nearest, as_records
-from vecspark.operators.scope import Bound, Scope
 from vecspark.operators.writes import deleted_ids, insert_records
 from vecspark.plans.shared import concurrently, new_folder, union_all
 
@@ -84,9 +84,8 @@ def approx_filtered_search(spark: SparkSession, sf_dir: str, effort: float = 0.5
     """Each probe's ten most similar persons under its wide age filter and its narrow city filter, from one index."""
     tables, searched = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING
     index, probes = _learned_index(tables, searched, "age", "city"), tables.probes(searched, "min_age", "city")
-    scopes = {"age": Scope(bounds=(Bound("age", "gte", "min_age"),)), "city": Scope(same=("city",))}
-    results = concurrently(spark, [partial(index.search_pruned, probes, 10, s, effort) for s in scopes.values()])
-    hits = union_all(result.withColumn("filter_on", F.lit(name)) for name, result in zip(scopes, results))
+    results = concurrently(spark, [partial(index.search_pruned, probes, 10, s, effort) for s in PROBE_FILTERS.values()])
+    hits = union_all(result.withColumn("filter_on", F.lit(name)) for name, result in zip(PROBE_FILTERS, results))
     return hits.selectExpr("query_id AS probe_id", "filter_on", "record_id AS person_id", "rank", "score AS similarity")
 
 

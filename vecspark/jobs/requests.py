@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecspark.jobs.tables import COLLECTION_TABLES, Tables
+from vecspark.jobs.tables import COLLECTION_TABLES, PASSAGE, PERSON, Tables
 from vecspark.operators.requests import count_matches, request_fault
 from vecspark.plans.shared import new_folder
-from vecspark.sources.answers import answer_from_store
+from vecspark.sources.answers import answer_from_history, answer_from_indexes, answer_from_store
 
 
 def check_search_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,3 +29,21 @@ def answer_search_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = tables.store(*COLLECTION_TABLES)
     results = answer_from_store(store.path, tables.read("search_requests"), new_folder(spark, "answers"))
     return results.select("search_no", "rank", "record_id", "score", "embedding", "other_embedding")
+
+
+def serve_requests_from_indexes(
+    spark: SparkSession, sf_dir: str, effort: float = 0.5, store_path: str | None = None
+) -> DataFrame:
+    """The hits of every similarity request, from one stored index per vector field. Runs on one store share these."""
+    tables = Tables(spark, sf_dir)
+    store = tables.store(PERSON, PASSAGE, path=store_path)
+    results = answer_from_indexes(store.path, tables.read("search_requests"), new_folder(spark, "answers"), effort)
+    return results.selectExpr("search_no", "record_id", "int(rank) AS rank", "score")
+
+
+def replay_calls_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest persons for each logged search, among those that existed at the moment when it was sent."""
+    tables = Tables(spark, sf_dir)
+    logs = tables.read("person_writes"), tables.read("search_requests")
+    results = answer_from_history(tables.store(PERSON), PERSON.name, "embedding", *logs, new_folder(spark, "answers"))
+    return results.selectExpr("search_no", "int(rank) AS rank", "record_id AS person_id", "score AS distance")

@@ -1,6 +1,6 @@
 """What the jobs in ``requests`` return, as DuckDB SQL."""
 
-from vecspark.jobs.shared_sql import ALL_RECORDS, finite, point
+from vecspark.jobs.shared_sql import ALL_RECORDS, PERSON_LIFETIMES, finite, point
 
 _CHECKED = f"""
 declared AS (SELECT * FROM (VALUES
@@ -32,8 +32,9 @@ def _compare(value: str, operand: str) -> str:
     return "CASE f.op " + " ".join(f"WHEN '{op}' THEN {value} {sign} {operand}" for op, sign in cases.items()) + " END"
 
 
-_MATCHED = f"""{_CHECKED},
-records AS {ALL_RECORDS},
+def _matched(records: str) -> str:
+    return f"""{_CHECKED},
+records AS {records},
 terms AS (SELECT search_no, collection, len(filters) AS needed, unnest(filters) AS f
           FROM checked WHERE filter_fault IS NULL),
 compared AS (
@@ -52,8 +53,13 @@ matched AS (
     UNION ALL
     SELECT search_no, record_id FROM checked JOIN records USING (collection) WHERE coalesce(len(filters), 0) = 0)"""
 
+
+_MATCHED = _matched(ALL_RECORDS)
+
 CHECK_SEARCH_REQUESTS = f"WITH {_CHECKED} SELECT search_no, status FROM checked"
 
+MATCHING_IDS = f"WITH {_MATCHED} SELECT search_no, list(record_id) AS ids FROM matched GROUP BY search_no"
+
 COUNT_REQUEST_MATCHES = f"""
 WITH {_MATCHED}
 SELECT search_no, CASE WHEN filter_fault IS NULL THEN count(record_id) END AS matches
@@ -78,3 +84,18 @@ SELECT search_no, rank, record_id, score, CASE WHEN with_vectors THEN embedding
        CASE WHEN with_vectors THEN other_embedding END AS other_embedding
 FROM ranked JOIN records USING (collection, record_id)
 """
+
+_EVER_STORED = f"""(SELECT 'Person' AS collection, person_id AS record_id, {point("embedding", 16)} AS v, *
+    FROM {PERSON_LIFETIMES} UNION ALL BY NAME SELECT * FROM {ALL_RECORDS} WHERE false)"""
+
+REPLAY_CALLS_IN_TIME = f"""
+WITH {_matched(_EVER_STORED)},
+seen AS (
+    SELECT search_no, max_rows, person_id, list_distance(v, {point("query_vector", 16)}) AS distance
+    FROM checked JOIN matched USING (search_no) JOIN records USING (record_id)
+    WHERE status = 'ok' AND dim = 16 AND v IS NOT NULL
+      AND coalesce(inserted_at < sent_at, true) AND coalesce(deleted_at >= sent_at, true))
+SELECT search_no, (row_number() OVER (PARTITION BY search_no ORDER BY distance, person_id))::INT AS rank,
+       person_id, distance
+FROM seen QUALIFY rank <= max_rows
+"""

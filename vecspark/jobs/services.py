@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecspark.jobs.tables import PASSAGE, PERSON, PERSON_EMBEDDING, PRODUCT, Tables, empty_store
+from vecspark.jobs.tables import COLLECTION_TABLES, PASSAGE, PERSON, PERSON_EMBEDDING, PRODUCT, Tables, empty_store
 from vecspark.operators.lookups import all_records
 from vecspark.operators.scope import Bound, Scope
 from vecspark.plans.shared import concurrently, new_folder, union_all
@@ -20,10 +20,11 @@ from vecspark.sources.exports import (
     export_objects,
     export_single_vectors,
 )
-from vecspark.sources.imports import POINT_IDS, ServiceCollection, decode_objects, import_points, migrate_points
+from vecspark.sources.imports import POINT_IDS, ServiceCollection, import_points, migrate_points
+from vecspark.sources.objects import REJECTED_OBJECTS, decode_objects, import_objects
 from vecspark.sources.point_queries import search_points
 from vecspark.sources.points import PointMirror
-from vecspark.sources.snapshots import WriteId
+from vecspark.sources.store import Store
 
 _log = logging.getLogger(__name__)
 
@@ -84,11 +85,20 @@ def import_single_vector_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _imported(Tables(spark, sf_dir), _PASSAGE_INDEX)
 
 
-def migrate_service_to_store(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Move the dump's three collections into a new store and list each record with its old and new id."""
-    tables, store = Tables(spark, sf_dir), empty_store(spark)
+def import_typed_objects(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> DataFrame:
+    """Store a dump's objects as typed records under their UUIDs, and list each as imported or with its fault."""
+    store = Store(spark, store_path or new_folder(spark, "store"))
+    import_objects(store, list(COLLECTION_TABLES), Tables(spark, sf_dir).read("typed_objects"))
+    imported = all_records(store.collections()).withColumnRenamed("record_id", "object_id")
+    rejected = store.side_table(REJECTED_OBJECTS).selectExpr("collection", "object_id", "reason AS status")
+    return union_all([rejected, imported.withColumn("status", F.lit("imported"))])
+
+
+def migrate_service_to_store(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> DataFrame:
+    """Move the dump's three collections into a store and list each record with its old and new id."""
+    store = Store(spark, store_path or new_folder(spark, "store"))
     sources = _PERSON_POINTS, _PRODUCT_POINTS, _PASSAGE_INDEX
-    migrate_points(store, sources, tables.read("service_points"), WriteId(tables.path("service_points")))
+    migrate_points(store, sources, Tables(spark, sf_dir).read("service_points"))
     records = all_records(store.collections()).join(store.side_table(POINT_IDS), ["collection", "record_id"])
     return records.selectExpr("collection", "point_id", "record_id", "coalesce(name, topic) AS label")
 

@@ -65,3 +65,35 @@ SELECT collection, record_id, CASE
     ELSE 'intact' END AS status
 FROM {shared.ALL_RECORDS}
 """
+
+
+def _imported_objects(collection: str, scalars: dict[str, str], vectors: dict[str, int]) -> str:
+    entries = {name: f"list_filter(properties, lambda p: p.name = '{name}')[-1]" for name in scalars}
+    values = {name: f"list_filter(vectors, lambda v: v.name = '{name}')[1].elements" for name in vectors}
+    fits = []
+    for name, kind in scalars.items():
+        own, other = ("text", "number") if kind == "str" else ("number", "text")
+        values[name] = value = f"{entries[name]}.{own}_value"
+        fits.append(f"coalesce({entries[name]}.data_type = '{own}', false) AND {entries[name]}.{other}_value IS NULL")
+        if kind == "int":
+            fits.append(f"coalesce({value} = floor({value}) AND {value} >= -pow(2, 63) AND {value} < pow(2, 63), true)")
+            values[name] = f"try_cast({value} AS BIGINT)"
+    named = "list_transform(coalesce(properties, []), lambda p: coalesce(p.name, ''))"
+    return f"""SELECT collection, object_id, CASE
+            WHEN list_sort(list_distinct({named})) <> {sorted(scalars)} THEN 'wrong_fields'
+            WHEN NOT ({" AND ".join(fits)}) THEN 'wrong_type'
+            WHEN {" OR ".join(["false", *(f"len({values[name]}) <> {dim}" for name, dim in vectors.items())])}
+                THEN 'wrong_length' ELSE 'imported' END AS status,
+        {", ".join(f"CASE WHEN status = 'imported' THEN {value} END AS {name}" for name, value in values.items())}
+        FROM latest WHERE collection = '{collection}'"""
+
+
+IMPORT_TYPED_OBJECTS = f"""
+WITH latest AS (SELECT DISTINCT ON (collection, object_id) * FROM typed_objects ORDER BY dump_no DESC)
+SELECT collection, object_id, status, name, age, city, rating, price, topic, edition, body, embedding, other_embedding
+FROM ({_imported_objects("Person", shared.PERSON_SCALARS, {"embedding": 16, "other_embedding": 48})}
+    UNION ALL BY NAME {_imported_objects("Product", shared.PRODUCT_SCALARS, {})}
+    UNION ALL BY NAME {_imported_objects("Passage", shared.PASSAGE_SCALARS, {"embedding": 128})}
+    UNION ALL BY NAME SELECT collection, object_id, 'unknown_collection' AS status FROM latest
+        WHERE collection NOT IN ('Person', 'Product', 'Passage'))
+"""

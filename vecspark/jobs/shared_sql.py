@@ -103,6 +103,19 @@ SURVIVING_PERSONS = f"""(SELECT * FROM persons
 _AFTER_WRITES = f"(SELECT * FROM {SURVIVING_PERSONS} UNION ALL BY NAME SELECT * FROM {APPENDED_PERSONS})"
 UPDATED_PERSONS = points(_AFTER_WRITES, "person_id", "embedding", 16)
 
+_WRITES = "(SELECT DISTINCT ON (call_no) * FROM person_writes)"
+_DELETES = f"(SELECT * FROM {_WRITES} WHERE op = 'delete' AND (record_id IS NULL) <> (held_call_no IS NULL))"
+PERSON_LIFETIMES = f"""(
+    SELECT *, (SELECT min(sent_at) FROM {_DELETES} WHERE record_id = person_id) AS deleted_at FROM persons
+    UNION ALL BY NAME
+    SELECT {LAST_PERSON_ID} + row_number() OVER (ORDER BY call_no) AS person_id, call_no, sent_at AS inserted_at,
+           name, age, city, rating, embedding, other_embedding,
+           (SELECT min(d.sent_at) FROM {_DELETES} d WHERE d.held_call_no = i.call_no AND d.call_no > i.call_no)
+               AS deleted_at
+    FROM {_WRITES} i
+    WHERE op = 'insert' AND coalesce(len(embedding), 16) = 16 AND coalesce(len(other_embedding), 48) = 48)"""
+PERSONS_AFTER_MIXED_WRITES = f"(SELECT * FROM {PERSON_LIFETIMES} WHERE deleted_at IS NULL)"
+
 ALL_RECORDS = """(
     SELECT collection, record_id, name, age, city, rating, price, topic, edition, body, embedding, other_embedding
     FROM (SELECT 'Person' AS collection, person_id AS record_id, * FROM persons

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from vecspark.functions.predicates import Filter
 from vecspark.jobs.tables import PASSAGE, PERSON, PERSON_EMBEDDING, PRODUCT, Tables, empty_store
 from vecspark.operators.lookups import all_records
+from vecspark.operators.mixed_writes import apply_writes, consecutive_batches
 from vecspark.operators.nearest import search_collection
 from vecspark.operators.scans import filter_records
 from vecspark.operators.writes import apply_deletes, delete_matching, delete_outcomes, insert_records
 from vecspark.plans.shared import concurrently, new_folder, union_all
 from vecspark.schema import Declaration, names
-from vecspark.sources.json_records import LINE_OUTCOMES, ingest_lines
-from vecspark.sources.snapshots import WriteId
-from vecspark.sources.store import Store
+from vecspark.sources.json_records import LINE_OUTCOMES, ingest_files, ingest_lines
+from vecspark.sources.store import TARGET_FILE_BYTES, Store
 
 _SECOND_SESSION_START = "2024-03-16 00:00:00Z"
 
@@ -39,18 +39,26 @@ def insert_then_search(spark: SparkSession, sf_dir: str, store_path: str | None
     """Insert the new persons into an empty collection, then find each probe's nearest person in Orvendale."""
     tables, store = Tables(spark, sf_dir), Store(spark, store_path or new_folder(spark, "store"))
     store.register(PERSON)
-    insert_records(store, PERSON, tables.read("new_persons"), WriteId(tables.path("new_persons")))
+    insert_records(store, PERSON, tables.read("new_persons"))
     declaration = store.declaration("Person")
     candidates = filter_records(store.records("Person"), declaration, Filter("Person", "city", "eq", "Orvendale"))
     hits = search_collection(tables.probes(PERSON_EMBEDDING), candidates, declaration, "embedding", 1, carry=["name"])
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "name", "score AS distance")
 
 
-def ingest_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Insert the JSON lines that fit their collections and report every line's status and new id."""
+def ingest_json_records(
+    spark: SparkSession, sf_dir: str, lines_folder: str | None = None, store_path: str | None = None
+) -> DataFrame:
+    """Insert the JSON lines that fit their collections and report every line's status and new id.
+
+    The lines are those of the files in ``<lines_folder>/<collection>/``, or else of the table ``record_lines``.
+    """
     tables = Tables(spark, sf_dir)
-    store = tables.store(PERSON, PRODUCT, PASSAGE)
-    ingest_lines(store, tables.read("record_lines"), WriteId(tables.path("record_lines")))
+    store = tables.store(PERSON, PRODUCT, PASSAGE, path=store_path)
+    if lines_folder:
+        ingest_files(store, lines_folder)
+    else:
+        ingest_lines(store, tables.read("record_lines"))
     return store.side_table(LINE_OUTCOMES)
 
 
@@ -121,13 +129,9 @@ def collection_lifecycle(spark: SparkSession, sf_dir: str, folder: str | None =
     Run again with the same ``folder`` after a stop, it applies only the writes that are still missing.
     """
     tables, folder = Tables(spark, sf_dir), folder or new_folder(spark, "lifecycle")
-    store = Store(spark, f"{folder}/store")
-    if PERSON not in store.declarations():
-        change = store.change()
-        change.adopt(PERSON, tables.path("persons"))
-        change.commit()
-    apply_deletes(store, tables.read("delete_requests"), write_id=WriteId(tables.path("delete_requests")))
-    insert_records(store, PERSON, tables.read("new_persons"), WriteId(tables.path("new_persons")))
+    store = tables.store(PERSON, path=f"{folder}/store")
+    apply_deletes(store, tables.read("delete_requests"))
+    insert_records(store, PERSON, tables.read("new_persons"))
 
     records = _saved_and_loaded(store, f"{folder}/save").records("Person", with_insert_no=True)
     probes = tables.probes(PERSON_EMBEDDING)
@@ -136,6 +140,22 @@ def collection_lifecycle(spark: SparkSession, sf_dir: str, folder: str | None =
     return hits.toDF("probe_id", "rank", "person_id", "distance", "inserted")
 
 
+def compact_collection(
+    spark: SparkSession, sf_dir: str, batches: int = 10, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Apply the persons' write log in batches, fold the result into even files, and list each record with its file."""
+    tables = Tables(spark, sf_dir)
+    store = tables.store(PERSON)
+    for calls in consecutive_batches(tables.read("person_writes"), batches):
+        apply_writes(store, PERSON.name, calls)
+    change = store.change()
+    change.compact(PERSON.name, target_file_bytes)
+    change.commit()
+    next_id = F.lit(store.next_id(PERSON.name)).cast("long")
+    data_file = F.substring_index(F.input_file_name(), "/", -1)
+    return store.records(PERSON.name).withColumns({"next_id": next_id, "data_file": data_file})
+
+
 def _saved_and_loaded(store: Store, path: str) -> Store:
     store.save(path)
     loaded = empty_store(store.spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.indexes.cells import CellIndex, with_cell_sizes
+from vecspark.indexes.following import CollectionIndex
 from vecspark.jobs.tables import PASSAGE, PERSON, PERSON_EMBEDDING, Tables
 from vecspark.operators.nearest import as_records
 from vecspark.operators.results import SavedSearches
@@ -74,5 +75,25 @@ def stream_cell_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.selectExpr("record_id AS insert_no", "cell", "distance", "cell_size", "cell_radius")
 
 
+def stream_mixed_writes(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream inserts and deletes into the persons and their pivot index, and list every record with its cell.
+
+    Run again with the same ``folder``, it goes on from where it stopped.
+    """
+    tables, folder = Tables(spark, sf_dir), folder or new_folder(spark, "mixed")
+    store = tables.store(PERSON, path=f"{folder}/store")
+    settings = {"pivots": tables.pivots()}
+    following = CollectionIndex(store, PERSON.name, "embedding", "cells", f"{folder}/cells", settings)
+    following.sync()
+    calls, progress = tables.stream("person_writes", cut_into=f"{folder}/log"), Progress(f"{folder}/progress")
+    consumers.consume_writes(calls, store, PERSON.name, progress, [following]).awaitTermination()
+
+    index = following.open()
+    indexed = union_all([index.records(), index.unindexed()]).selectExpr("record_id AS person_id", "cell", "distance")
+    records = store.records(PERSON.name, with_insert_no=True).join(indexed, "person_id", "full")
+    origin = "insert_no IS NOT NULL AS inserted", "coalesce(insert_no, person_id) AS source_no"
+    return records.selectExpr(*origin, *PERSON.columns, "cell", "distance")
+
+
 def _progress(spark: SparkSession) -> Progress:
     return Progress(new_folder(spark, "progress"))

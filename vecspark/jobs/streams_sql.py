@@ -2,7 +2,16 @@
 
 from vecspark.jobs.cells_sql import assigned
 from vecspark.jobs.requests_sql import ANSWER_SEARCH_REQUESTS
-from vecspark.jobs.shared_sql import NEW_PERSONS, PROBES, SURVIVING_PERSONS, named_hits, top, usable
+from vecspark.jobs.shared_sql import (
+    NEW_PERSONS,
+    PERSONS_AFTER_MIXED_WRITES,
+    PROBES,
+    SURVIVING_PERSONS,
+    named_hits,
+    points,
+    top,
+    usable,
+)
 
 STREAM_DELETES = f"SELECT * FROM {SURVIVING_PERSONS}"
 
@@ -23,3 +32,11 @@ STREAM_STANDING_SEARCHES = named_hits(
 )
 
 STREAM_CELL_INDEX = f"SELECT id AS insert_no, * EXCLUDE (id) FROM {assigned(NEW_PERSONS)}"
+
+# A stream gives the same rows, except that the ids of inserted records depend on how it was batched.
+CELLS_AFTER_MIXED_WRITES = f"""
+SELECT call_no IS NOT NULL AS inserted, coalesce(call_no, person_id) AS source_no, person_id,
+       name, age, city, rating, embedding, other_embedding, cell, distance
+FROM {PERSONS_AFTER_MIXED_WRITES}
+LEFT JOIN {assigned(points(PERSONS_AFTER_MIXED_WRITES, "person_id", "embedding", 16))} ON id = person_id
+"""

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from vecspark.operators.nearest import as_queries, as_records
+from vecspark.operators.scope import Bound, Scope
 from vecspark.operators.space import Space
 from vecspark.operators.writes import insert_records
 from vecspark.plans.shared import concurrently, new_folder
 from vecspark.schema import Declaration, Field, vector_field
-from vecspark.sources.exports import NAMED_VECTORS
+from vecspark.sources.exports import NAMED_VECTORS, TYPED_PROPERTIES
 from vecspark.sources.store import Store
 from vecspark.streaming.logs import replay_log
 
@@ -46,6 +47,10 @@ SCHEMAS = {
     **{table: declaration.schema for declaration, table in COLLECTION_TABLES.items()},
     "new_persons": """insert_no long, sent_at timestamp, name string, age long, city string, rating double,
         embedding array<float>, other_embedding array<float>""",
+    "person_writes": """call_no long, sent_at timestamp, op string, record_id long, held_call_no long, name string,
+        age long, city string, rating double, embedding array<float>, other_embedding array<float>""",
+    "typed_objects": f"""dump_no long, collection string, object_id string, properties {TYPED_PROPERTIES},
+        vectors {NAMED_VECTORS}""",
     "record_lines": "line_no long, collection string, json_text string",
     "service_points": f"dump_no long, {_POINT}",
     "point_writes": f"write_no long, sent_at timestamp, op string, {_POINT}",
@@ -82,6 +87,9 @@ PERSON_EMBEDDING = SearchedField(PERSON, "embedding", "embedding")
 PERSON_OTHER_EMBEDDING = SearchedField(PERSON, "other_embedding", "other_embedding")
 PASSAGE_EMBEDDING = SearchedField(PASSAGE, "embedding", "passage_embedding")
 
+# The two filters that a probe brings for the persons: a wide one and a narrow one.
+PROBE_FILTERS = {"age": Scope(bounds=(Bound("age", "gte", "min_age"),)), "city": Scope(same=("city",))}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -96,18 +104,19 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, batches: int = 3) -> DataFrame:
-        return replay_log(self.spark, self.path(table), SCHEMAS[table], batches)
+    def stream(self, table: str, batches: int = 3, cut_into: str | None = None) -> DataFrame:
+        return replay_log(self.spark, self.path(table), SCHEMAS[table], batches, cut_into)
 
     def collections(self) -> dict[Declaration, DataFrame]:
         return {declaration: self.read(table) for declaration, table in COLLECTION_TABLES.items()}
 
-    def store(self, *declarations: Declaration) -> Store:
-        """A new store that starts with these collections' tables, which stay where they are."""
-        store = empty_store(self.spark)
+    def store(self, *declarations: Declaration, path: str | None = None) -> Store:
+        """The store in ``path``, or a new one. Collections that it lacks start as their tables, left where they are."""
+        store = Store(self.spark, path) if path else empty_store(self.spark)
         change = store.change()
-        concurrently(self.spark, [partial(change.adopt, d, self.path(COLLECTION_TABLES[d])) for d in declarations])
-        change.commit()
+        if absent := [declaration for declaration in declarations if declaration not in change.declarations()]:
+            concurrently(self.spark, [partial(change.adopt, d, self.path(COLLECTION_TABLES[d])) for d in absent])
+            change.commit()
         return store
 
     def records(self, searched: SearchedField, *others: str | Column) -> DataFrame:

@@ -1,13 +1,15 @@
 """The filter lists of search requests as a ``Scope``: equalities become a join key, the rest become bounds.
 
-A filter is a struct (collection, field, op, text_value, number_value). Text fields are compared with
+A filter is a struct (collection, field, op, text_value, number_value). Texts, dates and timestamps are compared with
 ``text_value`` and all others with ``number_value``; ``eq`` with both values null asks for a missing value.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,16 @@ from pyspark.sql import functions as F
 from vecspark.functions.ids import fingerprint
 from vecspark.functions.predicates import all_of
 from vecspark.operators.scope import RANGE_OPS, Bound, Scope
+from vecspark.plans.bounded import collect_if_few
+from vecspark.plans.buckets import is_among
 from vecspark.schema import Declaration, Field
 
 # The sorted names of the fields that a request compares for equality, and of those that it bounds.
 Shape = tuple[Sequence[str], Sequence[str]]
 
+# The requests' texts become a filter on the scan if they are at most this many, each of at most this many bytes.
+_MAX_LISTED_TEXTS = 2000
+
 _EQUAL_FIELDS = "sort_array(array_distinct(filter(filters, f -> f.op = 'eq').field))"
 _BOUNDED_FIELDS = "sort_array(array_distinct(filter(filters, f -> f.op != 'eq').field))"
 
@@ -56,6 +63,20 @@ class RequestFilters:
         satisfiable = requests.where(all_of(map(_satisfiable, self.declaration.scalars)))
         return satisfiable.select(F.col("search_no").alias("query_id"), key, *operands, *columns)
 
+    def asked_for(self, requests: DataFrame) -> Column:
+        """A filter for the scan that keeps every match. It lists the texts asked for, if every request names one."""
+        texts = [field for field in self.declaration.scalars if field.kind == "str"]
+        keys = {next((field for field in texts if field.name in equal), None) for equal, _ in self.shapes}
+        if None in keys:
+            return F.lit(True)
+        listed = []
+        for field in keys:
+            values = requests.select(F.explode(F.expr(_operands(field, "eq"))).alias("text")).distinct()
+            fits = F.coalesce(F.octet_length("text") <= _MAX_LISTED_TEXTS, F.lit(True))
+            few = collect_if_few(values.select(F.when(fits, F.col("text")), fits), _MAX_LISTED_TEXTS)
+            listed.append(is_among(field.name, few[0]) if few is not None and all(few[1].to_pylist()) else F.lit(True))
+        return reduce(operator.or_, listed)
+
     def records(self, records: DataFrame, *columns: str | Column) -> DataFrame:
         """The records once for each kind of key in use, with their bounded fields."""
         kinds = {(tuple(equal), tuple(bounded) if self.split_by_bounds else ()) for equal, bounded in self.shapes}
@@ -68,7 +89,7 @@ class RequestFilters:
 
     def _keyed_copy(self, equal: Sequence[str], bounded: Sequence[str]) -> Column:
         def value_if(wanted: bool, field: Field) -> Column:
-            return (F.col(field.name) if wanted else F.lit(None)).cast("string" if field.kind == "str" else "double")
+            return F.expr(_comparable(f"`{field.name}`" if wanted else "NULL", field))
 
         terms = [(F.lit(f.name in equal), value_if(f.name in equal, f)) for f in self.declaration.scalars]
         values = [value_if(f.name in bounded or not self.split_by_bounds, f).alias(_column(f)) for f in self._bounded]
@@ -89,13 +110,21 @@ def _key(terms: Iterable[tuple[Column, Column]], bounded_fields: Column) -> Colu
     return fingerprint(bounded_fields, *[part for term in terms for part in term]).alias("_key")
 
 
-def _value_part(field: Field) -> str:
-    return "text_value" if field.kind == "str" else "number_value"
+def _comparable(value: str, field: Field) -> str:
+    """SQL for a value of the field, or for a filter's, as the text or double that searches compare."""
+    if field.is_time:
+        value = f"{'unix_date' if field.kind == 'date' else 'unix_micros'}(try_cast({value} AS {field.kind}))"
+    return f"{'string' if field.kind == 'str' else 'double'}({value})"
+
+
+def _operand(field: Field) -> str:
+    """SQL for the value of the filter ``f``."""
+    return _comparable("f.text_value" if field.travels_as_text else "f.number_value", field)
 
 
 def _operands(field: Field, op: str) -> str:
     """SQL for the values that a request compares the field with under one op."""
-    return f"filter(filters, f -> f.field = '{field.name}' AND f.op = '{op}').{_value_part(field)}"
+    return f"transform(filter(filters, f -> f.field = '{field.name}' AND f.op = '{op}'), f -> {_operand(field)})"
 
 
 def _tightest_operand(field: Field, op: str) -> Column:
@@ -105,7 +134,7 @@ def _tightest_operand(field: Field, op: str) -> Column:
 
 def _satisfiable(field: Field) -> Column:
     """False if a filter on the field lacks a usable value, or if two equalities on it disagree."""
-    operand, equal = f"f.{_value_part(field)}", _operands(field, "eq")
+    operand, equal = _operand(field), _operands(field, "eq")
     has_value = f"{operand} IS NOT NULL" + ("" if field.kind == "str" else f" AND NOT isnan({operand})")
     asks_for_null = "f.op = 'eq' AND f.text_value IS NULL AND f.number_value IS NULL"
     return F.expr(

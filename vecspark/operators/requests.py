@@ -7,13 +7,13 @@ one search, in which each meets only the records that pass its equalities.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vecspark.functions.predicates import COMPARISONS, first_reason
+from vecspark.functions.predicates import COMPARISONS, all_of, first_reason
 from vecspark.functions.vectors import dimension
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.counting import count_in_scope
@@ -21,13 +21,19 @@ from vecspark.operators.lookups import Collections, all_records, look_up
 from vecspark.operators.nearest import exact_hits
 from vecspark.operators.request_filters import RequestFilters, filter_shape
 from vecspark.operators.space import Space
-from vecspark.plans.ranking import first_per_group
+from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
 from vecspark.plans.shared import checkpoint, concurrently, pin, union_all
 from vecspark.plans.skew import join_to_measured
 from vecspark.schema import Declaration, names
 
 _NO_LIMIT = 1 << 62
 
+# Requests that agree in these columns share one search.
+_KIND = "collection", "ranked_by", "is_long"
+
+# Gives the unranked hits, with their ``score``, of requests that are ranked by the named vector field.
+SimilaritySearch = Callable[[str, DataFrame, RequestFilters, DataFrame], DataFrame]
+
 
 def request_fault(declarations: Iterable[Declaration], filters_only: bool = False) -> Column:
     """Why a request cannot run, or null. With ``filters_only`` its similarity and limit are not looked at."""
@@ -38,6 +44,12 @@ def request_fault(declarations: Iterable[Declaration], filters_only: bool = Fals
     return fault
 
 
+def similarity_fault(declarations: Iterable[Declaration]) -> Column:
+    """``request_fault`` for a service that answers only similarity searches with a limit."""
+    unbounded = first_reason((F.isnull("vector_field"), "no_similarity"), (F.isnull("max_rows"), "no_limit"))
+    return F.coalesce(request_fault(declarations), unbounded)
+
+
 def count_matches(requests: DataFrame, collections: Collections) -> DataFrame:
     """Per ``search_no`` the number of records that pass its filters; null if these cannot be applied."""
     distinct = requests.select("search_no", "collection", _filter_list()).dropDuplicates(["search_no"])
@@ -55,11 +67,12 @@ def count_matches(requests: DataFrame, collections: Collections) -> DataFrame:
     return union_all([zeros, *counts]).groupBy("query_id").agg(F.sum("matches")).toDF("search_no", "matches")
 
 
-def answer(requests: DataFrame, collections: Collections) -> DataFrame:
+def answer(requests: DataFrame, collections: Collections, similar: SimilaritySearch | None = None) -> DataFrame:
     """The hits (``search_no``, ``rank``, ``record_id``, ``score``) of distinct requests without a fault.
 
-    A request with a similarity and a limit is ranked under its field's metric. Any other gets its matches in
-    id order, with a null score.
+    A request with a similarity and a limit is ranked under its field's metric, exactly unless ``similar`` is given.
+    Any other gets its matches in id order, with a null score. Requests with a large limit or none are searched and
+    ranked apart, so that the hits of all others are cut to their limits before they are shuffled.
     """
     requests = requests.select(
         "search_no",
@@ -69,19 +82,24 @@ def answer(requests: DataFrame, collections: Collections) -> DataFrame:
         F.when(F.col("max_rows").isNotNull(), F.col("vector_field")).alias("ranked_by"),
         F.coalesce(F.col("max_rows").cast("long"), F.lit(_NO_LIMIT)).alias("k"),
     )
+    requests = requests.withColumn("is_long", F.col("k") > MAX_WINDOW_LIMIT)
 
     def search(kind: Row) -> DataFrame:
         filters = RequestFilters(_declared(collections, kind.collection), kind.shapes)
-        own = requests.where((F.col("collection") == kind.collection) & F.col("ranked_by").eqNullSafe(kind.ranked_by))
-        hits = _hits_by_id if kind.ranked_by is None else partial(_hits_by_similarity, kind.ranked_by)
+        own = requests.where(all_of(F.col(name).eqNullSafe(kind[name]) for name in _KIND))
+        hits = _hits_by_id if kind.ranked_by is None else partial(similar or _hits_by_similarity, kind.ranked_by)
         return hits(own, filters, collections[filters.declaration])
 
     summary = F.collect_set(filter_shape()).alias("shapes"), F.max("k").alias("k")
-    kinds = requests.groupBy("collection", "ranked_by").agg(*summary).collect()
-    found = concurrently(requests.sparkSession, [partial(search, kind) for kind in kinds])
+    kinds = requests.groupBy(*_KIND).agg(*summary).collect()
     nothing = all_records(collections).selectExpr("0L query_id", "0L k", "0D cost", "record_id", "0D score").limit(0)
-    largest_k = max([kind.k for kind in kinds], default=1)
-    ranked = first_per_group(union_all([nothing, *found]), ["query_id"], ["cost", "record_id"], largest_k)
+
+    def rank(is_long: bool) -> DataFrame:
+        own = [kind for kind in kinds if kind.is_long == is_long]
+        found = union_all([nothing, *concurrently(requests.sparkSession, [partial(search, kind) for kind in own])])
+        return first_per_group(found, ["query_id"], ["cost", "record_id"], max([kind.k for kind in own], default=1))
+
+    ranked = union_all(concurrently(requests.sparkSession, [partial(rank, False), partial(rank, True)]))
     return ranked.where("rank <= k").selectExpr("query_id AS search_no", "bigint(rank) AS rank", "record_id", "score")
 
 
@@ -145,5 +163,6 @@ def _hits_by_id(requests: DataFrame, filters: RequestFilters, records: DataFrame
 
 def _hits(requests: DataFrame, filters: RequestFilters, records: DataFrame, space: Space, vector: Column) -> DataFrame:
     queries = filters.queries(requests, "query_vector", "k")
+    records = records.where(filters.asked_for(requests))
     keyed = filters.records(records, F.col(filters.declaration.id_column).alias("record_id"), vector.alias("vector"))
     return exact_hits(Search(space, filters.scope), queries, keyed, F.col("k"))

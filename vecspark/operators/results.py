@@ -44,7 +44,7 @@ def best_by_score(hits: DataFrame, space: Space, k: int) -> DataFrame:
 
 
 def fill_short_lists(
-    results: DataFrame, queries: DataFrame, records: DataFrame, space: Space, length: int
+    results: DataFrame, queries: DataFrame, records: DataFrame, space: Space, length: int, scope: Scope = Scope()
 ) -> DataFrame:
     """Answer exactly the usable queries for which an approximate search found fewer than ``length`` hits."""
     found = checkpoint(results)
@@ -52,7 +52,7 @@ def fill_short_lists(
     short = pin(queries.where(space.usable("query_vector")).join(full, "query_id", "left_anti"))
     if short.rows == 0:
         return found
-    return found.join(full, "query_id", "left_semi").unionByName(nearest(short.frame, records, space, length))
+    return found.join(full, "query_id", "left_semi").unionByName(nearest(short.frame, records, space, length, scope))
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecspark.functions.matrices import whole
+from vecspark.functions.predicates import COMPARISONS, all_of
 
 RANGE_OPS = ("lt", "lte", "gt", "gte")
 
@@ -94,6 +95,14 @@ class Scope:
                 queries = queries.where(F.col(bound.operand).isNotNull())
         return queries, records
 
+    def admitted(self, pairs: DataFrame, record: str) -> DataFrame:
+        """The pairs in scope among aligned queries that each have a record's columns as the struct ``record``."""
+        values, types = F.col(record), pairs.schema[record].dataType
+        checks: list[Column] = [values[name].eqNullSafe(F.col(name)) for name in self.same]
+        checks += [COMPARISONS[bound.op](values[bound.field], F.col(bound.operand)) for bound in self.bounds]
+        checks += [~F.isnan(values[field.name]) for field in types if isinstance(field.dataType, _FLOATING)]
+        return pairs.where(all_of(checks))
+
     def ranges(self, queries: pa.Table, records: pa.Table) -> list[Range]:
         """The bounds on each field. A missing value becomes 0, which only a query without bounds accepts."""
         return [self._range(field, queries, records) for field in self.bounded_fields]

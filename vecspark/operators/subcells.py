@@ -1,4 +1,4 @@
-"""A second level of cells, for joins so large that the centres which executors can hold leave huge cells.
+"""A second level of cells, for joins and indexes so large that the centres which executors hold leave huge cells.
 
 Each first-level cell gets centres of its own. They are fitted in tasks and kept in a table, one row per cell,
 which meets the records and queries of that cell through a shuffle. Results are the same as without them.
@@ -25,17 +25,21 @@ from vecspark.plans.buckets import Meetings, buckets_per_tile, map_buckets
 from vecspark.plans.shared import Pinned, checkpoint, pin
 from vecspark.plans.skew import join_null_safe
 
-_SUBCELL = "_subcell"
+SUBCELL = "_subcell"
 
 
 @dataclass(frozen=True)
 class Subcells:
-    """The ``centres`` within every bucket of records that ``keys`` name."""
+    """The ``centres`` within every bucket of records that ``keys`` name.
+
+    Subcells of a ``stored`` index have labels that differ between buckets, so that a scan can skip by label alone.
+    """
 
     space: Space
     keys: tuple[str, ...]
     centres: Pinned
-    block_cells: int
+    block_cells: int = 1
+    stored: bool = False
 
     @classmethod
     def fit(cls, records: DataFrame, space: Space, keys: Sequence[str], rows_per_cell: int, seed: int) -> Subcells:
@@ -69,12 +73,13 @@ class Subcells:
 
     def search(self, search: Search, visits: DataFrame, records: DataFrame) -> DataFrame:
         """Unranked hits that include the best of each visit to a bucket, from the subcells that can hold them."""
-        search = replace(search, scope=replace(search.scope, same=self.keys))
-        records = also_by_block(records, _SUBCELL, self.block_cells)
+        same = tuple(dict.fromkeys([*search.scope.same, *self.keys]))
+        search = replace(search, scope=replace(search.scope, same=same))
+        records = also_by_block(records, SUBCELL, self.block_cells)
 
         def visit(queries: DataFrame, seen: int, horizon: int) -> DataFrame:
             placed = self._place(queries, "query_vector", outward_step(self.space, seen, horizon, self.block_cells))
-            return search.in_buckets(placed, records, _SUBCELL, thinned=True)
+            return search.in_buckets(placed, records, SUBCELL, thinned=not self.stored)
 
         most_cells = (self.centres.metrics["numbers"] or 0) // self.space.dim
         return widen_until_bounded(checkpoint(visits), visit, most_cells)
@@ -92,7 +97,8 @@ class Subcells:
                 bounds = rows["bound"].to_numpy() if has_bounds else np.full(rows.num_rows, np.inf)
                 chosen, labels = all_visits(parts, space.points(rows[vector]), bounds, choose)
                 for block in row_blocks(len(chosen), space.dim):
-                    yield from rows.take(chosen[block]).append_column(_SUBCELL, pa.array(labels[block])).to_batches()
+                    yield from rows.take(chosen[block]).append_column(SUBCELL, pa.array(labels[block])).to_batches()
 
-        schema = stored.withColumn(_SUBCELL, F.lit(0).cast("long")).schema
-        return map_buckets(self.centres, stored, self.keys, place, schema, right_is_stored=True)
+        schema = stored.withColumn(SUBCELL, F.lit(0).cast("long")).schema
+        placed = map_buckets(self.centres, stored, self.keys, place, schema, right_is_stored=True)
+        return placed.withColumn(SUBCELL, F.xxhash64(*self.keys, SUBCELL)) if self.stored else placed

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from vecspark.functions.predicates import Filter, first_reason
 from vecspark.operators.lookups import Collections, all_records, fetch, look_up
 from vecspark.operators.scans import filter_records
 from vecspark.operators.validation import length_fault
-from vecspark.plans.shared import Pinned, checkpoint, concurrently, pin
+from vecspark.plans.shared import Pinned, concurrently, pin
 from vecspark.schema import Declaration, names
+from vecspark.sources.ledger import Ledger
 from vecspark.sources.snapshots import WriteId
 from vecspark.sources.store import INSERT_NO, Change, Store
 
@@ -26,31 +27,29 @@ def rejected_inserts_table(declaration: Declaration) -> str:
     return f"rejected_inserts/{declaration.name}"
 
 
-def check_inserts(calls: DataFrame, declaration: Declaration) -> tuple[DataFrame, DataFrame]:
-    """The distinct calls (``insert_no`` and the fields) that are accepted, and the rejected with a ``reason``."""
-    distinct = calls.select(INSERT_NO, *names(declaration.fields)).dropDuplicates([INSERT_NO])
-    checked = checkpoint(distinct.withColumn("reason", length_fault(declaration)))
-    return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
-
-
 def insert_records(
-    store: Store, declaration: Declaration, calls: DataFrame, write_id: WriteId | None = None
+    store: Store, declaration: Declaration, calls: DataFrame, write_id: WriteId | None = None, log: str = "inserts"
 ) -> DataFrame:
     """Insert the accepted calls in ``insert_no`` order and quarantine the rest, as one new version.
 
-    Returns each inserted ``insert_no`` with its id. The collection is created on first use. A ``write_id`` that
-    the store has seen inserts nothing.
+    Each ``insert_no`` of the ``log`` is applied once, in whatever run it comes; calls that are numbered on their own
+    need another log name. Returns each newly inserted ``insert_no`` with its id. The collection is created on first
+    use. A ``write_id`` that the store has seen skips the calls without reading them.
     """
     change, returned = store.change(), [INSERT_NO, declaration.id_column]
     change.register(declaration)
-    if change.snapshot.has_applied(write_id):
-        return change.records(declaration.name, with_insert_no=True).select(returned).limit(0)
-    accepted, rejected = check_inserts(calls, declaration)
-    insert = partial(change.insert, declaration.name, accepted, INSERT_NO)
-    quarantine = partial(change.append_side_table, rejected_inserts_table(declaration), rejected)
-    inserted, _ = concurrently(store.spark, [insert, quarantine])
-    change.commit(write_id)
-    return inserted.select(returned)
+    ledger = Ledger(change, f"{log}/{declaration.name}", INSERT_NO)
+    if not change.snapshot.has_applied(write_id):
+        unseen = ledger.unseen(calls.select(INSERT_NO, *names(declaration.fields)))
+        checked = pin(unseen.withColumn("reason", length_fault(declaration)))
+        if checked.rows or ledger.is_new:
+            accepted, rejected = checked.frame.where("reason IS NULL"), checked.frame.where("reason IS NOT NULL")
+            insert = partial(change.insert, declaration.name, accepted, INSERT_NO)
+            quarantine = partial(change.append_side_table, rejected_inserts_table(declaration), rejected)
+            inserted, *_ = concurrently(store.spark, [insert, quarantine, partial(ledger.record, checked.frame)])
+            change.commit(write_id)
+            return inserted.select(returned)
+    return change.records(declaration.name, with_insert_no=True).select(returned).limit(0)
 
 
 def check_deletes(calls: DataFrame, collection_names: Iterable[str]) -> DataFrame:
@@ -91,42 +90,39 @@ def delete_outcomes(calls: DataFrame, collections: Collections) -> DataFrame:
     )
 
 
-def apply_deletes(
-    store: Store, calls: DataFrame, fail_if_absent: bool = False, write_id: WriteId | None = None
-) -> None:
-    """Rewrite the collections that lose records and quarantine refused calls, as one new version.
+def apply_deletes(store: Store, calls: DataFrame, fail_if_absent: bool = False, log: str = "deletes") -> None:
+    """Delete the records that the calls name and quarantine refused calls, as one new version.
 
-    With ``fail_if_absent``, an id that is not stored raises a LookupError before anything is written.
+    Each ``delete_no`` of the ``log`` is applied once, so a rerun cannot hit a record that was inserted since. With
+    ``fail_if_absent``, an id that is not stored raises a LookupError before anything is written.
     """
     change = store.change()
-    if change.snapshot.has_applied(write_id):
+    ledger, collections = Ledger(change, log, "delete_no"), change.collections()
+    unseen = pin(ledger.unseen(calls))
+    if not (unseen.rows or ledger.is_new):
         return
-    collections = change.collections()
-    checked = check_deletes(calls, [declaration.name for declaration in collections])
-    targets = pin(_targets(checked))
-    present = look_up(targets, all_records(collections).select(*_TARGET), _TARGET)
-    present = pin(present, changed=F.collect_set("collection"))
+    checked = check_deletes(unseen.frame, [declaration.name for declaration in collections])
     if fail_if_absent:
-        for absent in targets.frame.join(present.frame, _TARGET, "left_anti").take(1):
+        targets = pin(_targets(checked))
+        present = look_up(targets, all_records(collections).select(*_TARGET), _TARGET)
+        for absent in targets.frame.join(present, _TARGET, "left_anti").take(1):
             raise LookupError(f"No record with id {absent.record_id} in collection {absent.collection}")
-    writes = [
-        partial(change.delete, name, present.for_join().where(F.col("collection") == name).select("record_id"))
-        for name in present.metrics["changed"]
-    ]
-    concurrently(store.spark, [*writes, partial(change.append_side_table, REJECTED_DELETES, _refused(checked))])
-    change.commit(write_id)
+    concurrently(store.spark, [*_delete_writes(change, unseen.frame), partial(ledger.record, unseen.frame)])
+    change.commit()
 
 
 def mark_deletes(store: Store, calls: DataFrame, write_id: WriteId | None = None) -> None:
-    """Like ``apply_deletes``, but write only the deleted ids, so that the cost does not depend on the store's size."""
+    """``apply_deletes`` for one batch of a stream, which is known by its ``write_id`` and not by its calls."""
     change = store.change()
-    if change.snapshot.has_applied(write_id):
-        return
+    if not change.snapshot.has_applied(write_id):
+        concurrently(store.spark, _delete_writes(change, calls))
+        change.commit(write_id)
+
+
+def _delete_writes(change: Change, calls: DataFrame) -> list[Callable[[], None]]:
     known = [declaration.name for declaration in change.declarations()]
-    writes = [partial(change.delete, name, deleted_ids(calls, name), rewrite=False) for name in known]
-    refused = _refused(check_deletes(calls, known))
-    concurrently(store.spark, [*writes, partial(change.append_side_table, REJECTED_DELETES, refused)])
-    change.commit(write_id)
+    quarantine = partial(change.append_side_table, REJECTED_DELETES, _refused(check_deletes(calls, known)))
+    return [*(partial(change.delete, name, deleted_ids(calls, name)) for name in known), quarantine]
 
 
 def delete_by_ids(store: Store, name: str, ids: DataFrame | Sequence, fail_if_absent: bool = False) -> int:
@@ -157,7 +153,7 @@ def delete_matching(store: Store, name: str, *filters: Filter) -> int:
 
 def _delete_present(change: Change, name: str, ids: Pinned) -> int:
     if ids.rows:
-        change.delete(name, ids.for_join())
+        change.delete(name, ids.frame)
         change.commit()
     return ids.rows
 

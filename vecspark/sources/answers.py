@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vecspark.operators.lookups import Collections
-from vecspark.operators.requests import answer, request_fault, with_requested_vectors
+from vecspark.indexes.following import CollectionIndex
+from vecspark.operators.bucket_search import Search
+from vecspark.operators.mixed_writes import with_lifetimes, write_fault
+from vecspark.operators.replay import answer_in_time
+from vecspark.operators.request_filters import RequestFilters
+from vecspark.operators.requests import answer, request_fault, similarity_fault, with_requested_vectors
+from vecspark.operators.space import Space
 from vecspark.plans.shared import checkpoint, concurrently
 from vecspark.sources.snapshots import Snapshot, WriteId
 from vecspark.sources.store import Store
@@ -16,32 +23,74 @@ from vecspark.sources.store import Store
 def answer_from_store(store_path: str, requests: DataFrame, results_path: str) -> DataFrame:
     """Answer each distinct request from the collections of a store and return the written results."""
     collections = Store(requests.sparkSession, store_path).collections()
-    return append_answers(requests.dropDuplicates(["search_no"]), collections, results_path).read("results")
+
+    def hits(valid: DataFrame) -> DataFrame:
+        return with_requested_vectors(answer(valid, collections), valid, collections)
+
+    return append_answers(_distinct(requests), request_fault(collections), hits, results_path).read("results")
+
+
+def answer_from_indexes(store_path: str, requests: DataFrame, results_path: str, effort: float = 0.5) -> DataFrame:
+    """Answer each distinct similarity request from a cell index of its field, and return the written results.
+
+    The indexes lie in the store's folder. One that is missing is built, and one that is behind its collection is
+    updated; otherwise the collections are not read. An ``effort`` of 1 gives exact answers.
+    """
+    store = Store(requests.sparkSession, store_path)
+    collections = store.collections()
+    fields = [(declaration.name, field.name) for declaration in collections for field in declaration.vectors]
+    paths = {field: "/".join([store_path, "indexes", *field]) for field in fields}
+    following = [CollectionIndex(store, *field, "pruned", path) for field, path in paths.items()]
+    indexes = dict(zip(fields, concurrently(store.spark, [index.sync for index in following])))
+
+    def similar(field_name: str, own: DataFrame, filters: RequestFilters, _: DataFrame) -> DataFrame:
+        index = indexes[filters.declaration.name, field_name]
+        queries, records = filters.queries(own, "query_vector", "k"), filters.records(index.records(), "*")
+        hits = index.pruned_hits(Search(index.space, filters.scope), queries, records, F.col("k"), effort)
+        return hits.withColumn("score", index.space.score(F.col("cost")))
+
+    hits = partial(answer, collections=collections, similar=similar)
+    return append_answers(_distinct(requests), similarity_fault(collections), hits, results_path).read("results")
+
+
+def answer_from_history(
+    store: Store, collection: str, field_name: str, writes: DataFrame, requests: DataFrame, results_path: str
+) -> DataFrame:
+    """Answer the similarity requests to one field as if each had seen just the ``writes`` that were sent before it.
+
+    The store holds the collection as it was before the writes, and is not changed. Refused writes go to the table
+    ``rejected_writes`` beside the results.
+    """
+    before = store.change()
+    declaration = before.declaration(collection)
+    checked = checkpoint(writes.dropDuplicates(["call_no"]).withColumn("reason", write_fault(declaration)))
+    accepted, refused = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+    lifetimes = with_lifetimes(before.records(collection), declaration, before.next_id(collection), accepted)
+    searchable = lifetimes.where(Space.of(declaration.vector(field_name)).usable(field_name))
+    fault = F.coalesce(similarity_fault([declaration]), F.when(F.col("vector_field") != field_name, "other_field"))
+    hits = partial(answer_in_time, declaration=declaration, lifetimes=searchable)
+    return append_answers(_distinct(requests), fault, hits, results_path, rejected_writes=refused).read("results")
 
 
 def append_answers(
     requests: DataFrame,
-    collections: Collections,
+    fault: Column,
+    hits: Callable[[DataFrame], DataFrame],
     results_path: str,
-    fault: Column | None = None,
-    with_vectors: bool = True,
     write_id: WriteId | None = None,
+    **further_tables: DataFrame,
 ) -> Snapshot:
-    """Add the hits of distinct requests to the table ``results``, and faulty requests to ``rejected``.
-
-    ``fault`` replaces the usual check by a stricter one. Without ``with_vectors`` no request gets vectors.
-    """
+    """Add the ``hits`` of distinct requests to the table ``results``, and those with a ``fault`` to ``rejected``."""
     spark = requests.sparkSession
     before = Snapshot.latest(spark, results_path)
     if before.has_applied(write_id):
         return before
-    draft = before.draft()
-    checked = checkpoint(requests.withColumn("reason", request_fault(collections) if fault is None else fault))
-    valid = checked.where("reason IS NULL")
+    draft, checked = before.draft(), checkpoint(requests.withColumn("reason", fault))
+    tables = {"rejected": checked.where("reason IS NOT NULL"), **further_tables}
+    writes = [partial(draft.append, name, rows) for name, rows in tables.items()]
+    concurrently(spark, [lambda: draft.append("results", hits(checked.where("reason IS NULL"))), *writes])
+    return draft.publish(write_id)
 
-    def write_results() -> None:
-        hits = answer(valid, collections)
-        draft.append("results", with_requested_vectors(hits, valid, collections) if with_vectors else hits)
 
-    concurrently(spark, [write_results, partial(draft.append, "rejected", checked.where("reason IS NOT NULL"))])
-    return draft.publish(write_id)
+def _distinct(requests: DataFrame) -> DataFrame:
+    return requests.dropDuplicates(["search_no"])

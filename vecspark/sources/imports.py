@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from vecspark.operators.validation import length_fault
 from vecspark.plans.ranking import latest_per_key
-from vecspark.plans.shared import checkpoint, concurrently, union_all
+from vecspark.plans.shared import checkpoint, concurrently, pin, union_all
 from vecspark.schema import Declaration, names
 from vecspark.sources.json_records import parse_objects
-from vecspark.sources.snapshots import WriteId
+from vecspark.sources.ledger import Ledger
 from vecspark.sources.store import Change, Store
 
 REJECTED_POINTS = "rejected_points"
@@ -49,7 +49,7 @@ class ServiceCollection:
         if self.single_vector:
             values = F.col(f"{prefix}vector_values")
             return F.when(F.size(values) > 0, values)
-        return _named_vector(F.col(f"{prefix}vectors"), field_name)
+        return named_vector(F.col(f"{prefix}vectors"), field_name)
 
     def decode(self, dump: DataFrame) -> DataFrame:
         """The latest points as typed fields, with the dump row as ``_source`` and the payload's ``_fault``."""
@@ -76,36 +76,32 @@ def import_points(store: Store, source: ServiceCollection, dump: DataFrame) -> N
     change.commit()
 
 
-def migrate_points(store: Store, sources: Sequence[ServiceCollection], dump: DataFrame, write_id: WriteId) -> None:
+def migrate_points(store: Store, sources: Sequence[ServiceCollection], dump: DataFrame) -> None:
     """Insert the points of several service collections under new ids, in dump order, as one new version.
 
-    The side table ``point_ids`` maps (``collection``, ``point_id``) to ``record_id``.
+    The side table ``point_ids`` maps (``collection``, ``point_id``) to ``record_id``. A point is migrated or
+    rejected once, in the first run that meets it.
     """
     change = store.change()
-    if change.snapshot.has_applied(write_id):
-        return
+    ledger = Ledger(change, "migrated_points", "point")
+    dump = dump.where(F.col("collection").isin([source.name for source in sources]))
+    dump = dump.withColumn("point", F.struct("collection", "point_id"))
+    if not ledger.is_new:
+        unseen = pin(ledger.without_seen(dump))
+        if not unseen.rows:
+            return
+        dump = unseen.frame
     for source in sources:
         change.register(source.declaration)
-    id_maps, rejected = zip(*concurrently(store.spark, [partial(_migrate, change, source, dump) for source in sources]))
+    migrations = [partial(_migrate, change, source, dump.drop("point")) for source in sources]
+    id_maps, rejected = zip(*concurrently(store.spark, migrations))
     tables = {POINT_IDS: union_all(id_maps), REJECTED_POINTS: union_all(rejected)}
-    concurrently(store.spark, [partial(change.append_side_table, name, rows) for name, rows in tables.items()])
-    change.commit(write_id)
-
-
-def decode_objects(objects: DataFrame, declaration: Declaration) -> DataFrame:
-    """Objects with typed ``properties`` and named ``vectors`` as ``point_id`` and fields; absent ones are null."""
-    columns = []
-    for field in declaration.fields:
-        if field.is_vector:
-            value = _named_vector(F.col("vectors"), field.name)
-        else:
-            part = "text_value" if field.kind == "str" else "number_value"
-            value = F.expr(f"get(filter(properties, p -> p.name = '{field.name}'), 0).{part}").try_cast(field.data_type)
-        columns.append(value.alias(field.name))
-    return objects.select("point_id", *columns)
+    writes = [partial(change.append_side_table, name, rows) for name, rows in tables.items()]
+    concurrently(store.spark, [*writes, partial(ledger.record, dump)])
+    change.commit()
 
 
-def _named_vector(vectors: Column, name: str) -> Column:
+def named_vector(vectors: Column, name: str) -> Column:
     """The elements of the first entry with this name, or null."""
     return F.get(F.filter(vectors, lambda entry: entry["name"] == name), 0)["elements"]
 

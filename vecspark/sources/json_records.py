@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from vecspark.functions.json_objects import object_fault, object_keys, object_values, typed
 from vecspark.operators.validation import length_fault
 from vecspark.plans.ranking import number_rows
-from vecspark.plans.shared import checkpoint, concurrently, union_all
+from vecspark.plans.shared import checkpoint, concurrently, pin, union_all
 from vecspark.schema import Declaration, Field
-from vecspark.sources.snapshots import WriteId
+from vecspark.sources.ledger import Ledger
 from vecspark.sources.store import Change, Store
 
 LINE_OUTCOMES = "line_outcomes"
@@ -22,11 +22,7 @@ REJECTED_LINES = "rejected_lines"
 
 def read_lines(spark: SparkSession, path: str, collection: str) -> DataFrame:
     """The lines of one collection's JSON files (``line_no``, ``collection``, ``json_text``), in file order."""
-    lines = spark.read.text(path).select(
-        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("json_text"),
-    )
-    numbered, _ = number_rows(lines, ["place"], "line_no")
+    numbered, _ = number_rows(_placed_lines(spark, path), ["place"], "line_no")
     return numbered.select("line_no", F.lit(collection).alias("collection"), "json_text")
 
 
@@ -44,25 +40,54 @@ def parse_objects(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFr
     )
 
 
-def ingest_lines(store: Store, lines: DataFrame, write_id: WriteId | None = None) -> None:
+def ingest_files(store: Store, folder: str, log: str = "lines") -> None:
+    """``ingest_lines`` for the files ``<folder>/<collection>/<name>`` that the ``log`` has not taken in before.
+
+    A file is known by its collection and name, wherever the folder lies, and must not change once it is there. Its
+    lines are numbered after all earlier ones.
+    """
+    change = store.change()
+    files, lines = Ledger(change, f"{log}_files", "file"), Ledger(change, log, "line_no")
+    last_line = 0 if lines.is_new else lines.entries().agg(F.max("line_no")).first()[0] or 0
+    found = _placed_lines(store.spark, folder).withColumn("file", F.substring_index("place.file_path", "/", -2))
+    numbered, count = number_rows(files.without_seen(found), ["place"], "line_no", after=last_line)
+    if count or lines.is_new:
+        files.record(numbered.select("file").distinct())
+        _ingest_all(change, numbered.withColumn("collection", F.substring_index("file", "/", 1)), lines)
+
+
+def ingest_lines(store: Store, lines: DataFrame, log: str = "lines") -> None:
     """Insert the lines that fit their collection's declaration, in ``line_no`` order, as one new version.
 
     The side table ``line_outcomes`` gets each line's status and id, and ``rejected_lines`` the text and reason
-    of the others. A ``write_id`` that the store has seen makes this do nothing.
+    of the others. Each ``line_no`` of the ``log`` is taken in once, in whatever run it comes.
     """
     change = store.change()
-    if change.snapshot.has_applied(write_id):
-        return
-    declarations = change.declarations()
+    ledger = Ledger(change, log, "line_no")
+    if ledger.is_new:
+        _ingest_all(change, lines, ledger)
+    elif (unseen := pin(ledger.without_seen(lines))).rows:
+        _ingest_all(change, unseen.frame, ledger)
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(place.alias("place"), F.col("value").alias("json_text"))
+
+
+def _ingest_all(change: Change, lines: DataFrame, ledger: Ledger) -> None:
+    spark, declarations = lines.sparkSession, change.declarations()
     lines = lines.select("line_no", "collection", "json_text")
     known = F.col("collection").isin([declaration.name for declaration in declarations]).eqNullSafe(True)
     unknown = lines.where(~known).withColumn("reason", F.lit("unknown_collection"))
-    parts = concurrently(store.spark, [partial(_ingest, change, declaration, lines) for declaration in declarations])
+    parts = concurrently(spark, [partial(_ingest, change, declaration, lines) for declaration in declarations])
     rejected = union_all([unknown, *(rejected for _, rejected in parts)])
     refusals = rejected.select("line_no", "collection", F.col("reason").alias("status"), F.lit(None).alias("record_id"))
     tables = {REJECTED_LINES: rejected, LINE_OUTCOMES: union_all([*(inserted for inserted, _ in parts), refusals])}
-    concurrently(store.spark, [partial(change.append_side_table, name, rows) for name, rows in tables.items()])
-    change.commit(write_id)
+    writes = [partial(change.append_side_table, name, rows) for name, rows in tables.items()]
+    concurrently(spark, [*writes, partial(ledger.record, lines)])
+    change.commit()
 
 
 def _ingest(change: Change, declaration: Declaration, lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from vecspark.plans.shared import concurrently
 from vecspark.sources.snapshots import Snapshot, WriteId
 
 # After this many appended batches, the next merge rewrites the table so that reads stay cheap.
-MAX_APPENDED_BATCHES = 32
+MAX_APPENDED_BATCHES = 15
 
 _KEY = ["collection", "point_id"]
 _CONTENT = ["vectors", "vector_values", "payload"]

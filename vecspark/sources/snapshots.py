@@ -2,6 +2,9 @@
 
 Spark writes every change to new subfolders. A version is one small JSON file that lists the subfolders of
 each table; until it exists, readers see the version before. Nothing is overwritten or removed.
+
+Rows leave a table through *marks*, so that a delete costs what it deletes. Rows and marks carry a ``STAMP``, and a
+mark hides the rows with its key and a lower stamp.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecspark.plans.shared import no_rows
@@ -20,6 +24,11 @@ from vecspark.sources import files
 
 _log = logging.getLogger(__name__)
 
+STAMP = "_stamp"
+
+# So many appended folders of one level become one folder of the next, which keeps a stream's folders few.
+MERGED_AT_ONCE = 16
+
 
 class WriteId(NamedTuple):
     """Names a write so that it is applied once. A writer's batch numbers must grow."""
@@ -67,13 +76,28 @@ class Snapshot:
         return T.StructType.fromJson(self.tables[name]["schema"])
 
     def read(self, name: str) -> DataFrame:
+        return self._read_parts(name, self.parts(name))
+
+    def marks(self, name: str) -> DataFrame | None:
+        """The key and stamp of every mark on a table, or None if it has none."""
+        return self.read(_marks_table(name)) if _marks_table(name) in self.tables else None
+
+    def unmarked(self, name: str) -> DataFrame:
+        """The rows that no mark hides. A missing stamp is the lowest."""
+        rows, marks = self.read(name), self.marks(name)
+        if marks is None:
+            return rows
+        hides = (F.col(marks.columns[0]) == F.col("_marked")) & (F.coalesce(STAMP, F.lit(0)) < F.col("_marked_at"))
+        return rows.join(marks.toDF("_marked", "_marked_at"), hides, "left_anti")
+
+    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
         schema = self.schema(name)
-        if not self.parts(name):
+        if not parts:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
         if self.tables[name].get("partition_by"):
             reader = reader.option("basePath", f"{self.path}/{name}")
-        return reader.parquet(*self.parts(name)).select(*schema.names)
+        return reader.parquet(*parts).select(*schema.names)
 
     def draft(self) -> Draft:
         contents = deepcopy([self.tables, self.properties, self.applied])
@@ -86,10 +110,24 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         written = self._write(name, rows, partition_by)
         before = self.tables.get(name, {})
-        self.tables[name] = {**written, **before, "parts": [*before.get("parts", []), *written["parts"]]}
+        parts, level = [*before.get("parts", []), *written["parts"]], 0
+        self.tables[name] = {**written, **before, "parts": parts}
+        # The first folder is left alone, as it usually holds the bulk of the table.
+        while len(parts) > MERGED_AT_ONCE and all(part.endswith(f"-{level}") for part in parts[-MERGED_AT_ONCE:]):
+            level += 1
+            recent = self._read_parts(name, self.parts(name)[-MERGED_AT_ONCE:])
+            merged = recent.hint("rebalance", *filter(None, [partition_by]))
+            parts[-MERGED_AT_ONCE:] = self._write(name, merged, partition_by, level)["parts"]
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows`` the whole table, without any marks."""
         self.tables[name] = self._write(name, rows, partition_by)
+        self.tables.pop(_marks_table(name), None)
+
+    def mark(self, name: str, keys: DataFrame, stamp: int) -> None:
+        """Hide the rows stamped before ``stamp`` that have one of the values in the only column of ``keys``."""
+        key = self.schema(name)[keys.columns[0]]
+        self.append(_marks_table(name), stamped(keys.select(F.col(key.name).cast(key.dataType)), stamp))
 
     def adopt(self, name: str, schema: T.StructType, *paths: str) -> None:
         """Make existing Parquet files the table without copying them; with no paths the table is empty."""
@@ -114,9 +152,9 @@ class Draft(Snapshot):
         _log.info("Published version %d of %s", self.version, self.path)
         return Snapshot.at(self.spark, self.path, self.version)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, level: int = 0) -> dict:
         # Named like a partition, so that the parts of a partitioned table can be read as one.
-        part = f"{name}/write=v{self.version}-{uuid.uuid4().hex}"
+        part = f"{name}/write=v{self.version}-{uuid.uuid4().hex}-{level}"
         # Vector elements hardly ever repeat, so building dictionaries for them is wasted work.
         vectors = [name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>")]
         options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
@@ -124,5 +162,13 @@ class Draft(Snapshot):
         return {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "parts": [part]}
 
 
+def stamped(rows: DataFrame, stamp: int) -> DataFrame:
+    return rows.withColumn(STAMP, F.lit(stamp).cast("long"))
+
+
+def _marks_table(name: str) -> str:
+    return f"{name}_marks"
+
+
 def _version_file(path: str, version: int) -> str:
     return f"{path}/_versions/{version:010d}.json"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from dataclasses import asdict
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +16,24 @@ from vecspark.functions.ids import fresh_uuid
 from vecspark.plans.ranking import number_rows
 from vecspark.plans.shared import concurrently
 from vecspark.schema import Declaration
-from vecspark.sources.snapshots import Draft, Snapshot, WriteId
+from vecspark.sources import files
+from vecspark.sources.snapshots import STAMP, Draft, Snapshot, WriteId, stamped
 
 # Stored beside each record: the number of the call that inserted it, or null if it was loaded with its id.
 INSERT_NO = "insert_no"
 
+TARGET_FILE_BYTES = 128 << 20
+
+# Ranges of ids are cut by a sample, which is too rough for files with fewer records than this.
+_MIN_FILE_RECORDS = 16
+
+
+class Revision(NamedTuple):
+    """A state of one collection: the ``number`` of changes since it was created or loaded as ``origin``."""
+
+    origin: str
+    number: int
+
 
 class _Contents:
     """Reading the collections of a snapshot."""
@@ -35,17 +51,34 @@ class _Contents:
         return (_entry(self.snapshot, name)["last_id"] or 0) + 1
 
     def records(self, name: str, with_insert_no: bool = False) -> DataFrame:
-        records = _live_records(self.snapshot, name)
+        records = _live_records(self.snapshot, name).drop(STAMP)
         return records if with_insert_no else records.drop(INSERT_NO)
 
     def collections(self) -> dict[Declaration, DataFrame]:
         """The records of all collections, from one version."""
         snapshot = self.snapshot
         return {
-            Declaration.from_dict(entry["declaration"]): _live_records(snapshot, name).drop(INSERT_NO)
+            Declaration.from_dict(entry["declaration"]): _live_records(snapshot, name).drop(INSERT_NO, STAMP)
             for name, entry in snapshot.properties.items()
         }
 
+    def revision(self, name: str) -> Revision:
+        entry = _entry(self.snapshot, name)
+        return Revision(entry["origin"], entry["revision"])
+
+    def written_since(self, name: str, number: int) -> DataFrame:
+        """The records that were inserted or replaced after a revision. Older files are skipped."""
+        return _live_records(self.snapshot, name).where(F.col(STAMP) > number).drop(INSERT_NO, STAMP)
+
+    def removed_since(self, name: str, number: int) -> DataFrame | None:
+        """The ids deleted or replaced after a revision, or None if a compaction has dropped some of their marks."""
+        snapshot = self.snapshot
+        if _entry(snapshot, name)["compacted"] > number:
+            return None
+        marks = snapshot.marks(_records_table(name))
+        marks = snapshot.read(_records_table(name)).limit(0) if marks is None else marks.where(F.col(STAMP) > number)
+        return marks.select(marks.columns[0])
+
     def side_table(self, name: str) -> DataFrame:
         """A table that was written along with the records, such as a quarantine."""
         return self.snapshot.read(f"side/{name}")
@@ -87,7 +120,8 @@ class Store(_Contents):
         saved, target = Snapshot.latest(self.spark, path), self.snapshot.draft()
         if saved.version == 0:
             raise FileNotFoundError(f"No database was saved in {path}")
-        target.tables, target.properties, target.applied = {}, saved.properties, saved.applied
+        target.tables, target.applied = {}, saved.applied
+        target.properties = {name: entry | {"origin": uuid.uuid4().hex} for name, entry in saved.properties.items()}
         for name in saved.tables:
             target.adopt(name, saved.schema(name), *saved.parts(name))
         target.publish()
@@ -110,7 +144,13 @@ class Change(_Contents):
             return False
         if INSERT_NO in declaration.columns:
             raise ValueError(f"Collection {name} cannot have a column {INSERT_NO}; the store uses that name")
-        self.snapshot.properties[name] = {"declaration": asdict(declaration), "last_id": None}
+        self.snapshot.properties[name] = {
+            "declaration": asdict(declaration),
+            "last_id": None,
+            "first_ids": {},
+            "origin": uuid.uuid4().hex,
+            **dict.fromkeys(["revision", "compacted", "stored", "marked"], 0),
+        }
         self.snapshot.adopt(_records_table(name), _stored_schema(declaration))
         return True
 
@@ -118,18 +158,16 @@ class Change(_Contents):
         """Create a collection from Parquet files that hold records with unique ids, without copying them."""
         self.register(declaration, exists_ok=False)
         self.snapshot.adopt(_records_table(declaration.name), _stored_schema(declaration), path)
-        self._count_from(declaration, self.records(declaration.name).agg(F.max(declaration.id_column)).first()[0])
+        stored, highest = self.records(declaration.name).agg(F.count("*"), F.max(declaration.id_column)).first()
+        _entry(self.snapshot, declaration.name)["stored"] = stored
+        self._count_from(declaration, highest)
 
     def upsert(self, name: str, records: DataFrame) -> None:
         """Store records unchecked under the unique ids that they bring, replacing those with the same ids."""
-        declaration = self.declaration(name)
-        rows = _stored_columns(records, declaration, F.lit(None))
-        if self.snapshot.parts(_records_table(name)):
-            others = _live_records(self.snapshot, name).join(records, declaration.id_column, "left_anti")
-            rows = rows.unionByName(others)
-        highest = Observation()
-        self._rewrite(name, rows.observe(highest, F.max(declaration.id_column).alias("id")))
-        self._count_from(declaration, highest.get["id"])
+        declaration, had_records = self.declaration(name), bool(self.snapshot.parts(_records_table(name)))
+        stamp = self._append(declaration, records, F.lit(None))
+        if had_records:
+            self._mark(name, self.written_since(name, stamp - 1).select(declaration.id_column), stamp)
 
     def insert(self, name: str, rows: DataFrame, order_by: str) -> DataFrame:
         """Append rows under new ids and return them with those ids. ``order_by`` is a unique whole number."""
@@ -137,29 +175,33 @@ class Change(_Contents):
         if declaration.ids == "uuid":
             rows = rows.withColumn(declaration.id_column, fresh_uuid(F.col(order_by)))
         else:
-            last_id = self.next_id(name) - 1
-            rows, count = number_rows(rows, [order_by], declaration.id_column, after=last_id)
-            self._count_from(declaration, last_id + count if count else None)
-        self.snapshot.append(_records_table(name), _stored_columns(rows, declaration, F.col(order_by)))
+            rows, _ = number_rows(rows, [order_by], declaration.id_column, after=self.next_id(name) - 1)
+        self._append(declaration, rows, F.col(order_by))
         return rows
 
-    def delete(self, name: str, ids: DataFrame, rewrite: bool = True) -> None:
+    def delete(self, name: str, ids: DataFrame) -> None:
         """Remove the records with the ids in a one-column table; absent ids are ignored.
 
-        Without ``rewrite`` only the ids are written, and reads skip them until the next ``compact``.
+        Only the ids are written. Once a collection has more marks than half its stored records it is compacted, so
+        over time a delete costs in proportion to what it deletes.
         """
-        declaration = self.declaration(name)
-        ids = ids.toDF(declaration.id_column)
-        if rewrite:
-            self._rewrite(name, _live_records(self.snapshot, name).join(ids, declaration.id_column, "left_anti"))
-            return
-        if declaration.ids == "sequential":
-            ids = ids.where(F.col(declaration.id_column) < self.next_id(name))
-        self.snapshot.append(_deleted_table(name), ids.to(declaration.schema[:1]))
-
-    def compact(self, name: str) -> None:
-        """Rewrite a collection as files of even size, without its deleted records."""
-        self._rewrite(name, _live_records(self.snapshot, name).hint("rebalance"))
+        self._mark(name, ids.toDF(self.declaration(name).id_column), self._next_revision(name))
+
+    def compact(self, name: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite a collection as ranges of ids with about equally many records, without deleted ones or marks."""
+        if target_file_bytes < 1:
+            raise ValueError(f"The target file size must be positive, got {target_file_bytes}")
+        entry, live = _entry(self.snapshot, name), _live_records(self.snapshot, name)
+        size = sum(files.size_in_bytes(live.sparkSession, part) for part in self.snapshot.parts(_records_table(name)))
+        records, id_column = live.count(), self.declaration(name).id_column
+        wanted = math.ceil(size * records / max(entry["stored"], 1) / target_file_bytes)
+        ranges = live.repartitionByRange(max(1, min(wanted, records // _MIN_FILE_RECORDS)), id_column)
+        self.snapshot.replace(_records_table(name), ranges.sortWithinPartitions(id_column))
+        entry |= {"compacted": entry["revision"], "stored": records, "marked": 0}
+
+    def first_id_of(self, name: str, log: str) -> int:
+        """The collection's ``next_id`` when this was first asked for the ``log``."""
+        return _entry(self.snapshot, name)["first_ids"].setdefault(log, self.next_id(name))
 
     def append_side_table(self, name: str, rows: DataFrame) -> None:
         self.snapshot.append(f"side/{name}", rows)
@@ -167,9 +209,27 @@ class Change(_Contents):
     def commit(self, write_id: WriteId | None = None) -> None:
         self.snapshot.publish(write_id)
 
-    def _rewrite(self, name: str, rows: DataFrame) -> None:
-        self.snapshot.replace(_records_table(name), rows)
-        self.snapshot.tables.pop(_deleted_table(name), None)
+    def _next_revision(self, name: str) -> int:
+        entry = _entry(self.snapshot, name)
+        entry["revision"] += 1
+        return entry["revision"]
+
+    def _append(self, declaration: Declaration, rows: DataFrame, insert_no: Column) -> int:
+        """Write records under a new revision, and return its number."""
+        stamp, written = self._next_revision(declaration.name), Observation()
+        measures = F.count("*").alias("records"), F.max(declaration.id_column).alias("highest")
+        rows = stamped(_stored_columns(rows, declaration, insert_no), stamp).observe(written, *measures)
+        self.snapshot.append(_records_table(declaration.name), rows)
+        _entry(self.snapshot, declaration.name)["stored"] += written.get["records"]
+        self._count_from(declaration, written.get["highest"])
+        return stamp
+
+    def _mark(self, name: str, ids: DataFrame, stamp: int) -> None:
+        entry, written = _entry(self.snapshot, name), Observation()
+        self.snapshot.mark(_records_table(name), ids.observe(written, F.count("*").alias("marks")), stamp)
+        entry["marked"] += written.get["marks"]
+        if 2 * entry["marked"] > entry["stored"]:
+            self.compact(name)
 
     def _count_from(self, declaration: Declaration, used_id: int | str | None) -> None:
         entry = _entry(self.snapshot, declaration.name)
@@ -187,22 +247,17 @@ def _records_table(name: str) -> str:
     return f"collections/{name}/records"
 
 
-def _deleted_table(name: str) -> str:
-    return f"collections/{name}/deleted"
-
-
 def _live_records(snapshot: Snapshot, name: str) -> DataFrame:
-    id_column = _entry(snapshot, name)["declaration"]["id_column"]
-    records = snapshot.read(_records_table(name))
-    if _deleted_table(name) in snapshot.tables:
-        records = records.join(snapshot.read(_deleted_table(name)), id_column, "left_anti")
-    return records
+    return snapshot.unmarked(_records_table(_entry(snapshot, name)["declaration"]["name"]))
 
 
 def _stored_schema(declaration: Declaration) -> T.StructType:
-    return declaration.schema.add(INSERT_NO, T.LongType())
+    return declaration.schema.add(INSERT_NO, T.LongType()).add(STAMP, T.LongType())
 
 
 def _stored_columns(rows: DataFrame, declaration: Declaration, insert_no: Column) -> DataFrame:
+    for field in declaration.vectors:
+        if field.kind == "vector" and dict(rows.dtypes)[field.name] == "array<double>":
+            raise ValueError(f"Field {field.name} holds single precision; cast the vectors or declare a double vector")
     columns = [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in declaration.schema]
     return rows.select(*columns, insert_no.cast("long").alias(INSERT_NO))

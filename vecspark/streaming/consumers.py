@@ -1,29 +1,36 @@
-"""Streaming forms of the batch writes. Each batch is published as one version, and at most once."""
+"""Streaming forms of the batch writes. Each batch is published as one version, and at most once.
+
+The folders that batches append are merged as they pile up, and a collection or cell index is rewritten once it is
+mostly delete marks, so a stream can run for ever.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vecspark.functions.predicates import first_reason
 from vecspark.indexes.cells import CellIndex
-from vecspark.operators.requests import request_fault
+from vecspark.indexes.following import CollectionIndex
+from vecspark.operators.mixed_writes import apply_writes
+from vecspark.operators.requests import answer, similarity_fault
 from vecspark.operators.results import SavedSearches
 from vecspark.operators.writes import insert_records, mark_deletes
+from vecspark.plans.shared import concurrently
 from vecspark.schema import Declaration
 from vecspark.sources.answers import append_answers
 from vecspark.sources.points import PointMirror
 from vecspark.sources.snapshots import WriteId
-from vecspark.sources.store import INSERT_NO, Store
+from vecspark.sources.store import Store
 from vecspark.streaming.runner import Progress, for_each_batch
 
 
 def consume_inserts(calls: DataFrame, store: Store, declaration: Declaration, progress: Progress) -> StreamingQuery:
     """Insert each ``insert_no`` once, with ids in order of arrival; faulty records go to the quarantine."""
-    return for_each_batch(calls, progress, partial(insert_records, store, declaration), once_per=INSERT_NO)
+    return for_each_batch(calls, progress, partial(insert_records, store, declaration))
 
 
 def consume_deletes(calls: DataFrame, store: Store, progress: Progress) -> StreamingQuery:
@@ -31,6 +38,21 @@ def consume_deletes(calls: DataFrame, store: Store, progress: Progress) -> Strea
     return for_each_batch(calls, progress, partial(mark_deletes, store))
 
 
+def consume_writes(
+    calls: DataFrame, store: Store, collection: str, progress: Progress, indexes: Sequence[CollectionIndex] = ()
+) -> StreamingQuery:
+    """Apply interleaved inserts and deletes to a collection, and bring its indexes up to date after each batch.
+
+    If the stream stops between the two, the indexes refuse to answer until the replayed batch has updated them.
+    """
+
+    def write(batch: DataFrame, write_id: WriteId) -> None:
+        apply_writes(store, collection, batch, write_id)
+        concurrently(store.spark, [index.sync for index in indexes])
+
+    return for_each_batch(calls, progress, write)
+
+
 def consume_point_writes(writes: DataFrame, mirror: PointMirror, progress: Progress) -> StreamingQuery:
     """Keep a mirror of points current from upserts and deletes that come late, out of order or again."""
     return for_each_batch(writes, progress, partial(mirror.merge, rewrite=False))
@@ -44,12 +66,10 @@ def consume_search_requests(
     The collection's other requests go to the quarantine, as a stream serves only searches with a limit.
     """
     declaration = store.declaration(collection)
-    unbounded = first_reason((F.isnull("vector_field"), "no_similarity"), (F.isnull("max_rows"), "no_limit"))
-    fault = F.coalesce(request_fault([declaration]), unbounded)
 
     def serve(batch: DataFrame, write_id: WriteId) -> None:
-        collections = {declaration: store.records(collection)}
-        append_answers(batch, collections, results_path, fault, with_vectors=False, write_id=write_id)
+        hits = partial(answer, collections={declaration: store.records(collection)})
+        append_answers(batch, similarity_fault([declaration]), hits, results_path, write_id)
 
     return for_each_batch(requests.where(F.col("collection") == collection), progress, serve, once_per="search_no")
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from vecspark.plans.shared import new_folder
 from vecspark.sources import files
+from vecspark.sources.snapshots import Snapshot
 
 _BYTES_PER_FILE = 128 << 20
 
@@ -18,15 +19,22 @@ def follow_log(spark: SparkSession, path: str, schema: str | T.StructType, files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay_log(spark: SparkSession, path: str, schema: str | T.StructType, batches: int) -> DataFrame:
+def replay_log(
+    spark: SparkSession, path: str, schema: str | T.StructType, batches: int, cut_into: str | None = None
+) -> DataFrame:
     """A finished log as a stream of about ``batches`` batches, to backfill through the code that serves live calls.
 
-    A file stream cannot split a file, so a log with too few of them is first cut into smaller files.
+    A file stream cannot split a file, so a log with too few of them is first cut into smaller files. A stream that
+    is to resume later names the folder for those as ``cut_into``, and finds them there again.
     """
     log = spark.read.schema(schema).parquet(path)
     file_count = len(log.inputFiles())
     if file_count < max(2, batches):
         file_count = batches * math.ceil(files.size_in_bytes(spark, path) / batches / _BYTES_PER_FILE)
-        path = new_folder(spark, "log")
-        log.repartition(max(1, file_count)).write.parquet(path)
+        cut = Snapshot.latest(spark, cut_into or new_folder(spark, "log"))
+        if not cut.version:
+            draft = cut.draft()
+            draft.replace("log", log.repartition(max(1, file_count)))
+            cut = draft.publish()
+        (path,) = cut.parts("log")
     return follow_log(spark, path, schema, max(1, math.ceil(file_count / batches)))
