@@ -15,6 +15,7 @@ from vecspark.llm.batches import limit_batch_bytes, offsets_of, text_chunks, tex
 from vecspark.llm.chain import DENSE_FEATURES, Chain, describe
 from vecspark.llm.documents import whole_text
 from vecspark.llm.linear import Examples
+from vecspark.plans.bounded import hash_fraction
 from vecspark.plans.scratch import scratch
 
 
@@ -50,8 +51,9 @@ class ToxicityModel:
         names = [f"label_{place}" for place in range(len(categories))]
         worst = [F.max(F.col(name).cast("boolean")).alias(name) for name in names]
         known = labels.select(F.col("doc_id").cast("long"), *categories).toDF("doc_id", *names)
-        known = known.dropna(subset="doc_id").dropna(how="all", subset=names).groupBy("doc_id").agg(*worst)
-        chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+        known, draw = known.dropna(subset="doc_id").dropna(how="all", subset=names), hash_fraction(0, "doc_id")
+        drawn = known.where(draw * known.count() < 2 * max_rows).groupBy("doc_id").agg(*worst)
+        chosen = F.broadcast(drawn.orderBy(draw).limit(max_rows))
         texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").groupBy("text").agg(*worst)
         packed = F.array(*[F.col(name).cast("double") for name in names]).alias("labels")
         described = texts.select(F.xxhash64("text").alias("ticket"), packed, "text").mapInArrow(
