@@ -28,6 +28,9 @@ from vecspark.plans.shared import Pinned, pin
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
+# A benchmark that is too large to broadcast is stood in for by a filter of this many 64-bit words.
+_FILTER_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -142,6 +145,15 @@ def _item_shingles(space: Scratch, benchmark: DataFrame, shingle_words: int) ->
     return space.table(rows, widths=F.collect_set("width"), partitions=F.collect_set("partition"))
 
 
+def _possibly_among(space: Scratch, rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` passes a Bloom filter of the ``known`` ones, so that the others need no shuffle."""
+    word = F.pmod("hash", F.lit(_FILTER_WORDS)).alias("word")
+    own_bits = F.expr("shiftleft(1L, int(shiftright(hash, 20) & 63)) | shiftleft(1L, int(shiftright(hash, 26) & 63))")
+    words = space.write(known.groupBy(word).agg(F.bit_or(own_bits).alias("bits")))
+    tested = rows.select("*", word).join(F.broadcast(words), "word")
+    return tested.where(F.col("bits").bitwiseAND(own_bits) == own_bits).select(rows.columns)
+
+
 def _contained_pairs(
     space: Scratch, docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int, miss_rate: float
 ) -> DataFrame:
@@ -155,6 +167,8 @@ def _contained_pairs(
     needed = F.array(*[F.lit(ensemble.hits_needed(partition)) for partition in range(max(partitions) + 1)])
     signature = ensemble.signature(_shingle_set(words, widths, lambda run: F.xxhash64(_spelled(run))))
     minima = texts.select("row", F.explode(signature).alias("hash"))
+    if not items.is_small:
+        minima = _possibly_among(space, minima, items.frame.select(F.xxhash64("shingle").alias("hash")))
     hits = minima.join(items.for_join().select("item", "partition", F.xxhash64("shingle").alias("hash")), "hash")
     counted = hits.groupBy("row", "item", "partition").count()
     candidates = space.table(counted.where(F.col("count") >= needed[F.col("partition")]).select("row", "item"))
