@@ -112,16 +112,17 @@ class TestShards:
         payloads = sorted(Path(shards.folder.removeprefix("file:"), "payload").iterdir())
         raw = np.concatenate([np.fromfile(path, "<u2") for path in payloads])
         assert len(payloads) > 1 and raw.tolist() == [token for row in stored for token in row.ids]
-        copies = defaultdict(list)
+        copies, ids_of = defaultdict(list), shards.reader()
         for row in stored:
             copies[row.doc_id].append(row.copy)
-            assert shards.get(row.doc_id, row.copy).tolist() == row.ids
+            assert ids_of(row.doc_id, row.copy).tolist() == row.ids
         assert all(numbers == list(range(len(numbers))) for numbers in copies.values())
 
     def test_fingerprints_turn_unknown_keys_away(self, spark, shards):
-        assert all(shards.get(key) is None for key in range(1000, 1500)) and shards.get(3, copy=1) is None
+        ids_of = shards.reader()
+        assert all(ids_of(key) is None for key in range(1000, 1500)) and ids_of(3, copy=1) is None
         fetched = shards.fetch(spark.range(-3, 8).toDF("doc_id"), packed=True).collect()
-        assert {row.doc_id: row.ids for row in fetched} == {k: shards.get(k).astype("<u4").tobytes() for k in (0, 3, 6)}
+        assert {row.doc_id: row.ids for row in fetched} == {k: ids_of(k).astype("<u4").tobytes() for k in (0, 3, 6)}
 
     def test_an_existing_folder_is_refused(self, spark, shards):
         with pytest.raises(FileExistsError):

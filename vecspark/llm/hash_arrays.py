@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from vecspark.llm import task_files
 from vecspark.llm.batches import hash_rows, run_offsets, runs, text_chunks
 
-# Tables up to this size are mapped whole by every worker. Larger ones stay put, and the lookups travel to them.
+# Mounted tables up to this size are mapped whole by every worker. To any others the lookups travel.
 MAX_MAPPED_BYTES = 8 << 30
 
 _MESSAGE_SCHEMA = "chunk long, lookup int, shard long, payload binary"
@@ -105,7 +105,7 @@ def with_lookups(
     table_bytes: int,
 ) -> DataFrame:
     """For each chunk of texts: ``start``, the lookups, then ``finish``. A step may use the answers of earlier ones."""
-    if table_bytes > MAX_MAPPED_BYTES:
+    if table_bytes > MAX_MAPPED_BYTES or not task_files.is_mounted(steps[0][0].table.folder):
         return _routed(texts, start, steps, finish, schema)
 
     def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

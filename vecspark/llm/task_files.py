@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,9 +12,14 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+def is_mounted(path: str) -> bool:
+    """Whether the path is in the operating system's file system, rather than in an object store."""
+    return path.startswith(("/", "file:"))
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it."""
-    if path.startswith(("/", "file:")):
+    if is_mounted(path):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
@@ -45,22 +48,8 @@ def write_arrays(path: str, arrays: Sequence[np.ndarray]) -> int:
 
 
 def map_arrays(path: str) -> list[np.ndarray]:
-    """The arrays of ``write_arrays``, flat, unsigned and memory-mapped.
-
-    A file in an object store cannot be mapped in place; it is mapped from a private copy that ends with the map.
-    """
-    file_system, location = _locate(path)
-    if isinstance(file_system, fs.LocalFileSystem):
-        numbers = _mapped(location)
-    else:
-        with file_system.open_input_stream(location) as source, tempfile.NamedTemporaryFile() as copy:
-            shutil.copyfileobj(source, copy)
-            copy.flush()
-            numbers = _mapped(copy.name)
+    """The arrays of ``write_arrays``, flat and unsigned: memory-mapped if ``is_mounted``, else read into memory."""
+    with pa.memory_map(_locate(path)[1]) if is_mounted(path) else open_file(path) as file:
+        numbers = np.frombuffer(file.read_buffer(), "<u8")
     body = 1 + int(numbers[0])
     return np.split(numbers[body:], np.cumsum(numbers[1 : body - 1], dtype=np.int64))
-
-
-def _mapped(local_path: str) -> np.ndarray:
-    with pa.memory_map(local_path) as file:
-        return np.frombuffer(file.read_buffer(), "<u8")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -60,17 +60,24 @@ class TokenShards:
     def open(cls, spark: SparkSession, folder: str) -> TokenShards:
         return cls(files.absolute(spark, folder), **files.read_json(spark, f"{folder}/manifest.json"))
 
-    def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
-        """One document's ids, or None, by one index probe and one read. For data loaders; it starts no Spark job."""
-        key, part = (doc_id or 0, 2 * copy + (doc_id is None)), _SPARK_SEED
-        for number in key:
-            part = xxhash.xxh64_intdigest(number.to_bytes(8, "little", signed=True), part)
-        index = _IndexPart.open(self.folder, (part >> 1) % self.index_parts)
-        _, places = index.locate([np.array([number], np.int64) for number in key])
-        if not len(places):
-            return None
-        with task_files.open_file(_payload_path(self.folder, places[0, 0])) as payload:
-            return self._read(payload, places[:, 1], places[:, 2])
+    def reader(self, open_parts: int = 64) -> Callable[..., np.ndarray | None]:
+        """A function from ``doc_id`` and ``copy`` to the document's ids or None, for data loaders.
+
+        It takes one index probe and one read, starts no Spark job, and keeps ``open_parts`` parts of the index open.
+        """
+        open_part = lru_cache(open_parts)(partial(_IndexPart.open, self.folder))
+
+        def ids_of(doc_id: int | None, copy: int = 0) -> np.ndarray | None:
+            key, part = (doc_id or 0, 2 * copy + (doc_id is None)), _SPARK_SEED
+            for number in key:
+                part = xxhash.xxh64_intdigest(number.to_bytes(8, "little", signed=True), part)
+            _, places = open_part((part >> 1) % self.index_parts).locate([np.array([number]) for number in key])
+            if not len(places):
+                return None
+            with task_files.open_file(_payload_path(self.folder, places[0, 0])) as payload:
+                return self._read(payload, places[:, 1], places[:, 2])
+
+        return ids_of
 
     def read(self, spark: SparkSession, packed: bool = False) -> DataFrame:
         """``fetch`` for every stored key."""
