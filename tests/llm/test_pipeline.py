@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert ids[0] - ids[1] == Counter(key for key, *_ in TOXIC)
     assert ids[1] - ids[2] == Counter([400, 401, 904, 908, None])
     assert ids[2] - ids[3] == Counter([500])
-    assert set(inputs[4]) < set(inputs[3]) < set(inputs[0]) and max(ids[4].values()) <= 3
+    assert set(inputs[4]) < set(inputs[3]) < set(inputs[0]) and max(Counter(inputs[4]).values()) == 3
     assert all(rows[0].asDict().keys() == inputs[0][0].asDict().keys() for rows in inputs)
     words = [sum(len(spaced_words(row.text)) for row in inputs[4] if row.source == source) for source in "abc"]
     assert [count / words[2] for count in words] == pytest.approx([5, 2, 1], rel=0.02)

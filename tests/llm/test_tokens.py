@@ -130,4 +130,4 @@ class TestShards:
 
     def test_empty_table(self, spark, tmp_path):
         shards = write_token_shards(documents(spark, []), str(tmp_path / "none"), tokenizer_path(PIECES), end_id=2)
-        assert shards.read(spark).collect() == [] and shards.get(0) is None
+        assert shards.read(spark).collect() == [] and shards.reader()(0) is None
