@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecspark.llm.anchors import Anchoring, Segments
-from vecspark.llm.batches import byte_view, limit_batch_bytes, offsets_of, ranges, run_offsets, slices_within, text_chunks
+from vecspark.llm.batches import (
+    byte_view,
+    limit_batch_bytes,
+    offsets_of,
+    ranges,
+    run_offsets,
+    slices_within,
+    text_chunks,
+)
 from vecspark.llm.documents import ROW_FIELD, annotate, keyed_texts, let, whole_text
 from vecspark.llm.suffix_sort import suffix_ranks
 from vecspark.plans.groups import Groups
@@ -111,12 +119,14 @@ def _segments_with_company(space: Scratch, pieces: DataFrame, min_bytes: int, an
                 yield pa.record_batch({"place": chunk["place"].take(columns.pop("text"))} | columns)
 
     pieces = pieces.select("place", "text")
-    listed = space.write(pieces.mapInArrow(anchor, f"{_PLACE_FIELD}, start long, windows long, key long, periodic boolean"))
+    schema = f"{_PLACE_FIELD}, start long, windows long, key long, periodic boolean"
+    listed = space.write(pieces.mapInArrow(anchor, schema))
     buckets = listed.groupBy("key").agg(F.count("*").alias("members"), F.max("periodic").alias("periodic"))
     buckets = Groups.written(space, buckets.where((F.col("members") > 1) | F.col("periodic")).drop("periodic"), "key")
     cut = F.struct("start", "windows", "key", "periodic", (F.col("members") > MAX_BUCKET_SEGMENTS).alias("crowded"))
-    wanted = space.table(buckets.join(listed, "place", "start").groupBy("place").agg(F.collect_set(cut).alias("cuts")))
-    cuts = pieces.join(wanted.for_join(), "place").select("place", "text", F.inline("cuts"))
+    wanted = buckets.join(listed, "place", "start").groupBy("place").agg(F.collect_set(cut).alias("cuts"))
+    # The cuts grow with the corpus, so they are never broadcast; the join reuses their partitioning.
+    cuts = pieces.join(wanted.hint("merge"), "place").select("place", "text", F.inline("cuts"))
     text = F.substring("text", F.col("start") + 1, F.col("windows") + min_bytes - 1).alias("text")
     place = _place(F.col("place.row"), F.col("place.start") + F.col("start"))
     return space.table(cuts.select("key", place, "periodic", "crowded", text), crowded=F.count_if("crowded"))
