@@ -154,7 +154,7 @@ def serve_requests_from_indexes(result, folder):
     requests = {row["search_no"]: row for row in rows_of(folder, "search_requests")}
     points = {field[2]: Points.read(folder, *field) for field in (PERSONS, OTHER_PERSONS, PASSAGES)}
     matches = dict(tuples(run_sql(folder, requests_sql.MATCHING_IDS)))
-    lists, verdicts = defaultdict(list), defaultdict(list)
+    lists, good_rows = defaultdict(list), defaultdict(list)
     for search_no, record_id, rank, score in tuples(result.sort_by("rank")):
         lists[search_no].append((rank, record_id, score))
     for search_no, dim, true_scores in tuples(run_sql(folder, exact)):
@@ -166,9 +166,9 @@ def serve_requests_from_indexes(result, folder):
         assert len(set(ids) & set(matches[search_no])) == len(ids)
         assert np.allclose(scores, 1 - distances**2 / 2 if records.cosine else distances, rtol=1e-9, atol=1e-9)
         assert (order := [(sign * score, key) for score, key in zip(scores, ids)]) == sorted(order)
-        verdicts[dim] += [sign * (score - true_scores[-1]) <= 1e-9 for score in scores]
+        good_rows[dim] += [sign * (score - true_scores[-1]) <= 1e-9 for score in scores]
     assert not lists
-    return {dim: at_least(np.mean(good), 0.9) for dim, good in verdicts.items()}
+    return {dim: at_least(np.mean(good), 0.9) for dim, good in good_rows.items()}
 
 
 @promise
