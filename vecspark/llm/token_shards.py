@@ -165,8 +165,9 @@ def write_token_shards(
 ) -> TokenShards:
     """Encode every whole text, without special tokens but followed by ``end_id``, into a new ``folder``.
 
-    Each of up to ``shards`` tasks (by default Spark's shuffle partitions) writes one range of ids, and a repeated
-    task writes the same file again. ``tokenizer_file`` is a SentencePiece ``.model`` or a tokenizers ``.json``.
+    Each of up to ``shards`` tasks writes one range of ids, and a repeated task writes the same file again. By default
+    there are as many as input files or shuffle partitions, whichever is more. ``tokenizer_file`` is a SentencePiece
+    ``.model`` or a tokenizers ``.json``.
 
     A null or empty text is stored as the end id alone. Null ids come last. Rows that share an id, repeated rows
     too, are all stored, next to each other, as its copies 0, 1 and so on. An empty table gives a valid folder
@@ -178,6 +179,7 @@ def write_token_shards(
     folder, encoder = files.absolute(spark, folder), load_encoder(tokenizer_file)
     if not 0 <= end_id <= np.iinfo(encoder.id_type).max:
         raise ValueError(f"The end id {end_id} does not fit the ids of this tokenizer")
+    shards = shards or max(shuffle_partitions(spark), len(docs.inputFiles()))
     with scratch(spark) as space:
         records = space.write(_write_payload(docs, folder, share_encoder(spark, tokenizer_file), end_id, shards))
         totals = records.groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect()
@@ -198,9 +200,7 @@ def write_token_shards(
     return written
 
 
-def _write_payload(
-    docs: DataFrame, folder: str, encoder: Callable[[], Encoder], end_id: int, shards: int | None
-) -> DataFrame:
+def _write_payload(docs: DataFrame, folder: str, encoder: Callable[[], Encoder], end_id: int, shards: int) -> DataFrame:
     """The place of each document; computing this writes the shards."""
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +222,7 @@ def _write_payload(
     # With the input partition in the order, even many repeats of one row are spread over several shards.
     texts = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
-    ranged = texts.repartitionByRange(shards or shuffle_partitions(docs.sparkSession), *order)
+    ranged = texts.repartitionByRange(shards, *order)
     ordered = ranged.sortWithinPartitions(*order).select("doc_id", "text", F.spark_partition_id().alias("shard"))
     return ordered.mapInArrow(write_shard, "doc_id long, shard int, ordinal long, offset long, n_tokens long")
 
