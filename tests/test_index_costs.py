@@ -16,6 +16,7 @@ from vecspark.operators.bucket_search import Search
 from vecspark.operators.nearest import approximate_nearest
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
+from vecspark.plans.buckets import one_bucket_per_row
 
 SPACE, SIZE = Space(8), 30_000
 VECTORS, QUERY_VECTORS = clustered(SIZE, 8), clustered(40, 8, seed=1)
@@ -43,7 +44,7 @@ def compared(monkeypatch):
     counts, in_buckets = [], Search.in_buckets
 
     def counting(search, visits, records, key, *rest, **named):
-        counts.append(visits.join(records, [*search.scope.same, key]).count())
+        counts.append(visits.join(one_bucket_per_row(records, [key]), [*search.scope.same, key]).count())
         return in_buckets(search, visits, records, key, *rest, **named)
 
     monkeypatch.setattr(Search, "in_buckets", counting)

@@ -24,7 +24,7 @@ from vecspark.functions.vectors import INFINITY
 from vecspark.operators.best_hits import BestHits
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.plans.buckets import Meetings, map_buckets, only_visited, scan_buckets
+from vecspark.plans.buckets import Meetings, map_buckets, one_bucket_per_row, only_visited, scan_buckets
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
 from vecspark.plans.shared import pin
 
@@ -59,13 +59,14 @@ class Search:
     def in_buckets(self, visits: DataFrame, records: DataFrame, key: str, thinned: bool = False) -> DataFrame:
         """Unranked hits of queries that have one row for each bucket, named by ``key``, that they visit.
 
-        ``thinned`` says that the records are checkpointed and hold no spare copies.
+        A record's ``key`` may be a list of buckets. ``thinned`` says that the records are checkpointed and hold no
+        spare copies.
         """
         schema = self._hit_schema(visits.schema, records.schema)
         measured, records = pin(visits, largest_k=F.max("k")), self.needed(records, key)
         keys = [*self.scope.same, key]
         if not (measured.is_small or thinned):
-            visited = only_visited(records, measured.frame, keys)
+            visited = only_visited(one_bucket_per_row(records, keys), measured.frame, keys)
             records = self.without_spare_copies(visited, measured.metrics["largest_k"], key)
         return map_buckets(measured, records, keys, self._best_hits, schema, thinned)
 

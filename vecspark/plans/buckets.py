@@ -2,7 +2,8 @@
 
 A bucket is the rows of both sides with one value of the key columns; null equals null. A kernel reduces the
 buckets it is given to partial results, such as each query's best hits or its number of matches, and the
-caller merges those. Every left row meets every right row of its bucket exactly once.
+caller merges those. Every left row meets every right row of its bucket exactly once. The last key of a right
+row may be a list of distinct values, which puts the row into a bucket for each.
 """
 
 from __future__ import annotations
@@ -49,7 +50,16 @@ def map_buckets(
     """
     if left.is_small:
         return scan_buckets(left.frame.toArrow(), right, keys, kernel, schema)
-    return _tile_buckets(left.frame, right if right_is_stored else checkpoint(right), keys, kernel, schema)
+    stored = right if right_is_stored else checkpoint(right)
+    return _tile_buckets(left.frame, one_bucket_per_row(stored, keys), keys, kernel, schema)
+
+
+def is_list(rows: DataFrame, key: str) -> bool:
+    return isinstance(rows.schema[key].dataType, T.ArrayType)
+
+
+def one_bucket_per_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(keys[-1], F.explode(keys[-1])) if keys and is_list(rows, keys[-1]) else rows
 
 
 def scan_buckets(
@@ -59,7 +69,7 @@ def scan_buckets(
     if left.num_rows == 0:
         return no_rows(right.sparkSession, schema)
     for key in keys:
-        right = right.where(is_among(key, left[key]))
+        right = right.where(is_among(key, left[key], any_element=is_list(right, key)))
     shipped = right.sparkSession.sparkContext.broadcast(left.combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +94,7 @@ def buckets_per_tile(rows_per_bucket: int) -> int:
     return max(1, TILE_ROWS // max(1, rows_per_bucket))
 
 
-def is_among(column: str, values: pa.Array | pa.ChunkedArray) -> Column:
+def is_among(column: str, values: pa.Array | pa.ChunkedArray, any_element: bool = False) -> Column:
     """A filter that scans can push down and that keeps at least the rows with one of these values.
 
     It is written as SQL text because ``Column.isin`` makes one call into the JVM per value.
@@ -96,7 +106,8 @@ def is_among(column: str, values: pa.Array | pa.ChunkedArray) -> Column:
         literals = [f"string(X'{value.encode().hex()}')" for value in distinct.to_pylist()]
     else:
         return F.lit(True)
-    listed = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+    test = "exists(`{}`, element -> element IN ({}))" if any_element else "`{}` IN ({})"
+    listed = F.expr(test.format(column, ", ".join(literals))) if literals else F.lit(False)
     return listed | F.col(column).isNull() if values.null_count else listed
 
 
@@ -145,6 +156,11 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _shared_buckets(left: pa.Table, right: pa.Table, keys: Sequence[str]) -> list[Bucket]:
+    if keys and pa.types.is_list(right[keys[-1]].type):
+        *others, last = keys
+        owners = pc.list_parent_indices(whole(right[last])).to_numpy()
+        flat = pa.table({key: right[key].take(owners) for key in others} | {last: whole(right[last]).flatten()})
+        return [(left_rows, owners[right_rows]) for left_rows, right_rows in _shared_buckets(left, flat, keys)]
     codes = np.zeros(left.num_rows + right.num_rows, np.int64)
     for key in keys:
         values = pa.concat_arrays([whole(left[key]), whole(right[key])])
