@@ -30,7 +30,7 @@ def connected_components(space: Scratch, links: DataFrame) -> Pinned:
         if not around.table.metrics["unsettled"]:
             return written
         # Large star: the larger neighbours of each node move to the smallest node around it.
-        large = around.join(up, "other").select(other.alias("node"), F.least(least, node).alias("other"), node.alias("via"))
+        large = around.join(up, "other").select(other, F.least(least, node), node).toDF("node", "other", "via")
         # Small star: each node and its smaller neighbours move to the smallest of them.
         small = Groups.of(space, large, "node", F.min("other").alias("least")).join(large, "via")
         downward = small.select(F.when(other == least, node).otherwise(other).alias("node"), least.alias("component"))

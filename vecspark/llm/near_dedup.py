@@ -3,8 +3,8 @@
 1. Documents with the same shingle set become one *node*.
 2. A table key is a pair of half keys, and can only be shared if both halves are. So the few half keys are counted
    first, and table keys are formed from the shared ones alone. The nodes with one table key are a *bucket*.
-3. Each member of a bucket is compared with the bucket's most central member, its pivot. That connects a group of
-   near copies with work in proportion to its size.
+3. Each node is compared with its *pivot*, the most central node in any of its buckets. That connects a group of near
+   copies with one comparison per member.
 4. Where a bucket still spans several components, the remaining pairs are settled exactly: by a bound where it
    rules them out, otherwise in tiles of a fixed size that return only the links that join components.
 """
@@ -24,7 +24,7 @@ from vecspark.llm.batches import limit_batch_bytes, offsets_of, text_chunks
 from vecspark.llm.components import connected_components
 from vecspark.llm.documents import ROW_FIELD, keep_one_per_group, keyed_texts
 from vecspark.llm.minhash import TensoredBanding, shingle_sets
-from vecspark.llm.set_links import links_to_pivots, links_within_buckets
+from vecspark.llm.set_links import bucket_entries, links_to_pivots, links_within_buckets
 from vecspark.plans.groups import Groups
 from vecspark.plans.scratch import Scratch, scratch
 from vecspark.plans.shared import Pinned
@@ -54,15 +54,14 @@ def mark_near_copies(
     texts = keyed_texts(docs)
     with scratch(docs.sparkSession) as space:
         signed = space.write(_signatures(texts, TensoredBanding.tuned(threshold, miss_rate), shingle_words))
-        distinct = signed.where(F.col("n_shingles") > 0).groupBy("digest")
-        distinct = distinct.agg(F.count("*").alias("members"), F.min("row").alias("row"), F.first("halves").alias("halves"))
-        numbered = distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
-        nodes = space.write(numbered)
+        facts = F.count("*").alias("members"), F.min("row").alias("row"), F.first("halves").alias("halves")
+        distinct = signed.where("n_shingles > 0").groupBy("digest", F.col("n_shingles").alias("size")).agg(*facts)
+        nodes = space.write(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
 
-        members = _bucket_members(space, nodes)
-        candidates = space.table(nodes.join(members.select("node").distinct(), "node").select("row", "node"))
+        sharing = _with_shared_halves(space, nodes)
+        candidates = space.table(sharing.join(_pivots(space, sharing), "node"))
         sets = space.write(_full_sets(texts, candidates, shingle_words))
-        components = _components(space, members, sets, Fraction(str(threshold)))
+        components = _components(space, sets, Fraction(str(threshold)))
 
         labelled = nodes.join(components.for_join(), "node", "left")
         labelled = labelled.select("digest", "members", F.coalesce("component", "node").alias("component"))
@@ -94,38 +93,34 @@ def _full_sets(texts: DataFrame, candidates: Pinned, shingle_words: int) -> Data
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            sets = shingle_sets(chunk["text"], shingle_words)
-            sizes = pa.array(map(len, sets), pa.int64())
-            yield pa.record_batch({"node": chunk["node"], "size": sizes, "shingles": _lists(sets)})
+            shingles = _lists(shingle_sets(chunk["text"], shingle_words))
+            yield chunk.drop_columns("text").append_column("shingles", shingles)
 
-    chosen = texts.join(candidates.for_join(), "row").dropDuplicates(["row"]).select("node", "text")
-    return chosen.mapInArrow(shingle, "node long, size long, shingles array<long>")
+    chosen = texts.join(candidates.for_join(), "row").dropDuplicates(["row"]).drop("row")
+    schema = chosen.drop("text").withColumn("shingles", F.lit(None).cast("array<long>")).schema
+    return chosen.mapInArrow(shingle, schema)
 
 
-def _bucket_members(space: Scratch, nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``pivot`` for the buckets with several members; equal rosters are listed once."""
-    several = F.col("members") > 1
+def _with_shared_halves(space: Scratch, nodes: DataFrame) -> DataFrame:
+    """The nodes that share at least two half keys with others, with just those as ``halves``, and a ``centrality``."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = Groups.of(space, halves, "half", having=several).join(halves, "node")
+    shared = Groups.of(space, halves, "half", having=F.col("members") > 1).join(halves, "node")
     # The text that a group's members were derived from agrees with them in the most half keys.
     centrality = F.shiftleft(F.sum("members"), _TIE_BITS) + F.pmod(F.xxhash64("node"), F.lit(1 << _TIE_BITS))
-    sharing = shared.groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"), centrality.alias("centrality"))
-    sharing = space.write(sharing.where(F.size("halves") > 1))
-
-    firsts = sharing.select("*", F.posexplode("halves").alias("place", "first"))
-    pairs = firsts.select("*", F.explode(F.slice("halves", 1, F.col("place"))).alias("second"))
-    entries = pairs.select(F.xxhash64("first", "second").alias("bucket"), "node", "centrality")
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
-        F.max_by("node", "centrality").alias("pivot"),
-    )
-    rosters = buckets.where(several).groupBy("roster", "members", "pivot").agg(F.min("bucket").alias("bucket"))
-    listed = Groups.written(space, rosters.drop("roster"), "bucket").join(entries, "node")
-    return space.write(listed.select("bucket", "node", "pivot"))
-
-
-def _components(space: Scratch, members: DataFrame, sets: DataFrame, threshold: Fraction) -> Pinned:
-    components = connected_components(space, links_to_pivots(space, members, sets, threshold))
-    further = links_within_buckets(space, members, sets, components, threshold)
+    kept = F.sort_array(F.collect_list("half")).alias("halves")
+    sharing = shared.groupBy("node").agg(kept, centrality.alias("centrality")).where(F.size("halves") > 1)
+    return space.write(sharing.join(nodes.select("node", "row", "size"), "node"))
+
+
+def _pivots(space: Scratch, sharing: DataFrame) -> DataFrame:
+    """The ``pivot`` of each ``node`` that meets another in a bucket; it may be the node itself."""
+    entries = bucket_entries(sharing)
+    best = F.max_by("node", "centrality").alias("pivot"), F.max("centrality").alias("pull")
+    met = Groups.of(space, entries, "bucket", *best, having=F.col("members") > 1).join(entries, "node")
+    return met.groupBy("node").agg(F.max_by("pivot", "pull").alias("pivot"))
+
+
+def _components(space: Scratch, sets: DataFrame, threshold: Fraction) -> Pinned:
+    components = connected_components(space, links_to_pivots(space, sets, threshold))
+    further = links_within_buckets(space, sets, components, threshold)
     return components if further is None else connected_components(space, components.frame.union(further))

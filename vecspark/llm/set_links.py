@@ -1,6 +1,7 @@
 """Exact Jaccard links among the members of candidate buckets, without listing the pairs of a bucket.
 
-``members`` has ``bucket``, ``node`` and the bucket's ``pivot``. ``sets`` has each node's ``size`` and ``shingles``.
+``sets`` has each ``node`` that meets another in a bucket, with its sorted ``halves``, its ``centrality``, its
+``pivot``, and its ``shingles`` and their number, ``size``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.plans.groups import Groups
@@ -28,59 +29,72 @@ def _similar(shared, total_size, threshold: Fraction):
     return shared * (threshold.denominator + threshold.numerator) >= total_size * threshold.numerator
 
 
-def links_to_pivots(space: Scratch, members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node`` and ``pivot`` for the members that are similar to the pivot of one of their buckets."""
-    pairs = space.write(members.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct())
-    followers = pairs.groupBy("pivot").agg(F.count("*").alias("members"))
-    pivots = Groups.written(space, followers.join(sets.toDF("pivot", "pivot_size", "pivot_shingles"), "pivot"), "pivot")
-    both = pivots.join(pairs.join(sets, "node"), "node")
+def bucket_entries(sharing: DataFrame) -> DataFrame:
+    """Each node once for every pair of its half keys, which names its ``bucket`` in one table."""
+    firsts = sharing.select("*", F.posexplode("halves").alias("place", "first"))
+    pairs = firsts.withColumn("second", F.explode(F.slice("halves", 1, F.col("place"))))
+    return pairs.withColumn("bucket", F.xxhash64("first", "second")).drop("halves", "place", "first", "second")
+
+
+def links_to_pivots(space: Scratch, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``node`` and ``pivot`` for the nodes that are similar to their pivot."""
+    followers = sets.where(F.col("node") != F.col("pivot"))
+    counts = followers.groupBy("pivot").agg(F.count("*").alias("members"))
+    pivots = counts.join(sets.selectExpr("node AS pivot", "shingles AS pivot_shingles"), "pivot")
+    both = Groups.written(space, pivots, "pivot").join(followers, "node")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    return both.where(_similar(shared, F.col("size") + F.col("pivot_size"), threshold)).select("node", "pivot")
+    total = F.size("shingles").cast("long") + F.size("pivot_shingles")
+    return both.where(_similar(shared, total, threshold)).select("node", "pivot")
 
 
-def links_within_buckets(
-    space: Scratch, members: DataFrame, sets: DataFrame, components: Pinned, threshold: Fraction
-) -> DataFrame | None:
+def links_within_buckets(space: Scratch, sets: DataFrame, components: Pinned, threshold: Fraction) -> DataFrame | None:
     """Enough further links to join all ``components`` that have similar members in one bucket; None if none has.
 
-    Pairs with a pivot are taken as settled. Any other link between components involves a *stray*: a member outside
-    the component of its bucket's pivot.
+    Any such link involves a *stray*: a member outside its bucket's ``home``, the component of the most central one.
     """
-    labels = components.for_join()
-    others = members.where(F.col("node") != F.col("pivot")).join(labels, "node", "left")
-    others = others.withColumn("component", F.coalesce("component", "node")).join(sets.select("node", "size"), "node")
-    others = space.write(others)
-    facts = F.count("*").alias("members"), F.min("size").alias("smallest"), F.min("component") != F.max("component")
-    buckets = others.groupBy("bucket", "pivot").agg(*facts).toDF("bucket", "node", "members", "smallest", "is_open")
-    buckets = buckets.where("is_open").join(labels, "node", "left")
-    home = F.coalesce("component", "node").alias("home")
-    buckets = Groups.written(space, buckets.select("bucket", "members", "smallest", home), "bucket")
+    labelled = sets.drop("shingles").join(components.for_join(), "node", "left")
+    entries = bucket_entries(labelled.withColumn("component", F.coalesce("component", "node")))
+    facts = [F.min("size").alias("smallest"), F.max_by("component", "centrality").alias("home")]
+    follows_other = (F.min_by("pivot", "node") == F.max("node")) | (F.max_by("pivot", "node") == F.min("node"))
+    is_open = (F.min("component") != F.max("component")) & ~((F.count("*") == 2) & follows_other)
+    buckets = Groups.of(space, entries, "bucket", *facts, is_open.alias("is_open"), having=F.col("is_open"))
     if not buckets.table.rows:
         return None
 
-    unsettled = buckets.join(others, "node")
-    reach = _shared_shingles(space, unsettled, sets)
-    # A partner is at least as large as the bucket's smallest set, and shares at most ``reach`` shingles.
-    may_link = _similar(F.least("reach", "size"), F.col("size") + F.col("smallest"), threshold)
-    stray = (F.col("component") != F.col("home")).alias("stray")
-    left = reach.join(unsettled, "node").where(may_link).select("bucket", "node", "component", "home", stray)
-    left = space.table(left, strays=F.count_if("stray"))
-    if not left.metrics["strays"]:
+    seat = F.struct("bucket", "smallest", (F.col("component") != F.col("home")).alias("stray"))
+    seated = buckets.join(entries, "node").groupBy("node", "component", "size")
+    unsettled = space.table(seated.agg(F.min("home").alias("home"), F.collect_list(seat).alias("seats")))
+
+    def may_link(own: Column) -> Column:
+        """A partner is at least as large as the bucket's smallest set, and shares at most ``reach`` shingles."""
+        return _similar(F.least("reach", "size"), F.col("size") + own["smallest"], threshold)
+
+    bounded = _shared_shingles(space, unsettled, sets).join(unsettled.frame, "node")
+    left = bounded.withColumn("seats", F.filter("seats", may_link)).where(F.size("seats") > 0)
+    numbered, count = number_rows(left, ["home", "component", "node"], "number", after=-1)
+    if not count:
         return None
-    links = space.table(_links_in_tiles(space, left.frame, sets, threshold))
+    blocks = numbered.withColumn("block", F.floor(F.col("number") / BLOCK_SETS))
+    contents = sets.join(_numbers_for_join(blocks, count, "node", "component", "block"), "node")
+    links = space.table(_links_in_tiles(space, blocks, contents, threshold))
     return links.frame if links.rows else None
 
 
-def _shared_shingles(space: Scratch, members: DataFrame, sets: DataFrame) -> Groups:
+def _numbers_for_join(frame: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Some 64-bit columns of a table with so many rows, marked for broadcast only if they are small enough."""
+    return Pinned(frame.select(*columns), rows, 8 * len(columns) * rows, {}).for_join()
+
+
+def _shared_shingles(space: Scratch, nodes: Pinned, sets: DataFrame) -> Groups:
     """For each component, as ``reach``, how many of its shingles also occur in another one.
 
     This rules out, in linear time, documents that meet in buckets only because of a passage they all quote.
     """
-    nodes = members.groupBy("node", "component").agg(F.count("*").alias("members"))
-    owned = nodes.join(sets, "node").select("component", F.explode("shingles").alias("shingle")).distinct()
+    labelled = sets.join(_numbers_for_join(nodes.frame, nodes.rows, "node", "component"), "node")
+    owned = labelled.select("component", F.explode("shingles").alias("shingle")).distinct()
     owners = owned.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("component").alias("component"))
     terms = [
-        nodes.select("component", "members", F.lit(0).alias("reach")),
+        nodes.frame.select("component", F.lit(1).alias("members"), F.lit(0).alias("reach")),
         owned.select("component", F.lit(0), F.lit(1)),
         owners.where(F.col("owners") == 1).select("component", F.lit(0), F.lit(-1)),
     ]
@@ -88,25 +102,27 @@ def _shared_shingles(space: Scratch, members: DataFrame, sets: DataFrame) -> Gro
     return Groups.written(space, terms[0].union(terms[1]).union(terms[2]).groupBy("component").agg(*sums), "component")
 
 
-def _links_in_tiles(space: Scratch, members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Put neighbours into the same blocks, and compare two blocks once if a stray of one meets the other anywhere."""
-    nodes = members.groupBy("node", "component").agg(F.min("home").alias("home"))
-    numbered, _ = number_rows(nodes, ["home", "component", "node"], "number", after=-1)
-    blocks = numbered.select("node", "component", F.floor(F.col("number") / BLOCK_SETS).alias("block"))
-    present = members.join(blocks.drop("component"), "node").groupBy("bucket", "block").agg(F.max("stray").alias("stray"))
-    present = space.write(present)
-    with_strays = present.where("stray").select("bucket", F.col("block").alias("other"))
-    tiles = present.join(with_strays, "bucket")
+def _links_in_tiles(space: Scratch, blocks: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare two blocks of neighbouring nodes once, if a stray of one meets the other in any bucket."""
+
+    def buckets_of(seats: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(seats["bucket"])))
+
+    strays = buckets_of(F.filter("seats", lambda seat: seat["stray"])).alias("strays")
+    present = space.write(blocks.groupBy("block").agg(buckets_of(F.col("seats")).alias("buckets"), strays))
+    with_strays = present.select(F.col("block").alias("other"), F.explode("strays").alias("bucket"))
+    tiles = present.select("block", F.explode("buckets").alias("bucket")).join(with_strays, "bucket")
     tiles = tiles.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct()
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    filled = sides.join(blocks.join(sets, "node"), "block").select("low", "high", "component", "size", "shingles")
+    filled = sides.join(contents, "block").select("low", "high", "component", "shingles")
     return filled.groupBy("low", "high").applyInArrow(lambda tile: _join(tile, threshold), "node long, component long")
 
 
 def _join(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """A spanning forest of the links between the components in a tile."""
-    sizes, components = tile["size"].to_numpy(), tile["component"].to_numpy()
-    similar = _similar(_intersections(tile["shingles"].combine_chunks(), sizes), sizes[:, None] + sizes, threshold)
+    sets, components = tile["shingles"].combine_chunks(), tile["component"].to_numpy()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    similar = _similar(_intersections(sets, sizes), sizes[:, None] + sizes, threshold)
     connected = similar | (components[:, None] == components)
     labels = components
     while not np.array_equal(lowest := np.where(connected, labels, labels.max()).min(axis=1), labels):
