@@ -51,7 +51,8 @@ class HashTable:
         else:
             rows = np.argsort(keys)
             entries = keys[rows]
-        values = np.column_stack([column[rows] for column in columns])
+        # The last row is that of every absent key.
+        values = np.column_stack([np.append(column[rows], 0) for column in columns])
         return task_files.write_arrays(self._path(shard), [np.array([code_bits]), entries, values])
 
     def open(self, shard: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -60,14 +61,12 @@ class HashTable:
         values, limit = values.view(np.int64).reshape(-1, self.columns), np.uint64(1) << code_bits
 
         def find(keys: np.ndarray) -> np.ndarray:
-            rows = np.zeros((len(keys), self.columns), np.int64)
-            if len(entries):
-                wanted = keys >> code_bits << code_bits
-                places = np.minimum(entries.searchsorted(wanted), len(entries) - 1)
-                rest = entries[places] ^ wanted
-                found = rest < limit
-                rows[found] = values[(rest if code_bits else places)[found]]
-            return rows
+            if not len(entries):
+                return np.zeros((len(keys), self.columns), np.int64)
+            wanted = keys >> code_bits << code_bits
+            places = np.minimum(_interpolation_search(entries, wanted), len(entries) - 1)
+            rest = entries[places] ^ wanted
+            return values.take(np.where(rest < limit, rest.view(np.int64) if code_bits else places, -1), axis=0)
 
         return find
 
@@ -75,6 +74,20 @@ class HashTable:
         return f"{self.folder}/{shard:07d}.bin"
 
 
+def _interpolation_search(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``entries.searchsorted(wanted)``. Hashes are spread evenly, so a few reads find all but a few of them."""
+    per_hash = len(entries) / 2.0**64
+    places = (wanted * per_hash).astype(np.int64)
+    for _ in range(3):
+        places += ((wanted - entries.take(places, mode="clip")).view(np.int64) * per_hash).astype(np.int64)
+    places -= 3
+    for step in (4, 2, 1):
+        places += step * (entries.take(places + step - 1, mode="clip") < wanted)
+    missed = (entries.take(places - 1, mode="clip") >= wanted) | (entries.take(places, mode="clip") < wanted)
+    places[missed] = entries.searchsorted(wanted[missed])
+    return places
+
+
 @dataclass(frozen=True)
 class Lookup:
     """``ask`` gives a shard and a key for each item of a chunk; the table's rows are added to it as ``name``."""

@@ -104,11 +104,16 @@ class LanguageModel:
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def _lookup(self, order: int) -> Lookup:
+        """Longer n-grams are asked for by position, single words by code."""
         layout = self.layout
-        return Lookup(f"{order}-grams", layout.table(order), lambda work: layout.locate(layout.grams(work, order)))
+
+        def ask(work: Work) -> tuple[np.ndarray, np.ndarray]:
+            return layout.locate(layout.grams(work, order) if order > 1 else [layout.word_ids(work)])
+
+        return Lookup(f"{order}-grams", layout.table(order), ask)
 
     def _probabilities(self, work: Work) -> np.ndarray:
-        probability = np.full(len(work["codes"]), 1 / (self.layout.words + 1))
+        probability = np.full(len(work["words"]), 1 / (self.layout.words + 1))
         contexts = np.array([self.root])
         for order, discounts in enumerate(map(np.array, self.discounts), 1):
             rows = work[f"{order}-grams"]
@@ -118,6 +123,8 @@ class LanguageModel:
             freed = np.roll(sum(contexts[:, n] * discounts[n] for n in (1, 2, 3)), 1)
             np.divide(own + freed * probability, total, out=probability, where=total > 0)
             contexts = rows[:, 1:]
+            if order == 1:
+                probability, contexts = probability[work["codes"]], contexts.take(work["codes"], axis=0)
         return probability
 
 

@@ -24,8 +24,8 @@ from vecspark.plans.scratch import Scratch
 # A shard receives about this many words or n-grams.
 SHARD_ENTRIES = 1 << 20
 
-# The id of a word that the vocabulary lacks, and of the padding before a text.
-UNKNOWN, BEGIN = 0, 1
+# The id of the padding before a text. Words that the vocabulary lacks have the id 0.
+BEGIN = 1
 
 # The end of a text is a token of the vocabulary under this hash, so no word can be mistaken for it.
 _END_HASH = 0
@@ -92,9 +92,13 @@ class Layout:
         return Lookup("words", _vocabulary(self.folder), lambda work: ((work["hashes"] >> 1) % shards, work["hashes"]))
 
     @staticmethod
-    def grams(work: Work, order: int) -> Columns:
-        """The ids of the n-gram that ends at each position, after ``word_lookup``."""
-        ids = np.where(work["codes"] == 0, BEGIN, work["words"][:, 0][work["codes"]])
+    def word_ids(work: Work) -> np.ndarray:
+        """The id behind each code, after ``word_lookup``."""
+        return np.append(BEGIN, work["words"][1:, 0])
+
+    def grams(self, work: Work, order: int) -> Columns:
+        """The ids of the n-gram that ends at each position."""
+        ids = self.word_ids(work)[work["codes"]]
         return [np.roll(ids, back) for back in reversed(range(order))]
 
 
@@ -120,7 +124,8 @@ def count_words(space: Scratch, texts: DataFrame, folder: str, order: int) -> La
 
     def store(rows: pa.Table) -> pa.Table:
         """Write one shard and return its words that need salt: a few per shard in all."""
-        shard, rows = rows["shard"][0].as_py(), rows.drop_null().sort_by([("count", "descending"), ("hash", "ascending")])
+        shard = rows["shard"][0].as_py()
+        rows = rows.drop_null().sort_by([("count", "descending"), ("hash", "ascending")])
         hashes, counts = rows["hash"].to_numpy().view(np.uint64), rows["count"].to_numpy()
         ids = BEGIN + 1 + shard + word_shards * np.arange(len(hashes))
         _vocabulary(folder).write(shard, hashes, [ids, counts], share_rows=False)
