@@ -31,8 +31,8 @@ _LIBRARY_CALL_BYTES = 64 << 10
 # The mark that SentencePiece writes for a space.
 _SPACE_MARK = "\u2581"
 
-# The regular expressions of a word-level tokenizer under which no pre-token runs from other text into white space.
-_WORD_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# The patterns under which a step never joins white space, or a sentence's punctuation, to the letter before it.
+_LOCAL_PATTERNS = {"Replace": r"\s+", "Split": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,6 +43,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class PieceModel:
     """A SentencePiece model. A pre-token is a run of spaces with the text up to the next space."""
 
+    cut_after_letter = b""
+
     def __init__(self, content: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.size = self._model.get_piece_size()
@@ -66,7 +68,7 @@ class PieceModel:
 
 
 class JsonModel:
-    """A model of the tokenizers library. A pre-token is a run of white space with the text up to the next run."""
+    """A model of the tokenizers library. A pre-token starts at a run of white space, or at punctuation after a word."""
 
     prefix = ""
 
@@ -77,17 +79,20 @@ class JsonModel:
         self._model.no_truncation()
         self._model.no_padding()
         self.size = self._model.get_vocab_size()
-        self.cut_before = b" \t\n\r" if self._splits_at_white_space(json.loads(content)) else b""
+        self.cut_before = b" \t\n\r" if self._splits_words(json.loads(content)) else b""
+        added = "".join(token.content for token in self._model.get_added_tokens_decoder().values()).encode()
+        self.cut_after_letter = bytes(mark for mark in b".,;:!?" if self.cut_before and mark not in added)
 
     @staticmethod
-    def _splits_at_white_space(settings: dict) -> bool:
+    def _splits_words(settings: dict) -> bool:
         def steps(stage: dict | None) -> list[dict]:
             return [] if stage is None else stage.get("normalizers", stage.get("pretokenizers", [stage]))
 
         def is_local(step: dict) -> bool:
             if step["type"] in ("Replace", "Split"):
-                known = step["pattern"].get("Regex") in _WORD_PATTERNS and step.get("content", " ") == " "
-                return known and step.get("behavior", "Removed") in ("Removed", "Isolated")
+                known = step["pattern"].get("Regex") == _LOCAL_PATTERNS[step["type"]]
+                keeps_apart = step.get("behavior", "Removed") in ("Removed", "Isolated")
+                return known and keeps_apart and step.get("content", " ") == " "
             return step["type"] in ("NFC", "Lowercase", "ByteLevel") and not step.get("add_prefix_space")
 
         pipeline = steps(settings["normalizer"]) + steps(settings["pre_tokenizer"])
@@ -117,7 +122,11 @@ class Encoder:
         self.id_type = np.dtype("<u2" if self.model.size <= 1 << 16 else "<u4")
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
-        self._is_cut = np.isin(np.arange(256), list(self.model.cut_before))
+        self._is_cut = np.isin(np.arange(256), list(self.model.cut_before + self.model.cut_after_letter))
+        # Indexed by two adjacent bytes: whether the second is punctuation that does not follow a letter.
+        self._lacks_letter = np.zeros((256, 256), bool)
+        for mark in self.model.cut_after_letter:
+            self._lacks_letter[:, mark] = [not bytes([before]).isalpha() for before in range(256)]
         # Indexed by the last two bytes of a text: whether it may end in white space.
         self._ends_blank = np.zeros((256, 256), bool)
         for blank in [_SPACE_MARK, "\u180e", *filter(str.isspace, map(chr, range(0x3001)))]:
@@ -131,7 +140,9 @@ class Encoder:
         data, offsets = byte_view(texts)
         is_start = np.append(self._is_cut[data], False)
         cuts = np.flatnonzero(is_start)
-        is_start[cuts[self._ends_blank[data.take(cuts - 2, mode="clip"), data[cuts - 1]]]] = False
+        before = data[cuts - 1]
+        is_unsafe = self._ends_blank[data.take(cuts - 2, mode="clip"), before] | self._lacks_letter[before, data[cuts]]
+        is_start[cuts[is_unsafe]] = False
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         return from_bytes(data, starts).cast(pa.string()).dictionary_encode(), np.searchsorted(starts, offsets)
