@@ -81,6 +81,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], budget: int | None = None) ->
     for batch in batches:
         for rows in text_slices(batch["text"], budget):
             yield batch[rows]
+    # The worker outlives its task, and would otherwise sit idle on the memory of its largest chunk.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
