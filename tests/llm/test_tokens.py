@@ -59,6 +59,34 @@ def test_only_unproven_pretokens_are_merged(name, monkeypatch):
     assert merged == [" zqxvj"]
 
 
+def encoded_lists(encoder, texts):
+    ids, borders = encoder.encode(pa.array(texts, pa.string()))
+    return [ids[start:end].tolist() for start, end in zip(borders, borders[1:])]
+
+
+@pytest.mark.parametrize("name", [PIECES, WORDS, BYTES])
+@pytest.mark.parametrize("stretch", [1, 2, 7])
+def test_cuts_do_not_depend_on_the_stretches_searched(name, stretch, monkeypatch):
+    monkeypatch.setattr(tokenizer, "_CUT_BYTES", stretch)
+    draw = random.Random(stretch)
+    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 12))) for _ in range(100)]
+    assert encoded_lists(prepared(name)[0], texts) == [library(name)(text) for text in texts]
+
+
+def test_plain_words_reach_the_library_in_lines(monkeypatch):
+    encoder, passed = load_encoder(tokenizer_path(WORDS)), []
+    encode = encoder.model.encode
+    monkeypatch.setattr(encoder.model, "encode", lambda pretokens: passed.extend(pretokens) or encode(pretokens))
+    draw = random.Random(0)
+    text = "".join(draw.choice(" \n") + "".join(draw.choices("abcDEäß中", k=8)) for _ in range(1000))
+    assert encoded_lists(encoder, [text]) == [library(WORDS)(text)] and len(passed) == 5
+
+
+def test_a_word_that_normalises_to_several_is_encoded_alone():
+    texts = [" one İİx two", " two İİx", " one"]
+    assert encoded_lists(load_encoder(tokenizer_path(WORDS)), texts) == [library(WORDS)(text) for text in texts]
+
+
 def test_a_vocabulary_string_that_the_merges_cannot_reach_is_not_proven():
     model = tokenizers.Tokenizer(tokenizers.models.BPE({"a": 0, "b": 1, "ab": 2, "ba": 3}, [("a", "b")]))
     encoder = Encoder("made_up.json", model.to_str().encode())

@@ -211,7 +211,7 @@ def _write_payload(docs: DataFrame, folder: str, encoder: Callable[[], Encoder],
         with task_files.create(_payload_path(folder, first["shard"][0].as_py())) as payload:
             for chunk in chain([first], chunks):
                 ids, borders = encoder().encode(chunk["text"])
-                payload.write(np.insert(ids, borders[1:], end_id).tobytes())
+                payload.write(np.insert(ids, borders[1:], end_id))
                 ordinals = np.arange(chunk.num_rows)
                 places = {"ordinal": records + ordinals, "offset": tokens + borders[:-1] + ordinals}
                 keys = {"doc_id": chunk["doc_id"], "shard": chunk["shard"]}

@@ -28,6 +28,13 @@ CACHE_BYTES = 64 << 20
 
 _LIBRARY_CALL_BYTES = 64 << 10
 
+# Cuts are searched in stretches of this many bytes, so that the working arrays stay in the processor's cache.
+_CUT_BYTES = 64 << 10
+
+# The library's cost per text exceeds that of merging a word, so plain words are passed in lines of this many.
+_WORDS_PER_LINE = 200
+_PLAIN_WORD = r"^[ \t\n\r]\pL+$"
+
 # The mark that SentencePiece writes for a space.
 _SPACE_MARK = "\u2581"
 
@@ -44,6 +51,7 @@ class PieceModel:
     """A SentencePiece model. A pre-token is a run of spaces with the text up to the next space."""
 
     cut_after_letter = b""
+    ends_word = None
 
     def __init__(self, content: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -80,6 +88,8 @@ class JsonModel:
         self._model.no_padding()
         self.size = self._model.get_vocab_size()
         self.cut_before = b" \t\n\r" if self._splits_words(json.loads(content)) else b""
+        self._suffix = getattr(self._model.model, "end_of_word_suffix", None) or ""
+        self.ends_word = self._word_ends()
         added = "".join(token.content for token in self._model.get_added_tokens_decoder().values()).encode()
         self.cut_after_letter = bytes(mark for mark in b".,;:!?" if self.cut_before and mark not in added)
 
@@ -101,10 +111,21 @@ class JsonModel:
         plain = all(not (t["lstrip"] or t["rstrip"]) and t["content"].split() == [t["content"]] for t in added)
         return splits and plain and all(map(is_local, pipeline)) and not settings["model"].get("dropout")
 
+    def _word_ends(self) -> np.ndarray | None:
+        """Whether each id ends a word; None unless every word is sure to end in such an id."""
+        if not (self.cut_before and self._suffix):
+            return None
+        vocabulary, alphabet = self._model.get_vocab(), set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        spelled = "".join(word for word, _ in self._model.pre_tokenizer.pre_tokenize_str("\u4e2d"))
+        if not alphabet & set(spelled) or any(byte + self._suffix not in vocabulary for byte in alphabet):
+            return None
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(self._suffix)]] = True
+        return ends
+
     def vocabulary_strings(self) -> list[str]:
-        suffix = getattr(self._model.model, "end_of_word_suffix", None) or ""
         decoder = tokenizers.decoders.ByteLevel()
-        spelled = [decoder.decode([token.removesuffix(suffix)]) for token in self._model.get_vocab()]
+        spelled = [decoder.decode([token.removesuffix(self._suffix)]) for token in self._model.get_vocab()]
         return [lead + text for text in spelled for lead in ("", " ")]
 
     def encode(self, pretokens: list[str]) -> list[list[int]]:
@@ -138,14 +159,9 @@ class Encoder:
             prefixed = pc.binary_replace_slice(texts, 0, 0, self.model.prefix)
             texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, prefixed)
         data, offsets = byte_view(texts)
-        is_start = np.append(self._is_cut[data], False)
-        cuts = np.flatnonzero(is_start)
-        before = data[cuts - 1]
-        is_unsafe = self._ends_blank[data.take(cuts - 2, mode="clip"), before] | self._lacks_letter[before, data[cuts]]
-        is_start[cuts[is_unsafe]] = False
-        is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        return from_bytes(data, starts).cast(pa.string()).dictionary_encode(), np.searchsorted(starts, offsets)
+        stretches = [self._starts(data, offsets, begin) for begin in range(0, len(data), _CUT_BYTES)]
+        starts = np.concatenate([*stretches, np.array([len(data)], np.int32)])
+        return from_bytes(data, starts, pa.string()).dictionary_encode(), starts.searchsorted(offsets.astype(np.int32))
 
     def merge(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each of the ``distinct`` pre-tokens."""
@@ -156,10 +172,13 @@ class Encoder:
         entry = np.full(len(distinct), -1)
         wanted_as = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
         entry[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(entry < 0)
-        entry[entry < 0] = len(self._known) + np.arange(len(new))
-        merged = [self._encoded(new[part]) for part in text_slices(new, _LIBRARY_CALL_BYTES)]
-        self._known = pa.concat_arrays([self._known, new])
+        missing = np.flatnonzero(entry < 0)
+        is_word = self._are_plain_words(distinct.take(missing))
+        words, others = distinct.take(missing[is_word]), distinct.take(missing[~is_word])
+        entry[np.concatenate([missing[is_word], missing[~is_word]])] = len(self._known) + np.arange(len(missing))
+        merged = [self._encoded_in_lines(words[part]) for part in text_slices(words, _LIBRARY_CALL_BYTES)]
+        merged += [self._encoded(others[part]) for part in text_slices(others, _LIBRARY_CALL_BYTES)]
+        self._known = pa.concat_arrays([self._known, words, others])
         self._known_ids = pa.concat_arrays([self._known_ids, *merged])
         return self._known_ids.take(entry)
 
@@ -169,6 +188,31 @@ class Encoder:
         ids = self.merge(pretokens.dictionary).take(pretokens.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[borders].astype(np.int64)
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray, begin: int) -> np.ndarray:
+        """Where pre-tokens start in one stretch of ``data``: at each safe cut, and at each text."""
+        is_start = self._is_cut.take(data[begin : begin + _CUT_BYTES])
+        cuts = np.flatnonzero(is_start) + begin
+        before = data[cuts - 1]
+        is_unsafe = self._ends_blank[data.take(cuts - 2, mode="clip"), before] | self._lacks_letter[before, data[cuts]]
+        is_start[cuts[is_unsafe] - begin] = False
+        is_start[offsets[slice(*offsets.searchsorted([begin, begin + len(is_start)]))] - begin] = True
+        return (np.flatnonzero(is_start) + begin).astype(np.int32)
+
+    def _are_plain_words(self, pretokens: pa.Array) -> np.ndarray:
+        if self.model.ends_word is None:
+            return np.zeros(len(pretokens), bool)
+        return pc.match_substring_regex(pretokens, _PLAIN_WORD).to_numpy(False)
+
+    def _encoded_in_lines(self, words: pa.Array) -> pa.ListArray:
+        """Divide the lines' ids at the word ends. Each word has at least one, so equal numbers prove the division."""
+        data, offsets = byte_view(words)
+        lines = from_bytes(data, np.append(offsets[:-1:_WORDS_PER_LINE], len(data)))
+        ids = self._encoded(lines).flatten()
+        ends = np.flatnonzero(self.model.ends_word[ids.to_numpy()])
+        if len(ends) != len(words):
+            return self._encoded(words)
+        return pa.ListArray.from_arrays(np.append(0, ends + 1).astype(np.int32), ids)
+
     def _encoded(self, pretokens: pa.Array) -> pa.ListArray:
         lists = self.model.encode([raw.decode(errors="replace") for raw in pretokens.cast(pa.binary()).to_numpy(False)])
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64)).astype(np.int32)
