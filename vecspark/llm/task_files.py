@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,21 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def create(path: str) -> Iterator[pa.NativeFile]:
-    """A stream whose file appears whole or not at all. A repeated task writes the same file again."""
+    """A stream whose file appears whole or not at all. A repeated task writes the same file again.
+
+    A failing task removes its unfinished file. That of a lost executor stays, under a hidden name.
+    """
     file_system, location = _locate(path)
-    file_system.create_dir(posixpath.dirname(location))
-    pending = f"{location}.{uuid.uuid4().hex}.pending"
-    with file_system.open_output_stream(pending) as stream:
-        yield stream
+    folder, name = posixpath.split(location)
+    file_system.create_dir(folder)
+    pending = f"{folder}/.{name}.{uuid.uuid4().hex}.pending"
+    try:
+        with file_system.open_output_stream(pending) as stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(pending)
+        raise
     file_system.move(pending, location)
 
 
