@@ -84,3 +84,11 @@ def test_given_weights_and_the_steepest_tilt(spark):
 
 def test_empty_table(spark):
     assert mix(documents(spark, [])).collect() == []
+
+
+def test_weights_that_are_not_finite_leave_the_other_sources_their_shares(spark):
+    weights = {"a": 3.0, "b": 1.0, "c": float("nan"), "d": float("inf")}
+    rows = [(key, "one two three", source) for key, source in enumerate("abcd" * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"))
+    assert dict(mixed.groupBy("source").sum("taken").collect()) == {"a": 90, "b": 30, "c": 0, "d": 0}

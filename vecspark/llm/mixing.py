@@ -72,8 +72,8 @@ def mix_sources(
     Adds ``size`` (words), ``source_size``, ``target``, ``rate``, ``copies`` (the rate rounded up or down) and
     ``taken`` (``copies * size``). The result depends on the rows and the seed, not on their order or partitioning.
 
-    A null source is a source of its own. A source without a positive weight, and a null or empty text, get no
-    copies. Null and repeated ids are ordinary rows; rows equal in id, text and source are all counted and get the
+    A null source is a source of its own. A source without a positive, finite weight, and a null or empty text, get
+    no copies. Null and repeated ids are ordinary rows; rows equal in id, text and source are all counted and get the
     same number of copies. An empty table gives an empty result. Input columns with the added names are replaced.
     """
     if budget < 0 or max_copies < 1 or not 0 <= length_tilt <= 1:
@@ -111,7 +111,8 @@ def _targets(space: Scratch, histogram: DataFrame, weights: DataFrame, budget: f
         F.sum(words).alias("source_size"),
         F.try_divide(F.sum(words * tilting.feature), F.sum(words)).alias("mean_feature"),
     )
-    given = weights.groupBy(_source_key().alias("source")).agg(F.max("weight").cast("double").alias("weight"))
+    finite = weights.where(F.col("weight").cast("double") < math.inf)
+    given = finite.groupBy(_source_key().alias("source")).agg(F.max("weight").cast("double").alias("weight"))
     weight, limit = F.col("weight"), F.col("source_size") * float(tilting.max_copies)
     weighted = sizes.join(given, "source", "left").withColumn("weight", F.greatest(weight, F.lit(0.0)))
     sources = space.table(weighted, words=F.sum("source_size"), weight=F.sum(weight))
