@@ -146,6 +146,15 @@ def sync_indexes_with_collection(result, folder):
     return recalls
 
 
+@promise
+def retrain_drifted_index(result, folder):
+    rows = tuples(run_sql(folder, f"SELECT person_id, embedding, call_no FROM {shared_sql.PERSONS_AFTER_MIXED_WRITES}"))
+    drift = sum(call_no is not None for _, _, call_no in rows) / max(1, len(rows))
+    assert all(hit[4:] == (drift, drift > 0.05) for hit in tuples(result))
+    probes, persons = Points.read(folder, *PROBES), Points([row[:2] for row in rows], 16)
+    return at_least(recall([hit[:4] for hit in tuples(result)], probes, persons, 10), least_recall("cells"))
+
+
 @promise
 def serve_requests_from_indexes(result, folder):
     exact = f"""SELECT search_no, dim, list(score ORDER BY rank) FROM ({requests_sql.ANSWER_SEARCH_REQUESTS})
