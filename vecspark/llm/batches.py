@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -82,7 +84,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch], budget: int | None = None) ->
         for rows in text_slices(batch["text"], budget):
             yield batch[rows]
     # The worker outlives its task, and would otherwise sit idle on the memory of its largest chunk.
+    release_spare_memory()
+
+
+def release_spare_memory() -> None:
+    """Give back to the system what Arrow's allocator and, where it can, the C library's have freed but kept."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

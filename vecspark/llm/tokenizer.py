@@ -20,7 +20,15 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from vecspark.llm.batches import BATCH_BYTES, byte_view, from_bytes, limit_batch_bytes, offsets_of, text_slices
+from vecspark.llm.batches import (
+    BATCH_BYTES,
+    byte_view,
+    from_bytes,
+    limit_batch_bytes,
+    offsets_of,
+    release_spare_memory,
+    text_slices,
+)
 
 # A worker encodes this many bytes of text at a time, and remembers the ids of this many bytes of pre-tokens.
 ENCODE_BYTES = BATCH_BYTES * 5 // 4
@@ -83,11 +91,12 @@ class JsonModel:
     def __init__(self, content: bytes) -> None:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Parsed and dropped first, so that the two copies of the vocabulary are not in memory together.
+        self.cut_before = b" \t\n\r" if self._splits_words(json.loads(content)) else b""
         self._model = tokenizers.Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
         self.size = self._model.get_vocab_size()
-        self.cut_before = b" \t\n\r" if self._splits_words(json.loads(content)) else b""
         self._suffix = getattr(self._model.model, "end_of_word_suffix", None) or ""
         self.ends_word = self._word_ends()
         added = "".join(token.content for token in self._model.get_added_tokens_decoder().values()).encode()
@@ -140,6 +149,7 @@ class Encoder:
         if Path(file_name).suffix not in models:
             raise ValueError(f"Expected a .model or .json tokenizer, got {file_name}")
         self.model = models[Path(file_name).suffix](content)
+        release_spare_memory()
         self.id_type = np.dtype("<u2" if self.model.size <= 1 << 16 else "<u4")
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
