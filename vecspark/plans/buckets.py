@@ -132,7 +132,7 @@ def _tile_buckets(
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
+        for tiles in whole_tiles(batches):
             lefts, rights = (pa.Table.from_struct_array(whole(tiles[side]).drop_null()) for side in ("left", "right"))
             buckets = _shared_buckets(lefts, rights, [*keys, *shards])
             yield from kernel(lefts.drop_columns(shards), [(rights.drop_columns(shards), buckets)])
@@ -141,7 +141,7 @@ def _tile_buckets(
     return both.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Recut batches that are sorted by tile so that no tile is split; many small tiles share one table."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
