@@ -1,7 +1,8 @@
 """Each corpus operator as a report over a folder of tables, with the settings used in production.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``benchmark`` (``item_id``, ``text``) and
-``labels`` (``doc_id``, ``quality``, ``toxic``) as Parquet. Every report has one row per document.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``benchmark`` (``item_id``, ``text``),
+``labels`` (``doc_id``, ``quality``, ``toxic``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``) as
+Parquet. Unless it says otherwise, a report has one row per document.
 """
 
 from __future__ import annotations
@@ -9,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecspark.llm.byte_bpe import decode_ids, encode_texts
+from vecspark.llm.collocations import mine_collocations
 from vecspark.llm.decontamination import flag_contaminated
+from vecspark.llm.digests import id_digests
 from vecspark.llm.documents import whole_text
 from vecspark.llm.exact_dedup import mark_exact_copies, normalized_text
 from vecspark.llm.language_model import LanguageModel
 from vecspark.llm.licenses import scan_licenses
 from vecspark.llm.mixing import mix_sources, repeating_weights
 from vecspark.llm.near_dedup import mark_near_copies
+from vecspark.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from vecspark.llm.repeated_spans import mark_repeated_spans
 from vecspark.llm.token_counts import count_tokens
 from vecspark.llm.token_shards import write_token_shards
@@ -29,6 +34,7 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SHARD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
@@ -58,6 +64,15 @@ def shard_listing(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")
 
 
+def trie_listing(trie: PrefixTrie) -> DataFrame:
+    """Each node by its smallest member and depth, with its counts and a checksum of the members that end in it."""
+    with scratch(trie.nodes.sparkSession) as space:
+        digests = id_digests(space, trie.ends, "node", "conv_id")
+        columns = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
+        ends = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+        return checkpoint(trie.nodes.join(digests.hint("merge"), "node", "left").select(*columns, ends))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2, 1 in turn."""
     columns = "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
@@ -137,3 +152,24 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and checksums of their ids and of what they decode to."""
+    ranks = tokenizer_path(BYTE_PAIR_RANKS)
+    return decode_ids(encode_texts(read_table(spark, sf_dir), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def shared_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per distinct opening of the conversations, with the words that processing it only once saves."""
+    return trie_listing(build_prefix_trie(read_table(spark, sf_dir, "conversations")))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language among those of two to four words that occur at least 30 times."""
+    return mine_collocations(read_table(spark, sf_dir), min_count=30, max_words=4, top=2000)

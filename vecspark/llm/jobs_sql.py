@@ -45,3 +45,30 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component
 FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN (SELECT DISTINCT id AS doc_id, size FROM shingles) USING (doc_id)
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, regexp_split_to_table({_ASCII_LOWER}, '[.,;:!?\x0A-\x0D]') AS piece
+          FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*)::HUGEINT AS f
+    FROM (SELECT lang, unnest(list_transform(
+              range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+          FROM pieces, range(1, 5) sizes(size))
+    GROUP BY lang, phrase HAVING count(*) >= 30),
+cuts AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r, 2000000 * c.f // (head.f + tail.f) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1),
+inside AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, f FROM counts, range(1, 4) x(i), range(2, 5) y(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words))
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase,
+       a::BIGINT AS a, l::BIGINT AS l, r::BIGINT AS r, n, score::BIGINT AS score
+FROM cuts JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (FROM inside WHERE inside.lang = cuts.lang AND inside.phrase = cuts.phrase AND 100 * f >= 80 * cuts.a)
+QUALIFY rank <= 2000
+"""
