@@ -46,7 +46,8 @@ def apply_writes(
     change = store.change()
     if change.snapshot.has_applied(write_id):
         return
-    declaration, ledger = change.declaration(collection), Ledger(change, f"{log}/{collection}", "call_no")
+    declaration = change.declaration(collection)
+    ledger = Ledger(change, f"{log}/{collection}", "call_no", also_by=("held_call_no",))
     checked = pin(ledger.unseen(calls).withColumn("reason", write_fault(declaration)))
     if not (checked.rows or ledger.is_new):
         return
@@ -60,7 +61,9 @@ def apply_writes(
         by_id = deletes.where(F.col("record_id") < first_id).selectExpr("record_id AS given_id")
         gone = [by_id, _held_ids(given, held)]
         if not ledger.is_new:
-            gone += [_held_ids(given, ledger.entries()), _held_ids(ledger.entries(), held)]
+            earlier_deletes = ledger.entries_near(given.selectExpr("call_no AS held_call_no"))
+            earlier_inserts = ledger.entries_near(held.selectExpr("held_call_no AS call_no"))
+            gone += [_held_ids(given, earlier_deletes), _held_ids(earlier_inserts, held)]
         entries = union_all([given, held, refused.select("call_no")])
         delete = partial(change.delete, collection, union_all(gone).dropna().distinct())
         concurrently(store.spark, [delete, partial(ledger.record, entries, "given_id", "held_call_no")])
@@ -71,11 +74,10 @@ def apply_writes(
     change.commit(write_id)
 
 
-def consecutive_batches(calls: DataFrame, count: int) -> list[DataFrame]:
-    """A finished log as ``count`` ranges of ``call_no`` with about equally many calls, to backfill step by step."""
-    shares = [step / count for step in range(1, count + 1)]
-    ends = calls.agg(F.percentile_approx("call_no", shares)).first()[0] or [0]
-    number = F.col("call_no")
+def consecutive_batches(calls: DataFrame, count: int, number: Column | None = None) -> list[DataFrame]:
+    """A finished log as ``count`` about equally full ranges of ``call_no``, or of another ``number``."""
+    shares, number = [step / count for step in range(1, count + 1)], F.col("call_no") if number is None else number
+    ends = calls.agg(F.percentile_approx(number, shares)).first()[0] or [0]
     after = [F.lit(True), *(number > end for end in ends[:-1])]
     return [calls.where(begun & ~ended) for begun, ended in zip(after, [*after[1:], F.lit(False)])]
 

@@ -21,6 +21,10 @@ BROADCAST_BYTES = 16 << 20
 _CONCURRENT_JOBS = 8
 
 
+def fits_broadcast(measured_bytes: float) -> bool:
+    return measured_bytes <= BROADCAST_BYTES
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
@@ -52,7 +56,7 @@ class Pinned:
 
     @property
     def is_small(self) -> bool:
-        return self.bytes <= BROADCAST_BYTES
+        return fits_broadcast(self.bytes)
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast only if their measured size allows it."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +37,15 @@ def answer_from_indexes(store_path: str, requests: DataFrame, results_path: str,
     updated; otherwise the collections are not read. An ``effort`` of 1 gives exact answers.
     """
     store = Store(requests.sparkSession, store_path)
-    collections = store.collections()
+    hits, fault = search_by_indexes(store, effort), similarity_fault(store.declarations())
+    return append_answers(_distinct(requests), fault, hits, results_path).read("results")
+
+
+def search_by_indexes(store: Store, effort: float, only: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """Bring the indexes of all or ``only`` some collections up to date, and return what gives the hits of requests."""
+    collections = {known: records for known, records in store.collections().items() if not only or known.name in only}
     fields = [(declaration.name, field.name) for declaration in collections for field in declaration.vectors]
-    paths = {field: "/".join([store_path, "indexes", *field]) for field in fields}
+    paths = {field: "/".join([store.path, "indexes", *field]) for field in fields}
     following = [CollectionIndex(store, *field, "pruned", path) for field, path in paths.items()]
     indexes = dict(zip(fields, concurrently(store.spark, [index.sync for index in following])))
 
@@ -49,8 +55,7 @@ def answer_from_indexes(store_path: str, requests: DataFrame, results_path: str,
         hits = index.pruned_hits(Search(index.space, filters.scope), queries, records, F.col("k"), effort)
         return hits.withColumn("score", index.space.score(F.col("cost")))
 
-    hits = partial(answer, collections=collections, similar=similar)
-    return append_answers(_distinct(requests), similarity_fault(collections), hits, results_path).read("results")
+    return partial(answer, collections=collections, similar=similar)
 
 
 def answer_from_history(

@@ -48,10 +48,15 @@ class Export:
 def export_named_vectors(records: DataFrame, declaration: Declaration, folder: str) -> Export:
     """JSON lines of points with named ``vectors`` and a JSON ``payload`` of the scalar fields."""
     definition = {"name": declaration.name, "vectors": [_vector_definition(f, f.metric) for f in declaration.vectors]}
-    columns = {"vectors": _named_vectors(declaration), "payload": to_object(declaration.scalars)}
+    columns = point_columns(declaration)
     return _export(records, declaration, folder, definition, columns, export_fault(declaration), "json")
 
 
+def point_columns(declaration: Declaration) -> dict[str, Column]:
+    """A record as the ``vectors`` and ``payload`` of a point."""
+    return {"vectors": _named_vectors(declaration), "payload": to_object(declaration.scalars)}
+
+
 def export_single_vectors(records: DataFrame, declaration: Declaration, folder: str) -> Export:
     """JSON lines with ``vector_values`` and a ``payload``; refused unless there is exactly one vector field."""
     field = declaration.only_vector()

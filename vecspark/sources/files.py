@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and filled. No file outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,6 +26,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def from_uri(uri: str) -> str:
+    """The ``absolute`` path of a file that a scan names."""
+    return re.sub("^([^:/]+):///", r"\1:/", unquote(uri))
+
+
+def with_parents(path: str) -> Iterator[str]:
+    while path:
+        yield path
+        path = path.rpartition("/")[0]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -53,6 +69,30 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"{path} was written by someone else in the meantime")
 
 
+def own_subfolder(spark: SparkSession, parent: str, pattern: str) -> str:
+    """Name a new folder in ``parent`` by a pattern with a place for a random part. It counts as this process's own."""
+    name = pattern.format(uuid.uuid4().hex)
+    _own_folders.add(absolute(spark, f"{parent}/{name}"))
+    return name
+
+
+def is_own(path: str) -> bool:
+    return not _own_folders.isdisjoint(with_parents(path))
+
+
+def remove_own(spark: SparkSession, unneeded: Set[str]) -> None:
+    """Go through this process's own folders and remove their ``unneeded`` files, and the folders left without data."""
+    for folder in _own_folders & {parent for path in unneeded for parent in with_parents(path)}:
+        file_system, location = _locate(spark, folder)
+        listing, contents = file_system.listFiles(location, True), []
+        while listing.hasNext():
+            contents.append(listing.next().getPath())
+        data = [file for file in contents if not file.getName().startswith(("_", "."))]
+        spare = [file for file in data if file.toString() in unneeded]
+        for target in [location] if len(spare) == len(data) else spare:
+            file_system.delete(target, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new random name under ``parent``, and remove that folder afterwards."""

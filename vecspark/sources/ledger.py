@@ -6,16 +6,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from vecspark.sources.skipping import KeyedTable
 from vecspark.sources.store import Change
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """The ``key`` of every applied call of one ``log``. It is published with the calls' effects and outlives them."""
+    """The ``key`` of every applied call of one ``log``. It is published with the calls' effects and outlives them.
+
+    Entries are looked up by the key, or by a column in ``also_by``, in just the files that may hold them.
+    """
 
     change: Change
     log: str
     key: str
+    also_by: tuple[str, ...] = ()
 
     @property
     def is_new(self) -> bool:
@@ -24,8 +29,14 @@ class Ledger:
     def entries(self) -> DataFrame:
         return self.change.snapshot.read(self._table)
 
+    def entries_near(self, values: DataFrame) -> DataFrame:
+        """At least the entries that have one of the ``values`` in the column of the same name."""
+        return self._by(*values.columns).rows_near(values)
+
     def without_seen(self, calls: DataFrame) -> DataFrame:
-        return calls if self.is_new else calls.join(self.entries(), self.key, "left_anti").select(calls.columns)
+        if self.is_new:
+            return calls
+        return calls.join(self.entries_near(calls.select(self.key)), self.key, "left_anti").select(calls.columns)
 
     def unseen(self, calls: DataFrame) -> DataFrame:
         """One row for each call that has not been applied."""
@@ -34,6 +45,11 @@ class Ledger:
     def record(self, calls: DataFrame, *facts: str) -> None:
         """Note the calls as applied, with any further columns that later calls need."""
         self.change.snapshot.append(self._table, calls.select(self.key, *facts))
+        for column in (self.key, *self.also_by):
+            self._by(column).summarize(lazily=True)
+
+    def _by(self, column: str) -> KeyedTable:
+        return KeyedTable(self.change.snapshot, self._table, (column,))
 
     @property
     def _table(self) -> str:

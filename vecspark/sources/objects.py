@@ -23,27 +23,38 @@ from vecspark.sources.store import Store
 
 REJECTED_OBJECTS = "rejected_objects"
 
+_OBJECT = ["collection", "object_id"]
+
 
 def import_objects(store: Store, declarations: Sequence[Declaration], dump: DataFrame, log: str = "objects") -> None:
     """Store each object, as it was read last, under its ``object_id``, and quarantine the faulty ones.
 
-    Each ``dump_no`` of the ``log`` is taken in once. An object that a later run reads again replaces its record.
+    Each ``dump_no`` of the ``log`` is taken in once. A later read of an object supersedes its record or its rejection,
+    in whatever run it comes, so the store always equals an import of all reads at once.
     """
     change = store.change()
-    ledger, fault = Ledger(change, log, "dump_no"), F.lit("unknown_collection")
+    ledger, fault = Ledger(change, log, "dump_no", also_by=("object_id",)), F.lit("unknown_collection")
     for declaration in declarations:
         change.register(replace(declaration, id_column="object_id", ids="uuid"))
         fault = F.when(F.col("collection") == declaration.name, object_fault(declaration)).otherwise(fault)
-    latest = latest_per_key(dump, ["collection", "object_id"], "dump_no")
-    checked = pin(ledger.without_seen(latest).withColumn("reason", fault))
-    if not (checked.rows or ledger.is_new):
+    latest = latest_per_key(dump, _OBJECT, "dump_no")
+    if is_rerun := not ledger.is_new:
+        taken = ledger.entries_near(dump.select("object_id")).groupBy(*_OBJECT).agg(F.max("dump_no").alias("_taken"))
+        latest = latest.join(taken, _OBJECT, "left").where("_taken IS NULL OR _taken < dump_no").select(dump.columns)
+    checked = pin(latest.withColumn("reason", fault))
+    if is_rerun and not checked.rows:
         return
     accepted, rejected = checked.frame.where("reason IS NULL"), checked.frame.where("reason IS NOT NULL")
-    writes = [partial(change.append_side_table, REJECTED_OBJECTS, rejected), partial(ledger.record, checked.frame)]
-    for declaration in declarations:
-        records = decode_objects(accepted.where(F.col("collection") == declaration.name), declaration, "object_id")
-        writes.append(partial(change.upsert, declaration.name, records))
-    concurrently(store.spark, writes)
+
+    def write(declaration: Declaration) -> None:
+        is_own = F.col("collection") == declaration.name
+        if is_rerun:
+            change.delete(declaration.name, rejected.where(is_own).select("object_id"))
+        change.upsert(declaration.name, decode_objects(accepted.where(is_own), declaration, "object_id"))
+
+    quarantine = partial(change.revise_side_table, REJECTED_OBJECTS, rejected, checked.frame.select(*_OBJECT))
+    note = partial(ledger.record, checked.frame, *_OBJECT)
+    concurrently(store.spark, [quarantine, note, *(partial(write, declaration) for declaration in declarations)])
     change.commit()
 
 

@@ -1,26 +1,29 @@
 """Versions of a folder of Parquet tables that change together.
 
 Spark writes every change to new subfolders. A version is one small JSON file that lists the subfolders of
-each table; until it exists, readers see the version before. Nothing is overwritten or removed.
+each table; until it exists, readers see the version before. Nothing is overwritten, and only an expiry removes files.
 
 Rows leave a table through *marks*, so that a delete costs what it deletes. Rows and marks carry a ``STAMP``, and a
-mark hides the rows with its key and a lower stamp.
+mark hides the rows with its key and a lower stamp. Readers apply the *pending* marks by a broadcast join. Before those
+grow too many for that, the writer *settles* them: it notes the positions of the rows that they hide in bitmaps.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
+import math
+from collections.abc import Callable, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecspark.plans.shared import no_rows
-from vecspark.sources import files
+from vecspark.plans.shared import fits_broadcast, no_rows, pin
+from vecspark.sources import files, positions
 
 _log = logging.getLogger(__name__)
 
@@ -30,6 +33,10 @@ STAMP = "_stamp"
 MERGED_AT_ONCE = 16
 
 
+class ExpiredVersionError(LookupError):
+    """A version was asked for whose files may be gone."""
+
+
 class WriteId(NamedTuple):
     """Names a write so that it is applied once. A writer's batch numbers must grow."""
 
@@ -50,17 +57,16 @@ class Snapshot:
 
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> Snapshot:
-        """The newest version, found by bisection because a stream leaves too many to list."""
-        known, step = 0, 1
-        while files.exists(spark, _version_file(path, known + step)):
-            known, step = known + step, step * 2
-        while step := step // 2:
-            known += step * files.exists(spark, _version_file(path, known + step))
-        return cls.at(spark, path, known)
+        return cls.at(spark, path, _last_number(spark, partial(_version_file, path)))
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, version: int) -> Snapshot:
-        return cls(spark, path, version, **(files.read_json(spark, _version_file(path, version)) if version else {}))
+        if not version:
+            return cls(spark, path)
+        kept = _kept_at_last_expiry(spark, path)
+        if version < min(kept, default=1):
+            raise ExpiredVersionError(f"Version {version} of {path} has expired; the oldest is {min(kept)}")
+        return cls(spark, path, version, **(kept.get(version) or files.read_json(spark, _version_file(path, version))))
 
     def has_applied(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self.applied.get(write_id.writer, -1) >= write_id.batch
@@ -75,39 +81,56 @@ class Snapshot:
             raise LookupError(f"There is no table {name} in {self.path}")
         return T.StructType.fromJson(self.tables[name]["schema"])
 
-    def read(self, name: str) -> DataFrame:
-        return self._read_parts(name, self.parts(name))
-
-    def marks(self, name: str) -> DataFrame | None:
-        """The key and stamp of every mark on a table, or None if it has none."""
-        return self.read(_marks_table(name)) if _marks_table(name) in self.tables else None
+    def notes(self, name: str) -> dict:
+        """What is known about a table's present files, such as how many ``marks`` they have."""
+        return self.tables[name].setdefault("notes", {})
 
-    def unmarked(self, name: str) -> DataFrame:
-        """The rows that no mark hides. A missing stamp is the lowest."""
-        rows, marks = self.read(name), self.marks(name)
-        if marks is None:
-            return rows
-        hides = (F.col(marks.columns[0]) == F.col("_marked")) & (F.coalesce(STAMP, F.lit(0)) < F.col("_marked_at"))
-        return rows.join(marks.toDF("_marked", "_marked_at"), hides, "left_anti")
-
-    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
-        schema = self.schema(name)
+    def read(self, name: str, parts: Sequence[str] | None = None, located: bool = False) -> DataFrame:
+        """The rows, in all or some ``parts`` or files, that no bitmap hides; see ``positions.located``."""
+        schema, parts = self.schema(name), self.parts(name) if parts is None else parts
+        if located:
+            schema = schema.add(positions.FILE, "string").add(positions.POSITION, "long")
         if not parts:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(self.schema(name))
         if self.tables[name].get("partition_by"):
             reader = reader.option("basePath", f"{self.path}/{name}")
-        return reader.parquet(*parts).select(*schema.names)
+        rows, words = reader.parquet(*parts), self.notes(name).get("bitmap_words")
+        if located or words:
+            rows = positions.located(rows)
+        if words:
+            rows = positions.without(rows, self.parts(_bitmaps_table(name)), words)
+        return rows.select(*schema.names)
+
+    def marks(self, name: str) -> DataFrame | None:
+        """The key and stamp of every mark on a table, settled or not; None if it has none."""
+        return self.read(_marks_table(name)) if _marks_table(name) in self.tables else None
 
-    def draft(self) -> Draft:
+    def bitmaps(self, name: str) -> DataFrame | None:
+        return self.read(_bitmaps_table(name)) if self.notes(name).get("bitmap_words") else None
+
+    def unmarked(self, name: str, parts: Sequence[str] | None = None, located: bool = False) -> DataFrame:
+        """Those rows of ``read`` that no pending mark hides either."""
+        rows, pending = self.read(name, parts, located), self._pending_marks(name)
+        return rows if pending is None else rows.join(*_hiding(pending), "left_anti")
+
+    def _pending_marks(self, name: str) -> DataFrame | None:
+        if _marks_table(name) not in self.tables or not (size := self.notes(name).get("pending_bytes", math.inf)):
+            return None
+        pending = self.marks(name).where(F.col(STAMP) >= self.notes(name).get("pending_from", 0))
+        return F.broadcast(pending) if fits_broadcast(size) else pending
+
+    def draft(self, same_version: bool = False) -> Draft:
+        """The next version; or this one, to be given other files by an expiry."""
         contents = deepcopy([self.tables, self.properties, self.applied])
-        return Draft(self.spark, self.path, self.version + 1, *contents)
+        return Draft(self.spark, self.path, self.version + (not same_version), *contents)
 
 
 class Draft(Snapshot):
     """The next version while it is being written. Different tables may be written from different threads."""
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, sorted_by: str | None = None) -> None:
+        """Add rows. If they are ``sorted_by`` a column, their folders are merged in that order."""
         written = self._write(name, rows, partition_by)
         before = self.tables.get(name, {})
         parts, level = [*before.get("parts", []), *written["parts"]], 0
@@ -115,60 +138,156 @@ class Draft(Snapshot):
         # The first folder is left alone, as it usually holds the bulk of the table.
         while len(parts) > MERGED_AT_ONCE and all(part.endswith(f"-{level}") for part in parts[-MERGED_AT_ONCE:]):
             level += 1
-            recent = self._read_parts(name, self.parts(name)[-MERGED_AT_ONCE:])
-            merged = recent.hint("rebalance", *filter(None, [partition_by]))
-            parts[-MERGED_AT_ONCE:] = self._write(name, merged, partition_by, level)["parts"]
+            recent = self.read(name, self.parts(name)[-MERGED_AT_ONCE:])
+            merged = recent.orderBy(sorted_by) if sorted_by else recent.hint("rebalance", *filter(None, [partition_by]))
+            parts[-MERGED_AT_ONCE:] = [self.write_part(name, merged, partition_by, level)]
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table, without any marks."""
-        self.tables[name] = self._write(name, rows, partition_by)
-        self.tables.pop(_marks_table(name), None)
-
-    def mark(self, name: str, keys: DataFrame, stamp: int) -> None:
-        """Hide the rows stamped before ``stamp`` that have one of the values in the only column of ``keys``."""
-        key = self.schema(name)[keys.columns[0]]
-        self.append(_marks_table(name), stamped(keys.select(F.col(key.name).cast(key.dataType)), stamp))
-
-    def adopt(self, name: str, schema: T.StructType, *paths: str) -> None:
+        written = self._write(name, rows, partition_by)
+        self.drop(name)
+        self.tables[name] = written
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            for table in (name, _marks_table(name), _bitmaps_table(name)):
+                self.tables.pop(table, None)
+
+    def mark(self, name: str, keys: DataFrame, stamp: int) -> int:
+        """Hide the rows stamped before ``stamp`` with a value in the only column of ``keys``; count the marks."""
+        key, notes = self.schema(name)[keys.columns[0]], self.notes(name)
+        marks = stamped(keys.select(F.col(key.name).cast(key.dataType)), stamp)
+        pending = notes.get("pending_bytes", math.inf) if _marks_table(name) in self.tables else 0
+        written = pin(marks, partial(self.append, _marks_table(name)))
+        # Pending marks are told from settled ones by their stamps, so one stamp cannot have both.
+        joins_settled = not pending and notes.get("last_mark") == stamp
+        if not pending:
+            notes["pending_from"] = stamp
+        if written.rows:
+            notes["last_mark"] = stamp
+        notes |= {"pending_bytes": pending + written.bytes, "marks": notes.get("marks", 0) + written.rows}
+        if joins_settled or not fits_broadcast(notes["pending_bytes"]):
+            self.settle(name)
+        return written.rows
+
+    def settle(self, name: str) -> None:
+        """Turn the pending marks into bitmaps. Of the table, only the keys are read."""
+        if (pending := self._pending_marks(name)) is not None:
+            self._note_positions(name, self.parts(name), pending)
+            self.notes(name)["pending_bytes"] = 0
+
+    def swap_files(self, name: str, paths: Sequence[str], part: str) -> None:
+        """Let a written ``part`` take the place of some files of an unpartitioned table. The marks hold for it too."""
+        table, root, gone = self.tables[name], files.absolute(self.spark, self.path) + "/", set(paths)
+        affected = {parent for path in paths for parent in files.with_parents(path)}
+
+        def remaining(path: str) -> list[str]:
+            if path not in affected:
+                return [path]
+            contents = self.spark.read.schema(self.schema(name)).parquet(path).inputFiles()
+            return sorted(set(map(files.from_uri, contents)) - gone)
+
+        table["adopted"] = [rest for path in table.get("adopted", []) for rest in remaining(path)]
+        table["parts"] = [rest.removeprefix(root) for own in table.get("parts", []) for rest in remaining(root + own)]
+        table["parts"].insert(0, part)
+        self._note_positions(name, [f"{self.path}/{part}"], self.marks(name))
+
+    def adopt(self, name: str, schema: T.StructType, *paths: str, notes: dict | None = None) -> None:
         """Make existing Parquet files the table without copying them; with no paths the table is empty."""
         adopted = [files.absolute(self.spark, path) for path in paths]
-        self.tables[name] = {"schema": schema.jsonValue(), "adopted": adopted}
+        self.tables[name] = {"schema": schema.jsonValue(), "adopted": adopted, "notes": notes or {}}
 
     def copy(self, name: str, source: Snapshot) -> None:
         """Make an unpartitioned table equal to another folder's. Parts that lie in this folder are not copied."""
         root, schema = files.absolute(self.spark, self.path) + "/", source.schema(name)
         parts = [files.absolute(self.spark, part) for part in source.parts(name)]
         here = [part.removeprefix(root) for part in parts if part.startswith(root)]
-        self.tables[name] = {"schema": schema.jsonValue(), "parts": here}
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": here, "notes": {}}
         if elsewhere := [part for part in parts if not part.startswith(root)]:
-            self.append(name, self.spark.read.schema(schema).parquet(*elsewhere))
+            here.append(self.write_part(name, source.read(name, elsewhere)))
+        self.notes(name).update(source.notes(name))
 
     def publish(self, write_id: WriteId | None = None) -> Snapshot:
         """Show all changes at once. Raises FileExistsError if another writer has published in the meantime."""
         if write_id is not None:
             self.applied[write_id.writer] = write_id.batch
-        content = {"tables": self.tables, "properties": self.properties, "applied": self.applied}
-        files.create_json(self.spark, _version_file(self.path, self.version), content)
+        files.create_json(self.spark, _version_file(self.path, self.version), _content(self))
         _log.info("Published version %d of %s", self.version, self.path)
         return Snapshot.at(self.spark, self.path, self.version)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, level: int = 0) -> dict:
+    def write_part(self, name: str, rows: DataFrame, partition_by: str | None = None, level: int = 0) -> str:
+        """Write rows to a new folder of a table, which does not list it yet."""
         # Named like a partition, so that the parts of a partitioned table can be read as one.
-        part = f"{name}/write=v{self.version}-{uuid.uuid4().hex}-{level}"
+        folder = files.own_subfolder(self.spark, f"{self.path}/{name}", f"write=v{self.version}-{{}}-{level}")
         # Vector elements hardly ever repeat, so building dictionaries for them is wasted work.
         vectors = [name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>")]
         options = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
-        rows.write.options(**options).parquet(f"{self.path}/{part}", partitionBy=partition_by)
+        rows.write.options(**options).parquet(f"{self.path}/{name}/{folder}", partitionBy=partition_by)
+        return f"{name}/{folder}"
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
+        part = self.write_part(name, rows, partition_by)
         return {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "parts": [part]}
 
+    def _note_positions(self, name: str, parts: Sequence[str], marks: DataFrame) -> None:
+        hidden = self.read(name, parts, located=True).join(*_hiding(marks), "left_semi")
+        written = pin(positions.as_bitmaps(hidden), partial(self.append, _bitmaps_table(name), sorted_by="_file_key"))
+        self.notes(name)["bitmap_words"] = self.notes(name).get("bitmap_words", 0) + written.rows
+
+
+def oldest_version(spark: SparkSession, path: str) -> int:
+    """The first version that has not expired."""
+    return min(_kept_at_last_expiry(spark, path), default=1)
+
+
+def publish_expiry(kept: Sequence[Draft]) -> None:
+    """Close all versions before these, which run up to the newest, and give these their drafted files, at once."""
+    spark, numbered = kept[0].spark, partial(_expiry_file, kept[0].path)
+    contents = {str(version.version): _content(version) for version in kept}
+    files.create_json(spark, numbered(_last_number(spark, numbered) + 1), contents)
+
 
 def stamped(rows: DataFrame, stamp: int) -> DataFrame:
     return rows.withColumn(STAMP, F.lit(stamp).cast("long"))
 
 
+def _hiding(marks: DataFrame) -> tuple[DataFrame, Column]:
+    """The marks and the condition under which one hides a row. A missing stamp is the lowest."""
+    hides = (F.col(marks.columns[0]) == F.col("_marked")) & (F.coalesce(STAMP, F.lit(0)) < F.col("_marked_at"))
+    return marks.toDF("_marked", "_marked_at"), hides
+
+
+def _content(snapshot: Snapshot) -> dict:
+    return {"tables": snapshot.tables, "properties": snapshot.properties, "applied": snapshot.applied}
+
+
+def _kept_at_last_expiry(spark: SparkSession, path: str) -> dict[int, dict]:
+    number = _last_number(spark, partial(_expiry_file, path))
+    kept = files.read_json(spark, _expiry_file(path, number)) if number else {}
+    return {int(version): content for version, content in kept.items()}
+
+
+def _last_number(spark: SparkSession, numbered: Callable[[int], str]) -> int:
+    """The last of the files that are numbered from 1, found by bisection because a stream leaves too many to list."""
+    known, step = 0, 1
+    while files.exists(spark, numbered(known + step)):
+        known, step = known + step, step * 2
+    while step := step // 2:
+        known += step * files.exists(spark, numbered(known + step))
+    return known
+
+
 def _marks_table(name: str) -> str:
     return f"{name}_marks"
 
 
+def _bitmaps_table(name: str) -> str:
+    return f"{name}_bitmaps"
+
+
 def _version_file(path: str, version: int) -> str:
     return f"{path}/_versions/{version:010d}.json"
+
+
+def _expiry_file(path: str, number: int) -> str:
+    return f"{path}/_expiries/{number:010d}.json"

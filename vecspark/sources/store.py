@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecspark.functions.ids import fresh_uuid
+from vecspark.functions.ids import fingerprint, fresh_uuid
 from vecspark.plans.ranking import number_rows
 from vecspark.plans.shared import concurrently
 from vecspark.schema import Declaration
 from vecspark.sources import files
+from vecspark.sources.skipping import KeyedTable
 from vecspark.sources.snapshots import STAMP, Draft, Snapshot, WriteId, stamped
 
 # Stored beside each record: the number of the call that inserted it, or null if it was loaded with its id.
@@ -24,6 +25,11 @@ INSERT_NO = "insert_no"
 
 TARGET_FILE_BYTES = 128 << 20
 
+# All tables of a store lie in these subfolders.
+TABLE_FOLDERS = "collections", "side", "ledgers"
+
+_SIDE_KEY = "_key"
+
 # Ranges of ids are cut by a sample, which is too rough for files with fewer records than this.
 _MIN_FILE_RECORDS = 16
 
@@ -54,6 +60,10 @@ class _Contents:
         records = _live_records(self.snapshot, name).drop(STAMP)
         return records if with_insert_no else records.drop(INSERT_NO)
 
+    def fetch(self, name: str, ids: DataFrame) -> DataFrame:
+        """The records with the ids in a one-column table. Files whose summaries rule those out are not opened."""
+        return self._by_id(name).fetch(ids.toDF(self.declaration(name).id_column)).drop(INSERT_NO, STAMP)
+
     def collections(self) -> dict[Declaration, DataFrame]:
         """The records of all collections, from one version."""
         snapshot = self.snapshot
@@ -70,18 +80,33 @@ class _Contents:
         """The records that were inserted or replaced after a revision. Older files are skipped."""
         return _live_records(self.snapshot, name).where(F.col(STAMP) > number).drop(INSERT_NO, STAMP)
 
+    def has_removed_since(self, name: str, number: int) -> bool:
+        """False if no record can have been deleted or replaced after a revision. Reads no table."""
+        entry = _entry(self.snapshot, name)
+        return entry.get("last_removal", entry["revision"]) > number
+
     def removed_since(self, name: str, number: int) -> DataFrame | None:
         """The ids deleted or replaced after a revision, or None if a compaction has dropped some of their marks."""
         snapshot = self.snapshot
         if _entry(snapshot, name)["compacted"] > number:
             return None
-        marks = snapshot.marks(_records_table(name))
-        marks = snapshot.read(_records_table(name)).limit(0) if marks is None else marks.where(F.col(STAMP) > number)
+        marks = snapshot.marks(records_table(name))
+        marks = snapshot.read(records_table(name)).limit(0) if marks is None else marks.where(F.col(STAMP) > number)
         return marks.select(marks.columns[0])
 
     def side_table(self, name: str) -> DataFrame:
         """A table that was written along with the records, such as a quarantine."""
-        return self.snapshot.read(f"side/{name}")
+        return self.snapshot.unmarked(f"side/{name}").drop(_SIDE_KEY, STAMP)
+
+    def _by_id(self, name: str) -> KeyedTable:
+        return KeyedTable(self.snapshot, records_table(name), (self.declaration(name).id_column,))
+
+
+class Version(_Contents):
+    """One version of a store, to read from."""
+
+    def __init__(self, snapshot: Snapshot) -> None:
+        self.snapshot = snapshot
 
 
 class Store(_Contents):
@@ -94,6 +119,10 @@ class Store(_Contents):
     def snapshot(self) -> Snapshot:
         return Snapshot.latest(self.spark, self.path)
 
+    def at(self, version: int) -> Version:
+        """The store as it was. Raises ExpiredVersionError if that version has expired."""
+        return Version(Snapshot.at(self.spark, self.path, version))
+
     def change(self) -> Change:
         """Begin writes to any number of collections that become visible together."""
         return Change(self.snapshot.draft())
@@ -123,7 +152,7 @@ class Store(_Contents):
         target.tables, target.applied = {}, saved.applied
         target.properties = {name: entry | {"origin": uuid.uuid4().hex} for name, entry in saved.properties.items()}
         for name in saved.tables:
-            target.adopt(name, saved.schema(name), *saved.parts(name))
+            target.adopt(name, saved.schema(name), *saved.parts(name), notes=saved.notes(name))
         target.publish()
 
 
@@ -149,22 +178,23 @@ class Change(_Contents):
             "last_id": None,
             "first_ids": {},
             "origin": uuid.uuid4().hex,
-            **dict.fromkeys(["revision", "compacted", "stored", "marked"], 0),
+            **dict.fromkeys(["revision", "compacted", "last_removal", "stored", "marked"], 0),
         }
-        self.snapshot.adopt(_records_table(name), _stored_schema(declaration))
+        self.snapshot.adopt(records_table(name), _stored_schema(declaration))
         return True
 
     def adopt(self, declaration: Declaration, path: str) -> None:
         """Create a collection from Parquet files that hold records with unique ids, without copying them."""
         self.register(declaration, exists_ok=False)
-        self.snapshot.adopt(_records_table(declaration.name), _stored_schema(declaration), path)
+        self.snapshot.adopt(records_table(declaration.name), _stored_schema(declaration), path)
         stored, highest = self.records(declaration.name).agg(F.count("*"), F.max(declaration.id_column)).first()
         _entry(self.snapshot, declaration.name)["stored"] = stored
         self._count_from(declaration, highest)
+        self._by_id(declaration.name).summarize(lazily=True)
 
     def upsert(self, name: str, records: DataFrame) -> None:
         """Store records unchecked under the unique ids that they bring, replacing those with the same ids."""
-        declaration, had_records = self.declaration(name), bool(self.snapshot.parts(_records_table(name)))
+        declaration, had_records = self.declaration(name), bool(self.snapshot.parts(records_table(name)))
         stamp = self._append(declaration, records, F.lit(None))
         if had_records:
             self._mark(name, self.written_since(name, stamp - 1).select(declaration.id_column), stamp)
@@ -187,17 +217,27 @@ class Change(_Contents):
         """
         self._mark(name, ids.toDF(self.declaration(name).id_column), self._next_revision(name))
 
+    def erase(self, name: str, ids: DataFrame) -> None:
+        """``delete`` by bitmaps over the data files from the start, and without ever rewriting a record."""
+        self._mark(name, ids.toDF(self.declaration(name).id_column), self._next_revision(name), may_compact=False)
+        self.snapshot.settle(records_table(name))
+
+    def summarize(self, name: str) -> None:
+        """Summarize the ids in each file for ``fetch``. Writes do so by themselves once enough files lack a summary."""
+        self._by_id(name).summarize()
+
     def compact(self, name: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite a collection as ranges of ids with about equally many records, without deleted ones or marks."""
         if target_file_bytes < 1:
             raise ValueError(f"The target file size must be positive, got {target_file_bytes}")
         entry, live = _entry(self.snapshot, name), _live_records(self.snapshot, name)
-        size = sum(files.size_in_bytes(live.sparkSession, part) for part in self.snapshot.parts(_records_table(name)))
+        size = sum(files.size_in_bytes(live.sparkSession, part) for part in self.snapshot.parts(records_table(name)))
         records, id_column = live.count(), self.declaration(name).id_column
         wanted = math.ceil(size * records / max(entry["stored"], 1) / target_file_bytes)
         ranges = live.repartitionByRange(max(1, min(wanted, records // _MIN_FILE_RECORDS)), id_column)
-        self.snapshot.replace(_records_table(name), ranges.sortWithinPartitions(id_column))
+        self.snapshot.replace(records_table(name), ranges.sortWithinPartitions(id_column))
         entry |= {"compacted": entry["revision"], "stored": records, "marked": 0}
+        self._by_id(name).summarize(lazily=True)
 
     def first_id_of(self, name: str, log: str) -> int:
         """The collection's ``next_id`` when this was first asked for the ``log``."""
@@ -206,6 +246,14 @@ class Change(_Contents):
     def append_side_table(self, name: str, rows: DataFrame) -> None:
         self.snapshot.append(f"side/{name}", rows)
 
+    def revise_side_table(self, name: str, rows: DataFrame, superseded: DataFrame) -> None:
+        """Add rows, and take out the earlier ones that equal a row of ``superseded`` in the columns of that table."""
+        draft, table, key = self.snapshot, f"side/{name}", fingerprint(*map(F.col, superseded.columns)).alias(_SIDE_KEY)
+        had_rows = table in draft.tables
+        draft.append(table, stamped(rows.select("*", key), draft.version))
+        if had_rows:
+            draft.mark(table, superseded.select(key), draft.version)
+
     def commit(self, write_id: WriteId | None = None) -> None:
         self.snapshot.publish(write_id)
 
@@ -219,16 +267,17 @@ class Change(_Contents):
         stamp, written = self._next_revision(declaration.name), Observation()
         measures = F.count("*").alias("records"), F.max(declaration.id_column).alias("highest")
         rows = stamped(_stored_columns(rows, declaration, insert_no), stamp).observe(written, *measures)
-        self.snapshot.append(_records_table(declaration.name), rows)
+        self.snapshot.append(records_table(declaration.name), rows)
         _entry(self.snapshot, declaration.name)["stored"] += written.get["records"]
         self._count_from(declaration, written.get["highest"])
+        self._by_id(declaration.name).summarize(lazily=True)
         return stamp
 
-    def _mark(self, name: str, ids: DataFrame, stamp: int) -> None:
-        entry, written = _entry(self.snapshot, name), Observation()
-        self.snapshot.mark(_records_table(name), ids.observe(written, F.count("*").alias("marks")), stamp)
-        entry["marked"] += written.get["marks"]
-        if 2 * entry["marked"] > entry["stored"]:
+    def _mark(self, name: str, ids: DataFrame, stamp: int, may_compact: bool = True) -> None:
+        entry = _entry(self.snapshot, name)
+        if marks := self.snapshot.mark(records_table(name), ids, stamp):
+            entry |= {"marked": entry["marked"] + marks, "last_removal": stamp}
+        if may_compact and 2 * entry["marked"] > entry["stored"]:
             self.compact(name)
 
     def _count_from(self, declaration: Declaration, used_id: int | str | None) -> None:
@@ -243,12 +292,12 @@ def _entry(snapshot: Snapshot, name: str) -> dict:
     return snapshot.properties[name]
 
 
-def _records_table(name: str) -> str:
+def records_table(name: str) -> str:
     return f"collections/{name}/records"
 
 
 def _live_records(snapshot: Snapshot, name: str) -> DataFrame:
-    return snapshot.unmarked(_records_table(_entry(snapshot, name)["declaration"]["name"]))
+    return snapshot.unmarked(records_table(_entry(snapshot, name)["declaration"]["name"]))
 
 
 def _stored_schema(declaration: Declaration) -> T.StructType:
