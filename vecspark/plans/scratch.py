@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +16,10 @@ from vecspark.sources.files import temporary_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# How many blocks are open in each session for which this module has turned that setting on.
+_open_blocks: Counter[SparkSession] = Counter()
+_SETTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Scratch:
@@ -43,11 +49,23 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
     Every step of the block ends in the shared folder, so nothing is ever recomputed from its shuffle files, and
     Spark is told to drop them as soon as the step ends.
     """
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    with _dropping_shuffle_files(spark), temporary_folder(spark, shared_root(spark)) as folder:
+        yield Scratch(spark, folder)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is on from the first block that any thread opens to the last; a session's own is left alone."""
+    with _SETTING:
+        if is_ours := spark in _open_blocks or spark.conf.get(_DROP_SHUFFLE_FILES) != "true":
+            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+            _open_blocks[spark] += 1
     try:
-        with temporary_folder(spark, shared_root(spark)) as folder:
-            yield Scratch(spark, folder)
+        yield
     finally:
-        if before != "true":
-            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        with _SETTING:
+            if is_ours:
+                _open_blocks[spark] -= 1
+                if not _open_blocks[spark]:
+                    del _open_blocks[spark]
+                    spark.conf.set(_DROP_SHUFFLE_FILES, "false")
