@@ -1,5 +1,7 @@
 """Indexes at a size where they have to skip most records: what they find, and how much they read for it."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from vecspark.operators.nearest import approximate_nearest
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.plans.buckets import one_bucket_per_row
+from vecspark.plans.shared import concurrently
 
 SPACE, SIZE = Space(8), 30_000
 VECTORS, QUERY_VECTORS = clustered(SIZE, 8), clustered(40, 8, seed=1)
@@ -79,6 +82,23 @@ def test_a_graph_walk_meets_a_tenth_of_the_records(records, queries, recall_of,
     assert 0 < share(steps) <= 0.1 - index.snapshot.read("entries").count() / SIZE
 
 
+def test_a_pruned_graph_compares_less_also_after_half_is_deleted(records, queries, tmp_path):
+    full = GraphIndex.build(records.where("record_id < 6000"), SPACE, str(tmp_path))
+    pruned = full.prune()
+    rewired = pruned.update(deleted_ids=records.sparkSession.range(3000, 6000)).compact()
+
+    def comparisons(graph, size):
+        steps, points = [], (Points(enumerate(side.tolist()), 8) for side in (QUERY_VECTORS, VECTORS[:size]))
+        assert recall(hit_tuples(graph.search(queries, 10, on_pass=steps.append)), *points, 10) >= 0.95
+        return sum(steps)
+
+    stages = (full, 6000), (pruned, 6000), (rewired, 3000)
+    before, *after = concurrently(records.sparkSession, [partial(comparisons, *stage) for stage in stages])
+    assert max(after) < 0.7 * before
+    targets = rewired.nodes().selectExpr("explode(neighbours.record_id) AS record_id")
+    assert rewired.nodes().count() == 3000 and targets.join(rewired.nodes(), "record_id", "left_anti").isEmpty()
+
+
 def test_a_short_list_is_enough_only_with_enough_principal_axes(records, queries, recall_of, tmp_path):
     indexes = (CodeIndex.build(records, SPACE, str(tmp_path), PrincipalAxes.train(records, SPACE, n)) for n in (2, 6))
     few, enough = (recall_of(index.search(queries, 10, records, shortlist=30)) for index in indexes)

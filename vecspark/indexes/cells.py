@@ -26,7 +26,9 @@ from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.operators.subcells import SUBCELL, Subcells
 from vecspark.plans.bounded import collect_if_few
-from vecspark.plans.shared import Pinned, concurrently, pin
+from vecspark.plans.buckets import is_among
+from vecspark.plans.shared import Pinned, checkpoint, concurrently, pin
+from vecspark.sources.skipping import KeyedTable
 from vecspark.sources.snapshots import STAMP, Draft, Snapshot, stamped
 
 _BYTES_PER_WRITE_TASK = 256 << 20
@@ -122,27 +124,29 @@ class CellIndex(SearchIndex):
         queries, records = search.prepare(queries, records, k)
         return stored_join(self.snapshot, search, self.cells, records).search_outwards(queries, 2, effort)
 
-    def compact(self) -> CellIndex:
-        """Publish a version in which the files of many updates are merged and deleted records are gone."""
-        changing = CellIndex(self.snapshot.draft())
-        changing._rewrite()
-        return CellIndex(changing.snapshot.publish())
-
     def _add(self, records: DataFrame) -> None:
         cells = read_cells(self.snapshot, self.space)
         append_by_cell(self.snapshot, cells, pin(Regions.single(self.space, cells).assign(records)), self.space)
 
     def _delete(self, ids: DataFrame) -> None:
-        """Mark the records and measure the cells again; rewrite the index once most of what it stores is marked."""
-        draft = self.snapshot
+        """Mark the records and measure their cells again; rewrite the index once most of what it stores is marked."""
+        draft, ids = self.snapshot, checkpoint(ids)
+        touched = self._by_id.fetch(ids).select("cell").distinct().toArrow()["cell"]
         concurrently(draft.spark, [partial(draft.mark, name, ids, draft.version) for name in ("records", "unindexed")])
-        left = self.cells.emptied().measured(self.records())
+        left = self.cells.emptied(touched.to_numpy()).measured(self.records().where(is_among("cell", touched)))
         draft.properties["marked"] = draft.properties.get("marked", 0) + int(self.cells.sizes.sum() - left.sizes.sum())
         if draft.properties["marked"] > left.sizes.sum():
             self._rewrite()
         else:
             _write_cells(draft, left)
 
+    def _tidy(self) -> None:
+        self._by_id.summarize(lazily=True)
+
+    @property
+    def _by_id(self) -> KeyedTable:
+        return KeyedTable(self.snapshot, "records", ("record_id",))
+
     def _rewrite(self) -> None:
         cells = self.cells.emptied()
         everything = pin(self.records().drop(SUBCELL).unionByName(self.unindexed(), allowMissingColumns=True))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -20,7 +21,9 @@ from vecspark.functions.matrices import (
     to_matrix,
 )
 from vecspark.functions.vectors import normalize
+from vecspark.indexes.lookup_tables import TableHits
 from vecspark.indexes.stored import indexable
+from vecspark.operators.bucket_search import Search
 from vecspark.operators.kmeans import learn_centres
 from vecspark.operators.space import Space
 from vecspark.plans.bounded import sum_over_batches
@@ -43,6 +46,10 @@ class Codec:
         """The space in which the codes of vectors of ``space`` are searched."""
         return Space(space.dim, space.measure, self.decode)
 
+    def search(self, vectors: Search) -> Search:
+        """The search among codes that stands in for one among ``vectors``."""
+        return replace(vectors, space=self.search_space(vectors.space))
+
     def encoded(self, space: Space, vector: str) -> Column:
         """The codes of a column of usable vectors."""
 
@@ -100,12 +107,33 @@ class ProductCodec(Codec):
 
     @classmethod
     def train(
-        cls, records: DataFrame, space: Space, slices: int = 16, tolerance: float = 0.015, seed: int = 0
+        cls,
+        records: DataFrame,
+        space: Space,
+        slices: int = 16,
+        tolerance: float = 0.015,
+        seed: int = 0,
+        start: list[np.ndarray] | None = None,
     ) -> ProductCodec:
-        books = learn_centres(indexable(records, space), records.count(), space, 256, slices, tolerance, seed=seed)
+        usable, rows = indexable(records, space), records.count()
+        return cls.of(learn_centres(usable, rows, space, 256, slices, tolerance, seed=seed, start=start))
+
+    @classmethod
+    def of(cls, books: list[np.ndarray]) -> ProductCodec:
         codewords = np.stack([np.pad(book, [(0, 256 - len(book)), (0, 0)]) for book in books])
         return cls(codewords, np.array([len(book) for book in books]))
 
+    @property
+    def books(self) -> list[np.ndarray]:
+        return [book[:size] for book, size in zip(self.codewords, self.book_sizes.astype(int))]
+
+    def search(self, vectors: Search) -> Search:
+        """Distances add up over the slices, so they come from lookup tables. Angles do not."""
+        decoding = super().search(vectors)
+        if vectors.space.ignores_length:
+            return decoding
+        return replace(decoding, keeper=partial(TableHits, self.codewords))
+
     def encode(self, points: np.ndarray) -> pa.Array:
         parts = zip(np.hsplit(points, len(self.codewords)), self.codewords, self.book_sizes.astype(int))
         return to_binary(np.hstack([nearest_rows(part, book[:size])[0] for part, book, size in parts]).astype(np.uint8))
@@ -115,6 +143,39 @@ class ProductCodec(Codec):
         return self.codewords[np.arange(slices), to_byte_matrix(codes, slices)].reshape(-1, slices * width)
 
 
+@dataclass(frozen=True, eq=False)
+class RotatedCodec(Codec):
+    """The product code of a point after an orthogonal ``rotation``; see ``rotation.train_rotated``."""
+
+    rotation: np.ndarray
+    codewords: np.ndarray
+    book_sizes: np.ndarray
+
+    @classmethod
+    def of(cls, rotation: np.ndarray, product: ProductCodec) -> RotatedCodec:
+        return cls(rotation, product.codewords, product.book_sizes)
+
+    @property
+    def product(self) -> ProductCodec:
+        """The codec of the rotated points."""
+        return ProductCodec(self.codewords, self.book_sizes)
+
+    def rotated(self, space: Space, vector: str) -> Column:
+        """The rotated points of a column of usable vectors."""
+
+        @F.arrow_udf("array<double>")
+        def turn(vectors: pa.Array) -> pa.Array:
+            return to_lists(rotate(space.points(vectors), self.rotation))
+
+        return turn(vector)
+
+    def encode(self, points: np.ndarray) -> pa.Array:
+        return self.product.encode(rotate(points, self.rotation))
+
+    def decode(self, codes: ArrowColumn) -> np.ndarray:
+        return rotate(self.product.decode(codes), self.rotation.T)
+
+
 @dataclass(frozen=True, eq=False)
 class ByteCodec(Codec):
     """One byte for each element: its place in the range that the collection spans in that dimension."""
@@ -196,6 +257,11 @@ class PrincipalAxes(Codec):
         return Space(len(self.axes))
 
 
+def rotate(points: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    # Not a matrix product: equal points must get the same bits, and so the same code, in whatever batch they come.
+    return np.einsum("ij,kj->ik", points, np.ascontiguousarray(rotation))
+
+
 def code_numbers(code: str, width: int) -> Column:
     """The bytes of a binary code as an array of numbers from 0 to 255."""
 

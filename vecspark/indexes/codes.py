@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -12,17 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import ArrowColumn, nearest_rows, to_lists
+from vecspark.functions.vectors import normalize
 from vecspark.indexes.cells import append_by_cell, learn_cells, read_cells, stored_join
 from vecspark.indexes.codecs import Codec, ProductCodec
+from vecspark.indexes.filtering import Attempts, FilterPlan
 from vecspark.indexes.stored import SearchIndex, StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import Cells
-from vecspark.operators.nearest import nearest, rescore
+from vecspark.operators.nearest import exact_hits, rescore
 from vecspark.operators.regions import Regions
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.plans.shared import concurrently, pin
-from vecspark.sources.snapshots import STAMP, Draft, stamped
+from vecspark.operators.subcells import SUBCELL
+from vecspark.plans.buckets import is_among
+from vecspark.plans.shared import checkpoint, concurrently, pin
+from vecspark.sources.snapshots import STAMP, Draft
+
+_FULL = "_full_vector"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -61,17 +68,17 @@ class _Codes(StoredIndex):
         """Each ``record_id`` with its ``code``."""
         return self.snapshot.unmarked("records").drop(STAMP).withColumnRenamed("vector", "code")
 
-    def shortlist(self, queries: DataFrame, size: int, probe_cells: int = 8) -> DataFrame:
-        """Each query's ``size`` best records as far as the codes can tell."""
-        queries, codes = Search(self.space).prepare(queries, self.snapshot.unmarked("records"), size)
+    def shortlist(self, queries: DataFrame, size: int, probe_cells: int = 8, scope: Scope = Scope()) -> DataFrame:
+        """Each query's ``size`` best records in its ``scope`` as far as the codes can tell, with any ``cell``."""
+        queries, codes = Search(self.space, scope).prepare(queries, self.snapshot.unmarked("records"), size)
         if "cells" not in self.snapshot.tables:
-            code_space = self.codec.search_space(self.space)
-            return nearest(self._comparable(queries, self.space), codes, code_space, size, keep_unusable=True)
+            search = self.codec.search(Search(self.space, scope))
+            return search.ranked(exact_hits(search, self._comparable(queries, self.space), codes, size), size)
         cells, offsets = read_cells(self.snapshot, self.space), Space(self.space.dim)
         visits = Regions.single(self.space, cells).nearest_visits(queries, probe_cells, min_records=size)
         offset = Residuals.within(cells, self.space).from_centre("query_vector", "cell")
         visits = self._comparable(visits.withColumn("query_vector", offset), offsets)
-        search = Search(self.codec.search_space(offsets))
+        search = self.codec.search(Search(offsets, scope, carry=("cell",)))
         return search.ranked(stored_join(self.snapshot, search, cells, codes).search_cells(visits), size)
 
     def _comparable(self, queries: DataFrame, space: Space) -> DataFrame:
@@ -104,15 +111,39 @@ class CodeIndex(_Codes):
         return cls(draft.publish())
 
     def search(
-        self, queries: DataFrame, k: int, records: DataFrame, shortlist: int = 100, probe_cells: int = 8
+        self,
+        queries: DataFrame,
+        k: int,
+        records: DataFrame | Callable[[DataFrame], DataFrame],
+        shortlist: int = 100,
+        probe_cells: int = 8,
     ) -> DataFrame:
-        """The ``k`` best of each shortlist by the full vectors in ``records``, with their ``code_score``."""
+        """The ``k`` best of each shortlist by the full vectors in ``records``, with their ``code_score``.
+
+        ``records`` may be a function that fetches them by a table of ids, so that the others need not be read.
+        """
         candidates = self.shortlist(queries, max(k, shortlist), probe_cells).withColumnRenamed("score", "code_score")
+        if not isinstance(records, DataFrame):
+            candidates = checkpoint(candidates)
+            records = records(candidates.select("record_id"))
         return rescore(candidates, queries, records.select("record_id", "vector"), self.space, k, ["code_score"])
 
+    def estimate(self, queries: DataFrame, k: int) -> DataFrame:
+        """Search by the codes alone, and return each hit's ``code``. Needs an index without cells.
+
+        The score is the squared distance from the query's point, which is not compressed, to the code's.
+        """
+        if "cells" in self.snapshot.tables or self.codec.encodes_queries:
+            raise ValueError("Only codes that stand for whole points give estimates of their distances")
+        if self.space.ignores_length:
+            queries = queries.withColumn("query_vector", normalize(F.col("query_vector")))
+        search = self.codec.search(Search(Space(self.space.dim, "squared_euclidean"), carry=("vector",)))
+        hits = exact_hits(search, queries, self.snapshot.read("records"), k)
+        return search.ranked(hits, k).withColumnRenamed("vector", "code")
+
 
 class CompressedIndex(_Codes, SearchIndex):
-    """Product codes by learned cell, together with the ``full`` records that shortlists are rescored by."""
+    """Product codes by learned cell. The full vectors lie beside them, in a column that only rescoring reads."""
 
     @classmethod
     def build(
@@ -123,36 +154,63 @@ class CompressedIndex(_Codes, SearchIndex):
         slices = math.gcd(space.dim, code_bytes)
         codec = ProductCodec.train(records, Residuals.within(learned, space), slices, tolerance=0.1)
         draft.replace("model", codec.to_frame(draft.spark))
+        draft.properties["cells"] = len(learned.labels)
         cls(draft)._store(records, codec, learned)
         return cls(draft.publish())
 
     def records(self) -> DataFrame:
-        return self.snapshot.unmarked("full").drop(STAMP)
+        return self._stored().drop("cell", "distance", SUBCELL)
 
     def search(
-        self, queries: DataFrame, k: int, scope: Scope = Scope(), shortlist_per_hit: int = 5, probe_cells: int = 8
+        self,
+        queries: DataFrame,
+        k: int,
+        scope: Scope = Scope(),
+        shortlist_per_hit: int = 5,
+        probe_cells: int = 8,
+        plan: FilterPlan | None = None,
     ) -> DataFrame:
-        """Each query's ``k`` best records in its ``scope``, by the full vectors of those that the codes shortlist."""
+        """Each query's ``k`` best records in its ``scope``, by the full vectors of those that the codes shortlist.
 
-        def unfiltered(asking: DataFrame, count: int) -> DataFrame:
-            candidates = self.shortlist(asking, shortlist_per_hit * count, probe_cells)
-            return rescore(candidates, asking, self.records().select("record_id", "vector"), self.space, count)
+        Filters are tested within the cells, and full vectors are read only from the cells of shortlisted records.
+        """
+
+        def attempt(asking: DataFrame, count: int, effort: int) -> DataFrame:
+            shortlist = self.shortlist(asking, max(count, shortlist_per_hit * k), effort * probe_cells, scope)
+            shortlist = pin(shortlist, cells=F.collect_set("cell"))
+            nearby = self._stored().where(is_among("cell", pa.array(shortlist.metrics["cells"], pa.int64())))
+            return rescore(shortlist.frame, asking, nearby.select("record_id", "vector"), self.space, count)
+
+        return self._in_scope(queries, k, scope, Attempts(attempt, self._cell_count / probe_cells), plan)
 
-        return self._in_scope(queries, k, scope, unfiltered)
+    @property
+    def _cell_count(self) -> int:
+        return self.snapshot.properties["cells"]
+
+    @property
+    def _table(self) -> str:
+        """Records of an index that had none to learn from get no cell and no code; every search of it is exact."""
+        return "records" if self._cell_count else "unindexed"
+
+    def _stored(self) -> DataFrame:
+        return self.snapshot.unmarked(self._table).withColumn("vector", F.col(_FULL)).drop(_FULL, STAMP)
 
     def _add(self, records: DataFrame) -> None:
         self._store(records, self.codec, read_cells(self.snapshot, self.space))
 
     def _delete(self, ids: DataFrame) -> None:
-        super()._delete(ids)
-        self.snapshot.mark("full", ids, self.snapshot.version)
+        self.snapshot.mark(self._table, ids, self.snapshot.version)
+
+    def _rewrite(self) -> None:
+        live = self.records()
+        self.snapshot.drop("records", "unindexed", "subcells")
+        self._store(live, self.codec, read_cells(self.snapshot, self.space).emptied())
 
     def _store(self, records: DataFrame, codec: Codec, cells: Cells) -> None:
-        """Records of an index that had none to learn from get no codes; every search of it is exact."""
-        draft, usable = self.snapshot, records.where(self.space.usable("vector"))
-        encodable = usable if len(cells.labels) else usable.limit(0)
-        write_codes = partial(_append_codes, draft, encodable, self.space, codec, cells)
-        concurrently(draft.spark, [write_codes, partial(draft.append, "full", stamped(usable, draft.version))])
+        assigned = Regions.single(self.space, cells).assign(records.where(self.space.usable("vector")))
+        code = codec.encoded(Residuals.within(cells, self.space), "vector") if self._cell_count else F.lit(b"")
+        encoded = assigned.withColumn(_FULL, F.col("vector")).withColumn("vector", code)
+        append_by_cell(self.snapshot, cells, pin(encoded), codec.search_space(Space(self.space.dim)))
 
 
 def _append_codes(

@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vecspark.operators.lookups import look_up
-from vecspark.operators.results import best_by_score, fill_short_lists
+from vecspark.indexes.filtering import Attempts, FilterPlan, search_in_scope
+from vecspark.operators.results import fill_short_lists
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.sources.snapshots import STAMP, Draft, Snapshot, WriteId
 
-# Under a filter, an approximate index is asked for this many times the hits that are wanted.
-OVERFETCH = 4
-
 
 class StoredIndex:
     """One version of an index over records (``record_id``, ``vector``). Updates return the next version."""
@@ -70,9 +65,28 @@ class SearchIndex(StoredIndex, ABC):
             changing._delete(deleted_ids.toDF("record_id"))
         if added is not None:
             changing._add(added)
+        changing._tidy()
         changing.snapshot.properties |= properties
         return type(self)(changing.snapshot.publish(write_id))
 
+    def compact(self) -> Self:
+        """Publish a version in which the files of many updates are merged and deleted records are gone."""
+        changing = type(self)(self.snapshot.draft())
+        changing._rewrite()
+        return type(self)(changing.snapshot.publish())
+
+    def _tidy(self) -> None:
+        """Compact a draft that has more marks than records. These are counted again only when marks may have won."""
+        notes = self.snapshot.notes("records")
+        if notes.get("marks", 0) > notes.get("counted", 0):
+            notes["counted"] = self.records().count()
+            if notes["marks"] > notes["counted"]:
+                self._rewrite()
+
+    def _rewrite(self) -> None:
+        """Store the records of a draft anew, without marks."""
+        self.snapshot.replace("records", self.snapshot.unmarked("records"))
+
     def _delete(self, ids: DataFrame) -> None:
         """Hide records in the draft that this index was opened on."""
         self.snapshot.mark("records", ids, self.snapshot.version)
@@ -82,22 +96,13 @@ class SearchIndex(StoredIndex, ABC):
         """Index records in the draft that this index was opened on."""
 
     def _in_scope(
-        self, queries: DataFrame, k: int, scope: Scope, unfiltered: Callable[[DataFrame, int], DataFrame]
+        self, queries: DataFrame, k: int, scope: Scope, attempts: Attempts, plan: FilterPlan | None
     ) -> DataFrame:
-        """Full lists within ``scope`` from ``unfiltered(queries, k)``, which knows no filters and may fall short.
-
-        If ``k`` of a query's nearest records pass its filter, they are its nearest matches. Otherwise the filter is
-        narrow around the query, and its matches are searched exactly.
-        """
+        """Full lists from ``attempts``, each of which may fall short."""
         queries, records = scope.align(queries, self.records())
         if scope == Scope():
-            results = unfiltered(queries, k)
-        else:
-            values = records.select("record_id", F.struct(*scope.record_columns).alias("_record"))
-            near = look_up(unfiltered(queries, OVERFETCH * k).drop("rank"), values, ["record_id"])
-            pairs = near.join(queries.select("query_id", *scope.query_columns), "query_id")
-            results = best_by_score(scope.admitted(pairs, "_record"), self.space, k)
-        return fill_short_lists(results, queries, records, self.space, k, scope)
+            return fill_short_lists(attempts.run(queries, k, 1), queries, records, self.space, k)
+        return search_in_scope(queries, records, self.space, k, scope, attempts, plan or FilterPlan())
 
 
 def indexable(records: DataFrame, space: Space) -> DataFrame:

@@ -44,7 +44,7 @@ class BestHits:
 
     def update(self, records: pa.Table, buckets: list[Bucket]) -> Iterator[pa.RecordBatch]:
         """Take in a batch of records. Hits are emitted early only when there are too many to hold."""
-        points = self.space.points(records["vector"])
+        points = self._record_points(records)
         pairs, count = [], 0
         for pair in self._shortlists(records, points, buckets):
             pairs.append(pair)
@@ -62,9 +62,22 @@ class BestHits:
             asked, hits = self.queries.select(["query_id", "k"]).take(hits["_owner"]), hits.drop_columns("_owner")
             yield from pa.table(asked.columns + hits.columns, asked.column_names + hits.column_names).to_batches()
 
+    def _record_points(self, records: pa.Table) -> np.ndarray:
+        return self.space.points(records["vector"])
+
+    def _targets(self, points: np.ndarray) -> np.ndarray:
+        return as_targets(points)
+
+    def _estimates(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """About the squared distances from some queries to the records whose targets are the given columns."""
+        return self.sources[rows] @ targets
+
+    def _costs(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return self.space.costs(queries, points)
+
     def _shortlists(self, records: pa.Table, points: np.ndarray, buckets: list[Bucket]) -> Iterator[Bucket]:
         """Pairs of query rows and record rows among which are all that can be hits."""
-        targets, ranges = as_targets(points), self.scope.ranges(self.queries, records)
+        targets, ranges = self._targets(points), self.scope.ranges(self.queries, records)
         limits = np.minimum(self.space.reach(self.bound[self.owner]) ** 2, FAR)
         for query_rows, record_rows in buckets:
             copies = []
@@ -88,7 +101,7 @@ class BestHits:
     ) -> np.ndarray:
         """A mask with every pair that is in range and can be within its query's limit and k nearest."""
         sources, k = self.sources[rows], np.minimum(self.k[rows], len(record_rows))
-        estimates = sources @ targets
+        estimates = self._estimates(rows, targets)
         if ranges:
             estimates = np.where(passing(ranges, rows, record_rows), estimates, np.inf)
         near = estimates <= with_margin(limits, sources)[:, None]
@@ -101,7 +114,7 @@ class BestHits:
     ) -> Iterator[pa.RecordBatch]:
         costs = np.empty(len(query_rows))
         for block in row_blocks(len(costs), 8 * points.shape[1]):
-            costs[block] = self.space.costs(self.points[query_rows[block]], points[record_rows[block]])
+            costs[block] = self._costs(self.points[query_rows[block]], points[record_rows[block]])
         owners = self.owner[query_rows]
         within = costs <= self.bound[owners]
         found = records.select(["record_id", *self.carry]).take(record_rows[within])

@@ -12,7 +12,7 @@ Ties always go to the lower ``record_id``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -31,11 +31,15 @@ from vecspark.plans.shared import pin
 
 @dataclass(frozen=True)
 class Search:
-    """What is searched for. ``carry`` names record columns that come back with the hits, saving a join."""
+    """What is searched for. ``carry`` names record columns that come back with the hits, saving a join.
+
+    ``keeper`` makes what keeps the best hits within a task.
+    """
 
     space: Space
     scope: Scope = Scope()
     carry: tuple[str, ...] = ()
+    keeper: Callable[..., BestHits] = BestHits
 
     def prepare(self, queries: DataFrame, records: DataFrame, k: int | Column) -> tuple[DataFrame, DataFrame]:
         """Keep the queries that can have hits, each with its ``k`` and as yet no ``bound`` on their cost."""
@@ -95,7 +99,7 @@ class Search:
         return T.StructType([T.StructField(field.name, field.dataType) for field in fields])
 
     def _best_hits(self, queries: pa.Table, meetings: Meetings) -> Iterator[pa.RecordBatch]:
-        best = BestHits(queries, self.space, self.scope, self.carry)
+        best = self.keeper(queries, self.space, self.scope, self.carry)
         for records, buckets in meetings:
             yield from best.update(records, buckets)
         yield from best.flush()

@@ -38,8 +38,12 @@ class Cells:
     def around(cls, centres: np.ndarray) -> Cells:
         return cls(centres, np.arange(len(centres)))
 
-    def emptied(self) -> Cells:
-        return Cells(self.centres, self.labels)
+    def emptied(self, labels: np.ndarray | None = None) -> Cells:
+        """These cells without any records, or without those of the cells with the given labels."""
+        if labels is None:
+            return Cells(self.centres, self.labels)
+        stays = ~np.isin(self.labels, labels)
+        return replace(self, sizes=self.sizes * stays, radii=self.radii * stays)
 
     def measured(self, records: DataFrame, cell: str = "cell", distance: str = "distance") -> Cells:
         """These cells with assigned records added to their sizes and radii."""

@@ -41,20 +41,23 @@ def learn_centres(
     tolerance: float = 0.005,
     max_passes: int = 1000,
     seed: int = 0,
+    start: list[np.ndarray] | None = None,
 ) -> list[np.ndarray]:
     """Centres for each of ``slices`` equal parts of the points of at most ``rows`` usable records.
 
     Each part gets ``clusters`` centres that all have members, or one per distinct value if there are fewer.
     Training stops when moving the centres to their members' means would lower the squared error by no more
-    than ``tolerance`` of it. If that takes more than ``max_passes``, a RuntimeError is raised.
+    than ``tolerance`` of it. If that takes more than ``max_passes``, a RuntimeError is raised. Training goes on from
+    the centres in ``start``, if there are any.
     """
     if clusters < 1 or space.dim % slices:
         raise ValueError(f"Cannot learn {clusters} centres for {slices} equal slices of {space.dim} numbers")
-    records = records.select("record_id", "vector")
-    sample = training_sample(records, ["record_id"], rows, max(_MIN_SAMPLE, _SAMPLE_PER_CLUSTER * clusters), seed)
-    parts = np.hsplit(space.points(sample["vector"]), slices)
-    books = [fit_sample(part, clusters, tolerance / 2, records.sparkSession) for part in parts]
-    if not sample.num_rows:
+    records, books = records.select("record_id", "vector"), start
+    if books is None:
+        sample = training_sample(records, ["record_id"], rows, max(_MIN_SAMPLE, _SAMPLE_PER_CLUSTER * clusters), seed)
+        parts = np.hsplit(space.points(sample["vector"]), slices)
+        books = [fit_sample(part, clusters, tolerance / 2, records.sparkSession) for part in parts]
+    if not len(books[0]):
         return books
     for _ in range(max_passes):
         sums = _cluster_sums(records, space, books, clusters)

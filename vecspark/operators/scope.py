@@ -95,13 +95,16 @@ class Scope:
                 queries = queries.where(F.col(bound.operand).isNotNull())
         return queries, records
 
-    def admitted(self, pairs: DataFrame, record: str) -> DataFrame:
-        """The pairs in scope among aligned queries that each have a record's columns as the struct ``record``."""
-        values, types = F.col(record), pairs.schema[record].dataType
-        checks: list[Column] = [values[name].eqNullSafe(F.col(name)) for name in self.same]
-        checks += [COMPARISONS[bound.op](values[bound.field], F.col(bound.operand)) for bound in self.bounds]
-        checks += [~F.isnan(values[field.name]) for field in types if isinstance(field.dataType, _FLOATING)]
-        return pairs.where(all_of(checks))
+    def admits(self, record: T.StructField) -> Column:
+        """True where an aligned query's scope holds the record whose columns are in the given struct."""
+        values = F.col(record.name)
+        checks = [values[name].eqNullSafe(F.col(name)) for name in self.same]
+        for bound in self.bounds:
+            within = COMPARISONS[bound.op](values[bound.field], F.col(bound.operand))
+            if isinstance(record.dataType[bound.field].dataType, _FLOATING):
+                within &= ~F.isnan(values[bound.field])
+            checks.append(F.isnull(bound.operand) | within)
+        return all_of(checks)
 
     def ranges(self, queries: pa.Table, records: pa.Table) -> list[Range]:
         """The bounds on each field. A missing value becomes 0, which only a query without bounds accepts."""
