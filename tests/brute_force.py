@@ -64,3 +64,19 @@ def recall(hits, queries, records, k, similarity=False, allowed=None, exclude_se
             good += np.count_nonzero(distances[places] <= kth_distance + 1e-12)
             total += len(places)
     return good / total if total else 1.0
+
+
+def box_tree(points, leaf_size, node=1, members=None):
+    """The nodes of a tree of median splits by their numbers."""
+    members = list(range(len(points.ids))) if members is None else members
+    if not members:
+        return {}
+    low, high = points.matrix[members].min(axis=0), points.matrix[members].max(axis=0)
+    box = {"members": len(members), "low": low.tolist(), "high": high.tolist()}
+    if len(members) <= leaf_size:
+        return {node: box | {"split_position": None, "ids": sorted(points.ids[place] for place in members)}}
+    widest, half = int(np.argmax(high - low)), len(members) // 2
+    ordered = sorted(members, key=lambda place: (points.matrix[place, widest], place))
+    first = box_tree(points, leaf_size, 2 * node, ordered[:half])
+    second = box_tree(points, leaf_size, 2 * node + 1, ordered[half:])
+    return {node: box | {"split_position": widest + 1, "ids": None}} | first | second
