@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecspark.operators.mixed_writes import consecutive_batches
 from vecspark.plans.shared import new_folder
 from vecspark.sources import files
 from vecspark.sources.snapshots import Snapshot
@@ -38,3 +40,22 @@ def replay_log(
             cut = draft.publish()
         (path,) = cut.parts("log")
     return follow_log(spark, path, schema, max(1, math.ceil(file_count / batches)))
+
+
+def replay_in_time(
+    spark: SparkSession, path: str, schema: str | T.StructType, batches: int, cut_into: str
+) -> DataFrame:
+    """Like ``replay_log``, with each batch holding all calls of one stretch of ``sent_at``, the earliest first.
+
+    A file stream takes files in the order in which they were written, so the batches are written one after another.
+    """
+    files_per_batch = math.ceil((files.size_in_bytes(spark, path) + 1) / batches / _BYTES_PER_FILE)
+    cut = Snapshot.latest(spark, cut_into)
+    if not cut.version:
+        draft, log = cut.draft(), spark.read.schema(schema).parquet(path)
+        for number, calls in enumerate(consecutive_batches(log, batches, F.unix_micros("sent_at"))):
+            if not (number and calls.isEmpty()):
+                draft.replace(f"batch-{number}", calls.repartition(files_per_batch))
+        cut = draft.publish()
+    folders = ",".join(cut.parts(name)[0].rpartition("/")[2] for name in cut.tables)
+    return follow_log(spark, f"{cut_into}/batch-*/{{{folders}}}", schema, files_per_batch)
