@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from tests.brute_force import Points, is_usable, recall
+from tests.brute_force import Points, box_tree, is_usable, recall
 from tests.compare import assert_same_rows, run_sql, same_value
 from vecspark.jobs import requests_sql, shared_sql, streams_sql
 from vecspark.jobs.tables import COLLECTION_TABLES, PASSAGE, PERSON
@@ -129,6 +129,116 @@ def filtered_search_all_strategies(result, folder):
     return {name: approx_filtered_search(of_strategy(result, name), folder, least_recall(name)) for name in STRATEGIES}
 
 
+@promise
+def filter_inside_indexes(result, folder):
+    queries, records = Points.read(folder, *OTHER_PROBES), Points.read(folder, *OTHER_PERSONS)
+    least_ages = {row["probe_id"]: row["min_age"] for row in rows_of(folder, "probes")}
+    ages = {row["person_id"]: row["age"] for row in rows_of(folder, "persons")}
+    ages, recalls = np.array([ages[key] for key in records.ids], float), defaultdict(list)
+    passing = {probe: ages >= np.array(least_ages[probe], float) for probe in queries.ids}
+    assert result.num_rows == 3 * sum(mask.any() for mask in passing.values())
+    for strategy, probe, found, reported, fallbacks in tuples(result):
+        distances, places = records.distances(queries.matrix[queries.place[probe]]), [records.place[k] for k in found]
+        best = np.sort(distances[passing[probe]])[:10]
+        assert passing[probe][places].all() and len(set(found)) == len(best) and fallbacks == 0
+        recalls[strategy].append(np.mean(distances[places] <= best[-1] + 1e-7))
+        assert math.isclose(reported, recalls[strategy][-1])
+    return {strategy: at_least(np.mean(own), 0.9) for strategy, own in recalls.items()}
+
+
+@promise
+def prune_neighbour_graph(result, folder):
+    probes, rows, measures = Points.read(folder, *PASSAGE_PROBES), rows_of(folder, "passages"), {}
+    for stage in ("built", "rewired"):
+        kept = [row for row in rows if stage == "built" or row["edition"] is None or row["edition"] >= 2022]
+        passages = Points([(row["passage_id"], row["embedding"]) for row in kept], 128, cosine=True)
+        similar, links = passages.matrix @ passages.matrix.T, defaultdict(list)
+        for _, kind, source, target, similarity in tuples(result.filter(pc.field("stage") == stage)):
+            links[kind, source].append((-similarity, target))
+        hits = [
+            (probe, target, rank, -cost)
+            for probe in probes.ids
+            for rank, (cost, target) in enumerate(sorted(links.pop(("hit", probe), [])), 1)
+        ]
+        covered = [True]
+        for source, to_all in zip(passages.ids, similar):
+            edges, own = links.pop(("edge", source), []), passages.place[source]
+            targets = [passages.place[target] for _, target in edges]
+            assert len(set(targets) - {own}) == len(edges) <= 30
+            assert np.allclose([-cost for cost, _ in edges], to_all[targets], rtol=0, atol=1e-9)
+            to_both_ends = np.minimum(to_all[targets][:, None], similar[np.ix_(targets, targets)])
+            assert (to_both_ends <= to_all[targets] + 1e-6).all()
+            nearest = [place for place in np.argsort(-to_all)[:11] if place != own][:10]
+            covered += list((similar[np.ix_(targets, nearest)] >= to_all[nearest] - 1e-6).any(axis=0))
+        assert not links
+        measures[stage] = at_least(recall(hits, probes, passages, 10, True), 0.9), at_least(np.mean(covered), 0.9)
+    return measures
+
+
+@promise
+def build_box_tree(result, folder):
+    probes, persons, expected = Points.read(folder, *PROBES), Points.read(folder, *PERSONS), {}
+    radii = np.array([persons.nearest(point, 10)[-1][1] for point in probes.matrix if persons.ids])
+    for node, box in box_tree(persons, 40).items():
+        distances = np.linalg.norm(probes.matrix - probes.matrix.clip(box["low"], box["high"]), axis=1)
+        box["person_ids"], box["needed_by"] = box.pop("ids"), int(np.sum(distances <= radii + 1e-9))
+        expected[node,] = box
+    assert_same_by_key(result.to_pylist(), expected, "node")
+
+
+@promise
+def fetch_with_file_skipping(result, folder):
+    lookups = [row for row in rows_of(folder, "id_lookups") if row["collection"] == "Person"]
+    sources = {
+        "persons": ("person_id", "person_id", "name", {("Person", row["record_id"]) for row in lookups}),
+        "service_points": (
+            "dump_no",
+            "point_id",
+            "payload",
+            {(row["collection"], row["point_id"]) for row in rows_of(folder, "point_writes")},
+        ),
+    }
+    in_vain = Counter()
+    for table, (order, id_column, content, wanted) in sources.items():
+        rows, holders = sorted(rows_of(folder, table), key=lambda row: row[order]), defaultdict(list)
+        for place, row in enumerate(rows):
+            key = row.get("collection", "Person"), str(row[id_column])
+            holders[key].append((200 * place // len(rows), row[content]))
+        answers = tuples(result.filter(pc.field("source_table") == table))
+        assert sorted(row[1:3] for row in answers) == sorted((name, str(k)) for name, k in wanted if k is not None)
+        for _, collection, asked, candidates, records, found in answers:
+            held = holders[collection, asked]
+            assert candidates == sorted({*candidates, *(file for file, _ in held)})
+            assert (records, found) == (len(held), held[-1][1] if held else None)
+            in_vain[table] += (len(candidates) - len(dict(held))) / len(answers)
+        assert in_vain[table] <= 0.1
+    return in_vain
+
+
+@promise
+def stream_requests_from_indexes(result, folder):
+    lists, matches, good_rows = defaultdict(list), defaultdict(list), defaultdict(list)
+    for search_no, *answer in tuples(result.sort_by("rank")):
+        lists[search_no].append(answer)
+    for search_no, *match in tuples(run_sql(folder, requests_sql.SCORED_MATCHES_IN_TIME)):
+        matches[search_no, *match[:3]].append(match[3:])
+    for (search_no, sent_at, limit, cosine), ever in matches.items():
+        if search_no not in lists:
+            assert all(begins or ends for begins, ends, *_ in ever)
+            continue
+        moments, inserted, sources, ranks, scores = zip(*lists.pop(search_no))
+        (as_of,), sign = set(moments), -1 if cosine else 1
+        alive = [match for match in ever if (match[0] or as_of) <= as_of and not (match[1] and match[1] <= as_of)]
+        seen = {(is_new, source): score for *_, is_new, source, score in alive}
+        best = sorted(sign * score for score in seen.values())[:limit]
+        assert as_of >= sent_at and list(ranks) == list(range(1, len(best) + 1))
+        assert np.allclose(scores, [seen.pop(key) for key in zip(inserted, sources)], rtol=1e-9, atol=1e-9)
+        assert (np.diff(scores) * sign >= 0).all()
+        good_rows[cosine] += [sign * score <= best[-1] + 1e-9 for score in scores]
+    assert not lists
+    return [at_least(np.mean(good), 0.9) for good in good_rows.values()], len(set(result["as_of"].to_pylist()))
+
+
 @promise
 def sync_indexes_with_collection(result, folder):
     rows = tuples(run_sql(folder, f"SELECT person_id, embedding, call_no FROM {shared_sql.PERSONS_AFTER_MIXED_WRITES}"))
@@ -241,20 +351,60 @@ def train_cells(result, folder):
 def train_product_codes(result, folder):
     points, result = Points.read(folder, *PASSAGES), result.sort_by("passage_id")
     assert result["passage_id"].to_pylist() == points.ids
-    if not points.ids:
+    return assert_good_codes(result, points.matrix) if points.ids else None
+
+
+@promise
+def train_rotated_codes(result, folder):
+    points, result = Points.read(folder, *PASSAGES), result.sort_by("passage_id")
+    assert result["passage_id"].to_pylist() == points.ids
+    if points.ids:
+        rotated = np.array(result["rotated"].to_pylist())
+        assert np.allclose(rotated @ rotated.T, points.matrix @ points.matrix.T, rtol=0, atol=1e-9)
+        error, plain_error = assert_good_codes(result, rotated)[0], np.sum(result["plain_error"])
+        assert error < 1e-9 or error < plain_error
+        return error, plain_error
+
+
+@promise
+def product_code_search(result, folder):
+    probes, passages = Points.read(folder, *PASSAGE_PROBES), Points.read(folder, *PASSAGES)
+    restored, lists, shortfalls = {}, defaultdict(list), []
+    for probe, rank, passage, estimate, vector in tuples(result.sort_by("rank")):
+        assert restored.setdefault(passage, vector) == vector and rank == len(lists[probe]) + 1
+        lists[probe].append((estimate, passage))
+    assert set(lists) == set(probes.ids if passages.ids else [])
+    if not lists:
         return None
+    known = np.array(list(restored.values()))
+    own = passages.matrix[[passages.place[key] for key in restored]]
+    for slices, words in zip(np.hsplit(own, 16), np.hsplit(known, 16)):
+        distances = np.column_stack([np.linalg.norm(slices - word, axis=1) for word in np.unique(words, axis=0)])
+        assert distances.shape[1] <= 256 and np.allclose(np.linalg.norm(slices - words, axis=1), distances.min(axis=1))
+    for probe, point in zip(probes.ids, probes.matrix):
+        estimates, cosines = dict(zip(restored, np.sum((known - point) ** 2, axis=1))), passages.matrix @ point
+        found, keys = zip(*lists[probe])
+        assert lists[probe] == sorted(lists[probe]) and len(set(keys)) == min(10, len(passages.ids))
+        assert np.allclose(found, [estimates[key] for key in keys])
+        assert np.allclose(found, sorted(estimates.values())[:10])
+        shortfalls.append(np.sort(cosines)[-10:].mean() - cosines[[passages.place[key] for key in keys]].mean())
+    assert np.mean(shortfalls) <= 0.03
+    return np.mean(shortfalls)
+
+
+def assert_good_codes(result, matrix):
     codes, restored = np.array(result["codes"].to_pylist()), np.array(result["restored"].to_pylist())
-    errors = np.sum((restored - points.matrix) ** 2, axis=1)
+    errors = np.sum((restored - matrix) ** 2, axis=1)
     assert np.allclose(result["squared_error"], errors)
     assert codes.shape[1] == 16 and 0 <= codes.min() <= codes.max() < 256
     gain = 0
-    for chosen, slices, words in zip(codes.T, np.hsplit(points.matrix, 16), np.hsplit(restored, 16)):
+    for chosen, slices, words in zip(codes.T, np.hsplit(matrix, 16), np.hsplit(restored, 16)):
         used, first, numbers = np.unique(chosen, return_index=True, return_inverse=True)
         assert len(used) == min(256, len(np.unique(slices, axis=0))) and (words == words[first][numbers]).all()
         distances = np.column_stack([np.linalg.norm(slices - word, axis=1) for word in words[first]])
         assert (np.linalg.norm(slices - words, axis=1) <= distances.min(axis=1) + 1e-6).all()
         gain += sum(np.sum((slices - words)[chosen == code].sum(axis=0) ** 2) / np.sum(chosen == code) for code in used)
-    spread = np.sum((points.matrix - points.matrix.mean(axis=0)) ** 2)
+    spread = np.sum((matrix - matrix.mean(axis=0)) ** 2)
     assert errors.sum() < 1e-9 or (errors.sum() <= 0.4 * spread and gain <= 0.02 * errors.sum())
     return errors.sum(), spread, gain
 
@@ -325,8 +475,8 @@ def stream_insert_records(result, folder):
     assert sorted(given.values()) == list(range(last_id + 1, last_id + 1 + len(accepted)))
 
 
-def exportable(folder, declaration):
-    rows = rows_of(folder, COLLECTION_TABLES[declaration])
+def exportable(folder, declaration, rows=None):
+    rows = rows_of(folder, COLLECTION_TABLES[declaration]) if rows is None else rows
     vectors = declaration.vectors
     return [row for row in rows if all(row[f.name] is None or is_usable(row[f.name], f.dim) for f in vectors)]
 
@@ -355,6 +505,21 @@ def export_named_vector_points(result, folder):
     assert_same_by_key(with_parsed_payload(result), expected, "person_id")
 
 
+@promise
+def replicate_changes_to_service(result, folder):
+    before = {row["person_id"]: row for row in exportable(folder, PERSON)}
+    rows = run_sql(folder, f"SELECT {', '.join(PERSON.columns)} FROM {shared_sql.PERSONS_AFTER_MIXED_WRITES}")
+    after = {row["person_id"]: row for row in exportable(folder, PERSON, rows.to_pylist())}
+    upserts = [(1, row) for row in before.values()] + [(2, after[key]) for key in after.keys() - before.keys()]
+    points = {(run, row["person_id"]): (named_vectors(row, PERSON), payload(row, PERSON)) for run, row in upserts}
+    sent = result.filter(pc.field("action") == "upsert").drop_columns("action")
+    expected = {key: dict(zip(("vectors", "payload"), point)) for key, point in points.items()}
+    assert_same_by_key(with_parsed_payload(sent), expected, "run", "person_id")
+    point_ids = dict(tuples(sent.select(["person_id", "point_id"])))
+    deletes = [(2, key, "delete", point_ids[key], None, None) for key in sorted(before.keys() - after.keys())]
+    assert sorted(tuples(result.filter(pc.field("action") != "upsert"))) == deletes
+
+
 @promise
 def export_single_vector_rows(result, folder):
     expected = {

@@ -20,6 +20,7 @@ from vecspark.jobs import (
     services,
     storage,
     streams,
+    trees,
 )
 
 _MODULES = (
@@ -30,6 +31,7 @@ _MODULES = (
     matching,
     services,
     cells,
+    trees,
     forests,
     graphs,
     compression,

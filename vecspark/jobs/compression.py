@@ -9,7 +9,17 @@ from vecspark.functions import vectors
 from vecspark.indexes.cells import learn_cells
 from vecspark.indexes.codecs import ByteCodec, Codec, PrincipalAxes, ProductCodec, SignCodec, code_numbers
 from vecspark.indexes.codes import CodeIndex, Residuals
-from vecspark.jobs.tables import PASSAGE_EMBEDDING, PERSON_EMBEDDING, PERSON_OTHER_EMBEDDING, SearchedField, Tables
+from vecspark.indexes.hamming import HammingIndex
+from vecspark.indexes.rotation import train_rotated
+from vecspark.indexes.stored import indexable
+from vecspark.jobs.tables import (
+    PASSAGE_EMBEDDING,
+    PERSON_EMBEDDING,
+    PERSON_OTHER_EMBEDDING,
+    SearchedField,
+    Tables,
+    write_report,
+)
 from vecspark.plans.shared import new_folder
 
 _CODE_BYTES = 16
@@ -25,6 +35,22 @@ def train_product_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return index.codes().select(*columns).toDF("passage_id", "codes", "restored", "squared_error")
 
 
+def train_rotated_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compress each passage's unit vector to sixteen bytes after a learned rotation, and compare with doing without."""
+    tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
+    records, space = tables.records(searched), searched.space
+    plain = ProductCodec.train(records, space, _CODE_BYTES)
+    index = _stored_codes(tables, searched, train_rotated(records, space, plain), keep_errors=True)
+    return indexable(records, space).join(index.codes(), "record_id").select(
+        F.col("record_id").alias("passage_id"),
+        index.codec.rotated(space, "vector").alias("rotated"),
+        code_numbers("code", _CODE_BYTES).alias("codes"),
+        index.codec.product.restored("code").alias("restored"),
+        "squared_error",
+        plain.encoded_with_error(space, "vector")["squared_error"].alias("plain_error"),
+    )
+
+
 def quantize_to_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compress each person's embedding to one byte per element and show the codes and their error."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING
@@ -56,6 +82,14 @@ def compressed_cell_search(spark: SparkSession, sf_dir: str, shortlist: int = 10
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "rank", "score AS similarity")
 
 
+def product_code_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each probe's ten nearest passages by their sixteen-byte codes alone, with the vectors that those restore."""
+    tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
+    index = _stored_codes(tables, searched, ProductCodec.train(tables.records(searched), searched.space, _CODE_BYTES))
+    hits = index.estimate(tables.probes(searched), 10).withColumn("code", index.codec.restored("code"))
+    return hits.toDF("probe_id", "rank", "passage_id", "estimate", "restored")
+
+
 def reduced_vector_search(spark: SparkSession, sf_dir: str, shortlist: int = 100) -> DataFrame:
     """Each probe's ten most similar passages, shortlisted in sixteen learned dimensions."""
     tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
@@ -74,6 +108,20 @@ def sign_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 200) ->
     return hits.select(*columns).toDF("probe_id", "rank", "passage_id", "differing_bits", "similarity")
 
 
+def sign_code_neighbours(spark: SparkSession, sf_dir: str, k: int = 10, folder: str | None = None) -> DataFrame:
+    """Each passage's ``k`` others whose signs differ from its own in the fewest places, found by substrings of codes.
+
+    The index is stored in ``folder``, with the share of all pairs of distinct codes that were compared.
+    """
+    searched, folder, compared = PASSAGE_EMBEDDING, folder or new_folder(spark, "codes"), []
+    HammingIndex.build(Tables(spark, sf_dir).records(searched), searched.space, f"{folder}/index")
+    index = HammingIndex.open(spark, f"{folder}/index")
+    hits = index.neighbours(k, on_pass=compared.append)
+    write_report(spark, folder, [{"share_compared": sum(compared) / max(1, index.distinct_codes**2)}])
+    hits = hits.selectExpr("query_id", "int(rank)", "record_id", "int(score)")
+    return hits.toDF("passage_id", "rank", "neighbour_id", "differing_bits")
+
+
 def byte_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 100) -> DataFrame:
     """Each probe's ten nearest persons, shortlisted by codes of one byte per element."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING

@@ -29,3 +29,8 @@ SELECT probe_id, (row_number() OVER (PARTITION BY probe_id ORDER BY similarity D
        * EXCLUDE (probe_id)
 FROM scored QUALIFY rank <= 10
 """
+
+SIGN_CODE_NEIGHBOURS = f"""
+SELECT query_id AS passage_id, rank::INT AS rank, record_id AS neighbour_id, (score * score)::INT AS differing_bits
+FROM {top(_signs(PASSAGES), _signs(PASSAGES), 10, on="q.id <> r.id")}
+"""

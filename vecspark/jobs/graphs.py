@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecspark.indexes.graph import NeighbourGraph
 from vecspark.indexes.graph_index import GraphIndex
-from vecspark.jobs.tables import PASSAGE_EMBEDDING, PERSON, PERSON_EMBEDDING, Tables
+from vecspark.jobs.tables import PASSAGE_EMBEDDING, PERSON, PERSON_EMBEDDING, Tables, write_report
+from vecspark.operators.nearest import nearest
+from vecspark.operators.results import agreement
 from vecspark.operators.writes import deleted_ids
-from vecspark.plans.shared import new_folder
+from vecspark.plans.shared import checkpoint, concurrently, new_folder, union_all
 
 
 def build_neighbour_graph(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFrame:
@@ -36,6 +41,38 @@ def graph_search(spark: SparkSession, sf_dir: str, degree: int = 16, beam: int =
     return hits.selectExpr("query_id AS probe_id", "record_id AS passage_id", "rank", "score AS similarity")
 
 
+def prune_neighbour_graph(
+    spark: SparkSession, sf_dir: str, degree: int = 16, max_edges: int = 30, beam: int = 32, folder: str | None = None
+) -> DataFrame:
+    """The edges of a thinned graph of the passages and each probe's hits in it, before and after deleting old editions.
+
+    The graph is stored in ``folder``, with the mean degree, recall and comparisons per search at each stage.
+    """
+    tables, searched, folder = Tables(spark, sf_dir), PASSAGE_EMBEDDING, folder or new_folder(spark, "graph")
+    records, probes, path = tables.records(searched, "edition"), tables.probes(searched), f"{folder}/graph"
+    stages = {"unthinned": GraphIndex.build(records, searched.space, path, degree)}
+    # A record may have one more edge than its node, to a copy.
+    stages["built"] = stages["unthinned"].prune(max_edges - 1)
+    stages["built"].update(deleted_ids=records.where("edition < 2022").select("record_id")).compact()
+    stages["rewired"] = GraphIndex.open(spark, path)
+
+    def examine(stage: str, graph: GraphIndex) -> tuple[DataFrame, dict]:
+        compared = []
+        hits = checkpoint(graph.search(probes, 10, beam, on_pass=compared.append))
+        recalls = agreement(hits, nearest(probes, graph.records(), searched.space, 10), searched.space)
+        searches, recall = recalls.agg(F.count("*"), F.avg("recall")).first()
+        (mean_degree,) = graph.nodes().agg(F.avg(F.size("neighbours"))).first()
+        comparisons = sum(compared) / max(1, searches) + graph.snapshot.unmarked("entries").count()
+        links = {"edge": graph.edges(), "hit": hits.select("query_id", "record_id", "score")}
+        columns = "stage", "kind", "source_id", "passage_id", "similarity"
+        listed = union_all(rows.select(F.lit(stage), F.lit(kind), "*").toDF(*columns) for kind, rows in links.items())
+        return listed, {"stage": stage, "mean_degree": mean_degree, "recall": recall, "comparisons": comparisons}
+
+    listings, report = zip(*concurrently(spark, [partial(examine, *stage) for stage in stages.items()]))
+    write_report(spark, folder, list(report))
+    return union_all(listings[1:])
+
+
 def _person_graph(tables: Tables, seed: int) -> NeighbourGraph:
     path = new_folder(tables.spark, "graph")
     return NeighbourGraph.build(tables.records(PERSON_EMBEDDING), PERSON_EMBEDDING.space, path, seed=seed)

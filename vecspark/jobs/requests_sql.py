@@ -99,3 +99,14 @@ SELECT search_no, (row_number() OVER (PARTITION BY search_no ORDER BY distance,
        person_id, distance
 FROM seen QUALIFY rank <= max_rows
 """
+
+# Every person that ever matches a similarity request, with its score and the times between which it exists.
+SCORED_MATCHES_IN_TIME = f"""
+WITH {_matched(_EVER_STORED)}
+SELECT search_no, sent_at, max_rows, cosine, inserted_at, deleted_at,
+       call_no IS NOT NULL AS inserted, coalesce(call_no, person_id) AS source_no,
+       coalesce(list_distance(v, {point("query_vector", 16)}),
+                list_cosine_similarity({point("other_embedding", 48, True)}, {point("query_vector", 48)})) AS score
+FROM checked JOIN matched USING (search_no) JOIN records USING (record_id)
+WHERE status = 'ok' AND dim IN (16, 48) AND max_rows > 0 AND score IS NOT NULL
+"""

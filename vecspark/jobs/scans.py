@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.functions import vectors
 from vecspark.functions.predicates import Filter
-from vecspark.jobs.tables import PASSAGE, PASSAGE_EMBEDDING, PERSON, PRODUCT, Tables
-from vecspark.operators.lookups import fetch_checked, fetch_for_calls
+from vecspark.jobs.tables import PASSAGE, PASSAGE_EMBEDDING, PERSON, PRODUCT, Tables, write_report
+from vecspark.operators.lookups import fetch_checked, fetch_for_calls, look_up
 from vecspark.operators.scans import filter_records, first_inserted, scalar_fields, without_vectors
 from vecspark.operators.validation import wrong_lengths
-from vecspark.plans.shared import union_all
+from vecspark.plans.ranking import number_rows
+from vecspark.plans.shared import concurrently, new_folder, union_all
 from vecspark.schema import names
+from vecspark.sources.skipping import KeyedTable, candidate_files
+from vecspark.sources.snapshots import Snapshot
 
 
 def scan_without_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,6 +79,43 @@ def fetch_one_checked(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fetch_checked(tables.read("point_writes"), tables.read("service_points"), keys, ["payload"])
 
 
+def fetch_with_file_skipping(
+    spark: SparkSession, sf_dir: str, files: int = 200, folder: str | None = None
+) -> DataFrame:
+    """Store the persons and the service points in ``files`` files each, and fetch ids from those that may hold them.
+
+    Lists each id with its candidate files and what it finds. The tables lie in ``folder``, with the files opened.
+    """
+    tables, folder = Tables(spark, sf_dir), folder or new_folder(spark, "skipping")
+
+    def fetch(name: str, order: str, content: str, keys: tuple[str, ...], wanted: DataFrame) -> tuple[DataFrame, dict]:
+        stored = _in_summarized_files(tables.read(name), order, keys, files, f"{folder}/{name}")
+        asked = stored.distinct(wanted)
+        numbers = F.sort_array(F.collect_set(F.regexp_extract("file", r"file_no=(\d+)/[^/]*$", 1).cast("int")))
+        candidates = candidate_files(asked, stored.summaries()).groupBy(*keys).agg(numbers.alias("candidates"))
+        paths = stored.paths_for(asked.frame)
+        found = look_up(asked, stored.snapshot.read(stored.name, paths), keys).groupBy(*keys)
+        found = found.agg(F.count("*").alias("records"), F.max_by(content, order).alias("content"))
+        listed = asked.frame.join(candidates, list(keys), "left").join(found, list(keys), "left").select(
+            F.lit(name).alias("source_table"),
+            (F.col("collection") if "collection" in keys else F.lit(PERSON.name)).alias("collection"),
+            F.col(keys[-1]).cast("string").alias("asked_id"),
+            F.coalesce("candidates", F.array()).alias("candidate_files"),
+            F.coalesce("records", F.lit(0)).alias("records"),
+            "content",
+        )
+        return listed, {"table": name, "ids": asked.rows, "files_opened": len(paths)}
+
+    lookups = tables.read("id_lookups").where(F.col("collection") == PERSON.name)
+    fetches = [
+        partial(fetch, "persons", "person_id", "name", ("person_id",), lookups.selectExpr("record_id AS person_id")),
+        partial(fetch, "service_points", "dump_no", "payload", ("collection", "point_id"), tables.read("point_writes")),
+    ]
+    listings, report = zip(*concurrently(spark, fetches))
+    write_report(spark, folder, list(report))
+    return union_all(listings)
+
+
 def validate_vector_lengths(spark: SparkSession, sf_dir: str, fail: bool = False) -> DataFrame:
     """Every stored or incoming vector of another length than declared; with ``fail``, an error instead."""
     tables = Tables(spark, sf_dir)
@@ -102,3 +144,15 @@ def normalize_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each passage's vector at unit length, or null if it is not usable."""
     unit = F.when(PASSAGE_EMBEDDING.space.usable("embedding"), vectors.normalize(F.col("embedding")))
     return Tables(spark, sf_dir).read("passages").select("passage_id", unit.alias("unit_vector"))
+
+
+def _in_summarized_files(rows: DataFrame, order: str, keys: tuple[str, ...], files: int, path: str) -> KeyedTable:
+    """Store the rows in their ``order`` in so many equally full files, which are numbered from 0, and reopen them."""
+    if files < 1:
+        raise ValueError(f"A table needs at least one file, got {files}")
+    numbered, count = number_rows(rows, [order], "place", after=-1)
+    placed = numbered.withColumn("file_no", F.expr(f"int({files} * place div {max(1, count)})")).drop("place")
+    draft = Snapshot.latest(rows.sparkSession, path).draft()
+    draft.replace("rows", placed.repartition("file_no").sortWithinPartitions("file_no", order), "file_no")
+    KeyedTable(draft, "rows", keys).summarize()
+    return KeyedTable(draft.publish(), "rows", keys)

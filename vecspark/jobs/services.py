@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vecspark.jobs.tables import COLLECTION_TABLES, PASSAGE, PERSON, PERSON_EMBEDDING, PRODUCT, Tables, empty_store
 from vecspark.operators.lookups import all_records
+from vecspark.operators.mixed_writes import apply_writes
 from vecspark.operators.scope import Bound, Scope
 from vecspark.plans.shared import concurrently, new_folder, union_all
 from vecspark.schema import Declaration
@@ -24,6 +25,7 @@ from vecspark.sources.imports import POINT_IDS, ServiceCollection, import_points
 from vecspark.sources.objects import REJECTED_OBJECTS, decode_objects, import_objects
 from vecspark.sources.point_queries import search_points
 from vecspark.sources.points import PointMirror
+from vecspark.sources.replication import Replica
 from vecspark.sources.store import Store
 
 _log = logging.getLogger(__name__)
@@ -75,6 +77,16 @@ def export_single_vector_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.selectExpr("name AS index_name", "record_id", "point_id", "vector_values", "payload")
 
 
+def replicate_changes_to_service(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the persons as points, apply their write log, export the net changes, and list the calls of both runs."""
+    tables, folder = Tables(spark, sf_dir), folder or new_folder(spark, "replica")
+    replica = Replica(tables.store(PERSON, path=f"{folder}/store"), PERSON.name, f"{folder}/service")
+    replica.export_changes()
+    apply_writes(replica.store, PERSON.name, tables.read("person_writes"))
+    replica.export_changes()
+    return replica.calls()
+
+
 def import_named_vector_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the dump's Person points as typed records under their UUIDs."""
     return _imported(Tables(spark, sf_dir), _PERSON_POINTS)

@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.functions.predicates import Filter
-from vecspark.jobs.tables import PASSAGE, PERSON, PERSON_EMBEDDING, PRODUCT, Tables, empty_store
+from vecspark.jobs.tables import PASSAGE, PERSON, PERSON_EMBEDDING, PRODUCT, Tables, empty_store, write_report
 from vecspark.operators.lookups import all_records
 from vecspark.operators.mixed_writes import apply_writes, consecutive_batches
 from vecspark.operators.nearest import search_collection
 from vecspark.operators.scans import filter_records
-from vecspark.operators.writes import apply_deletes, delete_matching, delete_outcomes, insert_records
+from vecspark.operators.writes import apply_deletes, delete_matching, delete_outcomes, deleted_ids, insert_records
 from vecspark.plans.shared import concurrently, new_folder, union_all
 from vecspark.schema import Declaration, names
+from vecspark.sources.expiry import expire_versions
 from vecspark.sources.json_records import LINE_OUTCOMES, ingest_files, ingest_lines
-from vecspark.sources.store import TARGET_FILE_BYTES, Store
+from vecspark.sources.store import TARGET_FILE_BYTES, Store, records_table
 
 _SECOND_SESSION_START = "2024-03-16 00:00:00Z"
 
+# The moments up to which each version takes in the delete calls; the last takes the rest.
+_VERSION_ENDS = "2024-03-11 00:00:00Z", "2024-03-21 00:00:00Z"
+
 
 def register_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Declare and fill the three collections, register them again, and describe the reopened store by field."""
@@ -156,6 +160,53 @@ def compact_collection(
     return store.records(PERSON.name).withColumns({"next_id": next_id, "data_file": data_file})
 
 
+def search_after_erasing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delete persons by their positions in the data files, then find each probe's ten nearest among the rest."""
+    tables = Tables(spark, sf_dir)
+    store = tables.store(PERSON)
+    _erase(store, tables.read("delete_requests"))
+    hits = search_collection(tables.probes(PERSON_EMBEDDING), store.records(PERSON.name), PERSON, "embedding", 10)
+    return hits.toDF("probe_id", "rank", "person_id", "distance")
+
+
+def expire_old_versions(spark: SparkSession, sf_dir: str, keep: int = 2, folder: str | None = None) -> DataFrame:
+    """Apply the delete calls as three versions, expire all but the last ``keep``, and list what the files still hold.
+
+    Each record comes with the kept versions that show it. The store lies in ``folder``, with what was freed.
+    """
+    tables, folder = Tables(spark, sf_dir), folder or new_folder(spark, "expiry")
+    collections, store = tables.collections(), Store(spark, f"{folder}/store")
+    change = store.change()
+    for declaration in collections:
+        change.register(declaration, exists_ok=False)
+    concurrently(spark, [partial(change.upsert, declaration.name, rows) for declaration, rows in collections.items()])
+    change.commit()
+    period = sum((F.col("sent_at") >= F.lit(end).cast("timestamp")).cast("int") for end in _VERSION_ENDS)
+    for number in range(len(_VERSION_ENDS) + 1):
+        _erase(store, tables.read("delete_requests").where(period == number))
+    expiry = expire_versions(store, keep)
+    lines = [freed._asdict() | {"purged_records": expiry.purged.get(freed.collection, 0)} for freed in expiry.freed]
+    write_report(spark, folder, lines)
+
+    def on_disk(declaration: Declaration) -> DataFrame:
+        reader = spark.read.schema(declaration.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{store.path}/{records_table(declaration.name)}")
+
+    keys = ["collection", "record_id"]
+    shown = union_all(all_records(store.at(n).collections()).select(*keys, F.lit(n).alias("n")) for n in expiry.kept)
+    versions = shown.groupBy(*keys).agg(F.sort_array(F.collect_list("n")).alias("versions"))
+    next_ids = F.create_map(*[F.lit(part) for known in collections for part in (known.name, store.next_id(known.name))])
+    held = all_records({declaration: on_disk(declaration) for declaration in collections})
+    return held.join(versions, keys, "left").withColumn("next_id", next_ids[F.col("collection")].cast("long"))
+
+
+def _erase(store: Store, calls: DataFrame) -> None:
+    change = store.change()
+    known = [declaration.name for declaration in change.declarations()]
+    concurrently(store.spark, [partial(change.erase, name, deleted_ids(calls, name)) for name in known])
+    change.commit()
+
+
 def _saved_and_loaded(store: Store, path: str) -> Store:
     store.save(path)
     loaded = empty_store(store.spark)

@@ -83,3 +83,14 @@ SELECT query_id AS probe_id, rank::INT AS rank, record_id AS person_id, score AS
        record_id > {shared.LAST_PERSON_ID} AS inserted
 FROM {shared.top(shared.PROBES, shared.usable(shared.UPDATED_PERSONS), 10)}
 """
+
+_SURVIVORS = shared.points(shared.SURVIVING_PERSONS, "person_id", "embedding", 16)
+SEARCH_AFTER_ERASING = shared.named_hits(shared.top(shared.PROBES, _SURVIVORS, 10), "probe_id", "person_id", "distance")
+
+_EARLY_CALLS = "(SELECT * FROM delete_requests WHERE sent_at < TIMESTAMPTZ '2024-03-21 00:00:00+00')"
+EXPIRE_OLD_VERSIONS = f"""
+SELECT * EXCLUDE (gone, next_id), CASE WHEN gone THEN [3] ELSE [3, 4] END AS versions, next_id
+FROM ({SAVE_AND_LOAD_DATABASE})
+ANTI JOIN {shared.DELETED.replace("delete_requests", _EARLY_CALLS)} USING (collection, record_id)
+LEFT JOIN (SELECT *, true AS gone FROM {shared.DELETED}) USING (collection, record_id)
+"""

@@ -18,6 +18,7 @@ from vecspark.sources.points import PointMirror
 from vecspark.sources.snapshots import Snapshot
 from vecspark.streaming import consumers
 from vecspark.streaming.runner import Progress
+from vecspark.streaming.serving import LiveSearches
 
 
 def stream_insert_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,5 +96,21 @@ def stream_mixed_writes(spark: SparkSession, sf_dir: str, folder: str | None = N
     return records.selectExpr(*origin, *PERSON.columns, "cell", "distance")
 
 
+def stream_requests_from_indexes(
+    spark: SparkSession, sf_dir: str, batches: int = 3, effort: float = 0.5, folder: str | None = None
+) -> DataFrame:
+    """Serve the similarity requests to the persons from indexes that their write log keeps current, both in time order.
+
+    Each answer shows the writes sent through its ``as_of``. Run again with the same ``folder``, it goes on from there.
+    """
+    tables, folder = Tables(spark, sf_dir), folder or new_folder(spark, "serving")
+    live = LiveSearches(tables.store(PERSON, path=f"{folder}/store"), PERSON.name, f"{folder}/answers", effort)
+    logs = [tables.stream_in_time(log, batches, f"{folder}/{log}") for log in ("person_writes", "search_requests")]
+    live.start(*logs, Progress(f"{folder}/progress")).awaitTermination()
+    live.finish()
+    origin = "insert_no IS NOT NULL AS inserted", "coalesce(insert_no, record_id) AS source_no"
+    return live.answers().selectExpr("search_no", "as_of", *origin, "int(rank) AS rank", "score")
+
+
 def _progress(spark: SparkSession) -> Progress:
     return Progress(new_folder(spark, "progress"))

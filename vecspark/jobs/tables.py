@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,9 +14,12 @@ from vecspark.operators.space import Space
 from vecspark.operators.writes import insert_records
 from vecspark.plans.shared import concurrently, new_folder
 from vecspark.schema import Declaration, Field, vector_field
+from vecspark.sources import files
 from vecspark.sources.exports import NAMED_VECTORS, TYPED_PROPERTIES
 from vecspark.sources.store import Store
-from vecspark.streaming.logs import replay_log
+from vecspark.streaming.logs import replay_in_time, replay_log
+
+_log = logging.getLogger(__name__)
 
 PERSON = Declaration(
     "Person",
@@ -107,6 +111,9 @@ class Tables:
     def stream(self, table: str, batches: int = 3, cut_into: str | None = None) -> DataFrame:
         return replay_log(self.spark, self.path(table), SCHEMAS[table], batches, cut_into)
 
+    def stream_in_time(self, table: str, batches: int, cut_into: str) -> DataFrame:
+        return replay_in_time(self.spark, self.path(table), SCHEMAS[table], batches, cut_into)
+
     def collections(self) -> dict[Declaration, DataFrame]:
         return {declaration: self.read(table) for declaration, table in COLLECTION_TABLES.items()}
 
@@ -145,3 +152,9 @@ class Tables:
 
 def empty_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
+
+
+def write_report(spark: SparkSession, folder: str, lines: list[dict]) -> None:
+    """Keep what a job has measured as ``report.json`` in its folder, and log it."""
+    _log.info("Report in %s: %s", folder, lines)
+    files.create_json(spark, f"{folder}/report.json", {"lines": lines})
