@@ -82,6 +82,9 @@ class CellIndex(SearchIndex):
     def unindexed(self) -> DataFrame:
         return self.snapshot.unmarked("unindexed").drop(STAMP)
 
+    def is_empty(self) -> bool:
+        return not self.cells.sizes.any()
+
     def ids(self) -> DataFrame:
         return super().ids().union(self.unindexed().select("record_id"))
 

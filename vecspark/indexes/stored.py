@@ -43,6 +43,9 @@ class SearchIndex(StoredIndex, ABC):
         """The records that searches can find."""
         return self.snapshot.unmarked("records").drop(STAMP)
 
+    def is_empty(self) -> bool:
+        return self.records().isEmpty()
+
     def ids(self) -> DataFrame:
         """The ids of all records that the index holds."""
         return self.records().select("record_id")
