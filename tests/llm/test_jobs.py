@@ -98,6 +98,8 @@ def test_repeated_passages(spark, small_dir):
     ]
     result = jobs.repeated_passages(spark, small_dir)
     assert in_order(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    shares = zip(texts, test_repeated_spans.repeated_shares(texts.values(), 50, 200))
+    assert in_order(result, "repeated", "repeated_share") == [(key, share > 0, share) for key, share in shares]
 
 
 def test_toxicity_scores(spark, data_dir, tmp_path):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, result_rows
 from vecspark.llm import anchors
 from vecspark.llm.batches import byte_view
-from vecspark.llm.repeated_spans import mark_repeated_spans
+from vecspark.llm.repeated_spans import flag_repeated_passages, mark_repeated_spans
 from vecspark.llm.suffix_sort import suffix_ranks
 
 FRAGMENTS = [b"a" * 9, b"ab" * 7, b"a", b"\x00", b"\xff", b"\x80c"]
@@ -32,6 +32,12 @@ def brute_force(texts, width):
         yield spans, [data[slice(*found.span())] for found in re.finditer(b"\0+", covered)]
 
 
+def repeated_shares(texts, over_words, width):
+    for text, (spans, _) in zip(texts, brute_force(texts, width)):
+        runs = [text.encode()[start:end] for start, end in spans]
+        yield sum(len(run) for run in runs if len(run.split()) > over_words) / len((text or " ").encode())
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(REPETITIVE, st.sampled_from([1, 7, 8, 16, 17, 40]), st.integers(1, 3))
 def test_suffixes_are_ranked_as_by_plain_sorting(data, depth, bucket_count):
@@ -76,5 +82,19 @@ def test_equals_brute_force(spark, either_corpus_size):
     assert result_rows(marked, "start") == {("untouched",): len(rows)}
 
 
+def test_passages_are_flagged_by_their_words_and_hold_all_longer_repeats(spark):
+    shared = [prose("nine", 9), prose("eleven", 11), prose("forty", 40), "é" * 70, "ab " * 30]
+    texts = [f"{prose(key, 8)}{key}{shared[key // 2]}{key}{prose(-key, 8)}" for key in range(10)]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    flagged = flag_repeated_passages(documents(spark, rows, ["repeats", "repeated", "cuts"]), 10, floor_bytes=30)
+    marked = mark_repeated_spans(flagged, 80, within="repeats")
+    found = [(row.doc_id, row.repeated, row.repeated_share, tuple(row.spans)) for row in marked.collect()]
+    keys, texts = zip(*rows)
+    expected = zip(keys, repeated_shares(texts, 10, 30), brute_force(texts, 80))
+    assert Counter(found) == Counter((key, share > 0, share, spans) for key, share, (spans, _) in expected)
+    assert {key for key, repeated, *_ in found if repeated and key in range(10)} == {2, 3, 4, 5, 8, 9}
+
+
 def test_empty_table(spark):
     assert mark_repeated_spans(documents(spark, [])).collect() == []
+    assert mark_repeated_spans(flag_repeated_passages(documents(spark, [])), within="repeats").collect() == []

@@ -21,7 +21,7 @@ from vecspark.llm.licenses import scan_licenses
 from vecspark.llm.mixing import mix_sources, repeating_weights
 from vecspark.llm.near_dedup import mark_near_copies
 from vecspark.llm.prefix_trie import PrefixTrie, build_prefix_trie
-from vecspark.llm.repeated_spans import mark_repeated_spans
+from vecspark.llm.repeated_spans import flag_repeated_passages, mark_repeated_spans
 from vecspark.llm.token_counts import count_tokens
 from vecspark.llm.token_shards import write_token_shards
 from vecspark.llm.tokenizer import tokenizer_path
@@ -111,8 +111,11 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes or more that occur twice in the corpus."""
-    marked = mark_repeated_spans(read_table(spark, sf_dir), min_bytes=400)
+    """What is left of each document without the passages of 400 bytes or more that occur twice in the corpus.
+
+    A repeated passage of over 50 words may be shorter than that. It stays, but its document is flagged as ``repeated``.
+    """
+    marked = mark_repeated_spans(flag_repeated_passages(read_table(spark, sf_dir)), min_bytes=400, within="repeats")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return marked.select(
         "doc_id",
@@ -120,6 +123,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "repeated",
+        "repeated_share",
     )
 
 

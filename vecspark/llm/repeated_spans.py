@@ -1,10 +1,10 @@
 """Find and remove repeated passages with a suffix array that is divided among the tasks.
 
 A *window* is the first ``min_bytes`` bytes of a suffix. Suffixes are dealt into buckets by their window's anchor, so
-that equal windows meet, and travel as segments that carry many of them. Only the anchors of the whole corpus are
-shuffled: a segment that is alone in its bucket has nothing to be compared with, and its bytes stay where they are.
-Each bucket is then put in order by deep-shallow sorting, and a window is repeated if it ties with another one. The
-bytes decide that; hashes only choose the bucket.
+that equal windows meet, and travel as segments that carry many of them. The anchors are counted first, because a
+segment that is alone in its bucket has nothing to be compared with. The texts are then shuffled once, to meet the list
+of the segments to cut from them. Each bucket is put in order by deep-shallow sorting, and a window is repeated if it
+ties with another one. The bytes decide that; hashes only choose the bucket.
 
 A passage that very many documents share would fill one bucket. There, equal segments are folded into one by an
 aggregation, and the distinct ones are dealt again by longer anchors, in the end by the whole window.
@@ -29,7 +29,7 @@ from vecspark.llm.batches import (
     slices_within,
     text_chunks,
 )
-from vecspark.llm.documents import ROW_FIELD, annotate, keyed_texts, let, whole_text
+from vecspark.llm.documents import ROW_FIELD, WORD, annotate, let, row_key, whole_text
 from vecspark.llm.suffix_sort import suffix_ranks
 from vecspark.plans.groups import Groups
 from vecspark.plans.scratch import Scratch, scratch
@@ -44,11 +44,33 @@ _SORT_BYTES = 1 << 20
 _PLACE_FIELD = f"place struct<{ROW_FIELD.replace(' ', ': ', 1)}, start: long>"
 
 
-def mark_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def flag_repeated_passages(docs: DataFrame, over_words: int = 50, floor_bytes: int = 200) -> DataFrame:
+    """Mark the documents that hold a run of more than ``over_words`` words made of text that also stands elsewhere.
+
+    Adds ``repeats`` (the spans that ``mark_repeated_spans`` finds for ``floor_bytes``), ``repeated`` (whether one of
+    them has that many words) and ``repeated_share`` (the share of the text's bytes in those, else 0). The default floor
+    is the length of fifty three-letter words. Odd rows and clashing names are treated as in ``mark_repeated_spans``.
+    """
+
+    def is_passage(text: Column) -> Column:
+        return F.regexp_count(F.make_valid_utf8(text.cast("string")), F.lit(WORD)) > over_words
+
+    def passage_bytes(data: Column) -> Column:
+        passages = F.filter(F.transform("repeats", lambda span: _bytes_of(span, data)), is_passage)
+        return F.aggregate(passages, F.lit(0), lambda total, passage: total + F.length(passage))
+
+    share = F.try_divide(let(whole_text().cast("binary"), passage_bytes), F.octet_length(whole_text()))
+    flagged = annotate(docs, _find_spans(docs, floor_bytes, "repeats"), repeats=F.array())
+    flagged = flagged.withColumn("repeated_share", F.coalesce(share, F.lit(0.0)))
+    return flagged.withColumn("repeated", F.col("repeated_share") > 0)
+
+
+def mark_repeated_spans(docs: DataFrame, min_bytes: int = 400, within: str | None = None) -> DataFrame:
     """Find every byte covered by a string of ``min_bytes`` bytes that also starts anywhere else in the corpus.
 
     Texts are read as UTF-8. Matches may lie in one document and may overlap, but never cross documents. All
-    occurrences count, the first too, and all are judged on the input.
+    occurrences count, the first too, and all are judged on the input. ``within`` may name a column with the spans for a
+    lower ``min_bytes``. These hold all longer repeats, so only they are searched, with the same result.
 
     Adds ``spans`` (the maximal covered runs in order, as byte offsets ``start`` and ``end``, the end excluded),
     ``kept_bytes`` (exactly the other bytes) and ``kept_text`` (the same without the characters that a span cuts).
@@ -56,11 +78,7 @@ def mark_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     Null, empty and short texts have no spans, and long ones are read whole. Null ids are ordinary values; repeated
     rows repeat each other. An empty table gives an empty result. Input columns with the added names are replaced.
     """
-    if min_bytes < 1:
-        raise ValueError(f"A repeat needs at least one byte, got {min_bytes}")
-    limit_batch_bytes(docs.sparkSession)
-    with scratch(docs.sparkSession) as space:
-        spans = pin(_maximal_runs(_covered_stretches(space, docs, min_bytes)))
+    spans = _find_spans(docs, min_bytes, "spans", within)
     gaps = let(whole_text().cast("binary"), _between_spans)
     kept = {
         "kept_bytes": F.concat_ws("", gaps).cast("binary"),
@@ -69,6 +87,27 @@ def mark_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return annotate(docs, spans, spans=F.array()).withColumns(kept)
 
 
+def _find_spans(docs: DataFrame, min_bytes: int, name: str, within: str | None = None) -> Pinned:
+    """Each ``row`` that has repeats, with the list of them under ``name``."""
+    if min_bytes < 1:
+        raise ValueError(f"A repeat needs at least one byte, got {min_bytes}")
+    limit_batch_bytes(docs.sparkSession)
+    data = whole_text().cast("binary")
+    pieces = docs.select(_place(row_key(), F.lit(0)), data.alias("text"))
+    if within:
+        cuts = let(data, lambda bound: F.transform(within, lambda span: F.struct(span.start, _bytes_of(span, bound))))
+        pieces = docs.select(row_key().alias("row"), cuts.alias("cuts"))
+        pieces = pieces.select("row", F.inline_outer("cuts").alias("start", "text")).dropna(subset="start")
+        pieces = pieces.select(_place(F.col("row"), F.col("start")), "text")
+    with scratch(docs.sparkSession) as space:
+        stretches = _covered_stretches(space, space.write(pieces) if within else pieces, min_bytes)
+        return pin(_maximal_runs(stretches).toDF("row", name))
+
+
+def _bytes_of(span: Column, data: Column) -> Column:
+    return F.substring(data, span["start"] + 1, span["end"] - span["start"])
+
+
 def _between_spans(data: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
     ends = F.concat(F.col("spans.start"), F.array(F.length(data)))
@@ -83,9 +122,8 @@ def _place(row: Column, start: Column) -> Column:
     return F.struct(row.alias("row"), start.cast("long").alias("start")).alias("place")
 
 
-def _covered_stretches(space: Scratch, docs: DataFrame, min_bytes: int) -> DataFrame:
+def _covered_stretches(space: Scratch, pieces: DataFrame, min_bytes: int) -> DataFrame:
     """``row``, ``start`` and ``end`` of stretches, possibly overlapping, that cover just the repeated windows."""
-    pieces = keyed_texts(docs).select(_place(F.col("row"), F.lit(0)), F.col("text").cast("binary"))
     to_sort, covered = [], []
     for anchor_bytes in sorted({min_bytes // 3 + 1, min_bytes - min_bytes // 10, min_bytes}):
         segments = _segments_with_company(space, pieces, min_bytes, anchor_bytes)
