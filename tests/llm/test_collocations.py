@@ -22,7 +22,7 @@ def corpus():
     for key in range(120):
         parts = [draw.choice(PLANTED) if draw.random() < 0.3 else prose(draw.random(), 6, 40) for _ in range(12)]
         text = "".join(part + draw.choice([" ", "  ", *".,;:!?\n\x0b\x0c\r"]) for part in parts)
-        rows.append((key, text, draw.choice(["en", "de", "und", None, ""])))
+        rows.append((key, text, draw.choice(["en", "de", "und", None, "", "x y!\né"])))
     return rows + [(500, "only here at all. " * 5, "fr")]
 
 

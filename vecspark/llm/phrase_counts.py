@@ -49,8 +49,10 @@ MAX_FILTER_SLOTS = 1 << 22
 
 # A task adds up the phrases of about this many words of text.
 _WORDS_PER_TASK = 1_000_000
-_MAX_TASKS = 200_000
-_BUCKETS_PER_TASK = 4
+_MAX_TASKS = 500_000
+
+# Each chunk of text packs its phrases into this many rows, whatever the size of the corpus.
+BUCKETS = 1 << 14
 
 # The sample proposes a phrase at this share of the count that one at the threshold is expected to have there.
 _LOWERING = 0.5
@@ -73,7 +75,9 @@ def frequent_phrases(
     The empty phrase stands before every word, so its count is the language's number of words.
     """
     limit_batch_bytes(docs.sparkSession)
-    columns = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), whole_text().alias("text")
+    # An escaped language has no space, line end or mark, so it can lead a phrase's line.
+    lang = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit("und")))
+    columns = lang.alias("lang"), whole_text().alias("text")
     texts, sample = docs.select(*columns), docs.where(hash_fraction(seed, "doc_id") < sample_share).select(*columns)
     # Whether a phrase of the greatest length is proposed makes no difference, as nothing extends it.
     proposals = _counted(space, sample, [], math.ceil(_LOWERING * sample_share * min_count), max_words - 1, words=0)
@@ -87,7 +91,7 @@ def frequent_phrases(
         passes.append(_counted(space, texts, filters, min_count, max_words, max_words * passes[-1].metrics["failing"]))
     for shared in filters:
         shared.destroy()
-    counts = union_all(done.frame for done in passes).drop("in_border")
+    counts = union_all(done.frame for done in passes).select(F.url_decode("lang").alias("lang"), "phrase", "count")
     return FrequentPhrases(counts, [done.metrics["failures"] for done in passes])
 
 
@@ -101,6 +105,14 @@ class _Level(NamedTuple):
     is_proposed: np.ndarray
 
 
+class _Lines(NamedTuple):
+    """Distinct phrases, each spelled as its language, "!" if it is in the border, a space, and its words."""
+
+    texts: pa.Array
+    counts: np.ndarray
+    hashes: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Pieces:
     """The stretches of a batch of texts between punctuation and line ends, and the piece that each word is in."""
@@ -140,40 +152,31 @@ class _Pieces:
             starts, numbers = starts[:-1][extends], numbers[:-1][extends]
             was_counted = (before[:-1] & before[1:])[extends]
 
-    def blocks(self, level: _Level, buckets: int) -> pa.RecordBatch:
-        """The level's distinct phrases as lines, with their counts, in one row per bucket and language."""
+    def lines(self, level: _Level) -> _Lines:
         counts, examples = np.bincount(level.numbers), np.zeros(len(level.hashes), np.int64)
         examples[level.numbers] = level.starts
         found = np.flatnonzero(counts)
-        lang = self.langs.indices.to_numpy()[self.piece_of[examples[found]]].astype(np.int64)
-        bucket = (level.hashes[found] % np.uint64(buckets)).astype(np.int64)
-        block = (lang * buckets + bucket) * 2 + level.is_proposed[found]
-        order = np.argsort(block)
-        borders = run_offsets(block[order]).astype(np.int32)
-        heads, starts = order[borders[:-1]], examples[found[order]]
-        distinct = self.words.distinct.cast(pa.string())
+        starts, names, distinct = examples[found], self.langs.dictionary, self.words.distinct.cast(pa.string())
+        heads = pa.concat_arrays([pc.binary_join_element_wise(names, "!", ""), names])
+        heads = heads.take(self.langs.indices.to_numpy()[self.piece_of[starts]] + len(names) * level.is_proposed[found])
         words = [distinct.take(self.words.codes[starts + place]) for place in range(level.length)]
-        return _block_batch(
-            bucket[heads],
-            self.langs.dictionary.take(lang[heads]),
-            ~level.is_proposed[found[heads]],
-            pc.binary_join(pa.ListArray.from_arrays(borders, pc.binary_join_element_wise(*words, " ")), "\n"),
-            pa.ListArray.from_arrays(borders, counts[found[order]].astype(np.int32)),
-        )
-
-    def empty_phrases(self, buckets: int) -> pa.RecordBatch:
-        names = self.langs.dictionary
-        words = np.bincount(self.langs.indices.to_numpy()[self.piece_of], minlength=len(names)).astype(np.int32)
-        counts = pa.ListArray.from_arrays(np.arange(len(names) + 1, dtype=np.int32), words)
-        bucket = (hash_strings(names) % np.uint64(buckets)).astype(np.int64)
-        return _block_batch(bucket, names, np.zeros(len(names), bool), pa.repeat("", len(names)), counts)
-
+        return _Lines(pc.binary_join_element_wise(heads, *words, " "), counts[found], level.hashes[found])
 
-_BLOCK = {"bucket": "long", "lang": "string", "in_border": "boolean", "phrases": "string", "counts": "array<int>"}
+    def empty_phrases(self) -> _Lines:
+        names = self.langs.dictionary
+        words = np.bincount(self.langs.indices.to_numpy()[self.piece_of], minlength=len(names))
+        return _Lines(pc.binary_join_element_wise(names, "", " "), words, hash_strings(names))
 
 
-def _block_batch(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), list(_BLOCK))
+def _packed(parts: Sequence[_Lines]) -> pa.RecordBatch:
+    """One row per bucket, which is far cheaper to shuffle than one per phrase."""
+    texts, counts, hashes = zip(*parts)
+    buckets = (np.concatenate(hashes) % np.uint64(BUCKETS)).astype(np.int16)
+    order = np.argsort(buckets, kind="stable")
+    borders = run_offsets(buckets[order]).astype(np.int32)
+    lines = pc.binary_join(pa.ListArray.from_arrays(borders, pa.concat_arrays(texts).take(order)), "\n")
+    counts = pa.ListArray.from_arrays(borders, np.concatenate(counts)[order].astype(np.int32))
+    return pa.record_batch({"bucket": buckets[order[borders[:-1]]], "lines": lines, "counts": counts})
 
 
 def _counted(
@@ -181,21 +184,25 @@ def _counted(
 ) -> Pinned:
     """One pass over about ``words`` words. Each chunk sends a phrase once, so frequent ones overload no task."""
     tasks = max(shuffle_partitions(space.spark), min(_MAX_TASKS, math.ceil(words / _WORDS_PER_TASK)))
-    buckets = _BUCKETS_PER_TASK * tasks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in map(_Pieces.of, text_chunks(batches)):
-            if len(filters) < 2:
-                yield pieces.empty_phrases(buckets)
-            for level in pieces.to_count([shared.value for shared in filters], max_words):
-                yield pieces.blocks(level, buckets)
-
-    blocks = texts.mapInArrow(count, ", ".join(map(" ".join, _BLOCK.items()))).repartition(tasks, "bucket")
-    phrases = blocks.select("*", F.posexplode(F.split("phrases", "\n")).alias("place", "phrase"))
-    # The bucket is one of the keys, so this aggregation needs no shuffle of single phrases.
-    totals = phrases.groupBy("bucket", "lang", "in_border", "phrase").agg(F.expr("sum(counts[place]) AS count"))
+            parts = list(map(pieces.lines, pieces.to_count([shared.value for shared in filters], max_words)))
+            yield _packed(parts if len(filters) > 1 else [*parts, pieces.empty_phrases()])
+
+    def unpacked(rows: DataFrame) -> DataFrame:
+        lines = rows.select("*", F.posexplode(F.split("lines", "\n")).alias("place", "line"))
+        return lines.selectExpr("bucket", "line", "counts[place] AS count")
+
+    packed, total = texts.mapInArrow(count, "bucket short, lines string, counts array<int>"), F.sum("count")
+    if tasks <= BUCKETS:
+        totals = unpacked(packed.repartition(tasks, "bucket")).groupBy("bucket", "line").agg(total.alias("count"))
+    else:
+        totals = unpacked(packed).repartition(tasks, "line").groupBy("line").agg(total.alias("count"))
+    head, phrase = (F.split("line", " ", 2)[part] for part in range(2))
+    parsed = F.btrim(head, F.lit("!")).alias("lang"), head.endswith("!").alias("in_border"), phrase.alias("phrase")
     return space.table(
-        totals.where(F.col("count") >= min_count).drop("bucket"),
+        totals.where(F.col("count") >= min_count).select(*parsed, "count"),
         words=F.expr("coalesce(sum(if(phrase = '', count, 0)), 0)"),
         failures=F.count_if("in_border"),
         failing=F.expr("sum(if(in_border, count, 0))"),
