@@ -61,7 +61,7 @@ def test_later_models_are_trained_on_out_of_fold_probabilities(monkeypatch):
     seen, fit = [], LinearModel.fit
     monkeypatch.setattr(LinearModel, "fit", lambda examples, *rest: seen.append(examples.dense) or fit(examples, *rest))
     described = describe(pa.array(texts))
-    chain = Chain.fit(described, np.column_stack([positive, positive]).astype(float), folds, 100)
+    chain = Chain.fit(described, np.column_stack([positive, positive]).astype(float), folds)
     assert chain.probabilities(described)[positive, 0].min() > 0.9 and seen[-1][positive, -1].max() < 0.1
 
 
@@ -82,3 +82,27 @@ def test_empty_tables(spark, model):
     assert model.flag(documents(spark, [])).collect() == []
     untrained = ToxicityModel.train(documents(spark, []), labels_of(spark, []), CATEGORIES)
     assert result_rows(untrained.flag(documents(spark, [(1, "grolb zapt")])), "toxic") == {(False,): 1}
+
+
+def test_the_fit_and_the_chain_equal_plain_dense_versions():
+    texts, *labels = zip(*map(example, range(400)))
+    described, labels = describe(pa.array(texts)), np.array(labels, float).T
+    chain = Chain.fit(described, labels, np.arange(400) % 2)
+    present = np.array([np.isin(chain.vocabulary, described.words[described.rows == row]) for row in range(400)])
+    features = described.dense
+    for model in chain.models:
+        margins = present @ model.word_weights + features @ model.dense_weights + model.bias
+        features = np.column_stack([features, 1 / (1 + np.exp(-margins))])
+    assert np.allclose(chain.probabilities(described), features[:, DENSE_FEATURES:], atol=1e-6)
+
+    # The first model again, by Newton's method on the same penalised loss.
+    words, targets = present[:, chain.models[0].word_weights != 0], labels[:, 0] == 1
+    shares = [(words[side].sum(axis=0) + 1) / (side.sum() + 2) for side in (targets, ~targets)]
+    centred = described.dense - described.dense.mean(axis=0)
+    matrix = np.column_stack([words * np.log(shares[0] / shares[1]), centred, np.ones(400)])
+    weights = np.zeros(matrix.shape[1])
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-matrix @ weights))
+        curvature = matrix.T * (chances * (1 - chances)) @ matrix + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, matrix.T @ (chances - targets) + weights)
+    assert np.allclose(features[:, DENSE_FEATURES], chances, atol=2e-3)

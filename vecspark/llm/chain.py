@@ -53,7 +53,7 @@ class Chain:
         return examples.dense[:, DENSE_FEATURES:]
 
     @classmethod
-    def fit(cls, described: Examples, labels: np.ndarray, folds: np.ndarray, max_words: int) -> Chain:
+    def fit(cls, described: Examples, labels: np.ndarray, folds: np.ndarray) -> Chain:
         """``labels`` has one column per category, NaN where unknown; ``folds`` has each example's fold.
 
         A later model is trained on out-of-fold probabilities of the earlier ones. Those are as fallible as the
@@ -65,9 +65,9 @@ class Chain:
         for known in labels.T:
             out_of_fold = np.zeros(len(known))
             for left_out in (folds == fold for fold in np.unique(folds)):
-                model = LinearModel.fit(examples, np.where(left_out, np.nan, known), len(vocabulary), max_words)
+                model = LinearModel.fit(examples, np.where(left_out, np.nan, known), len(vocabulary))
                 out_of_fold[left_out] = model.probabilities(examples)[left_out]
-            models.append(LinearModel.fit(examples, known, len(vocabulary), max_words))
+            models.append(LinearModel.fit(examples, known, len(vocabulary)))
             decisions.append(_decision(out_of_fold, known))
             examples = _with_feature(examples, out_of_fold)
         used = np.flatnonzero(np.any([model.word_weights for model in models], axis=0))

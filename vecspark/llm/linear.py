@@ -12,7 +12,7 @@ import numpy as np
 MIN_ASSOCIATION = 12.0
 
 _PENALTY = 1.0
-_MAX_STEPS = 150
+_MAX_STEPS = 100_000
 _REMEMBERED_STEPS = 10
 
 
@@ -39,14 +39,14 @@ class LinearModel:
         return _sigmoid(from_words + examples.dense @ self.dense_weights + self.bias)
 
     @classmethod
-    def fit(cls, examples: Examples, labels: np.ndarray, vocabulary: int, max_words: int) -> LinearModel:
+    def fit(cls, examples: Examples, labels: np.ndarray, vocabulary: int) -> LinearModel:
         """Minimise the penalised log loss over the examples whose label is not NaN.
 
         Each word is scaled by its log-count ratio (Wang and Manning 2012), so that the penalty holds back the words
         that merely accompany the telling ones.
         """
         is_known, targets = ~np.isnan(labels), labels == 1
-        chosen, scales = _telling_words(examples, is_known, targets, vocabulary, max_words)
+        chosen, scales = _telling_words(examples, is_known, targets, vocabulary)
         column_of = np.full(vocabulary, -1, np.int32)
         column_of[chosen] = np.arange(len(chosen))
         used = np.flatnonzero((column_of >= 0)[examples.words])
@@ -72,8 +72,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _telling_words(examples: Examples, is_known: np.ndarray, targets: np.ndarray, vocabulary: int, most: int):
-    """The words most strongly associated with a positive label, and the logarithm of how much likelier they are."""
+def _telling_words(examples: Examples, is_known: np.ndarray, targets: np.ndarray, vocabulary: int):
+    """The words strongly associated with a positive label, and the logarithm of how much likelier they are."""
     classes = targets, is_known & ~targets
     counts = [np.bincount(examples.words[member[examples.rows]], minlength=vocabulary) for member in classes]
     sizes = np.array([[member.sum()] for member in classes])
@@ -83,7 +83,7 @@ def _telling_words(examples: Examples, is_known: np.ndarray, targets: np.ndarray
     for observed in (present, sizes - present):
         expected = sizes * observed.sum(axis=0) / max(sizes.sum(), 1)
         association += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    best = np.argsort(-association, kind="stable")[: min(most, (association >= MIN_ASSOCIATION).sum())]
+    best = np.argsort(-association, kind="stable")[: (association >= MIN_ASSOCIATION).sum()]
     shares = (present[:, best] + 1) / (sizes + 2)
     return words[best], np.log(shares[0] / shares[1])
 
@@ -94,7 +94,7 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     value, gradient = objective(point)
     for _ in range(_MAX_STEPS):
         if np.abs(gradient).max() < 1e-3 * max(1.0, value**0.5):
-            break
+            return point
         direction, shares = -gradient, []
         for moved, change in reversed(history):
             shares.append(moved @ direction / (moved @ change))
@@ -107,4 +107,4 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
             direction = direction / 2
         history.append((direction, trial[1] - gradient))
         point, (value, gradient) = point + direction, trial
-    return point
+    raise RuntimeError(f"The fit did not converge within {_MAX_STEPS} steps")

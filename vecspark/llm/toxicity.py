@@ -32,14 +32,13 @@ class ToxicityModel:
         categories: Sequence[str],
         max_rows: int = 30_000,
         max_sample_words: int = 10_000_000,
-        max_model_words: int = 5_000,
         folds: int = 4,
     ) -> ToxicityModel:
         """Fit the chain in the order of ``categories``, which are columns of ``labels`` with 1, 0 or null.
 
         The sample is chosen by hash: at most ``max_rows`` labelled ids, and of their distinct texts as many as hold
-        ``max_sample_words`` distinct words per text in all. One task fits it. A category uses at most
-        ``max_model_words`` words, so the model's size does not depend on the corpus.
+        ``max_sample_words`` distinct words per text in all. One task fits it. The model knows only words of
+        the sample, so its size does not depend on the corpus.
 
         A null label leaves its row out for that category only. Labels with null or unknown ids are ignored. Equal
         texts count once, so no text is in two folds; where labels disagree, 1 wins. A category without a positive
@@ -62,7 +61,7 @@ class ToxicityModel:
 
         def fit(batches: Iterable[pa.RecordBatch]) -> Chain:
             tickets, sample_labels, examples = _read_sample(batches, len(categories), max_sample_words)
-            return Chain.fit(examples, sample_labels, tickets % folds, max_model_words)
+            return Chain.fit(examples, sample_labels, tickets % folds)
 
         def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"chain": [cloudpickle.dumps(fit(batches))]})
