@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose, spaced_words
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, spaced_words
 from vecspark.llm.token_shards import TokenShards
 
 ITEM = prose("item", 30)
@@ -46,5 +46,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert sum(TokenShards.open(spark, f"{folder}/shards").shard_tokens) == sum(row.n_tokens for row in listing)
 
 
+def test_every_stage_takes_long_texts_whole_and_repeated_rows_alike(spark, tmp_path):
+    folder, stages = write_tables(spark, tmp_path, CLEAN + TOXIC), dict(corpus_pipeline.STAGES)
+    twice = [(key, f"{LONG_TEXT} {end}") for key, end in [(1, ""), (1, "tied"), (2, "grolb snarvel"), (3, ITEM)]] * 2
+    docs = documents(spark, twice)
+
+    def kept(stage):
+        return Counter((row.doc_id, row.text) for row in stages[stage](spark, docs, folder).collect())
+
+    assert kept("toxicity") == Counter(row for row in twice if row[0] != 2)
+    assert kept("decontamination") == Counter(row for row in twice if row[0] != 3)
+    assert [key for key, _ in kept("near_dedup").elements()] == [1]
+    assert kept("mixing") == Counter(twice)
+    listing = stages["token_shards"](spark, docs, folder).collect()
+    assert sorted(row.copy for row in listing if row.doc_id == 1) == [0, 1, 2, 3]
+    assert len(listing) == 8 and all(row.n_tokens > 30_000 for row in listing)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
