@@ -21,28 +21,43 @@ from vecspark.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the classifier chain does not reject. Wordless texts stay; without labels all rows do."""
+    """Keep the rows that the classifier chain does not reject. Wordless texts stay; without labels all rows do.
+
+    Long texts are scored whole, repeated rows share one fate, and a score that ties with the threshold stays.
+    """
     return rows_chosen_by(docs, lambda rows: jobs.with_toxicity(rows, sf_dir).where(~F.col("toxic")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Wordless texts stay, and repeated rows stay once."""
+    """Keep the smallest id of each group of near copies. Wordless texts stay, and repeated rows stay once.
+
+    Long texts are compared whole. Of different texts that tie for the smallest id, one stays, the same in every run.
+    """
     return rows_chosen_by(docs, lambda rows: mark_near_copies(rows).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that hold no benchmark item. Wordless texts stay; with an empty benchmark all rows do."""
+    """Keep the rows that hold no benchmark item. Wordless texts stay; with an empty benchmark all rows do.
+
+    Long texts are searched whole, repeated rows share one fate, and a containment that ties with the threshold goes.
+    """
     benchmark = jobs.read_table(spark, sf_dir, "benchmark")
     return rows_chosen_by(docs, lambda rows: flag_contaminated(rows, benchmark).where(~F.col("contaminated")))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row zero to three times, under its own id. A null source is a source; wordless texts are not taken."""
+    """Each row zero to three times, under its own id. A null source is a source; wordless texts are not taken.
+
+    A long text is taken whole or not at all. Repeated rows are taken equally often, and a hash decides among ties.
+    """
     return rows_chosen_by(docs, lambda rows: repeat_by_copies(jobs.mixed(rows)))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Store every row, each copy too, and list what the shards hold. A null text is stored as the end id alone."""
+    """Store every row, each copy too, and list what the shards hold. A null text is stored as the end id alone.
+
+    Long texts are encoded whole. Rows that tie in their id are stored one after another and numbered by ``copy``.
+    """
     return jobs.shard_listing(docs, folder)
 
 
