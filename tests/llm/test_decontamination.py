@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, result_rows
+from vecspark.llm import decontamination
 from vecspark.llm.decontamination import Ensemble, find_benchmark_items, flag_contaminated
 
 ITEMS = [(size, " ".join(f"item{size}x{place}" for place in range(size))) for size in (14, 29, 54, 300)]
@@ -61,6 +62,37 @@ def test_signatures_follow_the_size_partitions(spark):
         assert signature == sorted(minima.values())
 
 
+@pytest.fixture
+def candidates(monkeypatch):
+    """The candidate pairs of each search from now on."""
+    found, search = [], decontamination._candidate_pairs
+
+    def recording(*arguments):
+        pairs = search(*arguments)
+        found.append(set(map(tuple, pairs.frame.select("row.doc_id", "item.item_id").collect())))
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidate_pairs", recording)
+    return found
+
+
+def test_a_stem_that_all_items_share_proposes_no_pair(spark, candidates):
+    stem = "read the question and say which of the following is true"
+    items = [(key, " ".join([stem, *(f"q{key}x{place}" for place in range(2 + key % 30))])) for key in range(300)]
+    rows = [(key, f"{prose(key, 30)} {items[key][1] if key < 40 else stem} {prose(-key, 5)}") for key in range(600)]
+    pairs = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
+    assert {row[:2] for row in pairs.collect()} == candidates[0] == {(key, key) for key in range(40)}
+
+
+def test_a_short_item_leaves_the_signatures_of_other_partitions_as_they_were(spark, candidates):
+    """Each document holds four shingles of the long item, so a signature with all shingles would propose them all."""
+    words = ITEMS[-1][1].split()
+    docs = documents(spark, [(key, " ".join([prose(key, 120), *words[key : key + 8]])) for key in range(200)])
+    for items in (ITEMS[-1:], [*ITEMS[-1:], (1, "one short item just here")]):
+        assert find_benchmark_items(docs, benchmark(spark, items)).isEmpty()
+    assert candidates[0] == candidates[1] and 0 < len(candidates[0]) < 100
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     flagged = flag_contaminated(documents(spark, planted()[:2]), benchmark(spark, []))

@@ -6,7 +6,12 @@ search is tuned for each partition:
 
 * A document's partition sets the number of bins of its one-permutation MinHash signature, so that a shingle has at
   least a known chance of being its bin's minimum however long the document is.
-* An item's partition sets how many of those minima must be shingles of the item.
+* An item's partition sets how many bins per shingle it needs, and how many of their minima must be among its probes.
+  Bins are nested, so a document is signed once and each partition reads the coarser signature that suffices for it.
+
+An item's *probes* are its shingles that few other items share, and as many of the next rarest as it takes for every
+document that contains the item to hold one. So a stem that a whole benchmark shares proposes no pair. The size that
+partitions an item is the number of probes that such a document is sure to hold.
 
 The pairs that pass are verified by exact containment of the shingles themselves. Texts are not shuffled during the
 search, and only DataFrame functions are used.
@@ -19,15 +24,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecspark.llm.documents import annotate, keyed_texts, let, whole_text
+from vecspark.plans.groups import Groups
 from vecspark.plans.scratch import Scratch, scratch
 from vecspark.plans.shared import Pinned, pin
+from vecspark.plans.skew import join_to_measured
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
+# A shingle of up to this many items is always a probe.
+_FEW_ITEMS = 8
+
 # A benchmark that is too large to broadcast is stood in for by a filter of this many 64-bit words.
 _FILTER_WORDS = 1 << 20
 
@@ -41,10 +51,10 @@ class Ensemble:
     extra_bits: int
 
     @classmethod
-    def tuned(cls, threshold: float, miss_rate: float, smallest_partition: int) -> Ensemble:
-        """The shortest signatures with which even the smallest items are found."""
+    def tuned(cls, threshold: float, miss_rate: float, partition: int) -> Ensemble:
+        """The shortest signatures with which the items of a partition are found."""
         options = (cls(threshold, miss_rate, extra_bits) for extra_bits in range(-8, 64))
-        return next(option for option in options if option.hits_needed(smallest_partition) > 0)
+        return next(option for option in options if option.hits_needed(partition) > 0)
 
     def hits_needed(self, partition: int) -> int:
         """The most hits that a contained item with at least ``2 ** partition`` shingles is all but sure to have."""
@@ -60,19 +70,13 @@ class Ensemble:
         return shared
 
     def signature(self, hashes: Column) -> Column:
-        """The smallest of the distinct ``hashes`` in each bin; a hash's leading bits name its bin."""
+        """The smallest of the ``hashes`` in each bin; a hash's leading bits name its bin."""
 
         def minima(ordered: Column, shift: Column) -> Column:
-            def opens_bin(value: Column, place: Column) -> Column:
-                difference = value.bitwiseXOR(F.get(ordered, place - 1))
-                return (place == 0) | (F.call_function("shiftrightunsigned", difference, shift) != 0)
-
-            return F.filter(ordered, opens_bin)
+            return F.filter(ordered, lambda value, at: _opens_bin(value.bitwiseXOR(F.get(ordered, at - 1)), shift))
 
         def signed(ordered: Column) -> Column:
-            partition = F.ceil(F.log2(F.greatest(F.size(ordered), F.lit(1))))
-            bits = F.least(F.greatest(partition + self.extra_bits, F.lit(1)), F.lit(64))
-            return let((64 - bits).cast("int"), lambda shift: minima(ordered, shift))
+            return let(_bin_shift(F.size(ordered), F.lit(self.extra_bits)), lambda shift: minima(ordered, shift))
 
         return let(F.sort_array(hashes), signed)
 
@@ -114,35 +118,60 @@ def flag_contaminated(
         return annotate(docs, pin(findings), contaminated=F.lit(False), n_items=F.lit(0), containment=F.lit(0.0))
 
 
+def _bin_shift(shingles: Column, extra_bits: Column) -> Column:
+    """How many trailing bits of a hash have no say in its bin, in a document of so many shingles."""
+    partition = F.ceil(F.log2(F.greatest(shingles, F.lit(1))))
+    return (64 - F.least(F.greatest(partition + extra_bits, F.lit(1)), F.lit(64))).cast("int")
+
+
+def _opens_bin(difference: Column, shift: Column) -> Column:
+    """Whether a hash is its bin's smallest, from the bits in which it differs from the next smaller one, if any."""
+    return F.coalesce(F.call_function("shiftrightunsigned", difference, shift) != 0, F.lit(True))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _spelled(words: Column) -> Column:
-    return F.concat_ws(" ", words)
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingle_set(words: Column, widths: Sequence[int | Column], name: Callable[[Column], Column]) -> Column:
-    """The distinct values of ``name`` over all runs of words that have one of the ``widths``."""
+def _shingles(words: Column, widths: Sequence[int | Column], name: Callable[[Column], Column]) -> Column:
+    """The values of ``name`` over all runs of words that have one of the ``widths``."""
 
     def of_width(bound: Column, width: int | Column) -> Column:
         count = F.size(bound) - width + 1
         starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
         return F.transform(starts, lambda start: name(F.slice(bound, start, width)))
 
-    return F.array_distinct(let(words, lambda bound: F.concat(*[of_width(bound, width) for width in widths])))
+    return let(words, lambda bound: F.concat(*[of_width(bound, width) for width in widths]))
+
+
+def _spelled_shingles(words: Column, widths: Sequence[int | Column]) -> Column:
+    return F.array_distinct(_shingles(words, widths, lambda run: F.concat_ws(" ", run)))
 
 
-def _item_shingles(space: Scratch, benchmark: DataFrame, shingle_words: int) -> Pinned:
-    """One row per item and distinct shingle; the shingle widths and the size partitions that occur are measured."""
-    item = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash"))
+def _item_shingles(space: Scratch, benchmark: DataFrame, shingle_words: int, threshold: float) -> Pinned:
+    """One row per item and distinct shingle, with how many of them a document may ``lack`` and still contain it."""
+    item, least = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash")), Fraction(str(threshold))
     items = benchmark.select(item.alias("item"), _words(whole_text()).alias("words")).distinct()
     items = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words))).where(F.col("width") > 0)
-    sets = items.withColumn("shingles", _shingle_set(F.col("words"), [F.col("width")], _spelled))
-    size = F.size("shingles")
-    sets = sets.withColumns({"item_size": size, "partition": F.length(F.bin(size)) - 1})
-    rows = sets.select("item", "item_size", "width", "partition", F.explode_outer("shingles").alias("shingle"))
-    return space.table(rows, widths=F.collect_set("width"), partitions=F.collect_set("partition"))
+    sets = items.withColumn("shingles", _spelled_shingles(F.col("words"), [F.col("width")]))
+    lack = F.expr(f"size(shingles) * {least.denominator - least.numerator}BD div {least.denominator}BD")
+    sets = sets.withColumns({"item_size": F.size("shingles"), "lack": lack})
+    rows = sets.select("item", "item_size", "width", "lack", F.explode_outer("shingles").alias("shingle"))
+    return space.table(rows, widths=F.collect_set("width"))
+
+
+def _probes(space: Scratch, items: DataFrame) -> Pinned:
+    """The ``hash`` of each probe, with its ``item`` and the item's ``partition``."""
+    shared, of_item = Groups.of(space, items, "shingle").join(items, "item"), Window.partitionBy("item")
+    ranked = shared.withColumn("rarity", F.row_number().over(of_item.orderBy("members", "shingle")))
+    chosen = ranked.where((F.col("members") <= _FEW_ITEMS) | (F.col("rarity") <= F.col("lack") + 1))
+    partition = F.length(F.bin(F.count("*").over(of_item) - F.col("lack"))) - 1
+    probes = chosen.select("item", partition, F.xxhash64(_hashes(F.split("shingle", " "))))
+    return space.table(probes.toDF("item", "partition", "hash"), partitions=F.collect_set("partition"))
 
 
 def _possibly_among(space: Scratch, rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -154,29 +183,46 @@ def _possibly_among(space: Scratch, rows: DataFrame, known: DataFrame) -> DataFr
     return tested.where(F.col("bits").bitwiseAND(own_bits) == own_bits).select(rows.columns)
 
 
+def _candidate_pairs(space: Scratch, texts: DataFrame, items: Pinned, miss_rate: float) -> Pinned:
+    """Each ``row`` and ``item`` with enough of the item's probes in the signature that the item's partition reads."""
+    probes = _probes(space, items.frame)
+    partitions = sorted(probes.metrics["partitions"]) or [0]
+    tuned = {partition: Ensemble.tuned(1.0, miss_rate, partition) for partition in partitions}
+
+    def by_partition(values: Sequence[int]) -> Column:
+        return F.map_from_arrays(F.lit(partitions), F.lit(values))[F.col("partition")]
+
+    def signed(hashes: Column) -> Column:
+        return F.struct(F.size(hashes).alias("shingles"), tuned[partitions[0]].signature(hashes).alias("signature"))
+
+    hashes = _shingles(_hashes(_words(F.col("text"))), _widths(items), F.xxhash64)
+    signatures = texts.select("row", F.inline_outer(F.transform(F.array(hashes), signed)))
+    minima = signatures.select("*", F.posexplode("signature").alias("place", "hash"))
+    minima = minima.selectExpr("row", "shingles", "hash", "hash ^ get(signature, place - 1) AS difference")
+    if not probes.is_small:
+        minima = space.write(_possibly_among(space, minima, probes.frame))
+    shift = _bin_shift(F.col("shingles"), by_partition([ensemble.extra_bits for ensemble in tuned.values()]))
+    hits = join_to_measured(minima, probes, ["hash"]).where(_opens_bin(F.col("difference"), shift))
+    needed = by_partition([ensemble.hits_needed(partition) for partition, ensemble in tuned.items()])
+    counted = hits.groupBy("row", "item", "partition").count()
+    return space.table(counted.where(F.col("count") >= needed).select("row", "item"))
+
+
+def _widths(items: Pinned) -> list[int]:
+    return sorted(items.metrics["widths"]) or [1]
+
+
 def _contained_pairs(
     space: Scratch, docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int, miss_rate: float
 ) -> DataFrame:
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1 or shingle_words < 1:
         raise ValueError("Expected a threshold in (0, 1], a miss rate in (0, 1) and shingles of at least one word")
-    items = _item_shingles(space, benchmark, shingle_words)
-    widths, partitions = sorted(items.metrics["widths"]) or [shingle_words], items.metrics["partitions"] or [0]
-    ensemble = Ensemble.tuned(threshold, miss_rate, min(partitions))
-    texts, words = keyed_texts(docs), _words(F.col("text"))
-
-    needed = F.array(*[F.lit(ensemble.hits_needed(partition)) for partition in range(max(partitions) + 1)])
-    signature = ensemble.signature(_shingle_set(words, widths, lambda run: F.xxhash64(_spelled(run))))
-    minima = texts.select("row", F.explode(signature).alias("hash"))
-    if not items.is_small:
-        minima = _possibly_among(space, minima, items.frame.select(F.xxhash64("shingle").alias("hash")))
-    hits = minima.join(items.for_join().select("item", "partition", F.xxhash64("shingle").alias("hash")), "hash")
-    counted = hits.groupBy("row", "item", "partition").count()
-    candidates = space.table(counted.where(F.col("count") >= needed[F.col("partition")]).select("row", "item"))
-
+    items, texts = _item_shingles(space, benchmark, shingle_words, threshold), keyed_texts(docs)
+    candidates = _candidate_pairs(space, texts, items, miss_rate)
     suspects = texts.join(candidates.for_join(), "row", "left_semi")
-    shingles = suspects.select("row", F.explode(_shingle_set(words, widths, _spelled)).alias("shingle"))
-    common = shingles.join(items.for_join(), "shingle").join(candidates.for_join(), ["row", "item"], "left_semi")
-    overlaps = common.groupBy("row", "item", "item_size").agg(F.count_distinct("shingle").alias("shared"))
-    least = Fraction(str(threshold))
-    contained = overlaps.where(F.col("shared") * least.denominator >= F.col("item_size").cast("long") * least.numerator)
-    return contained.select("row", "item", (F.col("shared") / F.col("item_size")).alias("containment"))
+    held = suspects.select("row", F.explode(_spelled_shingles(_words(F.col("text")), _widths(items))).alias("shingle"))
+    if items.is_small:
+        held = held.join(items.for_join(), "shingle", "left_semi")
+    wanted = join_to_measured(candidates.frame, items, ["item"])
+    overlaps = wanted.join(held, ["row", "shingle"], "left_semi").groupBy("row", "item", "item_size", "lack").count()
+    return overlaps.where("count + lack >= item_size").selectExpr("row", "item", "count / item_size AS containment")
