@@ -147,6 +147,10 @@ class BytePairs:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list, and for one with a null or unknown id."""
+        parts = slices_within(lists.offsets.to_numpy().astype(np.int64), _DECODED_AT_ONCE)
+        return pa.chunked_array([self._spell(lists[part]) for part in parts], pa.binary()).combine_chunks()
+
+    def _spell(self, lists: pa.ListArray) -> pa.Array:
         ids, outside = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         leaves = self._spellings.take(np.where((ids < 0) | (ids > outside), outside, ids))
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
@@ -160,11 +164,11 @@ class BytePairs:
         return array("i", [encodings.ranks[data]] if data in encodings.ranks else encodings.reduce(data)).tobytes()
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, round_trip: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, equal to the ordinary encoding of the tiktoken library.
 
     ``ranks_file`` has one token per line, in base64 and followed by its rank; only the submitting machine needs it.
-    There are no special tokens.
+    There are no special tokens. A ``round_trip`` also adds the column of ``decode_ids``, computed by the same workers.
 
     Null and empty texts have no ids, and long ones are not truncated. Bytes that are not UTF-8 count as U+FFFD. Of
     equal merges the leftmost is made first. Only ``text`` is read, so null ids and repeated rows are encoded like any
@@ -172,13 +176,16 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
     """
     byte_pairs = _share(docs.sparkSession, ranks_file, pattern)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(byte_pairs().encode, batches)
+        for ids in map(byte_pairs().encode, batches):
+            decoded = byte_pairs().decode(ids) if round_trip else pa.nulls(len(ids), pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
         release_spare_memory()
 
     # Marked so that Spark does not encode a text once for each use of its ids.
-    return docs.withColumn("ids", encode.asNondeterministic()(F.make_valid_utf8(whole_text())))
+    both = docs.withColumn("ids", encode.asNondeterministic()(F.make_valid_utf8(whole_text())))
+    return both.withColumns({name: F.col("ids")[name] for name in (["ids", "decoded"] if round_trip else ["ids"])})
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -191,9 +198,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            parts = slices_within(lists.offsets.to_numpy().astype(np.int64), _DECODED_AT_ONCE)
-            yield pa.chunked_array([byte_pairs().decode(lists[part]) for part in parts], pa.binary()).combine_chunks()
+        yield from map(byte_pairs().decode, batches)
         release_spare_memory()
 
     return encoded.withColumn("decoded", decode("ids"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecspark.llm.byte_bpe import decode_ids, encode_texts
+from vecspark.llm.byte_bpe import encode_texts
 from vecspark.llm.collocations import mine_collocations
 from vecspark.llm.decontamination import flag_contaminated
 from vecspark.llm.digests import id_digests
@@ -161,8 +161,7 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, and checksums of their ids and of what they decode to."""
-    ranks = tokenizer_path(BYTE_PAIR_RANKS)
-    return decode_ids(encode_texts(read_table(spark, sf_dir), ranks), ranks).select(
+    return encode_texts(read_table(spark, sf_dir), tokenizer_path(BYTE_PAIR_RANKS), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
