@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.plans.scratch import Scratch, scratch
-from vecspark.plans.shared import concurrently, pin, union_all
+from vecspark.plans.shared import concurrently, union_all
 from vecspark.sources import files, positions
 from vecspark.sources.positions import FILE
 from vecspark.sources.snapshots import Draft, Snapshot, oldest_version, publish_expiry

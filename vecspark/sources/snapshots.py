@@ -109,9 +109,9 @@ class Snapshot:
     def bitmaps(self, name: str) -> DataFrame | None:
         return self.read(_bitmaps_table(name)) if self.notes(name).get("bitmap_words") else None
 
-    def unmarked(self, name: str, parts: Sequence[str] | None = None, located: bool = False) -> DataFrame:
+    def unmarked(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
         """Those rows of ``read`` that no pending mark hides either."""
-        rows, pending = self.read(name, parts, located), self._pending_marks(name)
+        rows, pending = self.read(name, parts), self._pending_marks(name)
         return rows if pending is None else rows.join(*_hiding(pending), "left_anti")
 
     def _pending_marks(self, name: str) -> DataFrame | None:
