@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.samples import column, rows
 from vecspark.plans import buckets
 from vecspark.plans.bounded import collect_if_few, sum_over_batches, training_sample
 from vecspark.plans.ranking import first_per_group, number_rows
+from vecspark.plans.scratch import scratch
 from vecspark.plans.shared import new_folder, pin, shared_root
 from vecspark.plans.skew import join_many_to_one
 
@@ -87,3 +89,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_overlapping_scratch_blocks_restore_the_setting_once_and_can_travel_with_tasks(spark):
+    setting, first, second = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", scratch(spark), scratch(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true" and cloudpickle.dumps(scratch)
+    assert spark.conf.get(setting) == "false"

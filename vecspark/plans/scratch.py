@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,10 +15,6 @@ from vecspark.sources.files import temporary_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# How many blocks are open in each session for which this module has turned that setting on.
-_open_blocks: Counter[SparkSession] = Counter()
-_SETTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Scratch:
@@ -55,17 +50,14 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """The setting is on from the first block that any thread opens to the last; a session's own is left alone."""
-    with _SETTING:
-        if is_ours := spark in _open_blocks or spark.conf.get(_DROP_SHUFFLE_FILES) != "true":
-            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-            _open_blocks[spark] += 1
+    """The setting is on from the first block that any thread opens until the last one ends."""
+    # Kept with the session, because this module travels with tasks, and a lock cannot.
+    lock, values_before = vars(spark).setdefault("_open_scratch_blocks", (threading.Lock(), []))
+    with lock:
+        values_before.append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        with _SETTING:
-            if is_ours:
-                _open_blocks[spark] -= 1
-                if not _open_blocks[spark]:
-                    del _open_blocks[spark]
-                    spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+        with lock:
+            spark.conf.set(_DROP_SHUFFLE_FILES, values_before.pop())
