@@ -1,4 +1,8 @@
-"""A stored graph that links every record to its nearest neighbours, kept up to date as records come and go."""
+"""A stored graph that links every record to its nearest neighbours, kept up to date as records come and go.
+
+An update works on the nodes within two edges of the change. Of the others it shuffles and writes nothing, and of those
+it writes just the lists that have changed.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,11 @@ from vecspark.indexes.stored import StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.nearest import as_queries, exact_hits
 from vecspark.operators.space import Space
-from vecspark.plans.shared import Pinned, checkpoint, pin
+from vecspark.plans.shared import Pinned, checkpoint, pin, union_all
 from vecspark.plans.skew import join_to_measured
-from vecspark.sources.snapshots import Draft
+from vecspark.sources.snapshots import STAMP, stamped
+
+_NODE = "record_id", "cell", "vector", "neighbours"
 
 
 class NeighbourGraph(StoredIndex):
@@ -24,11 +30,12 @@ class NeighbourGraph(StoredIndex):
         nodes = Descent(space, **settings).link(indexable(records, space))
         draft = cls._start(records.sparkSession, path, space)
         draft.properties["settings"] = settings
-        return cls._publish(draft, nodes.frame)
+        draft.replace("edges", stamped(nodes.frame.select(*_NODE), draft.version))
+        return cls(draft.publish())
 
     def edges(self) -> DataFrame:
         """One row (``record_id``, ``rank``, ``neighbour_id``, ``score``) for each edge."""
-        listed = self.snapshot.read("edges").select("record_id", F.posexplode("neighbours").alias("place", "edge"))
+        listed = self._nodes().select("record_id", F.posexplode("neighbours").alias("place", "edge"))
         return listed.select(
             "record_id",
             (F.col("place") + 1).alias("rank"),
@@ -41,13 +48,17 @@ class NeighbourGraph(StoredIndex):
 
         They get exact lists. One pass offers them to their neighbours, and a second to the nodes that list those.
         """
-        stored = self.snapshot.read("edges")
+        descent, stored = self._descent, self._nodes()
         added = checkpoint(indexable(records, self.space).withColumn("cell", F.lit(0).cast("long")))
-        listed = self._with_exact_lists(added, stored.drop("neighbours").unionByName(added))
+        everything = stored.drop("neighbours").unionByName(added)
+        listed = checkpoint(self._with_exact_lists(added, everything))
+        met = pin(_listed_ids(listed).distinct())
+        with_room = stored.where(F.size("neighbours") < descent.degree)
+        near = _among(stored, met.frame, _listing(stored, met), with_room)
+        old = near.withColumns({"open": ~descent.all_copies(), "fresh": no_ids(), "was": F.col("neighbours.record_id")})
         new = listed.withColumns({"open": F.lit(False), "fresh": F.col("neighbours.record_id")})
-        old = stored.withColumns({"open": ~self._descent.all_copies(), "fresh": no_ids()})
-        nodes = pin(old.unionByName(new).withColumn("searched", no_ids()))
-        return self._publish_full(self._descent.one_pass(self._descent.one_pass(nodes)))
+        nodes = pin(union_all([old, new]).withColumn("searched", no_ids()))
+        return self._publish_changes(descent.one_pass(descent.one_pass(nodes)).frame, everything)
 
     def remove(self, ids: DataFrame) -> NeighbourGraph:
         """Publish a version without these records.
@@ -55,15 +66,22 @@ class NeighbourGraph(StoredIndex):
         Lists that lose neighbours are refilled from the stored lists of their old neighbours, deleted ones included.
         Those that lose more than half have too few leads for that, and are searched anew.
         """
-        descent, stored = self._descent, self.snapshot.read("edges")
-        gone = pin(ids.toDF("record_id").distinct().withColumn("gone", F.lit(True)))
-        marked = stored.join(gone.for_join(), "record_id", "left").join(_lost_ids(stored, gone), "record_id", "left")
-        mendable = F.col("gone").isNull() & F.coalesce(2 * F.array_size("lost") <= descent.degree, F.lit(False))
+        descent, stored, gone = self._descent, self._nodes(), pin(ids.toDF("record_id").distinct())
+        survivors = stored.join(gone.for_join(), "record_id", "left_anti")
+        losses = pin(_listing(survivors, gone).toDF("record_id", "lost"))
+        damaged = checkpoint(stored.join(losses.for_join(), "record_id"))
+        near = _among(stored, damaged, _listed_ids(damaged), _listing(survivors, losses))
+        mendable = F.coalesce(2 * F.array_size("lost") <= descent.degree, F.lit(False))
         state = {"open": mendable & ~descent.all_copies(), "fresh": F.col("neighbours.record_id"), "searched": no_ids()}
-        before = pin(marked.withColumns(state))
-        kept = F.filter("neighbours", lambda edge: ~F.array_contains(F.coalesce("lost", no_ids()), edge.record_id))
-        survivors = before.frame.where("gone IS NULL").withColumn("neighbours", kept).drop("gone", "lost")
-        return self._publish_full(descent.one_pass(before, improving=survivors))
+        before = pin(near.join(losses.for_join(), "record_id", "left").withColumns(state))
+        kept = F.filter("neighbours", lambda edge: ~F.array_contains("lost", edge.record_id))
+        cut = damaged.withColumns({"was": F.col("neighbours.record_id"), "neighbours": kept})
+        vectors = checkpoint(_among(survivors, before.frame, _listed_ids(before.frame)).drop("neighbours"))
+        removed = stored.select("record_id").join(gone.for_join(), "record_id", "left_semi")
+        return self._publish_changes(descent.one_pass(before, cut, vectors).frame, survivors, removed)
+
+    def _nodes(self) -> DataFrame:
+        return self.snapshot.unmarked("edges").drop(STAMP)
 
     @property
     def _descent(self) -> Descent:
@@ -74,22 +92,36 @@ class NeighbourGraph(StoredIndex):
         hits = exact_hits(Search(self.space, carry=("cell",)), queries, among, self._descent.degree + 1)
         return self._descent.with_lists(nodes, hits)
 
-    def _publish_full(self, settled: Pinned) -> NeighbourGraph:
-        """Publish after searching exactly for the lists that are still short, such as those of many copies."""
-        nodes, is_short = settled.frame, F.size("neighbours") < min(self._descent.degree, settled.rows - 1)
+    def _publish_changes(self, nodes: DataFrame, everything: DataFrame, *removed: DataFrame) -> NeighbourGraph:
+        """Store the ``nodes`` whose list is not what it ``was``, and compact the graph once it is mostly hidden rows.
+
+        Lists that are still short, such as those of many copies, are first searched exactly among ``everything``.
+        """
+        draft, size = self.snapshot.draft(), everything.count()
+        is_short = F.size("neighbours") < min(self._descent.degree, size - 1)
         if not nodes.where(is_short).isEmpty():
-            refilled = self._with_exact_lists(nodes.where(is_short).drop("neighbours"), nodes)
-            nodes = nodes.where(~is_short).unionByName(refilled)
-        return self._publish(self.snapshot.draft(), nodes)
+            refilled = self._with_exact_lists(nodes.where(is_short).drop("neighbours"), everything)
+            nodes = checkpoint(nodes.where(~is_short).unionByName(refilled))
+        changed = nodes.where("NOT (was <=> neighbours.record_id)")
+        outdated = changed.where("was IS NOT NULL").select("record_id")
+        draft.mark("edges", union_all([outdated, *removed]), draft.version)
+        draft.append("edges", stamped(changed.select(*_NODE), draft.version))
+        if draft.notes("edges")["marks"] > size:
+            draft.replace("edges", draft.unmarked("edges"))
+        return NeighbourGraph(draft.publish())
 
-    @classmethod
-    def _publish(cls, draft: Draft, nodes: DataFrame) -> NeighbourGraph:
-        draft.replace("edges", nodes.select("record_id", "cell", "vector", "neighbours"))
-        return cls(draft.publish())
+
+def _among(nodes: DataFrame, *wanted: DataFrame) -> DataFrame:
+    ids = pin(union_all(rows.select("record_id") for rows in wanted).distinct())
+    return nodes.join(ids.for_join(), "record_id", "left_semi")
+
+
+def _listed_ids(nodes: DataFrame) -> DataFrame:
+    return nodes.select(F.explode("neighbours.record_id").alias("record_id"))
 
 
-def _lost_ids(nodes: DataFrame, gone: Pinned) -> DataFrame:
-    """The nodes that list deleted records, with those ids as ``lost``."""
+def _listing(nodes: DataFrame, ids: Pinned) -> DataFrame:
+    """The nodes that list any of these ids, with those that each has ``listed``."""
     links = nodes.select(F.col("record_id").alias("source"), F.explode("neighbours.record_id").alias("record_id"))
-    cut = join_to_measured(links, gone, ["record_id"])
-    return cut.groupBy("source").agg(F.collect_list("record_id")).toDF("record_id", "lost")
+    found = join_to_measured(links, ids, ["record_id"])
+    return found.groupBy("source").agg(F.collect_list("record_id")).toDF("record_id", "listed")
