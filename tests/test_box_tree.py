@@ -5,7 +5,10 @@ from tests.brute_force import Points, box_tree
 from tests.samples import clustered, hit_lists, queries_of, records_of, rows
 from vecspark.indexes import box_tree as module
 from vecspark.indexes.box_tree import BoxTree
+from vecspark.indexes.filtering import FilterPlan
+from vecspark.operators.scope import Bound, Scope
 from vecspark.operators.space import Space
+from vecspark.sources.snapshots import WriteId
 
 
 def true_lists(queries, points, k):
@@ -40,3 +43,64 @@ def test_exact_search_in_few_dimensions_reads_a_fiftieth_of_the_records(spark, t
 def test_more_hits_than_records_under_ids_that_are_texts(spark, tmp_path):
     tree = BoxTree.build(records_of(spark, [[3.0], [1.0], [1.0]], ["a", "c", "b"]), Space(1), str(tmp_path), 1)
     assert hit_lists(tree.search(queries_of(spark, [[0.0]]), 5)) == {0: ["b", "c", "a"]}
+
+
+def assert_sound(tree, points, leaf_size):
+    """Each point is in one leaf, each box is the tightest around its members, and no side holds over two thirds."""
+    placed, members = rows(tree.records(), "record_id", "leaf"), {}
+    assert [key for key, _ in placed] == points.ids and tree.snapshot.properties["records"] == len(placed)
+    for key, leaf in placed:
+        for up in range(leaf.bit_length()):
+            members.setdefault(leaf >> up, []).append(points.place[key])
+    nodes = rows(tree.nodes())
+    assert [node for node, *_ in nodes] == sorted(members)
+    for node, size, low, high, split_position in nodes:
+        held, sides = points.matrix[members[node]], [len(members.get(2 * node + side, [])) for side in (0, 1)]
+        assert (size, low, high) == (len(held), held.min(axis=0).tolist(), held.max(axis=0).tolist())
+        if split_position:
+            assert size == sum(sides) > leaf_size and 3 * max(sides) <= 2 * size
+        else:
+            assert size <= leaf_size and not any(sides)
+
+
+def test_updates_keep_the_boxes_tight_and_the_tree_balanced(spark, tmp_path, monkeypatch, either_size):
+    vectors, asked = dict(enumerate(clustered(400, 3).tolist())), clustered(8, 3, seed=1).tolist()
+    monkeypatch.setattr(module, "PAGE_LEVELS", 5)
+    tree = BoxTree.build(records_of(spark, vectors.values()), Space(3), str(tmp_path), leaf_size=9)
+    monkeypatch.setattr(module, "TASK_POINTS", 60)
+    gone = [*sorted(vectors, key=vectors.get)[:30], *range(0, 400, 17), 9999]
+    added = {0: [50.0, 0.0, 0.0], 400: None} | {key: asked[0] for key in range(401, 450)}
+    tree = tree.update(records_of(spark, added.values(), added), spark.createDataFrame(zip(gone), "id long"))
+    points = Points(({key: vectors[key] for key in vectors.keys() - gone} | added).items(), 3)
+    assert_sound(tree, points, 9)
+    assert hit_lists(tree.search(queries_of(spark, asked), 12)) == true_lists(Points(enumerate(asked), 3), points, 12)
+
+
+def test_one_insert_writes_one_record_and_the_pages_above_it(spark, tmp_path):
+    vectors, write = clustered(30_001, 3).tolist(), WriteId("feed", 1)
+    tree = BoxTree.build(records_of(spark, vectors[:-1]), Space(3), str(tmp_path))
+    for _ in range(2):
+        tree = tree.update(records_of(spark, vectors[-1:], [30_000]), write_id=write)
+    written = {name: tree.snapshot.read(name, tree.snapshot.parts(name)[1:]).count() for name in ("records", "pages")}
+    assert written == {"records": 1, "pages": 2}
+    assert_sound(tree, Points(enumerate(vectors), 3), 40)
+
+
+def test_a_tree_may_be_emptied_and_filled_again(spark, tmp_path):
+    vectors, queries = clustered(30, 2).tolist(), queries_of(spark, [[0.0, 0.0]])
+    tree = BoxTree.build(records_of(spark, vectors), Space(2), str(tmp_path), 4).update(deleted_ids=spark.range(30))
+    assert tree.is_empty() and rows(tree.nodes()) == rows(tree.search(queries, 3)) == []
+    assert_sound(tree.update(records_of(spark, vectors[:9])).compact(), Points(enumerate(vectors[:9]), 2), 4)
+
+
+def test_filters_are_exact_without_a_scan_even_where_the_matches_lie_far_away(spark, tmp_path):
+    vectors, asked, read = clustered(20_000, 3), clustered(30, 3, seed=1).tolist(), []
+    heights, floors = vectors[:, 0].argsort().argsort().tolist(), [20_000, 19_997, 19_000, *range(0, 13_500, 500)]
+    tree = BoxTree.build(records_of(spark, vectors.tolist(), high=heights), Space(3), str(tmp_path))
+    scope, plan = Scope(bounds=(Bound("high", "gte", "floor"),)), FilterPlan(exact_below=0)
+    found = hit_lists(tree.search(queries_of(spark, asked, floor=floors), 10, read.append, scope, plan))
+    points = Points(enumerate(vectors.tolist()), 3)
+    for key, floor in enumerate(floors):
+        expected = points.nearest(np.array(asked[key]), 10, lambda record: heights[record] >= floor)
+        assert found.get(key, []) == [record for record, _ in expected]
+    assert plan.exact == plan.fallbacks == 0 and sum(read) <= 0.5 * len(vectors) * len(asked)

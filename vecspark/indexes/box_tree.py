@@ -5,7 +5,10 @@ element and then the id, the first half goes to node 2n and the rest to node 2n
 many points are equal. Large nodes find their medians by a distributed sort of that one element, a level at a time, and
 each smaller one is grown to its leaves by a task.
 
-Searches read the boxes in *pages*, subtrees of a few levels, and take one join for each tier of pages.
+The boxes are stored in *pages*, subtrees of a few levels, and searches take one join for each tier of pages.
+
+An update puts each new record into the nearest box of every level, and writes only the pages above the leaves that
+changed. Records move only within subtrees that have lost their balance; see ``box_repair``.
 """
 
 from __future__ import annotations
@@ -22,94 +25,114 @@ from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import places_in_runs, row_blocks, row_dots, to_lists, to_matrix
 from vecspark.functions.vectors import INFINITY
-from vecspark.indexes.stored import StoredIndex, indexable
+from vecspark.indexes import box_repair
+from vecspark.indexes.filtering import Attempts, FilterPlan
+from vecspark.indexes.stored import SearchIndex
 from vecspark.operators.bucket_search import Search
+from vecspark.operators.nearest import as_queries
+from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.plans.buckets import Meetings, map_buckets
+from vecspark.plans.buckets import Meetings, map_buckets, only_visited
 from vecspark.plans.ranking import first_per_group, number_rows
 from vecspark.plans.shared import Pinned, checkpoint, concurrently, pin, shared_table, union_all
 from vecspark.plans.skew import join_to_measured
+from vecspark.sources.skipping import KeyedTable
+from vecspark.sources.snapshots import STAMP, stamped
 
 # The most points from which one task grows a subtree.
 TASK_POINTS = 131_072
 
 PAGE_LEVELS = 8
 
+# Up to this many hidden rows are never worth growing the tree again.
+_TIDY_FROM = 10_000
+
 # A search bounds its hits by those in this many nearby leaves, and in more if it wants more hits than they may hold.
 _FIRST_LEAVES = 4
 
+# A query that has too few matches there tries so many times the leaves, and after that all of them.
+_WIDENINGS = 8, 64
+
 _BOX = "node", "members", "low", "high", "split_position"
 _GROWN_SCHEMA = "node long, members long, low array<double>, high array<double>, split_position int"
 
 
-class BoxTree(StoredIndex):
-    """The ``nodes`` with their boxes, the same in ``pages``, and the usable ``records`` sorted by ``leaf``."""
+class BoxTree(SearchIndex):
+    """The nodes with their boxes in ``pages``, and the usable ``records`` sorted by ``leaf``."""
 
     @classmethod
     def build(cls, records: DataFrame, space: Space, path: str, leaf_size: int = 40) -> BoxTree:
         if leaf_size < 1:
             raise ValueError(f"A leaf needs room for at least one record, got {leaf_size}")
-        draft, usable = cls._start(records.sparkSession, path, space), indexable(records, space)
-        points = pin(usable.select("*", _point(space, "vector").alias("point"), F.lit(1).cast("long").alias("node")))
-        level, largest, boxes = points.frame, points.rows, []
-        # The nodes of a level differ by one member at most, so all of them are split here or none.
-        while largest > max(leaf_size + 1, TASK_POINTS):
-            boxes.append(pin(_boxes(level, space.dim)))
-            level, largest = shared_table(_halved(level, boxes[-1])), math.ceil(largest / 2)
-
-        def grow(table: pa.Table) -> pa.Table:
-            return _grow_subtree(table, space.dim, leaf_size)
-
-        schema = f"{_GROWN_SCHEMA}, {usable.schema.toNullable().toDDL()}"
-        grown = checkpoint(level.groupBy("node").applyInArrow(grow, schema))
-        nodes = union_all([grown.where("members IS NOT NULL").select(*_BOX), *(upper.frame for upper in boxes)])
-        page = F.expr(f"shiftright(node, (length(bin(node)) - 1) % {PAGE_LEVELS}) AS page")
-        placed = grown.where("members IS NULL").selectExpr("record_id", "vector", "node AS leaf")
-        pages = nodes.groupBy(page).agg(F.sort_array(F.collect_list(F.struct(*_BOX))).alias("boxes"))
-        tables = {"nodes": nodes, "pages": pages.orderBy("page"), "records": placed.orderBy("leaf", "record_id")}
-        concurrently(draft.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
-        draft.properties |= {"leaf_size": leaf_size, "records": points.rows}
-        return cls(draft.publish())
+        tree = cls(cls._start(records.sparkSession, path, space))
+        tree.snapshot.properties |= {"leaf_size": leaf_size, "records": 0, "stamp": 0}
+        tree._add(records)
+        return cls(tree.snapshot.publish())
 
     def nodes(self) -> DataFrame:
         """Each ``node`` with its ``members``, its box from ``low`` to ``high``, and its ``split_position`` from 1."""
-        return self.snapshot.read("nodes")
+        return self._pages().select(F.inline("boxes"))
 
-    def records(self) -> DataFrame:
-        return self.snapshot.read("records")
+    def is_empty(self) -> bool:
+        return not self.snapshot.properties["records"]
 
-    def search(self, queries: DataFrame, k: int, on_read: Callable[[int], object] = lambda pairs: None) -> DataFrame:
-        """Each query's true ``k`` best records. ``on_read`` is told how many records each of the two steps compares.
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        on_read: Callable[[int], object] = lambda pairs: None,
+        scope: Scope = Scope(),
+        plan: FilterPlan | None = None,
+    ) -> DataFrame:
+        """Each query's true ``k`` best records in its ``scope``. ``on_read`` is told how many records each step meets.
 
         The hits in a few nearby leaves give a radius. Then only the other leaves whose boxes lie within it are read.
         """
-        search = Search(self.space)
+        walk = partial(self._exact_results, Search(self.space, scope), k, on_read)
+        if scope == Scope():
+            return walk(queries)
+        return self._in_scope(queries, k, scope, Attempts(lambda asking, *_: walk(asking), 1, adapts=True), plan)
+
+    def nodes_within(self, queries: DataFrame) -> DataFrame:
+        """``query_id``, ``node`` and ``distance`` for the boxes at most a usable query's ``radius`` from its point."""
+        usable = queries.where(self.space.usable("query_vector"))
+        return self._descend(pin(usable)).select("query_id", "node", "distance")
+
+    def _exact_results(self, search: Search, k: int, on_read: Callable[[int], object], queries: DataFrame) -> DataFrame:
         prepared, records = search.prepare(queries, self.records(), k)
         asking = pin(prepared.withColumn("radius", F.lit(INFINITY)))
 
         def hits_in(leaves: DataFrame, bounded: Pinned) -> DataFrame:
-            leaves = pin(leaves.selectExpr("query_id", "node AS leaf", "members"), members=F.sum("members"))
-            on_read(leaves.metrics["members"] or 0)
-            visits = join_to_measured(leaves.frame, bounded, ["query_id"]).select(*prepared.columns, "leaf")
+            leaves = leaves.selectExpr("query_id", "node AS leaf", "members")
+            unseen = leaves.join(union_all(seen), ["query_id", "leaf"], "left_anti") if seen else leaves
+            unseen = pin(unseen, members=F.sum("members"))
+            on_read(unseen.metrics["members"] or 0)
+            seen.append(unseen.frame.drop("members"))
+            visits = join_to_measured(seen[-1], bounded, ["query_id"]).select(*prepared.columns, "leaf")
             return search.in_buckets(visits, records, "leaf")
 
-        width = _FIRST_LEAVES + math.ceil(2 * k / self.snapshot.properties["leaf_size"])
-        nearby = _nearest(self._descend(asking, width).where("is_leaf"), width)
-        first = checkpoint(first_per_group(hits_in(nearby, asking), ["query_id"], ["cost", "record_id"], k))
-        # A query with fewer hits has seen every record.
-        last = first.where(F.col("rank") == k).selectExpr("query_id", "cost AS bound")
-        bounded = pin(asking.frame.drop("bound").join(last, "query_id").withColumn("radius", self._reach("bound")))
-        further = self._descend(bounded).where("is_leaf").join(nearby, ["query_id", "node"], "left_anti")
-        return search.ranked(first.drop("rank").unionByName(hits_in(further, bounded)), k)
-
-    def nodes_within(self, queries: DataFrame) -> DataFrame:
-        """``query_id``, ``node`` and ``distance`` for the boxes at most a usable query's ``radius`` from its point."""
-        usable = queries.where(self.space.usable("query_vector"))
-        return self._descend(pin(usable)).select("query_id", "node", "distance")
+        def with_nearby(short: Pinned, width: int, *earlier: DataFrame) -> Pinned:
+            hits = hits_in(_nearest(self._descend(short, width).where("is_leaf"), width), short)
+            ranked = first_per_group(union_all([hits, *earlier]), ["query_id"], ["cost", "record_id"], k)
+            return pin(ranked, full=F.count_if(F.col("rank") == k))
+
+        def bounds() -> DataFrame:
+            return best.frame.where(F.col("rank") == k).selectExpr("query_id", "cost AS bound")
+
+        seen, width = [], _FIRST_LEAVES + math.ceil(2 * k / self._leaf_size)
+        best = with_nearby(asking, width)
+        for factor in _WIDENINGS:
+            if best.metrics["full"] < asking.rows and factor * width < self.snapshot.properties["records"]:
+                short = pin(asking.frame.join(bounds(), "query_id", "left_anti"))
+                best = with_nearby(short, factor * width, best.frame)
+        bounded = asking.frame.drop("bound").join(bounds(), "query_id", "left").fillna(INFINITY, ["bound"])
+        bounded = pin(bounded.withColumn("radius", self._reach("bound")))
+        further = hits_in(self._descend(bounded).where("is_leaf"), bounded)
+        return search.ranked(best.frame.drop("rank").unionByName(further), k)
 
     def _descend(self, queries: Pinned, width: int | None = None) -> DataFrame:
         """The nodes within each query's radius; with a ``width``, only the nearest ones at each level of a page."""
-        pages, columns = self.snapshot.read("pages"), ["query_id", "query_vector", "radius", "page"]
+        pages, columns = self._pages(), ["query_id", "query_vector", "radius", "page"]
         flags = "false AS is_leaf", "false AS goes_on"
         schema = queries.frame.selectExpr("query_id", "0L AS node", "0L AS members", "0D AS distance", *flags).schema
         entering, tiers = queries.frame.withColumn("page", F.lit(1).cast("long")), []
@@ -134,6 +157,124 @@ class BoxTree(StoredIndex):
 
         return reach(cost)
 
+    @property
+    def _leaf_size(self) -> int:
+        return self.snapshot.properties["leaf_size"]
+
+    @property
+    def _by_id(self) -> KeyedTable:
+        return KeyedTable(self.snapshot, "records", ("record_id",))
+
+    def _pages(self) -> DataFrame:
+        return self.snapshot.unmarked("pages").drop(STAMP)
+
+    def _sharing_pages(self, nodes: DataFrame) -> DataFrame:
+        """All stored nodes on the pages of these."""
+        return only_visited(self._pages(), nodes.select(_page()), ["page"]).select(F.inline("boxes"))
+
+    def _add(self, records: DataFrame) -> None:
+        usable = records.where(self.space.usable("vector"))
+        if self.is_empty():
+            self._plant(usable)
+            return
+        usable = checkpoint(usable)
+        paths = self._descend(pin(as_queries(usable, "record_id", "vector", F.lit(INFINITY).alias("radius"))), width=1)
+        leaves = _nearest(paths.where("is_leaf"), 1).selectExpr("query_id AS record_id", "node AS leaf")
+        new = checkpoint(usable.join(leaves, "record_id"))
+        self._repair(new, gone=new.limit(0))
+
+    def _delete(self, ids: DataFrame) -> None:
+        gone = checkpoint(self._by_id.fetch(checkpoint(ids)).select("record_id", "leaf"))
+        self._repair(self.records().limit(0), gone)
+
+    def _tidy(self) -> None:
+        """Grow the whole tree again once it stores more hidden records, or hidden boxes, than it has records."""
+        marks = {name: self.snapshot.notes(name).get("marks", 0) for name in ("records", "pages")}
+        if max(marks["records"], marks["pages"] << PAGE_LEVELS) > max(_TIDY_FROM, self.snapshot.properties["records"]):
+            self._rewrite()
+        self._by_id.summarize(lazily=True)
+
+    def _rewrite(self) -> None:
+        self._plant(self.records().drop("leaf"))
+
+    def _plant(self, usable: DataFrame) -> None:
+        points = pin(_as_points(usable.withColumn("leaf", F.lit(1).cast("long")), self.space))
+        self.snapshot.tables, self.snapshot.properties["records"] = {}, points.rows
+        self._append(*_grow(points, points.rows, self.space.dim, self._leaf_size))
+
+    def _repair(self, new: DataFrame, gone: DataFrame) -> None:
+        """Put records into their ``leaf`` and take others out, then mend the boxes and the balance above them."""
+        draft, ids = self.snapshot, pin(gone.select("record_id"))
+        touched = pin(new.select("leaf").union(gone.select("leaf")).distinct())
+        if not touched.rows:
+            return
+        staying = self.records().join(ids.for_join(), "record_id", "left_anti")
+
+        def points_in(leaves: DataFrame) -> DataFrame:
+            return _as_points(only_visited(staying.unionByName(new), leaves, ["leaf"]), self.space)
+
+        paths = pin(box_repair.beside_paths(touched.frame.toDF("node")))
+        around = self._sharing_pages(paths.frame).join(paths.for_join(), "node")
+        measured = box_repair.remeasured(around, points_in(touched.frame), self.space.dim)
+        measured = pin(measured, records=F.max("members"))
+        changed = measured.frame.where("touched").select(*_BOX)
+        stale, nodes, hidden = changed.select("node"), changed.where("members > 0"), ids.frame
+
+        tops = box_repair.unbalanced(measured.frame, self._leaf_size)
+        if tops.rows:
+            felled = pin(box_repair.under(self._pages().select(F.explode("boxes.node").alias("node")), tops))
+            loose = join_to_measured(points_in(felled.frame.selectExpr("node AS leaf")), felled, ["node"])
+            loose = pin(loose.withColumn("node", F.col("top")).drop("top"))
+            grown, moved = _grow(loose, tops.metrics["largest"], self.space.dim, self._leaf_size)
+            stale, hidden = stale.union(felled.frame.select("node")), hidden.union(moved.select("record_id"))
+            nodes = nodes.join(felled.for_join(), "node", "left_anti").unionByName(grown)
+            new = new.join(moved.select("record_id"), "record_id", "left_anti").unionByName(moved)
+
+        stale = pin(stale.distinct())
+        kept = self._sharing_pages(stale.frame).join(stale.for_join(), "node", "left_anti")
+        # The deletes and the inserts of one version may move the same record, so each has a stamp of its own.
+        draft.properties |= {"stamp": draft.properties["stamp"] + 1, "records": measured.metrics["records"]}
+        marks = {"records": hidden, "pages": stale.frame.select(_page()).distinct()}
+        concurrently(draft.spark, [partial(draft.mark, *marked, draft.properties["stamp"]) for marked in marks.items()])
+        self._append(kept.unionByName(nodes), new)
+
+    def _append(self, nodes: DataFrame, placed: DataFrame) -> None:
+        draft, stamp = self.snapshot, self.snapshot.properties["stamp"]
+        pages = nodes.groupBy(_page()).agg(F.sort_array(F.collect_list(F.struct(*_BOX))).alias("boxes"))
+        tables = {"pages": pages.orderBy("page"), "records": placed.orderBy("leaf", "record_id")}
+        concurrently(draft.spark, [partial(draft.append, name, stamped(rows, stamp)) for name, rows in tables.items()])
+
+
+def _page() -> Column:
+    return F.expr(f"shiftright(node, (length(bin(node)) - 1) % {PAGE_LEVELS}) AS page")
+
+
+def _as_points(placed: DataFrame, space: Space) -> DataFrame:
+    """Records with their ``point``, and their leaf as ``node``. A prefix keeps their other columns from clashing."""
+    others = [F.col(name).alias(f"_{name}") for name in placed.columns if name not in ("record_id", "leaf")]
+    return placed.select("record_id", *others, _point(space, "vector").alias("point"), F.col("leaf").alias("node"))
+
+
+def _grow(points: Pinned, largest: int, dim: int, leaf_size: int) -> tuple[DataFrame, DataFrame]:
+    """Grow each ``node``, of up to ``largest`` points, to its leaves: all nodes, and the records with their leaf."""
+    level, rows, most, upper, small = points.frame, points.rows, max(leaf_size, TASK_POINTS), [], []
+    while largest > most:
+        large = pin(_boxes(level, dim).where(F.col("members") > most), members=F.sum("members"))
+        if large.metrics["members"] < rows:
+            small.append(level.join(large.for_join(), "node", "left_anti"))
+        level, rows, largest = shared_table(_halved(level, large)), large.metrics["members"], math.ceil(largest / 2)
+        upper.append(large.frame)
+
+    def grow(table: pa.Table) -> pa.Table:
+        return _grow_subtree(table, dim, leaf_size)
+
+    carried = level.drop("point", "node").schema.toNullable()
+    subtrees = union_all([level, *small]).groupBy("node")
+    grown = checkpoint(subtrees.applyInArrow(grow, f"{_GROWN_SCHEMA}, {carried.toDDL()}"))
+    columns = [F.col(name).alias(name.removeprefix("_")) for name in carried.names]
+    placed = grown.where("members IS NULL").select(*columns, F.col("node").alias("leaf"))
+    return union_all([grown.where("members IS NOT NULL").select(*_BOX), *upper]), placed
+
 
 def _nearest(nodes: DataFrame, count: int) -> DataFrame:
     return first_per_group(nodes, ["query_id"], ["distance", "node"], count)
@@ -181,7 +322,7 @@ def _grow_subtree(table: pa.Table, dim: int, leaf_size: int) -> pa.Table:
             pending += zip((2 * node, 2 * node + 1), np.split(ordered, [len(ordered) // 2]))
     *columns, positions = zip(*boxes)
     nodes = pa.table([*map(list, columns), pa.array(positions, pa.int32())], _BOX)
-    records = pa.table({"node": leaves, "record_id": table["record_id"], "vector": table["vector"]})
+    records = table.drop_columns(["point", "node"]).append_column("node", pa.array(leaves))
     return pa.concat_tables([nodes, records], promote_options="default")
 
 

@@ -1,13 +1,16 @@
-"""The job that builds and searches a tree of bounding boxes."""
+"""Jobs that build, update and search a tree of bounding boxes."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.indexes.box_tree import BoxTree
-from vecspark.jobs.tables import PERSON_EMBEDDING, Tables, write_report
-from vecspark.plans.shared import new_folder
+from vecspark.jobs.tables import PERSON, PERSON_EMBEDDING, PROBE_FILTERS, Tables, write_report
+from vecspark.operators.writes import deleted_ids
+from vecspark.plans.shared import concurrently, new_folder, union_all
 
 _DISTANCE_SLACK = 1e-9
 
@@ -29,3 +32,23 @@ def build_box_tree(spark: SparkSession, sf_dir: str, leaf_size: int = 40, folder
     needed = tree.nodes_within(probes.join(radii, "query_id")).groupBy("node").agg(F.count("*").alias("needed_by"))
     leaves = tree.records().groupBy("leaf").agg(F.sort_array(F.collect_list("record_id"))).toDF("node", "person_ids")
     return tree.nodes().join(leaves, "node", "left").join(needed, "node", "left").fillna(0, ["needed_by"])
+
+
+def update_box_tree(spark: SparkSession, sf_dir: str, leaf_size: int = 40) -> DataFrame:
+    """Apply the deletes and the inserts to a stored tree, then find each probe's true ten nearest persons in it."""
+    tables, searched, path = Tables(spark, sf_dir), PERSON_EMBEDDING, new_folder(spark, "tree")
+    build = partial(BoxTree.build, tables.records(searched), searched.space, path, leaf_size)
+    tree, added = concurrently(spark, [build, partial(tables.inserted, searched)])
+    tree.update(added, deleted_ids(tables.read("delete_requests"), PERSON.name))
+    hits = BoxTree.open(spark, path).search(tables.probes(searched), 10)
+    return hits.toDF("probe_id", "rank", "person_id", "distance")
+
+
+def filtered_box_search(spark: SparkSession, sf_dir: str, leaf_size: int = 40) -> DataFrame:
+    """Each probe's true ten nearest persons under its wide age filter and its narrow city filter, from one tree."""
+    tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING
+    tree = BoxTree.build(tables.records(searched, "age", "city"), searched.space, new_folder(spark, "tree"), leaf_size)
+    probes = tables.probes(searched, "min_age", "city")
+    results = concurrently(spark, [partial(tree.search, probes, 10, scope=scope) for scope in PROBE_FILTERS.values()])
+    hits = union_all(result.withColumn("filter_on", F.lit(name)) for name, result in zip(PROBE_FILTERS, results))
+    return hits.toDF("probe_id", "rank", "person_id", "distance", "filter_on")
