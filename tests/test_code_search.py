@@ -5,15 +5,18 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.samples import clustered, hit_lists, queries_of, records_of, rows
+from tests.brute_force import Points, recall
+from tests.samples import clustered, hit_lists, hit_tuples, queries_of, records_of, rows
 from vecspark.functions.matrices import to_byte_matrix
 from vecspark.indexes import hamming, rotation
 from vecspark.indexes.codecs import Codec, ProductCodec, SignCodec
-from vecspark.indexes.codes import CodeIndex
+from vecspark.indexes.codes import CodeIndex, CompressedIndex
 from vecspark.indexes.hamming import HammingIndex
 from vecspark.operators.bucket_search import Search
-from vecspark.operators.nearest import exact_hits
+from vecspark.operators.nearest import exact_hits, rescore
+from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
+from vecspark.sources.snapshots import WriteId
 
 SPACE, VECTORS, QUERY_VECTORS = Space(16), clustered(3000, 16), clustered(20, 16, seed=1)
 VECTORS[100:160] = QUERY_VECTORS[0]
@@ -98,3 +101,43 @@ def test_substring_tables_give_the_shortlists_of_a_scan(spark, tmp_path, either_
     scanned = CodeIndex.build(records, space, str(tmp_path / "codes"), SignCodec(70)).shortlist(queries, 20)
     assert rows(index.search(queries, 20)) == rows(scanned)
     assert rows(index.search(queries.where("query_id < 3"), 200)) == nearest_signs(vectors[:3], vectors, 200)
+
+
+def test_all_codes_within_a_radius_are_found_in_a_part_of_the_codes(spark, tmp_path):
+    vectors = sign_vectors()
+    asked = vectors[[0, 1, 2, 4, -1]]
+    index = HammingIndex.build(records_of(spark, vectors), Space(70, "cosine"), str(tmp_path))
+    distances = ((asked[:, None] > 0) != (vectors > 0)).sum(axis=2)
+    for bits, share in [(0, 0.1), (9, 0.7), (70, 1)]:
+        expected, compared = [(*pair, apart) for pair, apart in np.ndenumerate(distances) if apart <= bits], []
+        assert rows(index.within(queries_of(spark, [*asked, None]), bits, compared.append)) == expected
+        assert sum(compared) <= share * len(asked) * index.distinct_codes
+
+
+def test_updated_substring_tables_equal_new_ones_and_list_only_changed_codes(spark, tmp_path):
+    space, vectors = Space(70, "cosine"), sign_vectors()[-150:]
+    records, queries = records_of(spark, vectors), queries_of(spark, vectors[[0, 1, 2, -1]])
+    index = HammingIndex.build(records.where("record_id < 149"), space, str(tmp_path / "updated"))
+    for _ in range(2):
+        # The deleted records are the first copies of a frequent code, which gets another lowest id.
+        index = index.update(records.where("record_id = 149"), spark.range(0, 30, 3), WriteId("feed"))
+    fresh = HammingIndex.build(records.where("record_id >= 30 OR record_id % 3 > 0"), space, str(tmp_path / "fresh"))
+    assert rows(index.search(queries, 5)) == rows(fresh.search(queries, 5))
+    assert index.distinct_codes == fresh.distinct_codes
+    assert set(rows(index.snapshot.read("tables", index.snapshot.parts("tables")[1:]), "record_id")) == {(30,), (149,)}
+
+    emptied = index.update(deleted_ids=spark.range(150))
+    assert emptied.distinct_codes == 0 and emptied.snapshot.marks("records") is None
+    assert rows(emptied.update(records).search(queries, 5)) == nearest_signs(vectors[[0, 1, 2, -1]], vectors, 5)
+
+
+def test_copies_do_not_crowd_hits_out_of_a_shortlist(spark, tmp_path):
+    vectors = np.repeat(clustered(1500, 16), 30, axis=0)
+    kinds = [None if key % 2 else "even" for key in range(len(vectors))]
+    records, queries = records_of(spark, vectors, kind=kinds), queries_of(spark, QUERY_VECTORS, kind=kinds[:20])
+    index = CompressedIndex.build(records, SPACE, str(tmp_path), code_bytes=1, cells=2)
+    points = [Points(enumerate(side.tolist()), 16) for side in (QUERY_VECTORS, vectors)]
+    assert recall(hit_tuples(rescore(index.shortlist(queries, 30), queries, records, SPACE, 3)), *points, 3) < 0.7
+    assert recall(hit_tuples(index.search(queries, 3, shortlist_per_hit=10)), *points, 3) == 1
+    filtered = hit_tuples(index.search(queries, 3, Scope(same=("kind",)), shortlist_per_hit=10))
+    assert recall(filtered, *points, 3, allowed=lambda key: np.arange(len(vectors)) % 2 == key % 2) == 1

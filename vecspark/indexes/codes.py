@@ -9,7 +9,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import ArrowColumn, nearest_rows, to_lists
@@ -20,13 +20,16 @@ from vecspark.indexes.filtering import Attempts, FilterPlan
 from vecspark.indexes.stored import SearchIndex, StoredIndex, indexable
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import Cells
+from vecspark.operators.lookups import look_up
 from vecspark.operators.nearest import exact_hits, rescore
 from vecspark.operators.regions import Regions
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.operators.subcells import SUBCELL
 from vecspark.plans.buckets import is_among
-from vecspark.plans.shared import checkpoint, concurrently, pin
+from vecspark.plans.ranking import first_per_group
+from vecspark.plans.shared import Pinned, checkpoint, concurrently, pin
+from vecspark.plans.skew import join_to_measured
 from vecspark.sources.snapshots import STAMP, Draft
 
 _FULL = "_full_vector"
@@ -70,7 +73,10 @@ class _Codes(StoredIndex):
 
     def shortlist(self, queries: DataFrame, size: int, probe_cells: int = 8, scope: Scope = Scope()) -> DataFrame:
         """Each query's ``size`` best records in its ``scope`` as far as the codes can tell, with any ``cell``."""
-        queries, codes = Search(self.space, scope).prepare(queries, self.snapshot.unmarked("records"), size)
+        return self._best_among(self.snapshot.unmarked("records"), queries, size, probe_cells, scope)
+
+    def _best_among(self, codes: DataFrame, queries: DataFrame, size: int, probe_cells: int, scope: Scope) -> DataFrame:
+        queries, codes = Search(self.space, scope).prepare(queries, codes, size)
         if "cells" not in self.snapshot.tables:
             search = self.codec.search(Search(self.space, scope))
             return search.ranked(exact_hits(search, self._comparable(queries, self.space), codes, size), size)
@@ -174,16 +180,41 @@ class CompressedIndex(_Codes, SearchIndex):
         """Each query's ``k`` best records in its ``scope``, by the full vectors of those that the codes shortlist.
 
         Filters are tested within the cells, and full vectors are read only from the cells of shortlisted records.
+        A query whose shortlist is mostly equal codes gets one of distinct codes, so that copies crowd out no hit.
         """
 
         def attempt(asking: DataFrame, count: int, effort: int) -> DataFrame:
-            shortlist = self.shortlist(asking, max(count, shortlist_per_hit * k), effort * probe_cells, scope)
-            shortlist = pin(shortlist, cells=F.collect_set("cell"))
-            nearby = self._stored().where(is_among("cell", pa.array(shortlist.metrics["cells"], pa.int64())))
+            reach = max(count, shortlist_per_hit * k), effort * probe_cells, scope
+            listed = self.shortlist(asking, *reach).select("query_id", "record_id", "cell", _is_crowded(reach[0]))
+            shortlist = pin(listed, cells=F.collect_set("cell"), crowded=F.count_if("crowded"))
+            if shortlist.metrics["crowded"]:
+                crowded = asking.join(shortlist.frame.where("crowded"), "query_id", "left_semi")
+                varied = self._holders_of_best_codes(crowded, count, *reach)
+                others = shortlist.frame.where("NOT crowded").drop("crowded")
+                shortlist = pin(others.unionByName(varied), cells=F.collect_set("cell"))
+            nearby = self._stored().where(_in_cells_of(shortlist))
             return rescore(shortlist.frame, asking, nearby.select("record_id", "vector"), self.space, count)
 
         return self._in_scope(queries, k, scope, Attempts(attempt, self._cell_count / probe_cells), plan)
 
+    def _holders_of_best_codes(
+        self, queries: DataFrame, copies: int, size: int, probe_cells: int, scope: Scope
+    ) -> DataFrame:
+        """The records that have one of a query's ``size`` best codes; of equal vectors only the first ``copies``.
+
+        Records that differ in a filtered field count as having different codes.
+        """
+        alike, stored = ["cell", "vector", *scope.record_columns], self.snapshot.unmarked("records")
+        distinct = first_per_group(stored.drop(_FULL), alike, ["record_id"], 1).drop("rank")
+        best = pin(self._best_among(distinct, queries, size, probe_cells, scope), cells=F.collect_set("cell"))
+        nearby = stored.where(_in_cells_of(best)).withColumn("_alike", F.struct(*alike))
+        wanted = look_up(best, nearby.select("record_id", "_alike"), ["record_id"])
+        wanted = pin(wanted.select("query_id", "_alike"))
+        holders = join_to_measured(nearby, pin(wanted.frame.select("_alike").distinct()), ["_alike"])
+        holders = Search(self.space).without_spare_copies(holders.withColumn("vector", F.col(_FULL)), copies, "_alike")
+        holders = checkpoint(holders.select("record_id", "cell", "_alike"))
+        return join_to_measured(holders, wanted, ["_alike"]).drop("_alike")
+
     @property
     def _cell_count(self) -> int:
         return self.snapshot.properties["cells"]
@@ -214,6 +245,17 @@ class CompressedIndex(_Codes, SearchIndex):
         append_by_cell(self.snapshot, cells, pin(encoded), codec.search_space(Space(self.space.dim)))
 
 
+def _is_crowded(size: int) -> Column:
+    """True throughout a full shortlist that has fewer than half as many different scores, as equal codes score alike."""
+    whole = Window.partitionBy("query_id")
+    repeats = 2 * F.size(F.collect_set("score").over(whole)) < size
+    return (repeats & (F.count("*").over(whole) == size)).alias("crowded")
+
+
+def _in_cells_of(shortlist: Pinned) -> Column:
+    return is_among("cell", pa.array(shortlist.metrics["cells"], pa.int64()))
+
+
 def _append_codes(
     draft: Draft, records: DataFrame, space: Space, codec: Codec, cells: Cells | None, keep_errors: bool = False
 ) -> None:

@@ -11,6 +11,7 @@ stored and joined, and tasks look up the low bits. Equal codes are listed and se
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vecspark.functions.matrices import ArrowColumn, equal_runs, places_in_runs, row_blocks, to_byte_matrix
 from vecspark.indexes.codecs import SignCodec
@@ -28,8 +30,9 @@ from vecspark.indexes.stored import StoredIndex, indexable
 from vecspark.operators.space import Space
 from vecspark.plans.buckets import Meetings, map_buckets
 from vecspark.plans.ranking import first_per_group
-from vecspark.plans.shared import checkpoint, no_rows, pin
+from vecspark.plans.shared import Pinned, checkpoint, no_rows, pin, union_all
 from vecspark.plans.skew import join_to_measured
+from vecspark.sources.snapshots import STAMP, Draft, WriteId, stamped
 
 LOW_BITS = 12
 _MAX_HIGH_BITS = 22
@@ -37,6 +40,9 @@ _MAX_HIGH_BITS = 22
 # In place of a number of bits to flip: compare all codes of the bucket.
 _ALL = -1
 
+# The substrings are chosen anew once the number of codes has grown or shrunk by this factor.
+_MAX_DRIFT = 4
+
 
 class HammingIndex(StoredIndex):
     """The ``records`` with their ``code``, and the substring ``tables`` of the distinct codes. It holds no vectors."""
@@ -44,15 +50,47 @@ class HammingIndex(StoredIndex):
     @classmethod
     def build(cls, records: DataFrame, space: Space, path: str) -> HammingIndex:
         draft = cls._start(records.sparkSession, path, space)
-        draft.replace("records", indexable(records, space).select("record_id", _code(space, "vector")))
-        distinct = pin(draft.read("records").groupBy("code").agg(F.min("record_id").alias("record_id")))
-        tables = math.ceil(space.dim / min(max(1, distinct.rows.bit_length()), LOW_BITS + _MAX_HIGH_BITS))
-        draft.properties |= {"codes": distinct.rows, "layout": [space.dim, tables, LOW_BITS]}
-        schema = distinct.frame.selectExpr("*", "0L AS bucket", "0L AS low").schema
-        entries = distinct.frame.mapInArrow(_Layout(*draft.properties["layout"]).entries, schema)
-        draft.replace("tables", entries.orderBy("bucket", "code"))
+        draft.replace("records", stamped(_coded(records, space), draft.version))
+        _write_tables(draft, space.dim)
         return cls(draft.publish())
 
+    def update(
+        self, added: DataFrame | None = None, deleted_ids: DataFrame | None = None, write_id: WriteId | None = None
+    ) -> HammingIndex:
+        """Publish a version without the deleted records and with the added ones, whose ids must be new or deleted.
+
+        The tables change only for codes that come, go or get another lowest id. They are written anew once most records
+        are marked, or the number of codes calls for substrings of another length.
+        """
+        if self.snapshot.has_applied(write_id):
+            return self
+        draft, before = self.snapshot.draft(), self.records()
+        changes = [before.limit(0)]
+        if deleted_ids is not None:
+            ids = pin(deleted_ids.toDF("record_id").distinct())
+            changes.append(checkpoint(before.join(ids.for_join(), "record_id", "left_semi")))
+            draft.mark("records", changes[-1].select("record_id"), draft.version)
+        if added is not None:
+            changes.append(checkpoint(_coded(added, self.space)))
+            draft.append("records", stamped(changes[-1], draft.version))
+
+        touched, after = pin(union_all(changes).select("code").distinct()), draft.unmarked("records")
+        old, new = (pin(_lowest_ids(side.join(touched.for_join(), "code", "left_semi"))) for side in (before, after))
+        draft.properties["codes"] += new.rows - old.rows
+        drift = (draft.properties["codes"] + 1) / (draft.properties["laid_out_for"] + 1)
+        marks = draft.notes("records").get("marks", 0)
+        if not 1 / _MAX_DRIFT <= drift <= _MAX_DRIFT or (marks > draft.properties["codes"] and marks > after.count()):
+            draft.replace("records", after)
+            _write_tables(draft, self.space.dim)
+        else:
+            draft.mark("tables", old.frame.subtract(new.frame).select("code"), draft.version)
+            draft.append("tables", _entries(draft, checkpoint(new.frame.subtract(old.frame))), sorted_by="bucket")
+        return HammingIndex(draft.publish(write_id))
+
+    def records(self) -> DataFrame:
+        """Each ``record_id`` with its ``code``."""
+        return self.snapshot.unmarked("records").drop(STAMP)
+
     @property
     def distinct_codes(self) -> int:
         return self.snapshot.properties["codes"]
@@ -62,42 +100,62 @@ class HammingIndex(StoredIndex):
 
         ``on_pass`` is told how many pairs of distinct codes each radius compares.
         """
-        usable = queries.where(self.space.usable("query_vector"))
-        return self._search(checkpoint(usable.select("query_id", _code(self.space, "query_vector"))), k, on_pass)
+        return self._search(self._coded_queries(queries), k, on_pass)
+
+    def within(self, queries: DataFrame, bits: int, on_pass: Callable[[int], object] = lambda pairs: None) -> DataFrame:
+        """``query_id``, ``record_id`` and ``score`` for all codes that differ from a usable query's in up to ``bits``."""
+        if bits < 0:
+            raise ValueError(f"A number of differing bits cannot be negative, got {bits}")
+        coded, radii = self._coded_queries(queries), range(min(bits, self.space.dim) // self._layout.tables + 1)
+        pending = pin(coded.selectExpr("code AS asked", f"{bits}L AS bound").distinct())
+        if sum(map(self._layout.lookups, radii)) > self.distinct_codes:
+            radii = [_ALL]
+        found = union_all(self._codes_at(radius, pending, sys.maxsize, on_pass) for radius in radii)
+        near = pin(found.select("asked", "code", "score").distinct())
+        asking = pin(join_to_measured(coded.toDF("query_id", "asked"), near, ["asked"]).drop("asked"))
+        return join_to_measured(self.records(), asking, ["code"]).select("query_id", "record_id", "score")
 
     def neighbours(self, k: int, on_pass: Callable[[int], object] = lambda pairs: None) -> DataFrame:
         """``search`` with each record as a query, leaving out the record itself."""
-        hits = self._search(self.snapshot.read("records").toDF("query_id", "code"), k + 1, on_pass)
+        hits = self._search(self.records().toDF("query_id", "code"), k + 1, on_pass)
         others = hits.where("query_id != record_id").drop("rank")
         return first_per_group(others, ["query_id"], ["score", "record_id"], k).select(hits.columns)
 
+    @property
+    def _layout(self) -> _Layout:
+        return _Layout(*self.snapshot.properties["layout"])
+
+    @property
+    def _hit_schema(self) -> T.StructType:
+        hits = self.records().selectExpr("code AS asked", "code", "record_id", "0L score", "0L compared")
+        return hits.schema.toNullable()
+
+    def _coded_queries(self, queries: DataFrame) -> DataFrame:
+        usable = queries.where(self.space.usable("query_vector"))
+        return checkpoint(usable.select("query_id", _code(self.space, "query_vector")))
+
     def _search(self, coded: DataFrame, k: int, on_pass: Callable[[int], object]) -> DataFrame:
         """The best ``k`` records have one of the best ``k`` codes, and are among the ``k`` lowest ids that have it."""
         if k < 1:
             raise ValueError(f"At least one hit must be asked for, got {k}")
         found = self._nearest_codes(coded.selectExpr("code AS asked").distinct(), k, on_pass).drop("record_id", "rank")
         wanted = pin(found.select("code").distinct())
-        holders = self.snapshot.read("records").join(wanted.for_join(), "code", "left_semi")
+        holders = self.records().join(wanted.for_join(), "code", "left_semi")
         lowest = pin(first_per_group(holders, ["code"], ["record_id"], k).drop("rank"))
         hits = join_to_measured(found, lowest, ["code"]).drop("code").withColumnRenamed("asked", "code")
         lists = pin(first_per_group(hits, ["code"], ["score", "record_id"], k))
         return join_to_measured(coded, lists, ["code"]).select("query_id", "rank", "record_id", "score")
 
     def _nearest_codes(self, asked: DataFrame, k: int, on_pass: Callable[[int], object]) -> DataFrame:
-        layout, tables = _Layout(*self.snapshot.properties["layout"]), self.snapshot.read("tables")
-        schema = tables.selectExpr("code AS asked", "code", "record_id", "0L score", "0L compared").schema.toNullable()
+        layout = self._layout
         pending = pin(asked.withColumn("bound", F.lit(layout.bits).cast("long")))
-        found = no_rows(asked.sparkSession, schema).drop("compared")
+        found = no_rows(asked.sparkSession, self._hit_schema).drop("compared")
         for radius in count():
             if not pending.rows:
                 return found
             # Far from all others, a query would look up more substrings than there are codes.
             scans = layout.lookups(radius) > self.distinct_codes or self.distinct_codes <= k
-            visits = pin(pending.frame.mapInArrow(partial(layout.visits, _ALL if scans else radius), _VISIT_SCHEMA))
-            hits = map_buckets(visits, tables, ["bucket"], partial(layout.best_hits, k), schema, right_is_stored=True)
-            hits = pin(hits, compared=F.sum("compared"))
-            on_pass(hits.metrics["compared"] or 0)
-            both = hits.frame.dropna(subset="asked").drop("compared").unionByName(found.drop("rank"))
+            both = self._codes_at(_ALL if scans else radius, pending, k, on_pass).unionByName(found.drop("rank"))
             found = checkpoint(first_per_group(both.distinct(), ["asked"], ["score", "record_id"], k))
             if scans:
                 return found
@@ -105,6 +163,37 @@ class HammingIndex(StoredIndex):
             bounded = pending.frame.join(last, "asked", "left").selectExpr("asked", "coalesce(score, bound) AS bound")
             pending = pin(bounded.where(F.col("bound") >= (radius + 1) * layout.tables))
 
+    def _codes_at(self, radius: int, pending: Pinned, k: int, on_pass: Callable[[int], object]) -> DataFrame:
+        """Codes within a query's ``bound`` that have a substring at this radius; the best ``k`` are among them."""
+        visits = pin(pending.frame.mapInArrow(partial(self._layout.visits, radius), _VISIT_SCHEMA))
+        tables, best = self.snapshot.unmarked("tables").drop(STAMP), partial(self._layout.best_hits, k)
+        hits = map_buckets(visits, tables, ["bucket"], best, self._hit_schema, right_is_stored=True)
+        hits = pin(hits, compared=F.sum("compared"))
+        on_pass(hits.metrics["compared"] or 0)
+        return hits.frame.dropna(subset="asked").drop("compared")
+
+
+def _coded(records: DataFrame, space: Space) -> DataFrame:
+    return indexable(records, space).select("record_id", _code(space, "vector"))
+
+
+def _lowest_ids(coded: DataFrame) -> DataFrame:
+    return coded.groupBy("code").agg(F.min("record_id").alias("record_id"))
+
+
+def _write_tables(draft: Draft, bits: int) -> None:
+    """Choose the substrings for the draft's records, and list all their codes."""
+    distinct = pin(_lowest_ids(draft.unmarked("records")))
+    tables = math.ceil(bits / min(max(1, distinct.rows.bit_length()), LOW_BITS + _MAX_HIGH_BITS))
+    draft.properties |= {"codes": distinct.rows, "laid_out_for": distinct.rows, "layout": [bits, tables, LOW_BITS]}
+    draft.replace("tables", _entries(draft, distinct.frame))
+
+
+def _entries(draft: Draft, distinct: DataFrame) -> DataFrame:
+    schema = distinct.selectExpr("*", "0L AS bucket", "0L AS low").schema
+    entries = distinct.mapInArrow(_Layout(*draft.properties["layout"]).entries, schema)
+    return stamped(entries.orderBy("bucket", "code"), draft.version)
+
 
 _VISIT_SCHEMA = "asked binary, bound long, bucket long, low long, flips long"
 

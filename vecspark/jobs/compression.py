@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecspark.functions import vectors
-from vecspark.indexes.cells import learn_cells
 from vecspark.indexes.codecs import ByteCodec, Codec, PrincipalAxes, ProductCodec, SignCodec, code_numbers
-from vecspark.indexes.codes import CodeIndex, Residuals
+from vecspark.indexes.codes import CodeIndex, CompressedIndex
 from vecspark.indexes.hamming import HammingIndex
 from vecspark.indexes.rotation import train_rotated
 from vecspark.indexes.stored import indexable
 from vecspark.jobs.tables import (
     PASSAGE_EMBEDDING,
+    PERSON,
     PERSON_EMBEDDING,
     PERSON_OTHER_EMBEDDING,
     SearchedField,
     Tables,
     write_report,
 )
-from vecspark.plans.shared import new_folder
+from vecspark.operators.writes import deleted_ids
+from vecspark.plans.shared import concurrently, new_folder
 
 _CODE_BYTES = 16
 _REDUCED_DIMENSIONS = 16
@@ -73,12 +77,10 @@ def reduce_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compressed_cell_search(spark: SparkSession, sf_dir: str, shortlist: int = 100, probe_cells: int = 6) -> DataFrame:
     """Each probe's ten most similar persons, shortlisted by learned cells and sixteen-byte codes."""
-    tables, searched = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING
-    records, space = tables.records(searched), searched.space
-    cells = learn_cells(records, space)
-    codec = ProductCodec.train(records, Residuals.within(cells, space), _CODE_BYTES, tolerance=0.1)
-    index = _stored_codes(tables, searched, codec, cells=cells)
-    hits = index.search(tables.probes(searched), 10, records, shortlist, probe_cells)
+    tables, searched, path = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING, new_folder(spark, "codes")
+    CompressedIndex.build(tables.records(searched), searched.space, path, _CODE_BYTES)
+    effort = {"shortlist_per_hit": math.ceil(shortlist / 10), "probe_cells": probe_cells}
+    hits = CompressedIndex.open(spark, path).search(tables.probes(searched), 10, **effort)
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "rank", "score AS similarity")
 
 
@@ -122,6 +124,24 @@ def sign_code_neighbours(spark: SparkSession, sf_dir: str, k: int = 10, folder:
     return hits.toDF("passage_id", "rank", "neighbour_id", "differing_bits")
 
 
+def sign_codes_within_radius(spark: SparkSession, sf_dir: str, bits: int = 20) -> DataFrame:
+    """For each probe, all passages whose signs differ from its own in at most ``bits`` places."""
+    tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
+    index = HammingIndex.build(tables.records(searched), searched.space, new_folder(spark, "codes"))
+    hits = index.within(tables.probes(searched), bits)
+    return hits.selectExpr("query_id AS probe_id", "record_id AS passage_id", "int(score) AS differing_bits")
+
+
+def update_sign_code_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the deletes and the inserts to stored substring tables, then find each probe's ten nearest sign codes."""
+    tables, searched, path = Tables(spark, sf_dir), PERSON_OTHER_EMBEDDING, new_folder(spark, "codes")
+    build = partial(HammingIndex.build, tables.records(searched), searched.space, path)
+    index, added = concurrently(spark, [build, partial(tables.inserted, searched)])
+    index.update(added, deleted_ids(tables.read("delete_requests"), PERSON.name))
+    hits = HammingIndex.open(spark, path).search(tables.probes(searched), 10)
+    return hits.selectExpr("query_id AS probe_id", "rank", "record_id AS person_id", "int(score) AS differing_bits")
+
+
 def byte_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 100) -> DataFrame:
     """Each probe's ten nearest persons, shortlisted by codes of one byte per element."""
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING

@@ -1,6 +1,6 @@
 """What the jobs in ``compression`` return, as DuckDB SQL."""
 
-from vecspark.jobs.shared_sql import PASSAGE_PROBES, PASSAGES, PERSONS, top, usable
+from vecspark.jobs.shared_sql import OTHER_PROBES, PASSAGE_PROBES, PASSAGES, PERSONS, UPDATED_OTHER_PERSONS, top, usable
 
 QUANTIZE_TO_BYTES = f"""
 WITH elements AS (SELECT person_id, unnest(v) AS x, generate_subscripts(v, 1) AS place FROM {usable(PERSONS)}),
@@ -34,3 +34,13 @@ SIGN_CODE_NEIGHBOURS = f"""
 SELECT query_id AS passage_id, rank::INT AS rank, record_id AS neighbour_id, (score * score)::INT AS differing_bits
 FROM {top(_signs(PASSAGES), _signs(PASSAGES), 10, on="q.id <> r.id")}
 """
+
+SIGN_CODES_WITHIN_RADIUS = f"""
+SELECT query_id AS probe_id, record_id AS passage_id, (score * score)::INT AS differing_bits
+FROM {top(_signs(PASSAGE_PROBES), _signs(PASSAGES), None)} WHERE differing_bits <= 20
+"""
+
+UPDATE_SIGN_CODE_INDEX = f"""
+SELECT query_id AS probe_id, rank::INT AS rank, record_id AS person_id, (score * score)::INT AS differing_bits
+FROM {top(_signs(OTHER_PROBES), _signs(UPDATED_OTHER_PERSONS), 10)}
+"""

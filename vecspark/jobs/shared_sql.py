@@ -102,6 +102,7 @@ SURVIVING_PERSONS = f"""(SELECT * FROM persons
     ANTI JOIN {DELETED} d ON d.collection = 'Person' AND d.record_id = person_id)"""
 _AFTER_WRITES = f"(SELECT * FROM {SURVIVING_PERSONS} UNION ALL BY NAME SELECT * FROM {APPENDED_PERSONS})"
 UPDATED_PERSONS = points(_AFTER_WRITES, "person_id", "embedding", 16)
+UPDATED_OTHER_PERSONS = points(_AFTER_WRITES, "person_id", "other_embedding", 48, cosine=True)
 
 _WRITES = "(SELECT DISTINCT ON (call_no) * FROM person_writes)"
 _DELETES = f"(SELECT * FROM {_WRITES} WHERE op = 'delete' AND (record_id IS NULL) <> (held_call_no IS NULL))"
