@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words
-from vecspark.llm.count_blocks import pack, unpack
+from vecspark.llm.count_blocks import MAX_DESTINATIONS, next_stops, pack, strides, unpack
 from vecspark.llm.language_model import LanguageModel, estimate_discounts
 
 BEGIN, END = 0, 1
@@ -98,3 +98,19 @@ def test_count_blocks_survive_a_round_trip():
         unpacked, totals = unpack([block], 3)
         actual.update({(shard, *row): total for *row, total in zip(*unpacked, totals)})
     assert actual == expected
+
+
+@pytest.mark.parametrize("shards, hops", [(1, 1), (4096, 1), (4097, 2), (115_000, 2), (23_000_000, 3)])
+def test_rows_reach_any_number_of_shards_through_few_blocks(shards, hops):
+    targets, sender = np.append(np.random.default_rng(0).integers(shards, size=300_000), shards - 1), 12_345
+    assert len(strides(shards)) == hops
+    for hop in range(hops):
+        stops = next_stops(targets, shards, hop, sender)
+        assert len(set(stops)) <= MAX_DESTINATIONS and stops.max() < shards
+        targets, sender = targets[stops == stops[-1]], stops[-1]
+    assert set(targets) == {sender}
+
+
+def test_senders_share_the_stops_evenly():
+    stops = [next_stops(np.arange(10_000), 10_000, 0, sender) for sender in range(200)]
+    assert np.bincount(np.concatenate(stops)).tolist() == [200] * 10_000

@@ -2,11 +2,16 @@
 
 Most n-grams occur once, so their counts cannot be combined before the shuffle. Sorted, coded as differences and
 compressed byte plane by byte plane, a trigram takes about four bytes instead of a Spark row's forty.
+
+That holds only while blocks are large. So with very many shards, rows travel in hops: first to some task of their
+shard's group, which merges the blocks of many senders and packs them again for the next smaller groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import zstandard
@@ -15,6 +20,9 @@ from vecspark.llm.batches import run_offsets, runs
 
 Columns = list[np.ndarray]
 
+# The most blocks that a chunk of rows is cut into. With more, a further hop is cheaper than the smaller blocks.
+MAX_DESTINATIONS = 4096
+
 
 def sum_equal_rows(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[Columns, np.ndarray]:
     """The distinct rows of non-negative numbers in ascending order, and the total count of each."""
@@ -62,3 +70,20 @@ def unpack(blocks: Iterable[bytes], width: int) -> tuple[Columns, np.ndarray]:
         parts.append([*columns[width - lead :], *columns[: width - lead], counts])
     *columns, counts = map(np.concatenate, zip(*parts))
     return columns, counts
+
+
+def strides(shards: int) -> list[int]:
+    """For each hop on the way to one of so many shards, how many neighbouring shards share a block."""
+    hops = next(hops for hops in count(1) if MAX_DESTINATIONS**hops >= shards)
+    return [math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
+
+
+def next_stops(targets: np.ndarray, shards: int, hop: int, sender: int) -> np.ndarray:
+    """Where task number ``sender`` sends rows on their way to the shards ``targets``. The last hop arrives.
+
+    Senders take the tasks of a group of shards in turn, so all get about as many rows. A stop does not depend on the
+    order of the sender's rows, so a repeated task sends each row where the lost one did.
+    """
+    stride = strides(shards)[hop]
+    groups = targets // stride
+    return groups * stride + (sender + groups) % np.minimum(stride, shards - groups * stride)

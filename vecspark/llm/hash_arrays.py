@@ -6,6 +6,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from vecspark.llm import task_files
-from vecspark.llm.batches import hash_rows, run_offsets, runs, text_chunks
+from vecspark.llm.batches import byte_view, from_bytes, hash_rows, run_offsets, runs, text_chunks
 
 # Mounted tables up to this size are mapped whole by every worker. To any others the lookups travel.
 MAX_MAPPED_BYTES = 8 << 30
@@ -96,8 +97,8 @@ class Lookup:
     table: HashTable
     ask: Callable[[Work], tuple[np.ndarray, np.ndarray]]
 
-    def requests(self, work: Work) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
-        """The distinct keys for each shard, both ascending, and each item's position among all of them."""
+    def requests(self, work: Work) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a shard and a key in ascending order, and each item's position among them."""
         shards, keys = self.ask(work)
         bits = np.uint64(max(1, int(shards.max()).bit_length()))
         order = np.argsort(shards.astype(np.uint64) << np.uint64(64) - bits | keys >> bits)
@@ -105,8 +106,7 @@ class Lookup:
         borders = run_offsets(shards, keys)
         positions = np.empty(len(order), np.int32)
         positions[order] = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-        distinct = keys[borders[:-1]]
-        return [(shard, distinct[part]) for shard, part in runs(shards[borders[:-1]])], positions
+        return shards[borders[:-1]].astype(np.int64), keys[borders[:-1]], positions
 
 
 def with_lookups(
@@ -125,8 +125,8 @@ def with_lookups(
         mapped = cache(HashTable.open)
         for work in map(start, text_chunks(batches)):
             for lookup in (lookup for step in steps for lookup in step):
-                requests, positions = lookup.requests(work)
-                answers = [mapped(lookup.table, shard)(keys) for shard, keys in requests]
+                shards, keys, positions = lookup.requests(work)
+                answers = [mapped(lookup.table, shard)(keys[part]) for shard, part in runs(shards)]
                 work[lookup.name] = np.concatenate(answers).take(positions, axis=0)
             yield finish(work)
 
@@ -149,28 +149,40 @@ def _routed(texts: DataFrame, start: Callable, steps: Sequence[Sequence[Lookup]]
 
 def _ask(step: Sequence[Lookup], chunk: int, work: Work) -> pa.RecordBatch:
     asked = [lookup.requests(work) for lookup in step]
-    rows = [(chunk, _CARRIED, chunk, pickle.dumps((work, [positions for _, positions in asked])))]
-    rows += [(chunk, n, shard, keys.tobytes()) for n, (requests, _) in enumerate(asked) for shard, keys in requests]
-    return pa.record_batch(list(map(list, zip(*rows))), schema=_MESSAGE)
+    carried = pickle.dumps((work, [positions for *_, positions in asked]))
+    messages = [pa.record_batch([[chunk], [_CARRIED], [chunk], [carried]], schema=_MESSAGE)]
+    for n, (shards, keys, _) in enumerate(asked):
+        offsets = run_offsets(shards)
+        heads = [np.full(len(offsets) - 1, value) for value in (chunk, n)]
+        messages.append(pa.record_batch([*heads, shards[offsets[:-1]], _payloads(keys, 8 * offsets)], schema=_MESSAGE))
+    return pa.concat_batches(messages)
+
+
+def _payloads(numbers: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
+    return from_bytes(numbers.ravel().view(np.uint8), byte_offsets, pa.large_binary()).cast(pa.binary())
 
 
 def _answered(messages: DataFrame, step: Sequence[Lookup], then: Callable, schema: str) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All requests of a batch to one shard are looked up at once, however few keys each has."""
         mapped = lru_cache(1)(HashTable.open)
         for batch in batches:
-            payloads = [
-                payload if n == _CARRIED else mapped(step[n].table, shard)(np.frombuffer(payload, np.uint64)).tobytes()
-                for n, shard, payload in zip(*(column.to_pylist() for column in batch.columns[1:]))
-            ]
-            yield batch.set_column(3, "payload", pa.array(payloads, pa.binary()))
+            lookups, shards, payloads = batch["lookup"].to_numpy(), batch["shard"].to_numpy(), []
+            for start, end in pairwise(run_offsets(lookups, shards)):
+                payloads.append(batch["payload"][start:end])
+                if lookups[start] != _CARRIED:
+                    keys, offsets = byte_view(payloads[-1])
+                    rows = mapped(step[lookups[start]].table, int(shards[start]))(keys.copy().view(np.uint64))
+                    payloads[-1] = _payloads(rows, rows.shape[1] * offsets)
+            yield batch.set_column(3, "payload", pa.concat_arrays(payloads))
 
     def resume(replies: pa.Table) -> pa.Table:
         replies = replies.sort_by([("lookup", "ascending"), ("shard", "ascending")])
-        payloads = {n: replies["payload"][part].to_pylist() for n, part in runs(replies["lookup"].to_numpy())}
-        work, positions = pickle.loads(payloads[_CARRIED][0])
+        received = replies["payload"].combine_chunks()
+        payloads = {n: byte_view(received[part])[0].tobytes() for n, part in runs(replies["lookup"].to_numpy())}
+        work, positions = pickle.loads(payloads[_CARRIED])
         for n, lookup in enumerate(step):
-            rows = np.frombuffer(b"".join(payloads[n]), np.int64).reshape(-1, lookup.table.columns)
-            work[lookup.name] = rows[positions[n]]
+            work[lookup.name] = np.frombuffer(payloads[n], np.int64).reshape(-1, lookup.table.columns)[positions[n]]
         return pa.Table.from_batches([then(replies["chunk"][0].as_py(), work)])
 
     at_shards = messages.repartition("lookup", "shard").sortWithinPartitions("lookup", "shard")

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecspark.llm.batches import Words, hash_rows, hash_strings, mix, offsets_of, ranges, text_chunks
-from vecspark.llm.count_blocks import Columns, pack, sum_equal_rows, unpack
+from vecspark.llm.count_blocks import Columns, next_stops, pack, strides, sum_equal_rows, unpack
 from vecspark.llm.hash_arrays import HashTable, Lookup, Work, with_lookups
 from vecspark.plans.groups import shuffle_partitions
 from vecspark.plans.scratch import Scratch
@@ -140,32 +141,51 @@ def count_words(space: Scratch, texts: DataFrame, folder: str, order: int) -> La
 
 
 def count_ngrams(texts: DataFrame, layout: Layout) -> list[OrderSummary]:
-    """Store the n-grams of all orders in one job with a shuffle per order; return the summaries from order 1 up."""
+    """Store the n-grams of all orders in one job with a shuffle per order and hop; return the summaries by order."""
 
     def highest_order(work: Work) -> pa.RecordBatch:
         grams = [column[work["codes"] != 0] for column in layout.grams(work, layout.order)]
-        return _messages(_blocks(layout, _GRAMS, grams, [], max(0, layout.order - 2)))
+        return _messages(_blocks(layout, _GRAMS, grams))
 
     lookups = [[layout.word_lookup]]
     blocks = with_lookups(texts, layout.tokenize, lookups, highest_order, _BLOCK_SCHEMA, layout.vocabulary_bytes)
     every_shard = texts.sparkSession.range(layout.shards).select(F.col("id").cast("int").alias("shard"))
     blocks = blocks.unionByName(every_shard.withColumn("kind", F.lit(_NOTHING)), allowMissingColumns=True)
     for order in range(layout.order, 0, -1):
+        for hop in range(1, len(strides(layout.shards))):
+            blocks = _relayed(blocks, layout, order, hop)
         blocks = _store_order(blocks, layout, order)
     order, *figures = (F.col("summary")[place] for place in range(8))
     totals = sorted(blocks.groupBy(order).agg(*map(F.sum, figures)).collect())
     return [OrderSummary(*row[1:4], list(row[4:])) for row in totals]
 
 
-def _blocks(layout: Layout, kind: int, grams: Columns, extra: Columns, lead: int) -> list[tuple]:
-    packed = pack(grams + extra, np.ones(len(grams[0]), np.int64), layout.locate(grams)[0], lead)
-    return [(shard, kind, block, None) for shard, block in packed]
+def _blocks(layout: Layout, kind: int, columns: Columns, counts: np.ndarray | None = None, hop: int = 0) -> list[tuple]:
+    """The messages that take n-grams one hop towards their shards. Contexts have a count as a further column."""
+    counts = np.ones(len(columns[0]), np.int64) if counts is None else counts
+    targets, _ = layout.locate(columns[:-1] if kind == _CONTEXTS else columns)
+    stops = next_stops(targets, layout.shards, hop, TaskContext.get().partitionId())
+    return [(stop, kind, block, None) for stop, block in pack(columns, counts, stops, max(0, len(columns) - 2))]
 
 
 def _messages(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*rows))), schema=_BLOCK)
 
 
+def _relayed(blocks: DataFrame, layout: Layout, order: int, hop: int) -> DataFrame:
+    """Merge the blocks that meet at a stop, a batch at a time, and send them on."""
+
+    def relay(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            kinds, widths = batch["kind"].to_numpy(), {_GRAMS: order, _CONTEXTS: order + 1}
+            yield batch.filter(~np.isin(kinds, list(widths))).cast(_BLOCK)
+            for kind, width in widths.items():
+                if received := batch["block"].filter(kinds == kind).to_pylist():
+                    yield _messages(_blocks(layout, kind, *unpack(received, width), hop))
+
+    return blocks.repartitionById(layout.shards, "shard").mapInArrow(relay, _BLOCK_SCHEMA)
+
+
 def _store_order(blocks: DataFrame, layout: Layout, order: int) -> DataFrame:
     """Write the shards of one order. The result holds the blocks for the next one and all summaries so far."""
 
@@ -182,8 +202,8 @@ def _store_order(blocks: DataFrame, layout: Layout, order: int) -> DataFrame:
         own = [order, size, len(counts), int(counts.sum()), *[int((counts == n).sum()) for n in (1, 2, 3, 4)]]
         rows = [(shard, _SUMMARY, None, summary) for summary in [own, *of_kind(_SUMMARY, "summary")]]
         if order > 1:
-            rows += _blocks(layout, _GRAMS, grams[1:], [], max(0, order - 3))
-            rows += _blocks(layout, _CONTEXTS, grams[:-1], [counts], order - 2)
+            rows += _blocks(layout, _GRAMS, grams[1:])
+            rows += _blocks(layout, _CONTEXTS, [*grams[:-1], counts])
         return pa.Table.from_batches([_messages(rows)])
 
     return blocks.repartitionById(layout.shards, "shard").groupBy("shard").applyInArrow(store, _BLOCK_SCHEMA)
