@@ -1,10 +1,14 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, result_rows, spaced_words
+from vecspark.llm.jobs import source_mix
 from vecspark.llm.mixing import mix_sources, repeat_by_copies, repeating_weights
 
 SOURCES = {"B": 12, "a": 300, "b": 200, "c": 30, "￮": 60, "\U0001f331": 60}
@@ -92,3 +96,25 @@ def test_weights_that_are_not_finite_leave_the_other_sources_their_shares(spark)
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mix_sources(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"))
     assert dict(mixed.groupBy("source").sum("taken").collect()) == {"a": 90, "b": 30, "c": 0, "d": 0}
+
+
+def test_the_report_meets_targets_that_are_worked_out_plainly(spark, data_dir):
+    stored = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    sizes = {doc["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", doc["text"] or "")) for doc in stored}
+    source_of, totals, taken = {doc["doc_id"]: doc["source"] for doc in stored}, Counter(), Counter()
+    for key, size in sizes.items():
+        totals[source_of[key]] += size
+    weights, targets = dict(zip(sorted(totals, key=lambda name: (name is None, name)), cycle([5, 2, 1]))), {}
+    while weights:
+        level = (totals.total() - sum(targets.values())) / sum(weights.values())
+        full = [name for name, weight in weights.items() if weight * level > 3 * totals[name]]
+        targets |= {name: min(weights.pop(name) * level, 3 * totals[name]) for name in full or list(weights)}
+
+    report = source_mix(spark, data_dir).collect()
+    assert sorted(row.doc_id for row in report) == sorted(sizes)
+    for row in report:
+        source = source_of[row.doc_id]
+        assert (row["size"], row.source_size) == (sizes[row.doc_id], totals[source])
+        assert row.target == pytest.approx(targets[source]) and row.taken in [n * row["size"] for n in range(4)]
+        taken[source] += row.taken
+    assert dict(taken) == pytest.approx(targets, rel=0.02)

@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from vecspark.plans.groups import Groups
 from vecspark.plans.scratch import Scratch
-from vecspark.plans.shared import Pinned, pin
+from vecspark.plans.shared import Pinned, pin, union_all
 
 ROW_FIELD = "row struct<doc_id: long, text_hash: long>"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A Bloom filter of findings has at most this many slots of 64 bits, which bounds its broadcast at 16 MB.
+_MAX_FILTER_SLOTS = 1 << 20
+
+# With more findings than this per slot, such a filter would pass most other rows too.
+_MAX_PER_SLOT = 32
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -62,23 +68,47 @@ def annotate(
 
     ``row`` computes that key, by default as ``row_key`` does. The flag named by ``once`` stays true for only one of
     several repeated rows.
+
+    Findings that are too many to broadcast are joined by a shuffle. If there are defaults, a Bloom filter first sets
+    aside the documents without a finding, whose texts then stay where they are.
     """
     key, found = unused_name(docs, "_row"), unused_name(docs, "_found")
     names = [name for name in findings.frame.columns if name != "row"]
     packed = findings.for_join().select(F.col("row").alias(key), F.struct(*names).alias(found))
     added = {name: F.col(found)[name] for name in names}
     added |= {name: F.coalesce(added[name], default) for name, default in defaults.items()}
+    keyed, unaffected = docs.withColumn(key, row_key() if row is None else row), []
+    if defaults and not findings.is_small and findings.rows <= _MAX_PER_SLOT * _MAX_FILTER_SLOTS:
+        keyed, others = _sifted(keyed, key, findings)
+        unaffected.append(others.withColumn(found, F.lit(None).cast(packed.schema[found].dataType)).withColumns(added))
     if once:
         added[once] &= F.row_number().over(Window.partitionBy(key).orderBy(F.col("text").isNull())) == 1
-    keyed = docs.withColumn(key, row_key() if row is None else row)
-    return keyed.join(packed, key, "left").withColumns(added).drop(key, found)
+    return union_all([keyed.join(packed, key, "left").withColumns(added), *unaffected]).drop(key, found)
+
+
+def _sifted(keyed: DataFrame, key: str, findings: Pinned) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may have a finding, and those that have none for certain."""
+    slots = min(_MAX_FILTER_SLOTS, findings.rows // 3 + 1)
+    slot, stored = unused_name(keyed, "_slot"), unused_name(keyed, "_bits")
+
+    def slot_of(column: str) -> Column:
+        return F.expr(f"shiftrightunsigned(xxhash64(`{column}`), 24) % {slots}")
+
+    def bits_of(column: str) -> Column:
+        places = (f"int(shiftright(xxhash64(`{column}`), {shift}) & 63)" for shift in (0, 6, 12))
+        return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
+    bloom = findings.frame.groupBy(slot_of("row").alias(slot)).agg(F.bit_or(bits_of("row")).alias(stored))
+    tested = keyed.join(F.broadcast(bloom), slot_of(key) == F.col(slot), "left")
+    passes = F.col(stored).bitwiseAND(bits_of(key)).eqNullSafe(bits_of(key))
+    return tested.where(passes).drop(slot, stored), tested.where(~passes).drop(slot, stored)
 
 
 def keep_one_per_group(space: Scratch, docs: DataFrame, members: DataFrame, keeper_column: str) -> DataFrame:
     """Add each group's smallest id as ``keeper_column``, its ``group_size``, and ``kept`` for exactly one row.
 
     ``members`` has one line per ``row`` with its ``group`` and its number of ``repeats``; its further columns are
-    added too. A null id is kept only in a group without other ids.
+    added too; without any, rows that are alone need no finding. A null id is kept only in a group without other ids.
     """
     written = space.table(members, repeats=F.max("repeats"))
     keeper = F.min(F.struct(F.col("row.doc_id").isNull(), "row"))["row"].alias("keeper")
@@ -91,4 +121,8 @@ def keep_one_per_group(space: Scratch, docs: DataFrame, members: DataFrame, keep
         F.coalesce("group_size", "repeats").alias("group_size"),
         (kept_row == F.col("row")).alias("kept"),
     )
-    return annotate(docs, pin(findings), once="kept" if (written.metrics["repeats"] or 0) > 1 else None)
+    once = "kept" if (written.metrics["repeats"] or 0) > 1 else None
+    if set(members.columns) - {"row", "group", "repeats"}:
+        return annotate(docs, pin(findings), once=once)
+    alone = {keeper_column: F.col("doc_id").cast("long"), "group_size": F.lit(1), "kept": F.lit(True)}
+    return annotate(docs, pin(findings.where("group_size > 1")), once=once, **alone)

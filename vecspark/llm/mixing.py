@@ -8,13 +8,16 @@ to "every document once" in relative entropy (Hainmueller 2012). They have the f
 where the tilts minimise a convex dual whose gradient is "words taken minus target". Each Newton iteration is one
 Spark aggregation of that gradient and of the dual's diagonal Hessian. The tilts stay in a table, so the number of
 sources is not limited. Only DataFrame functions are used.
+
+A document's copies follow from its own row and its source's tilt. So no table with a line per document is joined to
+the texts, only the sources and the few documents that are rounded the other way.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from vecspark.plans.bounded import hash_fraction
 from vecspark.plans.groups import Groups
 from vecspark.plans.ranking import number_rows
 from vecspark.plans.scratch import Scratch, scratch
-from vecspark.plans.shared import pin
+from vecspark.plans.shared import checkpoint, pin
 
 # About this many documents of each source may be rounded the other way to bring it nearer to its target.
 ADJUSTABLE_DOCUMENTS = 256
@@ -81,14 +84,23 @@ def mix_sources(
     tilting = _Tilting(max_copies, length_tilt)
     identity = F.struct(F.col("doc_id"), F.xxhash64(whole_text(), _source_key()).alias("content"))
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    measures = identity.alias("row"), _source_key().alias("source"), size.alias("size")
     with scratch(docs.sparkSession) as space:
-        sized = space.write(docs.select(identity.alias("row"), _source_key().alias("source"), size.alias("size")))
+        sized = space.write(docs.select(*measures))
         histogram = space.write(sized.groupBy("source", "size").agg(F.count("*").alias("documents")))
         sources = _targets(space, histogram, weights, budget, tilting)
         sources = _solve_dual(space, histogram, sources, tilting)
         by_documents = Groups.written(space, sources.withColumn("members", F.col("source_documents")), "source")
         rated = by_documents.join(sized, "row").withColumn("rate", tilting.rate)
-        return annotate(docs, pin(_round_rates(space, rated, seed)), identity)
+        turns = pin(_corrections(_close_calls(rated, seed)))
+        by_documents = Groups(replace(by_documents.table, frame=checkpoint(by_documents.table.frame)), "source")
+
+    whole = by_documents.join(docs.select(F.struct("*").alias("document"), *measures), "row")
+    whole = annotate(whole.withColumn("rate", tilting.rate), turns, F.col("row"), turn=F.lit(0))
+    whole = whole.withColumn("copies", _rounded(seed) + F.col("turn")).withColumn("taken", F.expr("copies * size"))
+    added, mix = ["size", "source_size", "target", "rate", "copies", "taken"], unused_name(docs, "_mix")
+    mixed = whole.select("document.*", F.struct(*added).alias(mix))
+    return mixed.withColumns({name: F.col(mix)[name] for name in added}).drop(mix)
 
 
 def repeat_by_copies(mixed: DataFrame) -> DataFrame:
@@ -161,27 +173,27 @@ def _solve_dual(space: Scratch, histogram: DataFrame, sources: DataFrame, tiltin
             return state.table.frame.withColumn("tilt", F.round(tilt, 9))
 
 
-def _round_rates(space: Scratch, rated: DataFrame, seed: int) -> DataFrame:
-    """Round each rate up with the probability of its fraction, then correct each source's total."""
-    shared = ["size", "source_size", "target", "rate"]
+def _rounded(seed: int) -> Column:
+    """The rate, rounded up with the probability of its fraction."""
+    return F.floor("rate") + (hash_fraction(seed, "row") < F.col("rate") % 1).cast("long")
+
+
+def _close_calls(rated: DataFrame, seed: int) -> DataFrame:
+    """Each row's ``copies``, the ``turn`` that rounds it the other way, and its ``margin`` if that is small."""
     fraction, draw = F.col("rate") % 1, hash_fraction(seed, "row")
-    rows = rated.groupBy("row", "source", "source_documents", *shared).agg(F.sum("size").alias("words"))
+    rows = rated.groupBy("row", "source", "source_documents", "target", "rate").agg(F.sum("size").alias("words"))
     adjustable = (fraction > 0) & (2 * F.abs(draw - fraction) * F.col("source_documents") < ADJUSTABLE_DOCUMENTS)
     rounding = {
-        "copies": F.floor("rate") + (draw < fraction).cast("long"),
+        "copies": _rounded(seed),
         "turn": F.when(draw < fraction, -1).otherwise(1),
         "margin": F.when(adjustable, F.abs(draw - fraction)),
     }
-    rounded = space.write(rows.withColumns(rounding))
-    turned = space.table(_corrections(rounded)).for_join()
-    copies = F.col("copies") + F.when(F.col("turned"), F.col("turn")).otherwise(0)
-    decided = rounded.join(turned, "row", "left")
-    return decided.select("row", *shared, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return rows.withColumns(rounding)
 
 
 def _corrections(rounded: DataFrame) -> DataFrame:
     """The rows to round the other way: closest calls first, each if it narrows the gap to its source's target."""
-    option = F.struct("margin", "row", (F.col("turn") * F.col("words")).alias("change"))
+    option = F.struct("margin", F.struct("row", "turn").alias("row"), (F.col("turn") * F.col("words")).alias("change"))
     sources = rounded.groupBy("source", "target").agg(
         F.sum(F.col("copies") * F.col("words")).alias("taken"),
         F.sort_array(F.collect_list(F.when(F.col("margin").isNotNull(), option))).alias("options"),
@@ -196,4 +208,4 @@ def _corrections(rounded: DataFrame) -> DataFrame:
     start = F.struct((F.col("target") - F.col("taken")).alias("gap"), F.slice("options.row", 1, 0).alias("rows"))
     # An option that was passed over may help once a later one has overshot, hence two sweeps.
     chosen = F.aggregate(F.concat("options", "options"), start, consider)["rows"]
-    return sources.select(F.explode(chosen).alias("row"), F.lit(True).alias("turned"))
+    return sources.select(F.inline(chosen))

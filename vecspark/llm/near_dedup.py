@@ -33,7 +33,7 @@ _TIE_BITS = 16
 
 
 def mark_near_copies(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-6
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-6, set_sizes: bool = True
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``, and group by the links.
 
@@ -42,7 +42,8 @@ def mark_near_copies(
     missed with a probability of at most ``miss_rate``, a more similar one far less often. No bucket is capped.
 
     Adds ``n_shingles``, ``component_id`` (the smallest id that links lead to), ``group_size`` and ``kept``, which is
-    true for exactly one row of each component.
+    true for exactly one row of each component. Without ``set_sizes`` there is no ``n_shingles``, and so nothing needs
+    to be joined to the documents that have no copy.
 
     A null, empty or blank text has no shingles and no links. Texts of any length are read whole. A null id counts as
     the largest. Repeated rows, also without words, are one component, in which one row is kept. An empty table
@@ -68,7 +69,7 @@ def mark_near_copies(
         rows = Groups.written(space, labelled, "digest").join(signed.drop("halves"), "row", how="left")
         group = F.struct("component", F.when(F.col("n_shingles") == 0, F.col("row")).alias("alone")).alias("group")
         grouped = rows.groupBy("row", "n_shingles", group).agg(F.count("*").alias("repeats"))
-        return keep_one_per_group(space, docs, grouped, "component_id")
+        return keep_one_per_group(space, docs, grouped if set_sizes else grouped.drop("n_shingles"), "component_id")
 
 
 def _lists(rows: list[np.ndarray] | np.ndarray) -> pa.ListArray:
