@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Long texts are compared whole. Of different texts that tie for the smallest id, one stays, the same in every run.
     """
-    return rows_chosen_by(docs, lambda rows: mark_near_copies(rows).where("kept"))
+    return rows_chosen_by(docs, lambda rows: mark_near_copies(rows, set_sizes=False).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
