@@ -246,7 +246,7 @@ class CompressedIndex(_Codes, SearchIndex):
 
 
 def _is_crowded(size: int) -> Column:
-    """True throughout a full shortlist that has fewer than half as many different scores, as equal codes score alike."""
+    """True throughout a full shortlist with under half as many different scores; equal codes score alike."""
     whole = Window.partitionBy("query_id")
     repeats = 2 * F.size(F.collect_set("score").over(whole)) < size
     return (repeats & (F.count("*").over(whole) == size)).alias("crowded")

@@ -103,7 +103,7 @@ class HammingIndex(StoredIndex):
         return self._search(self._coded_queries(queries), k, on_pass)
 
     def within(self, queries: DataFrame, bits: int, on_pass: Callable[[int], object] = lambda pairs: None) -> DataFrame:
-        """``query_id``, ``record_id`` and ``score`` for all codes that differ from a usable query's in up to ``bits``."""
+        """``query_id``, ``record_id`` and ``score`` for all codes within ``bits`` bits of a usable query's."""
         if bits < 0:
             raise ValueError(f"A number of differing bits cannot be negative, got {bits}")
         coded, radii = self._coded_queries(queries), range(min(bits, self.space.dim) // self._layout.tables + 1)
