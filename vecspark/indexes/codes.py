@@ -34,6 +34,9 @@ from vecspark.sources.snapshots import STAMP, Draft
 
 _FULL = "_full_vector"
 
+# Turns a table with ``record_id`` into one with each record's full ``vector``.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, kw_only=True)
 class Residuals(Space):
@@ -87,6 +90,27 @@ class _Codes(StoredIndex):
         search = self.codec.search(Search(offsets, scope, carry=("cell",)))
         return search.ranked(stored_join(self.snapshot, search, cells, codes).search_cells(visits), size)
 
+    def _holders_of_best_codes(
+        self, queries: DataFrame, in_full: Fetch, copies: int, size: int, probe_cells: int, scope: Scope = Scope()
+    ) -> DataFrame:
+        """The records that have one of a query's ``size`` best codes; of equal vectors only the first ``copies``.
+
+        ``in_full`` gives stored rows their full vectors. Records that differ in a filtered field count as having
+        different codes.
+        """
+        stored, cell = self.snapshot.unmarked("records"), ["cell"] if "cells" in self.snapshot.tables else []
+        alike = [*cell, "vector", *scope.record_columns]
+        distinct = first_per_group(stored.drop(_FULL), alike, ["record_id"], 1).drop("rank")
+        visited = {"cells": F.collect_set("cell")} if cell else {}
+        best = pin(self._best_among(distinct, queries, size, probe_cells, scope), **visited)
+        nearby = (stored.where(_in_cells_of(best)) if cell else stored).withColumn("_alike", F.struct(*alike))
+        wanted = look_up(best, nearby.select("record_id", "_alike"), ["record_id"])
+        wanted = pin(wanted.select("query_id", "score", "_alike"))
+        holders = join_to_measured(nearby, pin(wanted.frame.select("_alike").distinct()), ["_alike"])
+        holders = Search(self.space).without_spare_copies(in_full(holders), copies, "_alike")
+        holders = checkpoint(holders.select("record_id", *cell, "_alike"))
+        return join_to_measured(holders, wanted, ["_alike"]).drop("_alike")
+
     def _comparable(self, queries: DataFrame, space: Space) -> DataFrame:
         if not self.codec.encodes_queries:
             return queries
@@ -120,19 +144,38 @@ class CodeIndex(_Codes):
         self,
         queries: DataFrame,
         k: int,
-        records: DataFrame | Callable[[DataFrame], DataFrame],
+        records: DataFrame | Fetch,
         shortlist: int = 100,
         probe_cells: int = 8,
+        skip_copies: bool = False,
     ) -> DataFrame:
         """The ``k`` best of each shortlist by the full vectors in ``records``, with their ``code_score``.
 
         ``records`` may be a function that fetches them by a table of ids, so that the others need not be read.
+        With ``skip_copies``, a query whose shortlist is mostly equal codes gets one of distinct codes instead, so that
+        copies crowd out no hit. That suits codes which different vectors seldom share.
         """
-        candidates = self.shortlist(queries, max(k, shortlist), probe_cells).withColumnRenamed("score", "code_score")
-        if not isinstance(records, DataFrame):
-            candidates = checkpoint(candidates)
-            records = records(candidates.select("record_id"))
-        return rescore(candidates, queries, records.select("record_id", "vector"), self.space, k, ["code_score"])
+
+        def with_source(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            if isinstance(records, DataFrame):
+                return rows, records.select("record_id", "vector")
+            rows = checkpoint(rows)
+            return rows, records(rows.select("record_id")).select("record_id", "vector")
+
+        def in_full(codes: DataFrame) -> DataFrame:
+            codes, vectors = with_source(codes.drop("vector"))
+            return codes.join(vectors, "record_id")
+
+        size = max(k, shortlist)
+        candidates = self.shortlist(queries, size, probe_cells)
+        if skip_copies:
+            listed = pin(candidates.select("*", _is_crowded(size)), crowded=F.count_if("crowded"))
+            candidates = listed.frame.where("NOT crowded").drop("rank", "crowded")
+            if listed.metrics["crowded"]:
+                crowded = queries.join(listed.frame.where("crowded"), "query_id", "left_semi")
+                candidates = candidates.unionByName(self._holders_of_best_codes(crowded, in_full, k, size, probe_cells))
+        candidates, vectors = with_source(candidates.withColumnRenamed("score", "code_score"))
+        return rescore(candidates, queries, vectors, self.space, k, ["code_score"])
 
     def estimate(self, queries: DataFrame, k: int) -> DataFrame:
         """Search by the codes alone, and return each hit's ``code``. Needs an index without cells.
@@ -189,7 +232,7 @@ class CompressedIndex(_Codes, SearchIndex):
             shortlist = pin(listed, cells=F.collect_set("cell"), crowded=F.count_if("crowded"))
             if shortlist.metrics["crowded"]:
                 crowded = asking.join(shortlist.frame.where("crowded"), "query_id", "left_semi")
-                varied = self._holders_of_best_codes(crowded, count, *reach)
+                varied = self._holders_of_best_codes(crowded, _with_own_vectors, count, *reach).drop("score")
                 others = shortlist.frame.where("NOT crowded").drop("crowded")
                 shortlist = pin(others.unionByName(varied), cells=F.collect_set("cell"))
             nearby = self._stored().where(_in_cells_of(shortlist))
@@ -197,24 +240,6 @@ class CompressedIndex(_Codes, SearchIndex):
 
         return self._in_scope(queries, k, scope, Attempts(attempt, self._cell_count / probe_cells), plan)
 
-    def _holders_of_best_codes(
-        self, queries: DataFrame, copies: int, size: int, probe_cells: int, scope: Scope
-    ) -> DataFrame:
-        """The records that have one of a query's ``size`` best codes; of equal vectors only the first ``copies``.
-
-        Records that differ in a filtered field count as having different codes.
-        """
-        alike, stored = ["cell", "vector", *scope.record_columns], self.snapshot.unmarked("records")
-        distinct = first_per_group(stored.drop(_FULL), alike, ["record_id"], 1).drop("rank")
-        best = pin(self._best_among(distinct, queries, size, probe_cells, scope), cells=F.collect_set("cell"))
-        nearby = stored.where(_in_cells_of(best)).withColumn("_alike", F.struct(*alike))
-        wanted = look_up(best, nearby.select("record_id", "_alike"), ["record_id"])
-        wanted = pin(wanted.select("query_id", "_alike"))
-        holders = join_to_measured(nearby, pin(wanted.frame.select("_alike").distinct()), ["_alike"])
-        holders = Search(self.space).without_spare_copies(holders.withColumn("vector", F.col(_FULL)), copies, "_alike")
-        holders = checkpoint(holders.select("record_id", "cell", "_alike"))
-        return join_to_measured(holders, wanted, ["_alike"]).drop("_alike")
-
     @property
     def _cell_count(self) -> int:
         return self.snapshot.properties["cells"]
@@ -225,7 +250,7 @@ class CompressedIndex(_Codes, SearchIndex):
         return "records" if self._cell_count else "unindexed"
 
     def _stored(self) -> DataFrame:
-        return self.snapshot.unmarked(self._table).withColumn("vector", F.col(_FULL)).drop(_FULL, STAMP)
+        return _with_own_vectors(self.snapshot.unmarked(self._table)).drop(STAMP)
 
     def _add(self, records: DataFrame) -> None:
         self._store(records, self.codec, read_cells(self.snapshot, self.space))
@@ -245,6 +270,10 @@ class CompressedIndex(_Codes, SearchIndex):
         append_by_cell(self.snapshot, cells, pin(encoded), codec.search_space(Space(self.space.dim)))
 
 
+def _with_own_vectors(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("vector", F.col(_FULL)).drop(_FULL)
+
+
 def _is_crowded(size: int) -> Column:
     """True throughout a full shortlist with under half as many different scores; equal codes score alike."""
     whole = Window.partitionBy("query_id")
