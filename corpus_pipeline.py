@@ -7,6 +7,7 @@ rest is mixed to the sources' weights and encoded. Each stage's result is writte
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,16 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply all stages to ``documents``. The shards go to ``folder``, by default a new one in the shared folder.
 
     Every stage accepts an empty table and nulls in any column. All but the last pass on every column unchanged,
-    whatever its name.
+    whatever its name. A stage's table is removed once the next one's is written, so two exist at most.
     """
     *preparing, (_, finish) = STAGES
     docs = jobs.read_table(spark, sf_dir)
-    with scratch(spark) as space:
+    with ExitStack() as being_read:
         for _, stage in preparing:
-            docs = space.write(stage(spark, docs, sf_dir))
+            with ExitStack() as being_written:
+                docs = being_written.enter_context(scratch(spark)).write(stage(spark, docs, sf_dir))
+                being_read.close()
+                being_read.push(being_written.pop_all())
         return finish(spark, docs, sf_dir, folder)
 
 
