@@ -97,7 +97,7 @@ def reduced_vector_search(spark: SparkSession, sf_dir: str, shortlist: int = 100
     tables, searched = Tables(spark, sf_dir), PASSAGE_EMBEDDING
     records = tables.records(searched)
     index = _stored_codes(tables, searched, PrincipalAxes.train(records, searched.space, _REDUCED_DIMENSIONS))
-    hits = index.search(tables.probes(searched), 10, records, shortlist)
+    hits = index.search(tables.probes(searched), 10, records, shortlist, skip_copies=True)
     return hits.selectExpr("query_id AS probe_id", "record_id AS passage_id", "rank", "score AS similarity")
 
 
@@ -147,7 +147,7 @@ def byte_code_search(spark: SparkSession, sf_dir: str, shortlist: int = 100) ->
     tables, searched = Tables(spark, sf_dir), PERSON_EMBEDDING
     records = tables.records(searched)
     index = _stored_codes(tables, searched, ByteCodec.train(records, searched.space, clip=0.002))
-    hits = index.search(tables.probes(searched), 10, records, shortlist)
+    hits = index.search(tables.probes(searched), 10, records, shortlist, skip_copies=True)
     return hits.selectExpr("query_id AS probe_id", "record_id AS person_id", "rank", "score AS distance")
 
 
