@@ -118,3 +118,28 @@ def test_the_report_meets_targets_that_are_worked_out_plainly(spark, data_dir):
         assert row.target == pytest.approx(targets[source]) and row.taken in [n * row["size"] for n in range(4)]
         taken[source] += row.taken
     assert dict(taken) == pytest.approx(targets, rel=0.02)
+
+
+def brute_force_rates(sizes, target):
+    """One source's rate for each size, with the tilt found by plain bisection."""
+    low, high = -50.0, 50.0
+    for _ in range(80):
+        tilt = (low + high) / 2
+        rates = {size: math.exp(min(tilt * size**0.25, math.log(3))) if size else 0 for size in sizes}
+        low, high = (tilt, high) if sum(rates[size] * size for size in sizes) < target else (low, tilt)
+    return rates
+
+
+def test_the_report_has_the_rates_that_bisection_finds(spark, data_dir):
+    sizes = defaultdict(dict)
+    for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist():
+        sizes[row["source"]][row["doc_id"]] = len(spaced_words(row["text"]))
+    totals = {source: sum(own.values()) for source, own in sizes.items()}
+    ordered = sorted(totals, key=lambda source: (source is None, source))
+    targets = brute_force_targets(totals, dict(zip(ordered, cycle((5, 2, 1)))))
+    groups = by_source(source_mix(spark, data_dir))
+    assert groups.keys() == sizes.keys()
+    for source, rows in groups.items():
+        rates = brute_force_rates(list(sizes[source].values()), targets[source])
+        assert [row.rate for row in rows] == pytest.approx([rates[row.size] for row in rows], rel=1e-3)
+        assert all(abs(row.copies - row.rate) < 1 and row.taken == row.copies * row.size for row in rows)

@@ -1,6 +1,9 @@
 """The pipeline on a made-up corpus with planted faults; the offensive words are made up too."""
 
 from collections import Counter
+from contextlib import nullcontext
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -63,5 +66,23 @@ def test_every_stage_takes_long_texts_whole_and_repeated_rows_alike(spark, tmp_p
     assert len(listing) == 8 and all(row.n_tokens > 30_000 for row in listing)
 
 
+@pytest.mark.parametrize("failing", [None, 2, 4])
+def test_a_table_goes_once_it_is_read_or_a_stage_fails(spark, tmp_path, monkeypatch, failing):
+    folder, read, present = write_tables(spark, tmp_path, CLEAN), [], []
+
+    def stage(session, docs, *rest):
+        read.append(Path(unquote(urlparse(docs.inputFiles()[0]).path)))
+        present.append([place for place, path in enumerate(read) if path.exists()])
+        if len(read) - 1 == failing:
+            raise OSError("made up for the test")
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name, _ in corpus_pipeline.STAGES])
+    with nullcontext() if failing is None else pytest.raises(OSError, match="made up"):
+        corpus_pipeline.run(spark, folder)
+    assert present == [[0], [0, 1], [0, 2], [0, 3], [0, 4]][: (failing or 4) + 1]
+    assert [path for path in read if path.exists()] == read[:1]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
