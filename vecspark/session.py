@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs and streams run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batches for Python are cut by rows alone otherwise, and ten thousand long texts would not fit a task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
