@@ -65,6 +65,19 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     return ((int(values[start]), slice(start, end)) for start, end in zip(offsets, offsets[1:]))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative keys that leave room in 63 bits for their positions.
+
+    Sorting the numbers themselves, each with its position in its lowest bits, is several times faster.
+    """
+    place_bits = len(keys).bit_length()
+    packed = keys << place_bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    return packed
+
+
 def slices_within(offsets: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices of the items that ``offsets`` divide, each within ``budget`` or of a single item."""
     start = 0

@@ -16,7 +16,7 @@ from itertools import count
 import numpy as np
 import zstandard
 
-from vecspark.llm.batches import run_offsets, runs
+from vecspark.llm.batches import run_offsets, runs, stable_order
 
 Columns = list[np.ndarray]
 
@@ -26,18 +26,29 @@ MAX_DESTINATIONS = 4096
 
 def sum_equal_rows(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[Columns, np.ndarray]:
     """The distinct rows of non-negative numbers in ascending order, and the total count of each."""
-    key, bound = np.zeros(len(counts), np.int64), 1
-    for column in columns:
-        span = int(column.max(initial=0)) + 1
-        if bound * span >= 1 << 63:
-            key, bound = np.unique(key, return_inverse=True)[1], len(key)
-        key, bound = key * span + column, bound * span
-    order = np.argsort(key)
-    first = run_offsets(key[order])[:-1]
+    digits = _digits(columns, 63 - len(counts).bit_length())
+    order = stable_order(digits[0])
+    for digit in digits[1:]:
+        order = order[stable_order(digit[order])]
+    first = run_offsets(*[digit[order] for digit in digits])[:-1]
     examples = order[first]
     return [column[examples] for column in columns], np.add.reduceat(counts[order], first)
 
 
+def _digits(columns: Sequence[np.ndarray], bits: int) -> Columns:
+    """Each row as one long number, cut into digits of so many bits, the lowest digit first."""
+    digits, used = [np.zeros(len(columns[0]), np.int64)], 0
+    for column in reversed(columns):
+        rest, left = column.astype(np.int64, copy=False), int(column.max(initial=0)).bit_length()
+        while left > (room := bits - used):
+            digits[-1] |= (rest & (1 << room) - 1) << used
+            digits.append(np.zeros(len(rest), np.int64))
+            rest, left, used = rest >> room, left - room, 0
+        digits[-1] |= rest << used
+        used += left
+    return digits
+
+
 def pack(columns: Columns, counts: np.ndarray, shards: np.ndarray, lead: int) -> Iterator[tuple[int, bytes]]:
     """Each shard with its block. Blocks are smallest if column ``lead`` has few values within a shard."""
     (shards, *columns), counts = sum_equal_rows([shards, *columns[lead:], *columns[:lead]], counts)

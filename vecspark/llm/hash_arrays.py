@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from vecspark.llm import task_files
-from vecspark.llm.batches import byte_view, from_bytes, hash_rows, run_offsets, runs, text_chunks
+from vecspark.llm.batches import byte_view, from_bytes, hash_rows, run_offsets, runs, stable_order, text_chunks
 
 # Mounted tables up to this size are mapped whole by every worker. To any others the lookups travel.
 MAX_MAPPED_BYTES = 8 << 30
@@ -98,10 +98,13 @@ class Lookup:
     ask: Callable[[Work], tuple[np.ndarray, np.ndarray]]
 
     def requests(self, work: Work) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of a shard and a key in ascending order, and each item's position among them."""
+        """The pairs of a shard and a key by ascending shard, and each item's position among them.
+
+        Pairs are ordered by the keys' highest bits, so one is repeated only where another agrees in all of those.
+        """
         shards, keys = self.ask(work)
-        bits = np.uint64(max(1, int(shards.max()).bit_length()))
-        order = np.argsort(shards.astype(np.uint64) << np.uint64(64) - bits | keys >> bits)
+        key_bits = 63 - len(keys).bit_length() - int(shards.max()).bit_length()
+        order = stable_order(shards.astype(np.int64) << key_bits | (keys >> np.uint64(64 - key_bits)).view(np.int64))
         shards, keys = shards[order], keys[order]
         borders = run_offsets(shards, keys)
         positions = np.empty(len(order), np.int32)
