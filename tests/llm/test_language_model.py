@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words
+from vecspark.llm import batches, hash_arrays, ngram_counts
 from vecspark.llm.count_blocks import MAX_DESTINATIONS, next_stops, pack, strides, unpack
 from vecspark.llm.language_model import LanguageModel, estimate_discounts
 
@@ -63,6 +64,25 @@ def test_trigrams_equal_brute_force(spark, tmp_path, either_corpus_size):
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in scored)
 
 
+def test_only_lookups_in_unmapped_tables_travel_and_the_texts_take_turns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(ngram_counts, "SHARDS_PER_CHUNK", 1)
+    monkeypatch.setattr(ngram_counts, "SHARDS_PER_TURN", 1)
+    model = LanguageModel.train(documents(spark, TRAINING), str(tmp_path / "model"))
+    trips, answered = [], hash_arrays._answered
+
+    def noting(messages, step, *rest):
+        trips.append([lookup.name for lookup in step])
+        return answered(messages, step, *rest)
+
+    monkeypatch.setattr(hash_arrays, "_answered", noting)
+    monkeypatch.setattr(hash_arrays, "MAX_MAPPED_BYTES", model.bytes - 1)
+    monkeypatch.setattr(hash_arrays, "TURN_BYTES", max(model.order_bytes) // 3)
+    scored = model.score(documents(spark, TRAINING + UNSEEN)).collect()
+    assert trips == [[f"{np.argmax(model.order_bytes) + 1}-grams"]] * 3
+    assert_scores(scored, TRAINING + UNSEEN, BruteForce([text for _, text in TRAINING], 3))
+
+
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_other_orders_equal_brute_force(spark, tmp_path, order):
     model = LanguageModel.train(documents(spark, TRAINING[-30:]), str(tmp_path / "model"), order)

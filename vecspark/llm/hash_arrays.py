@@ -6,19 +6,29 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vecspark.llm import task_files
 from vecspark.llm.batches import byte_view, from_bytes, hash_rows, run_offsets, runs, stable_order, text_chunks
+from vecspark.plans.scratch import scratch
+from vecspark.plans.shared import checkpoint, union_all
 
-# Mounted tables up to this size are mapped whole by every worker. To any others the lookups travel.
+# The smallest mounted tables, up to this size in all, are mapped by every worker. To any others the lookups travel.
 MAX_MAPPED_BYTES = 8 << 30
 
+# Travelling lookups take more disk than the texts. So the texts take turns, and each turn's shuffle files are dropped
+# before the next. There is a turn for so many bytes of a table that is not mapped, up to so many for each such table.
+TURN_BYTES = 64 << 20
+_TURNS_PER_TABLE = 5
+
 _MESSAGE_SCHEMA = "chunk long, lookup int, shard long, payload binary"
 _MESSAGE = pa.schema({"chunk": pa.int64(), "lookup": pa.int32(), "shard": pa.int64(), "payload": pa.binary()})
 
@@ -95,6 +105,7 @@ class Lookup:
 
     name: str
     table: HashTable
+    table_bytes: int
     ask: Callable[[Work], tuple[np.ndarray, np.ndarray]]
 
     def requests(self, work: Work) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,41 +129,80 @@ def with_lookups(
     steps: Sequence[Sequence[Lookup]],
     finish: Callable[[Work], pa.RecordBatch],
     schema: str,
-    table_bytes: int,
+    chunks_at_once: int = 1,
 ) -> DataFrame:
-    """For each chunk of texts: ``start``, the lookups, then ``finish``. A step may use the answers of earlier ones."""
-    if table_bytes > MAX_MAPPED_BYTES or not task_files.is_mounted(steps[0][0].table.folder):
-        return _routed(texts, start, steps, finish, schema)
+    """For each chunk of texts: ``start``, the lookups, then ``finish``. A step may use the answers of earlier ones.
+
+    Where all tables are mapped, ``chunks_at_once`` chunks are treated as one.
+    """
+    lookups = [lookup for step in steps for lookup in step]
+    if far := _unmapped(lookups):
+        turns = max(1, sum(min(_TURNS_PER_TABLE, lookup.table_bytes // TURN_BYTES) for lookup in far))
+        shares = (texts.where(F.pmod(F.xxhash64(*texts.columns), F.lit(turns)) == turn) for turn in range(turns))
+        with scratch(texts.sparkSession) as space:
+            results = [space.write(_routed(share, start, steps, far, finish, schema)) for share in shares]
+            return checkpoint(union_all(results))
 
     def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mapped = cache(HashTable.open)
-        for work in map(start, text_chunks(batches)):
-            for lookup in (lookup for step in steps for lookup in step):
-                shards, keys, positions = lookup.requests(work)
-                answers = [mapped(lookup.table, shard)(keys[part]) for shard, part in runs(shards)]
-                work[lookup.name] = np.concatenate(answers).take(positions, axis=0)
-            yield finish(work)
+        mapped, chunks = cache(HashTable.open), text_chunks(batches)
+        while together := list(islice(chunks, chunks_at_once)):
+            yield finish(_looked_up(start(pa.concat_batches(together)), lookups, mapped))
 
     return texts.mapInArrow(in_place, schema)
 
 
-def _routed(texts: DataFrame, start: Callable, steps: Sequence[Sequence[Lookup]], finish: Callable, schema: str):
-    """Shuffle each chunk's requests to tasks that map one shard at a time, and the answers back to the chunk."""
+def _unmapped(lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The lookups that have to travel to their tables."""
+    far, room = [], MAX_MAPPED_BYTES
+    for lookup in sorted(lookups, key=lambda lookup: lookup.table_bytes):
+        room -= lookup.table_bytes
+        if room < 0 or not task_files.is_mounted(lookup.table.folder):
+            far.append(lookup)
+    return far
+
+
+def _looked_up(work: Work, lookups: Sequence[Lookup], mapped: Callable) -> Work:
+    for lookup in lookups:
+        shards, keys, positions = lookup.requests(work)
+        answers = [mapped(lookup.table, shard)(keys[part]) for shard, part in runs(shards)]
+        work[lookup.name] = np.concatenate(answers).take(positions, axis=0)
+    return work
+
+
+def _routed(
+    texts: DataFrame,
+    start: Callable,
+    steps: Sequence[Sequence[Lookup]],
+    far: Sequence[Lookup],
+    finish: Callable,
+    schema: str,
+) -> DataFrame:
+    """Shuffle each chunk's ``far`` requests to tasks that map one shard at a time, and the answers back to the chunk.
+
+    A step's other lookups are made in place after that trip, so that their answers need not be carried along.
+    """
+    in_place, trips = [[]], []
+    for step in steps:
+        if travelling := [lookup for lookup in step if lookup in far]:
+            trips.append(travelling)
+            in_place.append([])
+        in_place[-1] += [lookup for lookup in step if lookup not in far]
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mapped = cache(HashTable.open)
         for number, chunk in enumerate(text_chunks(batches), TaskContext.get().partitionId() << 32):
-            yield _ask(steps[0], number, start(chunk))
+            yield _ask(trips[0], number, _looked_up(start(chunk), in_place[0], mapped))
 
     # In a fixed order, a repeated task cuts the same chunks as the lost one.
     messages = texts.sortWithinPartitions(texts.columns).mapInArrow(begin, _MESSAGE_SCHEMA)
-    for step, following in zip(steps, steps[1:]):
-        messages = _answered(messages, step, partial(_ask, following), _MESSAGE_SCHEMA)
-    return _answered(messages, steps[-1], lambda _, work: finish(work), schema)
+    for trip, near, following in zip(trips, in_place[1:], trips[1:]):
+        messages = _answered(messages, trip, near, partial(_ask, following), _MESSAGE_SCHEMA)
+    return _answered(messages, trips[-1], in_place[-1], lambda _, work: finish(work), schema)
 
 
 def _ask(step: Sequence[Lookup], chunk: int, work: Work) -> pa.RecordBatch:
     asked = [lookup.requests(work) for lookup in step]
-    carried = pickle.dumps((work, [positions for *_, positions in asked]))
+    carried = zstandard.compress(pickle.dumps(work), 1)
     messages = [pa.record_batch([[chunk], [_CARRIED], [chunk], [carried]], schema=_MESSAGE)]
     for n, (shards, keys, _) in enumerate(asked):
         offsets = run_offsets(shards)
@@ -165,7 +215,9 @@ def _payloads(numbers: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
     return from_bytes(numbers.ravel().view(np.uint8), byte_offsets, pa.large_binary()).cast(pa.binary())
 
 
-def _answered(messages: DataFrame, step: Sequence[Lookup], then: Callable, schema: str) -> DataFrame:
+def _answered(
+    messages: DataFrame, step: Sequence[Lookup], near: Sequence[Lookup], then: Callable, schema: str
+) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All requests of a batch to one shard are looked up at once, however few keys each has."""
         mapped = lru_cache(1)(HashTable.open)
@@ -179,14 +231,19 @@ def _answered(messages: DataFrame, step: Sequence[Lookup], then: Callable, schem
                     payloads[-1] = _payloads(rows, rows.shape[1] * offsets)
             yield batch.set_column(3, "payload", pa.concat_arrays(payloads))
 
-    def resume(replies: pa.Table) -> pa.Table:
-        replies = replies.sort_by([("lookup", "ascending"), ("shard", "ascending")])
-        received = replies["payload"].combine_chunks()
-        payloads = {n: byte_view(received[part])[0].tobytes() for n, part in runs(replies["lookup"].to_numpy())}
-        work, positions = pickle.loads(payloads[_CARRIED])
-        for n, lookup in enumerate(step):
-            work[lookup.name] = np.frombuffer(payloads[n], np.int64).reshape(-1, lookup.table.columns)[positions[n]]
-        return pa.Table.from_batches([then(replies["chunk"][0].as_py(), work)])
+    def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mapped = cache(HashTable.open)
+        pieces = ((chunk, batch[part]) for batch in batches for chunk, part in runs(batch["chunk"].to_numpy()))
+        for chunk, own in groupby(pieces, itemgetter(0)):
+            replies = pa.Table.from_batches([piece for _, piece in own])
+            received = replies["payload"].combine_chunks()
+            payloads = {n: byte_view(received[part])[0].tobytes() for n, part in runs(replies["lookup"].to_numpy())}
+            work = pickle.loads(zstandard.decompress(payloads[_CARRIED]))
+            for n, lookup in enumerate(step):
+                rows = np.frombuffer(payloads[n], np.int64).reshape(-1, lookup.table.columns)
+                work[lookup.name] = rows.take(lookup.requests(work)[2], axis=0)
+            yield then(chunk, _looked_up(work, near, mapped))
 
     at_shards = messages.repartition("lookup", "shard").sortWithinPartitions("lookup", "shard")
-    return at_shards.mapInArrow(answer, _MESSAGE_SCHEMA).groupBy("chunk").applyInArrow(resume, schema)
+    replies = at_shards.mapInArrow(answer, _MESSAGE_SCHEMA).repartition("chunk")
+    return replies.sortWithinPartitions("chunk", "lookup", "shard").mapInArrow(resume, schema)

@@ -42,12 +42,16 @@ def estimate_discounts(with_count: list[int]) -> list[float]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model. ``root`` describes the empty context like the last four numbers of an n-gram's row."""
+    """A stored model. ``root`` describes the empty context like the last four numbers of an n-gram's row.
+
+    ``order_bytes`` is the size of each order's table. Where it was not stored, each may be as large as the model.
+    """
 
     layout: Layout
     discounts: list[list[float]]
     root: list[int]
     bytes: int
+    order_bytes: list[int] | None = None
 
     @classmethod
     def train(cls, docs: DataFrame, folder: str, order: int = 3) -> LanguageModel:
@@ -63,11 +67,12 @@ class LanguageModel:
             raise FileExistsError(f"{folder} exists already")
         with scratch(spark) as space:
             layout = count_words(space, _texts(docs), files.absolute(spark, folder), order)
-            summaries = count_ngrams(_texts(docs), layout)
+            summaries = count_ngrams(space, _texts(docs), layout)
         once, twice = summaries[0].with_count[:2]
         root = [summaries[0].total, once, twice, summaries[0].distinct - once - twice]
-        size = layout.vocabulary_bytes + sum(summary.bytes for summary in summaries)
-        model = cls(layout, [estimate_discounts(summary.with_count) for summary in summaries], root, size)
+        sizes = [summary.bytes for summary in summaries]
+        discounts = [estimate_discounts(summary.with_count) for summary in summaries]
+        model = cls(layout, discounts, root, layout.vocabulary_bytes + sum(sizes), sizes)
         files.create_json(spark, f"{folder}/model.json", asdict(model))
         return model
 
@@ -100,7 +105,7 @@ class LanguageModel:
             return pa.record_batch({"doc_id": work["doc_id"]} | sums)
 
         steps = [[layout.word_lookup], [self._lookup(order) for order in range(1, layout.order + 1)]]
-        scored = with_lookups(_texts(docs), layout.tokenize, steps, scores, _SCORES, self.bytes)
+        scored = with_lookups(_texts(docs), layout.tokenize, steps, scores, _SCORES)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def _lookup(self, order: int) -> Lookup:
@@ -110,7 +115,8 @@ class LanguageModel:
         def ask(work: Work) -> tuple[np.ndarray, np.ndarray]:
             return layout.locate(layout.grams(work, order) if order > 1 else [layout.word_ids(work)])
 
-        return Lookup(f"{order}-grams", layout.table(order), ask)
+        size = self.order_bytes[order - 1] if self.order_bytes else self.bytes
+        return Lookup(f"{order}-grams", layout.table(order), size, ask)
 
     def _probabilities(self, work: Work) -> np.ndarray:
         probability = np.full(len(work["words"]), 1 / (self.layout.words + 1))

@@ -21,6 +21,7 @@ from vecspark.llm.count_blocks import Columns, next_stops, pack, strides, sum_eq
 from vecspark.llm.hash_arrays import HashTable, Lookup, Work, with_lookups
 from vecspark.plans.groups import shuffle_partitions
 from vecspark.plans.scratch import Scratch
+from vecspark.plans.shared import union_all
 
 # A shard receives about this many words or n-grams.
 SHARD_ENTRIES = 1 << 20
@@ -34,6 +35,14 @@ _END_HASH = 0
 # A frequent word's n-grams are spread so that a shard could hold this many of the pieces.
 _PIECES_PER_SHARD = 4
 
+# The second highest order is shuffled when most of the model is on disk, so its shards take turns.
+SHARDS_PER_TURN = 64
+_MAX_TURNS = 3
+
+# Small blocks compress poorly. So with many shards, the n-grams of several chunks of text are packed together.
+SHARDS_PER_CHUNK = 256
+_MAX_PACKED_CHUNKS = 3
+
 _GRAMS, _CONTEXTS, _SUMMARY, _NOTHING = range(4)
 _BLOCK_SCHEMA = "shard int, kind int, block binary, summary array<long>"
 _BLOCK = pa.schema({"shard": pa.int32(), "kind": pa.int32(), "block": pa.binary(), "summary": pa.list_(pa.int64())})
@@ -89,8 +98,8 @@ class Layout:
 
     @property
     def word_lookup(self) -> Lookup:
-        shards = np.uint64(self.vocabulary_shards)
-        return Lookup("words", _vocabulary(self.folder), lambda work: ((work["hashes"] >> 1) % shards, work["hashes"]))
+        shards, table, size = np.uint64(self.vocabulary_shards), _vocabulary(self.folder), self.vocabulary_bytes
+        return Lookup("words", table, size, lambda work: ((work["hashes"] >> 1) % shards, work["hashes"]))
 
     @staticmethod
     def word_ids(work: Work) -> np.ndarray:
@@ -140,21 +149,25 @@ def count_words(space: Scratch, texts: DataFrame, folder: str, order: int) -> La
     return Layout(folder, order, tokens, counted.rows, word_shards, 24 * counted.rows, shards, salts)
 
 
-def count_ngrams(texts: DataFrame, layout: Layout) -> list[OrderSummary]:
-    """Store the n-grams of all orders in one job with a shuffle per order and hop; return the summaries by order."""
+def count_ngrams(space: Scratch, texts: DataFrame, layout: Layout) -> list[OrderSummary]:
+    """Store the n-grams of all orders, with a shuffle per order and hop; return the summaries by order.
+
+    Each order is a step of its own, so its shuffle files are gone before the next order adds to the model's.
+    """
 
     def highest_order(work: Work) -> pa.RecordBatch:
         grams = [column[work["codes"] != 0] for column in layout.grams(work, layout.order)]
         return _messages(_blocks(layout, _GRAMS, grams))
 
-    lookups = [[layout.word_lookup]]
-    blocks = with_lookups(texts, layout.tokenize, lookups, highest_order, _BLOCK_SCHEMA, layout.vocabulary_bytes)
+    chunks = min(_MAX_PACKED_CHUNKS, layout.shards // SHARDS_PER_CHUNK + 1)
+    blocks = with_lookups(texts, layout.tokenize, [[layout.word_lookup]], highest_order, _BLOCK_SCHEMA, chunks)
     every_shard = texts.sparkSession.range(layout.shards).select(F.col("id").cast("int").alias("shard"))
     blocks = blocks.unionByName(every_shard.withColumn("kind", F.lit(_NOTHING)), allowMissingColumns=True)
     for order in range(layout.order, 0, -1):
-        for hop in range(1, len(strides(layout.shards))):
-            blocks = _relayed(blocks, layout, order, hop)
-        blocks = _store_order(blocks, layout, order)
+        turns = min(_MAX_TURNS, layout.shards // SHARDS_PER_TURN + 1) if order == layout.order - 1 else 1
+        turn_of_block = F.expr(f"shard div {strides(layout.shards)[0]} % {turns}")
+        shares = [blocks.where(turn_of_block == turn) for turn in range(turns)]
+        blocks = union_all(space.write(_store_order(share, layout, order)) for share in shares)
     order, *figures = (F.col("summary")[place] for place in range(8))
     totals = sorted(blocks.groupBy(order).agg(*map(F.sum, figures)).collect())
     return [OrderSummary(*row[1:4], list(row[4:])) for row in totals]
@@ -206,6 +219,8 @@ def _store_order(blocks: DataFrame, layout: Layout, order: int) -> DataFrame:
             rows += _blocks(layout, _CONTEXTS, [*grams[:-1], counts])
         return pa.Table.from_batches([_messages(rows)])
 
+    for hop in range(1, len(strides(layout.shards))):
+        blocks = _relayed(blocks, layout, order, hop)
     return blocks.repartitionById(layout.shards, "shard").groupBy("shard").applyInArrow(store, _BLOCK_SCHEMA)
 
 
