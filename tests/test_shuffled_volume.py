@@ -50,3 +50,11 @@ def test_descent_shuffles_no_pairs_and_does_not_depend_on_the_blocks(spark, reco
     monkeypatch.setattr(node_blocks, "BLOCK_NODES", 250)
     in_many = NeighbourGraph.build(records, SPACE, str(tmp_path / "many"))
     assert rows(in_many.edges()) == rows(graph.edges())
+
+
+def test_rewiring_shuffles_no_paths(spark, records, tmp_path):
+    index = GraphIndex.build(records, SPACE, str(tmp_path)).update(deleted_ids=spark.range(0, SIZE, 3))
+    with shuffled_rows(spark) as counts:
+        rewired = index.compact()
+    assert 0 < sum(counts) < 8 * 16 * SIZE
+    assert rewired.nodes().where(F.size("neighbours") > 0).count() == 2 * SIZE // 3
