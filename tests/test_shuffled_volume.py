@@ -58,3 +58,16 @@ def test_rewiring_shuffles_no_paths(spark, records, tmp_path):
         rewired = index.compact()
     assert 0 < sum(counts) < 8 * 16 * SIZE
     assert rewired.nodes().where(F.size("neighbours") > 0).count() == 2 * SIZE // 3
+
+
+def test_a_query_under_a_narrow_filter_is_not_copied_for_each_cell(spark, records, tmp_path, monkeypatch):
+    index = CellIndex.build(records.withColumn("part", F.col("record_id") % 50), SPACE, str(tmp_path), cells=100)
+    asking = queries_of(spark, VECTORS[:2000].tolist()).withColumn("part", F.col("query_id") % 50)
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", 10_000)
+    written, checkpoint = [], type(asking).checkpoint
+    monkeypatch.setattr(type(asking), "checkpoint", lambda frame: written.append(checkpoint(frame)) or written[-1])
+    found = hit_lists(index.search_pruned(asking, 5, Scope(same=("part",))))
+    assert max(frame.count() for frame in written if "query_vector" in frame.columns) == len(found) == 2000
+    for key in range(0, 2000, 41):
+        nearest = POINTS.nearest(VECTORS[key].astype(float), 5, lambda other: (other - key) % 50 == 0)
+        assert found[key] == [hit for hit, _ in nearest]

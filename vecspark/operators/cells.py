@@ -9,7 +9,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.matrices import as_sources, as_targets, nearest_rows, row_blocks, true_positions, with_margin
+from vecspark.functions.matrices import (
+    as_sources,
+    as_targets,
+    nearby_groups,
+    nearest_rows,
+    row_blocks,
+    true_positions,
+    with_margin,
+)
 
 # The most numbers in a set of centres. Every executor holds the centres, and every table by cell is this small.
 MAX_CENTRE_NUMBERS = 1 << 21
@@ -17,6 +25,9 @@ MAX_CENTRE_NUMBERS = 1 << 21
 # Cells that only spread work are fitted to this many sampled points each.
 SAMPLE_PER_CELL = 16
 
+# Cells are lined up in about this many groups of nearby ones.
+_LINED_UP_GROUPS = 1024
+
 # Pairs of a point's row and the label of a cell.
 Visits = tuple[np.ndarray, np.ndarray]
 
@@ -56,6 +67,14 @@ class Cells:
         radii[places] = np.maximum(radii[places], found["radius"].to_numpy())
         return replace(self, sizes=sizes, radii=radii)
 
+    def lined_up(self) -> np.ndarray:
+        """For each cell, about the share of all records before it in an order that keeps nearby cells together."""
+        ones = np.ones(len(self.labels))
+        order = np.concatenate(nearby_groups(self.centres, ones, len(ones) // _LINED_UP_GROUPS))
+        sizes, shares = (ones if self.sizes is None else self.sizes)[order], np.empty(len(ones))
+        shares[order] = (np.cumsum(sizes) - sizes) / max(1, sizes.sum())
+        return shares
+
     def nearest(self, points: np.ndarray, count: int, min_records: int = 0) -> np.ndarray:
         """A mask of each point's ``count`` nearest cells, and of further ones until they hold ``min_records``."""
         enough = np.searchsorted(np.cumsum(np.sort(self.sizes)), min_records) + 1 if min_records else 0

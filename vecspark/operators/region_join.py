@@ -8,17 +8,19 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecspark.functions.matrices import equal_runs, nearest_rows
 from vecspark.operators.bucket_search import Search
 from vecspark.operators.cells import SAMPLE_PER_CELL, Cells, max_cells
 from vecspark.operators.kmeans import fit_sample
-from vecspark.operators.outwards import also_by_block, outward_step, widen_until_bounded
-from vecspark.operators.regions import Regions
+from vecspark.operators.outwards import outward_step, widen_until_bounded
+from vecspark.operators.regions import BUNDLE, BUNDLES, Regions
 from vecspark.operators.subcells import Subcells
 from vecspark.plans.bounded import training_sample
-from vecspark.plans.buckets import buckets_per_tile, is_among
-from vecspark.plans.shared import checkpoint
+from vecspark.plans.buckets import is_among, only_visited, rows_per_bundle
+from vecspark.plans.shared import checkpoint, pin
+from vecspark.plans.skew import join_null_safe
 
 ROWS_PER_CELL = 1024
 
@@ -27,6 +29,9 @@ MAX_CELL_EXCESS = 16
 
 _MAX_SAMPLED_COPIES = 4
 
+# Bundles end at the borders of cells, so they aim at only this share of a tile.
+_BUNDLE_FILL = 2 / 3
+
 
 def cell_count(rows: int, dim: int) -> int:
     """The number of cells for a join: ``ROWS_PER_CELL`` each, until finding a cell costs more than searching it."""
@@ -42,15 +47,13 @@ def needs_subcells(rows: int, cells: int) -> bool:
 class RegionJoin:
     """A search among ``records`` that are assigned to ``regions``.
 
-    ``thinned`` records are checkpointed and hold no spare copies. ``block_cells`` consecutive cells together fill
-    about one tile.
+    ``thinned`` records are checkpointed and hold no spare copies.
     """
 
     search: Search
     regions: Regions
     records: DataFrame
     thinned: bool = False
-    block_cells: int = 1
     subcells: Subcells | None = None
 
     @classmethod
@@ -69,29 +72,65 @@ class RegionJoin:
             records = checkpoint(search.without_spare_copies(records, k))
             subcells = Subcells.fit(records, search.space, [*regions.group, regions.cell_column], ROWS_PER_CELL, seed)
             return cls(search, regions.measured(records), subcells.assign(records), thinned=True, subcells=subcells)
-        if cells_with_copies:
-            has_copies = is_among(regions.cell_column, pa.array(cells_with_copies))
-            thinned = checkpoint(search.without_spare_copies(records.where(has_copies), k))
-            records = records.where(~has_copies).unionByName(thinned)
-        return cls(search, regions.measured(records), records, True, buckets_per_tile(rows // count))
-
-    def search_cells(self, visits: DataFrame, block_cells: int = 1) -> DataFrame:
-        """Unranked hits of queries that have one row for each cell, or block of cells, that they visit."""
+        records = _thinned(search, records, regions.cell_column, cells_with_copies, k)
+        return cls(search, regions.measured(records), records, thinned=True)
+
+    def search_cells(self, visits: DataFrame) -> DataFrame:
+        """Unranked hits of queries that have one row for each cell that they visit."""
         if self.subcells:
             return self.subcells.search(self.search, visits, self.records)
-        cell = self.regions.cell_column
-        return self.search.in_buckets(visits, also_by_block(self.records, cell, block_cells), cell, self.thinned)
+        return self.search.in_buckets(visits, self.records, self.regions.cell_column, self.thinned)
 
     def search_outwards(self, queries: DataFrame, first_cells: int = 1, effort: float = 1.0) -> DataFrame:
         """Unranked hits of prepared queries from all cells that can hold one; exact at an ``effort`` of 1."""
+        cell = self.regions.cell_column
 
         def visit(pending: DataFrame, seen: int, horizon: int) -> DataFrame:
-            block_cells = self.block_cells if seen else 1
-            step = outward_step(self.search.space, seen, horizon, block_cells, effort)
-            return self.search_cells(self.regions.visits(pending, step), block_cells)
+            listed = self.regions.with_visits(pending, outward_step(self.search.space, seen, horizon, 1, effort))
+            if self.subcells:
+                return self.search_cells(listed.withColumn(cell, F.explode(cell)))
+            return self._search_listed(listed)
 
         return widen_until_bounded(queries, visit, self.regions.most_cells, first_cells)
 
+    def _search_listed(self, queries: DataFrame) -> DataFrame:
+        """Unranked hits of queries that list their cells.
+
+        A query may list most cells, so it is not copied for each. Few queries are broadcast. Else the records that pass
+        the same equalities are gathered into bundles of nearby cells, and a query travels once to each that it needs.
+        """
+        search, regions, records, cell = self.search, self.regions, self.records, self.regions.cell_column
+        same, listed = search.scope.same, pin(queries, largest_k=F.max("k"))
+        if listed.is_small:
+            return search.scan(listed.frame, records, cell)
+        if not self.thinned:
+            records = only_visited(records, listed.frame.select(F.explode(cell).alias(cell)), [cell])
+        asked = pin(listed.frame.select(*same).distinct()).for_join() if same else None
+        sizes = (join_null_safe(records, asked, same, "left_semi") if same else records).groupBy(*same)
+        sizes = pin(sizes.agg(F.count("*").alias(BUNDLES)), records=F.sum(BUNDLES))
+        tile_rows = rows_per_bundle(records, sizes.metrics["records"] or 0, search.space.dim)
+        records = search.needed(records, cell)
+        if not self.thinned:
+            crowded = [label for cells in regions.cells.values() for label in cells.labels[cells.sizes > tile_rows]]
+            records = _thinned(search, records, cell, crowded, listed.metrics["largest_k"])
+        bundles = F.ceil(F.col(BUNDLES) / (_BUNDLE_FILL * tile_rows))
+        if same:
+            split = pin(sizes.frame.withColumn(BUNDLES, bundles).where(F.col(BUNDLES) > 1)).for_join()
+            sides = [join_null_safe(rows, split, same, "left").fillna(1, [BUNDLES]) for rows in (listed.frame, records)]
+        else:
+            count = F.lit(sizes.frame.select(bundles).first()[0]).cast("long")
+            sides = [rows.withColumn(BUNDLES, count) for rows in (listed.frame, records)]
+        visits, records = regions.bundled_visits(sides[0]), regions.bundled_records(sides[1])
+        return search.in_bundles(visits, records, BUNDLE, cell, tile_rows)
+
+
+def _thinned(search: Search, records: DataFrame, cell: str, labels: list[int], k: int) -> DataFrame:
+    """The records without the spare copies in these cells."""
+    if not labels:
+        return records
+    has_copies = is_among(cell, pa.array(labels))
+    return records.where(~has_copies).unionByName(checkpoint(search.without_spare_copies(records.where(has_copies), k)))
+
 
 def _fitted(regions: Regions, sample: pa.Table, spark: SparkSession) -> tuple[Regions, list[int]]:
     """Regions in which each group has its share of cells, and the labels of the cells that hold many copies.

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecspark.functions.matrices import equal_runs, nearest_rows, ragged_lists
+from vecspark.functions.matrices import equal_runs, nearest_rows, places_in_runs, ragged_lists, row_blocks
 from vecspark.functions.vectors import INFINITY
 from vecspark.operators.cells import Cells, Chooser, Visits, all_visits
 from vecspark.operators.space import Space
 
+# The columns for a bundle of nearby cells that are shuffled together, and for the number of such bundles.
+BUNDLE, BUNDLES = "_bundle", "_bundles"
+
 
 @dataclass(frozen=True)
 class Regions:
@@ -98,10 +104,52 @@ class Regions:
         """One row for each query and each of its ``nearest_cells``."""
         return queries.withColumn(self.cell_column, F.explode(self.nearest_cells("query_vector", count, min_records)))
 
-    def visits(self, queries: DataFrame, choose: Chooser) -> DataFrame:
-        """One row for each query and each label that ``choose`` gives it."""
-        labels = self._chosen_cells(choose, "query_vector", F.col("bound"))
-        return queries.withColumn(self.cell_column, F.explode(labels))
+    def with_visits(self, queries: DataFrame, choose: Chooser) -> DataFrame:
+        """Each query with the list of the labels that ``choose`` gives it."""
+        return queries.withColumn(self.cell_column, self._chosen_cells(choose, "query_vector", F.col("bound")))
+
+    def bundled_records(self, records: DataFrame) -> DataFrame:
+        """Add the ``BUNDLE`` of each record's cell, where ``BUNDLES`` says into how many the cells are gathered."""
+        bundle_of = self._bundle_of
+
+        @F.arrow_udf("long")
+        def bundle(keys: pa.Array, labels: pa.Array, counts: pa.Array) -> pa.Array:
+            return pa.array(bundle_of(keys.to_numpy(), labels.to_numpy(), counts.to_numpy()))
+
+        return records.withColumn(BUNDLE, bundle(self.group_key(), self.cell_column, BUNDLES)).drop(BUNDLES)
+
+    def bundled_visits(self, queries: DataFrame) -> DataFrame:
+        """The same for queries ``with_visits``: one row for each bundle, with the cells that are visited in it."""
+        bundle_of, cell = self._bundle_of, self.cell_column
+        kept = queries.drop(cell, BUNDLES).columns
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (batch[rows] for batch in batches for rows in row_blocks(len(batch), self.most_cells)):
+                owners, labels = pc.list_parent_indices(batch[cell]).to_numpy(), batch[cell].flatten().to_numpy()
+                bundles = bundle_of(batch["group_key"].to_numpy()[owners], labels, batch[BUNDLES].to_numpy()[owners])
+                order = np.lexsort((bundles, owners))
+                bundles = bundles[order]
+                firsts = np.flatnonzero((places_in_runs(owners) == 0) | (places_in_runs(bundles) == 0))
+                lists = ragged_lists(np.diff(firsts, append=len(order)), labels[order])
+                visits = batch.select(kept).take(owners[firsts]).append_column(cell, lists)
+                yield visits.append_column(BUNDLE, pa.array(bundles[firsts]))
+
+        schema = queries.select(*kept, cell, F.col(BUNDLES).alias(BUNDLE)).schema
+        return queries.select("*", self.group_key()).mapInArrow(split, schema)
+
+    @cached_property
+    def _bundle_of(self) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        lines = {key: (cells.labels, cells.lined_up()) for key, cells in self.cells.items()}
+
+        def bundle_of(keys: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            bundles = np.zeros(len(keys), np.int64)
+            for key, rows in equal_runs(keys):
+                if key in lines:
+                    known, shares = lines[key]
+                    bundles[rows] = shares[known.searchsorted(labels[rows])] * counts[rows]
+            return bundles
+
+        return bundle_of
 
     def _chosen_cells(self, choose: Chooser, vector: str, bound: Column) -> Column:
         @F.arrow_udf("array<long>")

@@ -3,7 +3,8 @@
 A bucket is the rows of both sides with one value of the key columns; null equals null. A kernel reduces the
 buckets it is given to partial results, such as each query's best hits or its number of matches, and the
 caller merges those. Every left row meets every right row of its bucket exactly once. The last key of a right
-row may be a list of distinct values, which puts the row into a bucket for each.
+row may be a list of distinct values, which puts the row into a bucket for each. So may that of a left row in
+``scan_buckets``, and its ``within`` column in ``map_bundles``.
 """
 
 from __future__ import annotations
@@ -54,6 +55,13 @@ def map_buckets(
     return _tile_buckets(left.frame, one_bucket_per_row(stored, keys), keys, kernel, schema)
 
 
+def map_bundles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], within: str, kernel: Kernel, schema: T.StructType, rows: int
+) -> DataFrame:
+    """Shuffle stored rows by ``keys`` into tiles of about so many ``rows``, where ``within`` names the buckets."""
+    return _tile_buckets(left, right, keys, kernel, schema, [within], rows)
+
+
 def is_list(rows: DataFrame, key: str) -> bool:
     return isinstance(rows.schema[key].dataType, T.ArrayType)
 
@@ -69,7 +77,8 @@ def scan_buckets(
     if left.num_rows == 0:
         return no_rows(right.sparkSession, schema)
     for key in keys:
-        right = right.where(is_among(key, left[key], any_element=is_list(right, key)))
+        values = pc.list_flatten(left[key]) if pa.types.is_list(left[key].type) else left[key]
+        right = right.where(is_among(key, values, any_element=is_list(right, key)))
     shipped = right.sparkSession.sparkContext.broadcast(left.combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +103,12 @@ def buckets_per_tile(rows_per_bucket: int) -> int:
     return max(1, TILE_ROWS // max(1, rows_per_bucket))
 
 
+def rows_per_bundle(right: DataFrame, rows: int, dim: int) -> int:
+    """The tile size for ``map_bundles``. Short vectors allow larger tiles, as long as every core still gets several."""
+    even_share = rows // (4 * right.sparkSession.sparkContext.defaultParallelism)
+    return max(TILE_ROWS, min(even_share, TILE_ROWS * min(8, 256 // dim)))
+
+
 def is_among(column: str, values: pa.Array | pa.ChunkedArray, any_element: bool = False) -> Column:
     """A filter that scans can push down and that keeps at least the rows with one of these values.
 
@@ -112,13 +127,20 @@ def is_among(column: str, values: pa.Array | pa.ChunkedArray, any_element: bool
 
 
 def _tile_buckets(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str | T.StructType
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    kernel: Kernel,
+    schema: str | T.StructType,
+    within: Sequence[str] = (),
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Shuffle both sides by bucket, cutting a crowded bucket into a grid of tiles of bounded size."""
+    tile_rows = tile_rows or TILE_ROWS
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     grid = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if(F.col("_is_left")) / TILE_ROWS).alias("_left_shards"),
-        F.ceil(F.count_if(~F.col("_is_left")) / TILE_ROWS).alias("_right_shards"),
+        F.ceil(F.count_if(F.col("_is_left")) / tile_rows).alias("_left_shards"),
+        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_shards"),
     )
     grid = pin(grid.where("_left_shards > 0 AND _right_shards > 0")).for_join()
     shards = ["_left_shard", "_right_shard"]
@@ -134,7 +156,7 @@ def _tile_buckets(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_tiles(batches):
             lefts, rights = (pa.Table.from_struct_array(whole(tiles[side]).drop_null()) for side in ("left", "right"))
-            buckets = _shared_buckets(lefts, rights, [*keys, *shards])
+            buckets = _shared_buckets(lefts, rights, [*keys, *shards, *within])
             yield from kernel(lefts.drop_columns(shards), [(rights.drop_columns(shards), buckets)])
 
     both = tiled(left, "left", "right").unionByName(tiled(right, "right", "left"), allowMissingColumns=True)
@@ -156,10 +178,14 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _shared_buckets(left: pa.Table, right: pa.Table, keys: Sequence[str]) -> list[Bucket]:
+    if keys and pa.types.is_list(left[keys[-1]].type):
+        return [(left_rows, right_rows) for right_rows, left_rows in _shared_buckets(right, left, keys)]
     if keys and pa.types.is_list(right[keys[-1]].type):
         *others, last = keys
-        owners = pc.list_parent_indices(whole(right[last])).to_numpy()
-        flat = pa.table({key: right[key].take(owners) for key in others} | {last: whole(right[last]).flatten()})
+        values = whole(right[last]).flatten()
+        is_shared = pc.is_in(values, pc.unique(left[last]))
+        owners = pc.list_parent_indices(whole(right[last])).filter(is_shared).to_numpy()
+        flat = pa.table({key: right[key].take(owners) for key in others} | {last: values.filter(is_shared)})
         return [(left_rows, owners[right_rows]) for left_rows, right_rows in _shared_buckets(left, flat, keys)]
     codes = np.zeros(left.num_rows + right.num_rows, np.int64)
     for key in keys:
