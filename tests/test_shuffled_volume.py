@@ -71,3 +71,14 @@ def test_a_query_under_a_narrow_filter_is_not_copied_for_each_cell(spark, record
     for key in range(0, 2000, 41):
         nearest = POINTS.nearest(VECTORS[key].astype(float), 5, lambda other: (other - key) % 50 == 0)
         assert found[key] == [hit for hit, _ in nearest]
+
+
+def test_a_forest_too_large_to_broadcast_is_routed_a_few_trees_at_a_time(records, tmp_path, monkeypatch):
+    shuffled, grow = [], forest._grow
+    monkeypatch.setattr(forest, "TASK_POINTS", 500)
+    monkeypatch.setattr(forest, "_grow", lambda points, *rest: shuffled.append(points.count()) or grow(points, *rest))
+    at_once = forest.Forest.build(records, SPACE, str(tmp_path / "at_once"), trees=5)
+    shuffled.clear()
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", 4500)
+    in_turns = forest.Forest.build(records, SPACE, str(tmp_path / "in_turns"), trees=5)
+    assert sum(shuffled) < 5 * SIZE / 2 and rows(in_turns.leaves()) == rows(at_once.leaves())
