@@ -82,3 +82,13 @@ def test_a_forest_too_large_to_broadcast_is_routed_a_few_trees_at_a_time(records
     monkeypatch.setattr(shared, "BROADCAST_BYTES", 4500)
     in_turns = forest.Forest.build(records, SPACE, str(tmp_path / "in_turns"), trees=5)
     assert sum(shuffled) < 5 * SIZE / 2 and rows(in_turns.leaves()) == rows(at_once.leaves())
+
+
+def test_a_box_tree_does_not_write_its_points_for_each_level(records, tmp_path, monkeypatch):
+    in_one_task = box_tree.BoxTree.build(records, SPACE, str(tmp_path / "one"))
+    written, write = [], box_tree.shared_table
+    monkeypatch.setattr(box_tree, "TASK_POINTS", 400)
+    monkeypatch.setattr(box_tree, "shared_table", lambda frame: written.extend(frame.columns) or write(frame))
+    by_levels = box_tree.BoxTree.build(records, SPACE, str(tmp_path / "levels"))
+    assert "point" not in written and rows(by_levels.nodes()) == rows(in_one_task.nodes())
+    assert rows(by_levels.records()) == rows(in_one_task.records())

@@ -262,7 +262,7 @@ def _grow(points: Pinned, largest: int, dim: int, leaf_size: int) -> tuple[DataF
         large = pin(_boxes(level, dim).where(F.col("members") > most), members=F.sum("members"))
         if large.metrics["members"] < rows:
             small.append(level.join(large.for_join(), "node", "left_anti"))
-        level, rows, largest = shared_table(_halved(level, large)), large.metrics["members"], math.ceil(largest / 2)
+        level, rows, largest = _halved(level, large), large.metrics["members"], math.ceil(largest / 2)
         upper.append(large.frame)
 
     def grow(table: pa.Table) -> pa.Table:
@@ -296,14 +296,18 @@ def _boxes(level: DataFrame, dim: int) -> DataFrame:
 
 
 def _halved(level: DataFrame, boxes: Pinned) -> DataFrame:
-    """The points under their nodes' children. Only the elements that they are split by are sorted."""
+    """The points under their nodes' children. Only the elements that they are split by are sorted.
+
+    While the medians can be broadcast, the points find their nodes as they are read and are not written again.
+    """
     place = F.struct(F.element_at("point", F.col("split_position")).alias("element"), "record_id")
     keyed = join_to_measured(level, boxes, ["node"]).select("node", "split_position", place.alias("place"))
     numbered, _ = number_rows(keyed, ["node", "place"], "number")
     middles = numbered.groupBy("node").agg(F.expr("min(number) + count(1) div 2 AS number"))
-    medians = pin(numbered.join(middles, ["node", "number"]))
+    medians = pin(numbered.join(F.broadcast(middles) if boxes.is_small else middles, ["node", "number"]), shared_table)
     child = 2 * F.col("node") + (place >= F.col("place")).cast("long")
-    return join_to_measured(level, medians, ["node"]).withColumn("node", child).select(level.columns)
+    halved = join_to_measured(level, medians, ["node"]).withColumn("node", child).select(level.columns)
+    return halved if medians.is_small else shared_table(halved)
 
 
 def _grow_subtree(table: pa.Table, dim: int, leaf_size: int) -> pa.Table:
