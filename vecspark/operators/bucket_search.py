@@ -24,7 +24,7 @@ from vecspark.functions.vectors import INFINITY
 from vecspark.operators.best_hits import BestHits
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.plans.buckets import Meetings, map_buckets, map_bundles, one_bucket_per_row, only_visited, scan_buckets
+from vecspark.plans.buckets import Bundles, Meetings, map_buckets, one_bucket_per_row, only_visited, scan_buckets
 from vecspark.plans.ranking import MAX_WINDOW_LIMIT, first_per_group
 from vecspark.plans.shared import pin
 
@@ -63,10 +63,9 @@ class Search:
         schema, records = self._hit_schema(queries.schema, records.schema), self.needed(records, *keys)
         return scan_buckets(queries.toArrow(), records, [*self.scope.same, *keys], self._best_hits, schema)
 
-    def in_bundles(self, visits: DataFrame, records: DataFrame, bundle: str, key: str, tile_rows: int) -> DataFrame:
-        """Unranked hits of queries with one row per ``bundle`` of buckets; ``key`` lists those that they visit."""
-        schema, records = self._hit_schema(visits.schema, records.schema), self.needed(records, bundle, key)
-        return map_bundles(visits, records, [*self.scope.same, bundle], key, self._best_hits, schema, tile_rows)
+    def in_bundles(self, visits: DataFrame, records: Bundles) -> DataFrame:
+        """Unranked hits of queries with one row per bundle of the records, which lists the buckets that they visit."""
+        return records.meet(visits, self._best_hits, self._hit_schema(visits.schema, records.right.schema))
 
     def in_buckets(self, visits: DataFrame, records: DataFrame, key: str, thinned: bool = False) -> DataFrame:
         """Unranked hits of queries that have one row for each bucket, named by ``key``, that they visit.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,8 +19,8 @@ from vecspark.operators.outwards import outward_step, widen_until_bounded
 from vecspark.operators.regions import BUNDLE, BUNDLES, Regions
 from vecspark.operators.subcells import Subcells
 from vecspark.plans.bounded import training_sample
-from vecspark.plans.buckets import is_among, only_visited, rows_per_bundle
-from vecspark.plans.shared import checkpoint, pin
+from vecspark.plans.buckets import Bundles, is_among, rows_per_bundle
+from vecspark.plans.shared import Pinned, checkpoint, pin, union_all
 from vecspark.plans.skew import join_null_safe
 
 ROWS_PER_CELL = 1024
@@ -82,46 +83,57 @@ class RegionJoin:
         return self.search.in_buckets(visits, self.records, self.regions.cell_column, self.thinned)
 
     def search_outwards(self, queries: DataFrame, first_cells: int = 1, effort: float = 1.0) -> DataFrame:
-        """Unranked hits of prepared queries from all cells that can hold one; exact at an ``effort`` of 1."""
-        cell = self.regions.cell_column
+        """Unranked hits of prepared queries from all cells that can hold one; exact at an ``effort`` of 1.
+
+        A query may list most cells, so it is not copied for each. Few queries are broadcast. For many, a record is
+        shuffled in the first pass that visits its cell, and waits there for the queries of the later passes.
+        """
+        cell, gathered_cells, searches = self.regions.cell_column, set(), []
 
         def visit(pending: DataFrame, seen: int, horizon: int) -> DataFrame:
-            listed = self.regions.with_visits(pending, outward_step(self.search.space, seen, horizon, 1, effort))
+            queries = self.regions.with_visits(pending, outward_step(self.search.space, seen, horizon, 1, effort))
             if self.subcells:
-                return self.search_cells(listed.withColumn(cell, F.explode(cell)))
-            return self._search_listed(listed)
+                return self.search_cells(queries.withColumn(cell, F.explode(cell)))
+            listed = pin(queries, largest_k=F.max("k"))
+            if listed.is_small:
+                return self.search.scan(listed.frame, self.records, cell)
+            # The number of labels is bounded by max_cells.
+            visited = listed.frame.select(F.explode(cell)).distinct().toArrow()[0].to_pylist()
+            if not visited:
+                return self.search.scan(listed.frame.limit(0), self.records, cell)
+            if new := sorted(set(visited) - gathered_cells):
+                gathered_cells.update(new)
+                searches.append(self._bundled(new, listed))
+            return union_all(search(listed.frame) for search in searches)
 
         return widen_until_bounded(queries, visit, self.regions.most_cells, first_cells)
 
-    def _search_listed(self, queries: DataFrame) -> DataFrame:
-        """Unranked hits of queries that list their cells.
+    def _bundled(self, labels: list[int], listed: Pinned) -> Callable[[DataFrame], DataFrame]:
+        """A search in the cells with these labels, for any of the ``listed`` queries in this pass or a later one.
 
-        A query may list most cells, so it is not copied for each. Few queries are broadcast. Else the records that pass
-        the same equalities are gathered into bundles of nearby cells, and a query travels once to each that it needs.
+        The records that pass the same equalities are gathered into bundles of nearby cells, and a query travels once
+        to each that it needs.
         """
-        search, regions, records, cell = self.search, self.regions, self.records, self.regions.cell_column
-        same, listed = search.scope.same, pin(queries, largest_k=F.max("k"))
-        if listed.is_small:
-            return search.scan(listed.frame, records, cell)
-        if not self.thinned:
-            records = only_visited(records, listed.frame.select(F.explode(cell).alias(cell)), [cell])
-        asked = pin(listed.frame.select(*same).distinct()).for_join() if same else None
-        sizes = (join_null_safe(records, asked, same, "left_semi") if same else records).groupBy(*same)
-        sizes = pin(sizes.agg(F.count("*").alias(BUNDLES)), records=F.sum(BUNDLES))
-        tile_rows = rows_per_bundle(records, sizes.metrics["records"] or 0, search.space.dim)
-        records = search.needed(records, cell)
+        search, regions, cell, same = self.search, self.regions, self.regions.cell_column, self.search.scope.same
+        records = search.needed(self.records.where(is_among(cell, pa.array(labels))), cell)
+        if same and (asked := pin(listed.frame.select(*same).distinct())).is_small:
+            records = join_null_safe(records, asked.for_join(), same, "left_semi")
+        sizes = pin(records.groupBy(*same).agg(F.count("*").alias(BUNDLES)), records=F.sum(BUNDLES))
+        rows = sizes.metrics["records"] or 0
+        tile_rows = rows_per_bundle(records, rows, search.space.dim)
         if not self.thinned:
             crowded = [label for cells in regions.cells.values() for label in cells.labels[cells.sizes > tile_rows]]
             records = _thinned(search, records, cell, crowded, listed.metrics["largest_k"])
-        bundles = F.ceil(F.col(BUNDLES) / (_BUNDLE_FILL * tile_rows))
-        if same:
-            split = pin(sizes.frame.withColumn(BUNDLES, bundles).where(F.col(BUNDLES) > 1)).for_join()
-            sides = [join_null_safe(rows, split, same, "left").fillna(1, [BUNDLES]) for rows in (listed.frame, records)]
-        else:
-            count = F.lit(sizes.frame.select(bundles).first()[0]).cast("long")
-            sides = [rows.withColumn(BUNDLES, count) for rows in (listed.frame, records)]
-        visits, records = regions.bundled_visits(sides[0]), regions.bundled_records(sides[1])
-        return search.in_bundles(visits, records, BUNDLE, cell, tile_rows)
+        counts = sizes.frame.withColumn(BUNDLES, F.ceil(F.col(BUNDLES) / (_BUNDLE_FILL * tile_rows)))
+        split = pin(counts.where(F.col(BUNDLES) > 1)).for_join() if same else None
+
+        def counted(side: DataFrame) -> DataFrame:
+            if same:
+                return join_null_safe(side, split, same, "left").fillna(1, [BUNDLES])
+            return side.withColumn(BUNDLES, F.lit(math.ceil(rows / (_BUNDLE_FILL * tile_rows))).cast("long"))
+
+        bundles = Bundles.of(regions.bundled_records(counted(records)), rows, [*same, BUNDLE], cell, tile_rows)
+        return lambda queries: search.in_bundles(regions.bundled_visits(counted(queries), labels), bundles)
 
 
 def _thinned(search: Search, records: DataFrame, cell: str, labels: list[int], k: int) -> DataFrame:

@@ -118,14 +118,16 @@ class Regions:
 
         return records.withColumn(BUNDLE, bundle(self.group_key(), self.cell_column, BUNDLES)).drop(BUNDLES)
 
-    def bundled_visits(self, queries: DataFrame) -> DataFrame:
-        """The same for queries ``with_visits``: one row for each bundle, with the cells that are visited in it."""
-        bundle_of, cell = self._bundle_of, self.cell_column
+    def bundled_visits(self, queries: DataFrame, among: list[int]) -> DataFrame:
+        """The same for queries ``with_visits``: one row per bundle, with its visited cells ``among`` these."""
+        bundle_of, cell, wanted = self._bundle_of, self.cell_column, np.array(among, np.int64)
         kept = queries.drop(cell, BUNDLES).columns
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (batch[rows] for batch in batches for rows in row_blocks(len(batch), self.most_cells)):
                 owners, labels = pc.list_parent_indices(batch[cell]).to_numpy(), batch[cell].flatten().to_numpy()
+                is_wanted = np.isin(labels, wanted)
+                owners, labels = owners[is_wanted], labels[is_wanted]
                 bundles = bundle_of(batch["group_key"].to_numpy()[owners], labels, batch[BUNDLES].to_numpy()[owners])
                 order = np.lexsort((bundles, owners))
                 bundles = bundles[order]

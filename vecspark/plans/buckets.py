@@ -4,12 +4,13 @@ A bucket is the rows of both sides with one value of the key columns; null equal
 buckets it is given to partial results, such as each query's best hits or its number of matches, and the
 caller merges those. Every left row meets every right row of its bucket exactly once. The last key of a right
 row may be a list of distinct values, which puts the row into a bucket for each. So may that of a left row in
-``scan_buckets``, and its ``within`` column in ``map_bundles``.
+``scan_buckets``, and its ``within`` column in ``Bundles.meet``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecspark.functions.matrices import value_codes, whole
+from vecspark.plans.blocks import RowBlocks, frame_of
 from vecspark.plans.bounded import MAX_PARTIAL_RESULTS
 from vecspark.plans.shared import Pinned, checkpoint, no_rows, pin
 from vecspark.plans.skew import join_null_safe
@@ -26,6 +28,12 @@ from vecspark.plans.skew import join_null_safe
 # About the most rows of one side of a bucket that meet in one task.
 TILE_ROWS = 16_384
 
+# Bundles fill blocks of at least this many rows, unless that would leave cores idle.
+_MIN_BLOCK_ROWS = 16_384
+
+# The left rows that visit one block may fill this many tiles. More are too much work for its one task.
+_MAX_VISITING_TILES = 4
+
 # Up to this many visited keys are listed in a filter; more are joined.
 MAX_PUSHED_VALUES = 1 << 18
 _MAX_PUSHED_BYTES = 4 << 20
@@ -55,11 +63,61 @@ def map_buckets(
     return _tile_buckets(left.frame, one_bucket_per_row(stored, keys), keys, kernel, schema)
 
 
-def map_bundles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], within: str, kernel: Kernel, schema: T.StructType, rows: int
-) -> DataFrame:
-    """Shuffle stored rows by ``keys`` into tiles of about so many ``rows``, where ``within`` names the buckets."""
-    return _tile_buckets(left, right, keys, kernel, schema, [within], rows)
+@dataclass(frozen=True)
+class Bundles:
+    """Stored right rows that are shuffled once, by ``keys``, and then meet any number of left tables where they lie.
+
+    ``within`` names the buckets of a bundle. One of more than ``tile_rows`` is ``crowded``, and spread over blocks.
+    """
+
+    right: DataFrame
+    keys: Sequence[str]
+    within: str
+    tile_rows: int
+    crowded: Pinned
+    blocks: RowBlocks
+
+    @classmethod
+    def of(cls, right: DataFrame, rows: int, keys: Sequence[str], within: str, tile_rows: int) -> Bundles:
+        """Gather a table of about so many ``rows``."""
+        cores = right.sparkSession.sparkContext.defaultParallelism
+        count = max(min(cores, rows // tile_rows), rows // max(tile_rows, _MIN_BLOCK_ROWS) + 1)
+        shards = F.least(F.ceil(F.count("*") / tile_rows), F.lit(count))
+        crowded = pin(right.groupBy(*keys).agg(shards.alias("_shards")).where("_shards > 1"))
+        shard = F.pmod(F.xxhash64(*right.columns), "_shards")
+        blocks = RowBlocks.by(_with_shards(right, crowded, keys), _block_of(keys, shard, count), count)
+        return cls(right, keys, within, tile_rows, crowded, blocks)
+
+    def meet(self, left: DataFrame, kernel: Kernel, schema: T.StructType) -> DataFrame:
+        """Run ``kernel`` over all buckets. Only the left rows move, unless they crowd into one block."""
+        keys, tile_rows, count = [*self.keys, self.within], self.tile_rows, self.blocks.tables.getNumPartitions()
+        visits = _with_shards(left, self.crowded, self.keys)
+        visits = visits.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+        block = _block_of(self.keys, F.col("_shard"), count)
+        if not visits.groupBy(block).count().where(F.col("count") > _MAX_VISITING_TILES * tile_rows).isEmpty():
+            return _tile_buckets(left, self.right, self.keys, kernel, schema, [self.within], tile_rows)
+
+        def tiles(table: pa.Table) -> Iterator[pa.Table]:
+            return (table.slice(start, tile_rows) for start in range(0, len(table), tile_rows))
+
+        def run(sides: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+            rights = sides[0].sort_by([(key, "ascending") for key in keys])
+            for lefts in tiles(sides[1]):
+                yield from kernel(lefts, ((tile, _shared_buckets(lefts, tile, keys)) for tile in tiles(rights)))
+
+        met = self.blocks.beside(RowBlocks.by(visits, block, count))
+        return frame_of(left.sparkSession, met.values().flatMap(run), schema)
+
+
+def _with_shards(rows: DataFrame, crowded: Pinned, keys: Sequence[str]) -> DataFrame:
+    if not crowded.rows:
+        return rows.withColumn("_shards", F.lit(1))
+    return join_null_safe(rows, crowded.for_join(), keys, "left").fillna(1, ["_shards"])
+
+
+def _block_of(keys: Sequence[str], shard: Column, count: int) -> Column:
+    """The shards of a bundle lie in consecutive blocks, so no block has two of them."""
+    return (F.pmod(F.xxhash64(*keys), F.lit(count)) + shard) % count
 
 
 def is_list(rows: DataFrame, key: str) -> bool:
@@ -104,7 +162,7 @@ def buckets_per_tile(rows_per_bucket: int) -> int:
 
 
 def rows_per_bundle(right: DataFrame, rows: int, dim: int) -> int:
-    """The tile size for ``map_bundles``. Short vectors allow larger tiles, as long as every core still gets several."""
+    """The tile size for ``Bundles``. Short vectors allow larger tiles, as long as every core still gets several."""
     even_share = rows // (4 * right.sparkSession.sparkContext.defaultParallelism)
     return max(TILE_ROWS, min(even_share, TILE_ROWS * min(8, 256 // dim)))
 
