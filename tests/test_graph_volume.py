@@ -5,6 +5,7 @@ from tests.shuffles import long_vectors, shuffled
 from vecspark.indexes.graph import NeighbourGraph
 from vecspark.indexes.graph_index import GraphIndex
 from vecspark.operators.space import Space
+from vecspark.plans import shared
 
 SPACE, SIZE = Space(256), 3000
 
@@ -17,3 +18,14 @@ def test_storing_a_search_graph_neither_sorts_its_nodes_nor_joins_its_records(sp
         index = GraphIndex.build(records, SPACE, str(tmp_path / "index"))
     assert (indexing.bytes - linking.bytes) / matrix.nbytes < 3.3
     assert rows(index.records(), "point", "cell") == rows(index.nodes(), "point", "cell")
+
+
+def test_a_repair_finds_the_damaged_lists_without_moving_their_vectors(spark, tmp_path, monkeypatch):
+    matrix, records = long_vectors(spark, SIZE)
+    graphs = [NeighbourGraph.build(records, SPACE, str(tmp_path / name)) for name in ("broadcast", "joined")]
+    expected = rows(graphs[0].remove(spark.range(0, SIZE, 20)).edges())
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", 8 * SIZE // 20)
+    with shuffled(spark) as moved:
+        repaired = graphs[1].remove(spark.range(0, SIZE, 20))
+    assert moved.bytes / matrix.nbytes < 4.6
+    assert rows(repaired.edges()) == expected

@@ -69,13 +69,16 @@ class NeighbourGraph(StoredIndex):
         descent, stored, gone = self._descent, self._nodes(), pin(ids.toDF("record_id").distinct())
         survivors = stored.join(gone.for_join(), "record_id", "left_anti")
         losses = pin(_listing(survivors, gone).toDF("record_id", "lost"))
-        damaged = checkpoint(stored.join(losses.for_join(), "record_id"))
-        near = _among(stored, damaged, _listed_ids(damaged), _listing(survivors, losses))
+        damaged = pin(losses.frame.select("record_id"))
+        leads = stored.select("record_id", F.col("neighbours.record_id").alias("ids"))
+        leads = leads.join(damaged.for_join(), "record_id", "left_semi").select(F.explode("ids").alias("record_id"))
+        near = _among(stored, damaged.frame, leads, _listing(survivors, damaged))
         mendable = F.coalesce(2 * F.array_size("lost") <= descent.degree, F.lit(False))
         state = {"open": mendable & ~descent.all_copies(), "fresh": F.col("neighbours.record_id"), "searched": no_ids()}
         before = pin(near.join(losses.for_join(), "record_id", "left").withColumns(state))
         kept = F.filter("neighbours", lambda edge: ~F.array_contains("lost", edge.record_id))
-        cut = damaged.withColumns({"was": F.col("neighbours.record_id"), "neighbours": kept})
+        cut = before.frame.where("lost IS NOT NULL").drop(*state)
+        cut = cut.withColumns({"was": F.col("neighbours.record_id"), "neighbours": kept})
         vectors = checkpoint(_among(survivors, before.frame, _listed_ids(before.frame)).drop("neighbours"))
         removed = stored.select("record_id").join(gone.for_join(), "record_id", "left_semi")
         return self._publish_changes(descent.one_pass(before, cut, vectors).frame, survivors, removed)
