@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import queries_of, rows
+from tests.brute_force import Points
+from tests.samples import clustered, hit_lists, queries_of, records_of, rows
 from tests.shuffles import long_vectors, shuffled
 from vecspark.indexes.cells import CellIndex
+from vecspark.operators.bucket_search import Search
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.plans import buckets, shared
@@ -28,3 +30,18 @@ def test_a_record_is_shuffled_once_however_many_passes_visit_it(spark, tmp_path,
     with shuffled(spark) as moved:
         assert hits() == by_broadcast and len(by_broadcast) == 150 * 25
     assert moved.bytes / matrix.nbytes < 1.6
+
+
+@pytest.mark.parametrize("first_label, label_bytes", [(0, 2), (1 << 40, 8)])
+def test_lists_of_cells_take_no_more_room_than_their_labels(spark, tmp_path, monkeypatch, first_label, label_bytes):
+    vectors = clustered(1000, 8)
+    records = records_of(spark, vectors.tolist()).withColumn("part", F.col("record_id") % 200)
+    pivots = records_of(spark, vectors[:120].tolist(), range(first_label, first_label + 120))
+    index = CellIndex.over_pivots(records, Space(8), str(tmp_path), pivots)
+    asking = queries_of(spark, vectors[:100].tolist()).withColumn("part", F.col("query_id"))
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", 100 * (100 + 120 * label_bytes))
+    monkeypatch.setattr(Search, "in_bundles", lambda *_: pytest.fail("The records were shuffled"))
+    found, points = hit_lists(index.search_pruned(asking, 5, Scope(("part",)))), Points(enumerate(vectors.tolist()), 8)
+    for key in range(100):
+        nearest = points.nearest(vectors[key].astype(float), 5, lambda other: other % 200 == key)
+        assert found[key] == [hit for hit, _ in nearest]

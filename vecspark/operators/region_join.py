@@ -94,7 +94,7 @@ class RegionJoin:
             queries = self.regions.with_visits(pending, outward_step(self.search.space, seen, horizon, 1, effort))
             if self.subcells:
                 return self.search_cells(queries.withColumn(cell, F.explode(cell)))
-            listed = pin(queries, largest_k=F.max("k"))
+            listed = pin(self.regions.with_short_labels(queries), largest_k=F.max("k"))
             if listed.is_small:
                 return self.search.scan(listed.frame, self.records, cell)
             # The number of labels is bounded by max_cells.

@@ -108,6 +108,13 @@ class Regions:
         """Each query with the list of the labels that ``choose`` gives it."""
         return queries.withColumn(self.cell_column, self._chosen_cells(choose, "query_vector", F.col("bound")))
 
+    def with_short_labels(self, queries: DataFrame) -> DataFrame:
+        """Queries ``with_visits`` at two bytes a label, if all fit. Their lists grow with the number of cells."""
+        short = np.iinfo(np.int16)
+        if any(((cells.labels < short.min) | (cells.labels > short.max)).any() for cells in self.cells.values()):
+            return queries
+        return queries.withColumn(self.cell_column, F.col(self.cell_column).cast("array<smallint>"))
+
     def bundled_records(self, records: DataFrame) -> DataFrame:
         """Add the ``BUNDLE`` of each record's cell, where ``BUNDLES`` says into how many the cells are gathered."""
         bundle_of = self._bundle_of

@@ -240,7 +240,7 @@ def _shared_buckets(left: pa.Table, right: pa.Table, keys: Sequence[str]) -> lis
         return [(left_rows, right_rows) for right_rows, left_rows in _shared_buckets(right, left, keys)]
     if keys and pa.types.is_list(right[keys[-1]].type):
         *others, last = keys
-        values = whole(right[last]).flatten()
+        values = whole(right[last]).flatten().cast(left[last].type)
         is_shared = pc.is_in(values, pc.unique(left[last]))
         owners = pc.list_parent_indices(whole(right[last])).filter(is_shared).to_numpy()
         flat = pa.table({key: right[key].take(owners) for key in others} | {last: values.filter(is_shared)})

@@ -112,7 +112,7 @@ def _byte_size(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StructType):
         return "(" + " + ".join(_byte_size(f"{value}.`{part.name}`", part.dataType) for part in data_type) + ")"
     if not isinstance(data_type, T.ArrayType):
-        return "4L" if isinstance(data_type, T.FloatType) else "8L"
+        return {T.ShortType: "2L", T.FloatType: "4L"}.get(type(data_type), "8L")
     element = _byte_size("_element", data_type.elementType)
     if "_element" in element:
         return f"(8L + coalesce(aggregate({value}, 0L, (_total, _element) -> _total + {element}), 0))"
