@@ -29,3 +29,11 @@ def test_a_repair_finds_the_damaged_lists_without_moving_their_vectors(spark, tm
         repaired = graphs[1].remove(spark.range(0, SIZE, 20))
     assert moved.bytes / matrix.nbytes < 4.6
     assert rows(repaired.edges()) == expected
+
+
+def test_descent_shuffles_each_vector_to_its_block_once(spark, tmp_path):
+    matrix, records = long_vectors(spark, 2000)
+    with shuffled(spark) as moved:
+        graph = NeighbourGraph.build(records, SPACE, str(tmp_path))
+    assert moved.bytes / matrix.nbytes < 1.7
+    assert graph.edges().count() == 10 * 2000
