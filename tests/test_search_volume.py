@@ -8,6 +8,7 @@ from tests.samples import clustered, hit_lists, queries_of, records_of, rows
 from tests.shuffles import long_vectors, shuffled
 from vecspark.indexes.cells import CellIndex
 from vecspark.operators.bucket_search import Search
+from vecspark.operators.lookups import look_up
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
 from vecspark.plans import buckets, shared
@@ -45,3 +46,14 @@ def test_lists_of_cells_take_no_more_room_than_their_labels(spark, tmp_path, mon
     for key in range(100):
         nearest = points.nearest(vectors[key].astype(float), 5, lambda other: other % 200 == key)
         assert found[key] == [hit for hit, _ in nearest]
+
+
+def test_many_lookups_of_few_records_shuffle_only_those(spark, monkeypatch):
+    matrix, records = long_vectors(spark, 3000)
+    wanted = spark.range(2000).selectExpr("id AS step", "nullif(id % 100, 0) AS record_id")
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", 10_000)
+    with shuffled(spark) as moved:
+        found = look_up(wanted, records, ["record_id"]).collect()
+    assert moved.bytes / matrix.nbytes < 0.2
+    expected = [(step % 100, step, matrix[step % 100].tolist()) for step in range(2000) if step % 100]
+    assert sorted(map(tuple, found)) == sorted(expected)

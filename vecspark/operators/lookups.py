@@ -33,11 +33,15 @@ def all_records(collections: Collections) -> DataFrame:
 def look_up(wanted: DataFrame | Pinned, records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each wanted row the record that its ``keys`` name, dropping those that name none.
 
-    Few wanted rows are broadcast, so the records are never shuffled. Among many, hot keys are salted.
+    Few wanted rows are broadcast, so the records are never shuffled. Many may still name few records, and then only
+    those are shuffled. Among many, hot keys are salted.
     """
     wanted = wanted if isinstance(wanted, Pinned) else pin(wanted)
     if wanted.is_small:
         return wanted.for_join().join(records, list(keys))
+    named = pin(wanted.frame.select(*keys).distinct())
+    if named.is_small:
+        records = records.join(named.for_join(), list(keys), "left_semi")
     return join_many_to_one(wanted.frame, records, keys, wanted.rows)
 
 
