@@ -11,7 +11,8 @@ from vecspark.operators.bucket_search import Search
 from vecspark.operators.lookups import look_up
 from vecspark.operators.scope import Scope
 from vecspark.operators.space import Space
-from vecspark.plans import buckets, shared
+from vecspark.plans import buckets, shared, skew
+from vecspark.plans.ranking import first_per_group
 
 SPACE = Space(256)
 
@@ -57,3 +58,12 @@ def test_many_lookups_of_few_records_shuffle_only_those(spark, monkeypatch):
     assert moved.bytes / matrix.nbytes < 0.2
     expected = [(step % 100, step, matrix[step % 100].tolist()) for step in range(2000) if step % 100]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_hits_without_a_limit_are_shuffled_once_to_rank_them(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    hits = spark.range(20_000).selectExpr("id % 7 AS query_id", "id AS record_id")
+    with shuffled(spark) as moved:
+        ranked = first_per_group(hits, ["query_id"], ["record_id"], 1 << 62).select("record_id", "rank").collect()
+    assert moved.rows < 1.5 * 20_000
+    assert sorted(map(tuple, ranked)) == [(number, number // 7 + 1) for number in range(20_000)]

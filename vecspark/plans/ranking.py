@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vecspark.functions.vectors import literal_array
 from vecspark.plans.shared import pin
-from vecspark.plans.skew import fits_one_task, join_many_to_one
+from vecspark.plans.skew import fits_one_task, join_to_measured
 
 # Up to this limit Spark cuts every group before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 MAX_WINDOW_LIMIT = 1000
@@ -59,7 +59,8 @@ def first_per_group(frame: DataFrame, group: Sequence[str], order: Order, limit:
         frame = measured.frame
         if not fits_one_task(measured.rows):
             numbered, _ = number_rows(frame, [*group, *order], "_number")
-            frame = join_many_to_one(numbered, numbered.groupBy(*group).agg(F.min("_number").alias("_start")), group)
+            starts = pin(numbered.groupBy(*group).agg(F.min("_number").alias("_start")))
+            frame = join_to_measured(numbered, starts, group)
             rank = F.col("_number") - F.col("_start") + 1
     return frame.withColumn("rank", rank).drop("_number", "_start").where(F.col("rank") <= limit)
 
